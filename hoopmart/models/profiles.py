@@ -34,10 +34,11 @@ def career_rates(facts: DataFrame, stats: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Profiles:
-    """The established players with their standardised rates as ``vector``, and how many they are."""
+    """The established players with their standardised rates as ``vector``, how many, and whether they differ."""
 
     rows: DataFrame
     size: int
+    differ: bool
 
     @classmethod
     def of(cls, facts: DataFrame) -> Profiles:
@@ -46,7 +47,8 @@ class Profiles:
             career_rates(facts, PROFILE_STATS), size="count(*)", **moments
         )
         scores = (_standardised(stat, measured[f"avg_{stat}"], measured[f"stddev_pop_{stat}"]) for stat in PROFILE_STATS)
-        return cls(rates.selectExpr(PERSON_ID, "total_seconds", f"array({', '.join(scores)}) AS vector"), measured["size"])
+        rows = rates.selectExpr(PERSON_ID, "total_seconds", f"array({', '.join(scores)}) AS vector")
+        return cls(rows, measured["size"], differ=any(measured[f"stddev_pop_{stat}"] for stat in PROFILE_STATS))
 
 
 def similar_players(facts: DataFrame, k: int = SIMILAR_PLAYERS) -> DataFrame:
@@ -69,7 +71,7 @@ def player_archetypes(facts: DataFrame, store: TableStore) -> DataFrame:
 
 
 def _grouped(profiles: Profiles) -> DataFrame:
-    if not profiles.size:
+    if not profiles.differ:
         return profiles.rows.selectExpr("*", "0 AS archetype")
     # The seeded start samples by position, so the rows are first put in an order that depends on the data alone.
     arranged = profiles.rows.repartition(1 + profiles.size // _PLAYERS_PER_TASK, PERSON_ID).sortWithinPartitions(PERSON_ID)

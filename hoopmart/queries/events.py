@@ -73,7 +73,7 @@ def resume_event_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's verdict, after valid ones were stored as records and the others as dead letters."""
     data = Sandbox(spark, data_dir)
-    return Validator(data.events(), data.output).run().verdicts()
+    return Validator(data.events(), data.output).run().result()
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

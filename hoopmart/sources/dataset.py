@@ -10,6 +10,7 @@ from hoopmart import tables
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import is_narrow, spread
 from hoopmart.sources.topics import FolderTopic
+from hoopmart.storage.paths import Folder
 from hoopmart.tables import Table
 
 
@@ -23,6 +24,9 @@ class Dataset:
     def path(self, table: Table) -> str:
         return f"{str(self.folder).rstrip('/')}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 

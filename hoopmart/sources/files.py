@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.operators.frames import aggregate
 from hoopmart.operators.ordered import OrderedGroups, number_rows
 from hoopmart.storage.staging import stage
+from hoopmart.tables import CONFERENCES
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,3 +46,8 @@ def read_season_files(spark: SparkSession, path: str) -> DataFrame:
 def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a list of game ids, such as the failed downloads."""
     return spark.read.text(path).selectExpr("value AS body")
+
+
+def read_conferences(spark: SparkSession, path: str) -> DataFrame:
+    """The league's tricodes and their conferences, from a CSV file with a header."""
+    return spark.read.csv(path, CONFERENCES.schema, header=True, enforceSchema=False, mode="FAILFAST")

@@ -50,7 +50,8 @@ class Validator(_FileSinkJob):
     def dead_letters(self) -> DataFrame:
         return events.dead_letters(self._written(ROUTED).where("route = 'dead_letters'"))
 
-    def verdicts(self) -> DataFrame:
+    def result(self) -> DataFrame:
+        """Every message's verdict."""
         return self._written(ROUTED).selectExpr("msg_offset", "event_id", "verdict")
 
 
