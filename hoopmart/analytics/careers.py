@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from hoopmart.functions.league import PLAYOFFS, REGULAR_SEASON
 from hoopmart.functions.text import one_of
 from hoopmart.layouts.view import StarView
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ordered import OrderedGroups
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID
 from hoopmart.storage.staging import stage
@@ -55,7 +55,7 @@ def team_stints(star: StarView) -> DataFrame:
         )
     )
     latest = aggregate(stints, [PERSON_ID], "max(stint_num) AS stints")
-    return stints.join(latest, PERSON_ID).selectExpr(*stints.columns, "stint_num = stints AS is_current")
+    return join_per_key(stints, latest, PERSON_ID).selectExpr(*stints.columns, "stint_num = stints AS is_current")
 
 
 def _careers(facts: DataFrame, games: DataFrame) -> OrderedGroups:

@@ -52,4 +52,4 @@ def strength_ratings(star: StarView) -> DataFrame:
         )
 
     start = schedule.where(f"rated = {TEAM_ID}").selectExpr(*team, f"double({START_RATING}) AS rating")
-    return iterate(start, step, RATING_ITERATIONS, stage_every=5)
+    return iterate(start, step, RATING_ITERATIONS, stage_every=10)

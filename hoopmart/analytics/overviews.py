@@ -23,27 +23,31 @@ def calendar_position_rollup(star: StarView) -> DataFrame:
 
     Facts are first reduced per game and per player, so that the rollup does not multiply them by its levels.
     """
-    levels = list(_SUBTOTALS)
-    lines = star.facts.join(star.games.where("game_date IS NOT NULL"), GAME_ID).selectExpr(
+    sums = ("sum(points) AS points", "sum(field_goals_made) AS made", "sum(field_goals_attempted) AS attempted")
+    per_game = aggregate(star.facts, [GAME_ID, "position_code"], "count(*) AS stat_lines", *sums)
+    scoring = _rolled_up(
+        _with_levels(per_game, star),
+        "sum(stat_lines) AS stat_lines",
+        f"count(DISTINCT {GAME_ID}) AS games",
+        "sum(points) AS total_points",
+        "try_divide(sum(made), sum(attempted)) AS field_goal_rate",
+    )
+    per_player = _with_levels(star.facts, star).selectExpr(*_SUBTOTALS, PERSON_ID).distinct()
+    cells = scoring.join(_rolled_up(per_player, f"count(DISTINCT {PERSON_ID}) AS players"), list(_SUBTOTALS))
+    return cells.selectExpr(*_SUBTOTALS, "stat_lines", "games", "players", "total_points", "field_goal_rate")
+
+
+def _with_levels(rows: DataFrame, star: StarView) -> DataFrame:
+    return rows.join(star.games.where("game_date IS NOT NULL"), GAME_ID).selectExpr(
         "*",
         "year(game_date) AS year_num",
         "quarter(game_date) AS quarter_num",
         f"{position_group('position_code', default='Unknown')} AS position_group",
     )
-    sums = ("sum(points) AS points", "sum(field_goals_made) AS made", "sum(field_goals_attempted) AS attempted")
-    scoring = (
-        aggregate(lines, [*levels, GAME_ID], "count(*) AS stat_lines", *sums)
-        .rollup(*levels)
-        .agg(
-            F.expr("sum(stat_lines) AS stat_lines"),
-            F.expr(f"count(DISTINCT {GAME_ID}) AS games"),
-            F.expr("sum(points) AS total_points"),
-            F.expr("try_divide(sum(made), sum(attempted)) AS field_goal_rate"),
-        )
-    )
-    players = lines.selectExpr(*levels, PERSON_ID).distinct().rollup(*levels).agg(F.expr(f"count(DISTINCT {PERSON_ID}) AS players"))
-    cells = scoring.fillna(_SUBTOTALS).join(players.fillna(_SUBTOTALS), levels)
-    return cells.selectExpr(*levels, "stat_lines", "games", "players", "total_points", "field_goal_rate")
+
+
+def _rolled_up(rows: DataFrame, *measures: str) -> DataFrame:
+    return rows.rollup(*_SUBTOTALS).agg(*map(F.expr, measures)).fillna(_SUBTOTALS)
 
 
 def season_distincts(star: StarView) -> DataFrame:

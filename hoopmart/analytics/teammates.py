@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.league import side_key
 from hoopmart.operators.cliques import CliqueGraph
-from hoopmart.operators.frames import aggregate, left_join_all
+from hoopmart.operators.frames import aggregate, join_per_key, left_join_all
 from hoopmart.operators.graphs import connected_components, nearest_sources
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID
 from hoopmart.storage.staging import stage
@@ -22,12 +22,11 @@ def components(facts: DataFrame) -> DataFrame:
     Linking every player of a line-up to its smallest id connects the same players as linking all pairs.
     """
     lineups = _lineups(facts)
-    edges = lineups.join(aggregate(lineups, ["clique"], "min(node) AS dst"), "clique").selectExpr("node AS src", "dst")
-    labelled = stage(
-        _players(facts).join(connected_components(edges), "node", "left").selectExpr("node", "coalesce(label, node) AS label")
-    )
+    anchors = aggregate(lineups, ["clique"], "min(node) AS dst")
+    labels = connected_components(join_per_key(lineups, anchors, "clique").selectExpr("node AS src", "dst"))
+    labelled = stage(_players(facts).join(labels, "node", "left").selectExpr("node", "coalesce(label, node) AS label"))
     sizes = aggregate(labelled, ["label"], "min(node) AS component_id", "count(*) AS component_size")
-    return labelled.join(sizes, "label").selectExpr(f"node AS {PERSON_ID}", "component_id", "component_size")
+    return join_per_key(labelled, sizes, "label").selectExpr(f"node AS {PERSON_ID}", "component_id", "component_size")
 
 
 def separation(facts: DataFrame) -> DataFrame:

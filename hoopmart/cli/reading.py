@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.analytics import careers, matchups, overviews
 from hoopmart.cli import options
 from hoopmart.cli.options import Command, show
+from hoopmart.plans.verify import verify_warehouse
 from hoopmart.quality import keys
 from hoopmart.queries import analytics, downloads, events, ingest, live, loads, quality, reports, summaries
 from hoopmart.reports import alumni, playoffs, seasons, teams
@@ -63,6 +64,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
     show(rows, args.save)
 
 
+def verify(spark: SparkSession, args: Namespace) -> int:
+    """Check a warehouse's keys, foreign keys, edges and seeds; exit with 1 if any check fails."""
+    faults = verify_warehouse(Warehouse(spark, args.warehouse))
+    show(faults)
+    return 0 if faults.isEmpty() else 1
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a dataset, which stays as it is."""
     show(named_queries()[args.name](spark, args.dataset), args.save)
@@ -81,6 +89,7 @@ COMMANDS = (
             **options.RESULT,
         },
     ),
+    Command(verify, options.WAREHOUSE),
     Command(
         query,
         {

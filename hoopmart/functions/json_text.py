@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hoopmart.functions.text import literal
+from hoopmart.functions.text import let, literal
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'complaint')"
@@ -11,7 +11,7 @@ _WRITE_NULLS = "'ignoreNullFields', 'false'"
 
 # Numbers that may change their spelling on the way through a double: with an exponent, a long fraction, a trailing
 # zero or eight digits before the point, and minus zero.
-_FRAGILE_NUMBER = r"[.eE-](?:(?<=\d\.)(?:\d{4}|\d\d?0|(?<=\d{8}\.))|(?<=\d[eE])|(?<=-)0[^.])"
+_FRAGILE_NUMBER = r"[.eE-](?:(?<=\d\.)(?:\d{4}|\d\d?0(?!\d)|(?<=\d{8}\.))|(?<=\d[eE])|(?<=-)0[^.])"
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)'
 
@@ -27,10 +27,8 @@ def whole_json(text: str, value_type: str) -> str:
     envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
     envelope_type = f"items array<{value_type}>, closed boolean, complaint string"
     well_formed = f"parsed.complaint IS NULL OR try_parse_json({envelope}) IS NOT NULL"
-    return (
-        f"transform(array(from_json({envelope}, '{envelope_type}', {_STRICT})), parsed -> "
-        f"IF(parsed.closed AND size(parsed.items) = 1 AND ({well_formed}), get(parsed.items, 0), NULL))[0]"
-    )
+    value = f"IF(parsed.closed AND size(parsed.items) = 1 AND ({well_formed}), get(parsed.items, 0), NULL)"
+    return let("parsed", f"from_json({envelope}, '{envelope_type}', {_STRICT})", value)
 
 
 def numbers_as_written(text: str) -> str:
@@ -63,7 +61,4 @@ def ascii_json(struct: str) -> str:
     delete = literal("\x7f")
     pieces = r"regexp_extract_all(json, r'\\u.{4}|\\.|[^\\]+', 0)"
     lowered = rf"array_join(transform({pieces}, piece -> IF(startswith(piece, r'\u'), lower(piece), piece)), '')"
-    return (
-        rf"transform(array(replace({written}, {delete}, r'\u007f')), "
-        rf"json -> IF(contains(json, r'\u'), {lowered}, json))[0]"
-    )
+    return let("json", rf"replace({written}, {delete}, r'\u007f')", rf"IF(contains(json, r'\u'), {lowered}, json)")

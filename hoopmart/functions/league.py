@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hoopmart.functions.text import first_label, lookup, matches, trimmed
+from hoopmart.functions.text import first_label, let, lookup, matches, trimmed
 
 REGULAR_SEASON = "regular_season"
 PLAYOFFS = "playoffs"
@@ -39,7 +39,7 @@ ROUND_NAMES = {1: "First Round", 2: "Conference Semifinals", 3: "Conference Fina
 FINALS = 4
 WINS_FOR_TITLE = 4
 
-_CLOCK = r"(?<!\d)(\d++):(\d{1,2})"
+_CLOCK = r"(?<!\d)\d++:\d{1,2}"
 
 
 def game_type(season_type: str, game_id: str) -> str:
@@ -88,12 +88,13 @@ def playing_seconds(minutes: str) -> str:
 
     Dropping the hyphen of ``0:0-48`` leaves ``0:048``, which reads as four seconds. A time too long for an int is 0.
     """
-    text = f"replace({minutes}, '-', '')"
-    whole, seconds = (f"try_cast(regexp_extract({text}, r'{_CLOCK}', {part}) AS int)" for part in (1, 2))
-    return (
-        f"coalesce(CASE WHEN {text} RLIKE r'{_CLOCK}' THEN try_add(try_multiply({whole}, 60), {seconds}) "
-        f"WHEN {matches(text, '[0-9]+')} THEN try_multiply(try_cast({text} AS int), 60) END, 0)"
+    clock = f"regexp_extract(bare, r'{_CLOCK}', 0)"
+    whole, seconds = (f"try_cast(substring_index(clock, ':', {part}) AS int)" for part in (1, -1))
+    total = (
+        f"CASE WHEN clock <> '' THEN try_add(try_multiply({whole}, 60), {seconds}) "
+        f"WHEN {matches('bare', '[0-9]+')} THEN try_multiply(try_cast(bare AS int), 60) END"
     )
+    return let("bare", f"replace({minutes}, '-', '')", let("clock", clock, f"coalesce({total}, 0)"))
 
 
 def playing_time_outcome(minutes: str) -> str:

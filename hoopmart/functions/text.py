@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 Constant = str | int | float | date | datetime | None
 
 _SPACE = r"\p{IsWhite_Space}"
+_PADDING = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
 
 
 def literal(value: Constant) -> str:
@@ -26,6 +27,15 @@ def literal(value: Constant) -> str:
     return str(value)
 
 
+def literal_array(values: Iterable[Constant]) -> str:
+    return f"array({', '.join(map(literal, values))})"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def one_of(value: str, allowed: Iterable[Constant]) -> str:
     """Whether the value is among the constants."""
     constants = ", ".join(map(literal, allowed))
@@ -52,7 +62,10 @@ def all_labels(conditions: Mapping[str, str]) -> str:
 
 def trimmed(text: str) -> str:
     """The text without leading and trailing Unicode white space."""
-    return rf"regexp_replace({text}, r'\A{_SPACE}+|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z', '')"
+    # Most text is ASCII and unpadded, which is much quicker to see than to run the pattern.
+    visible_ends = f"{text} >= '!' AND substring({text}, -1) >= '!'"
+    is_tight = f"{text} = '' OR ({visible_ends} AND length({text}) = octet_length({text}))"
+    return f"IF({is_tight}, {text}, regexp_replace({text}, r'{_PADDING}', ''))"
 
 
 def is_filled(text: str) -> str:

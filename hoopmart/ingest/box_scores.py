@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hoopmart.functions import league
-from hoopmart.functions.json_text import json_with_nulls, numbers_as_written, whole_json
+from hoopmart.functions.json_text import numbers_as_written, whole_json
 from hoopmart.functions.numbers import double_or_nan, truncated
-from hoopmart.functions.text import all_labels, first_label, is_blank, is_filled, literal, matches, trimmed
+from hoopmart.functions.text import first_label, is_blank, is_filled, let, literal_array, matches, trimmed
 from hoopmart.operators.frames import aggregate, derive, evaluate_once
 from hoopmart.record import BOX_SCORE_FIELDS, GAME_ID, REQUIRED_TEXTS, SOURCE_NAMES
 from hoopmart.tables import Table, struct_type
@@ -34,18 +34,19 @@ QUARANTINE = Table(
     key=("source_file", *ROW_ORDER),
 )
 
-# The source fields that are cleaned, by their type in the record. The game id is taken as it is.
+# How a cell becomes a value of each type of the record, and how a value that could not be read shows.
+_CLEANING_RULES = {
+    "string": (trimmed("cell"), None),
+    "bigint": (truncated("cell", "bigint"), "isnull"),
+    "int": (truncated("cell", "int"), "isnull"),
+    "double": (double_or_nan("cell"), "isnan"),
+}
+# The source fields by type. The game id is taken as it is.
 _FIELDS_BY_TYPE = {
     kind: [name for name in SOURCE_NAMES if BOX_SCORE_FIELDS[name] == kind and name != GAME_ID]
-    for kind in ("string", "bigint", "int", "double")
-}
-_CLEANING_RULES = {
-    "string": f"nullif({trimmed('cell')}, '')",
-    "bigint": truncated("cell", "bigint"),
-    "int": truncated("cell", "int"),
-    "double": double_or_nan("cell"),
+    for kind in _CLEANING_RULES
 }
-_DEFAULTS = {**dict.fromkeys(REQUIRED_TEXTS, "''"), "plus_minus_points": "0"}
+_CELL_ORDER = [GAME_ID, *(name for names in _FIELDS_BY_TYPE.values() for name in names)]
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = (GAME_ID,)) -> DataFrame:
@@ -54,13 +55,13 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = (GAME_ID,)) -> DataFra
     ``game`` itself is null unless the line is a whole JSON object.
     """
     game_type = struct_type({SOURCE_NAMES[name]: "map<string, string>" for name in fields})
-    return evaluate_once(evaluate_once(lines, "json", numbers_as_written("body")), "game", whole_json("json", game_type))
+    return evaluate_once(lines, "game", whole_json(numbers_as_written("body"), game_type))
 
 
 def flatten(lines: DataFrame, fields: Sequence[str] = tuple(SOURCE_NAMES), strict: bool = False) -> DataFrame:
     """One row of untouched text per line and row key. Malformed lines are skipped, or fail the job if ``strict``."""
-    entries = _entries(lines, list(dict.fromkeys([GAME_ID, *fields])), strict)
-    return entries.where("line_problem IS NULL").selectExpr(*ROW_ORDER, *fields)
+    cells = (f"get(cells, {index}) AS {name}" for index, name in enumerate(fields))
+    return _entries(lines, fields, strict).where("line_problem IS NULL").selectExpr(*ROW_ORDER, *cells)
 
 
 def check_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -69,31 +70,29 @@ def check_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     What cannot become a record has a ``reason`` and its ``raw_content``; ``accepted`` and ``rejected`` split the
     result. With ``strict`` a malformed line fails the job. Columns of the lines other than ``body`` are kept.
     """
-    # Each rule runs over an array of all fields of its type, so the plan holds it once and not once per field.
-    arrays = ", ".join(
-        f"transform(array({', '.join(names)}), cell -> {_CLEANING_RULES[kind]}) AS {kind}s"
-        for kind, names in _FIELDS_BY_TYPE.items()
-    )
-    typed = evaluate_once(_entries(lines, list(SOURCE_NAMES), strict), "typed", f"struct({arrays})")
-
-    values, unreadable = {GAME_ID: GAME_ID}, {}
+    # Each rule runs over the cells of all fields of its type. Spelled out per field, the rules would make a generated
+    # method too long for the JVM to compile.
+    arrays, unreadable, values = [], [], {GAME_ID: "get(cells, 0)"}
     for kind, names in _FIELDS_BY_TYPE.items():
-        for index, name in enumerate(names):
-            cell = f"get(typed.{kind}s, {index})"
-            values[name] = f"coalesce({cell}, {_DEFAULTS[name]})" if name in _DEFAULTS else cell
-            if kind != "string":
-                unreadable[name] = f"isnan({cell})" if kind == "double" else f"{cell} IS NULL"
+        rule, failed = _CLEANING_RULES[kind]
+        cells = f"slice(cells, {_CELL_ORDER.index(names[0]) + 1}, {len(names)})"
+        arrays.append(f"transform({cells}, cell -> {rule}) AS {kind}s")
+        if failed:
+            unreadable.append(f"filter({literal_array(names)}, (name, index) -> {failed}(typed.{kind}s[index]))")
+        values |= {name: _with_default(name, f"typed.{kind}s[{index}]") for index, name in enumerate(names)}
     values["display_name"] = league.display_name(values["first_name"], values["family_name"], values["name_initial"])
     values["minutes_played_seconds"] = league.playing_seconds(values["minutes_raw"])
 
-    row_problem = first_label({"no_game_id": is_blank(GAME_ID), "bad_number": " OR ".join(unreadable.values())})
-    raw_row = json_with_nulls(f"struct({', '.join(f'{name} AS {source}' for name, source in SOURCE_NAMES.items())})")
+    typed = evaluate_once(_entries(lines, _CELL_ORDER, strict), "typed", f"struct({', '.join(arrays)})")
+    bad_fields = f"concat({', '.join(unreadable)})"
+    row_problem = first_label({"no_game_id": is_blank(values[GAME_ID]), "bad_number": f"size({bad_fields}) > 0"})
+    raw_row = f"to_json(map_from_arrays({literal_array(map(SOURCE_NAMES.get, _CELL_ORDER))}, cells))"
     return typed.selectExpr("*", f"coalesce(line_problem, {row_problem}) AS reason").selectExpr(
         *_line_columns(lines),
         "row_key",
         *(f"{values[name]} AS {name}" for name in BOX_SCORE_FIELDS),
         "reason",
-        f"IF(reason = 'bad_number', sort_array({all_labels(unreadable)}), array()) AS bad_fields",
+        f"IF(reason = 'bad_number', sort_array({bad_fields}), array()) AS bad_fields",
         f"IF(reason IS NOT NULL, coalesce(bad_line, {raw_row}), NULL) AS raw_content",
     )
 
@@ -124,41 +123,47 @@ def playing_time_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_default(name: str, value: str) -> str:
+    """What a blank field becomes, other than an integer, which is already 0."""
+    if name in REQUIRED_TEXTS:
+        return f"coalesce({value}, '')"
+    if BOX_SCORE_FIELDS[name] == "string":
+        return f"IF({value} = '', NULL, {value})"
+    return f"coalesce({value}, 0)" if name == "plus_minus_points" else value
+
+
 def _line_columns(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "body"]
 
 
-def _entries(lines: DataFrame, fields: list[str], strict: bool) -> DataFrame:
-    """One row per player entry, and one with a ``line_problem`` and the ``bad_line`` per malformed line."""
-    sources = [SOURCE_NAMES[name] for name in fields]
+def _entries(lines: DataFrame, fields: Sequence[str], strict: bool) -> DataFrame:
+    """One row per player entry with the fields' text as ``cells``, and one with a ``line_problem`` per bad line."""
     malformed = f"game.gameId IS NULL AND {is_filled('body')}"
     problem = "IF(game IS NULL, 'bad_json', 'no_game_id')"
     if strict:
         problem = f"raise_error(concat('malformed box-score line ', line_id, ' of ', source_file, ': ', {problem}))"
+    games = parse_lines(lines, [GAME_ID, *fields]).selectExpr(
+        "*", f"IF({malformed}, string({problem}), NULL) AS line_problem", f"IF({malformed}, body, NULL) AS bad_line"
+    )
+    rows = f"inline_outer({_transposed([SOURCE_NAMES[name] for name in fields])})"
+    entries = games.selectExpr(*_line_columns(lines), "line_problem", "bad_line", rows)
+    return derive(entries, row_key=f"IF(line_problem IS NULL, row_key, {WHOLE_LINE})").where("row_key IS NOT NULL")
+
+
+def _transposed(sources: list[str]) -> str:
+    """A game's columns as an array of rows, each with its ``row_key`` and ``cells``."""
     maps = f"array({', '.join(f'game.{source}' for source in sources)})"
     # Only a line with a field that is no object is parsed again, for the plain values.
-    plain = f"IF(exists({maps}, cells -> cells IS NULL), from_json(json, 'map<string, string>'), NULL)"
-    games = parse_lines(lines, fields).selectExpr(
-        *_line_columns(lines),
-        f"{maps} AS maps",
-        f"{plain} AS plain",
-        "array_distinct(map_keys(game.gameId)) AS row_keys",
-        f"IF({malformed}, CAST({problem} AS string), NULL) AS line_problem",
-        f"IF({malformed}, body, NULL) AS bad_line",
-    )
-    # Each field's values in the order of the row keys, which are looked up only where the field's own order differs.
+    reparsed = f"from_json({numbers_as_written('body')}, 'map<string, string>')"
+    plain = f"IF(exists({maps}, field -> field IS NULL), {reparsed}, NULL)"
+    # Row keys are looked up one by one only in a field that has other keys than the game id, or another order.
     columns = (
-        f"zip_with(maps, array({', '.join(map(literal, sources))}), (cells, source) -> "
-        "CASE WHEN cells IS NULL THEN array_repeat(plain[source], size(row_keys)) "
-        "WHEN map_keys(cells) = row_keys THEN map_values(cells) "
-        "ELSE transform(row_keys, key -> cells[key]) END)"
-    )
-    zipped = f"arrays_zip(row_keys, {', '.join(f'get(columns, {index})' for index in range(len(fields)))})"
-    entries = evaluate_once(games, "columns", columns).selectExpr(
-        *_line_columns(lines), "line_problem", "bad_line", f"inline_outer({zipped}) AS (row_key, {', '.join(fields)})"
-    )
-    row_key = (
-        f"CASE WHEN line_problem IS NOT NULL THEN {WHOLE_LINE} "
-        f"WHEN {matches('row_key', '0|[1-9][0-9]*')} THEN try_cast(row_key AS int) END"
+        f"zip_with({maps}, {literal_array(sources)}, (field, source) -> "
+        "CASE WHEN field IS NULL THEN array_repeat(line.plain[source], size(line.keys)) "
+        "WHEN map_keys(field) = line.keys THEN map_values(field) "
+        "ELSE transform(line.keys, key -> field[key]) END)"
     )
-    return derive(entries, row_key=row_key).where("row_key IS NOT NULL")
+    keys = "array_distinct(map_keys(game.gameId))"
+    row_key = f"IF({matches('key', '0|[1-9][0-9]*')}, try_cast(key AS int), NULL) AS row_key"
+    rows = f"transform({keys}, (key, index) -> struct({row_key}, transform(columns, cells -> cells[index]) AS cells))"
+    return let("columns", let("line", f"struct({keys} AS keys, {plain} AS plain)", columns), rows)

@@ -15,7 +15,7 @@ from hoopmart.functions.text import first_label, squeezed
 from hoopmart.ingest import box_scores
 from hoopmart.ingest.box_scores import ROW_ORDER
 from hoopmart.ingest.listings import LISTING_ORDER, SLICE, listing_rows
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.merge import source_order
 from hoopmart.operators.ordered import OrderedGroups
 from hoopmart.operators.ranking import last_per_key, row_number
@@ -101,7 +101,7 @@ def with_game_fields(rows: DataFrame, listings: DataFrame) -> DataFrame:
     games = aggregate(sides, [GAME_ID], "sort_array(collect_list(side)) AS sides")
     own_side = f"get(filter(sides, side -> side.team_id = {TEAM_ID}), 0)"
     return (
-        rows.join(games, GAME_ID, "left")
+        join_per_key(rows, games, GAME_ID, "left")
         .selectExpr("*", f"coalesce({own_side}, get(sides, 0)) AS listed")
         .selectExpr(
             "*",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate
 from hoopmart.operators.merge import LOAD_ORDER
 from hoopmart.operators.ranking import last_per_key
-from hoopmart.record import LINE_KEY
+from hoopmart.record import COUNTS, LINE_KEY
 from hoopmart.storage.store import Snapshot
 from hoopmart.tables import DIM_GAME, DOCUMENT_SECTIONS, DOCUMENTS, FACTS, LOAD_TIMES, Table
 
@@ -42,8 +43,12 @@ def keyed_lines(documents: DataFrame) -> DataFrame:
 
 def view(stored: Snapshot) -> StarView:
     """Facts and dimensions derived from the documents; each takes its values from the document loaded last."""
-    lines = keyed_lines(stored.read_with_order(DOCUMENTS))
-    order = (LOAD_ORDER, "doc_id")
+    return view_of(stored.read_with_order(DOCUMENTS), order=(LOAD_ORDER, "doc_id"))
+
+
+def view_of(documents: DataFrame, order: Sequence[str] = ("doc_id",)) -> StarView:
+    """Like ``view`` for any collection. Documents without a full key are ignored; of repeated ones the last counts."""
+    lines = keyed_lines(documents)
 
     def read(table: Table) -> DataFrame:
         values = [column for column in table.columns if column not in table.key]
@@ -51,7 +56,7 @@ def view(stored: Snapshot) -> StarView:
             place = f"struct({', '.join(order)})"
             known = (f"max_by({name}, IF({name} IS NULL, NULL, {place})) AS {name}" for name in values)
             return aggregate(star.game_rows(lines), table.key, *known)
-        rows = star.in_fact_types(lines) if table is FACTS else star.player_rows(lines)
+        rows = star.in_fact_types(lines.fillna(0, list(COUNTS))) if table is FACTS else star.player_rows(lines)
         return last_per_key(rows, table.key, order, values)
 
     return StarView(read)

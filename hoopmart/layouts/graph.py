@@ -40,7 +40,9 @@ REPRESENTED_TEAM = Table("edge_represented_team", fields(PERSON_ID, TEAM_ID), ke
 HAS_POSITION = Table("edge_has_position", fields(PERSON_ID, "position_code"), key=(PERSON_ID, "position_code"))
 ON_DATE = Table("edge_on_date", {GAME_ID: "string", "date_key": "int"}, key=(GAME_ID, "date_key"))
 
-TABLES = (PLAYER, TEAM, GAME, DATE, POSITION, PLAYED_IN, REPRESENTED_TEAM, HAS_POSITION, ON_DATE)
+NODES = (PLAYER, TEAM, GAME, DATE, POSITION)
+EDGES = (PLAYED_IN, REPRESENTED_TEAM, HAS_POSITION, ON_DATE)
+TABLES = (*NODES, *EDGES)
 
 
 def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime) -> dict[Table, DataFrame]:

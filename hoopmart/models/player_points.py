@@ -10,7 +10,7 @@ from hoopmart.layouts.view import StarView
 from hoopmart.models.training import ModelRun, finish_run, linear_term, past_sums, with_features, with_test_seasons
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID
 from hoopmart.reports.games import in_season
-from hoopmart.storage.staging import Staging
+from hoopmart.storage.staging import Staging, stage
 
 HORIZONS = {"recent": 120, "career": None}
 
@@ -52,6 +52,6 @@ def line_features(star: StarView) -> DataFrame:
     """Each appearance in a dated game of a season, with what was known about the player the day before."""
     games = in_season(star.games).where("game_date IS NOT NULL")
     played = star.facts.where("minutes_played_seconds > 0").join(games, GAME_ID)
-    lines = with_test_seasons(played.selectExpr(*LINE_KEY, "season_label", "game_date", "points"))
+    lines = with_test_seasons(stage(played.selectExpr(*LINE_KEY, "season_label", "game_date", "points")))
     known = lines.join(past_sums(lines, PERSON_ID, "points", HORIZONS), [PERSON_ID, "game_date", "is_test"])
     return known.selectExpr(*lines.columns, *(f"{sql} AS {name}" for name, sql in FEATURES.items()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import literal
-from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.operators.frames import aggregate, join_per_key, union_all
 from hoopmart.operators.graphs import iterate
 from hoopmart.storage.staging import Staging
 
@@ -23,7 +23,7 @@ class CliqueGraph:
         self._staging = Staging(memberships.sparkSession)
         sizes = aggregate(memberships, ["clique"], "count(*) AS size").where("size > 1")
         members, found = self._staging.stage_measured(
-            memberships.join(sizes, "clique"), crowded=f"count_if(size > {MAX_LISTED_CLIQUE})"
+            join_per_key(memberships, sizes, "clique"), crowded=f"count_if(size > {MAX_LISTED_CLIQUE})"
         )
         self._strengths, linked = self._staging.stage_measured(
             aggregate(members, ["node"], "sum(size - 1) AS strength"), nodes="count(*)"
@@ -39,12 +39,16 @@ class CliqueGraph:
         circles, touching = self._circles()
         sizes = aggregate(circles, ["circle AS other_circle"], "count(*) AS size")
         in_crowds = aggregate(touching.join(sizes, "other_circle"), ["circle"], "sum(size) - 1 AS neighbours")
-        elsewhere = (
-            self._links.join(circles, "node", "left")
-            .join(circles.selectExpr("node AS neighbour", "circle AS other_circle"), "neighbour", "left")
-            .join(touching, ["circle", "other_circle"], "left_anti")
+        counted_twice = (
+            self._links.join(circles, "node")
+            .join(circles.selectExpr("node AS neighbour", "circle AS other_circle"), "neighbour")
+            .join(touching, ["circle", "other_circle"])
         )
-        counts = [circles.join(in_crowds, "circle"), elsewhere.selectExpr("node", "1L AS neighbours")]
+        counts = [
+            circles.join(self._staging.stage(in_crowds), "circle"),
+            self._links.selectExpr("node", "1L AS neighbours"),
+            counted_twice.selectExpr("node", "-1L AS neighbours"),
+        ]
         return aggregate(union_all(counts), ["node"], "sum(neighbours) AS neighbours")
 
     def page_rank(self, nodes: int, damping: float, iterations: int) -> tuple[DataFrame, float]:
@@ -64,7 +68,7 @@ class CliqueGraph:
             return aggregate(passed, ["node"], f"{literal(floors[iteration + 1])} + {literal(damping)} * sum(passed) AS score")
 
         start = self._strengths.selectExpr("node", f"{literal(floors[0])} AS score")
-        return iterate(start, step, iterations, stage_every=5 if self._crowds is None else 1), floors[-1]
+        return iterate(start, step, iterations, stage_every=10 if self._crowds is None else 1), floors[-1]
 
     def _list_links(self, members: DataFrame) -> DataFrame:
         """Each link with the ``fraction`` of its node's strength that it has. Equal cliques are expanded only once."""
@@ -80,7 +84,7 @@ class CliqueGraph:
     def _passed_in_crowds(self, scores: DataFrame) -> DataFrame:
         """Each member of a crowd pays one share into its pool and receives the pool less that share."""
         shares = self._crowds.join(scores.join(self._strengths, "node").selectExpr("node", "score / strength AS share"), "node")
-        pools = aggregate(shares, ["clique"], "sum(share) AS pool")
+        pools = self._staging.stage(aggregate(shares, ["clique"], "sum(share) AS pool"))
         return shares.join(pools, "clique").selectExpr("node", "pool - share AS passed")
 
     def _circles(self) -> tuple[DataFrame, DataFrame]:

@@ -48,6 +48,15 @@ def left_join_all(rows: DataFrame, key: Sequence[str], *others: DataFrame) -> Da
     return reduce(lambda joined, other: joined.join(other, list(key), "left"), others, rows)
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows in which one key may be very common to a frame that was just grouped or joined by that key.
+
+    Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle, and Spark would
+    not shuffle ``per_key`` again. Passing it through a generator hides how it is partitioned.
+    """
+    return rows.join(per_key.selectExpr("inline_outer(array(struct(*)))"), key, how)
+
+
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan has fewer partitions than the cluster has cores."""
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

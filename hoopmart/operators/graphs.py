@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.operators.frames import aggregate, join_per_key, union_all
 from hoopmart.storage.staging import Staging
 
+_POINTERS_FOLLOWED = 4
+
 
 def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int, stage_every: int) -> DataFrame:
     """Apply ``step(state, iteration)`` a fixed number of times. A step that reads its state twice needs staging always."""
@@ -24,8 +27,9 @@ def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge (``src``, ``dst``), a ``label`` that exactly the nodes of its component share.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself, with
-    the lowest hash. Each step shrinks the graph by a constant factor on average, however long its paths are.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node points to the neighbour, or itself, with the
+    lowest hash, and merges into where a few such pointers lead. Each step shrinks the graph by a constant factor on
+    average, however long its paths are.
     """
     staging = Staging(edges.sparkSession)
     merges = []
@@ -34,23 +38,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, size = staging.stage_measured(pairs, edges="count(*)")
         if not size["edges"]:
             break
-        lower = f"least(named_struct('hash', xxhash64({step}, src), 'node', src), named_struct('hash', xxhash64({step}, dst), 'node', dst))"
-        offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{lower} AS offer")
-        merged = staging.stage(aggregate(offers, ["node"], "min(offer).node AS label"))
-        merges.append(merged)
+        lower = f"IF(xxhash64({step}, src) <= xxhash64({step}, dst), src, dst) AS offer"
+        offers = edges.selectExpr("explode(array(src, dst)) AS node", lower)
+        pointers = staging.stage(aggregate(offers, ["node"], f"min_by(offer, xxhash64({step}, offer)) AS label"))
+        merges.append(staging.stage(reduce(_followed, [pointers] * _POINTERS_FOLLOWED)))
         edges = (
-            edges.join(merged.selectExpr("node AS src", "label AS src_label"), "src")
-            .join(merged.selectExpr("node AS dst", "label AS dst_label"), "dst")
+            edges.join(merges[-1].selectExpr("node AS src", "label AS src_label"), "src")
+            .join(merges[-1].selectExpr("node AS dst", "label AS dst_label"), "dst")
             .selectExpr("src_label AS src", "dst_label AS dst")
         )
-
     labels = edges.selectExpr("src AS node", "dst AS label")
     for merged in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS later_label")
-        labels = merged.join(later, "label", "left").selectExpr("node", "coalesce(later_label, label) AS label")
+        labels = _followed(merged, labels)
     return labels
 
 
+def _followed(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
+    """Each node with its label's label, where that has one."""
+    onward = labels.join(next_labels.selectExpr("node AS label", "label AS next_label"), "label", "left")
+    return onward.selectExpr("node", "coalesce(next_label, label) AS label")
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to the nearest source, and the smallest such ``source``, for every ``node`` that can reach one.
 
@@ -66,7 +74,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         if not size["nodes"]:
             break
         cliques = aggregate(memberships.join(frontier, "node"), ["clique"], "min(source) AS source")
-        members = aggregate(memberships.join(cliques, "clique"), ["node"], f"{hops} AS hops", "min(source) AS source")
+        members = join_per_key(memberships, cliques, "clique")
+        reached = aggregate(members, ["node"], f"{hops} AS hops", "min(source) AS source")
         # A neighbour of the frontier that has been seen before lies in one of the last two levels.
-        frontier = members.join(union_all(levels[-2:]), "node", "left_anti")
+        frontier = reached.join(union_all(levels[-2:]), "node", "left_anti")
     return union_all(levels)

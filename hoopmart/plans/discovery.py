@@ -13,12 +13,13 @@ from hoopmart.functions.dates import leading_date, season_first_year
 from hoopmart.functions.league import SEASON_TYPES
 from hoopmart.functions.text import literal, one_of
 from hoopmart.ingest.listings import LISTING_ORDER, SLICE, listing_rows
+from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ordered import number_rows
 from hoopmart.operators.ranking import last_per_key
 from hoopmart.record import GAME_ID
 from hoopmart.storage.staging import stage
 
-BY_DATE, BY_ID = MODES = ("date", "id")
+BY_DATE, BY_ID, BY_KIND = MODES = ("date", "id", "kind")
 PREVIEW_GAMES = 20
 
 
@@ -40,6 +41,7 @@ class Scan:
 
     By ``date``, a game is new if it is dated after the watermark and not stored. By ``id``, it is new if its id sorts
     after the greatest stored one; that needs no join, but once a playoff id is stored no regular-season id passes.
+    By ``kind``, an id is therefore compared only with the stored ids that start with the same three characters.
     """
 
     mode: str = BY_DATE
@@ -99,14 +101,18 @@ class Discovery:
     @cached_property
     def candidates(self) -> DataFrame:
         """Every dated game of the scanned seasons, with ``is_loaded`` and ``is_new``."""
-        scan = self.scan
-        in_range = f"{season_first_year('season_label')} BETWEEN {self.first_year} AND {scan.end_year}"
-        listed = dated_games(listing_rows(self._season_files).where(f"{in_range} AND {one_of('season_type', scan.season_types)}"))
-        if scan.mode == BY_DATE:
+        in_range = f"{season_first_year('season_label')} BETWEEN {self.first_year} AND {self.scan.end_year}"
+        scanned = listing_rows(self._season_files).where(in_range).where(one_of("season_type", self.scan.season_types))
+        listed, is_loaded = dated_games(scanned), "false"
+        if self.scan.mode == BY_DATE:
             listed = listed.join(self._games.selectExpr(GAME_ID, "true AS stored"), GAME_ID, "left")
             is_loaded, beyond = "stored IS NOT NULL", f"game_date > {literal(self.watermark.game_date)}"
+        elif self.scan.mode == BY_KIND:
+            kind = f"left({GAME_ID}, 3) AS kind"
+            latest = aggregate(self._games, [kind], f"max({GAME_ID}) AS latest_id")
+            listed, beyond = join_per_key(listed.selectExpr("*", kind), latest, "kind", "left"), f"{GAME_ID} > latest_id"
         else:
-            is_loaded, beyond = "false", f"{GAME_ID} > {literal(self.watermark.game_id)}"
+            beyond = f"{GAME_ID} > {literal(self.watermark.game_id)}"
         is_new = f"NOT ({is_loaded}) AND coalesce({beyond}, true)"
         return stage(listed.selectExpr(GAME_ID, "game_date", f"{is_loaded} AS is_loaded", f"{is_new} AS is_new"))
 

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import literal
+from hoopmart.layouts import graph
 from hoopmart.layouts.star import position_seeds
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate, union_all
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID
-from hoopmart.storage.store import TableStore
-from hoopmart.tables import DIM_POSITION
+from hoopmart.storage.store import Snapshot, TableStore
+from hoopmart.tables import DIM_POSITION, Table
 
 
 class MissingSeedError(RuntimeError):
@@ -30,6 +31,11 @@ def duplicate_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
     return keys.where("copies > 1")
 
 
+def key_health(contents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table its rows, those with a null in the key, and those that repeat another's key. Parquet forbids neither."""
+    return union_all(_key_health(table, rows) for table, rows in contents.items())
+
+
 def orphans(star: StarView) -> DataFrame:
     """Every non-null foreign key value that has no dimension row, with the number of rows that use it."""
     positions = position_seeds(star.facts.sparkSession)
@@ -44,6 +50,16 @@ def orphans(star: StarView) -> DataFrame:
     return union_all(_unmatched(name, *foreign_key) for name, foreign_key in foreign_keys.items())
 
 
+def dangling_edges(stored: Snapshot) -> DataFrame:
+    """Like ``orphans`` for the graph: every id on an edge that is no node."""
+    return union_all(
+        _unmatched(f"{edge.name} to {node.name}", stored.read(edge), node.key[0], stored.read(node), node.key[0])
+        for edge in graph.EDGES
+        for node in graph.NODES
+        if node.key[0] in edge.key
+    )
+
+
 def seed_positions(store: TableStore) -> DataFrame:
     """Upsert the known positions, make sure that they arrived, and return the position dimension."""
     positions = store.upsert(DIM_POSITION, position_seeds(store.spark))
@@ -51,9 +67,13 @@ def seed_positions(store: TableStore) -> DataFrame:
     return positions
 
 
+def missing_seeds(positions: DataFrame) -> DataFrame:
+    return position_seeds(positions.sparkSession).join(positions, "position_code", "left_anti")
+
+
 def verify_seeds(positions: DataFrame) -> None:
     """Raise unless the position dimension has every known code."""
-    missing = position_seeds(positions.sparkSession).join(positions, "position_code", "left_anti").first()
+    missing = missing_seeds(positions).first()
     if missing:
         raise MissingSeedError(f"the position dimension lacks the code {missing.position_code!r}")
 
@@ -77,6 +97,16 @@ def position_usage(star: StarView, positions: DataFrame) -> DataFrame:
     )
 
 
+def _key_health(table: Table, rows: DataFrame) -> DataFrame:
+    is_keyless = " OR ".join(f"{part} IS NULL" for part in table.key)
+    return aggregate(rows, table.key, "count(*) AS copies", f"{is_keyless} AS is_keyless").selectExpr(
+        f"{literal(table.name)} AS table_name",
+        "coalesce(sum(copies), 0) AS row_count",
+        "coalesce(sum(IF(is_keyless, copies, 0)), 0) AS keyless_rows",
+        "coalesce(sum(IF(is_keyless, 0, copies - 1)), 0) AS surplus_rows",
+    )
+
+
 def _unmatched(name: str, rows: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
     """Values are counted first. An anti join would be pushed below that aggregate, so an outer join finds the gaps."""
     used = aggregate(rows.where(f"{column} IS NOT NULL"), [f"{column} AS value"], "count(*) AS row_count")

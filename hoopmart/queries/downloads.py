@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.functions.league import SEASON_TYPES
 from hoopmart.operators.frames import run_together, union_all
 from hoopmart.plans import downloads
-from hoopmart.plans.discovery import BY_DATE, BY_ID, MODES, Discovery, Scan, late_games
+from hoopmart.plans.discovery import BY_DATE, BY_ID, BY_KIND, Discovery, Scan, late_games
 from hoopmart.plans.listing_archive import FIRST_YEAR, LAST_YEAR, ListingArchive, season_slices
 from hoopmart.plans.nightly import run_nightly
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.sources.dataset import Dataset
 from hoopmart.tables import DOCUMENTS
 
+log = logging.getLogger(__name__)
+
 
 def write_season_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and games of the one listing written for each season and season type, empty ones included."""
@@ -27,9 +30,13 @@ def write_season_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected, completed and failed game ids of every folder's listings."""
+    """The expected, completed and failed game ids of every folder's listings; no rows if none lists a game."""
     data = Sandbox(spark, data_dir)
-    return downloads.rebuild_manifest(data.season_files(), data.lines(), data.failed_lines(), data.store())
+    try:
+        return downloads.rebuild_manifest(data.season_files(), data.lines(), data.failed_lines(), data.store())
+    except downloads.NoListedGamesError as error:
+        log.error("%s", error)
+        return downloads.MANIFEST.empty(spark)
 
 
 def manifest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +61,11 @@ def discover_new_games_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return _discovery(Dataset(spark, data_dir), BY_ID).new_games()
 
 
+def discover_new_games_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed games whose id sorts after the greatest stored id of their own kind, such as regular season."""
+    return _discovery(Dataset(spark, data_dir), BY_KIND).new_games()
+
+
 def late_listed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed games that were never loaded and lie behind the date watermark, where no nightly run looks."""
     data = Dataset(spark, data_dir)
@@ -61,8 +73,9 @@ def late_listed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the nightly run would find in each of its two modes."""
-    return union_all(run_together(spark, [partial(_preview, Dataset(spark, data_dir), mode) for mode in MODES]))
+    """What the nightly run would find by date and by id."""
+    previews = [partial(_preview, Dataset(spark, data_dir), mode) for mode in (BY_DATE, BY_ID)]
+    return union_all(run_together(spark, previews))
 
 
 def nightly_new_games(spark: SparkSession, data_dir: str) -> DataFrame:

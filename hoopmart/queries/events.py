@@ -9,7 +9,7 @@ from hoopmart.functions.text import literal, lookup
 from hoopmart.layouts import documents, graph
 from hoopmart.operators.frames import aggregate
 from hoopmart.plans.stream_files import publish_files, stream_files
-from hoopmart.queries.loads import FACT_VALUES, action_of
+from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, action_of
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
@@ -97,6 +97,14 @@ def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.facts.join(star.games, GAME_ID, "left").selectExpr(*FACT_VALUES, "game_type", "season_label", "game_date", action)
 
 
+def consume_events_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, unnested, after the topic is consumed into the stored collection, and what happened to each."""
+    data = Sandbox(spark, data_dir)
+    warehouse = data.warehouse(DOCUMENTS)
+    action = action_of(Consumer(data.events(), warehouse, DOCUMENT).run)
+    return documents.unnested(warehouse.store(DOCUMENT).read(DOCUMENTS)).selectExpr(*DOCUMENT_VALUES, action)
+
+
 def consume_events_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the property graph that the topic is consumed into."""
     data = Sandbox(spark, data_dir)

@@ -69,5 +69,17 @@ def dashboard_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return DashboardState(data.changelog(), data.output).run().result()
 
 
+def dashboard_team_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team board as a dashboard gets it from the changelog topics."""
+    data = Sandbox(spark, data_dir)
+    return DashboardState(data.changelog(), data.output).run().board(TEAM_BOARD, data.conferences())
+
+
+def dashboard_player_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three top-five lists as a dashboard gets them from the changelog topics."""
+    data = Sandbox(spark, data_dir)
+    return DashboardState(data.changelog(), data.output).run().board(PLAYER_LEADERS, data.conferences())
+
+
 def _with_changelog(live_totals: Totals, data: Sandbox) -> DataFrame:
     return RunningTotals(live_totals, data.events(), data.output, changelog=data.new_topic(CHANGELOG)).run().result()

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.text import first_label, literal
 from hoopmart.ingest import box_scores
-from hoopmart.layouts import graph, star
+from hoopmart.layouts import documents, graph, star
 from hoopmart.operators.frames import union_all
 from hoopmart.operators.merge import LOAD_ORDER, SOURCE_ORDER, source_order
 from hoopmart.plans import batch
 from hoopmart.plans.backfill import backfill_seasons
 from hoopmart.quality import keys
+from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, action_of
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.reports import teams
 from hoopmart.reports.summaries import PLAYER_SEASON_SUMMARY
 from hoopmart.sources.dataset import Dataset
 from hoopmart.storage.staging import Staging
 from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_TEAM, DOCUMENTS, FACTS, LOAD_TIMES, Table
-from hoopmart.warehouse import ALL_LAYOUTS, GRAPH, STAR
-
-FACT_VALUES = tuple(name for name in FACTS.columns if name not in LOAD_TIMES)
+from hoopmart.warehouse import ALL_LAYOUTS, DOCUMENT, GRAPH, STAR
 
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +35,14 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.view().facts.selectExpr(*FACT_VALUES, action, *LOAD_TIMES)
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, unnested, after the raw files are merged into the stored collection, and what happened to each."""
+    data = Sandbox(spark, data_dir)
+    warehouse = data.warehouse(DOCUMENTS)
+    action = action_of(lambda: batch.load(data.raw(), warehouse, DOCUMENT))
+    return documents.unnested(warehouse.store(DOCUMENT).read(DOCUMENTS)).selectExpr(*DOCUMENT_VALUES, action)
+
+
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the property graph that the raw files are loaded into."""
     data = Sandbox(spark, data_dir)
@@ -121,14 +125,6 @@ def backfill_game_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_seasons(data.season_files(), data.warehouse(DIM_GAME))
 
 
-def action_of(run_load: Callable[[], object]) -> str:
-    """Run a load; return the column that tells by a row's load times whether it was inserted, updated or kept."""
-    started = datetime.now(UTC)
-    run_load()
-    during = f"BETWEEN {literal(started)} AND {literal(datetime.now(UTC))}"
-    return f"{first_label({'inserted': f'created_at {during}', 'updated': f'updated_at {during}'}, 'kept')} AS action"
-
-
 def _ordered_rows(data: Dataset) -> DataFrame:
     return box_scores.clean(data.lines()).selectExpr("*", source_order(*box_scores.ROW_ORDER))
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.ingest import box_scores
 from hoopmart.layouts.documents import unnested
 from hoopmart.quality import drift, keys, producers, rows
-from hoopmart.queries.sandbox import Sandbox
+from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.sources.dataset import Dataset
 from hoopmart.streaming.events import check_messages, valid_records
+from hoopmart.tables import CONFERENCES, DOCUMENTS
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,12 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.duplicate_keys(sources)
 
 
+def stored_key_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored table, how many rows lack their key or repeat another row's."""
+    data = Dataset(spark, data_dir)
+    return keys.key_health({table: data.read(table) for table in (*STORED_STAR, DOCUMENTS, CONFERENCES)})
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign key values of the star schema that point at no dimension row."""
     return keys.orphans(Dataset(spark, data_dir).star())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.layouts import documents
 from hoopmart.reports import alumni, playoffs, seasons, teams
 from hoopmart.sources.dataset import Dataset
 
@@ -59,6 +60,16 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_standings(Dataset(spark, data_dir).star())
 
 
+def standings_against_all_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings when a game of more than two teams counts once per opponent instead of being left out."""
+    return seasons.season_standings(Dataset(spark, data_dir).star(), every_opponent=True)
+
+
+def document_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings as the document collection alone tells them, without any dimension table."""
+    return seasons.season_standings(documents.view_of(Dataset(spark, data_dir).documents()))
+
+
 def conference_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings of East and West, and who reached the playoffs."""
     data = Dataset(spark, data_dir)

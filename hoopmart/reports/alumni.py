@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.numbers import rounded_ratio
 from hoopmart.layouts.view import StarView
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ranking import top_k
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID
 from hoopmart.reports.measures import BOX, HEADLINE, averages, totals
@@ -19,7 +19,8 @@ TOP_SCORERS = 10
 
 def team_game_totals(star: StarView) -> DataFrame:
     """Per game and team, the totals of all its past, present and future players, whichever side they were on."""
-    credited = _played_in(star).drop(TEAM_ID).join(_represented(star).selectExpr(PERSON_ID, TEAM_ID), PERSON_ID)
+    represented = _represented(star).selectExpr(PERSON_ID, TEAM_ID)
+    credited = join_per_key(_played_in(star).drop(TEAM_ID), represented, PERSON_ID)
     games = aggregate(credited, [GAME_ID, TEAM_ID], *totals(BOX)).join(star.teams, TEAM_ID)
     return games.selectExpr(GAME_ID, TEAM_ID, "team_name", *(f"total_{stat}" for stat in BOX))
 

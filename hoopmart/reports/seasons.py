@@ -64,10 +64,12 @@ def conference_standings(star: StarView, conferences: DataFrame) -> DataFrame:
 
 def season_leaders(star: StarView, k: int = LEADERS) -> DataFrame:
     """Each regular season's top ``k`` in points, assists and rebounds; a traded player competes once per tricode."""
-    lines = star.facts.join(in_season(star.games, REGULAR_SEASON), GAME_ID).join(star.teams, TEAM_ID)
-    candidates = aggregate(
-        lines, ["season_label", PERSON_ID, "team_tricode"], f"count(DISTINCT {GAME_ID}) AS games", *totals(HEADLINE)
-    ).join(star.players.selectExpr(PERSON_ID, "display_name AS player_name"), PERSON_ID)
+    teams = star.teams.selectExpr("*", "count(*) OVER (PARTITION BY team_tricode) > 1 AS shares_tricode")
+    lines = star.facts.join(in_season(star.games, REGULAR_SEASON), GAME_ID).join(teams, TEAM_ID)
+    # Only where teams share a tricode can a candidate have two facts in a game. All other facts just need counting.
+    games = f"count_if(NOT shares_tricode) + count(DISTINCT IF(shares_tricode, {GAME_ID}, NULL)) AS games"
+    seasons = aggregate(lines, ["season_label", PERSON_ID, "team_tricode"], games, *totals(HEADLINE))
+    candidates = seasons.join(star.players.selectExpr(PERSON_ID, "display_name AS player_name"), PERSON_ID)
     board = ["season_label", "category"]
     order = ["total DESC", "total / games DESC", "player_name", PERSON_ID, "team_tricode"]
     return top_k(candidates.selectExpr("*", by_category()), board, order, k, "leader_rank").selectExpr(

@@ -25,7 +25,8 @@ def team_names(star: StarView) -> DataFrame:
 
 def teams_overview(star: StarView) -> DataFrame:
     """Every team with a regular-season game, its all-time regular-season leaders and its number of titles."""
-    careers = aggregate(_regular_season_facts(star), [TEAM_ID, PERSON_ID], *totals(["points", "assists"]))
+    lines = star.facts.join(_regular_season_games(star), GAME_ID)
+    careers = aggregate(lines, [TEAM_ID, PERSON_ID], *totals(["points", "assists"]))
     leaders = aggregate(
         careers.join(star.players, PERSON_ID, "left"),
         [TEAM_ID],
@@ -37,8 +38,11 @@ def teams_overview(star: StarView) -> DataFrame:
 
 def other_teams(star: StarView) -> DataFrame:
     """The teams that never appear in a regular-season game, such as guests and all-star sides, and their number."""
-    league_teams = _regular_season_facts(star).selectExpr(TEAM_ID).distinct()
-    return with_overall(team_names(star).join(league_teams, TEAM_ID, "left_anti"), "other_teams_count", "count(*)")
+    # Below a semi or anti join the optimizer would drop these aggregates and shuffle every fact.
+    sides = aggregate(star.facts, [GAME_ID, TEAM_ID], "count(*) AS facts")
+    league_teams = aggregate(sides.join(_regular_season_games(star), GAME_ID), [TEAM_ID], "sum(facts) AS facts")
+    others = team_names(star).join(league_teams, TEAM_ID, "left").where("facts IS NULL").drop("facts")
+    return with_overall(others, "other_teams_count", "count(*)")
 
 
 def title_counts(star: StarView) -> DataFrame:
@@ -128,8 +132,8 @@ def _careers(star: StarView) -> DataFrame:
     return aggregate(star.facts, [TEAM_ID, PERSON_ID], "count(*) AS games", *totals(HEADLINE))
 
 
-def _regular_season_facts(star: StarView) -> DataFrame:
-    return star.facts.join(star.games.where(f"game_type = '{REGULAR_SEASON}'"), GAME_ID, "left_semi")
+def _regular_season_games(star: StarView) -> DataFrame:
+    return star.games.where(f"game_type = '{REGULAR_SEASON}'")
 
 
 def _finals_scores(star: StarView) -> DataFrame:

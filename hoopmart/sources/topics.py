@@ -48,7 +48,7 @@ class FolderTopic:
 
     @property
     def name(self) -> str:
-        return self.path
+        return self._deliveries.folder.uri
 
     @cached_property
     def _deliveries(self) -> Deliveries:

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.storage.paths import Folder, escape_glob
+from hoopmart.storage.paths import Folder, escape_glob, write_new
 from hoopmart.tables import Table
 
 
@@ -30,8 +30,8 @@ class Deliveries:
         if self._last(suffix):
             return
         draft = self.folder.draft_name()
-        writer = rows.selectExpr(*self.table.columns).write
-        writer.save(self.folder / draft, self.table.format, maxRecordsPerFile=rows_per_file)
+        rows = rows.selectExpr(*self.table.columns)
+        write_new(rows, self.folder / draft, self.table.format, maxRecordsPerFile=rows_per_file)
         number = int((self._last() or "0").partition("-")[0]) + 1
         self.folder.publish(draft, f"{number:010d}-{suffix}")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -13,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def write_new(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
+    """Write to a folder that must not exist. Its owner knows when it is complete, so it gets no success marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(path, file_format, **options)
+
+
 class Folder:
     """A folder on a shared file system. Names are relative to it and may contain slashes."""
 
@@ -31,6 +36,11 @@ class Folder:
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._entry("")).toString()
+
     def create(self) -> None:
         if not self.exists():
             self._files.mkdirs(self._entry(""))

@@ -12,10 +12,12 @@ from typing import Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.storage.paths import ScratchFolder
+from hoopmart.storage.paths import Folder, ScratchFolder, write_new
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MIN_TASK_BYTES = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without one and gets a temporary folder."""
@@ -51,8 +53,12 @@ class Staging:
         """Compute the rows now and return them as read from the staged table."""
         self._tables += 1
         path = self._folder / str(self._tables)
-        rows.write.parquet(path)
-        return self._folder.spark.read.schema(rows.schema).parquet(path)
+        write_new(rows, path)
+        spark = self._folder.spark
+        staged = spark.read.schema(rows.schema).parquet(path)
+        # Spark would start a task for each file, however little it holds.
+        tasks = max(1, Folder(spark, path).size() // _MIN_TASK_BYTES)
+        return staged.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else staged
 
     def stage_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
         """Like ``stage``, and also return aggregates over all rows, taken in the same pass."""

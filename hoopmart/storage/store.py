@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.operators import merge
 from hoopmart.operators.frames import run_together
-from hoopmart.storage.paths import Folder
+from hoopmart.storage.paths import Folder, write_new
 from hoopmart.tables import Table
 
 # Deferred upserts are folded together once a table has this many folders, and into an older folder once they have
@@ -46,12 +46,16 @@ class Version:
 class Snapshot:
     """All tables of a store as of one version."""
 
-    spark: SparkSession
+    root: Folder
     version: Version
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.root.spark
+
     def folders(self, table: Table) -> list[str]:
-        """The table's folders, oldest first."""
-        return self.version.folders.get(table.name, [])
+        """The paths of the table's folders, oldest first. Only adopted data is recorded by URI, so a store can move."""
+        return [name if ":/" in name else self.root / name for name in self.version.folders.get(table.name, [])]
 
     def has(self, table: Table) -> bool:
         return bool(self.folders(table))
@@ -86,9 +90,8 @@ class Snapshot:
 class Change:
     """The writes that make up a store's next version. ``before`` is the version they build on."""
 
-    def __init__(self, root: Folder, before: Snapshot, source: str | None):
+    def __init__(self, before: Snapshot, source: str | None):
         self.before = before
-        self._root = root
         self._writes: dict[Table, partial] = {}
         last = before.version
         epoch = last.epoch if source is not None and source == last.source else last.epoch + 1
@@ -96,7 +99,7 @@ class Change:
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        self._next.folders[table.name] = [path]
+        self._next.folders[table.name] = [Folder(self.before.spark, path).uri]
 
     def note(self, name: str, value: Any) -> None:
         """Keep a small JSON value, such as a job's progress, with the version."""
@@ -105,7 +108,7 @@ class Change:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
         path = self._add_folder(table, keep=0)
-        self._writes[table] = partial(rows.selectExpr(*table.columns).write.save, path, table.format)
+        self._writes[table] = partial(write_new, rows.selectExpr(*table.columns), path, table.format)
 
     def upsert(self, table: Table, rows: DataFrame, defer: bool = False) -> None:
         """Merge rows into the table by its key; rows with one key are ordered by their ``source_order``, if any.
@@ -119,17 +122,17 @@ class Change:
     def _add_folder(self, table: Table, keep: int) -> str:
         if table in self._writes:
             raise ValueError(f"{table.name} is written twice in one change")
-        path = self._root / f"{table.name}/{self._next.number:010d}-{uuid4().hex[:12]}"
-        self._next.folders[table.name] = [*self.before.folders(table)[:keep], path]
-        return path
+        name = f"{table.name}/{self._next.number:010d}-{uuid4().hex[:12]}"
+        self._next.folders[table.name] = [*self.before.version.folders.get(table.name, [])[:keep], name]
+        return self.before.root / name
 
     def _write_merged(self, table: Table, rows: DataFrame, keep: int, path: str) -> None:
         incoming = merge.latest_rows(table, rows, self._next.epoch)
-        merge.merge(table, [*self.before.layers(table, keep), incoming]).write.save(path, table.format)
+        write_new(merge.merge(table, [*self.before.layers(table, keep), incoming]), path, table.format)
 
     def publish(self) -> None:
         run_together(self.before.spark, self._writes.values())
-        self._root.publish_text(f"versions/{self._next.number:010d}.json", json.dumps(asdict(self._next), indent=1))
+        self.before.root.publish_text(f"versions/{self._next.number:010d}.json", json.dumps(asdict(self._next)))
 
 
 def _folders_to_keep(snapshot: Snapshot, table: Table) -> int:
@@ -154,8 +157,10 @@ class TableStore:
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The latest version, or an earlier one by its number. Version 0 is the empty store."""
         name = self.root.last_name("versions/*.json" if number is None else f"versions/{number:010d}.json")
+        if number and not name:
+            raise FileNotFoundError(f"{self.root.path} has no version {number}")
         version = Version(**json.loads(self.root.read_text(f"versions/{name}"))) if name else Version()
-        return Snapshot(self.spark, version)
+        return Snapshot(self.root, version)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -167,7 +172,7 @@ class TableStore:
         A change overrides all earlier ones, except that successive changes from one named ``source``, such as a
         topic, are ordered by their rows' ``source_order`` alone. They may thus arrive in any order, or twice.
         """
-        change = Change(self.root, self.snapshot(), source)
+        change = Change(self.snapshot(), source)
         yield change
         change.publish()
 

@@ -47,7 +47,7 @@ class _CurrentLinesJob(TableJob):
 
     def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
         arrived = staging.stage(valid_records(check_messages(messages)).selectExpr(*CURRENT_LINES.columns, SOURCE_ORDER))
-        before = change.before.read(CURRENT_LINES).join(arrived, GAME_ID, "left_semi")
+        before = change.before.read(CURRENT_LINES).join(arrived.selectExpr(GAME_ID).distinct(), GAME_ID, "left_semi")
         after = last_per_key(union_all([before, arrived]), LINE_KEY, ["msg_offset"], list(_LINE_VALUES))
         change.upsert(CURRENT_LINES, arrived, defer=True)
         self.update(change, arrived, before, after)

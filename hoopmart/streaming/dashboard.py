@@ -69,12 +69,14 @@ def _in_league(rows: DataFrame, conferences: DataFrame) -> DataFrame:
 class Board:
     """A ranking of running totals, and the table that shows it."""
 
+    entity: str
     totals: Totals
     rank: Callable[[DataFrame, DataFrame], DataFrame]
     table: Table
 
 
 TEAM_BOARD = Board(
+    "team",
     TEAM_TOTALS,
     team_board,
     Table(
@@ -91,6 +93,7 @@ TEAM_BOARD = Board(
     ),
 )
 PLAYER_LEADERS = Board(
+    "player",
     PLAYER_TOTALS,
     player_leaders,
     Table(
@@ -120,7 +123,7 @@ def entity_updates(changelog: DataFrame) -> DataFrame:
     """The usable changelog messages as rows of ``ENTITY_STATE``. An update may be wrapped in a ``ROW`` member."""
     team, player = TEAM_TOTALS.table.columns, PLAYER_TOTALS.table.columns
     members = {name.upper(): "variant" if name in (TEAM_ID, PERSON_ID) else "string" for name in {**team, **player}}
-    entity = lookup("topic", {TEAM_TOTALS.changelog_topic: "team", PLAYER_TOTALS.changelog_topic: "player"})
+    entity = lookup("topic", {board.totals.changelog_topic: board.entity for board in (TEAM_BOARD, PLAYER_LEADERS)})
     messages = evaluate_once(
         changelog.selectExpr("*", f"{entity} AS entity").where("entity IS NOT NULL"),
         "value",
@@ -168,6 +171,13 @@ class DashboardState(TableJob):
     def result(self) -> DataFrame:
         return self.store.read(ENTITY_STATE)
 
+    def board(self, board: Board, conferences: DataFrame) -> DataFrame:
+        """A board as the current state gives it, for a dashboard that sees only the changelogs."""
+        (id_column,) = board.totals.table.key
+        state = self.result().where(f"entity = '{board.entity}'")
+        totals = state.selectExpr("*", f"entity_id AS {id_column}", "name AS team_name", "name AS display_name")
+        return board.rank(totals, conferences).selectExpr(*board.table.columns)
+
     def status(self) -> DashboardStatus:
         last_update = self.store.snapshot().note("last_update")
         return DashboardStatus(last_update is not None, last_update and datetime.fromisoformat(last_update))

@@ -27,6 +27,7 @@ from hoopmart.tables import Table
 
 TEAM_STATS = (*HEADLINE, "turnovers")
 
+_STRETCH = 100_000
 _TEAM_IDENTITY = ("team_tricode", "team_city", "team_name")
 _PLAYER_IDENTITY = ("display_name", "team_tricode")
 
@@ -86,6 +87,7 @@ def _ingest_windows(messages: DataFrame) -> DataFrame:
             f"{utc_hour('sent_at')} AS window_start",
             "coalesce(trace.producer_name, '') AS producer_name",
             "event_id",
+            "msg_offset",
             f"({delay} - pmod({delay}, 1000000)) div 1000000 AS delay_seconds",
         )
     )
@@ -107,9 +109,11 @@ def _with_first_sightings(rows: DataFrame, key: Sequence[str], value: str) -> Da
     """The rows, plus an otherwise empty row marked ``first_sighting`` the first time that a key has a value.
 
     Counting the marks is an exact distinct count, which streams lack. Its state is one row per key and value, spread
-    over all partitions, where ``collect_set`` would keep a busy key's values in one.
+    over all partitions, where ``collect_set`` would keep a busy key's values in one. On a stream ``dropDuplicates``
+    does not thin out rows before its shuffle, so repeats are first dropped within each stretch of offsets.
     """
-    sightings = rows.where(f"{value} IS NOT NULL").selectExpr(*key, value).dropDuplicates()
+    seen = rows.where(f"{value} IS NOT NULL").selectExpr(*key, value, f"msg_offset div {_STRETCH} AS stretch")
+    sightings = seen.dropDuplicates().drop("stretch").dropDuplicates()
     return union_all([rows, sightings.selectExpr(*key, "true AS first_sighting")])
 
 

@@ -8,6 +8,7 @@ from hoopmart.layouts import graph
 from hoopmart.plans import batch, summaries
 from hoopmart.plans.backfill import backfill_seasons
 from hoopmart.plans.stream_files import stream_files
+from hoopmart.plans.verify import verify_warehouse
 from hoopmart.reports import seasons, teams
 from hoopmart.reports import summaries as summary_reports
 from hoopmart.sources.topics import FolderTopic
@@ -69,6 +70,19 @@ def test_the_graph_keeps_history_and_has_both_ends_of_every_edge(loaded):
     assert ends <= set(rows(graph.nodes(stored), "node_id"))
 
 
+def test_verification_passes_a_loaded_warehouse_and_finds_damage(spark, loaded, warehouse):
+    assert rows(verify_warehouse(loaded)) == []
+    with warehouse.store(GRAPH).change() as change:
+        change.replace(graph.POSITION, frame(spark, graph.POSITION, [{"position_code": "G"}] * 2))
+        change.replace(graph.HAS_POSITION, loaded.store(GRAPH).read(graph.HAS_POSITION))
+    assert rows(verify_warehouse(warehouse)) == [
+        ("edge_has_position to node_player", 4),
+        ("edge_has_position to node_position", 3),
+        ("node_position key", 1),
+        ("node_position seeds", 5),
+    ]
+
+
 @pytest.mark.parametrize("report", [teams.team_detail, seasons.season_standings, lambda star: star.games])
 def test_reports_agree_across_layouts(loaded, report):
     star, *others = (rows(report(loaded.view(layout))) for layout in ALL_LAYOUTS)
