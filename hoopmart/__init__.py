@@ -1,3 +1 @@
 """A basketball box-score warehouse on Spark: loads, streams, reports and checks."""
-
-__version__ = "0.1.0"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -116,29 +117,27 @@ def with_game_fields(rows: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def numbered(records: DataFrame) -> DataFrame:
-    """Add ``record_number``, from 1 without gaps by line and row key, and ``number_in_line``.
+def numbered(records: DataFrame, skip: int = 0, limit: int | None = None) -> DataFrame:
+    """The records after the first ``skip``, at most ``limit``, with ``record_number`` and ``number_in_line``.
 
-    Only the lines' record counts are summed in order; the records themselves are never sorted as a whole.
+    Both count from 1 without gaps, by line and row key. Only the lines' record counts are summed in order, so the
+    records are never sorted as a whole, and those of lines outside the range are not even numbered.
     """
+    if skip < 0 or (limit is not None and limit < 0):
+        raise ValueError(f"start and limit must not be negative, but are {skip} and {limit}")
+    end = sys.maxsize if limit is None else skip + limit
     sizes = aggregate(records, ["line_id"], "count(*) AS size")
-    starts = OrderedGroups.of(sizes, [], ["line_id"]).running_totals(so_far="size").rows
-    in_line = records.selectExpr("*", f"{row_number(['line_id'], ['row_key'])} AS number_in_line")
+    lines = OrderedGroups.of(sizes, [], ["line_id"]).running_totals(so_far="size").rows
+    in_range = lines.where(f"so_far > {skip} AND so_far - size < {end}")
     return (
-        in_line.join(starts.selectExpr("line_id", "so_far - size AS before_line"), "line_id")
+        records.join(in_range.selectExpr("line_id", "so_far - size AS before_line"), "line_id")
+        .selectExpr("*", f"{row_number(['line_id'], ['row_key'])} AS number_in_line")
         .selectExpr("*", "before_line + number_in_line AS record_number")
+        .where(f"record_number > {skip} AND record_number <= {end}")
         .drop("before_line")
     )
 
 
-def record_range(records: DataFrame, skip: int = 0, limit: int | None = None) -> DataFrame:
-    """The numbered records after the first ``skip``, at most ``limit`` of them."""
-    if skip < 0 or (limit is not None and limit < 0):
-        raise ValueError(f"start and limit must not be negative, but are {skip} and {limit}")
-    rest = numbered(records).where(f"record_number > {skip}")
-    return rest if limit is None else rest.where(f"record_number <= {skip + limit}")
-
-
 def compare_fingerprints(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """What loading the cleaned rows would do to each stat line: ``new``, ``changed``, ``unchanged`` or ``unknown``."""
     values = [name for name in FINGERPRINT_FIELDS if name not in LINE_KEY]

@@ -43,15 +43,21 @@ def past_sums(rows: DataFrame, subject: str, value: str, horizons: Mapping[str,
     A horizon is a number of days, or None for all time. Training rows see only training rows, so no test result can
     reach the fitted model. Rows are summed per day first, which bounds every window by the calendar.
     """
-    days = aggregate(rows, [subject, "game_date", "is_test"], f"sum({value}) AS day_sum", "count(*) AS day_count")
-    features = []
-    for horizon, reach in horizons.items():
-        frame = f"RANGE BETWEEN {reach or 'UNBOUNDED'} PRECEDING AND 1 PRECEDING"
-        past = f"OVER (PARTITION BY {subject} ORDER BY unix_date(game_date) {frame})"
-        for part in ("sum", "count"):
-            seen = f"IF(is_test, sum(day_{part}) {past}, sum(IF(is_test, 0, day_{part})) {past})"
-            features.append(f"coalesce({seen}, 0) AS {horizon}_{part}")
-    return days.selectExpr(subject, "game_date", "is_test", *features)
+    key = [subject, "game_date", "is_test"]
+    days = aggregate(rows, [*key, "unix_date(game_date) AS day"], f"sum({value}) AS day_sum", "count(*) AS day_count")
+
+    def up_to(days_back: int, part: str) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days_back} PRECEDING"
+        past = f"OVER (PARTITION BY {subject} ORDER BY day {frame})"
+        return f"coalesce(IF(is_test, sum(day_{part}) {past}, sum(IF(is_test, 0, day_{part})) {past}), 0)"
+
+    # A difference of two running sums takes one pass, where a sliding frame is summed anew for every row.
+    features = (
+        f"{up_to(1, part)} - {up_to(reach + 1, part) if reach else 0} AS {horizon}_{part}"
+        for horizon, reach in horizons.items()
+        for part in ("sum", "count")
+    )
+    return days.selectExpr(*key, *features)
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

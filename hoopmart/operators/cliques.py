@@ -15,6 +15,8 @@ from hoopmart.storage.staging import Staging
 
 MAX_LISTED_CLIQUE = 64
 
+_LINKS_PER_TASK = 250_000
+
 
 class CliqueGraph:
     """Built from distinct rows of ``clique`` and ``node``. Results cover the nodes that have a neighbour."""
@@ -30,7 +32,10 @@ class CliqueGraph:
         )
         self._linked_nodes = linked["nodes"]
         self._crowds = members.where(f"size > {MAX_LISTED_CLIQUE}") if found["crowded"] else None
-        self._links = self._staging.stage(self._list_links(members.where(f"size <= {MAX_LISTED_CLIQUE}")))
+        self._links, listed = self._staging.stage_measured(
+            self._list_links(members.where(f"size <= {MAX_LISTED_CLIQUE}")), links="count(*)"
+        )
+        self._link_tasks = 1 + listed["links"] // _LINKS_PER_TASK
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``node`` with its number of distinct ``neighbours``."""
@@ -61,14 +66,22 @@ class CliqueGraph:
         for _ in range(iterations):
             floors.append((1 - damping + damping * (nodes - self._linked_nodes) * floors[-1]) / nodes)
 
+        # Cached in the order of the join, the links are neither shuffled nor sorted again by the iterations.
+        links = self._links.repartition(self._link_tasks, "node").sortWithinPartitions("node").persist()
+
         def step(scores: DataFrame, iteration: int) -> DataFrame:
-            passed = self._links.join(scores, "node").selectExpr("neighbour AS node", "score * fraction AS passed")
+            passed = links.join(scores, "node").selectExpr("neighbour AS node", "score * fraction AS passed")
             if self._crowds is not None:
                 passed = passed.union(self._passed_in_crowds(scores))
-            return aggregate(passed, ["node"], f"{literal(floors[iteration + 1])} + {literal(damping)} * sum(passed) AS score")
+            score = f"{literal(floors[iteration + 1])} + {literal(damping)} * sum(passed) AS score"
+            return aggregate(passed, ["node"], score)
 
         start = self._strengths.selectExpr("node", f"{literal(floors[0])} AS score")
-        return iterate(start, step, iterations, stage_every=10 if self._crowds is None else 1), floors[-1]
+        try:
+            scores = iterate(start, step, iterations, stage_every=10 if self._crowds is None else 1)
+            return self._staging.stage(scores), floors[-1]
+        finally:
+            links.unpersist()
 
     def _list_links(self, members: DataFrame) -> DataFrame:
         """Each link with the ``fraction`` of its node's strength that it has. Equal cliques are expanded only once."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from hoopmart.operators.frames import aggregate, join_per_key, union_all
 from hoopmart.storage.staging import Staging
 
-_POINTERS_FOLLOWED = 4
+_MAX_HOPS = 4
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int, stage_every: int) -> DataFrame:
@@ -27,9 +26,9 @@ def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge (``src``, ``dst``), a ``label`` that exactly the nodes of its component share.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node points to the neighbour, or itself, with the
-    lowest hash, and merges into where a few such pointers lead. Each step shrinks the graph by a constant factor on
-    average, however long its paths are.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby node with the lowest
+    hash. Each step shrinks the graph by a constant factor on average, however long its paths are. As the graph gets
+    smaller and cheaper, "nearby" reaches further, which saves steps.
     """
     staging = Staging(edges.sparkSession)
     merges = []
@@ -38,25 +37,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, size = staging.stage_measured(pairs, edges="count(*)")
         if not size["edges"]:
             break
-        lower = f"IF(xxhash64({step}, src) <= xxhash64({step}, dst), src, dst) AS offer"
-        offers = edges.selectExpr("explode(array(src, dst)) AS node", lower)
-        pointers = staging.stage(aggregate(offers, ["node"], f"min_by(offer, xxhash64({step}, offer)) AS label"))
-        merges.append(staging.stage(reduce(_followed, [pointers] * _POINTERS_FOLLOWED)))
+        merged = staging.stage(_lowest_nearby(edges, seed=step, hops=min(2**step, _MAX_HOPS)))
+        merges.append(merged)
         edges = (
-            edges.join(merges[-1].selectExpr("node AS src", "label AS src_label"), "src")
-            .join(merges[-1].selectExpr("node AS dst", "label AS dst_label"), "dst")
+            edges.join(merged.selectExpr("node AS src", "label AS src_label"), "src")
+            .join(merged.selectExpr("node AS dst", "label AS dst_label"), "dst")
             .selectExpr("src_label AS src", "dst_label AS dst")
         )
+
     labels = edges.selectExpr("src AS node", "dst AS label")
     for merged in reversed(merges):
-        labels = _followed(merged, labels)
+        later = labels.selectExpr("node AS label", "label AS later_label")
+        labels = merged.join(later, "label", "left").selectExpr("node", "coalesce(later_label, label) AS label")
     return labels
 
 
-def _followed(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
-    """Each node with its label's label, where that has one."""
-    onward = labels.join(next_labels.selectExpr("node AS label", "label AS next_label"), "label", "left")
-    return onward.selectExpr("node", "coalesce(next_label, label) AS label")
+def _lowest_nearby(edges: DataFrame, seed: int, hops: int) -> DataFrame:
+    """Each node labelled with the node of the lowest hash within so many hops."""
+    adjacent = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, via)")
+    lowest = f"min_by(label, xxhash64({seed}, label)) AS label"
+    labels = aggregate(adjacent.selectExpr("node", "via AS label"), ["node"], lowest)
+    for _ in range(hops - 1):
+        labels = aggregate(adjacent.join(labels.selectExpr("node AS via", "label"), "via"), ["node"], lowest)
+    return labels
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopmart.operators.frames import aggregate
 from hoopmart.operators.ordered import number_rows
 from hoopmart.storage.staging import stage
 
-CURVES = 10
+CURVES = 7
 BLOCK_POINTS = 512
 
+_BLOCKS_PER_TASK = 2000
+
 
 def nearest_neighbours(points: DataFrame, size: int, k: int) -> DataFrame:
     """For each of the ``size`` points (``id``, standardised ``vector``) ``k`` others, with ``rank`` and ``distance``.
@@ -33,9 +34,12 @@ def nearest_neighbours(points: DataFrame, size: int, k: int) -> DataFrame:
         _curve_placer(CURVES if blocks > 1 else 1), "id bigint, vector array<double>, curve int, place binary"
     )
     numbered = number_rows(stage(placed), "number", ["place", "id"], ["curve"])
+    block = f"curve * {blocks}L + (number - 1) * {blocks} div {max(size, 1)} AS block"
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, CURVES * blocks // _BLOCKS_PER_TASK)
     found = (
-        numbered.selectExpr("id", "vector", "curve", f"(number - 1) * {blocks} div {max(size, 1)} AS block")
-        .groupBy(F.expr("curve"), F.expr("block"))
+        numbered.selectExpr("id", "vector", block)
+        .repartition(tasks, "block")
+        .groupBy("block")
         .applyInPandas(_block_searcher(k), "id bigint, neighbour bigint, distance double")
     )
     # A point has at most k candidates per curve.

@@ -82,9 +82,11 @@ class OrderedGroups:
         return f"({partition} ORDER BY {_BLOCK} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
 
     def _inherit(self, blocks: DataFrame, summaries: DataFrame, inherited: dict[str, str], combined: str) -> DataFrame:
-        carried = summaries.selectExpr(*self._block_key, *(f"{sql} AS {name}_carry" for name, sql in inherited.items()))
+        """Combine each row's values with what its block inherits. As a struct, the key also matches null groups."""
+        block = f"struct({', '.join(self._block_key)}) AS block_key"
+        carried = summaries.selectExpr(block, *(f"{sql} AS {name}_carry" for name, sql in inherited.items()))
         columns = {name: combined.format(own=name, inherited=f"{name}_carry") for name in inherited}
-        return derive(blocks.join(carried, self._block_key), **columns).drop(*(f"{name}_carry" for name in inherited))
+        return derive(blocks.selectExpr("*", block).join(carried, "block_key"), **columns).drop(*carried.columns)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hoopmart.ingest import box_scores
-from hoopmart.ingest.records import RawInput, record_range
+from hoopmart.ingest.records import RawInput, numbered
 from hoopmart.operators.frames import run_together
 from hoopmart.plans.summaries import refresh_summaries, summary_counts
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID
@@ -30,7 +30,7 @@ def dry_run(lines: DataFrame, limit: int | None = None, strict: bool = False) ->
     """One row that says how much the lines hold. No warehouse is touched."""
     rows = box_scores.accepted(box_scores.check_lines(lines, strict))
     if limit is not None:
-        rows = record_range(stage(rows.selectExpr(*box_scores.ROW_ORDER, *LINE_KEY)), limit=limit)
+        rows = numbered(stage(rows.selectExpr(*box_scores.ROW_ORDER, *LINE_KEY)), limit=limit)
     return rows.selectExpr(
         "count(*) AS row_count",
         f"count(DISTINCT {GAME_ID}) AS games",
@@ -50,7 +50,7 @@ def load(
     """
     layouts = chosen_layouts(layout)
     with raw.parsed() as parsed:
-        records = parsed.records if limit is None else stage(record_range(parsed.records, limit=limit))
+        records = parsed.records if limit is None else stage(numbered(parsed.records, limit=limit))
         loads = [partial(_load_layout, warehouse, name, records, defer) for name in layouts]
         run_together(warehouse.spark, [*loads, partial(parsed.quarantine, warehouse.quarantine)])
     records_read = parsed.record_count if limit is None else min(limit, parsed.record_count)

@@ -53,9 +53,9 @@ class ListingArchive:
         pending = slices.where(f"NOT {one_of('listing_name', written)}")
         row = f"struct({', '.join(f'{name} AS {name.upper()}' for name in LISTING_COLUMNS)})"
         body = json_with_nulls(f"sort_array(collect_list(struct(row_pos, {row} AS listed))).listed")
-        rows = listing_rows(season_files).join(pending, list(SLICE))
+        rows = listing_rows(season_files).join(pending, list(SLICE), "left_semi")
         with Staging(self.spark) as staging:
-            filled = staging.stage(aggregate(rows, ["listing_name", "file_id"], f"{body} AS body"))
+            filled = staging.stage(aggregate(rows, [f"{listing_name()} AS listing_name", "file_id"], f"{body} AS body"))
             empty = pending.join(filled, "listing_name", "left_anti").selectExpr("listing_name", "0L", "'[]'")
             self._publish(filled.union(empty))
 

@@ -18,7 +18,7 @@ from hoopmart.reports import teams
 from hoopmart.reports.summaries import PLAYER_SEASON_SUMMARY
 from hoopmart.sources.dataset import Dataset
 from hoopmart.storage.staging import Staging
-from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_TEAM, DOCUMENTS, FACTS, LOAD_TIMES, Table
+from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_TEAM, DOCUMENTS, LOAD_TIMES, Table
 from hoopmart.warehouse import ALL_LAYOUTS, DOCUMENT, GRAPH, STAR
 
 

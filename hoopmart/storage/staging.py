@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import tempfile
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.storage.paths import Folder, ScratchFolder, write_new
+from hoopmart.storage.paths import ScratchFolder, write_new
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_MIN_TASK_BYTES = 4 << 20
+_MIN_TASK_ROWS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +42,6 @@ class Staging:
 
     def __init__(self, spark: SparkSession):
         self._folder = scratch_folder(spark, "staging")
-        self._tables = 0
 
     def __enter__(self) -> Self:
         return self
@@ -51,20 +51,17 @@ class Staging:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read from the staged table."""
-        self._tables += 1
-        path = self._folder / str(self._tables)
-        write_new(rows, path)
-        spark = self._folder.spark
-        staged = spark.read.schema(rows.schema).parquet(path)
-        # Spark would start a task for each file, however little it holds.
-        tasks = max(1, Folder(spark, path).size() // _MIN_TASK_BYTES)
-        return staged.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else staged
+        return self.stage_measured(rows)[0]
 
     def stage_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
         """Like ``stage``, and also return aggregates over all rows, taken in the same pass."""
-        observation = Observation()
-        staged = self.stage(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
-        return staged, observation.get
+        spark, path, observation = self._folder.spark, self._folder / uuid4().hex, Observation()
+        observed = {**measures, "staged_rows": "count(*)"}
+        write_new(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in observed.items())), path)
+        staged, measured = spark.read.schema(rows.schema).parquet(path), dict(observation.get)
+        # Spark would start a task for each file, however little it holds.
+        tasks = 1 + measured.pop("staged_rows") // _MIN_TASK_ROWS
+        return staged.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else staged, measured
 
 
 def stage(rows: DataFrame) -> DataFrame:

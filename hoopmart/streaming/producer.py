@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -12,11 +13,13 @@ from hoopmart.functions.dates import utc_midnight_text
 from hoopmart.functions.json_text import json_with_nulls
 from hoopmart.functions.league import side_key
 from hoopmart.functions.text import literal
-from hoopmart.ingest.records import ParsedInput, record_range
+from hoopmart.ingest.records import ParsedInput, numbered
 from hoopmart.record import GAME_ID, TEAM_ID
 from hoopmart.sources.topics import Topic
 from hoopmart.streaming.events import EVENT_TYPE, PAYLOAD, SCHEMA_VERSION
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PRODUCER = "boxscore-producer"
 
 
@@ -44,13 +47,15 @@ class Producer:
 
     def publish(self, parsed: ParsedInput, start_event: int = 0, limit: int | None = None) -> PublishReport:
         """Skip ``start_event`` records and send at most ``limit``, each traced by its number in the whole input."""
-        records = record_range(parsed.records, start_event, limit)
+        records = numbered(parsed.records, start_event, limit)
         self.send(records, source_line="record_number", skipped=start_event)
         remaining = max(0, parsed.record_count - start_event)
         sent = remaining if limit is None else min(remaining, limit)
-        return PublishReport(self.run_id, start_event, sent, start_event + sent)
+        report = PublishReport(self.run_id, start_event, sent, start_event + sent)
+        log.info("%s", report)
+        return report
 
-    def send(self, numbered: DataFrame, source_line: str, skipped: int = 0) -> None:
+    def send(self, records: DataFrame, source_line: str, skipped: int = 0) -> None:
         """Send records in the order of their ``record_number``, with the column ``source_line`` in their trace."""
         key = side_key(GAME_ID, TEAM_ID)
         digest = f"md5(concat({literal(self.run_id)}, ':', record_number))"
@@ -67,7 +72,7 @@ class Producer:
             "payload": f"struct({', '.join(payload)})",
         }
         members = ", ".join(f"{value} AS {name}" for name, value in event.items())
-        messages = numbered.selectExpr(
+        messages = records.selectExpr(
             f"record_number - {skipped + 1} AS msg_offset",
             f"{key} AS msg_key",
             f"{json_with_nulls(f'struct({members})')} AS msg_value",

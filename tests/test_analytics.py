@@ -18,13 +18,13 @@ from tests.comparison import assert_matches_statement
 @pytest.mark.parametrize("group", [["name"], []])
 def test_split_groups_give_the_results_of_whole_ones(spark, small_windows, group):
     chance = random.Random(1)
-    data = [(chance.choice("aaaaaabbc"), place, chance.randrange(-5, 9)) for place in range(70)]
+    data = [(chance.choice([*"aaaaaab", None, None]), place, chance.randrange(-5, 9)) for place in range(70)]
     ordered = OrderedGroups.of(tuples(spark, chance.sample(data, 70), name="string", place="int", value="int"), group, ["place"])
     assert ordered.is_split
 
     expected = []
-    for name in "abc" if group else [None]:
-        places, values = zip(*((place, value) for own, place, value in data if name in (own, None)), strict=True)
+    for members in [[row for row in data if row[0] == name] for name in ("a", "b", None)] if group else [data]:
+        _, places, values = zip(*members, strict=True)
         earlier = [list(reversed(values[:index]))[:7] for index in range(len(values))]
         expected += zip(places, accumulate(values), earlier, strict=True)
     found = ordered.running_totals(total="value").preceding("earlier", "value", 7).rows
