@@ -38,13 +38,15 @@ def strength_ratings(star: StarView) -> DataFrame:
     team = ["season_label", TEAM_ID]
     games = results(in_season(team_scores(star), REGULAR_SEASON))
     # Keeping half of a rating is the same as one level game against oneself for every real game.
-    halves = games.selectExpr(*team, f"stack(2, opponent_team_id, score - opponent_score, {TEAM_ID}, 0L) AS (rated, margin)")
+    halves = games.selectExpr(
+        *team, f"stack(2, opponent_team_id, score - opponent_score, {TEAM_ID}, 0L) AS (rated, margin)"
+    )
     schedule = stage(aggregate(halves, [*team, "rated"], "count(*) AS weight", "sum(margin) AS margin"))
 
     def step(ratings: DataFrame, iteration: int) -> DataFrame:
-        rated = schedule.join(ratings.selectExpr("season_label", f"{TEAM_ID} AS rated", "rating"), ["season_label", "rated"])
+        previous = ratings.selectExpr("season_label", f"{TEAM_ID} AS rated", "rating")
         return aggregate(
-            rated,
+            schedule.join(previous, ["season_label", "rated"]),
             team,
             "sum(weight) div 2 AS games",
             "2 * sum(margin) / sum(weight) AS avg_margin",

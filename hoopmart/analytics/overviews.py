@@ -76,5 +76,7 @@ def scoring_percentiles(star: StarView, rank_error: float = 0.001) -> DataFrame:
     estimates = (f"percentile_approx({name}, {wanted}, {round(1 / rank_error)}) AS {name}" for name in measures)
     seasons = aggregate(lines, ["season_label"], "count(*) AS stat_lines", *estimates)
     return seasons.unpivot(["season_label", "stat_lines"], list(measures), "measure", "estimates").selectExpr(
-        "season_label", "measure", "stat_lines", *(f"estimates[{index}] AS {name}" for index, name in enumerate(PERCENTILES))
+        "season_label", "measure", "stat_lines", *(
+            f"estimates[{index}] AS {name}" for index, name in enumerate(PERCENTILES)
+        )
     )

@@ -59,7 +59,9 @@ def stream_files(spark: SparkSession, args: Namespace) -> None:
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Find the games that are newer than the warehouse, then log, publish and load their box scores."""
-    scan = Scan(args.mode, args.start_year, args.end_year, args.lookback_years, (*args.season_types,), args.max_new_games)
+    scan = Scan(
+        args.mode, args.start_year, args.end_year, args.lookback_years, (*args.season_types,), args.max_new_games
+    )
     warehouse = Warehouse(spark, args.warehouse)
     if args.dry_run:
         show(Discovery(options.season_files(spark, args), warehouse.view(args.source_layout).games, scan).preview())
@@ -95,7 +97,7 @@ def _pace(args: Namespace) -> Pace:
 
 
 _TOPIC = {"--topic": {"required": True, "help": "kafka://host:port/name, or a folder"}}
-_BATCH_SIZE = {"--batch-size": {"type": at_least(1), "help": "the most messages per batch; all waiting ones by default"}}
+_BATCH_SIZE = {"--batch-size": {"type": at_least(1), "help": "most messages per batch; by default all that wait"}}
 _PACE = {
     **_BATCH_SIZE,
     "--follow": switch("keep running when the topic is drained"),

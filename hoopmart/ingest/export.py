@@ -23,7 +23,9 @@ def box_score_lines(star: StarView) -> DataFrame:
     lines = star.facts.join(star.teams, TEAM_ID, "left").join(star.players, PERSON_ID, "left")
     cells = ", ".join(f"{_cell(name)} AS {name}" for name in dict.fromkeys([*LINE_KEY, *SOURCE_NAMES]))
     games = aggregate(lines, [GAME_ID], f"sort_array(collect_list(struct({cells}))) AS entries")
-    columns = ", ".join(f"map_from_arrays(row_keys, entries.{name}) AS {source}" for name, source in SOURCE_NAMES.items())
+    columns = ", ".join(
+        f"map_from_arrays(row_keys, entries.{name}) AS {source}" for name, source in SOURCE_NAMES.items()
+    )
     return games.selectExpr("*", "CAST(sequence(0, size(entries) - 1) AS array<string>) AS row_keys").selectExpr(
         GAME_ID,
         "CAST(size(entries) AS bigint) AS player_rows",

@@ -143,7 +143,11 @@ def compare_fingerprints(rows: DataFrame, facts: DataFrame) -> DataFrame:
     values = [name for name in FINGERPRINT_FIELDS if name not in LINE_KEY]
     incoming = last_per_key(rows, LINE_KEY, ROW_ORDER, values).selectExpr(*LINE_KEY, ROW_HASH)
     stored = facts.selectExpr(*LINE_KEY, "source_row_hash AS stored_hash", "true AS is_stored")
-    status = {"new": "is_stored IS NULL", "unknown": "stored_hash IS NULL", "unchanged": "stored_hash = source_row_hash"}
+    status = {
+        "new": "is_stored IS NULL",
+        "unknown": "stored_hash IS NULL",
+        "unchanged": "stored_hash = source_row_hash",
+    }
     return incoming.join(stored, list(LINE_KEY), "left").selectExpr(
         *LINE_KEY, "source_row_hash", "stored_hash", f"{first_label(status, default='changed')} AS status"
     )

@@ -12,7 +12,7 @@ from hoopmart.layouts import star
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate
 from hoopmart.operators.merge import LOAD_ORDER
-from hoopmart.operators.ranking import last_per_key
+from hoopmart.operators.ranking import last_known, last_per_key
 from hoopmart.record import COUNTS, LINE_KEY
 from hoopmart.storage.store import Snapshot
 from hoopmart.tables import DIM_GAME, DOCUMENT_SECTIONS, DOCUMENTS, FACTS, LOAD_TIMES, Table
@@ -53,8 +53,7 @@ def view_of(documents: DataFrame, order: Sequence[str] = ("doc_id",)) -> StarVie
     def read(table: Table) -> DataFrame:
         values = [column for column in table.columns if column not in table.key]
         if table is DIM_GAME:
-            place = f"struct({', '.join(order)})"
-            known = (f"max_by({name}, IF({name} IS NULL, NULL, {place})) AS {name}" for name in values)
+            known = last_known(values, f"struct({', '.join(order)})")
             return aggregate(star.game_rows(lines), table.key, *known)
         rows = star.in_fact_types(lines.fillna(0, list(COUNTS))) if table is FACTS else star.player_rows(lines)
         return last_per_key(rows, table.key, order, values)

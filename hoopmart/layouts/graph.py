@@ -21,6 +21,7 @@ from hoopmart.layouts import star
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate, derive, left_join_all, union_all
 from hoopmart.operators.merge import LOAD_ORDER
+from hoopmart.operators.ranking import last_known
 from hoopmart.record import GAME_ID, LINE_KEY, MEASURES, PERSON_ID, PLAYER_NAMES, TEAM_ID, fields
 from hoopmart.storage.store import Snapshot
 from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_POSITION, DIM_TEAM, FACTS, Table
@@ -53,8 +54,8 @@ def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime) -> dict[T
         date_key=date_key("game_date"),
         updated_at=literal(loaded_at),
     )
-    edges = {PLAYED_IN: lines, REPRESENTED_TEAM: lines, HAS_POSITION: lines, ON_DATE: lines.where("date_key IS NOT NULL")}
-    return {**edges, **node_upserts(records)}
+    dated = lines.where("date_key IS NOT NULL")
+    return {PLAYED_IN: lines, REPRESENTED_TEAM: lines, HAS_POSITION: lines, ON_DATE: dated, **node_upserts(records)}
 
 
 def node_upserts(records: DataFrame) -> dict[Table, DataFrame]:
@@ -116,10 +117,8 @@ def view(stored: Snapshot) -> StarView:
 
 def _games(stored: Snapshot) -> DataFrame:
     """Game nodes with their latest date, and their sides as the PLAYED_IN edges tell them."""
-    dates = aggregate(stored.read(ON_DATE).join(stored.read(DATE), "date_key"), [GAME_ID], "max(full_date) AS game_date")
-    sides = (
-        f"max_by({TEAM_ID}, IF(home_away = '{side}', {LOAD_ORDER}, NULL)) AS {side}_team_id" for side in ("home", "away")
-    )
-    return left_join_all(
-        stored.read(GAME), [GAME_ID], dates, aggregate(stored.read_with_order(PLAYED_IN), [GAME_ID], *sides)
-    )
+    days = stored.read(ON_DATE).join(stored.read(DATE), "date_key")
+    dates = aggregate(days, [GAME_ID], "max(full_date) AS game_date")
+    played = star.game_rows(stored.read_with_order(PLAYED_IN))
+    sides = aggregate(played, [GAME_ID], *last_known(["home_team_id", "away_team_id"], LOAD_ORDER))
+    return left_join_all(stored.read(GAME), [GAME_ID], dates, sides)

@@ -58,7 +58,7 @@ def game_features(star: StarView) -> DataFrame:
     game = [GAME_ID, "season_label", "game_date", "home_team_id", "away_team_id"]
     games = with_test_seasons(stage(aggregate(scores, game, f"{home} - {away} AS margin").where("margin <> 0")))
 
-    sides = games.selectExpr("game_date", "is_test", "stack(2, home_team_id, margin, away_team_id, -margin) AS (team, lead)")
+    sides = games.selectExpr("*", "stack(2, home_team_id, margin, away_team_id, -margin) AS (team, lead)")
     past = past_sums(sides, "team", "lead", HORIZONS)
     for side in ("home", "away"):
         means = (f"{name}_sum / ({name}_count + {LEVEL_GAMES}) AS {side}_{name}" for name in HORIZONS)

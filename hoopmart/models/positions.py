@@ -33,7 +33,9 @@ HOLD_OUT_EVERY = 5
 def classify_positions(star: StarView, output: str) -> ModelRun:
     """Learn from the established players with a plain stored position, and predict one for all established players."""
     players, trained = Staging(star.facts.sparkSession).stage_measured(
-        player_features(star), **{code: f"count_if(split = 'train' AND known_position = '{code}')" for code in POSITIONS}
+        player_features(star), **{
+            code: f"count_if(split = 'train' AND known_position = '{code}')" for code in POSITIONS
+        }
     )
     seen = [code for code in POSITIONS if trained[code]]
     commonest = f"string({literal(max(seen, key=trained.get, default=None))})"
@@ -55,7 +57,8 @@ def classify_positions(star: StarView, output: str) -> ModelRun:
 def with_predicted_position(model: LogisticRegressionModel, players: DataFrame) -> DataFrame:
     """Apply a fitted or loaded model to ``player_features``."""
     position = lookup("int(prediction)", dict(enumerate(POSITIONS)))
-    return model.transform(with_features(players, FEATURES)).selectExpr(*players.columns, f"{position} AS predicted_position")
+    predicted = model.transform(with_features(players, FEATURES))
+    return predicted.selectExpr(*players.columns, f"{position} AS predicted_position")
 
 
 def player_features(star: StarView) -> DataFrame:

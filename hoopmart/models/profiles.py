@@ -46,7 +46,9 @@ class Profiles:
         rates, measured = Staging(facts.sparkSession).stage_measured(
             career_rates(facts, PROFILE_STATS), size="count(*)", **moments
         )
-        scores = (_standardised(stat, measured[f"avg_{stat}"], measured[f"stddev_pop_{stat}"]) for stat in PROFILE_STATS)
+        scores = (
+            _standardised(stat, measured[f"avg_{stat}"], measured[f"stddev_pop_{stat}"]) for stat in PROFILE_STATS
+        )
         rows = rates.selectExpr(PERSON_ID, "total_seconds", f"array({', '.join(scores)}) AS vector")
         return cls(rows, measured["size"], differ=any(measured[f"stddev_pop_{stat}"] for stat in PROFILE_STATS))
 
@@ -62,7 +64,9 @@ def player_archetypes(facts: DataFrame, store: TableStore) -> DataFrame:
     """Group the profiles by k-means, store each group's mean and size, and give each player's distance to that mean."""
     grouped = stage(_grouped(Profiles.of(facts)))
     # Decimal sums are the same in any order, so that a rerun gives the same digits.
-    means = (f"double(avg(CAST(vector[{index}] AS decimal(24, 15)))) AS {stat}" for index, stat in enumerate(PROFILE_STATS))
+    means = (
+        f"double(avg(CAST(vector[{index}] AS decimal(24, 15)))) AS {stat}" for index, stat in enumerate(PROFILE_STATS)
+    )
     archetypes = store.replace(ARCHETYPES, aggregate(grouped, ["archetype"], "count(*) AS players", *means))
     squares = " + ".join(f"pow(vector[{index}] - {stat}, 2)" for index, stat in enumerate(PROFILE_STATS))
     return grouped.join(archetypes, "archetype").selectExpr(
@@ -74,7 +78,8 @@ def _grouped(profiles: Profiles) -> DataFrame:
     if not profiles.differ:
         return profiles.rows.selectExpr("*", "0 AS archetype")
     # The seeded start samples by position, so the rows are first put in an order that depends on the data alone.
-    arranged = profiles.rows.repartition(1 + profiles.size // _PLAYERS_PER_TASK, PERSON_ID).sortWithinPartitions(PERSON_ID)
+    tasks = 1 + profiles.size // _PLAYERS_PER_TASK
+    arranged = profiles.rows.repartition(tasks, PERSON_ID).sortWithinPartitions(PERSON_ID)
     k_means = KMeans(k=ARCHETYPE_COUNT, featuresCol="vector", predictionCol="archetype", seed=1, maxIter=30, tol=0.01)
     return k_means.fit(arranged).transform(profiles.rows)
 

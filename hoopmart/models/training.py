@@ -65,7 +65,7 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def linear_term(model: Model, features: Sequence[str]) -> str:
-    """A linear model as an expression. Rounding hides the last digits, which vary with the order that tasks finish in."""
+    """A linear model as an expression. Rounding hides the last digits, which vary with the order of tasks."""
     weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
     return " + ".join(f"{literal(weight)} * {name}" for weight, name in zip(weights, ("1", *features), strict=True))
 

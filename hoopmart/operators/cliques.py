@@ -96,7 +96,8 @@ class CliqueGraph:
 
     def _passed_in_crowds(self, scores: DataFrame) -> DataFrame:
         """Each member of a crowd pays one share into its pool and receives the pool less that share."""
-        shares = self._crowds.join(scores.join(self._strengths, "node").selectExpr("node", "score / strength AS share"), "node")
+        per_link = scores.join(self._strengths, "node").selectExpr("node", "score / strength AS share")
+        shares = self._crowds.join(per_link, "node")
         pools = self._staging.stage(aggregate(shares, ["clique"], "sum(share) AS pool"))
         return shares.join(pools, "clique").selectExpr("node", "pool - share AS passed")
 

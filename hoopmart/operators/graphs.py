@@ -14,7 +14,7 @@ _MAX_HOPS = 4
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int, stage_every: int) -> DataFrame:
-    """Apply ``step(state, iteration)`` a fixed number of times. A step that reads its state twice needs staging always."""
+    """Apply ``step(state, iteration)`` so many times. If a step reads its state twice, stage every one."""
     staging = Staging(state.sparkSession)
     for iteration in range(times):
         if iteration and iteration % stage_every == 0:

@@ -43,10 +43,9 @@ def nearest_neighbours(points: DataFrame, size: int, k: int) -> DataFrame:
         .applyInPandas(_block_searcher(k), "id bigint, neighbour bigint, distance double")
     )
     # A point has at most k candidates per curve.
-    nearest = aggregate(found, ["id"], f"slice(sort_array(collect_set(struct(distance, neighbour))), 1, {k}) AS nearest")
-    return nearest.selectExpr("id", "posexplode(nearest) AS (place, near)").selectExpr(
-        "id", "place + 1 AS rank", "near.neighbour", "near.distance"
-    )
+    candidates = aggregate(found, ["id"], "sort_array(collect_set(struct(distance, neighbour))) AS candidates")
+    nearest = candidates.selectExpr("id", f"posexplode(slice(candidates, 1, {k})) AS (place, near)")
+    return nearest.selectExpr("id", "place + 1 AS rank", "near.neighbour", "near.distance")
 
 
 def _curve_placer(curves: int):
@@ -76,6 +75,8 @@ def _block_searcher(k: int):
         np.fill_diagonal(squared, np.inf)
         nearest = np.argpartition(squared, wanted, axis=1)[:, :wanted]
         distances = np.sqrt(np.take_along_axis(squared, nearest, axis=1))
-        return pd.DataFrame({"id": ids.repeat(wanted), "neighbour": ids[nearest].ravel(), "distance": distances.ravel()})
+        return pd.DataFrame(
+            {"id": ids.repeat(wanted), "neighbour": ids[nearest].ravel(), "distance": distances.ravel()}
+        )
 
     return search

@@ -29,6 +29,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], valu
     return _pick("max_by", rows, key, order, values)
 
 
+def last_known(columns: Sequence[str], order: str) -> list[str]:
+    """Aggregates that give each column its last value that is not null."""
+    return [f"max_by({name}, IF({name} IS NULL, NULL, {order})) AS {name}" for name in columns]
+
+
 def _pick(function: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     picked = aggregate(rows, key, f"{function}(struct({', '.join(values)}), struct({', '.join(order)})) AS picked")
     return picked.selectExpr(*key, "picked.*")

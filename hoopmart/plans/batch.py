@@ -46,7 +46,7 @@ def load(
     """Parse the input once, quarantine its rejects and merge its records, or the first ``limit``, into the layouts.
 
     Each layout is published whole or not at all. Loading is idempotent, so a rerun completes whatever is missing.
-    ``defer`` writes only the loaded rows rather than the merged tables, which suits a small load into a large warehouse.
+    ``defer`` writes only the loaded rows, not the merged tables, which suits a small load into a large warehouse.
     """
     layouts = chosen_layouts(layout)
     with raw.parsed() as parsed:

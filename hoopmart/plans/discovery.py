@@ -110,7 +110,8 @@ class Discovery:
         elif self.scan.mode == BY_KIND:
             kind = f"left({GAME_ID}, 3) AS kind"
             latest = aggregate(self._games, [kind], f"max({GAME_ID}) AS latest_id")
-            listed, beyond = join_per_key(listed.selectExpr("*", kind), latest, "kind", "left"), f"{GAME_ID} > latest_id"
+            listed = join_per_key(listed.selectExpr("*", kind), latest, "kind", "left")
+            beyond = f"{GAME_ID} > latest_id"
         else:
             beyond = f"{GAME_ID} > {literal(self.watermark.game_id)}"
         is_new = f"NOT ({is_loaded}) AND coalesce({beyond}, true)"

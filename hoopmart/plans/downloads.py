@@ -47,9 +47,13 @@ def failed_games(failed_lines: DataFrame) -> DataFrame:
     return failed_lines.selectExpr(f"{trimmed('body')} AS game_id", "true AS has_failed").distinct()
 
 
-def rebuild_manifest(season_files: DataFrame, lines: DataFrame, failed_lines: DataFrame, store: TableStore) -> DataFrame:
+def rebuild_manifest(
+    season_files: DataFrame, lines: DataFrame, failed_lines: DataFrame, store: TableStore
+) -> DataFrame:
     """Replace the manifest of expected, completed and failed ids. Each row's lists come from a single listing file."""
-    games = left_join_all(expected_games(season_files), ["game_id"], downloaded_games(lines), failed_games(failed_lines))
+    games = left_join_all(
+        expected_games(season_files), ["game_id"], downloaded_games(lines), failed_games(failed_lines)
+    )
     manifest = aggregate(
         games,
         ["folder", *SLICE],
@@ -67,7 +71,9 @@ def rebuild_manifest(season_files: DataFrame, lines: DataFrame, failed_lines: Da
 
 
 def download_status(
-    season_files: DataFrame, lines: DataFrame, season_label: str | None = None, season_types: Sequence[str] = SEASON_TYPES
+    season_files: DataFrame, lines: DataFrame, season_label: str | None = None, season_types: Sequence[
+        str
+    ] = SEASON_TYPES
 ) -> DataFrame:
     """Whether each slice is completely downloaded, with the same ``exit_code`` for all of them in every row."""
     expected = _expected_in_any_folder(season_files).where(one_of("season_type", season_types))

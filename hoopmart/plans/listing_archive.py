@@ -61,7 +61,9 @@ class ListingArchive:
 
     def counts(self, slices: DataFrame) -> DataFrame:
         """Rows and distinct games of each slice, read back from what was written."""
-        lines = self.spark.read.text(self._parts).selectExpr("0L AS line_id", "_metadata.file_path AS source_file", "value AS body")
+        lines = self.spark.read.text(self._parts).selectExpr(
+            "0L AS line_id", "_metadata.file_path AS source_file", "value AS body"
+        )
         sizes = ("count(*) AS listing_rows", "count(DISTINCT game_id) AS unique_games")
         return slices.join(aggregate(listing_rows(_as_files(lines)), SLICE, *sizes), list(SLICE), "left").fillna(0)
 
@@ -75,7 +77,8 @@ class ListingArchive:
 
     def _publish(self, lines: DataFrame) -> None:
         order = ("listing_name", "file_id")
-        in_order = lines.repartitionByRange(self.spark.sparkContext.defaultParallelism, *order).sortWithinPartitions(*order)
+        tasks = self.spark.sparkContext.defaultParallelism
+        in_order = lines.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         draft = ScratchFolder(self.spark, self.folder.path, "_draft")
         try:
             in_order.drop("file_id").write.partitionBy("listing_name").text(draft.path)

@@ -42,7 +42,9 @@ def raw_log(warehouse: Warehouse) -> Deliveries:
     return Deliveries(warehouse.spark, warehouse.root / RAW_LOG.name, RAW_LOG)
 
 
-def run_nightly(feed: RawInput, warehouse: Warehouse, topic: Topic, scan: Scan, source_layout: str = STAR) -> NightlyRun:
+def run_nightly(
+    feed: RawInput, warehouse: Warehouse, topic: Topic, scan: Scan, source_layout: str = STAR
+) -> NightlyRun:
     """Load the games that are new to ``source_layout`` into all layouts. A game that the feed lacks fails alone.
 
     The run id derives from what was fetched. A rerun after a stop therefore neither logs nor sends the same box scores
@@ -56,7 +58,8 @@ def run_nightly(feed: RawInput, warehouse: Warehouse, topic: Topic, scan: Scan,
         payloads = aggregate(offered, [GAME_ID], "max(line_id) AS line_id")
         fetched = offered.join(payloads, [GAME_ID, "line_id"])
         # Events follow the fetch order and point to the log, where each game is one line.
-        logged = derive(fetched, payload_line="line_id", line_id="fetch_order", source_file=literal(fetched_log.folder.path))
+        log_path = literal(fetched_log.folder.path)
+        logged = derive(fetched, payload_line="line_id", line_id="fetch_order", source_file=log_path)
         events = staging.stage(records.complete(logged, listing_rows(feed.season_files)))
 
         games, counts = Staging(spark).stage_measured(

@@ -64,10 +64,8 @@ def player_season_changes(summary: DataFrame, before: StarView, after: StarView)
 
     Totals are sums, so taking out what those games gave before and adding what they give now leaves all others alone.
     """
-    signed = (
-        summaries.player_season_totals(view).selectExpr(*PLAYER_SEASON_KEY, *(f"{sign}{name} AS {name}" for name in _SUMS))
-        for sign, view in (("-", before), ("+", after))
-    )
+    added, removed = (summaries.player_season_totals(view) for view in (after, before))
+    signed = [added, removed.selectExpr(*PLAYER_SEASON_KEY, *(f"-{name} AS {name}" for name in _SUMS))]
     deltas = aggregate(union_all(signed), PLAYER_SEASON_KEY, *(f"sum({name}) AS {name}_delta" for name in _SUMS))
     kinds = {"inserted": "games_played IS NULL", "deleted": "games_played + games_played_delta = 0"}
     changed = (

@@ -32,7 +32,7 @@ def duplicate_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def key_health(contents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per table its rows, those with a null in the key, and those that repeat another's key. Parquet forbids neither."""
+    """Per table its rows, those with a null in the key, and those that repeat another's key."""
     return union_all(_key_health(table, rows) for table, rows in contents.items())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import all_labels
 from hoopmart.ingest.box_scores import ROW_ORDER
-from hoopmart.record import COUNTS, GAME_ID, LINE_KEY, PERCENTAGES, PERSON_ID, TEAM_ID
+from hoopmart.record import COUNTS, GAME_ID, LINE_KEY, PERCENTAGES, PERSON_ID, SHOTS, TEAM_ID
 from hoopmart.storage.store import TableStore
 from hoopmart.tables import DOCUMENTS, Table
 
@@ -46,7 +46,7 @@ RANGES = {
 CONTRADICTIONS = {
     "points": "points <> 2L * field_goals_made + three_pointers_made + free_throws_made",
     "rebounds": "rebounds_total <> bigint(rebounds_offensive) + rebounds_defensive",
-    "shots": " OR ".join(f"{shot}_made > {shot}_attempted" for shot in ("field_goals", "three_pointers", "free_throws")),
+    "shots": " OR ".join(f"{shot}_made > {shot}_attempted" for shot in SHOTS),
     "negative": f"least({', '.join(COUNTS)}) < 0",
     "idle": f"minutes_played_seconds = 0 AND ({' OR '.join(f'{name} <> 0' for name in _PLAY_COUNTS)})",
 }

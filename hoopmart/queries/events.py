@@ -66,7 +66,14 @@ def resume_event_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.sql(f"VALUES {started} AS runs(run_id, start_event)")
         .join(delivered, "run_id", "left")
         .fillna(0)
-        .selectExpr("start_event", "sent", "start_event + sent AS last_event_number", "first_record", "last_record", "total_points")
+        .selectExpr(
+            "start_event",
+            "sent",
+            "start_event + sent AS last_event_number",
+            "first_record",
+            "last_record",
+            "total_points",
+        )
     )
 
 
@@ -94,7 +101,8 @@ def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse(*STORED_STAR)
     action = action_of(Consumer(data.events(), warehouse, STAR).run)
     star = warehouse.view()
-    return star.facts.join(star.games, GAME_ID, "left").selectExpr(*FACT_VALUES, "game_type", "season_label", "game_date", action)
+    lines = star.facts.join(star.games, GAME_ID, "left")
+    return lines.selectExpr(*FACT_VALUES, "game_type", "season_label", "game_date", action)
 
 
 def consume_events_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +152,9 @@ def stream_files_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
     side = [GAME_ID, TEAM_ID, "game_type", "season_label", "game_date", "home_away"]
     lines = documents.unnested(warehouse.store(DOCUMENT).read(DOCUMENTS))
-    held = aggregate(lines, side, "count(*) AS stat_lines", *totals(HEADLINE), f"{side_key(GAME_ID, TEAM_ID)} AS msg_key")
+    held = aggregate(
+        lines, side, "count(*) AS stat_lines", *totals(HEADLINE), f"{side_key(GAME_ID, TEAM_ID)} AS msg_key"
+    )
     consumed = aggregate(topic.read(), ["msg_key"], "count(*) AS events_consumed")
     return held.join(consumed, "msg_key").selectExpr(
         *side, "events_consumed", "stat_lines", *(f"total_{stat}" for stat in HEADLINE)

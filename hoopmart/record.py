@@ -33,7 +33,8 @@ MEASURES = {
     "plus_minus_points": "double",
 }
 COUNTS = tuple(name for name, kind in MEASURES.items() if kind == "int")
-PERCENTAGES = tuple(name for name in MEASURES if name.endswith("_percentage"))
+SHOTS = ("field_goals", "three_pointers", "free_throws")
+PERCENTAGES = tuple(f"{shot}_percentage" for shot in SHOTS)
 
 # What a box score alone tells about a stat line.
 BOX_SCORE_FIELDS = {

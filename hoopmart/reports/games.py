@@ -31,7 +31,9 @@ def team_scores(star: StarView) -> DataFrame:
 def pairings(scores: DataFrame, game_columns: Sequence[str]) -> DataFrame:
     """One row per game with its number of ``teams``, and id and score of the lowest (``one``) and highest (``two``)."""
     side = f"struct({TEAM_ID} AS id, score)"
-    return aggregate(scores, [GAME_ID, *game_columns], "count(*) AS teams", f"min({side}) AS one", f"max({side}) AS two")
+    return aggregate(
+        scores, [GAME_ID, *game_columns], "count(*) AS teams", f"min({side}) AS one", f"max({side}) AS two"
+    )
 
 
 def results(scores: DataFrame) -> DataFrame:

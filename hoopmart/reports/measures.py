@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from hoopmart.functions.numbers import rounded_ratio
+from hoopmart.record import SHOTS
 
 HEADLINE = ("points", "assists", "rebounds")
 BOX = (*HEADLINE, "steals", "blocks", "turnovers")
-SHOOTING = tuple(
-    f"{shot}_{outcome}" for shot in ("field_goals", "three_pointers", "free_throws") for outcome in ("made", "attempted")
-)
+SHOOTING = tuple(f"{shot}_{outcome}" for shot in SHOTS for outcome in ("made", "attempted"))
 
 _COUNT_OF = {"rebounds": "rebounds_total", "minutes_seconds": "minutes_played_seconds"}
 _RATE_NAMES = {"points": "ppg", "assists": "apg", "rebounds": "rpg"}

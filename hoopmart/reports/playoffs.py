@@ -19,7 +19,9 @@ from hoopmart.reports.teams import team_names
 SERIES_KEY = ("season_label", "series_key")
 SERIES_SCORE = ("team_one_id", "team_two_id", "team_one_wins", "team_two_wins")
 # An aggregate over a season's numbered series: whether a team has won its first finals series.
-FINALS_DECIDED = f"min_by({WINS_FOR_TITLE} IN (team_one_wins, team_two_wins), IF(round_num = {FINALS}, series_key, NULL))"
+FINALS_DECIDED = (
+    f"min_by({WINS_FOR_TITLE} IN (team_one_wins, team_two_wins), IF(round_num = {FINALS}, series_key, NULL))"
+)
 
 _SEASON = "(PARTITION BY season_label)"
 

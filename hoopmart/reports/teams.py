@@ -67,7 +67,8 @@ def team_top_players(star: StarView, k: int = TOP_PLAYERS) -> DataFrame:
     names = star.players.selectExpr(PERSON_ID, "display_name AS player_name")
     careers = _careers(star).join(star.teams.selectExpr(TEAM_ID), TEAM_ID).join(names, PERSON_ID)
     best = top_k(careers, [TEAM_ID], ["total_points DESC", "player_name", PERSON_ID], k, "player_rank")
-    return best.selectExpr("*", *map(per_game, HEADLINE)).selectExpr(TEAM_ID, "player_rank", PERSON_ID, *_PLAYER_COLUMNS)
+    with_rates = best.selectExpr("*", *map(per_game, HEADLINE))
+    return with_rates.selectExpr(TEAM_ID, "player_rank", PERSON_ID, *_PLAYER_COLUMNS)
 
 
 def team_seasons(star: StarView) -> DataFrame:

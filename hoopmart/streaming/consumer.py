@@ -32,7 +32,12 @@ class Counters:
     flushes: int = 0
 
     def after_flush(self, consumed: int, loaded: int) -> Counters:
-        return Counters(self.consumed + consumed, self.loaded + loaded, self.invalid + consumed - loaded, 0, self.flushes + 1)
+        return Counters(
+            consumed=self.consumed + consumed,
+            loaded=self.loaded + loaded,
+            invalid=self.invalid + consumed - loaded,
+            flushes=self.flushes + 1,
+        )
 
 
 class Consumer(StreamJob):

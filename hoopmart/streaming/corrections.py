@@ -46,7 +46,8 @@ class _CurrentLinesJob(TableJob):
         """Update the result from a batch's lines and the current lines of its games before and after it."""
 
     def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
-        arrived = staging.stage(valid_records(check_messages(messages)).selectExpr(*CURRENT_LINES.columns, SOURCE_ORDER))
+        records = valid_records(check_messages(messages))
+        arrived = staging.stage(records.selectExpr(*CURRENT_LINES.columns, SOURCE_ORDER))
         before = change.before.read(CURRENT_LINES).join(arrived.selectExpr(GAME_ID).distinct(), GAME_ID, "left_semi")
         after = last_per_key(union_all([before, arrived]), LINE_KEY, ["msg_offset"], list(_LINE_VALUES))
         change.upsert(CURRENT_LINES, arrived, defer=True)
@@ -72,7 +73,9 @@ class CorrectedTotals(_CurrentLinesJob):
 
     @staticmethod
     def _holding(lines: DataFrame, sign: int) -> DataFrame:
-        held = aggregate(lines, [TEAM_ID], f"count(DISTINCT {GAME_ID}) AS games", "count(*) AS stat_lines", *totals(HEADLINE))
+        held = aggregate(
+            lines, [TEAM_ID], f"count(DISTINCT {GAME_ID}) AS games", "count(*) AS stat_lines", *totals(HEADLINE)
+        )
         return held.selectExpr(
             TEAM_ID,
             f"{-sign} * stat_lines AS superseded_events",

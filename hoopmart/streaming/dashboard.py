@@ -98,7 +98,12 @@ PLAYER_LEADERS = Board(
     player_leaders,
     Table(
         "player_leaders",
-        {"category": "string", "leader_rank": "int", **fields(PERSON_ID, "display_name", "team_tricode"), "total": "bigint"},
+        {
+            "category": "string",
+            "leader_rank": "int",
+            **fields(PERSON_ID, "display_name", "team_tricode"),
+            "total": "bigint",
+        },
     ),
 )
 

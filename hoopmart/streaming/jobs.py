@@ -54,8 +54,8 @@ class StreamJob(ABC):
         """The job's transformation and sink."""
 
     def start(self) -> StreamingQuery:
-        writer = self.writer(self.topic.stream(self.pace.batch_size))
-        return writer.option("checkpointLocation", self.store.root / "checkpoint").trigger(**self.pace.trigger()).start()
+        writer = self.writer(self.topic.stream(self.pace.batch_size)).trigger(**self.pace.trigger())
+        return writer.start(checkpointLocation=self.store.root / "checkpoint")
 
     def run(self) -> Self:
         """Run until the topic is drained, or for good if the pace says so."""

@@ -18,7 +18,11 @@ from hoopmart.tables import EVENTS, Table
 ROUTED = Table("routed", {**events.DEAD_LETTERS.columns, **RECORD_FIELDS, "route": "string"})
 FLAT_EVENTS = Table(
     "flat_events",
-    {"msg_offset": "bigint", **events.FLAT_FIELDS, **dict.fromkeys(("game_team_key", "team_key", "player_key"), "string")},
+    {
+        "msg_offset": "bigint",
+        **events.FLAT_FIELDS,
+        **dict.fromkeys(("game_team_key", "team_key", "player_key"), "string"),
+    },
 )
 FIRST_COPIES = Table(
     "first_copies",
@@ -31,7 +35,8 @@ class _FileSinkJob(StreamJob):
     """Appends to Spark's file sink, whose log makes each message appear once and which can be read as a stream."""
 
     def _sink(self, rows: DataFrame, table: Table) -> DataStreamWriter:
-        return rows.selectExpr(*table.columns).writeStream.format("parquet").option("path", self.store.root / table.name)
+        writer = rows.selectExpr(*table.columns).writeStream
+        return writer.format("parquet").option("path", self.store.root / table.name)
 
     def _written(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.store.root / table.name)

@@ -17,6 +17,7 @@ from hoopmart.functions.json_text import json_with_nulls
 from hoopmart.functions.numbers import distinct_sketch
 from hoopmart.functions.text import literal
 from hoopmart.operators.frames import aggregate, run_together, union_all
+from hoopmart.operators.ranking import last_known
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
 from hoopmart.sources.topics import Topic
@@ -48,7 +49,7 @@ def _team_game_totals(messages: DataFrame) -> DataFrame:
     return aggregate(
         flat_events(messages).where("game_team_key IS NOT NULL"),
         ["game_team_key", GAME_ID, TEAM_ID],
-        *_latest_known(_TEAM_IDENTITY),
+        *last_known(_TEAM_IDENTITY, "msg_offset"),
         "count(*) AS player_rows_seen",
         *totals(TEAM_STATS, prefix="team"),
     )
@@ -56,13 +57,13 @@ def _team_game_totals(messages: DataFrame) -> DataFrame:
 
 def _player_totals(messages: DataFrame) -> DataFrame:
     lines = flat_events(messages).where(f"{PERSON_ID} IS NOT NULL")
-    latest = _latest_known(_PLAYER_IDENTITY)
+    latest = last_known(_PLAYER_IDENTITY, "msg_offset")
     return aggregate(lines, [PERSON_ID], *latest, "count(*) AS player_rows_seen", *totals(HEADLINE))
 
 
 def _team_totals(messages: DataFrame) -> DataFrame:
     lines = _with_first_sightings(flat_events(messages).where(f"{TEAM_ID} IS NOT NULL"), [TEAM_ID], GAME_ID)
-    latest = _latest_known(_TEAM_IDENTITY)
+    latest = last_known(_TEAM_IDENTITY, "msg_offset")
     return aggregate(lines, [TEAM_ID], *latest, "count(first_sighting) AS games_seen", *totals(TEAM_STATS))
 
 
@@ -101,10 +102,6 @@ def _ingest_windows(messages: DataFrame) -> DataFrame:
     )
 
 
-def _latest_known(columns: Sequence[str]) -> list[str]:
-    return [f"max_by({name}, IF({name} IS NULL, NULL, msg_offset)) AS {name}" for name in columns]
-
-
 def _with_first_sightings(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The rows, plus an otherwise empty row marked ``first_sighting`` the first time that a key has a value.
 
@@ -136,7 +133,10 @@ TEAM_GAME_TOTALS = Totals(
 PLAYER_TOTALS = Totals(
     Table(
         "player_stream_totals",
-        {**fields(PERSON_ID, *_PLAYER_IDENTITY), **_counters("player_rows_seen", *(f"total_{stat}" for stat in HEADLINE))},
+        {
+            **fields(PERSON_ID, *_PLAYER_IDENTITY),
+            **_counters("player_rows_seen", *(f"total_{stat}" for stat in HEADLINE)),
+        },
         key=(PERSON_ID,),
     ),
     _player_totals,

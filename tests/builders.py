@@ -89,7 +89,9 @@ def event(record=None, **envelope) -> str:
     return json.dumps({**defaults, "payload": payload() if record is None else record, **envelope})
 
 
-def messages(spark: SparkSession, values: Mapping[int, str | None], table: Table = tables.EVENTS, **columns) -> DataFrame:
+def messages(
+    spark: SparkSession, values: Mapping[int, str | None], table: Table = tables.EVENTS, **columns
+) -> DataFrame:
     rows = ({"msg_offset": offset, "msg_value": value, "msg_time": NOON, **columns} for offset, value in values.items())
     return frame(spark, table, rows)
 

@@ -19,7 +19,9 @@ from tests.comparison import assert_matches_statement
 def test_split_groups_give_the_results_of_whole_ones(spark, small_windows, group):
     chance = random.Random(1)
     data = [(chance.choice([*"aaaaaab", None, None]), place, chance.randrange(-5, 9)) for place in range(70)]
-    ordered = OrderedGroups.of(tuples(spark, chance.sample(data, 70), name="string", place="int", value="int"), group, ["place"])
+    ordered = OrderedGroups.of(
+        tuples(spark, chance.sample(data, 70), name="string", place="int", value="int"), group, ["place"]
+    )
     assert ordered.is_split
 
     expected = []
@@ -81,7 +83,12 @@ def test_separation(spark, network):
     weights = link_weights(network)
     distances = {source: distances_from(source, weights) for source in (99, 100)}
     expected = sorted(
-        (person, *min(((hops[person], source) for source, hops in distances.items() if person in hops), default=(None, None)))
+        (
+            person,
+            *min(
+                ((hops[person], source) for source, hops in distances.items() if person in hops), default=(None, None)
+            ),
+        )
         for person in weights
     )
     assert rows(teammates.separation(star(spark, network).facts)) == expected

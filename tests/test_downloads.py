@@ -40,7 +40,9 @@ def test_manifest(spark, download, tmp_path):
     assert rows(downloads.rebuild_manifest(*download, store)) == expected
     with pytest.raises(downloads.NoListedGamesError):
         downloads.rebuild_manifest(season_files(spark, listing([])), *download[1:], store)
-    written = [json.loads(text) for path in tmp_path.glob("manifest/*/part-*") for text in path.read_text().splitlines()]
+    written = [
+        json.loads(text) for path in tmp_path.glob("manifest/*/part-*") for text in path.read_text().splitlines()
+    ]
     assert sorted(tuple(row.values()) for row in written) == rows(store.read(downloads.MANIFEST)) == expected
 
 
@@ -63,7 +65,9 @@ def test_the_archive_writes_empty_slices_and_skips_written_ones(spark, tmp_path)
     archive.write(first_files, season_slices(spark, [2024], ["Regular Season", "PlayIn"]))
     assert [path.read_text() for path in tmp_path.glob("games_2024-25_PlayIn.json/part-*")] == ["[]\n"]
 
-    later_files = season_files(spark, *(listing([listed("x")], f"games_2024-25_{kind}.json") for kind in ("PlayIn", "Playoffs")))
+    later_files = season_files(
+        spark, *(listing([listed("x")], f"games_2024-25_{kind}.json") for kind in ("PlayIn", "Playoffs"))
+    )
     slices = season_slices(spark, [2024], ["Regular Season", "PlayIn", "Playoffs"])
     for _ in range(2):
         archive.write(later_files, slices)
@@ -99,7 +103,9 @@ def test_discovery(spark):
         listed("0022400005", day="2024-11-20"),
         listed(None, day="2024-11-20"),
     ]
-    files = season_files(spark, listing(schedule), listing([listed("9", day="2024-12-01")], "games_2023-24_PlayIn.json"))
+    files = season_files(
+        spark, listing(schedule), listing([listed("9", day="2024-12-01")], "games_2023-24_PlayIn.json")
+    )
     games = frame(spark, DIM_GAME, [game_row("0022400005", day=date(2024, 11, 5))])
     shown = ("fetch_order", "source_game_id")
     assert rows(Discovery(files, games, Scan()).new_games(), *shown) == [(1, "0022400007"), (2, "0022400003")]
@@ -115,18 +121,34 @@ def test_a_nightly_run_survives_a_stop_and_loads_each_game_once(spark, tmp_path,
 
     latest = line(entry(game="a", points=2), entry(game="a", points=3), entry(2, game="a", points=4), entry(game="x"))
     bodies = [line(entry(9, game="a")), latest, line(entry(game="a", points="n/a")), line(entry(game="b", points=1))]
-    feed = raw_input(spark, *bodies, schedule=[listed("a"), listed("b", day="2025-01-04"), listed("c", day="2025-01-03")])
+    feed = raw_input(
+        spark, *bodies, schedule=[listed("a"), listed("b", day="2025-01-04"), listed("c", day="2025-01-03")]
+    )
     warehouse, topic = Warehouse(spark, str(tmp_path / "warehouse")), FolderTopic(spark, str(tmp_path / "topic"))
     with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
         broken.setattr(Consumer, "run", stop)
         run_nightly(feed, warehouse, topic, Scan())
 
     run = run_nightly(feed, warehouse, topic, Scan())
-    assert rows(run.games.drop("game_date")) == [("a", "streamed", 2, 3, 2, 7), ("b", "streamed", 4, 1, 1, 1), ("c", "failed", None, 0, 0, 0)]
-    assert run.counts == {"discovered_games": 3, "new_games": 3, "downloaded_games": 2, "failed_games": 1, "streamed_events": 4}
+    assert rows(run.games.drop("game_date")) == [
+        ("a", "streamed", 2, 3, 2, 7),
+        ("b", "streamed", 4, 1, 1, 1),
+        ("c", "failed", None, 0, 0, 0),
+    ]
+    assert run.counts == {
+        "discovered_games": 3,
+        "new_games": 3,
+        "downloaded_games": 2,
+        "failed_games": 1,
+        "streamed_events": 4,
+    }
     assert run_nightly(feed, warehouse, topic, Scan(lookback_years=2)).counts["streamed_events"] == 0
 
     assert rows(raw_log(warehouse).read()) == sorted([latest, bodies[3]])
-    sent = rows(check_messages(topic.read()), "msg_offset", "source_game_id", "trace.source_line", "trace.producer_name")
-    assert sent == [(offset, *place, NIGHTLY_PRODUCER) for offset, place in enumerate([("b", 1), ("a", 1), ("a", 2), ("a", 3)])]
+    sent = rows(
+        check_messages(topic.read()), "msg_offset", "source_game_id", "trace.source_line", "trace.producer_name"
+    )
+    assert sent == [
+        (offset, *place, NIGHTLY_PRODUCER) for offset, place in enumerate([("b", 1), ("a", 1), ("a", 2), ("a", 3)])
+    ]
     assert rows(warehouse.holdings(), "stat_lines", "total_points") == [(3, 8)] * 3

@@ -38,9 +38,19 @@ def test_verdicts(spark):
         "bad_json": [None, "", "[]", "null", event()[:-1], event() + "}", f"[{event()}]"],
         "bad_type": ["{}", event(event_type="PLAYER_GAME_RECORD", schema_version="2"), event(event_type=None)],
         "bad_version": [event(schema_version="1.0.0 ", payload=None)],
-        "bad_payload": [event(payload=None), event(payload=[]), event(payload=""), event(payload=json.dumps(payload()))],
+        "bad_payload": [
+            event(payload=None),
+            event(payload=[]),
+            event(payload=""),
+            event(payload=json.dumps(payload())),
+        ],
         "bad_date": [event(payload(game_date=day, extra=1)) for day in ("2025-01-05", "2025-02-30T00:00:00Z", "", 5)],
-        "bad_fields": [event({}), event(payload(extra=None)), event(payload(Points=1)), event(without(payload(), "minutes_raw"))],
+        "bad_fields": [
+            event({}),
+            event(payload(extra=None)),
+            event(payload(Points=1)),
+            event(without(payload(), "minutes_raw")),
+        ],
         "bad_value": [
             *(event(payload(points=points)) for points in (None, "5", 5.0, 2**31, True, [5])),
             *(event(payload(jersey_number=number)) for number in (7, False, {})),
@@ -104,12 +114,21 @@ def test_validator_and_flattener_resume_without_repeats(topic, tmp_path):
         validator = Validator(topic, str(tmp_path / "validated")).run()
         flattener = Flattener(topic, str(tmp_path / "flat")).run()
     assert rows(validator.records(), "msg_offset", "points") == [(1, 3)]
-    assert rows(validator.dead_letters(), "msg_offset", "verdict", "msg_value") == [(2, "bad_json", "{"), (3, "bad_version", values[3])]
+    assert rows(validator.dead_letters(), "msg_offset", "verdict", "msg_value") == [
+        (2, "bad_json", "{"),
+        (3, "bad_version", values[3]),
+    ]
     assert rows(flattener.result(), "msg_offset", "points") == [(1, 3), (3, 4)]
 
 
 def test_deduplicator_remembers_events_across_a_stop(topic, tmp_path):
-    first = {11: event(event_id="a"), 10: event(event_id="a"), 12: event(event_id=None), 13: event(event_id="b"), 14: "{"}
+    first = {
+        11: event(event_id="a"),
+        10: event(event_id="a"),
+        12: event(event_id=None),
+        13: event(event_id="b"),
+        14: "{",
+    }
     second = {20: event(event_id="a"), 21: event(event_id=None), 22: event(event_id="A"), 5: event(event_id="b")}
     for values in (first, second):
         deliver(topic, values)
@@ -120,8 +139,12 @@ def test_deduplicator_remembers_events_across_a_stop(topic, tmp_path):
 
 
 def test_the_highest_offset_wins_whatever_the_order_of_batches(spark, topic, tmp_path):
-    deliver(topic, {9: event(payload(points=9, season_label="")), 1: event(payload(2, game_date="2025-01-01T00:00:00Z"))})
-    deliver(topic, {5: event(payload(points=5, season_label="2024-25", game_date="2025-01-05T00:00:00Z", home_away="home"))})
+    deliver(
+        topic, {9: event(payload(points=9, season_label="")), 1: event(payload(2, game_date="2025-01-01T00:00:00Z"))}
+    )
+    deliver(
+        topic, {5: event(payload(points=5, season_label="2024-25", game_date="2025-01-05T00:00:00Z", home_away="home"))}
+    )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert Consumer(topic, warehouse, STAR, Pace(batch_size=1)).run().counters() == {STAR: Counters(3, 3, 0, 0, 2)}
     star = warehouse.view()

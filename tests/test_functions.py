@@ -35,12 +35,17 @@ def test_numbers_are_cut_toward_zero(check):
     readable = {"7": 7, "2.9": 2, "-2.9": -2, "\xa012 ": 12, "1e3": 1000, ".5": 0, "2147483647.9": 2147483647}
     unreadable = dict.fromkeys(["n/a", "45%", "NaN", "1d", "0x10", "1 2", "2147483648", "1e999", ".", "٣"])
     check(numbers.truncated("value", "int"), {**readable, **unreadable, "": 0, " ": 0, None: 0})
-    check(numbers.truncated("value", "bigint"), {"9007199254740993.99999999999999999999": 9007199254740993, "1e19": None})
+    check(
+        numbers.truncated("value", "bigint"), {"9007199254740993.99999999999999999999": 9007199254740993, "1e19": None}
+    )
 
 
 def test_doubles_must_be_finite(check):
     unreadable = dict.fromkeys(["NaN", "Infinity", "1e999", "1.5f", "45%"], "NaN")
-    check(f"string({numbers.double_or_nan('value')})", {"0.5": "0.5", " -3 ": "-3.0", "5e-1": "0.5", " ": None, **unreadable})
+    check(
+        f"string({numbers.double_or_nan('value')})",
+        {"0.5": "0.5", " -3 ": "-3.0", "5e-1": "0.5", " ": None, **unreadable},
+    )
 
 
 def test_exact_halves_go_away_from_zero(check):
@@ -79,7 +84,9 @@ def test_utc_times(check):
 
 
 def test_a_season_runs_from_october(check):
-    check(dates.season_of_date("date(value)"), {"2009-10-01": "2009-10", "2009-09-30": "2008-09", "2000-01-01": "1999-00"})
+    check(
+        dates.season_of_date("date(value)"), {"2009-10-01": "2009-10", "2009-09-30": "2008-09", "2000-01-01": "1999-00"}
+    )
 
 
 def test_team_full_name(check):
@@ -94,7 +101,15 @@ def test_game_ids(check):
 
 def test_only_one_whole_json_value_is_read(check):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"b": tru, "a": 1}', '{"a": 1, "b": NaN}']
+    broken = [
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}}',
+        '{"a": 1},{"a": 2}',
+        "{'a': 1}",
+        '{"b": tru, "a": 1}',
+        '{"a": 1, "b": NaN}',
+    ]
     other_values = ['[{"a": 1}]', "null", "7", "", None]
     readable = {' {"a": 1, "c": [2]}\n': (1, None), '{"a": "one", "b": 2}': (None, 2), '{"A": 1}': (None, None)}
     check(json_text.whole_json("value", "struct<a: int, b: int>"), {**readable, **dict.fromkeys(broken + other_values)})
@@ -102,4 +117,7 @@ def test_only_one_whole_json_value_is_read(check):
 
 def test_ascii_json_equals_the_standard_encoding(check):
     texts = ["plain", 'a "b" / \\', "\b\f\n\r\t\x01\x1f\x7f", "é  🏀", "\\uABCD \\\xc9", None]
-    check(json_text.ascii_json("struct(value)"), {text: json.dumps({"value": text}, separators=(",", ":")) for text in texts})
+    check(
+        json_text.ascii_json("struct(value)"),
+        {text: json.dumps({"value": text}, separators=(",", ":")) for text in texts},
+    )

@@ -9,7 +9,20 @@ from hoopmart.ingest.export import export_lines
 from hoopmart.record import COUNTS, LINE_KEY, PERCENTAGES, SOURCE_NAMES
 from hoopmart.sources import files
 from hoopmart.sources.dataset import Dataset
-from tests.builders import GAME, OTHER_GAME, entry, fact, line, lines, listed, listing, raw_input, rows, season_files, star
+from tests.builders import (
+    GAME,
+    OTHER_GAME,
+    entry,
+    fact,
+    line,
+    lines,
+    listed,
+    listing,
+    raw_input,
+    rows,
+    season_files,
+    star,
+)
 
 
 def test_flatten_aligns_fields_by_row_key(spark):
@@ -33,7 +46,9 @@ def test_flatten_aligns_fields_by_row_key(spark):
 
 def test_flatten_keeps_numbers_as_written(spark):
     written = ["1.50", "1e3", "-2E-2", "0.0001", "-0", "-0.0", "12345678.5", "0.125", "3.0", "1e999", "1" * 30]
-    bodies = [f'{{"gameId": {{"0": "a\\": 1.50"}}, "points": {{"0": {number}}}, "blocks": {number}}}' for number in written]
+    bodies = [
+        f'{{"gameId": {{"0": "a\\": 1.50"}}, "points": {{"0": {number}}}, "blocks": {number}}}' for number in written
+    ]
     assert rows(box_scores.flatten(lines(spark, *bodies)), "line_id", "source_game_id", "points", "blocks") == [
         (line_id, 'a": 1.50', number, number) for line_id, number in enumerate(written, 1)
     ]
@@ -46,7 +61,9 @@ def test_cleaning_fills_defaults(spark):
         entry(game=" 7", teamCity=None),
     )
     shown = (*LINE_KEY, "display_name", "team_city", "position_code", "points", "minutes_played_seconds")
-    assert rows(box_scores.clean(lines(spark, body)), "row_key", *shown, "field_goals_percentage", "plus_minus_points") == [
+    assert rows(
+        box_scores.clean(lines(spark, body)), "row_key", *shown, "field_goals_percentage", "plus_minus_points"
+    ) == [
         (0, GAME, 1, 42, "Ana Lind", "", None, 10, 185, None, 0.0),
         (1, GAME, 0, 0, "B. Oak", "", None, 0, 0, 0.5, -2.5),
         (2, " 7", 10, 1, "Unknown Player", "", None, 0, 0, None, 0.0),
@@ -66,7 +83,10 @@ def test_every_row_is_a_record_or_a_reject(spark):
         (6, 1, "no_game_id", []),
         (6, 2, "bad_number", ["assists", "free_throws_percentage", "points"]),
     ]
-    raw = {(line_id, key): content for line_id, key, content in rows(box_scores.rejected(checked), "line_id", "row_key", "raw_content")}
+    raw = {
+        (line_id, key): content
+        for line_id, key, content in rows(box_scores.rejected(checked), "line_id", "row_key", "raw_content")
+    }
     assert raw[2, -1] == cut_off
     assert json.loads(raw[6, 2])["assists"] == "n/a"
 
@@ -107,7 +127,11 @@ def test_expected_games_come_from_the_preferred_file_form(spark):
             listing("[{", f"{name}.json", "broken"),
             listing(columnar("hidden"), f"{name}.jsonl", "broken"),
             listing(columnar("hidden"), f"{name}_columnar.json", "lines"),
-            listing("\r\n".join([columnar("a", "a", None), "{", json.dumps([listed()]), columnar("b")]), f"{name}.jsonl", "lines"),
+            listing(
+                "\r\n".join([columnar("a", "a", None), "{", json.dumps([listed()]), columnar("b")]),
+                f"{name}.jsonl",
+                "lines",
+            ),
             listing(columnar("c"), f"{name}_columnar.json", "columns"),
             listing([listed("d"), 5, listed("d")], f"{name}.json", "rows"),
         )
@@ -139,7 +163,12 @@ def test_fingerprints_tell_what_a_load_would_change(spark):
     body = line(entry(points=9), entry(points=4, steals=3, comment='Bénch "🏀"'), entry(2), entry(3), entry(4))
     stored = [fact(source_row_hash=expected), fact(person=2, source_row_hash=expected), fact(person=3)]
     compared = records.compare_fingerprints(box_scores.clean(lines(spark, body)), star(spark, stored).facts)
-    assert rows(compared, "source_person_id", "status") == [(1, "unchanged"), (2, "changed"), (3, "unknown"), (4, "new")]
+    assert rows(compared, "source_person_id", "status") == [
+        (1, "unchanged"),
+        (2, "changed"),
+        (3, "unknown"),
+        (4, "new"),
+    ]
 
 
 def test_exported_lines_flatten_back_to_the_facts(spark, data_root, tmp_path):

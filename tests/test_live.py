@@ -86,7 +86,10 @@ def test_the_changelog_of_running_totals_feeds_the_dashboard(spark, topic, tmp_p
         RunningTotals(totals.TEAM_TOTALS, topic, str(tmp_path / "totals"), changelog=changelog).run()
         dashboard.run()
     assert rows(changelog.read(), "msg_offset", "msg_key") == [(0, "10"), (0, "20"), (1, "10")]
-    assert rows(dashboard.result(), "entity_id", "name", "games_seen", "total_points") == [(10, "Owls", 1, 6), (20, "", 1, 1)]
+    assert rows(dashboard.result(), "entity_id", "name", "games_seen", "total_points") == [
+        (10, "Owls", 1, 6),
+        (20, "", 1, 1),
+    ]
     assert dashboard.status().ready
     assert dashboard.status().last_update is not None
 
@@ -102,7 +105,11 @@ def test_the_dashboard_skips_unusable_updates(spark, tmp_path):
         {"source_person_id": 1},
         {"SOURCE_TEAM_ID": 1},
     ]
-    deliver(changelog, {**dict(enumerate(map(json.dumps, updates))), 8: None, 9: '{"SOURCE_PERSON_ID": 1'}, topic="PLAYER_STREAM_TOTALS")
+    deliver(
+        changelog,
+        {**dict(enumerate(map(json.dumps, updates))), 8: None, 9: '{"SOURCE_PERSON_ID": 1'},
+        topic="PLAYER_STREAM_TOTALS",
+    )
     deliver(changelog, {1: json.dumps({"SOURCE_TEAM_ID": 1})}, topic="OTHER")
     state = DashboardState(changelog, str(tmp_path / "dashboard")).run().result()
     assert rows(state) == [("player", 1, None, None, None, None, 2, 0, 0, 0, None)]

@@ -16,7 +16,19 @@ from hoopmart.storage.store import TableStore
 from hoopmart.streaming.producer import Producer
 from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_POSITION, DOCUMENTS, FACTS, LOAD_TIMES
 from hoopmart.warehouse import ALL_LAYOUTS, DOCUMENT, GRAPH, LAYOUTS, STAR, Warehouse
-from tests.builders import GAME, OTHER_GAME, entry, frame, game_row, line, listed, listing, raw_input, rows, season_files
+from tests.builders import (
+    GAME,
+    OTHER_GAME,
+    entry,
+    frame,
+    game_row,
+    line,
+    listed,
+    listing,
+    raw_input,
+    rows,
+    season_files,
+)
 
 FIRST_LINE = line(
     entry(1, points=5, position="G", firstName="Ana", teamName="Owls"),
@@ -58,7 +70,10 @@ def test_star_tables(loaded):
     ]
     assert rows(star.read(DIM_GAME)) == [(GAME, "regular_season", date(2025, 1, 5), "2024-25", "AAA vs. BBB", 10, 20)]
     assert rows(star.read(DIM_DATE)) == [(20250105, date(2025, 1, 5), 5, 1, "January", 1, 2025, 7, "Sunday", True)]
-    assert rows(star.read(DIM_PLAYER), "source_person_id", "first_name", "primary_position")[:2] == [(1, "Anna", ""), (2, "", "PG")]
+    assert rows(star.read(DIM_PLAYER), "source_person_id", "first_name", "primary_position")[:2] == [
+        (1, "Anna", ""),
+        (2, "", "PG"),
+    ]
     assert star.read(DIM_POSITION).count() == 6
     assert rows(loaded.quarantine.read(QUARANTINE), "row_key", "reason") == [(3, "bad_number")]
 
@@ -122,7 +137,11 @@ def test_a_limit_takes_the_first_records(spark, warehouse):
     raw = raw_input(spark, FIRST_LINE, CORRECTION)
     assert rows(batch.dry_run(raw.lines, limit=2).drop("generated_at")) == [(2, 1, 1, 2)]
     assert batch.load(raw, warehouse, DOCUMENT, limit=2).records_read == 2
-    assert rows(warehouse.holdings(), "layout", "stat_lines", "total_points") == [("document", 2, 12), ("graph", 0, 0), ("star", 0, 0)]
+    assert rows(warehouse.holdings(), "layout", "stat_lines", "total_points") == [
+        ("document", 2, 12),
+        ("graph", 0, 0),
+        ("star", 0, 0),
+    ]
 
 
 def test_incremental_refresh_equals_a_rebuild(spark, warehouse):
@@ -131,7 +150,9 @@ def test_incremental_refresh_equals_a_rebuild(spark, warehouse):
     assert summaries.refresh_incrementally(warehouse).count() == 5
 
     # The other game gains a season, which also moves the stat line that is not loaded again.
-    reload = raw_input(spark, FIRST_LINE, line(entry(1, game=OTHER_GAME, points=4)), schedule=[listed(), listed(OTHER_GAME)])
+    reload = raw_input(
+        spark, FIRST_LINE, line(entry(1, game=OTHER_GAME, points=4)), schedule=[listed(), listed(OTHER_GAME)]
+    )
     batch.load(reload, warehouse, STAR, defer=True)
     changes = summaries.refresh_incrementally(warehouse)
     assert rows(changes, "season_label", "source_person_id", "change", "games_played", "avg_points") == [
@@ -141,15 +162,21 @@ def test_incremental_refresh_equals_a_rebuild(spark, warehouse):
         ("2024-25", 5, "inserted", 1, Decimal("3.00")),
     ]
     stored, star = warehouse.summaries.read(summary_reports.PLAYER_SEASON_SUMMARY), warehouse.view()
-    assert rows(stored) == rows(summary_reports.player_season_totals(star)) == rows(summaries.apply_changes(stored, changes))
-    assert rows(warehouse.summaries.read(summary_reports.TEAM_GAME_SUMMARY)) == rows(summary_reports.team_game_totals(star))
+    assert rows(stored) == rows(summary_reports.player_season_totals(star)) == rows(
+        summaries.apply_changes(stored, changes)
+    )
+    assert rows(warehouse.summaries.read(summary_reports.TEAM_GAME_SUMMARY)) == rows(
+        summary_reports.team_game_totals(star)
+    )
     assert summaries.refresh_incrementally(warehouse).count() == 0
 
 
 def test_document_summaries_keep_stale_rows(spark, tmp_path):
     def documents(points_by_game):
         sections = {"team": {"source_team_id": 10}, "player": {"source_person_id": 1}}
-        found = ({"source_game_id": game, "stats": {"points": points}, **sections} for game, points in points_by_game.items())
+        found = (
+            {"source_game_id": game, "stats": {"points": points}, **sections} for game, points in points_by_game.items()
+        )
         return frame(spark, DOCUMENTS, found)
 
     store = TableStore(spark, str(tmp_path))
@@ -164,7 +191,13 @@ def test_document_summaries_keep_stale_rows(spark, tmp_path):
 def test_backfill_repairs_only_games_without_a_season(spark, warehouse):
     games = [game_row("a", season=" "), game_row("b", season=None), game_row("c", season="", day=None), game_row("d")]
     warehouse.store(STAR).replace(DIM_GAME, frame(spark, DIM_GAME, games))
-    files = season_files(spark, listing([listed("a"), listed("d")], "games_2010-11_Playoffs.json"), listing([listed("a")]))
-    assert rows(backfill_seasons(files, warehouse)) == [("a", "2010-11", "listing"), ("b", "2024-25", "date"), ("c", None, "none")]
+    files = season_files(
+        spark, listing([listed("a"), listed("d")], "games_2010-11_Playoffs.json"), listing([listed("a")])
+    )
+    assert rows(backfill_seasons(files, warehouse)) == [
+        ("a", "2010-11", "listing"),
+        ("b", "2024-25", "date"),
+        ("c", None, "none"),
+    ]
     labels = rows(warehouse.view().games, "source_game_id", "season_label")
     assert labels == [("a", "2010-11"), ("b", "2024-25"), ("c", ""), ("d", "2024-25")]

@@ -32,8 +32,18 @@ def exact_profiles(stored):
 def test_features_see_only_earlier_days_and_training_sees_no_test_rows(spark):
     history = [(1, False, 1), (2, True, 10), (2, True, 20), (3, False, 100), (4, True, 1000)]
     dated = [(7, date(2025, 1, day), is_test, value) for day, is_test, value in history]
-    known = past_sums(tuples(spark, dated, id="int", game_date="date", is_test="boolean", value="int"), "id", "value", {"all": None, "day": 1})
-    assert rows(known, "day(game_date)", "all_sum", "all_count", "day_sum") == [(1, 0, 0, 0), (2, 1, 1, 1), (3, 1, 1, 0), (4, 131, 4, 100)]
+    known = past_sums(
+        tuples(spark, dated, id="int", game_date="date", is_test="boolean", value="int"),
+        "id",
+        "value",
+        {"all": None, "day": 1},
+    )
+    assert rows(known, "day(game_date)", "all_sum", "all_count", "day_sum") == [
+        (1, 0, 0, 0),
+        (2, 1, 1, 1),
+        (3, 1, 1, 0),
+        (4, 131, 4, 100),
+    ]
 
 
 def test_home_win_beats_the_home_share_and_can_be_applied_again(stored, tmp_path):
@@ -70,17 +80,29 @@ def test_positions_beat_the_commonest_one(stored, tmp_path):
     baseline = (held_out.known_position == trained.known_position.mode()[0]).mean()
     assert (held_out.known_position == held_out.predicted_position).mean() >= baseline + 0.15
     assert run.metrics["baseline_accuracy"] == pytest.approx(baseline)
-    applied = positions.with_predicted_position(LogisticRegressionModel.load(run.model_path), positions.player_features(stored))
+    applied = positions.with_predicted_position(
+        LogisticRegressionModel.load(run.model_path), positions.player_features(stored)
+    )
     assert rows(applied, *run.predictions.columns) == rows(run.predictions)
 
 
 def test_without_training_data_the_models_give_neutral_answers(spark, tmp_path):
-    facts = [*scored("a", {10: 3, 20: 5}), *scored("level", {10: 1, 20: 1}), fact("unknown", person=10, minutes_played_seconds=3600)]
+    facts = [
+        *scored("a", {10: 3, 20: 5}),
+        *scored("level", {10: 1, 20: 1}),
+        fact("unknown", person=10, minutes_played_seconds=3600),
+    ]
     games = [game_row(game, home_team_id=10, away_team_id=20) for game in ("a", "level")]
     season = star(spark, facts, games, players=[player_row(10, primary_position="G")])
-    assert rows(home_win.predict_home_win(season, str(tmp_path / "win")).predictions) == [("a", "2024-25", 10, 20, False, 0.5)]
-    assert rows(player_points.forecast_points(season, str(tmp_path / "points")).predictions, "predicted_points") == [0.0] * 4
-    assert rows(positions.classify_positions(season, str(tmp_path / "position")).predictions) == [(10, "test", "G", None)]
+    assert rows(home_win.predict_home_win(season, str(tmp_path / "win")).predictions) == [
+        ("a", "2024-25", 10, 20, False, 0.5)
+    ]
+    assert rows(
+        player_points.forecast_points(season, str(tmp_path / "points")).predictions, "predicted_points"
+    ) == [0.0] * 4
+    assert rows(positions.classify_positions(season, str(tmp_path / "position")).predictions) == [
+        (10, "test", "G", None)
+    ]
 
 
 def test_similar_players_are_mostly_the_nearest(stored, exact_profiles):
@@ -102,7 +124,9 @@ def test_equal_profiles_get_neighbours_and_one_archetype(spark, tmp_path, player
     facts = star(spark, [fact(person=person, minutes_played_seconds=3600, points=7) for person in range(players)]).facts
     found = rows(profiles.similar_players(facts), "source_person_id", "neighbor_rank", "distance")
     assert found == [(person, rank, 0.0) for person in range(players) for rank in range(1, min(6, players))]
-    assert rows(profiles.player_archetypes(facts, TableStore(spark, str(tmp_path))), "archetype", "distance") == [(0, 0.0)] * players
+    assert rows(
+        profiles.player_archetypes(facts, TableStore(spark, str(tmp_path))), "archetype", "distance"
+    ) == [(0, 0.0)] * players
 
 
 def test_archetypes_are_tight_and_repeatable(spark, stored, exact_profiles, tmp_path):
@@ -116,5 +140,7 @@ def test_archetypes_are_tight_and_repeatable(spark, stored, exact_profiles, tmp_
     np.testing.assert_allclose(players.distance, to_means[np.arange(len(players)), players.archetype], atol=1e-9)
     assert (to_means.argmin(axis=1) == players.archetype).mean() >= 0.9
     assert (players.distance**2).sum() <= 0.55 * (exact_profiles.to_numpy() ** 2).sum()
-    assert rows(store.read(profiles.ARCHETYPES), "archetype", "players") == sorted(players.archetype.value_counts().items())
+    assert rows(store.read(profiles.ARCHETYPES), "archetype", "players") == sorted(
+        players.archetype.value_counts().items()
+    )
     assert rows(profiles.player_archetypes(stored.facts.repartition(5), store)) == rows(result)

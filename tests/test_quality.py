@@ -41,7 +41,14 @@ def test_limits_are_inclusive_and_count_code_points(spark):
 
 def test_contradictions(spark):
     facts = [
-        fact(person=1, points=3, field_goals_made=1, field_goals_attempted=1, three_pointers_made=1, three_pointers_attempted=1),
+        fact(
+            person=1,
+            points=3,
+            field_goals_made=1,
+            field_goals_attempted=1,
+            three_pointers_made=1,
+            three_pointers_attempted=1,
+        ),
         fact(person=2, minutes_played_seconds=0),
         fact(person=3, minutes_played_seconds=0, steals=-1),
         fact(person=4, free_throws_made=1, rebounds_total=1),
@@ -51,8 +58,17 @@ def test_contradictions(spark):
 
 
 def test_duplicates_treat_null_as_a_version_but_not_as_a_key(spark):
-    stored = [document(1), document(2), document(3, points=None), document(4, None), document(5, None), document(6, "b")]
-    found = keys.duplicate_keys({"documents": unnested(frame(spark, DOCUMENTS, stored)), "facts": star(spark, [fact("b")]).facts})
+    stored = [
+        document(1),
+        document(2),
+        document(3, points=None),
+        document(4, None),
+        document(5, None),
+        document(6, "b"),
+    ]
+    found = keys.duplicate_keys(
+        {"documents": unnested(frame(spark, DOCUMENTS, stored)), "facts": star(spark, [fact("b")]).facts}
+    )
     assert rows(found) == [("documents", "a", 10, 1, 3, 2)]
 
 

@@ -21,10 +21,16 @@ def conferences(spark):
 
 
 def test_standings_count_games_of_two_teams(spark):
-    season = league(spark, {"a": {1: 10, 2: 8}, "b": {1: 5, 2: 5}, "c": {2: 9, 99: 1}, "d": {1: 1, 2: 2, 3: 3}, "e": {3: 7}})
+    season = league(
+        spark, {"a": {1: 10, 2: 8}, "b": {1: 5, 2: 5}, "c": {2: 9, 99: 1}, "d": {1: 1, 2: 2, 3: 3}, "e": {3: 7}}
+    )
     shown = ("standing", "source_team_id", "record", "points_for", "points_against")
     assert rows(seasons.season_standings(season), *shown) == [(1, 1, "1-0", 7.5, 6.5), (2, 2, "1-1", 7.33, 5.33)]
-    assert rows(seasons.season_standings(season, every_opponent=True), *shown[:3]) == [(1, 3, "2-0"), (2, 2, "2-2"), (3, 1, "1-2")]
+    assert rows(seasons.season_standings(season, every_opponent=True), *shown[:3]) == [
+        (1, 3, "2-0"),
+        (2, 2, "2-2"),
+        (3, 1, "1-2"),
+    ]
 
 
 def test_a_level_finals_game_counts_for_titles_but_not_for_title_seasons(spark):
@@ -42,7 +48,11 @@ def test_leaders_keep_namesakes_apart_and_count_a_game_once_per_tricode(spark):
     season = star(spark, [*facts, fact("a", 3, 7, points=50)], [game_row("a"), game_row("b")], known_teams, players)
     scorers = seasons.season_leaders(season).where("category = 'points'")
     assert rows(scorers, "leader_rank", "source_person_id", "total", "per_game") == [(1, 1, 10, 10.0), (2, 2, 10, 5.0)]
-    assert rows(teams.teams_overview(season), "source_team_id", "top_scorer") == [(1, "Kim"), (2, "Kim"), (3, "No data")]
+    assert rows(teams.teams_overview(season), "source_team_id", "top_scorer") == [
+        (1, "Kim"),
+        (2, "Kim"),
+        (3, "No data"),
+    ]
 
 
 def test_playoff_rounds_are_inferred_backwards_from_the_finals(spark, conferences):
@@ -63,14 +73,18 @@ def test_playoff_rounds_are_inferred_backwards_from_the_finals(spark, conference
 
 def test_a_numbered_series_is_overruled_only_in_a_season_that_needs_inference(spark, conferences):
     numbered, shown = {"0042400101": {1: 2, 6: 1}}, ("series_key", "round_num", "inferred")
-    assert rows(playoffs.playoff_rounds(league(spark, numbered, "playoffs"), conferences), *shown) == [("004240010", 1, False)]
+    assert rows(playoffs.playoff_rounds(league(spark, numbered, "playoffs"), conferences), *shown) == [
+        ("004240010", 1, False)
+    ]
     mixed = league(spark, {**numbered, "0042400001": {2: 1, 3: 1}}, "playoffs")
     assert rows(playoffs.playoff_rounds(mixed, conferences), *shown) == [("004240010", 4, True), ("2-3", 1, True)]
 
 
 def test_broken_series_and_last_games_give_no_rows(spark):
     scores = {"0042400101": {1: 2, 2: 1}, "0042400102": {1: 2, 3: 1}, "0042400201": {1: 3, 2: 3, 99: 9}}
-    assert rows(playoffs.playoff_series(league(spark, scores, "playoffs")), "series_key", "team_one_wins") == [("004240020", 0)]
+    assert rows(
+        playoffs.playoff_series(league(spark, scores, "playoffs")), "series_key", "team_one_wins"
+    ) == [("004240020", 0)]
     assert rows(playoffs.playoff_winner(league(spark, scores, "playoffs")), "source_team_id") == [1]
     assert rows(playoffs.playoff_winner(league(spark, {**scores, "0042400401": {1: 5}}, "playoffs"))) == []
 

@@ -43,7 +43,9 @@ def test_merge_rules(spark, store, defer):
 def test_batches_of_one_source_may_come_in_any_order_and_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr("hoopmart.storage.store.MAX_FOLDERS", 3)
     chance = random.Random(5)
-    updates = [(place, chance.randrange(6), f"v{place}", chance.choice([None, None, f"k{place}"]), "x") for place in range(42)]
+    updates = [
+        (place, chance.randrange(6), f"v{place}", chance.choice([None, None, f"k{place}"]), "x") for place in range(42)
+    ]
     expected = {}
     for _, key, latest, known, first in updates:
         expected[key] = (key, latest, known or expected.get(key, [None] * 3)[2], first)
