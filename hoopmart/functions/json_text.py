@@ -50,6 +50,11 @@ def integer_text(variant: str) -> str:
     return f"IF(schema_of_variant({variant}) IN ('BIGINT', 'STRING'), CAST({variant} AS string), NULL)"
 
 
+def json_string(text: str) -> str:
+    """Text as a JSON string, quotes included."""
+    return f"btrim(to_json(array({text})), '[]')"
+
+
 def json_with_nulls(struct: str) -> str:
     """A struct as JSON text in which null members are written out."""
     return f"to_json({struct}, map({_WRITE_NULLS}))"

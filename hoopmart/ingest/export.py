@@ -2,39 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from hoopmart.functions.json_text import json_string
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate
-from hoopmart.record import BOX_SCORE_FIELDS, GAME_ID, LINE_KEY, PERSON_ID, SOURCE_NAMES, TEAM_ID
+from hoopmart.operators.ordered import number_rows
+from hoopmart.record import BOX_SCORE_FIELDS, GAME_ID, PERSON_ID, SOURCE_NAMES, TEAM_ID
 from hoopmart.storage.staging import stage
 
+ROWS_PER_PIECE = 10_000
+
 _CLOCK = (
     "IF(minutes_played_seconds > 0, "
     "concat(minutes_played_seconds div 60, ':', lpad(minutes_played_seconds % 60, 2, '0')), '')"
 )
+# The fields that are also returned as lists, so that a line can be checked without parsing it.
+_LISTS = {"person_ids": PERSON_ID, "family_names": "family_name", "minutes": "minutes_raw", "points": "points"}
 
 
 def box_score_lines(star: StarView) -> DataFrame:
     """One row per game with its line as ``body``. Rows are keyed by team, then person; nulls become "" or 0.
 
-    A game's stat lines meet in one task because they make up one line of output.
+    Rows are numbered, formatted and joined in pieces of bounded size. All that is left for the one task that must
+    produce a game's line is to put its pieces end to end.
     """
     lines = star.facts.join(star.teams, TEAM_ID, "left").join(star.players, PERSON_ID, "left")
-    cells = ", ".join(f"{_cell(name)} AS {name}" for name in dict.fromkeys([*LINE_KEY, *SOURCE_NAMES]))
-    games = aggregate(lines, [GAME_ID], f"sort_array(collect_list(struct({cells}))) AS entries")
-    columns = ", ".join(
-        f"map_from_arrays(row_keys, entries.{name}) AS {source}" for name, source in SOURCE_NAMES.items()
-    )
-    return games.selectExpr("*", "CAST(sequence(0, size(entries) - 1) AS array<string>) AS row_keys").selectExpr(
+    values = lines.selectExpr(*(f"{_value(name)} AS {name}" for name in SOURCE_NAMES))
+    rows = number_rows(values, "number", [TEAM_ID, PERSON_ID], [GAME_ID]).selectExpr(
         GAME_ID,
-        "CAST(size(entries) AS bigint) AS player_rows",
-        f"entries.{PERSON_ID} AS person_ids",
-        "entries.family_name AS family_names",
-        "entries.minutes_raw AS minutes",
-        "entries.points AS points",
-        f"to_json(struct({columns})) AS body",
+        "number",
+        f"number div {ROWS_PER_PIECE} AS piece",
+        *(f"array({name}) AS {listed}" for listed, name in _LISTS.items()),
+        f"{_cells()} AS cells",
     )
+    games = _joined(_joined(rows, [GAME_ID, "piece"], order="number"), [GAME_ID], order="piece")
+    members = ", ".join(
+        f"""concat('"{source}":{{', cells[{index}], '}}')""" for index, source in enumerate(SOURCE_NAMES.values())
+    )
+    body = f"concat('{{', concat_ws(',', {members}), '}}') AS body"
+    return games.selectExpr(GAME_ID, "bigint(size(person_ids)) AS player_rows", *_LISTS, body)
 
 
 def export_lines(star: StarView, path: str) -> DataFrame:
@@ -44,7 +53,24 @@ def export_lines(star: StarView, path: str) -> DataFrame:
     return lines
 
 
-def _cell(name: str) -> str:
+def _value(name: str) -> str:
     if name == "minutes_raw":
         return _CLOCK
     return f"coalesce({name}, '')" if BOX_SCORE_FIELDS[name] == "string" else f"coalesce({name}, 0)"
+
+
+def _cells() -> str:
+    """A row's ``"key":value`` text for each source field."""
+    texts = (json_string(name) if BOX_SCORE_FIELDS[name] == "string" else f"string({name})" for name in SOURCE_NAMES)
+    return f"""transform(array({', '.join(texts)}), text -> concat('"', number - 1, '":', text))"""
+
+
+def _joined(parts: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's parts as one: their lists, and the cells of each field, one after the other."""
+    part = f"struct({order}, {', '.join(_LISTS)}, cells)"
+    field = "array_join(transform(parts, part -> part.cells[index]), ',')"
+    return aggregate(parts, key, f"sort_array(collect_list({part})) AS parts").selectExpr(
+        *key,
+        *(f"flatten(parts.{listed}) AS {listed}" for listed in _LISTS),
+        f"transform(parts[0].cells, (first, index) -> {field}) AS cells",
+    )

@@ -9,7 +9,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from hoopmart.queries.statements import statement
 
@@ -21,8 +20,8 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
         return database.sql(statement(name)).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
-    found, expected = result.toArrow(), run_statement(name, data_dir)
+def assert_matches_statement(found: pa.Table, name: str, data_dir: str) -> None:
+    expected = run_statement(name, data_dir)
     assert found.column_names == expected.column_names
     assert found.num_rows == expected.num_rows
     for one, other in zip(_sorted_rows(found), _sorted_rows(expected), strict=True):

@@ -14,8 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "2m",
         "spark.log.level": "OFF",
         # No result may depend on the time zone, so the tests run in one that is not even a whole hour from UTC.

@@ -36,7 +36,7 @@ def test_split_groups_give_the_results_of_whole_ones(spark, small_windows, group
 @pytest.mark.parametrize("query", [analytics.player_rolling_form, analytics.player_team_stints])
 def test_careers_may_be_split_between_tasks(spark, data_root, small_windows, query):
     data_dir = str(data_root / "sf0.001")
-    assert_matches_statement(query(spark, data_dir), query.__name__, data_dir)
+    assert_matches_statement(query(spark, data_dir).toArrow(), query.__name__, data_dir)
 
 
 @pytest.fixture(scope="module")

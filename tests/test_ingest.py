@@ -171,7 +171,11 @@ def test_fingerprints_tell_what_a_load_would_change(spark):
     ]
 
 
-def test_exported_lines_flatten_back_to_the_facts(spark, data_root, tmp_path):
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_exported_lines_flatten_back_to_the_facts(spark, data_root, tmp_path, request, monkeypatch, in_pieces):
+    if in_pieces:
+        request.getfixturevalue("small_windows")
+        monkeypatch.setattr("hoopmart.ingest.export.ROWS_PER_PIECE", 7)
     stored = Dataset(spark, str(data_root / "sf0.001")).star()
     exported = export_lines(stored, str(tmp_path / "lines"))
     again = box_scores.clean(files.read_numbered_lines(spark, str(tmp_path / "lines")))

@@ -59,7 +59,7 @@ def test_shuffled_batches_and_a_repeated_one_change_nothing(spark, data_root, to
     lose_last_commit(tmp_path / "job")
     job.run()
     pq.write_table(all_messages.take(order[1::2]), tmp_path / "topic/second.parquet")
-    assert_matches_statement(job.run().result(), name, data_dir)
+    assert_matches_statement(job.run().result().toArrow(), name, data_dir)
 
 
 def test_corrections_lower_totals_and_turn_the_lead(topic, tmp_path):

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hoopmart.cli.reading import named_queries
@@ -9,9 +11,19 @@ from tests.comparison import assert_matches_statement, run_statement
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Gives a query's result. The selected queries run a few at a time, since one alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    running = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    yield lambda name: running[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_whole_result(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+def test_whole_result(result_of, data_dir, name):
+    assert_matches_statement(result_of(name), name, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -23,16 +35,16 @@ def test_whole_result(spark, data_dir, name):
         ("stream_fanout", "consumed_holdings", ["flushes"]),
     ],
 )
-def test_result_apart_from_what_differs_between_runs(spark, data_dir, name, stated_as, free_columns):
-    assert_matches_statement(QUERIES[name](spark, data_dir).drop(*free_columns), stated_as, data_dir)
+def test_result_apart_from_what_differs_between_runs(result_of, data_dir, name, stated_as, free_columns):
+    assert_matches_statement(result_of(name).drop_columns(free_columns), stated_as, data_dir)
 
 
 @pytest.mark.parametrize(
     ("name", "stated_as"),
     [("approx_season_distincts", "exact_season_distincts"), ("live_approx_team_reach", "exact_team_reach")],
 )
-def test_estimates_are_within_five_percent(spark, data_dir, name, stated_as):
-    estimates, exact = QUERIES[name](spark, data_dir).toPandas(), run_statement(stated_as, data_dir).to_pandas()
+def test_estimates_are_within_five_percent(result_of, data_dir, name, stated_as):
+    estimates, exact = result_of(name).to_pandas(), run_statement(stated_as, data_dir).to_pandas()
     both = estimates.merge(exact)
     assert len(both) == len(estimates) == len(exact) > 0
     for count in ("games", "players"):
