@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from hoopmart.cli import options
 from hoopmart.cli.options import Command, at_least, show, show_report, switch
+from hoopmart.ingest.records import RawInput
 from hoopmart.plans import stream_files as route
 from hoopmart.plans.discovery import MODES, Discovery, Scan
 from hoopmart.plans.nightly import run_nightly
@@ -67,7 +68,8 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
         show(Discovery(options.season_files(spark, args), warehouse.view(args.source_layout).games, scan).preview())
         return
     topic = open_topic(spark, args.topic or warehouse.root / "nightly_events")
-    show_report(run_nightly(options.raw_input(spark, args), warehouse, topic, scan, args.source_layout).counts)
+    feed = RawInput(options.lines(spark, args), options.season_files(spark, args))
+    show_report(run_nightly(feed, warehouse, topic, scan, args.source_layout).counts)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +121,8 @@ COMMANDS = (
     Command(
         nightly,
         {
-            **options.RAW_INPUT,
+            **options.LINES,
+            **options.LISTINGS,
             **options.WAREHOUSE,
             **options.TYPES,
             "--topic": {"help": "kafka://host:port/name, or a folder; by default one in the warehouse"},

@@ -34,13 +34,14 @@ QUARANTINE = Table(
     key=("source_file", *ROW_ORDER),
 )
 
-# How a cell becomes a value of each type of the record, and how a value that could not be read shows.
+# How a cell becomes a value of each type of the record, and the function that tells a number that could not be read.
 _CLEANING_RULES = {
-    "string": (trimmed("cell"), None),
-    "bigint": (truncated("cell", "bigint"), "isnull"),
-    "int": (truncated("cell", "int"), "isnull"),
-    "double": (double_or_nan("cell"), "isnan"),
+    "string": trimmed("cell"),
+    "bigint": truncated("cell", "bigint"),
+    "int": truncated("cell", "int"),
+    "double": double_or_nan("cell"),
 }
+_IS_UNREADABLE = {"bigint": "isnull", "int": "isnull", "double": "isnan"}
 # The source fields by type. The game id is taken as it is.
 _FIELDS_BY_TYPE = {
     kind: [name for name in SOURCE_NAMES if BOX_SCORE_FIELDS[name] == kind and name != GAME_ID]
@@ -70,21 +71,8 @@ def check_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     What cannot become a record has a ``reason`` and its ``raw_content``; ``accepted`` and ``rejected`` split the
     result. With ``strict`` a malformed line fails the job. Columns of the lines other than ``body`` are kept.
     """
-    # Each rule runs over the cells of all fields of its type. Spelled out per field, the rules would make a generated
-    # method too long for the JVM to compile.
-    arrays, unreadable, values = [], [], {GAME_ID: "get(cells, 0)"}
-    for kind, names in _FIELDS_BY_TYPE.items():
-        rule, failed = _CLEANING_RULES[kind]
-        cells = f"slice(cells, {_CELL_ORDER.index(names[0]) + 1}, {len(names)})"
-        arrays.append(f"transform({cells}, cell -> {rule}) AS {kind}s")
-        if failed:
-            unreadable.append(f"filter({literal_array(names)}, (name, index) -> {failed}(typed.{kind}s[index]))")
-        values |= {name: _with_default(name, f"typed.{kind}s[{index}]") for index, name in enumerate(names)}
-    values["display_name"] = league.display_name(values["first_name"], values["family_name"], values["name_initial"])
-    values["minutes_played_seconds"] = league.playing_seconds(values["minutes_raw"])
-
-    typed = evaluate_once(_entries(lines, _CELL_ORDER, strict), "typed", f"struct({', '.join(arrays)})")
-    bad_fields = f"concat({', '.join(unreadable)})"
+    typed = evaluate_once(_entries(lines, _CELL_ORDER, strict), "typed", _typed_cells())
+    values, bad_fields = _record_values(), _unreadable_fields()
     row_problem = first_label({"no_game_id": is_blank(values[GAME_ID]), "bad_number": f"size({bad_fields}) > 0"})
     raw_row = f"to_json(map_from_arrays({literal_array(map(SOURCE_NAMES.get, _CELL_ORDER))}, cells))"
     return typed.selectExpr("*", f"coalesce(line_problem, {row_problem}) AS reason").selectExpr(
@@ -123,6 +111,37 @@ def playing_time_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def _typed_cells() -> str:
+    """A row's ``cells`` as one array of cleaned values per type.
+
+    Spelled out per field, the rules would make a generated method too long for the JVM to compile.
+    """
+    arrays = []
+    for kind, names in _FIELDS_BY_TYPE.items():
+        cells = f"slice(cells, {_CELL_ORDER.index(names[0]) + 1}, {len(names)})"
+        arrays.append(f"transform({cells}, cell -> {_CLEANING_RULES[kind]}) AS {kind}s")
+    return f"struct({', '.join(arrays)})"
+
+
+def _record_values() -> dict[str, str]:
+    """Each field of the record, taken from the ``typed`` cells."""
+    values = {GAME_ID: "get(cells, 0)"}
+    for kind, names in _FIELDS_BY_TYPE.items():
+        values |= {name: _with_default(name, f"typed.{kind}s[{index}]") for index, name in enumerate(names)}
+    values["display_name"] = league.display_name(values["first_name"], values["family_name"], values["name_initial"])
+    values["minutes_played_seconds"] = league.playing_seconds(values["minutes_raw"])
+    return values
+
+
+def _unreadable_fields() -> str:
+    """The names of the numeric fields whose ``typed`` cell could not be read."""
+    per_type = (
+        f"filter({literal_array(_FIELDS_BY_TYPE[kind])}, (name, index) -> {failed}(typed.{kind}s[index]))"
+        for kind, failed in _IS_UNREADABLE.items()
+    )
+    return f"concat({', '.join(per_type)})"
+
+
 def _with_default(name: str, value: str) -> str:
     """What a blank field becomes, other than an integer, which is already 0."""
     if name in REQUIRED_TEXTS:

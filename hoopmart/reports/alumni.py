@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.numbers import rounded_ratio
 from hoopmart.layouts.view import StarView
-from hoopmart.operators.frames import aggregate, join_per_key
+from hoopmart.operators.frames import aggregate, derive, join_per_key
 from hoopmart.operators.ranking import top_k
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID
-from hoopmart.reports.measures import BOX, HEADLINE, averages, totals
+from hoopmart.reports.measures import BOX, HEADLINE, averages, summed_totals, totals
 
 TOP_SCORERS = 10
 
+# A window over a player's totals, of which there is at most one row per season and team.
+_PLAYER = f"(PARTITION BY {PERSON_ID})"
+
 
 def team_game_totals(star: StarView) -> DataFrame:
     """Per game and team, the totals of all its past, present and future players, whichever side they were on."""
-    represented = _represented(star).selectExpr(PERSON_ID, TEAM_ID)
+    edge = (PERSON_ID, TEAM_ID)
+    represented = _named(_played_in(star).selectExpr(*edge).distinct(), star).selectExpr(*edge)
     credited = join_per_key(_played_in(star).drop(TEAM_ID), represented, PERSON_ID)
     games = aggregate(credited, [GAME_ID, TEAM_ID], *totals(BOX)).join(star.teams, TEAM_ID)
     return games.selectExpr(GAME_ID, TEAM_ID, "team_name", *(f"total_{stat}" for stat in BOX))
@@ -27,9 +31,16 @@ def team_game_totals(star: StarView) -> DataFrame:
 
 def player_season_totals(star: StarView) -> DataFrame:
     """Each player's whole-season totals under every team they represented. Totals are taken before the fan-out."""
-    played = _played_in(star).where("season_label IS NOT NULL")
-    seasons = aggregate(played, ["season_label", PERSON_ID], "count(*) AS games_played", *totals(HEADLINE))
-    return seasons.join(_represented(star), PERSON_ID).selectExpr(
+    spells = aggregate(_played_in(star), ["season_label", PERSON_ID, TEAM_ID], "count(*) AS games", *totals(HEADLINE))
+    seasons = aggregate(
+        spells.selectExpr("*", f"collect_set({TEAM_ID}) OVER {_PLAYER} AS teams"),
+        ["season_label", PERSON_ID],
+        "any_value(teams) AS teams",
+        "sum(games) AS games_played",
+        *summed_totals(HEADLINE),
+    )
+    listed = seasons.where("season_label IS NOT NULL").selectExpr("*", f"explode(teams) AS {TEAM_ID}")
+    return _named(listed, star).selectExpr(
         "season_label",
         PERSON_ID,
         TEAM_ID,
@@ -43,8 +54,9 @@ def player_season_totals(star: StarView) -> DataFrame:
 
 def team_top_scorers(star: StarView, k: int = TOP_SCORERS) -> DataFrame:
     """Per team the ``k`` players with the most career points, for any team, among all who represented it."""
-    careers = aggregate(_played_in(star), [PERSON_ID], "count(*) AS games_played", *totals(["points"]))
-    candidates = careers.join(_represented(star), PERSON_ID)
+    spells = aggregate(_played_in(star), [PERSON_ID, TEAM_ID], "count(*) AS games", "sum(points) AS points")
+    careers = derive(spells, games_played=f"sum(games) OVER {_PLAYER}", total_points=f"sum(points) OVER {_PLAYER}")
+    candidates = _named(careers, star)
     return top_k(candidates, [TEAM_ID], ["total_points DESC", PERSON_ID], k, "scorer_rank").selectExpr(
         TEAM_ID,
         "scorer_rank",
@@ -60,12 +72,7 @@ def _played_in(star: StarView) -> DataFrame:
     return star.facts.join(star.games.selectExpr(GAME_ID, "season_label"), GAME_ID)
 
 
-def _represented(star: StarView) -> DataFrame:
-    """The distinct edges between known players and known teams, so a player has at most one per team."""
-    return (
-        _played_in(star)
-        .selectExpr(PERSON_ID, TEAM_ID)
-        .distinct()
-        .join(star.teams.selectExpr(TEAM_ID, "team_name"), TEAM_ID)
-        .join(star.players.selectExpr(PERSON_ID, "display_name AS player_name"), PERSON_ID)
-    )
+def _named(rows: DataFrame, star: StarView) -> DataFrame:
+    """The rows of known teams and known players, with both names."""
+    with_teams = rows.join(star.teams.selectExpr(TEAM_ID, "team_name"), TEAM_ID)
+    return with_teams.join(star.players.selectExpr(PERSON_ID, "display_name AS player_name"), PERSON_ID)

@@ -20,7 +20,10 @@ def in_season(games: DataFrame, game_type: str | None = None) -> DataFrame:
 
 def side_points(facts: DataFrame) -> DataFrame:
     """Each team's ``score`` in each game."""
-    return aggregate(facts, [GAME_ID, TEAM_ID], "sum(points) AS score")
+    # A later join on either id would add this filter to its own branch only, and branches could not share the shuffle.
+    return aggregate(
+        facts.where(f"{GAME_ID} IS NOT NULL AND {TEAM_ID} IS NOT NULL"), [GAME_ID, TEAM_ID], "sum(points) AS score"
+    )
 
 
 def team_scores(star: StarView) -> DataFrame:

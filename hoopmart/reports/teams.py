@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.league import FINALS, PLAYOFFS, REGULAR_SEASON, WINS_FOR_TITLE, playoff_round, team_full_name
 from hoopmart.layouts.documents import unnested
 from hoopmart.layouts.view import StarView
-from hoopmart.operators.frames import aggregate, left_join_all, with_overall
+from hoopmart.operators.frames import aggregate, left_join_all, run_together, with_overall
 from hoopmart.operators.ranking import top_k
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID
 from hoopmart.reports.games import in_season, side_points, team_scores
 from hoopmart.reports.measures import HEADLINE, ordered_list, per_game, summed_totals, totals
+from hoopmart.storage.staging import stage
 
 TOP_PLAYERS = 10
 
@@ -64,19 +67,12 @@ def title_seasons(star: StarView) -> DataFrame:
 
 def team_top_players(star: StarView, k: int = TOP_PLAYERS) -> DataFrame:
     """Each team's ``k`` highest-scoring known players of all time, with totals and per-game rates."""
-    names = star.players.selectExpr(PERSON_ID, "display_name AS player_name")
-    careers = _careers(star).join(star.teams.selectExpr(TEAM_ID), TEAM_ID).join(names, PERSON_ID)
-    best = top_k(careers, [TEAM_ID], ["total_points DESC", "player_name", PERSON_ID], k, "player_rank")
-    with_rates = best.selectExpr("*", *map(per_game, HEADLINE))
-    return with_rates.selectExpr(TEAM_ID, "player_rank", PERSON_ID, *_PLAYER_COLUMNS)
+    return _top_players(star, _careers(star), k)
 
 
 def team_seasons(star: StarView) -> DataFrame:
     """Each known team's games and scoring, season by season."""
-    seasons = aggregate(
-        in_season(team_scores(star)), [TEAM_ID, "season_label"], "count(*) AS games", "sum(score) AS total_points"
-    )
-    return seasons.join(star.teams.selectExpr(TEAM_ID), TEAM_ID).selectExpr("*", per_game("points"))
+    return _seasons(star, side_points(star.facts))
 
 
 def team_season_rosters(star: StarView) -> DataFrame:
@@ -94,15 +90,20 @@ def team_season_rosters(star: StarView) -> DataFrame:
 def team_detail(star: StarView, team_id: int | None = None) -> DataFrame:
     """One nested row per team, or for just one: all-time totals, top players, seasons and title seasons."""
     own = star.of_team(team_id)
+    # Each of the two feeds two parts of the report, and is a small fraction of the facts.
+    sides, careers = run_together(
+        own.facts.sparkSession, [partial(stage, side_points(own.facts)), partial(stage, _careers(own))]
+    )
+    player_list = ordered_list(_PLAYER_COLUMNS, ["player_rank"])
     season_list = ordered_list(["season_label", "games", "total_points", "ppg"], ["season_label"])
     detail = left_join_all(
         team_names(own),
         [TEAM_ID],
-        aggregate(side_points(own.facts), [TEAM_ID], "count(*) AS games_count"),
-        aggregate(_careers(own), [TEAM_ID], "count(*) AS players_count", *summed_totals(HEADLINE)),
+        aggregate(sides, [TEAM_ID], "count(*) AS games_count"),
+        aggregate(careers, [TEAM_ID], "count(*) AS players_count", *summed_totals(HEADLINE)),
         aggregate(title_seasons(star), [TEAM_ID], "sort_array(collect_list(season_label), false) AS title_seasons"),
-        aggregate(team_top_players(own), [TEAM_ID], f"{ordered_list(_PLAYER_COLUMNS, ['player_rank'])} AS top_players"),
-        aggregate(team_seasons(own), [TEAM_ID], f"reverse({season_list}) AS seasons"),
+        aggregate(_top_players(own, careers, TOP_PLAYERS), [TEAM_ID], f"{player_list} AS top_players"),
+        aggregate(_seasons(own, sides), [TEAM_ID], f"reverse({season_list}) AS seasons"),
     )
     return detail.fillna(0).selectExpr(
         TEAM_ID,
@@ -133,6 +134,20 @@ def _careers(star: StarView) -> DataFrame:
     return aggregate(star.facts, [TEAM_ID, PERSON_ID], "count(*) AS games", *totals(HEADLINE))
 
 
+def _top_players(star: StarView, careers: DataFrame, k: int) -> DataFrame:
+    names = star.players.selectExpr(PERSON_ID, "display_name AS player_name")
+    known = careers.join(star.teams.selectExpr(TEAM_ID), TEAM_ID).join(names, PERSON_ID)
+    best = top_k(known, [TEAM_ID], ["total_points DESC", "player_name", PERSON_ID], k, "player_rank")
+    with_rates = best.selectExpr("*", *map(per_game, HEADLINE))
+    return with_rates.selectExpr(TEAM_ID, "player_rank", PERSON_ID, *_PLAYER_COLUMNS)
+
+
+def _seasons(star: StarView, sides: DataFrame) -> DataFrame:
+    scores = sides.join(in_season(star.games), GAME_ID)
+    seasons = aggregate(scores, [TEAM_ID, "season_label"], "count(*) AS games", "sum(score) AS total_points")
+    return seasons.join(star.teams.selectExpr(TEAM_ID), TEAM_ID).selectExpr("*", per_game("points"))
+
+
 def _regular_season_games(star: StarView) -> DataFrame:
     return star.games.where(f"game_type = '{REGULAR_SEASON}'")
 
