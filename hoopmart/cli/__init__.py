@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 from hoopmart.cli import batch, reading, streams
 from hoopmart.cli.options import UsageError
 from hoopmart.session import build_session
+from hoopmart.storage.staging import use_local_folder
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -30,6 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hoopmart").setLevel(logging.INFO)
+    use_local_folder(tempfile.gettempdir())
     try:
         return args.run(spark or build_session(), args) or 0
     except UsageError as error:

@@ -23,14 +23,14 @@ def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times
     return state
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, staging: Staging | None = None) -> DataFrame:
     """For each ``node`` on an edge (``src``, ``dst``), a ``label`` that exactly the nodes of its component share.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby node with the lowest
     hash. Each step shrinks the graph by a constant factor on average, however long its paths are. As the graph gets
-    smaller and cheaper, "nearby" reaches further, which saves steps.
+    smaller and cheaper, "nearby" reaches further, which saves steps. The result reads tables in ``staging``.
     """
-    staging = Staging(edges.sparkSession)
+    staging = staging or Staging(edges.sparkSession)
     merges = []
     for step in count():
         pairs = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

@@ -6,7 +6,7 @@ from which Spark decides whether it may be broadcast.
 
 from __future__ import annotations
 
-import tempfile
+import re
 from typing import Self
 from uuid import uuid4
 
@@ -17,19 +17,27 @@ from hoopmart.storage.paths import ScratchFolder, write_new
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_MIN_TASK_ROWS = 50_000
+_local_folder: str | None = None
+
+
+def use_local_folder(path: str) -> None:
+    """Name the folder in which a single-machine session stages tables if it has no checkpoint folder."""
+    global _local_folder
+    _local_folder = path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may go without one and gets a temporary folder."""
+    """The folder that all executors share. A cluster must name it.
+
+    A session in one JVM may go without, and then uses the folder given to ``use_local_folder`` or its SQL warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hoopmart-"))
-    return context.getCheckpointDir()
+    return _local_folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
@@ -56,12 +64,9 @@ class Staging:
     def stage_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
         """Like ``stage``, and also return aggregates over all rows, taken in the same pass."""
         spark, path, observation = self._folder.spark, self._folder / uuid4().hex, Observation()
-        observed = {**measures, "staged_rows": "count(*)"}
-        write_new(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in observed.items())), path)
-        staged, measured = spark.read.schema(rows.schema).parquet(path), dict(observation.get)
-        # Spark would start a task for each file, however little it holds.
-        tasks = 1 + measured.pop("staged_rows") // _MIN_TASK_ROWS
-        return staged.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else staged, measured
+        observed = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
+        write_new(rows.observe(observation, *observed) if observed else rows, path)
+        return spark.read.schema(rows.schema).parquet(path), dict(observation.get) if observed else {}
 
 
 def stage(rows: DataFrame) -> DataFrame:

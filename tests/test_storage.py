@@ -5,7 +5,7 @@ import pytest
 
 from hoopmart.operators.merge import source_order
 from hoopmart.sources.topics import FolderTopic, KafkaTopic, open_topic
-from hoopmart.storage.staging import Staging, shared_folder
+from hoopmart.storage.staging import Staging, shared_folder, use_local_folder
 from hoopmart.storage.store import TableStore
 from hoopmart.tables import CHANGELOG, Table
 from tests.builders import NOON, messages, rows, tuples
@@ -98,12 +98,28 @@ def test_staging_lives_in_the_shared_folder_until_the_job_ends(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_uses_the_folder_it_was_given_or_else_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[4]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "wh"}, sparkContext=context)
+    monkeypatch.setattr("hoopmart.storage.staging._local_folder", None)
+    assert shared_folder(session) == "wh"
+    use_local_folder("scratch")
+    assert shared_folder(session) == "scratch"
+
+
+def test_few_but_large_staged_rows_are_read_by_several_tasks(spark):
+    with Staging(spark) as staging:
+        staged = staging.stage(spark.range(0, 8, 1, 8).selectExpr("repeat('x', 10000) AS body"))
+        assert staged.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_folder_topic_continues_its_offsets_and_takes_a_delivery_once(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     assert topic.read().count() == 0
