@@ -1,7 +1,8 @@
 """The Burrows-Wheeler transform and longest common prefixes of a collection of strings, built column by column.
 
-This is the BCR construction with LCP values (Bauer, Cox, Rosone and Sciortino, 2012). Each step extends the newest suffix
-of every string by one symbol, and merges the extended suffixes into the two arrays in one sequential pass over them.
+This is the BCR construction with LCP values (Bauer, Cox, Rosone and Sciortino, 2012). Each step extends the newest
+suffix of every string by one symbol, and merges the extended suffixes into the two arrays in one sequential pass over
+them.
 """
 
 from __future__ import annotations

@@ -18,8 +18,8 @@ from hoopmart.operators.ordered import number_rows
 class ChatTemplate:
     """A block is ``start``, a role, ``body``, the role's adjacent turns with ``between`` them, and ``end``.
 
-    No text or role can forge these markers or the tokenizer's ``reserved`` strings: such a string gets a backslash after
-    its first character, and one more if it has some there already. Nothing else in a text changes.
+    No text or role can forge these markers or the tokenizer's ``reserved`` strings: such a string gets a backslash
+    after its first character, and one more if it has some there already. Nothing else in a text changes.
     """
 
     start: str = "<|im_start|>"
@@ -34,7 +34,7 @@ class ChatTemplate:
         if len(set(self.controls)) < len(self.controls) or any(
             len(control) < 2 or "\\" in control or openers & set(control[1:]) for control in self.controls
         ):
-            raise ValueError("control strings must differ, have no backslash, and use their first characters only there")
+            raise ValueError("control strings must differ, and contain no backslash and none of their first characters")
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -52,16 +52,18 @@ class ChatTemplate:
         return f"({'|'.join(forms)})"
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 1_000) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 1_000
+) -> DataFrame:
     """Rows of (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
-    ``loss_spans`` has the ``start`` (from 0) and ``length`` in code points of each text of a trained role, and covers no
-    marker. A conversation of more than ``max_turns`` is written as consecutive parts from 0, so that no task has to hold
-    all of it; any other is the single part 0.
+    ``loss_spans`` has the ``start`` (from 0) and ``length`` in code points of each text of a trained role, and covers
+    no marker. A conversation of more than ``max_turns`` is written as consecutive parts from 0, so that no task has to
+    hold all of it; any other is the single part 0.
 
-    Turns are ordered by ``turn`` with nulls last, and ties by role and text. A null role or text is empty. Repeated rows
-    are separate turns, and rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no rows give
-    no rows.
+    Turns are ordered by ``turn`` with nulls last, and ties by role and text. A null role or text is empty. Repeated
+    rows are separate turns, and rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no
+    rows give no rows.
     """
     entry = "struct(turn IS NULL AS is_last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS entry"
     parts = _in_parts(turns.selectExpr("conv_id", entry), max_turns)
@@ -116,9 +118,10 @@ def _merged_by_role() -> str:
 def _loss_spans(template: ChatTemplate) -> str:
     """Fold the lengths of all texts and of the markers before them into offsets."""
     opening = f"{len(template.end + template.start + template.body)} + length(b.header)"
-    is_trained = one_of("b.role", template.trained_roles)
-    step = f"struct(IF(i = 0, {opening}, {len(template.between)}) AS gap, length(text) AS length, {is_trained} AS is_trained)"
+    gap, is_trained = f"IF(i = 0, {opening}, {len(template.between)})", one_of("b.role", template.trained_roles)
+    step = f"struct({gap} AS gap, length(text) AS length, {is_trained} AS is_trained)"
     steps = f"flatten(transform(blocks, b -> transform(b.texts, (text, i) -> {step})))"
     begin = f"struct({-len(template.end)} AS at, CAST(array() AS array<struct<start: int, length: int>>) AS spans)"
-    spans = "IF(s.is_trained, array_append(done.spans, struct(done.at + s.gap AS start, s.length AS length)), done.spans)"
+    span = "struct(done.at + s.gap AS start, s.length AS length)"
+    spans = f"IF(s.is_trained, array_append(done.spans, {span}), done.spans)"
     return f"aggregate({steps}, {begin}, (done, s) -> struct(done.at + s.gap + s.length AS at, {spans} AS spans)).spans"

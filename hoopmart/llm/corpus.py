@@ -38,7 +38,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_text(documents: DataFrame, text: str) -> DataFrame:
-    """The documents with another text. Where that changes its length, ``n_chars`` follows, if there is such a column."""
+    """The documents with another text. Where that changes its length, a column ``n_chars`` follows."""
     columns = {"text": F.expr(text)}
     if "n_chars" in documents.columns:
         length = F.expr(f"IF(length({text}) <=> length(text), n_chars, length({text}))")

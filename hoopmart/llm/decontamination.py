@@ -1,8 +1,8 @@
 """Finding benchmark text in training documents with spaced seeds (Ma, Tromp and Li, 2002; Kucherov et al., 2005).
 
 A mask hashes some words of a stretch and ignores the others, so its hash survives a substitution in an ignored place.
-Both sides are hashed under all masks and joined on the hashes, and the words around each hit are then compared. The masks
-are lossless: every overlap within the tolerance contains a hit.
+Both sides are hashed under all masks and joined on the hashes, and the words around each hit are then compared. The
+masks are lossless: every overlap within the tolerance contains a hit.
 """
 
 from __future__ import annotations
@@ -95,7 +95,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
             "max(position + shift) AS last_word",
             "bigint(size(collect_set(position))) AS covered_words",
         )
-        return keep(overlaps.select("doc_id", "item_id", "first_word", "last_word", "item_words", "covered_words", *ROW_KEY))
+        extent = ("first_word", "last_word", "item_words", "covered_words")
+        return keep(overlaps.select("doc_id", "item_id", *extent, *ROW_KEY))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:

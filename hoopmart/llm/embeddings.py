@@ -1,11 +1,11 @@
 """Near-duplicate vectors by exact cosine comparison in tiles, along principal axes and with early stopping.
 
-Unit vectors are rotated so that their leading coordinates carry most of their length. A tile's dot products are then summed
-slab by slab. What the remaining coordinates can add is at most the product of two suffix norms, so vectors drop out as soon
-as they cannot reach the threshold with any other in the tile, and most tiles stop after the first slab.
+Unit vectors are rotated so that their leading coordinates carry most of their length. A tile's dot products are then
+summed slab by slab. What the remaining coordinates can add is at most the product of two suffix norms, so vectors drop
+out as soon as they cannot reach the threshold with any other in the tile, and most tiles stop after the first slab.
 
-Each label's vectors are sorted along the first axis and cut into blocks, and a task compares two blocks, unless they lie too
-far apart on that axis. It reports link counts and a spanning forest, never the pairs.
+Each label's vectors are sorted along the first axis and cut into blocks, and a task compares two blocks, unless they
+lie too far apart on that axis. It reports link counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -41,11 +41,12 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, block_r
     Two rows are linked if their labels are equal and their cosine in double precision reaches the threshold. No link is
     missed. ``component_id`` is the smallest id that can be reached over links, and that vector is the one ``kept``.
 
-    A row has no links if its label or vector is null, or the vector is empty, zero, or has a null or non-finite component.
-    Vectors of different lengths are not compared. Each row is a vector of its own, so repeated rows are linked to each
-    other; a null id names no component. Other columns are ignored, and no rows give no rows.
+    A row has no links if its label or vector is null, or the vector is empty, zero, or has a null or non-finite
+    component. Vectors of different lengths are not compared. Each row is a vector of its own, so repeated rows are
+    linked to each other; a null id names no component. Other columns are ignored, and no rows give no rows.
 
-    By default a block grows with the square root of its label's size, up to 32 MB; ``block_rows`` fixes its size instead.
+    By default a block grows with the square root of its label's size, up to 32 MB; ``block_rows`` fixes its size
+    instead.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -53,16 +54,18 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, block_r
         AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
     rows = embeddings.selectExpr("vec_id", "label", "embedding AS vector")
     rows = rows.selectExpr("*", f"coalesce({is_usable}, false) AS is_usable")
+    usable = rows.where("is_usable")
     with Workspace(embeddings.sparkSession) as work:
-        distinct = aggregate(rows.where("is_usable"), ["label", "vector"], "count(*) AS copies", "min(vec_id) AS first_id")
-        nodes = work.stage(distinct.selectExpr("*", "size(vector) AS dimensions", "monotonically_increasing_id() AS node"))
+        distinct = aggregate(usable, ["label", "vector"], "count(*) AS copies", "min(vec_id) AS first_id")
+        distinct = distinct.selectExpr("*", "size(vector) AS dimensions")
+        nodes = work.stage(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
         found = work.stage(_compare(nodes, threshold, block_rows, work))
         links = aggregate(found, ["node"], "sum(links) AS links")
         labels = connected_components(found.selectExpr("node AS src", "root AS dst"), work)
         placed = nodes.join(labels.withColumnRenamed("label", "root"), "node", "left").join(links, "node", "left")
         placed = work.stage(placed.withColumn("root", F.coalesce("root", "node")))
         smallest = aggregate(placed, ["root"], "min(first_id) AS component_id")
-        linked = rows.where("is_usable").join(join_per_key(placed, smallest, "root"), ["label", "vector"])
+        linked = usable.join(join_per_key(placed, smallest, "root"), ["label", "vector"])
         linked = linked.selectExpr("vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "bigint(component_id)")
         alone = rows.where("NOT is_usable").selectExpr("vec_id", "0L AS n_links", "bigint(vec_id) AS component_id")
         return keep(linked.unionByName(alone).selectExpr("*", "vec_id <=> component_id AS kept"))
@@ -70,7 +73,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, block_r
 
 @dataclass(frozen=True)
 class Rotated:
-    """Vectors as given, as unit vectors along the principal axes, and the length left after each slab of coordinates."""
+    """Vectors as given, their unit vectors along the principal axes in slabs, and the length left after each slab."""
 
     vectors: np.ndarray
     slabs: list[np.ndarray]
@@ -127,8 +130,9 @@ def _principal_axes(nodes: DataFrame) -> np.ndarray:
         yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
 
     vectors = nodes.where(f"dimensions = {dimensions}").select("vector")
-    cells = aggregate(vectors.mapInArrow(second_moments, "cell bigint, moment double"), ["cell"], "sum(moment) AS moment")
-    cells, moments = cells.toArrow(), np.zeros((dimensions, dimensions))
+    per_task = vectors.mapInArrow(second_moments, "cell bigint, moment double")
+    cells = aggregate(per_task, ["cell"], "sum(moment) AS moment").toArrow()
+    moments = np.zeros((dimensions, dimensions))
     moments.flat[cells["cell"].to_numpy()] = cells["moment"].to_numpy()
     return np.linalg.eigh(moments).eigenvectors[:, ::-1].copy()
 
@@ -154,11 +158,13 @@ def _compare(nodes: DataFrame, threshold: float, block_rows: int | None, work: W
 
     blocks = aggregate(members, [*_GROUP, "block"], "min(lead) AS low", "max(lead) AS high")
     radius = literal(math.sqrt(2 - 2 * threshold + 2 * _SLACK))
-    pairs = blocks.selectExpr(*_GROUP, "block AS lower", "high").join(blocks.selectExpr(*_GROUP, "block AS upper", "low"), _GROUP)
+    uppers = blocks.selectExpr(*_GROUP, "block AS upper", "low")
+    pairs = blocks.selectExpr(*_GROUP, "block AS lower", "high").join(uppers, _GROUP)
     pairs = pairs.where(f"lower <= upper AND low - high <= {radius}")
     sides = pairs.selectExpr(*_GROUP, "lower", "upper", "explode(array_distinct(array(lower, upper))) AS block")
     dealt = members.join(nodes.select("node", "vector", "copies"), "node").join(sides, [*_GROUP, "block"])
-    return dealt.groupBy(*_GROUP, "lower", "upper").applyInArrow(compare_blocks, "node bigint, links bigint, root bigint")
+    schema = "node bigint, links bigint, root bigint"
+    return dealt.groupBy(*_GROUP, "lower", "upper").applyInArrow(compare_blocks, schema)
 
 
 def _compare_blocks(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
@@ -179,7 +185,7 @@ def _compare_blocks(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.T
 
 
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The roots after joining these pairs: hook higher roots under lower ones and shorten the paths, until all agree."""
+    """The roots after joining these pairs: hook higher roots under lower ones and shorten the paths."""
     while (apart := roots[one] != roots[other]).any():
         one, other = one[apart], other[apart]
         np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))

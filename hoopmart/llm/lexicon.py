@@ -63,7 +63,7 @@ class LexiconAutomaton:
         self._state_of([(0, 0)])
 
     def match(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """``term``, ``edits`` and ``weight`` for each non-empty span of the code points; the weight is 0 for no match."""
+        """``term``, ``edits`` and ``weight`` for each non-empty span of the code points; no match weighs 0."""
         symbols = self._symbols.take(letters, mode="clip")
         states = np.full(len(starts), _START)
         alive = np.arange(len(starts))
@@ -91,7 +91,8 @@ class LexiconAutomaton:
         moves = []
         for node, edits in self._active[state]:
             moves.append((node, edits + 1))
-            moves += [(child, edits + (edge not in (symbol, _ANY_LETTER))) for edge, child in self._children[node].items()]
+            for edge, child in self._children[node].items():
+                moves.append((child, edits + (edge not in (symbol, _ANY_LETTER))))
         return moves
 
     def _state_of(self, moves: list[tuple[int, int]]) -> int:

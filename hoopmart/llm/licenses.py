@@ -1,9 +1,9 @@
 """License notices in texts, by an exact set-similarity join (Xiao, Wang, Lin and Yu, 2008) in Spark expressions only.
 
 Texts are cut into overlapping blocks of words, and a block matches a template if it contains a given share of the
-template's distinct words. With all words ordered from rare to common in the corpus, such a block must contain one of the
-template's first few words: its prefix. Only these rare words are joined, and filters on length and position rule out most
-candidates before their overlap is counted. None of the filters loses a match.
+template's distinct words. With all words ordered from rare to common in the corpus, such a block must contain one of
+the template's first few words: its prefix. Only these rare words are joined, and filters on length and position rule
+out most candidates before their overlap is counted. None of the filters loses a match.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The templates are broadcast and their words become part of the plan, so their total size is limited.
 MAX_TEMPLATE_WORDS = 50_000
 
-_WORDS = f"regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), {literal(WORD)}, 0)"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS = f"regexp_extract_all({_LOWERED}, {literal(WORD)}, 0)"
 
 
 def scan_licenses(
@@ -103,7 +104,8 @@ def _join(documents: DataFrame, templates: Sequence[Template], percent: int) ->
         .where("NOT arrays_overlap(slice(template_set, 1, template_position), ordered)")
     )
     overlap = "size(array_intersect(template_set, ordered))"
-    in_first_half = f"filter(sequence(0, {stride - 1}), at -> is_phrase AND slice(words, at + 1, size(wording)) = wording)"
+    starts_phrase = "is_phrase AND slice(words, at + 1, size(wording)) = wording"
+    in_first_half = f"filter(sequence(0, {stride - 1}), at -> {starts_phrase})"
     matches = candidates.where(f"{overlap} >= needed").selectExpr(
         "*", f"{overlap} / size(template_set) AS containment", f"transform({in_first_half}, at -> start + at) AS places"
     )
@@ -128,8 +130,8 @@ def _prefix_index(
         ordered = sorted(set(wording), key=ranks.get)
         needed = len(ordered) if template.is_phrase else -(-percent * len(ordered) // 100)
         prefix_words.update(ordered[: len(ordered) - needed + 1])
-        fields = [number, literal(template.label), template.is_phrase, literal_array(wording), literal_array(ordered), needed]
-        rows.append(f"({', '.join(map(str, fields))})")
+        word_lists = f"{literal_array(wording)}, {literal_array(ordered)}"
+        rows.append(f"({number}, {literal(template.label)}, {template.is_phrase}, {word_lists}, {needed})")
     table = spark.sql(f"VALUES {', '.join(rows)} AS t(template, label, is_phrase, wording, template_set, needed)")
     prefix = "slice(template_set, 1, size(template_set) - needed + 1)"
     return table.selectExpr("*", f"posexplode({prefix}) AS (template_position, word)"), sorted(prefix_words)

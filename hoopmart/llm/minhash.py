@@ -26,6 +26,8 @@ from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ranking import top_k
 
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_SKETCHES = "doc_id bigint, fingerprint bigint, size bigint, halves array<bigint>"
+_SETS = "doc_id bigint, fingerprint bigint, shingles array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -95,12 +97,11 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
     """
     texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     with Workspace(documents.sparkSession) as work:
-        schema = "doc_id bigint, fingerprint bigint, size bigint, halves array<bigint>"
-        sketches = work.stage(texts.mapInArrow(method.sketch, schema))
+        sketches = work.stage(texts.mapInArrow(method.sketch, _SKETCHES))
         distinct, copy_links = _collapse_copies(sketches.where("doc_id IS NOT NULL AND size > 0"), work)
         members = work.stage(_with_shared_halves(distinct, method))
         wanted = texts.join(members, "doc_id", "left_semi").distinct()
-        sets = work.stage(wanted.mapInArrow(method.list_sets, "doc_id bigint, fingerprint bigint, shingles array<bigint>"))
+        sets = work.stage(wanted.mapInArrow(method.list_sets, _SETS))
 
         links = copy_links.unionByName(_confirmed(_pairs_with_pivots(members, method), sets, method))
         components = work.stage(smallest_reachable(links, work))
@@ -166,7 +167,8 @@ def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:
     pivots = aggregate(entries, ["bucket"], "min(struct(-typicality, size, doc_id)) AS pivot", "count(*) AS members")
     return (
         join_per_key(entries, pivots.where("members > 1"), "bucket")
-        .where(f"doc_id <> pivot.doc_id AND 100 * least(size, pivot.size) >= {method.percent} * greatest(size, pivot.size)")
+        .where("doc_id <> pivot.doc_id")
+        .where(f"100 * least(size, pivot.size) >= {method.percent} * greatest(size, pivot.size)")
         .selectExpr("pivot.doc_id AS src", "doc_id AS dst")
         .distinct()
     )

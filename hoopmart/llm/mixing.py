@@ -35,7 +35,8 @@ class Mix:
 
 def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """A ``weight`` for each ``source``: the cycle, repeated over the sources in code point order with null last."""
-    sources = number_rows(keep(documents.select("source").distinct()).selectExpr("*", "source IS NULL AS is_null"), "number", ["is_null", "source"])
+    distinct = keep(documents.selectExpr("source", "source IS NULL AS is_null").distinct())
+    sources = number_rows(distinct, "number", ["is_null", "source"])
     weights = ", ".join(literal(float(weight)) for weight in cycle)
     return sources.selectExpr("source", f"array({weights})[int((number - 1) % {len(cycle)})] AS weight")
 
@@ -43,16 +44,18 @@ def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -
 def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """For each row of (``doc_id``, ``source``, ``text``), how many of its words the mix takes.
 
-    Returns ``doc_id``, ``size`` (words between ASCII white space), its source's ``source_size`` and ``target``, ``taken``
-    (repeats counted) and ``source``. Targets follow ``weights`` (``source``, ``weight``); what exceeds a source's epoch
-    limit is shared among the others by weight. A source gives exactly its target, rounded, and reruns agree.
+    Returns ``doc_id``, ``size`` (words between ASCII white space), its source's ``source_size`` and ``target``,
+    ``taken`` (repeats counted) and ``source``. Targets follow ``weights`` (``source``, ``weight``); what exceeds a
+    source's epoch limit is shared among the others by weight. A source gives exactly its target, rounded, and reruns
+    agree.
 
     A null text has size 0, and a null source is a source of its own. A source without a positive weight gives nothing;
-    weights that are listed twice add up. Repeated rows have the same place in the order; if the cut falls there they share
-    it equally, rounded down. Other columns are ignored, and no rows give no rows.
+    weights that are listed twice add up. Repeated rows have the same place in the order; if the cut falls there they
+    share it equally, rounded down. Other columns are ignored, and no rows give no rows.
     """
     sizes = _sizes(documents, mix)
-    taken = "epochs * size + CASE WHEN key < cut_key THEN size WHEN key = cut_key THEN least(cut_words, size) ELSE 0 END"
+    in_last_epoch = "CASE WHEN key < cut_key THEN size WHEN key = cut_key THEN least(cut_words, size) ELSE 0 END"
+    taken = f"epochs * size + {in_last_epoch}"
     rows = sizes.join(_cuts(sizes, weights, mix), "source_key")
     return rows.selectExpr("doc_id", "size", "source_size", "target", f"{taken} AS taken", "source_key.source")
 
@@ -66,7 +69,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> D
     cut = unused_name(documents, "cut")
     cuts = _cuts(_sizes(documents, mix), weights, mix).selectExpr(f"struct(*) AS {cut}")
     rows = documents.join(cuts, F.expr(f"source <=> {cut}.source_key.source"))
-    times = f"int({cut}.epochs) + IF({mix.key} < {cut}.cut_key OR ({mix.key} = {cut}.cut_key AND {cut}.cut_words > 0), 1, 0)"
+    in_last_epoch = f"{mix.key} < {cut}.cut_key OR ({mix.key} = {cut}.cut_key AND {cut}.cut_words > 0)"
+    times = f"int({cut}.epochs) + IF({in_last_epoch}, 1, 0)"
     rows = rows.withColumn("epoch", F.expr(f"explode(slice(sequence(0, {times}), 1, {times}))"))
     first_words = f"concat({literal(r'\A(?:\s*+\S++){')}, {cut}.cut_words, '}}+')"
     is_cut = f"epoch = {cut}.epochs AND {mix.key} = {cut}.cut_key"
@@ -81,11 +85,13 @@ def _sizes(documents: DataFrame, mix: Mix) -> DataFrame:
 def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Add each source's ``target``: its weight times a common level, but no more than its limit.
 
-    Sources fill up in the order of limit per weight. Assuming that just those before a source are full gives a lower bound
-    on the level, and the right assumption gives the level itself, which is therefore the greatest of these bounds.
+    Sources fill up in the order of limit per weight. Assuming that just those before a source are full gives a lower
+    bound on the level, and the right assumption gives the level itself, which is therefore the greatest of these
+    bounds.
     """
     sources = sources.selectExpr("*", f"{mix.max_epochs} * source_size AS most")
-    ordered = OrderedGroups.of(sources.selectExpr("*", "try_divide(most, weight) AS fills_at"), [], ["fills_at", "source_key"])
+    sources = sources.selectExpr("*", "try_divide(most, weight) AS fills_at")
+    ordered = OrderedGroups.of(sources, [], ["fills_at", "source_key"])
     rows = ordered.running_totals(full="IF(weight > 0, most, 0)", passed="weight").rows
     rows = with_overall(with_overall(rows, "words", "sum(source_size)"), "all_weight", "max(passed)")
     bound = f"try_divide({literal(float(mix.share))} * words - (full - most), all_weight - passed + weight)"
@@ -95,7 +101,7 @@ def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 def _cuts(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """For each source: its whole ``epochs``, and the ``cut_key`` at which the rest ends after ``cut_words`` words."""
-    given = aggregate(weights.selectExpr(_SOURCE, "weight").where("weight > 0"), ["source_key"], "sum(weight) AS weight")
+    given = aggregate(weights.where("weight > 0"), [_SOURCE], "sum(weight) AS weight")
     totals = aggregate(sizes, ["source_key"], "sum(size) AS source_size", "count(*) AS n_rows")
     sources = totals.join(given, "source_key", "left").withColumn("weight", F.expr("double(coalesce(weight, 0))"))
     budget, epoch_size = "bigint(round(target))", "greatest(source_size, 1)"
@@ -111,8 +117,9 @@ def _cuts(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 def _prefix_sums(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """For each key of each source, the ``size`` of its ``copies`` and the words ``before`` it in the source's order.
 
-    Keys are uniform, so equal ranges of them hold equally many rows. With as many ranges as the square root of a source's
-    rows, neither the sort within a range nor the sum over the ranges gives a task more than about that many rows.
+    Keys are uniform, so equal ranges of them hold equally many rows. With as many ranges as the square root of a
+    source's rows, neither the sort within a range nor the sum over the ranges gives a task more than about that many
+    rows.
     """
     key_range = "floor((key / 18446744073709551616D + 0.5D) * ceil(sqrt(n_rows))) AS key_range"
     ranged = sizes.join(sources.select("source_key", "n_rows"), "source_key").selectExpr("*", key_range)

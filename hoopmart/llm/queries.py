@@ -101,11 +101,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest is sequential, so here, unlike in formatting, the parts of a conversation meet in one row.
     """
+    listed_turns = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
     parts = parse_conversations(format_conversations(turns)).selectExpr(
         "conv_id",
         "size(turns) AS n_turns",
         "length(formatted) AS formatted_chars",
-        r"struct(part, array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS turns, loss_text) AS texts",
+        f"struct(part, {listed_turns} AS turns, loss_text) AS texts",
     )
     whole = aggregate(
         parts,

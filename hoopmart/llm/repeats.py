@@ -35,8 +35,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: i
     """Cut from each text all bytes covered by a string of ``min_bytes`` that also starts anywhere else in the input.
 
     Returns for each row ``doc_id``, ``n_bytes``, ``removed`` (the maximal removed runs as ``start`` and exclusive
-    ``end``, in UTF-8 bytes) and ``kept_bytes``, which is binary since a cut may fall inside a character. All occurrences
-    go, also overlapping ones in the same text. Matches never cross documents.
+    ``end``, in UTF-8 bytes) and ``kept_bytes``, which is binary since a cut may fall inside a character. All
+    occurrences go, also overlapping ones in the same text. Matches never cross documents.
 
     A null text is empty. Ids play no part, so they may be null or repeated, and repeated rows are copies of each other.
     Other columns are ignored, and no rows give no rows.
@@ -64,7 +64,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: i
             spans.append(_copied(windows, work.stage(aggregate(windows, _IDENTITY, "count(*) AS copies"))))
         runs = keep(_maximal_runs(union_all(spans)))
 
-    rows = texts.join(runs, list(ROW_KEY), "left").selectExpr("doc_id", "bytes", "coalesce(removed, array()) AS removed")
+    rows = texts.join(runs, list(ROW_KEY), "left")
+    rows = rows.selectExpr("doc_id", "bytes", "coalesce(removed, array()) AS removed")
     return rows.selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "removed", f"{_kept_bytes()} AS kept_bytes")
 
 
@@ -76,7 +77,7 @@ class _Cutter:
     anchor_bytes: int
 
     def cut(self, pieces: DataFrame) -> DataFrame:
-        """Place, ``anchor`` hash and ``digest`` of the fragments of ``bytes``, which begin at ``start`` in their text."""
+        """Place, ``anchor`` and ``digest`` of the fragments of ``bytes``, which begin at ``start`` in their text."""
         schema = f"{_PLACE_SCHEMA}, anchor bigint, digest bigint"
         return pieces.select(*ROW_KEY, "start", "bytes").mapInArrow(self.fragments, schema)
 
@@ -173,7 +174,7 @@ def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
-    """Each text's spans, united. With starts and ends sorted apart, a gap lies wherever an end precedes the next start."""
+    """Unite each text's spans. With starts and ends sorted apart, a gap lies where an end precedes the next start."""
     spans = aggregate(spans, ROW_KEY, "collect_set(struct(start, start + length AS end)) AS spans")
     edges = spans.selectExpr(*ROW_KEY, "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends")
     starts = "filter(starts, (at, i) -> i = 0 OR at > ends[i - 1])"

@@ -1,7 +1,7 @@
 """Labelled findings to train the secret scan with until a team has reviewed findings of its own.
 
-They are generated by rule from hashes of a counter, in the formats of common credentials and of what is mistaken for them.
-None of them is a real credential.
+They are generated by rule from hashes of a counter, in the formats of common credentials and of what is mistaken for
+them. None of them is a real credential.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ _SECRET_LEADS = (
     "Authorization: Bearer ", "client_secret=", "x-api-key: ", "the password is ", 'authToken: "',
 )
 _HARMLESS_LEADS = (
-    "commit ", "sha256: ", 'checksum = "', '"id": "', "request_id=", 'etag: "', "md5 ", 'revision = "', '"integrity": "',
+    "commit ", "sha256: ", 'checksum = "', '"id": "', "request_id=", 'etag: "', "md5 ",
+    'revision = "', '"integrity": "',
 )
 _NEUTRAL_LEADS = ("", "\n", "see ", "and ", "(", 'value = "', "result: ", 'colour = "', "item=")
 _SURROUNDINGS = (

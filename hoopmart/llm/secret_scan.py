@@ -1,8 +1,8 @@
 """Finding and redacting credentials, in Spark expressions only.
 
-Broad patterns propose candidates, among them checksums, identifiers and placeholders. A random forest, trained on labelled
-findings, then tells secrets from those false positives by the candidate's length, its transitions between kinds of
-characters, how much of it is dictionary words, the document's path, and the neighbouring words.
+Broad patterns propose candidates, among them checksums, identifiers and placeholders. A random forest, trained on
+labelled findings, then tells secrets from those false positives by the candidate's length, its transitions between
+kinds of characters, how much of it is dictionary words, the document's path, and the neighbouring words.
 """
 
 from __future__ import annotations
@@ -36,11 +36,13 @@ _CANDIDATE = "|".join(
 _PATTERN = literal(rf"(?<![A-Za-z])(?:{_CANDIDATE})")
 
 # Words that identifiers and placeholders are made of.
-_DICTIONARY = """access account admin api application auth build cache change class client code config connection content
-    controller create data default demo dummy enter env example factory fake file get handler here index input insert key
-    list local manager model module name none null object pass password path placeholder private project provider public
-    redacted release replace request resource response sample secret server service session set settings string test the
-    this todo token type update user value version word xxx your""".split()
+_DICTIONARY = """
+    access account admin api application auth build cache change class client code config connection content
+    controller create data default demo dummy enter env example factory fake file get handler here index input
+    insert key list local manager model module name none null object pass password path placeholder private project
+    provider public redacted release replace request resource response sample secret server service session set
+    settings string test the this todo token type update user value version word xxx your
+""".split()
 # Beginnings that issuers give their keys.
 _ISSUER_PREFIXES = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ"
 _SECRET_NAMES = r"secret|token|passw|pwd|api.?key|access.?key|private.key|credential|auth|bearer|://[^\s:/@]+:$"
@@ -82,8 +84,8 @@ FEATURES = {
 def train_secret_forest(findings: DataFrame, trees: int = 16, depth: int = 8, max_examples: int = 50_000) -> Forest:
     """Fit the forest to findings (``value``, ``before``, ``after``, ``path``) labelled by ``is_secret``.
 
-    It is fitted on at most ``max_examples`` distinct findings, chosen by a hash. Those without a value or a label are left
-    out, and other nulls are empty. If none is left, there is nothing to learn and ValueError is raised.
+    It is fitted on at most ``max_examples`` distinct findings, chosen by a hash. Those without a value or a label are
+    left out, and other nulls are empty. If none is left, there is nothing to learn and ValueError is raised.
     """
     context = ", ".join(f"coalesce({name}, '') AS {name}" for name in ("before", "after", "path"))
     usable = findings.where("value <> '' AND is_secret IS NOT NULL")
@@ -101,13 +103,13 @@ def redact_secrets(documents: DataFrame, forest: Forest, path: str = "source", t
     """The rows with every secret in their ``text`` replaced by ``REDACTED``, and ``n_candidates`` and ``n_secrets``.
 
     ``path`` is an expression for where the document comes from. ``n_chars``, if present, follows the text. A null text
-    stays null and has no candidates, and a null path is empty. Each row is treated by itself, so ids and repeated rows do
-    not matter. Columns with the two new names are replaced, and no rows give no rows.
+    stays null and has no candidates, and a null path is empty. Each row is treated by itself, so ids and repeated rows
+    do not matter. Columns with the two new names are replaced, and no rows give no rows.
     """
     scan = unused_name(documents, "scan")
-    counts = {"n_candidates": f"size({scan}.found)", "n_secrets": f"size(filter({scan}.found, {_is_secret(threshold)}))"}
+    counted = {"n_candidates": f"{scan}.found", "n_secrets": f"filter({scan}.found, {_is_secret(threshold)})"}
     rows = _redacted(documents, forest, path, threshold, scan)
-    return rows.withColumns({name: F.expr(f"bigint({sql})") for name, sql in counts.items()}).drop(scan)
+    return rows.withColumns({name: F.expr(f"bigint(size({sql}))") for name, sql in counted.items()}).drop(scan)
 
 
 def without_secrets(documents: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -148,5 +150,6 @@ def _scan(forest: Forest, path: str) -> str:
     probability = let("features", f"array({', '.join(FEATURES.values())})", forest.probability("features"))
     scored = f"struct(c.value, c.before, c.after, c.path, {probability} AS probability)"
     found = f"transform(transform(proposed, (one, i) -> {candidate}), c -> {scored})"
-    with_gaps = let("gaps", f"IF(size(proposed) > 0, split(text, {_PATTERN}), array())", f"struct({found} AS found, gaps AS gaps)")
+    gaps = f"IF(size(proposed) > 0, split(text, {_PATTERN}), array())"
+    with_gaps = let("gaps", gaps, f"struct({found} AS found, gaps AS gaps)")
     return let("proposed", f"regexp_extract_all(coalesce(text, ''), {_PATTERN}, 0)", with_gaps)

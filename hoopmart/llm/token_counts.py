@@ -2,8 +2,8 @@
 
 A huge text is cut into chunks that are encoded in different tasks. Near its cut ends a chunk's tokens may differ from
 those of the whole text. So two neighbours are spliced at a token boundary that both have within their overlap, and that
-is provably stable: no text on one side of it can change the tokens on the other. If some overlap holds no such boundary,
-the text is cut again with wider overlaps, until at worst it is a single chunk.
+is provably stable: no text on one side of it can change the tokens on the other. If some overlap holds no such
+boundary, the text is cut again with wider overlaps, until at worst it is a single chunk.
 """
 
 from __future__ import annotations
@@ -32,12 +32,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def count_tokens(documents: DataFrame, tokenizer: str, chunk_bytes: int = 32_768, overlap_bytes: int = 256) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer: str, chunk_bytes: int = 32_768, overlap_bytes: int = 256
+) -> DataFrame:
     """For each row of (``doc_id``, ``text``): ``doc_id``, ``n_bytes``, ``n_tokens`` and the ``n_chunks`` spliced.
 
-    ``tokenizer`` is the path of a SentencePiece ``.model`` or a ``.json`` file for the library ``tokenizers``. It is read
-    here and sent to the executors. The count equals the length of the library's encoding of the whole text, without
-    added special tokens, truncation or padding.
+    ``tokenizer`` is the path of a SentencePiece ``.model`` or a ``.json`` file for the library ``tokenizers``. It is
+    read here and sent to the executors. The count equals the length of the library's encoding of the whole text,
+    without added special tokens, truncation or padding.
 
     A null text is empty. Ids play no part, so they may be null or repeated. Other columns are ignored, and no rows give
     no rows.
@@ -78,11 +80,12 @@ def _count_whole(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
             counts = _encoder(vocabulary).counts([value.decode(errors="replace") for value in values])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": list(map(len, values)), "n_tokens": counts})
 
-    return texts.mapInArrow(count_whole, "doc_id bigint, n_bytes bigint, n_tokens bigint").selectExpr("*", "1L AS n_chunks")
+    counted = texts.mapInArrow(count_whole, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    return counted.selectExpr("*", "1L AS n_chunks")
 
 
 def _encode_chunks(texts: DataFrame, vocabulary: Broadcast, step: int, overlap: int) -> DataFrame:
-    """Each chunk's ``total`` of tokens, and for both overlaps the tokens before each stable boundary, by byte offset."""
+    """Each chunk's ``total`` of tokens, and in both overlaps the tokens before each stable boundary by its byte."""
 
     def encode_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "bytes"):
@@ -96,7 +99,8 @@ def _encode_chunks(texts: DataFrame, vocabulary: Broadcast, step: int, overlap:
             yield pa.record_batch({**{name: batch[name] for name in batch.schema.names[:-1]}, **found})
 
     starts = f"sequence(0L, greatest(length(whole) - {overlap + 1}L, 0), {step}L)"
-    pieces = let("whole", "bytes", f"transform({starts}, at -> substring(whole, int(at + 1), {min(step + overlap, 2**31 - 1)}))")
+    piece = f"substring(whole, int(at + 1), int(least({step + overlap}L, length(whole))))"
+    pieces = let("whole", "bytes", f"transform({starts}, at -> {piece})")
     chunks = texts.selectExpr("text_id", "doc_id", "bigint(length(bytes)) AS n_bytes", "bytes")
     chunks = chunks.selectExpr("text_id", "doc_id", "n_bytes", f"posexplode({pieces}) AS (number, bytes)")
     schema = """text_id bigint, doc_id bigint, n_bytes bigint, number int,

@@ -1,7 +1,7 @@
 """Toxicity scores from a lexicon that tolerates misspellings and from the context of each hit.
 
-Every word of a text runs through the lexicon's Levenshtein automaton. A hit's context then scales its weight: a quoted or
-reported insult counts little, and one aimed at the reader counts more. A logistic model turns the total weight, the
+Every word of a text runs through the lexicon's Levenshtein automaton. A hit's context then scales its weight: a quoted
+or reported insult counts little, and one aimed at the reader counts more. A logistic model turns the total weight, the
 weight of the worst window of words and the text's length into a score. ``toxicity_training`` learns lexicon and model.
 """
 

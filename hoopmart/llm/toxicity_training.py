@@ -36,8 +36,8 @@ def train_toxicity(
     """Fit a model to the texts of ``documents`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id, and learns at most
-    ``max_terms`` terms and as many harmless look-alikes, besides the ``given_terms``. Rows with a null id, label or text
-    teach nothing. Of repeated labels the highest counts, and of several texts under one id the greatest. Without
+    ``max_terms`` terms and as many harmless look-alikes, besides the ``given_terms``. Rows with a null id, label or
+    text teach nothing. Of repeated labels the highest counts, and of several texts under one id the greatest. Without
     examples the model has the given terms and the default coefficients.
     """
     with Workspace(documents.sparkSession) as work:
@@ -62,14 +62,15 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _learn_terms(words: DataFrame, toxic_share: float, limit: int, work: Workspace) -> list[Term]:
     """The words and stems that best explain the toxic examples.
 
-    Rare words of a toxic text, above all of a much copied one, look toxic too. So each toxic document votes for only its
-    few most telling terms, and those that nobody needs are left out.
+    Rare words of a toxic text, above all of a much copied one, look toxic too. So each toxic document votes for only
+    its few most telling terms, and those that nobody needs are left out.
     """
     stems = (f"transform(filter(words, w -> length(w) > {n}), w -> left(w, {n}) || '*')" for n in _STEM_LENGTHS)
     uses = words.selectExpr("doc_id", "toxic", f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS term")
     counts = aggregate(uses, ["term"], "double(sum(toxic)) AS toxic", "double(count(*)) AS total")
     z, square = literal(_DEVIATIONS), literal(_DEVIATIONS**2)
-    lower_end = f"(toxic + {square} / 2 - {z} * sqrt(toxic * (total - toxic) / total + {square} / 4)) / (total + {square})"
+    margin = f"{z} * sqrt(toxic * (total - toxic) / total + {square} / 4)"
+    lower_end = f"(toxic + {square} / 2 - {margin}) / (total + {square})"
     telling = work.stage(
         counts.where(f"toxic >= {_MIN_TOXIC_DOCUMENTS} AND length(term) <= {_MAX_TERM_LETTERS}")
         .where(f"toxic / total >= {literal((1 + toxic_share) / 2)}")
@@ -105,7 +106,7 @@ def _with_look_alikes(terms: list[Term], words: DataFrame, limit: int) -> tuple[
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, pull: float = 1.0) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, pulled towards the default coefficients so that few examples suffice."""
+    """Logistic regression by damped Newton steps, pulled towards the defaults so that few examples suffice."""
     prior = np.array(DEFAULT_COEFFICIENTS)
     coefficients = prior.copy()
     for _ in range(100):
