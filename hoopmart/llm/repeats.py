@@ -25,7 +25,9 @@ from hoopmart.llm.corpus import ROW_KEY, Workspace, keep, row_key
 from hoopmart.operators.frames import aggregate, join_per_key, union_all
 
 # Anchors with few fragments share a collection of about this many, which keeps its arrays in the processor's cache.
-_COLLECTION_FRAGMENTS = 256
+_COLLECTION_FRAGMENTS = 384
+# In a run of one byte every window is a fragment, which this many windows at a time still leave room for.
+_WINDOWS_AT_ONCE = 1 << 16
 _PLACE = (*ROW_KEY, "start", "length")
 _PLACE_SCHEMA = "row_id bigint, row_variant int, start int, length int"
 _IDENTITY = ["anchor", "digest"]
@@ -48,9 +50,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: i
         raise ValueError("min_bytes must be at least 20")
     texts = documents.selectExpr("doc_id", *row_key(), "CAST(coalesce(text, '') AS binary) AS bytes")
     long_texts = texts.where(f"length(bytes) >= {min_bytes}")
+    cutter = _Cutter(min_bytes, anchor_bytes=min_bytes // 2)
     with Workspace(documents.sparkSession) as work:
         with Workspace(documents.sparkSession) as first_pass:
-            cutter = _Cutter(min_bytes, anchor_bytes=2 * min_bytes // 5)
             fragments = first_pass.stage(cutter.cut(long_texts.selectExpr("*", "0 AS start")))
             shared = aggregate(fragments, ["anchor"], "count(*) AS holders").where("holders > 1")
             fragments = work.stage(join_per_key(fragments, shared, "anchor", "left_semi"))
@@ -58,7 +60,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: i
         distinct = work.stage(aggregate(fragments, _IDENTITY, "count(*) AS copies", *one_place))
         contested, largest = work.stage_measured(_with_bytes(_contested(distinct), long_texts), rivals="max(rivals)")
 
-        spans = [_copied(fragments, distinct), _indexed(contested.where(f"rivals <= {max_collection}"), min_bytes)]
+        spans = [_copied(fragments, distinct), _indexed(contested.where(f"rivals <= {max_collection}"), cutter)]
         if (largest["rivals"] or 0) > max_collection:
             windows = work.stage(_Cutter(min_bytes, min_bytes).cut(contested.where(f"rivals > {max_collection}")))
             spans.append(_copied(windows, work.stage(aggregate(windows, _IDENTITY, "count(*) AS copies"))))
@@ -76,17 +78,21 @@ class _Cutter:
     window_bytes: int
     anchor_bytes: int
 
+    @property
+    def choices(self) -> int:
+        """The number of places in a window at which its anchor can start."""
+        return self.window_bytes - self.anchor_bytes + 1
+
     def cut(self, pieces: DataFrame) -> DataFrame:
         """Place, ``anchor`` and ``digest`` of the fragments of ``bytes``, which begin at ``start`` in their text."""
         schema = f"{_PLACE_SCHEMA}, anchor bigint, digest bigint"
         return pieces.select(*ROW_KEY, "start", "bytes").mapInArrow(self.fragments, schema)
 
     def fragments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = 2 * arrays.SLICE_BYTES
         for batch in arrays.small_batches(batches, "bytes"):
             data, offsets = arrays.joined_bytes(batch["bytes"])
-            for low in range(0, offsets[-1] - self.window_bytes, step):
-                part = data[low : min(low + step + self.window_bytes, offsets[-1]) + 7]
+            for low in range(0, offsets[-1] - self.window_bytes, _WINDOWS_AT_ONCE):
+                part = data[low : min(low + _WINDOWS_AT_ONCE + self.window_bytes, offsets[-1]) + 7]
                 row, starts, lengths, anchors = self._fragments_of(part, offsets - low)
                 digests = arrays.span_hashes(part, starts, lengths, seed=1)
                 in_text = starts + low - offsets[row] + batch["start"].to_numpy()[row]
@@ -97,19 +103,26 @@ class _Cutter:
 
     def _fragments_of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Row, start, length and anchor hash of the fragments in a buffer that ends in eight bytes of padding."""
-        choices = self.window_bytes - self.anchor_bytes + 1
         windows = len(data) - 7 - self.window_bytes
         first = np.clip(offsets[:-1], 0, windows)
         row, place = arrays.expand(np.clip(offsets[1:] - self.window_bytes, first, windows) - first)
         positions = first[row] + place
-        chosen = _minimizers(data, choices)[positions]
+        chosen = _minimizers(data, self.choices)[positions]
         heads = arrays.run_starts(chosen)
-        anchors = arrays.span_hashes(data, chosen[heads], np.full(len(heads), self.anchor_bytes))
-        # In periodic text each window picks another place with the same content, which needs no fragment of its own.
-        distinct = arrays.run_starts(anchors, row[heads], positions[heads] // choices)
-        heads = heads[distinct]
         lengths = np.diff(heads, append=len(positions)) + self.window_bytes - 1
-        return row[heads], positions[heads], lengths, anchors[distinct]
+        anchors = arrays.span_hashes(data, chosen[heads], np.full(len(heads), self.anchor_bytes))
+        return row[heads], positions[heads], lengths, anchors
+
+    def shortened(self, fragments: pa.RecordBatch) -> tuple[list[bytes], int]:
+        """The fragments with their anchor replaced by its hash, and the length that a window then has.
+
+        Every window holds the whole anchor, so the same windows match, at the same offsets, in far fewer steps.
+        """
+        data, offsets = arrays.joined_bytes(fragments["bytes"])
+        leads = _minimizers(data, self.choices)[offsets[:-1]] - offsets[:-1]
+        parts = zip(fragments["bytes"].to_pylist(), leads.tolist(), fragments["anchor"].to_numpy())
+        strings = [whole[:lead] + anchor.tobytes() + whole[lead + self.anchor_bytes :] for whole, lead, anchor in parts]
+        return strings, self.window_bytes - self.anchor_bytes + 8
 
 
 def _minimizers(data: np.ndarray, choices: int) -> np.ndarray:
@@ -145,15 +158,16 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     return once.join(wanted, list(ROW_KEY)).selectExpr(*ROW_KEY, f"inline({pieces})")
 
 
-def _indexed(fragments: DataFrame, min_bytes: int) -> DataFrame:
+def _indexed(fragments: DataFrame, cutter: _Cutter) -> DataFrame:
     """The places that the index of each collection finds repeated."""
 
     def repeated_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches):
-            row, offset = CollectionIndex.build(collection["bytes"].to_pylist()).repeated_starts(min_bytes)
+            strings, window = cutter.shortened(collection)
+            row, offset = CollectionIndex.build(strings).repeated_starts(window)
             heads = arrays.run_starts(row, offset - np.arange(len(offset)))
             starts = collection["start"].to_numpy()[row[heads]] + offset[heads]
-            lengths = np.diff(heads, append=len(row)) + min_bytes - 1
+            lengths = np.diff(heads, append=len(row)) + cutter.window_bytes - 1
             yield pa.record_batch(_places(collection, row[heads], starts, lengths), list(_PLACE))
 
     by_anchor = fragments.select("anchor", *ROW_KEY, "start", "bytes").repartition("anchor")
