@@ -15,13 +15,12 @@ from hoopmart.llm.corpus import Workspace
 from hoopmart.llm.lexicon import LexiconAutomaton, Term
 from hoopmart.llm.toxicity import DEFAULT_COEFFICIENTS, ToxicityModel, evidence
 from hoopmart.operators.frames import aggregate
-from hoopmart.operators.ranking import top_k
 
-_WORDS = f"array_distinct(regexp_extract_all(lower(text), {literal(r'[\p{L}\p{N}]+')}, 0))"
-_STEM_LENGTHS = (4, 5, 6, 7)
+_WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{N}]+')}, 0)"
+# The terms that a word is evidence for: itself, and its stems of four to seven letters, marked by a star.
+_STEMS = ", ".join(f"left(word, {letters}) || '*'" for letters in range(4, 8))
+_FORMS = f"slice(array(word, {_STEMS}), 1, greatest(length(word) - 3, 1))"
 _MAX_TERM_LETTERS = 40
-_MIN_TOXIC_DOCUMENTS = 3
-_VOTES_PER_DOCUMENT = 3
 # A term's weight is the lower end of the Wilson interval, this many deviations wide, of its share of toxic documents.
 _DEVIATIONS = 2.5
 
@@ -41,9 +40,10 @@ def train_toxicity(
     examples the model has the given terms and the default coefficients.
     """
     with Workspace(documents.sparkSession) as work:
-        examples, sizes = work.stage_measured(_examples(documents, labels, max_examples), toxic_share="avg(toxic)")
+        sample = _examples(documents, labels, max_examples)
+        examples, toxic = work.stage_measured(sample, number="count_if(toxic = 1)", share="coalesce(avg(toxic), 0)")
         words = work.stage(examples.selectExpr("doc_id", "toxic", f"{_WORDS} AS words"))
-        learned = _learn_terms(words, sizes["toxic_share"] or 0.0, max_terms, work)
+        learned = _learn_terms(words, toxic["number"], toxic["share"], max_terms)
         model = ToxicityModel(_with_look_alikes([*given_terms, *learned], words, max_terms))
         features = evidence(documents.sparkSession, model)["features"]
         rows = examples.select("doc_id", "toxic", features.alias("features")).toArrow().sort_by("doc_id")
@@ -59,30 +59,25 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return aggregate(texts, ["doc_id", "toxic"], "max(text) AS text")
 
 
-def _learn_terms(words: DataFrame, toxic_share: float, limit: int, work: Workspace) -> list[Term]:
-    """The words and stems that best explain the toxic examples.
+def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float, limit: int) -> list[Term]:
+    """The words and stems that mostly toxic examples use.
 
-    Rare words of a toxic text, above all of a much copied one, look toxic too. So each toxic document votes for only
-    its few most telling terms, and those that nobody needs are left out.
+    All rare words of a much copied toxic text would look toxic. So a term gets credit for no more toxic documents than
+    there are different words before it. Coincidences grow more common with more examples, and so does the least count.
     """
-    stems = (f"transform(filter(words, w -> length(w) > {n}), w -> left(w, {n}) || '*')" for n in _STEM_LENGTHS)
-    uses = words.selectExpr("doc_id", "toxic", f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS term")
-    counts = aggregate(uses, ["term"], "double(sum(toxic)) AS toxic", "double(count(*)) AS total")
+    in_clean = f"array_distinct(flatten(transform(array_distinct(words), word -> {_FORMS})))"
+    clean = words.where("toxic = 0").selectExpr(f"explode({in_clean}) AS term").groupBy("term").count()
+    uses = words.where("toxic = 1").selectExpr("doc_id", "words", "posexplode(words) AS (place, word)")
+    uses = uses.selectExpr("doc_id", "coalesce(get(words, place - 1), '') AS previous", f"explode({_FORMS}) AS term")
+    toxic = aggregate(uses, ["term"], "double(least(count(DISTINCT doc_id), count(DISTINCT previous))) AS toxic")
+    toxic = toxic.where(f"toxic >= {max(3, toxic_examples.bit_length() - 6)} AND length(term) <= {_MAX_TERM_LETTERS}")
+    counts = toxic.join(clean, "term", "left").selectExpr("term", "toxic", "toxic + coalesce(count, 0) AS total")
+
     z, square = literal(_DEVIATIONS), literal(_DEVIATIONS**2)
     margin = f"{z} * sqrt(toxic * (total - toxic) / total + {square} / 4)"
-    lower_end = f"(toxic + {square} / 2 - {margin}) / (total + {square})"
-    telling = work.stage(
-        counts.where(f"toxic >= {_MIN_TOXIC_DOCUMENTS} AND length(term) <= {_MAX_TERM_LETTERS}")
-        .where(f"toxic / total >= {literal((1 + toxic_share) / 2)}")
-        .selectExpr("term", f"{lower_end} AS weight")
-    )
-    ballots = uses.where("toxic = 1").join(telling, "term")
-    # A whole word goes before stems that tell no more than it does, and a longer stem before a shorter one.
-    order = ["weight DESC", "endswith(term, '*')", "length(term) DESC", "term"]
-    best_forms = top_k(ballots, ["doc_id", f"left(term, {_STEM_LENGTHS[0]})"], order, 1, "form")
-    votes = top_k(best_forms, ["doc_id"], order, _VOTES_PER_DOCUMENT, "vote")
-    elected = aggregate(votes, ["term", "weight"], "sum(1D / vote / vote) AS support").where("support >= 1")
-    rows = elected.orderBy(F.desc("weight"), "term").limit(limit).collect()
+    telling = counts.where(f"toxic / total >= {literal((1 + toxic_share) / 2)}")
+    weighted = telling.selectExpr("term", f"(toxic + {square} / 2 - {margin}) / (total + {square}) AS weight")
+    rows = weighted.orderBy(F.desc("weight"), "term").limit(limit).collect()
     return [Term(row.term.removesuffix("*"), row.weight, is_stem=row.term.endswith("*")) for row in rows]
 
 
@@ -95,7 +90,7 @@ def _with_look_alikes(terms: list[Term], words: DataFrame, limit: int) -> tuple[
     def nearest_term(candidates: pa.Array) -> pa.Array:
         return pa.array(np.ascontiguousarray(LexiconAutomaton(terms).match_words(candidates.to_pylist())["term"]))
 
-    uses = words.selectExpr("toxic", "explode(words) AS word")
+    uses = words.selectExpr("toxic", "explode(array_distinct(words)) AS word")
     innocent = aggregate(uses, ["word"], "avg(toxic) AS share", "count(*) AS total").where("share < 0.5")
     matched = innocent.withColumn("term", F.arrow_udf(nearest_term, "int").asNondeterministic()("word"))
     found = matched.where("term >= 0").orderBy(F.desc("total"), "word").limit(limit).collect()
