@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.league import side_key
-from hoopmart.operators.cliques import CliqueGraph
+from hoopmart.operators.cliques import CliqueGraph, distinct_cliques
 from hoopmart.operators.frames import aggregate, join_per_key, left_join_all
 from hoopmart.operators.graphs import connected_components, nearest_sources
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID
-from hoopmart.storage.staging import stage
+from hoopmart.storage.staging import Staging, stage
 
 DAMPING = 0.85
 PAGE_RANK_ITERATIONS = 20
@@ -34,18 +34,21 @@ def separation(facts: DataFrame) -> DataFrame:
     teams = aggregate(facts, [TEAM_ID], "count(*) AS facts")
     busiest = teams.selectExpr(f"min_by({TEAM_ID}, struct(-facts, {TEAM_ID}))").scalar()
     sources = _lineups(facts.where(F.col(TEAM_ID) == busiest)).selectExpr("node").distinct()
-    reached = _players(facts).join(nearest_sources(_lineups(facts), sources), "node", "left")
-    return reached.selectExpr(f"node AS {PERSON_ID}", "hops", "source AS nearest_source_id")
+    with Staging(facts.sparkSession) as staging:
+        nearest = nearest_sources(distinct_cliques(_lineups(facts), staging), sources, staging)
+        reached = _players(facts).join(nearest, "node", "left")
+        return stage(reached.selectExpr(f"node AS {PERSON_ID}", "hops", "source AS nearest_source_id"))
 
 
 def page_rank(facts: DataFrame) -> DataFrame:
     """Each player's number of distinct teammates and PageRank, with links weighted by games played together."""
-    players, network = _players(facts), CliqueGraph(_lineups(facts))
-    scores, unlinked_score = network.page_rank(max(players.count(), 1), DAMPING, PAGE_RANK_ITERATIONS)
-    ranked = left_join_all(players, ["node"], network.neighbour_counts(), scores)
-    return ranked.fillna({"neighbours": 0, "score": unlinked_score}).selectExpr(
-        f"node AS {PERSON_ID}", "neighbours AS teammates", "score"
-    )
+    with Staging(facts.sparkSession) as staging:
+        players, size = staging.stage_measured(_players(facts), players="greatest(count(*), 1)")
+        network = CliqueGraph(_lineups(facts), staging)
+        scores, unlinked_score = network.page_rank(size["players"], DAMPING, PAGE_RANK_ITERATIONS)
+        ranked = left_join_all(players, ["node"], network.neighbour_counts(), scores)
+        ranked = ranked.fillna({"neighbours": 0, "score": unlinked_score})
+        return stage(ranked.selectExpr(f"node AS {PERSON_ID}", "neighbours AS teammates", "score"))
 
 
 def _players(facts: DataFrame) -> DataFrame:

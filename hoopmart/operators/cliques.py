@@ -1,7 +1,6 @@
 """PageRank and neighbour counts in a graph that is given as cliques: two nodes are linked once per shared clique.
 
-Links are listed only for cliques of at most ``MAX_LISTED_CLIQUE`` nodes, which bounds the rows that a membership can
-turn into. Larger cliques, the *crowds*, are handled exactly and without listing their members' pairs.
+The links are never listed. Every staged table has at most two rows per membership, however large a clique is.
 """
 
 from __future__ import annotations
@@ -11,104 +10,81 @@ from pyspark.sql import DataFrame
 from hoopmart.functions.text import literal
 from hoopmart.operators.frames import aggregate, join_per_key, union_all
 from hoopmart.operators.graphs import iterate
+from hoopmart.operators.ordered import number_rows
 from hoopmart.storage.staging import Staging
 
-MAX_LISTED_CLIQUE = 64
 
-_LINKS_PER_TASK = 250_000
+def distinct_cliques(memberships: DataFrame, staging: Staging) -> DataFrame:
+    """Distinct rows of ``clique`` and ``node``, staged, with each set of two or more members just once.
+
+    Each row also has its clique's ``size``, and as ``weight`` how many cliques have exactly these members.
+    """
+    memberships = staging.stage(memberships)
+    fingerprint = "struct(bit_xor(xxhash64(1, node)) AS high, bit_xor(xxhash64(2, node)) AS low) AS fingerprint"
+    cliques = aggregate(memberships, ["clique"], fingerprint, "count(*) AS size").where("size > 1")
+    distinct = aggregate(cliques, ["fingerprint", "size"], "min(clique) AS clique", "count(*) AS weight")
+    return staging.stage(memberships.join(distinct.drop("fingerprint"), "clique"))
 
 
 class CliqueGraph:
     """Built from distinct rows of ``clique`` and ``node``. Results cover the nodes that have a neighbour."""
 
-    def __init__(self, memberships: DataFrame):
-        self._staging = Staging(memberships.sparkSession)
-        sizes = aggregate(memberships, ["clique"], "count(*) AS size").where("size > 1")
-        members, found = self._staging.stage_measured(
-            join_per_key(memberships, sizes, "clique"), crowded=f"count_if(size > {MAX_LISTED_CLIQUE})"
-        )
-        self._strengths, linked = self._staging.stage_measured(
-            aggregate(members, ["node"], "sum(size - 1) AS strength"), nodes="count(*)"
+    def __init__(self, memberships: DataFrame, staging: Staging):
+        self._staging = staging
+        self._members = distinct_cliques(memberships, staging)
+        self._nodes, linked = staging.stage_measured(
+            aggregate(
+                self._members,
+                ["node"],
+                "sum(weight * (size - 1)) AS strength",
+                "sum(weight) AS memberships",
+                "max(struct(size, clique)) AS home",
+            ),
+            nodes="count(*)",
         )
         self._linked_nodes = linked["nodes"]
-        self._crowds = members.where(f"size > {MAX_LISTED_CLIQUE}") if found["crowded"] else None
-        self._links, listed = self._staging.stage_measured(
-            self._list_links(members.where(f"size <= {MAX_LISTED_CLIQUE}")), links="count(*)"
-        )
-        self._link_tasks = 1 + listed["links"] // _LINKS_PER_TASK
 
     def neighbour_counts(self) -> DataFrame:
-        """Each ``node`` with its number of distinct ``neighbours``."""
-        if self._crowds is None:
-            return aggregate(self._links, ["node"], "count(*) AS neighbours")
-        circles, touching = self._circles()
-        sizes = aggregate(circles, ["circle AS other_circle"], "count(*) AS size")
-        in_crowds = aggregate(touching.join(sizes, "other_circle"), ["circle"], "sum(size) - 1 AS neighbours")
-        counted_twice = (
-            self._links.join(circles, "node")
-            .join(circles.selectExpr("node AS neighbour", "circle AS other_circle"), "neighbour")
-            .join(touching, ["circle", "other_circle"])
+        """Each ``node`` with its number of distinct ``neighbours``.
+
+        A node's largest clique, its home, counts by its size alone, so one huge clique costs no more than its members.
+        Its other cliques are united as bitmaps of 64 nodes a word, which are dense since nodes are numbered by home.
+        """
+        nodes = self._nodes.selectExpr("node", "home.clique AS home", "home.size - 1 AS neighbours")
+        numbered = number_rows(nodes.drop("neighbours"), "number", ["home", "node"], staging=self._staging)
+        members = self._staging.stage(self._members.join(numbered, "node").selectExpr("clique", *numbered.columns))
+        bits = "bit_or(shiftleft(1L, int(number % 64))) AS bits"
+        bitmaps = self._staging.stage(aggregate(members, ["clique", "number DIV 64 AS word"], bits))
+        away = members.where("clique <> home").join(bitmaps, "clique")
+        met = aggregate(away, ["node", "home", "word"], "bit_or(bits) AS bits")
+        at_home = bitmaps.selectExpr("clique AS home", "word", "bits AS home_bits")
+        strangers = met.join(at_home, ["home", "word"], "left").selectExpr(
+            "node", "bit_count(bits & ~coalesce(home_bits, 0)) AS neighbours"
         )
-        counts = [
-            circles.join(self._staging.stage(in_crowds), "circle"),
-            self._links.selectExpr("node", "1L AS neighbours"),
-            counted_twice.selectExpr("node", "-1L AS neighbours"),
-        ]
-        return aggregate(union_all(counts), ["node"], "sum(neighbours) AS neighbours")
+        return aggregate(union_all([nodes, strangers]), ["node"], "sum(neighbours) AS neighbours")
 
     def page_rank(self, nodes: int, damping: float, iterations: int) -> tuple[DataFrame, float]:
         """The weighted PageRank ``score`` of each linked ``node``, and the score of all others among the ``nodes``.
 
+        Every member pays one share into its clique's pool and receives the whole pool. A private pool with a negative
+        weight takes its own shares out again, so that a step reads the scores only once.
+
         Unlinked nodes all have one score and pass it on evenly, so it follows from the counts alone. It is also what
         every linked node gets besides its neighbours' shares.
         """
         floors = [1 / nodes]
         for _ in range(iterations):
             floors.append((1 - damping + damping * (nodes - self._linked_nodes) * floors[-1]) / nodes)
-
-        # Cached in the order of the join, the links are neither shuffled nor sorted again by the iterations.
-        links = self._links.repartition(self._link_tasks, "node").sortWithinPartitions("node").persist()
-
-        def step(scores: DataFrame, iteration: int) -> DataFrame:
-            passed = links.join(scores, "node").selectExpr("neighbour AS node", "score * fraction AS passed")
-            if self._crowds is not None:
-                passed = passed.union(self._passed_in_crowds(scores))
-            score = f"{literal(floors[iteration + 1])} + {literal(damping)} * sum(passed) AS score"
-            return aggregate(passed, ["node"], score)
-
-        start = self._strengths.selectExpr("node", f"{literal(floors[0])} AS score")
-        try:
-            scores = iterate(start, step, iterations, stage_every=10 if self._crowds is None else 1)
-            return self._staging.stage(scores), floors[-1]
-        finally:
-            links.unpersist()
-
-    def _list_links(self, members: DataFrame) -> DataFrame:
-        """Each link with the ``fraction`` of its node's strength that it has. Equal cliques are expanded only once."""
-        cliques = aggregate(members, ["clique"], "sort_array(collect_list(node)) AS nodes")
-        pairs = (
-            aggregate(cliques, ["nodes"], "count(*) AS weight")
-            .selectExpr("explode(nodes) AS node", "nodes", "weight")
-            .selectExpr("node", "explode(array_remove(nodes, node)) AS neighbour", "weight")
+        shared = self._members.join(self._nodes, "node").selectExpr(
+            "node", "concat('clique ', clique) AS pool", "weight", "strength"
         )
-        links = aggregate(pairs, ["node", "neighbour"], "sum(weight) AS weight").join(self._strengths, "node")
-        return links.selectExpr("node", "neighbour", "weight / strength AS fraction")
+        private = self._nodes.selectExpr("node", "concat('node ', node) AS pool", "-memberships AS weight", "strength")
+        stakes = self._staging.stage(shared.unionByName(private))
 
-    def _passed_in_crowds(self, scores: DataFrame) -> DataFrame:
-        """Each member of a crowd pays one share into its pool and receives the pool less that share."""
-        per_link = scores.join(self._strengths, "node").selectExpr("node", "score / strength AS share")
-        shares = self._crowds.join(per_link, "node")
-        pools = self._staging.stage(aggregate(shares, ["clique"], "sum(share) AS pool"))
-        return shares.join(pools, "clique").selectExpr("node", "pool - share AS passed")
-
-    def _circles(self) -> tuple[DataFrame, DataFrame]:
-        """Each crowd member's ``circle``, and which circles share a crowd.
+        def step(scores: DataFrame, iteration: int) -> DataFrame:
+            pools = aggregate(join_per_key(stakes, scores, "node"), ["pool"], "sum(score / strength) AS paid")
+            score = f"{literal(floors[iteration + 1])} + {literal(damping)} * sum(weight * paid) AS score"
+            return aggregate(join_per_key(stakes, pools, "pool"), ["node"], score)
 
-        A circle is all nodes with the same set of crowds, told by a 128-bit fingerprint of the set. They have the same
-        neighbours there, so a crowd costs by its number of circles and not by its number of members.
-        """
-        fingerprint = "struct(bit_xor(xxhash64(1, clique)) AS high, bit_xor(xxhash64(2, clique)) AS low) AS circle"
-        circles = self._staging.stage(aggregate(self._crowds, ["node"], fingerprint))
-        present = self._crowds.join(circles, "node").selectExpr("clique", "circle").distinct()
-        others = present.withColumnRenamed("circle", "other_circle")
-        return circles, self._staging.stage(present.join(others, "clique").drop("clique").distinct())
+        start = self._nodes.selectExpr("node", f"{literal(floors[0])} AS score")
+        return iterate(start, step, iterations, stage_every=4, staging=self._staging), floors[-1]

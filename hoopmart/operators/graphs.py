@@ -13,9 +13,15 @@ from hoopmart.storage.staging import Staging
 _MAX_HOPS = 4
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int, stage_every: int) -> DataFrame:
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame, int], DataFrame],
+    times: int,
+    stage_every: int,
+    staging: Staging | None = None,
+) -> DataFrame:
     """Apply ``step(state, iteration)`` so many times. If a step reads its state twice, stage every one."""
-    staging = Staging(state.sparkSession)
+    staging = staging or Staging(state.sparkSession)
     for iteration in range(times):
         if iteration and iteration % stage_every == 0:
             state = staging.stage(state)
@@ -23,19 +29,26 @@ def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times
     return state
 
 
-def connected_components(edges: DataFrame, staging: Staging | None = None) -> DataFrame:
+def connected_components(
+    edges: DataFrame, staging: Staging | None = None, finish: Callable[[DataFrame, int], DataFrame | None] | None = None
+) -> DataFrame:
     """For each ``node`` on an edge (``src``, ``dst``), a ``label`` that exactly the nodes of its component share.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby node with the lowest
     hash. Each step shrinks the graph by a constant factor on average, however long its paths are. As the graph gets
     smaller and cheaper, "nearby" reaches further, which saves steps. The result reads tables in ``staging``.
+
+    ``finish`` is offered the remaining edges and their number before each step, and ends the loop by labelling them.
     """
     staging = staging or Staging(edges.sparkSession)
     merges = []
     for step in count():
         pairs = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
         edges, size = staging.stage_measured(pairs, edges="count(*)")
+        labels = finish and finish(edges, size["edges"])
         if not size["edges"]:
+            labels = edges.selectExpr("src AS node", "dst AS label")
+        if labels is not None:
             break
         merged = staging.stage(_lowest_nearby(edges, seed=step, hops=min(2**step, _MAX_HOPS)))
         merges.append(merged)
@@ -45,7 +58,6 @@ def connected_components(edges: DataFrame, staging: Staging | None = None) -> Da
             .selectExpr("src_label AS src", "dst_label AS dst")
         )
 
-    labels = edges.selectExpr("src AS node", "dst AS label")
     for merged in reversed(merges):
         later = labels.selectExpr("node AS label", "label AS later_label")
         labels = merged.join(later, "label", "left").selectExpr("node", "coalesce(later_label, label) AS label")
@@ -62,13 +74,12 @@ def _lowest_nearby(edges: DataFrame, seed: int, hops: int) -> DataFrame:
     return labels
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame, staging: Staging) -> DataFrame:
     """``hops`` to the nearest source, and the smallest such ``source``, for every ``node`` that can reach one.
 
     Nodes are neighbours if they are members of one ``clique``. The breadth-first search steps from nodes to cliques and
-    on to their members, so it never lists the pairs within a clique.
+    on to their members, so it never lists the pairs within a clique. Each step reads the memberships, so stage them.
     """
-    staging = Staging(memberships.sparkSession)
     frontier = sources.selectExpr("node", "0 AS hops", "node AS source")
     levels = []
     for hops in count(1):
@@ -76,9 +87,10 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         levels.append(frontier)
         if not size["nodes"]:
             break
-        cliques = aggregate(memberships.join(frontier, "node"), ["clique"], "min(source) AS source")
-        members = join_per_key(memberships, cliques, "clique")
+        # A clique of the frontier that has been visited before has a member in the level before it.
+        recent = memberships.join(union_all(levels[-2:]), "node")
+        cliques = aggregate(recent, ["clique"], "min(source) AS source", "min(hops) AS entered")
+        members = join_per_key(memberships, cliques.where(f"entered = {hops - 1}"), "clique")
         reached = aggregate(members, ["node"], f"{hops} AS hops", "min(source) AS source")
-        # A neighbour of the frontier that has been seen before lies in one of the last two levels.
-        frontier = reached.join(union_all(levels[-2:]), "node", "left_anti")
+        frontier = reached.join(frontier, "node", "left_anti")
     return union_all(levels)

@@ -30,9 +30,7 @@ def nearest_neighbours(points: DataFrame, size: int, k: int) -> DataFrame:
     Distances are exact. With no more points than fit one block, so are the neighbours.
     """
     blocks = max(1, math.ceil(size / BLOCK_POINTS))
-    placed = points.mapInPandas(
-        _curve_placer(CURVES if blocks > 1 else 1), "id bigint, vector array<double>, curve int, place binary"
-    )
+    placed = points.mapInPandas(_curve_placer(CURVES), "id bigint, vector array<double>, curve int, place binary")
     numbered = number_rows(stage(placed), "number", ["place", "id"], ["curve"])
     block = f"curve * {blocks}L + (number - 1) * {blocks} div {max(size, 1)} AS block"
     tasks = max(points.sparkSession.sparkContext.defaultParallelism, CURVES * blocks // _BLOCKS_PER_TASK)

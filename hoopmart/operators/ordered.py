@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from hoopmart.operators.frames import aggregate, derive
-from hoopmart.storage.staging import stage
+from hoopmart.storage.staging import Staging
 
 # The most rows of one group that a window may see, unless blocks of this size would number more than MAX_BLOCKS.
 MAX_WINDOW_ROWS = 250_000
@@ -33,7 +33,9 @@ class OrderedGroups:
     is_split: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], staging: Staging | None = None
+    ) -> OrderedGroups:
         """Measure the groups now and split them if needed. With no ``group`` columns all rows form one group."""
         sizes = aggregate(rows, group, "count(*) AS size")
         largest, total = sizes.selectExpr("coalesce(max(size), 0)", "sum(size)").first()
@@ -41,7 +43,8 @@ class OrderedGroups:
             return cls(rows.selectExpr("*", f"0 AS {_BLOCK}"), tuple(group), tuple(order), is_split=False)
         ranges = rows.repartitionByRange(min(math.ceil(total / MAX_WINDOW_ROWS), MAX_BLOCKS), *group, *order)
         # Range bounds come from a sample, so they are fixed by staging before anything reads the blocks twice.
-        blocks = stage(ranges.selectExpr("*", f"spark_partition_id() AS {_BLOCK}"))
+        staging = staging or Staging(rows.sparkSession)
+        blocks = staging.stage(ranges.selectExpr("*", f"spark_partition_id() AS {_BLOCK}"))
         return cls(blocks, tuple(group), tuple(order), is_split=True)
 
     @property
@@ -89,6 +92,8 @@ class OrderedGroups:
         return derive(blocks.selectExpr("*", block).join(carried, "block_key"), **columns).drop(*carried.columns)
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[str], group: Sequence[str] = (), staging: Staging | None = None
+) -> DataFrame:
     """Number each group's rows from 1 without gaps. The rows are read more than once, so stage expensive ones."""
-    return OrderedGroups.of(rows, group, order).running_totals(**{name: "1"}).rows
+    return OrderedGroups.of(rows, group, order, staging).running_totals(**{name: "1"}).rows

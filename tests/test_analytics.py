@@ -7,10 +7,12 @@ from itertools import accumulate, permutations
 import pytest
 
 from hoopmart.analytics import overviews, teammates
+from hoopmart.operators.cliques import CliqueGraph
 from hoopmart.operators.ordered import OrderedGroups
 from hoopmart.queries import analytics
 from hoopmart.reports.games import in_season
 from hoopmart.sources.dataset import Dataset
+from hoopmart.storage.staging import Staging
 from tests.builders import fact, rows, star, tuples
 from tests.comparison import assert_matches_statement
 
@@ -94,9 +96,24 @@ def test_separation(spark, network):
     assert rows(teammates.separation(star(spark, network).facts)) == expected
 
 
-@pytest.mark.parametrize("largest_listed", [64, 4])
-def test_page_rank(spark, network, monkeypatch, largest_listed):
-    monkeypatch.setattr("hoopmart.operators.cliques.MAX_LISTED_CLIQUE", largest_listed)
+def test_large_overlapping_lineups_need_no_table_of_pairs(spark):
+    staged_rows = []
+
+    class CountingStaging(Staging):
+        def stage_measured(self, table, **measures):
+            staged, measured = super().stage_measured(table, size="count(*)", **measures)
+            staged_rows.append(measured["size"])
+            return staged, measured
+
+    members = [(clique, node) for node in range(1, 1001) for clique in range(10) if node >> clique & 1]
+    graph = CliqueGraph(tuples(spark, members, clique="int", node="bigint"), CountingStaging(spark))
+    expected = [(node, sum(1 for other in range(1, 1001) if node & other) - 1) for node in range(1, 1001)]
+    assert rows(graph.neighbour_counts()) == expected
+    assert sum(rows(graph.page_rank(1000, 0.85, 2)[0], "score")) == pytest.approx(1)
+    assert max(staged_rows) <= 2 * len(members)
+
+
+def test_page_rank(spark, network):
     weights = link_weights(network)
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(20):
