@@ -1,12 +1,10 @@
-"""What the operators share on the Spark side: row identity, staging and groups of linked ids."""
+"""What the operators share on the Spark side: tables, row identity and staging."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.operators.frames import aggregate, join_per_key
-from hoopmart.operators.graphs import connected_components
 from hoopmart.storage.staging import Staging
 
 ROW_KEY = ("row_id", "row_variant")
@@ -67,12 +65,5 @@ def keep(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).stage(rows)
 
 
-def smallest_reachable(links: DataFrame, work: Workspace) -> DataFrame:
-    """For each ``node`` on a link (``src``, ``dst``), the smallest node that it can reach, as ``component``."""
-    labels = work.stage(connected_components(links, work))
-    smallest = aggregate(labels, ["label"], "min(node) AS component")
-    return join_per_key(labels, smallest, "label").select("node", "component")
-
-
 def _key_values(id_column: str, text: str) -> tuple[str, str]:
     return f"coalesce({id_column}, xxhash64({text}))", f"hash({text})"

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.text import literal
+from hoopmart.llm.components import component_labels, united
 from hoopmart.llm.corpus import Workspace, keep
 from hoopmart.operators.frames import aggregate, join_per_key
-from hoopmart.operators.graphs import connected_components
 from hoopmart.operators.ordered import number_rows
 
 # Axes are fitted up to this many dimensions, which bounds the matrix that is collected and broadcast by 32 MB.
@@ -61,7 +61,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, block_r
         nodes = work.stage(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
         found = work.stage(_compare(nodes, threshold, block_rows, work))
         links = aggregate(found, ["node"], "sum(links) AS links")
-        labels = connected_components(found.selectExpr("node AS src", "root AS dst"), work)
+        labels = component_labels(found.selectExpr("node AS src", "root AS dst"), work)
         placed = nodes.join(labels.withColumnRenamed("label", "root"), "node", "left").join(links, "node", "left")
         placed = work.stage(placed.withColumn("root", F.coalesce("root", "node")))
         smallest = aggregate(placed, ["root"], "min(first_id) AS component_id")
@@ -179,16 +179,6 @@ def _compare_blocks(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.T
                 one, other = rotated.links(rows, columns, threshold)
                 np.add.at(links, one, copies[other])
                 np.add.at(links, other, copies[one])
-                roots = _united(roots, one, other)
+                roots = united(roots, one, other)
     is_linked = links > 0
     return pa.table({"node": nodes[is_linked], "links": links[is_linked], "root": nodes[roots[is_linked]]})
-
-
-def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The roots after joining these pairs: hook higher roots under lower ones and shorten the paths."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = one[apart], other[apart]
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-        while (roots != (shorter := roots[roots])).any():
-            roots = shorter
-    return roots

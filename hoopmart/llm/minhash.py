@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.llm import arrays
-from hoopmart.llm.corpus import Workspace, keep, smallest_reachable, unused_name
+from hoopmart.llm.components import smallest_reachable
+from hoopmart.llm.corpus import Workspace, keep, unused_name
 from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ranking import top_k
 

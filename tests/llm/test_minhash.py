@@ -28,7 +28,8 @@ def edited(words: list[str], edits: int, rng: random.Random) -> list[str]:
     return [f"x{rng.random()}" if at in changed else word for at, word in enumerate(words)]
 
 
-def test_components_equal_those_of_all_pairs(spark):
+def test_components_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("hoopmart.llm.components.MAX_FINAL_LINKS", 50)
     rng, base, chain, passage = random.Random(1), prose(1, 120), prose(2, 500), prose(3, 100)
     texts = [
         *(edited(base, rng.randint(0, 5), rng) for _ in range(120)),
