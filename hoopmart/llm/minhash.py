@@ -5,14 +5,15 @@ table. 196 tables of four minhashes thus need 56 minhashes instead of 784. All l
 
 No bucket's pairs are listed. Equal sets are collapsed first. Then each member of a bucket is compared with the bucket's
 most typical member only, which joins groups of near copies in linear time. What is left are pairs that share a bucket
-but not yet a component. An exact bound on their overlap rules out nearly all of them, such as documents that merely
-share a passage, before the rest are compared.
+but not yet a component. These are looked up by their rarest shingles, where an exact bound on their overlap rules out
+nearly all of them, such as documents that merely share a passage, before the rest are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,11 @@ from hoopmart.llm import arrays
 from hoopmart.llm.components import smallest_reachable
 from hoopmart.llm.corpus import Workspace, keep, unused_name
 from hoopmart.operators.frames import aggregate, join_per_key
-from hoopmart.operators.ranking import top_k
+from hoopmart.operators.ranking import row_number, top_k
 
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _SKETCHES = "doc_id bigint, fingerprint bigint, size bigint, halves array<bigint>"
-_SETS = "doc_id bigint, fingerprint bigint, shingles array<bigint>"
+_SETS = f"{_SKETCHES}, shingles array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,8 @@ class MinHash:
         distinct = arrays.run_starts(text, shingles)
         return shingles[distinct], np.bincount(text[distinct], minlength=len(counts))
 
-    def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each row's set size, a fingerprint of the set, and its left and right half keys."""
+    def sketch(self, batches: Iterable[pa.RecordBatch], with_sets: bool = False) -> Iterator[pa.RecordBatch]:
+        """Each row's set size, a fingerprint of the set, its left and right half keys, and if wanted the set."""
         halves = 2 * self.halves_per_side
         permutations = arrays.odd_constants(halves * self.hashes_per_half, seed=1).reshape(halves, -1)
         for batch in arrays.small_batches(batches):
@@ -76,14 +77,10 @@ class MinHash:
             for minimum in minima:
                 keys = arrays.scramble(keys + minimum)
             key_lists = arrays.lists(keys.ravel().view(np.int64), np.full(len(sizes), halves))
-            columns = [batch["doc_id"], _fingerprints(shingles, sizes), sizes, key_lists]
-            yield pa.record_batch(columns, ["doc_id", "fingerprint", "size", "halves"])
-
-    def list_sets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            shingles, sizes = self.shingle_sets(batch["text"])
-            columns = [batch["doc_id"], _fingerprints(shingles, sizes), arrays.lists(shingles.view(np.int64), sizes)]
-            yield pa.record_batch(columns, ["doc_id", "fingerprint", "shingles"])
+            columns = {"fingerprint": _fingerprints(shingles, sizes), "size": sizes, "halves": key_lists}
+            if with_sets:
+                columns["shingles"] = arrays.lists(shingles.view(np.int64), sizes)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
 
 def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -102,11 +99,11 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
         distinct, copy_links = _collapse_copies(sketches.where("doc_id IS NOT NULL AND size > 0"), work)
         members = work.stage(_with_shared_halves(distinct, method))
         wanted = texts.join(members, "doc_id", "left_semi").distinct()
-        sets = work.stage(wanted.mapInArrow(method.list_sets, _SETS))
+        sets = work.stage(wanted.mapInArrow(partial(method.sketch, with_sets=True), _SETS))
 
         links = copy_links.unionByName(_confirmed(_pairs_with_pivots(members, method), sets, method))
         components = work.stage(smallest_reachable(links, work))
-        late_links = _confirmed(_remaining_pairs(members, sets, components, method, work), sets, method)
+        late_links = _confirmed(_remaining_pairs(sets, components, method, work), sets, method)
         components = _merged(components, late_links, work).withColumnRenamed("node", "doc_id")
 
         rows = sketches.join(components, "doc_id", "left")
@@ -175,54 +172,54 @@ def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _remaining_pairs(
-    members: DataFrame, sets: DataFrame, components: DataFrame, method: MinHash, work: Workspace
-) -> DataFrame:
-    """All pairs that share a table, lie in different components and could reach the threshold."""
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    reaching = work.stage(placed.join(_reach(sets, placed, method), ["doc_id", "fingerprint"]))
-
-    # Two documents share a table if they have a left half and a right half in common.
-    entries = reaching.selectExpr("doc_id", "component", "size", "reach", "rights", "explode(lefts) AS half")
-    parts = aggregate(entries, ["half", "component"], "count(*) AS members", "min(size) AS smallest")
-    halves = aggregate(
+def _remaining_pairs(sets: DataFrame, components: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
+    """All pairs of members that lie in different components and could reach the threshold."""
+    entries = work.stage(_rarest_shingles(sets, components, method))
+    parts = aggregate(entries, ["shingle", "component"], "count(*) AS members", "min(size) AS smallest")
+    holders = aggregate(
         parts,
-        ["half"],
+        ["shingle"],
         "count(*) AS parts",
         "min(smallest) AS smallest",
         "max(struct(members, component)).component AS largest_part",
     )
-    hopeful = work.stage(join_per_key(entries, halves.where("parts > 1"), "half").where("reach >= smallest"))
+    hopeful = work.stage(join_per_key(entries, holders.where("parts > 1"), "shingle").where("reach >= smallest"))
     # The largest component stays on one side of the join, so its members never meet each other.
-    may_link = """a.half = b.half AND (b.component = b.largest_part OR a.component < b.component)
-        AND a.size <= b.reach AND b.size <= a.reach AND arrays_overlap(a.rights, b.rights)"""
+    may_link = """a.shingle = b.shingle AND (b.component = b.largest_part OR a.component < b.component)
+        AND a.size <= b.reach AND b.size <= a.reach"""
     pairs = hopeful.where("component <> largest_part").alias("a").join(hopeful.alias("b"), F.expr(may_link))
     ends = ["a.doc_id AS src", "b.doc_id AS dst", "a.component AS src_component", "b.component AS dst_component"]
     return pairs.selectExpr(*ends).distinct()
 
 
-def _reach(sets: DataFrame, placed: DataFrame, method: MinHash) -> DataFrame:
-    """The size of the largest set in another component that a document could be linked with, if there can be any.
+def _rarest_shingles(sets: DataFrame, components: DataFrame, method: MinHash) -> DataFrame:
+    """The shingles that could be the rarest one that a document shares with a link in another component.
 
-    Its overlap with such a set is at most the number of its shingles that occur in other components at all.
+    Their overlap would then be at most that shingle and the commoner ones, which limits the size of the other set to
+    ``reach``. Shingles that only one component has are shared with no such link.
     """
-    key = ["doc_id", "fingerprint"]
-    shingles = sets.join(placed, key).selectExpr(*key, "size", "component", "explode(shingles) AS shingle")
-    spread = aggregate(shingles, ["shingle"], "min(component) < max(component) AS is_shared").where("is_shared")
-    shared = aggregate(join_per_key(shingles, spread, "shingle", "left_semi"), [*key, "size"], "count(*) AS overlap")
-    return shared.where(f"100 * overlap >= {method.percent} * size").selectExpr(
-        *key, f"{100 + method.percent} * overlap DIV {method.percent} - size AS reach"
+    placed = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    shingles = placed.selectExpr(
+        "doc_id", "fingerprint", "size", "coalesce(component, doc_id) AS component", "explode(shingles) AS shingle"
     )
+    counts = aggregate(shingles, ["shingle"], "count(*) AS holders", "min(component) < max(component) AS is_shared")
+    overlap = f"bigint({row_number(['doc_id', 'fingerprint'], ['holders DESC', 'shingle'])}) AS overlap"
+    ranked = join_per_key(shingles, counts.where("is_shared"), "shingle").selectExpr("*", overlap)
+    reach = f"{100 + method.percent} * overlap DIV {method.percent} - size AS reach"
+    enough = ranked.where(f"100 * overlap >= {method.percent} * size")
+    return enough.selectExpr("doc_id", "component", "size", "shingle", reach)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The pairs (``src``, ``dst``) whose full sets reach the threshold."""
-    both = pairs.join(sets.selectExpr("doc_id AS src", "shingles AS one"), "src").join(
-        sets.selectExpr("doc_id AS dst", "shingles AS other"), "dst"
-    )
-    common, total = "bigint(size(array_intersect(one, other)))", "(bigint(size(one)) + size(other))"
-    return both.where(f"{100 + method.percent} * {common} >= {method.percent} * {total}").select(*pairs.columns)
+    """The pairs (``src``, ``dst``) that share a table and whose full sets reach the threshold."""
+    both = pairs
+    for end, name in (("src", "one"), ("dst", "other")):
+        both = both.join(sets.selectExpr(f"doc_id AS {end}", f"struct(size, halves, shingles) AS {name}"), end)
+    for first in (1, 1 + method.halves_per_side):
+        both = both.where(f"arrays_overlap(slice(one.halves, {first}, {method.halves_per_side}), other.halves)")
+    common = "bigint(size(array_intersect(one.shingles, other.shingles)))"
+    is_similar = f"{100 + method.percent} * {common} >= {method.percent} * (one.size + other.size)"
+    return both.where(is_similar).select(*pairs.columns)
 
 
 def _merged(components: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
