@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from hoopmart.functions.text import let, literal
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'complaint')"
 )
+# The last member of the envelope around a parsed text. Its name is random, so no text can close the envelope itself.
+_CLOSED = f"closed_{uuid4().hex}"
 _WRITE_NULLS = "'ignoreNullFields', 'false'"
 
 # Numbers that may change their spelling on the way through a double: with an exponent, a long fraction, a trailing
@@ -24,10 +28,10 @@ def whole_json(text: str, value_type: str) -> str:
     whose last member is only reached after a complete value, and where the parser complained, a second, untyped parse
     tells a wrong type from broken syntax.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    envelope_type = f"items array<{value_type}>, closed boolean, complaint string"
+    envelope = f"""concat('{{"items":[', {text}, '],"{_CLOSED}":true}}')"""
+    envelope_type = f"items array<{value_type}>, {_CLOSED} boolean, complaint string"
     well_formed = f"parsed.complaint IS NULL OR try_parse_json({envelope}) IS NOT NULL"
-    value = f"IF(parsed.closed AND size(parsed.items) = 1 AND ({well_formed}), get(parsed.items, 0), NULL)"
+    value = f"IF(parsed.{_CLOSED} AND size(parsed.items) = 1 AND ({well_formed}), get(parsed.items, 0), NULL)"
     return let("parsed", f"from_json({envelope}, '{envelope_type}', {_STRICT})", value)
 
 

@@ -183,6 +183,9 @@ def _transposed(sources: list[str]) -> str:
         "ELSE transform(line.keys, key -> field[key]) END)"
     )
     keys = "array_distinct(map_keys(game.gameId))"
-    row_key = f"IF({matches('key', '0|[1-9][0-9]*')}, try_cast(key AS int), NULL) AS row_key"
+    # Of keys that differ only in leading zeros, the shortest counts.
+    is_shorter = "length(other) < length(key) AND other <> '' AND lpad(other, length(key), '0') = key"
+    is_hidden = f"key LIKE '0_%' AND exists({keys}, other -> {is_shorter})"
+    row_key = f"IF({matches('key', '[0-9]+')} AND NOT ({is_hidden}), try_cast(key AS int), NULL) AS row_key"
     rows = f"transform({keys}, (key, index) -> struct({row_key}, transform(columns, cells -> cells[index]) AS cells))"
     return let("columns", let("line", f"struct({keys} AS keys, {plain} AS plain)", columns), rows)

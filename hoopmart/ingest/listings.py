@@ -37,10 +37,11 @@ def listing_rows(files: DataFrame) -> DataFrame:
 
     A filter on the slice reaches the file names, so the files of other slices are not parsed.
     """
+    at_once = whole_json("body", "array<variant>")
     elements = (
         _listing_files(files)
         .where(f"file_form = {literal(ROW_FORM)}")
-        .selectExpr("file_id", *SLICE, f"posexplode({whole_json('body', 'array<variant>')}) AS (row_pos, element)")
+        .selectExpr("file_id", *SLICE, f"posexplode(coalesce({at_once}, {_one_by_one('body')})) AS (row_pos, element)")
     )
     return (
         evaluate_once(elements, "listed", f"try_cast(element AS {_ROW_TYPE})")
@@ -65,7 +66,8 @@ def expected_games(files: DataFrame) -> DataFrame:
     texts = preferred.selectExpr(
         "folder", *SLICE, "file_form", rf"explode(IF({by_line}, split(body, r'\n'), array(body))) AS text"
     )
-    of_rows = f"IF({by_line}, NULL, try_cast(listing AS array<struct<GAME_ID: string>>).GAME_ID)"
+    as_rows = "try_cast({} AS array<struct<GAME_ID: string>>).GAME_ID".format
+    of_rows = f"IF({by_line}, NULL, IF(listing IS NULL, {as_rows(_one_by_one('text'))}, {as_rows('listing')}))"
     of_columns = "map_values(try_variant_get(listing, '$.GAME_ID', 'map<string, string>'))"
     return (
         evaluate_once(texts, "listing", whole_json("text", "variant"))
@@ -75,6 +77,13 @@ def expected_games(files: DataFrame) -> DataFrame:
     )
 
 
+def _one_by_one(text: str) -> str:
+    """The objects of a JSON array as variants, for the rare array in which some object repeats a member name."""
+    members = struct_type({name.upper(): "variant" for name in LISTING_COLUMNS})
+    element = f"IF(startswith(written, '{{'), to_variant_object(from_json(written, '{members}')), NULL)"
+    return f"transform({whole_json(text, 'array<string>')}, written -> {element})"
+
+
 def _listing_files(files: DataFrame) -> DataFrame:
     return files.where(f"file_name RLIKE {_FILE_NAME}").selectExpr(
         "*",

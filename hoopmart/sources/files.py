@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.operators.frames import aggregate
-from hoopmart.operators.ordered import OrderedGroups, number_rows
+from hoopmart.operators.ordered import OrderedGroups
 from hoopmart.storage.staging import stage
 from hoopmart.tables import CONFERENCES
 
@@ -32,14 +33,22 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_season_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty ``games_*`` files anywhere below a path, with ``file_id`` counting from 1 by file path."""
+    """The ``games_*`` files anywhere below a path, with ``file_id`` counting from 1 by file path.
+
+    A scan skips empty files, which matter here, so the names come from its listing and the bodies are joined to them.
+    """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="games_*")
-    numbered = number_rows(files.selectExpr("_metadata.file_path AS path", "value AS body"), "file_id", ["path"])
-    return numbered.selectExpr(
+    uris = pa.array(sorted(files.inputFiles()), pa.string())
+    names = spark.createDataFrame(pa.table({"file_id": pa.array(range(1, len(uris) + 1), pa.int64()), "uri": uris}))
+    # The two write an empty authority differently, as in file:/a and file:///a.
+    as_path = "regexp_replace({}, '^([^/]+:)///', '$1/') AS path".format
+    bodies = files.selectExpr(as_path("_metadata.file_path"), "value AS body")
+    listed = names.selectExpr("file_id", as_path("uri")).join(bodies, "path", "left")
+    return listed.selectExpr(
         "file_id",
         "regexp_extract(path, '(.*)/', 1) AS folder",
         "substring_index(path, '/', -1) AS file_name",
-        "body",
+        "coalesce(body, '') AS body",
     )
 
 

@@ -210,3 +210,27 @@ def test_season_files_are_found_in_any_subfolder(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a listing")
     found = listings.listing_rows(files.read_season_files(spark, str(tmp_path)))
     assert rows(found, "file_id", "season_type", "game_id") == [(1, "PlayIn", GAME), (2, "PlayIn", OTHER_GAME)]
+
+
+def test_an_empty_listing_file_still_hides_the_other_forms(spark, tmp_path):
+    folder = tmp_path / "season lists"
+    folder.mkdir()
+    (folder / "games_2024-25_PlayIn.json").touch()
+    for kind in ("PlayIn", "Playoffs"):
+        (folder / f"games_2024-25_{kind}.jsonl").write_text(json.dumps({"GAME_ID": {"0": kind}}))
+    assert rows(listings.expected_games(files.read_season_files(spark, str(tmp_path))), "game_id") == ["Playoffs"]
+
+
+def test_a_repeated_member_name_costs_a_listing_no_rows(spark):
+    body = '[{"GAME_ID": "a", "TEAM_ID": "7"}, 5, {"GAME_ID": "x", "GAME_ID": "b", "TEAM_ID": 8, "MATCHUP": null}]'
+    given = season_files(spark, listing(body))
+    found = rows(listings.listing_rows(given), "row_pos", "game_id", "team_id", "matchup")
+    assert found == [(0, "a", 7, None), (2, "b", 8, None)]
+    assert rows(listings.expected_games(given), "game_id") == ["a", "b"]
+
+
+def test_of_row_keys_with_one_number_the_shortest_counts(spark):
+    keys = ["001", "01", "00", "2", "02", "000000000003"]
+    body = json.dumps({"gameId": dict.fromkeys(keys, GAME), "comment": {key: key for key in keys}})
+    found = rows(box_scores.flatten(lines(spark, body)), "row_key", "player_status_comment")
+    assert found == [(0, "00"), (1, "01"), (2, "2"), (3, "000000000003")]
