@@ -33,7 +33,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     if not args.warehouse:
         raise options.UsageError("give --warehouse or --dry-run")
     warehouse = Warehouse(spark, args.warehouse)
-    show_report(batch.load(options.raw_input(spark, args), warehouse, args.layout, args.limit, args.defer))
+    show_report(batch.load(options.raw_input(spark, args), warehouse, args.layout, args.limit))
     show(warehouse.holdings(args.layout))
 
 
@@ -41,7 +41,7 @@ def recurring_batch(spark: SparkSession, args: Namespace) -> None:
     """Load raw box scores, then rebuild the summaries."""
     raw = None if args.skip_load else options.raw_input(spark, args)
     warehouse = Warehouse(spark, args.warehouse)
-    show_report(batch.recurring_batch(raw, warehouse, args.layout, not args.skip_summaries, args.defer))
+    show_report(batch.recurring_batch(raw, warehouse, args.layout, not args.skip_summaries))
 
 
 def refresh_summaries(spark: SparkSession, args: Namespace) -> None:
@@ -101,11 +101,7 @@ def _download_inputs(spark: SparkSession, args: Namespace) -> tuple:
     return *(read(spark, args) for read in readers), TableStore(spark, args.output)
 
 
-_LOADING = {
-    **options.RAW_INPUT,
-    **options.LAYOUT,
-    "--defer": switch("write only the loaded rows and let readers merge them; for small loads into a large warehouse"),
-}
+_LOADING = {**options.RAW_INPUT, **options.LAYOUT}
 _DOWNLOADS = {**options.LINES, **options.LISTINGS, **options.FAILED, **options.OUTPUT}
 
 COMMANDS = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,29 +18,43 @@ from hoopmart.queries import analytics, downloads, events, ingest, live, loads,
 from hoopmart.reports import alumni, playoffs, seasons, teams
 from hoopmart.warehouse import ALL_LAYOUTS, STAR, Warehouse
 
+
+@dataclass(frozen=True)
+class Report:
+    """A report, the order in which its rows are printed, and whether it also takes the conferences."""
+
+    compute: Callable[..., DataFrame]
+    order: str
+    needs_conferences: bool = False
+
+
+_LATEST_FIRST = "season_label DESC"
+
 REPORTS = {
-    "teams": teams.teams_overview,
-    "other-teams": teams.other_teams,
-    "team": teams.team_detail,
-    "team-seasons": teams.team_season_rosters,
-    "seasons": seasons.seasons_overview,
-    "standings": seasons.season_standings,
-    "leaders": seasons.season_leaders,
-    "missing-seasons": seasons.missing_season_games,
-    "playoff-series": playoffs.playoff_series,
-    "playoff-winners": playoffs.playoff_winner,
-    "alumni-scorers": alumni.team_top_scorers,
-    "head-to-head": matchups.head_to_head,
-    "ratings": matchups.strength_ratings,
-    "form": careers.rolling_form,
-    "stints": careers.team_stints,
-    "calendar": overviews.calendar_position_rollup,
-    "orphans": keys.orphans,
-}
-CONFERENCE_REPORTS = {
-    "season": seasons.season_detail,
-    "conference-standings": seasons.conference_standings,
-    "playoff-bracket": playoffs.playoff_bracket,
+    "teams": Report(teams.teams_overview, "name, source_team_id"),
+    "other-teams": Report(teams.other_teams, "name, source_team_id"),
+    "team": Report(teams.team_detail, "full_name, source_team_id"),
+    "team-seasons": Report(teams.team_season_rosters, f"source_team_id, {_LATEST_FIRST}"),
+    "seasons": Report(seasons.seasons_overview, _LATEST_FIRST),
+    "season": Report(seasons.season_detail, _LATEST_FIRST, needs_conferences=True),
+    "standings": Report(seasons.season_standings, f"{_LATEST_FIRST}, standing"),
+    "conference-standings": Report(
+        seasons.conference_standings, f"{_LATEST_FIRST}, conference, conference_rank", needs_conferences=True
+    ),
+    "leaders": Report(seasons.season_leaders, f"{_LATEST_FIRST}, category, leader_rank"),
+    "missing-seasons": Report(seasons.missing_season_games, "game_date DESC, source_game_id DESC"),
+    "playoff-series": Report(playoffs.playoff_series, f"{_LATEST_FIRST}, parsed_round, latest_game_date, series_key"),
+    "playoff-winners": Report(playoffs.playoff_winner, _LATEST_FIRST),
+    "playoff-bracket": Report(
+        playoffs.playoff_bracket, f"{_LATEST_FIRST}, side, column_num, slot", needs_conferences=True
+    ),
+    "alumni-scorers": Report(alumni.team_top_scorers, "source_team_id, scorer_rank"),
+    "head-to-head": Report(matchups.head_to_head, f"{_LATEST_FIRST}, game_type, source_team_id, opponent_team_id"),
+    "ratings": Report(matchups.strength_ratings, f"{_LATEST_FIRST}, rating DESC, source_team_id"),
+    "form": Report(careers.rolling_form, "source_person_id, game_number"),
+    "stints": Report(careers.team_stints, "source_person_id, stint_num"),
+    "calendar": Report(overviews.calendar_position_rollup, "year_num, quarter_num, position_group"),
+    "orphans": Report(keys.orphans, "check_name, missing_value"),
 }
 
 
@@ -57,11 +72,12 @@ def report(spark: SparkSession, args: Namespace) -> None:
     if args.team is not None and args.name != "team":
         raise options.UsageError("--team goes with the report 'team'")
     star = Warehouse(spark, args.warehouse).view(args.layout).of_season(args.season)
-    if args.name in CONFERENCE_REPORTS:
-        rows = CONFERENCE_REPORTS[args.name](star, options.conferences(spark, args))
+    chosen = REPORTS[args.name]
+    if chosen.needs_conferences:
+        rows = chosen.compute(star, options.conferences(spark, args))
     else:
-        rows = REPORTS[args.name](star) if args.team is None else teams.team_detail(star, args.team)
-    show(rows, args.save)
+        rows = chosen.compute(star) if args.team is None else teams.team_detail(star, args.team)
+    show(rows if args.save else spark.sql(f"SELECT * FROM {{rows}} ORDER BY {chosen.order}", rows=rows), args.save)
 
 
 def verify(spark: SparkSession, args: Namespace) -> int:
@@ -80,7 +96,7 @@ COMMANDS = (
     Command(
         report,
         {
-            "name": {"choices": [*REPORTS, *CONFERENCE_REPORTS]},
+            "name": {"choices": list(REPORTS)},
             **options.WAREHOUSE,
             "--layout": {"choices": ALL_LAYOUTS, "default": STAR},
             "--team": {"type": int, "help": "only the team with this id"},

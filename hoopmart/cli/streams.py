@@ -59,7 +59,7 @@ def stream_files(spark: SparkSession, args: Namespace) -> None:
 
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
-    """Find the games that are newer than the warehouse, then log, publish and load their box scores."""
+    """Find the games that the warehouse lacks, then log, publish and load their box scores."""
     scan = Scan(
         args.mode, args.start_year, args.end_year, args.lookback_years, (*args.season_types,), args.max_new_games
     )
@@ -69,7 +69,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
         return
     topic = open_topic(spark, args.topic or warehouse.root / "nightly_events")
     feed = RawInput(options.lines(spark, args), options.season_files(spark, args))
-    show_report(run_nightly(feed, warehouse, topic, scan, args.source_layout).counts)
+    show(run_nightly(feed, warehouse, topic, scan, args.source_layout, args.run_id).report())
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
@@ -77,6 +77,13 @@ def live(spark: SparkSession, args: Namespace) -> None:
     show(_live_job(spark, args).run().result(), args.save)
 
 
+def dashboard_payload(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changelog topics into the dashboard, and print all that it shows as one JSON object."""
+    topic = open_topic(spark, args.topic, CHANGELOG)
+    job = dashboard.Dashboard(options.conferences(spark, args), topic, args.output, _pace(args))
+    show(job.result() if args.no_read else job.run().result())
+
+
 def _live_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job == "dashboard-state":
         return dashboard.DashboardState(open_topic(spark, args.topic, CHANGELOG), args.output, _pace(args))
@@ -95,13 +102,14 @@ def _producer(spark: SparkSession, args: Namespace) -> Producer:
 
 
 def _pace(args: Namespace) -> Pace:
-    return Pace(args.batch_size, args.flush_interval, drain=not args.follow)
+    return Pace(args.batch_size, args.flush_interval, drain=not args.follow, batch_bytes=args.batch_bytes)
 
 
-_TOPIC = {"--topic": {"required": True, "help": "kafka://host:port/name, or a folder"}}
-_BATCH_SIZE = {"--batch-size": {"type": at_least(1), "help": "most messages per batch; by default all that wait"}}
+_TOPIC = {"--topic": {"required": True, "help": "kafka://host:port/name, a folder, or kept:<folder> after dedupe"}}
+_BATCH_SIZE = {"--batch-size": {"type": at_least(1), "help": "most messages that a consumer writes at once"}}
 _PACE = {
     **_BATCH_SIZE,
+    "--batch-bytes": {"type": at_least(1), "help": "most bytes to read at once; by default 64 MB for each core"},
     "--follow": switch("keep running when the topic is drained"),
     "--flush-interval": {"type": at_least(0, float), "default": Pace.flush_interval, "help": "seconds between batches"},
 }
@@ -127,14 +135,25 @@ COMMANDS = (
             **options.TYPES,
             "--topic": {"help": "kafka://host:port/name, or a folder; by default one in the warehouse"},
             "--source-layout": {"choices": ALL_LAYOUTS, "default": STAR, "help": "the layout that tells what is new"},
-            "--mode": {"choices": MODES, "default": Scan.mode},
-            "--start-year": {"type": int, "default": Scan.start_year},
-            "--end-year": {"type": int, "default": Scan.end_year},
+            "--mode": {"choices": MODES, "default": Scan.mode, "help": "catch-up also finds late games"},
+            "--run-id": {"help": "names this run in its events and report"},
+            "--start-year": {"type": int, "help": "the first season to scan; open by default"},
+            "--end-year": {"type": int, "help": "the last season to scan; open by default"},
             "--lookback-years": {"type": at_least(0), "default": Scan.lookback_years},
             "--max-new-games": {"type": at_least(0)},
             "--dry-run": switch("only tell what would be fetched"),
         },
     ),
+    Command(
+        dashboard_payload,
+        {
+            **_TOPIC,
+            **options.OUTPUT,
+            **_PACE,
+            **options.CONFERENCES,
+            "--no-read": switch("print the current payload without reading the topics"),
+        },
+    ),
     Command(
         live,
         {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from hoopmart.functions import league
 from hoopmart.functions.dates import strict_date
 from hoopmart.functions.json_text import ascii_json
-from hoopmart.functions.text import first_label, squeezed
+from hoopmart.functions.text import first_label, literal, squeezed
 from hoopmart.ingest import box_scores
 from hoopmart.ingest.box_scores import ROW_ORDER
 from hoopmart.ingest.listings import LISTING_ORDER, SLICE, listing_rows
@@ -62,17 +62,19 @@ class RawInput:
 
 @dataclass(frozen=True)
 class ParsedInput:
-    """The staged records and rejects of a ``RawInput``."""
+    """The staged records and rejects of a ``RawInput``, and a fingerprint that tells it from other input."""
 
     checked: DataFrame
     record_count: int
     reject_count: int
+    fingerprint: str
 
     @classmethod
     def of(cls, checked: DataFrame, staging: Staging | None = None) -> ParsedInput:
         staging = staging or Staging(checked.sparkSession)
-        staged, counts = staging.stage_measured(checked, total="count(*)", rejected="count(reason)")
-        return cls(staged, counts["total"] - counts["rejected"], counts["rejected"])
+        digest = f"hex(coalesce(bit_xor(xxhash64({', '.join(ROW_ORDER)}, source_row_hash)), 0))"
+        staged, found = staging.stage_measured(checked, total="count(*)", rejected="count(reason)", digest=digest)
+        return cls(staged, found["total"] - found["rejected"], found["rejected"], found["digest"])
 
     @property
     def records(self) -> DataFrame:
@@ -82,7 +84,7 @@ class ParsedInput:
         """Keep the rejects with their reason and raw content; those of a repeated input are kept once."""
         if self.reject_count:
             with store.change() as change:
-                change.upsert(box_scores.QUARANTINE, box_scores.rejected(self.checked), defer=True)
+                change.upsert(box_scores.QUARANTINE, box_scores.rejected(self.checked))
 
 
 def complete(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -129,6 +131,10 @@ def numbered(records: DataFrame, skip: int = 0, limit: int | None = None) -> Dat
     sizes = aggregate(records, ["line_id"], "count(*) AS size")
     lines = OrderedGroups.of(sizes, [], ["line_id"]).running_totals(so_far="size").rows
     in_range = lines.where(f"so_far > {skip} AND so_far - size < {end}")
+    if skip or limit is not None:
+        # As a filter, the range reaches the scan, which a join would not.
+        first_line, last_line = map(literal, in_range.selectExpr("min(line_id)", "max(line_id)").first())
+        records = records.where(f"line_id BETWEEN {first_line} AND {last_line}")
     return (
         records.join(in_range.selectExpr("line_id", "so_far - size AS before_line"), "line_id")
         .selectExpr("*", f"{row_number(['line_id'], ['row_key'])} AS number_in_line")

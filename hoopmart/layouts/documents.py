@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,25 +10,36 @@ from pyspark.sql import DataFrame
 from hoopmart.functions.text import literal
 from hoopmart.layouts import star
 from hoopmart.layouts.view import StarView
-from hoopmart.operators.frames import aggregate
-from hoopmart.operators.merge import LOAD_ORDER
+from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.operators.merge import LOAD_ORDER, SOURCE_ORDER
+from hoopmart.operators.ordered import number_rows
 from hoopmart.operators.ranking import last_known, last_per_key
-from hoopmart.record import COUNTS, LINE_KEY
-from hoopmart.storage.store import Snapshot
+from hoopmart.record import COUNTS, GAME_ID, LINE_KEY, TEAM_ID
+from hoopmart.storage.staging import Staging
+from hoopmart.storage.store import Snapshot, partitions_of
 from hoopmart.tables import DIM_GAME, DOCUMENT_SECTIONS, DOCUMENTS, FACTS, LOAD_TIMES, Table
 
 TABLES = (DOCUMENTS,)
-
-
-def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime) -> dict[Table, DataFrame]:
-    """The records as documents. A new document's id is a hash of its key, and so the same however it was loaded."""
-    documents = records.selectExpr(
+# The greatest id given so far, which spares a load the search for it among all documents.
+LAST_ID = Table("last_doc_id", {"sequence": "string", "doc_id": "bigint"}, key=("sequence",))
+
+
+def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime, staging: Staging) -> dict[Table, DataFrame]:
+    """The records as documents. New ones are numbered on from the greatest id, in the order of their first records."""
+    given_ids = stored.read(LAST_ID if stored.has(LAST_ID) else DOCUMENTS)
+    last_id = given_ids.selectExpr("coalesce(max(doc_id), 0) AS doc_id")
+    lines = aggregate(records, LINE_KEY, f"min({SOURCE_ORDER}) AS first_seen")
+    if stored.has(DOCUMENTS):
+        lines = lines.join(unnested(stored.read(DOCUMENTS, partitions_of(records))), list(LINE_KEY), "left_anti")
+    numbered = number_rows(staging.stage(lines), "number", ["first_seen", *LINE_KEY], staging=staging)
+    new_ids = staging.stage(numbered.select(*LINE_KEY, (numbered["number"] + last_id.scalar()).alias("doc_id")))
+    documents = records.join(new_ids, list(LINE_KEY), "left").selectExpr(
         "*",
-        f"xxhash64({', '.join(LINE_KEY)}) AS doc_id",
         *(f"struct({', '.join(members)}) AS {section}" for section, members in DOCUMENT_SECTIONS.items()),
         *(f"{literal(loaded_at)} AS {name}" for name in LOAD_TIMES),
     )
-    return {DOCUMENTS: documents}
+    greatest = union_all([last_id, new_ids]).selectExpr("'documents' AS sequence", "max(doc_id) AS doc_id")
+    return {DOCUMENTS: documents, LAST_ID: greatest}
 
 
 def unnested(documents: DataFrame) -> DataFrame:
@@ -43,10 +54,17 @@ def keyed_lines(documents: DataFrame) -> DataFrame:
 
 def view(stored: Snapshot) -> StarView:
     """Facts and dimensions derived from the documents; each takes its values from the document loaded last."""
-    return view_of(stored.read_with_order(DOCUMENTS), order=(LOAD_ORDER, "doc_id"))
+    order = (LOAD_ORDER, "doc_id")
+
+    def facts_near(games: DataFrame) -> DataFrame:
+        return view_of(stored.read_with_order(DOCUMENTS, partitions_of(games)), order).facts
+
+    return view_of(stored.read_with_order(DOCUMENTS), order, facts_near)
 
 
-def view_of(documents: DataFrame, order: Sequence[str] = ("doc_id",)) -> StarView:
+def view_of(
+    documents: DataFrame, order: Sequence[str] = ("doc_id",), facts_near: Callable[[DataFrame], DataFrame] | None = None
+) -> StarView:
     """Like ``view`` for any collection. Documents without a full key are ignored; of repeated ones the last counts."""
     lines = keyed_lines(documents)
 
@@ -58,4 +76,4 @@ def view_of(documents: DataFrame, order: Sequence[str] = ("doc_id",)) -> StarVie
         rows = star.in_fact_types(lines.fillna(0, list(COUNTS))) if table is FACTS else star.player_rows(lines)
         return last_per_key(rows, table.key, order, values)
 
-    return StarView(read)
+    return StarView(read, facts_near, last_per_key(lines, [GAME_ID, TEAM_ID], order, ["season_label"]))

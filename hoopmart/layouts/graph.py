@@ -19,23 +19,30 @@ from hoopmart.functions.league import position_group
 from hoopmart.functions.text import literal
 from hoopmart.layouts import star
 from hoopmart.layouts.view import StarView
-from hoopmart.operators.frames import aggregate, derive, left_join_all, union_all
+from hoopmart.operators.frames import aggregate, derive, union_all
 from hoopmart.operators.merge import LOAD_ORDER
 from hoopmart.operators.ranking import last_known
 from hoopmart.record import GAME_ID, LINE_KEY, MEASURES, PERSON_ID, PLAYER_NAMES, TEAM_ID, fields
-from hoopmart.storage.store import Snapshot
+from hoopmart.storage.staging import Staging
+from hoopmart.storage.store import Snapshot, partitions_of
 from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_POSITION, DIM_TEAM, FACTS, Table
 
 PLAYER = Table("node_player", fields(PERSON_ID, *PLAYER_NAMES, "jersey_number"), key=(PERSON_ID,))
 TEAM = Table("node_team", DIM_TEAM.columns, key=DIM_TEAM.key)
-GAME = Table("node_game", fields(GAME_ID, "game_type", "season_label", "matchup_label"), key=(GAME_ID,))
+GAME = Table(
+    "node_game",
+    fields(GAME_ID, "game_type", "season_label", "matchup_label", "game_date"),
+    key=(GAME_ID,),
+    keep_known=("game_date",),
+)
 DATE = Table("node_date", DIM_DATE.columns, key=DIM_DATE.key)
 POSITION = Table("node_position", DIM_POSITION.columns, key=DIM_POSITION.key)
 
 PLAYED_IN = Table(
     "edge_played_in",
-    {**fields(*LINE_KEY, "home_away", *MEASURES, "player_status_comment"), "updated_at": "timestamp"},
+    {**fields(*LINE_KEY, "home_away", "position_code", *MEASURES, "player_status_comment"), "updated_at": "timestamp"},
     key=LINE_KEY,
+    by_game=True,
 )
 REPRESENTED_TEAM = Table("edge_represented_team", fields(PERSON_ID, TEAM_ID), key=(PERSON_ID, TEAM_ID))
 HAS_POSITION = Table("edge_has_position", fields(PERSON_ID, "position_code"), key=(PERSON_ID, "position_code"))
@@ -46,7 +53,7 @@ EDGES = (PLAYED_IN, REPRESENTED_TEAM, HAS_POSITION, ON_DATE)
 TABLES = (*NODES, *EDGES)
 
 
-def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime) -> dict[Table, DataFrame]:
+def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime, staging: Staging) -> dict[Table, DataFrame]:
     """The nodes and edges of the records. Both come from the same rows, so no edge lacks an end."""
     lines = derive(
         records,
@@ -104,21 +111,26 @@ def edges(stored: Snapshot) -> DataFrame:
 def view(stored: Snapshot) -> StarView:
     """PLAYED_IN edges as facts, each for the team named on it, and nodes as dimensions.
 
-    Columns that the graph does not keep, such as a stat line's position, are null.
+    Columns that the graph does not keep, such as a stat line's fingerprint, are null.
     """
+
+    def shaped_as(table: Table, rows: DataFrame) -> DataFrame:
+        return union_all([table.empty(stored.spark), rows])
+
+    def facts_near(games: DataFrame) -> DataFrame:
+        return shaped_as(FACTS, star.in_fact_types(stored.read(PLAYED_IN, partitions_of(games))))
+
     readers = {
-        FACTS: lambda: star.in_fact_types(derive(stored.read(PLAYED_IN), position_code="''")).drop("position_code"),
+        FACTS: lambda: star.in_fact_types(stored.read(PLAYED_IN)),
         DIM_GAME: lambda: _games(stored),
         DIM_TEAM: lambda: stored.read(TEAM),
         DIM_PLAYER: lambda: stored.read(PLAYER),
     }
-    return StarView(lambda table: union_all([table.empty(stored.spark), readers[table]()]))
+    return StarView(lambda table: shaped_as(table, readers[table]()), facts_near)
 
 
 def _games(stored: Snapshot) -> DataFrame:
-    """Game nodes with their latest date, and their sides as the PLAYED_IN edges tell them."""
-    days = stored.read(ON_DATE).join(stored.read(DATE), "date_key")
-    dates = aggregate(days, [GAME_ID], "max(full_date) AS game_date")
+    """Game nodes with their sides as the PLAYED_IN edges tell them."""
     played = star.game_rows(stored.read_with_order(PLAYED_IN))
     sides = aggregate(played, [GAME_ID], *last_known(["home_team_id", "away_team_id"], LOAD_ORDER))
-    return left_join_all(stored.read(GAME), [GAME_ID], dates, sides)
+    return stored.read(GAME).join(sides, GAME_ID, "left")

@@ -16,13 +16,14 @@ from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import derive
 from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.record import PERCENTAGES, TEAM_ID
-from hoopmart.storage.store import Snapshot
+from hoopmart.storage.staging import Staging
+from hoopmart.storage.store import Snapshot, partitions_of
 from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_POSITION, DIM_TEAM, FACTS, LOAD_TIMES, Table
 
 TABLES = (FACTS, DIM_TEAM, DIM_PLAYER, DIM_GAME, DIM_DATE, DIM_POSITION)
 
 
-def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime) -> dict[Table, DataFrame]:
+def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime, staging: Staging) -> dict[Table, DataFrame]:
     """The rows that the records add to each table. Missing date and position dimensions are created in full."""
     days = records.selectExpr("game_date")
     if not stored.has(DIM_DATE):
@@ -38,7 +39,7 @@ def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime) -> dict[T
 
 
 def view(stored: Snapshot) -> StarView:
-    return StarView(stored.read)
+    return StarView(stored.read, lambda games: stored.read(FACTS, partitions_of(games)))
 
 
 def fact_rows(records: DataFrame, loaded_at: datetime) -> DataFrame:

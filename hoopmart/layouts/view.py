@@ -15,11 +15,19 @@ from hoopmart.tables import DIM_GAME, DIM_PLAYER, DIM_TEAM, FACTS, Table
 class StarView:
     """Facts, one per game, team and person, and the game, team and player dimensions, each unique by its id.
 
-    A fact's game, team or player may be missing from its dimension.
+    A fact's game, team or player may be missing from its dimension. A layout that is stored by game also gives
+    ``facts_near``, which reads just the partitions of some games.
     """
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        read: Callable[[Table], DataFrame],
+        facts_near: Callable[[DataFrame], DataFrame] | None = None,
+        side_seasons: DataFrame | None = None,
+    ):
         self._read = read
+        self._facts_near = facts_near or (lambda games: self.facts)
+        self._side_seasons = side_seasons
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -37,21 +45,37 @@ class StarView:
     def players(self) -> DataFrame:
         return self._read(DIM_PLAYER)
 
+    def facts_with_season(self) -> DataFrame:
+        """The facts with a ``season_label``: that of their side if the layout keeps one, else that of their game."""
+        if self._side_seasons is None:
+            return self.facts.join(self.games.selectExpr(GAME_ID, "season_label"), GAME_ID)
+        return self.facts.join(self._side_seasons, [GAME_ID, TEAM_ID])
+
     def of_season(self, season_label: str | None) -> StarView:
-        """The view with only this season's games, or unchanged without a season."""
-        if season_label is None:
-            return self
-        return self._narrowed([DIM_GAME], lambda rows: rows.where(f"season_label = {literal(season_label)}"))
+        """The view with only this season's games and their facts, or unchanged without a season."""
+        return self if season_label is None else self.of_games_where(f"season_label = {literal(season_label)}")
+
+    def of_games_where(self, condition: str) -> StarView:
+        """The view with only the games that meet a condition, and their facts."""
+        games = self.games.where(condition)
+        return self._with({DIM_GAME: games, FACTS: self._facts_of(games)})
+
+    def of_games(self, games: DataFrame) -> StarView:
+        """The view with only these games and their facts."""
+        return self._with({DIM_GAME: self.games.join(games, GAME_ID, "left_semi"), FACTS: self._facts_of(games)})
 
     def of_team(self, team_id: int | None) -> StarView:
         """The view with only this team and its facts, or unchanged without a team."""
         if team_id is None:
             return self
-        return self._narrowed([FACTS, DIM_TEAM], lambda rows: rows.where(f"{TEAM_ID} = {literal(team_id)}"))
+        is_own = f"{TEAM_ID} = {literal(team_id)}"
+        return self._with({FACTS: self.facts.where(is_own), DIM_TEAM: self.teams.where(is_own)})
 
-    def of_games(self, games: DataFrame) -> StarView:
-        """The view with only these games and their facts."""
-        return self._narrowed([FACTS, DIM_GAME], lambda rows: rows.join(games, GAME_ID, "left_semi"))
+    def _facts_of(self, games: DataFrame) -> DataFrame:
+        return self._facts_near(games).join(games.selectExpr(GAME_ID), GAME_ID, "left_semi")
+
+    def _with(self, narrowed: dict[Table, DataFrame]) -> StarView:
+        def read(table: Table) -> DataFrame:
+            return narrowed[table] if table in narrowed else self._read(table)
 
-    def _narrowed(self, tables: list[Table], narrow: Callable[[DataFrame], DataFrame]) -> StarView:
-        return StarView(lambda table: narrow(self._read(table)) if table in tables else self._read(table))
+        return StarView(read, side_seasons=self._side_seasons)

@@ -8,84 +8,115 @@ outcome.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.functions.text import literal
 from hoopmart.operators.frames import aggregate, union_all
 from hoopmart.tables import Table
 
 SOURCE_ORDER = "source_order"
 LOAD_ORDER = "load_order"
+# The versions of the store that first and last upserted a row. Both are null for rows that it was started with.
+CREATED_IN, UPDATED_IN = "created_in", "updated_in"
 
-_ORDER_TYPE = "struct<epoch: bigint, major: bigint, minor: int>"
+_ORDER_TYPE = "struct<epoch: bigint, major: bigint, minor: int, source: string>"
 # Rows that were stored without a load order count as older than all others.
-_OLDEST = f"CAST(struct(0, 0, 0) AS {_ORDER_TYPE})"
+_OLDEST = f"CAST(struct(0, 0, 0, NULL) AS {_ORDER_TYPE})"
 
 
-def source_order(major: str, minor: str = "0") -> str:
-    """The column that orders the rows of one source, such as by line and row, or by message offset."""
-    return f"struct({major} AS major, {minor} AS minor) AS {SOURCE_ORDER}"
+@dataclass(frozen=True)
+class Load:
+    """The version that is being written. Its ``epoch`` is above that of all rows from another ``source``."""
+
+    version: int
+    epoch: int
+    source: str | None
 
+    def order(self, major: str | int, minor: str | int) -> str:
+        return f"CAST(struct({self.epoch}, {major}, {minor}, {literal(self.source)}) AS {_ORDER_TYPE})"
 
-def order_columns(table: Table) -> list[str]:
-    """The bookkeeping columns that are stored beside a table's own. A table that is all key needs none."""
-    if set(table.columns) == set(table.key):
-        return []
-    return [LOAD_ORDER, *(_order_of(column) for column in table.keep_known)]
+    def compared(self, order: str) -> str:
+        """A stored order as this load sees it. Within one source only places count, whatever was loaded in between."""
+        lifted = self.order(f"{order}.major", f"{order}.minor")
+        return f"IF({order}.source = {literal(self.source)}, {lifted}, coalesce({order}, {_OLDEST}))"
 
 
-def with_order_columns(table: Table) -> Table:
-    return replace(table, columns={**table.columns, **dict.fromkeys(order_columns(table), _ORDER_TYPE)})
+def source_order(major: str, minor: str = "0") -> str:
+    """The column that orders the rows of one source, such as by line and row, or by message offset."""
+    return f"struct({major} AS major, {minor} AS minor) AS {SOURCE_ORDER}"
 
 
-def latest_rows(table: Table, rows: DataFrame, epoch: int) -> DataFrame:
-    """Incoming rows as one row per key with its load order. Rows without a ``source_order`` must have unique keys."""
-    if not order_columns(table):
-        return rows.selectExpr(*table.columns).distinct()
-    ordered = SOURCE_ORDER in rows.columns
-    place = f"{SOURCE_ORDER}.major, {SOURCE_ORDER}.minor" if ordered else "0, 0"
-    order = f"CAST(struct({epoch}, {place}) AS {_ORDER_TYPE})"
-    stamped = rows.selectExpr(*table.columns, *(f"{order} AS {name}" for name in order_columns(table)))
-    return _collapse(table, [stamped]) if ordered else stamped
+def with_bookkeeping(table: Table) -> Table:
+    """The table with the columns that merges store beside its own. A table that is all key needs none."""
+    if _is_all_key(table):
+        return table
+    versions = dict.fromkeys((CREATED_IN, UPDATED_IN), "bigint")
+    return replace(table, columns={**table.columns, **dict.fromkeys(_order_columns(table), _ORDER_TYPE), **versions})
 
 
-def merge(table: Table, layers: Sequence[DataFrame]) -> DataFrame:
-    """Merge layers of rows, oldest first, each with at most one row per key.
+def merge(table: Table, stored: DataFrame | None, rows: DataFrame, load: Load) -> DataFrame:
+    """The stored rows with the new ones merged in. Rows without a ``source_order`` must have unique keys.
 
-    The oldest layer is usually far larger than the rest. Only those of its rows that a later layer touches are
-    grouped; the others pass through an anti join, without a shuffle while the later keys are few.
+    Only those stored rows that the load touches are grouped; the others pass through an anti join, without a shuffle
+    while the new keys are few.
     """
-    oldest, *later = layers
-    if not later:
-        return oldest
-    touched = union_all(later).selectExpr(*(f"{part} AS touched_{index}" for index, part in enumerate(table.key)))
+    incoming = _stamped(table, rows, load)
+    if stored is None:
+        return _collapse(table, [incoming], load)
+    touched = incoming.selectExpr(*(f"{part} AS touched_{index}" for index, part in enumerate(table.key)))
     same_key = F.expr(" AND ".join(f"{part} = touched_{index}" for index, part in enumerate(table.key)))
-    merged = _collapse(table, [oldest.join(touched, same_key, "left_semi"), *later])
-    return oldest.join(touched, same_key, "left_anti").unionByName(merged)
+    merged = _collapse(table, [stored.join(touched, same_key, "left_semi"), incoming], load)
+    return stored.join(touched, same_key, "left_anti").unionByName(merged)
+
+
+def _is_all_key(table: Table) -> bool:
+    return set(table.columns) == set(table.key)
 
 
 def _order_of(column: str) -> str:
     return f"{LOAD_ORDER}_{column}"
 
 
-def _collapse(table: Table, layers: Sequence[DataFrame]) -> DataFrame:
+def _order_columns(table: Table) -> list[str]:
+    return [LOAD_ORDER, *map(_order_of, table.keep_known)]
+
+
+def _stamped(table: Table, rows: DataFrame, load: Load) -> DataFrame:
+    if _is_all_key(table):
+        return rows.selectExpr(*table.columns)
+    place = (f"{SOURCE_ORDER}.major", f"{SOURCE_ORDER}.minor") if SOURCE_ORDER in rows.columns else (load.version, 0)
+    orders = (f"{load.order(*place)} AS {name}" for name in _order_columns(table))
+    versions = (f"{load.version}L AS {name}" for name in (CREATED_IN, UPDATED_IN))
+    return rows.selectExpr(*table.columns, *orders, *versions)
+
+
+def _collapse(table: Table, layers: Sequence[DataFrame], load: Load) -> DataFrame:
     """One row per key. As an aggregate, it thins out a key with very many rows before the shuffle."""
-    if not order_columns(table):
+    if _is_all_key(table):
         return union_all(layers).distinct()
-    rows = union_all(layer.selectExpr("*", f"{index} AS layer") for index, layer in enumerate(layers))
+    orders = [f"{load.compared(name)} AS {name}" for name in _order_columns(table)]
+    rows = union_all(
+        layer.selectExpr(*table.columns, *orders, CREATED_IN, UPDATED_IN, f"{index} AS layer")
+        for index, layer in enumerate(layers)
+    )
     special = {*table.key, *table.keep_known, *table.keep_first}
     replaced = [column for column in table.columns if column not in special]
+    first = [*table.keep_first, CREATED_IN]
 
-    row_order = f"coalesce({LOAD_ORDER}, {_OLDEST})"
-    measures = [f"max({row_order}) AS {LOAD_ORDER}"]
+    measures = [
+        f"max({LOAD_ORDER}) AS {LOAD_ORDER}",
+        f"max({UPDATED_IN}) AS {UPDATED_IN}",
+        f"min(struct(layer, {', '.join(first)})) AS earliest",
+    ]
     if replaced:
-        measures.append(f"max_by(struct({', '.join(replaced)}), {row_order}) AS latest")
+        measures.append(f"max_by(struct({', '.join(replaced)}), {LOAD_ORDER}) AS latest")
     for column in table.keep_known:
-        known_order = f"IF({column} IS NULL, NULL, coalesce({_order_of(column)}, {_OLDEST}))"
+        known_order = f"IF({column} IS NULL, NULL, {_order_of(column)})"
         measures += [f"max_by({column}, {known_order}) AS {column}", f"max({known_order}) AS {_order_of(column)}"]
-    measures += [f"min(struct(layer, {column})).{column} AS {column}" for column in table.keep_first]
 
-    columns = [f"latest.{column} AS {column}" if column in replaced else column for column in table.columns]
-    return aggregate(rows, table.key, *measures).selectExpr(*columns, *order_columns(table))
+    origins = {**dict.fromkeys(replaced, "latest."), **dict.fromkeys(first, "earliest.")}
+    columns = (f"{origins.get(column, '')}{column} AS {column}" for column in with_bookkeeping(table).columns)
+    return aggregate(rows, table.key, *measures).selectExpr(*columns)

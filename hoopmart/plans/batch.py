@@ -13,7 +13,7 @@ from hoopmart.ingest.records import RawInput, numbered
 from hoopmart.operators.frames import run_together
 from hoopmart.plans.summaries import refresh_summaries, summary_counts
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID
-from hoopmart.storage.staging import stage
+from hoopmart.storage.staging import Staging, stage
 from hoopmart.warehouse import Warehouse, chosen_layouts, upsert_records
 
 log = logging.getLogger(__name__)
@@ -40,18 +40,16 @@ def dry_run(lines: DataFrame, limit: int | None = None, strict: bool = False) ->
     )
 
 
-def load(
-    raw: RawInput, warehouse: Warehouse, layout: str = "all", limit: int | None = None, defer: bool = False
-) -> LoadReport:
+def load(raw: RawInput, warehouse: Warehouse, layout: str = "all", limit: int | None = None) -> LoadReport:
     """Parse the input once, quarantine its rejects and merge its records, or the first ``limit``, into the layouts.
 
     Each layout is published whole or not at all. Loading is idempotent, so a rerun completes whatever is missing.
-    ``defer`` writes only the loaded rows, not the merged tables, which suits a small load into a large warehouse.
+    Of the stat lines, only the partitions of the loaded games are read and written.
     """
     layouts = chosen_layouts(layout)
     with raw.parsed() as parsed:
         records = parsed.records if limit is None else stage(numbered(parsed.records, limit=limit))
-        loads = [partial(_load_layout, warehouse, name, records, defer) for name in layouts]
+        loads = [partial(_load_layout, warehouse, name, records) for name in layouts]
         run_together(warehouse.spark, [*loads, partial(parsed.quarantine, warehouse.quarantine)])
     records_read = parsed.record_count if limit is None else min(limit, parsed.record_count)
     report = LoadReport(layouts, records_read, parsed.reject_count)
@@ -60,14 +58,14 @@ def load(
 
 
 def recurring_batch(
-    raw: RawInput | None, warehouse: Warehouse, layout: str = "all", refresh: bool = True, defer: bool = False
+    raw: RawInput | None, warehouse: Warehouse, layout: str = "all", refresh: bool = True
 ) -> dict[str, int]:
     """The scheduled run: load ``raw`` if there is one and, only after that succeeded, ``refresh`` the summaries.
 
     Returns the row count of each summary that was rebuilt.
     """
     if raw is not None:
-        load(raw, warehouse, layout, defer=defer)
+        load(raw, warehouse, layout)
     if not refresh:
         return {}
     refresh_summaries(warehouse)
@@ -76,6 +74,6 @@ def recurring_batch(
     return counts
 
 
-def _load_layout(warehouse: Warehouse, layout: str, records: DataFrame, defer: bool) -> None:
-    with warehouse.store(layout).change() as change:
-        upsert_records(change, layout, records, defer)
+def _load_layout(warehouse: Warehouse, layout: str, records: DataFrame) -> None:
+    with Staging(warehouse.spark) as staging, warehouse.store(layout).change() as change:
+        upsert_records(change, layout, records, staging)

@@ -19,7 +19,7 @@ from hoopmart.operators.ranking import last_per_key
 from hoopmart.record import GAME_ID
 from hoopmart.storage.staging import stage
 
-BY_DATE, BY_ID, BY_KIND = MODES = ("date", "id", "kind")
+BY_DATE, BY_ID, BY_KIND, CATCH_UP = MODES = ("date", "id", "kind", "catch-up")
 PREVIEW_GAMES = 20
 
 
@@ -42,11 +42,14 @@ class Scan:
     By ``date``, a game is new if it is dated after the watermark and not stored. By ``id``, it is new if its id sorts
     after the greatest stored one; that needs no join, but once a playoff id is stored no regular-season id passes.
     By ``kind``, an id is therefore compared only with the stored ids that start with the same three characters.
+    A ``catch-up`` ignores all watermarks and takes every game that is not stored. The last two scan all seasons.
+
+    The years are those in which seasons begin; without one, that end of the range is open.
     """
 
     mode: str = BY_DATE
-    start_year: int = 2024
-    end_year: int = 2026
+    start_year: int | None = None
+    end_year: int | None = None
     lookback_years: int = 1
     season_types: tuple[str, ...] = SEASON_TYPES
     max_new_games: int | None = None
@@ -57,14 +60,16 @@ class Scan:
         if self.max_new_games is not None and self.max_new_games < 0:
             raise ValueError("the cap on new games must not be negative")
 
-    def first_year(self, watermark: Watermark) -> int:
-        """The first season to scan: where the watermark points, kept within the range of years."""
+    def first_year(self, watermark: Watermark) -> int | None:
+        """The first season to scan: where the watermark points, kept within the range. None stands for all."""
         year = self.start_year
         if self.mode == BY_DATE and watermark.game_date:
             year = watermark.game_date.year + 1 - max(self.lookback_years, 1)
         elif self.mode == BY_ID and (digits := re.match("...([0-9]{2})", watermark.game_id or "", re.DOTALL)):
             year = 2000 + int(digits[1])
-        return min(max(year, self.start_year), self.end_year)
+        if self.start_year is not None:
+            year = max(year, self.start_year)
+        return year if year is None or self.end_year is None else min(year, self.end_year)
 
 
 def dated_games(listings: DataFrame) -> DataFrame:
@@ -96,17 +101,32 @@ class Discovery:
         self.first_year = scan.first_year(self.watermark)
         self._season_files = season_files
         self._games = games
-        self._order = ["game_date", GAME_ID] if scan.mode == BY_DATE else [GAME_ID]
+        self._order = ["game_date", GAME_ID] if scan.mode in (BY_DATE, CATCH_UP) else [GAME_ID]
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        """The listing rows of the scanned seasons and season types."""
+        rows = listing_rows(self._season_files).where(one_of("season_type", self.scan.season_types))
+        for comparison, year in ((">=", self.first_year), ("<=", self.scan.end_year)):
+            if year is not None:
+                rows = rows.where(f"{season_first_year('season_label')} {comparison} {year}")
+        return rows
+
+    @cached_property
+    def scan_start_year(self) -> int | None:
+        """The first season to scan or, if that is open, the first one that is listed."""
+        if self.first_year is not None:
+            return self.first_year
+        return self.listings.selectExpr(f"min({season_first_year('season_label')})").first()[0]
 
     @cached_property
     def candidates(self) -> DataFrame:
         """Every dated game of the scanned seasons, with ``is_loaded`` and ``is_new``."""
-        in_range = f"{season_first_year('season_label')} BETWEEN {self.first_year} AND {self.scan.end_year}"
-        scanned = listing_rows(self._season_files).where(in_range).where(one_of("season_type", self.scan.season_types))
-        listed, is_loaded = dated_games(scanned), "false"
-        if self.scan.mode == BY_DATE:
+        listed, is_loaded = dated_games(self.listings), "false"
+        if self.scan.mode in (BY_DATE, CATCH_UP):
             listed = listed.join(self._games.selectExpr(GAME_ID, "true AS stored"), GAME_ID, "left")
-            is_loaded, beyond = "stored IS NOT NULL", f"game_date > {literal(self.watermark.game_date)}"
+            is_loaded = "stored IS NOT NULL"
+            beyond = f"game_date > {literal(self.watermark.game_date)}" if self.scan.mode == BY_DATE else "true"
         elif self.scan.mode == BY_KIND:
             kind = f"left({GAME_ID}, 3) AS kind"
             latest = aggregate(self._games, [kind], f"max({GAME_ID}) AS latest_id")
@@ -119,10 +139,27 @@ class Discovery:
 
     def new_games(self) -> DataFrame:
         """The games to fetch, numbered in ``fetch_order``."""
-        new = self.candidates.where("is_new").selectExpr(GAME_ID, "game_date")
-        numbered, cap = number_rows(new, "fetch_order", self._order), self.scan.max_new_games
+        numbered, cap = self._in_fetch_order(), self.scan.max_new_games
         return numbered if cap is None else numbered.where(f"fetch_order <= {cap}")
 
+    def counts(self, fetched_until: date | None) -> dict[str, int]:
+        """How many games were discovered, were stored already, and lie behind the date watermark.
+
+        ``late_games`` lay there before this run. ``stranded_games`` are new games that a cap left out although they
+        are dated no later than ``fetched_until``, to which the watermark now moves. Only a catch-up finds either.
+        """
+        stored = self._games.selectExpr(GAME_ID, "true AS stored")
+        counts = self.candidates.join(stored, GAME_ID, "left").selectExpr(
+            "count(*) AS discovered_games",
+            "count_if(is_loaded) AS already_loaded_candidates",
+            f"count_if(stored IS NULL AND game_date <= {literal(self.watermark.game_date)}) AS late_games",
+        )
+        stranded = 0
+        if self.scan.max_new_games is not None:
+            left_out = self._in_fetch_order().where(f"fetch_order > {self.scan.max_new_games}")
+            stranded = left_out.where(f"game_date <= {literal(fetched_until)}").count()
+        return {**counts.first().asDict(), "stranded_games": stranded}
+
     def preview(self) -> DataFrame:
         """One row that tells what a run would do."""
         cap = self.scan.max_new_games
@@ -133,8 +170,11 @@ class Discovery:
             f"{literal(self.scan.mode)} AS incremental_mode",
             f"string({literal(self.watermark.game_id)}) AS latest_game_id",
             f"date({literal(self.watermark.game_date)}) AS watermark_date",
-            f"{self.first_year} AS scan_start_year",
+            f"int({literal(self.scan_start_year)}) AS scan_start_year",
             "count(*) AS discovered_games",
             "count_if(is_loaded) AS already_loaded_candidates",
             f"least(count_if(is_new), {literal(cap)}) AS new_games",
         ).withColumn("new_game_ids_preview", first_ids.scalar())
+
+    def _in_fetch_order(self) -> DataFrame:
+        return number_rows(self.candidates.where("is_new").selectExpr(GAME_ID, "game_date"), "fetch_order", self._order)

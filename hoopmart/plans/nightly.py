@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -27,15 +28,32 @@ log = logging.getLogger(__name__)
 
 NIGHTLY_PRODUCER = "incremental-boxscore-producer"
 RAW_LOG = Table("raw_log", {"body": "string"}, format="text")
+LOGGED_GAMES = Table("logged_games", {GAME_ID: "string", "payload_digest": "string"})
+
+_PAYLOAD_DIGEST = "md5(body) AS payload_digest"
 
 
 @dataclass(frozen=True)
 class NightlyRun:
-    """What became of each new game, and the run's counts."""
+    """What became of each new game, where the warehouse stood before, and the run's counts."""
 
+    run_id: str
+    discovery: Discovery
     games: DataFrame
     counts: dict[str, int]
 
+    def report(self) -> DataFrame:
+        """The whole run in one row, with the ids of the failed games by date."""
+        watermark = self.discovery.watermark
+        return self.games.where("status = 'failed'").selectExpr(
+            f"{literal(self.run_id)} AS producer_run_id",
+            f"string({literal(watermark.game_id)}) AS latest_game_id",
+            f"date({literal(watermark.game_date)}) AS watermark_date",
+            f"int({literal(self.discovery.scan_start_year)}) AS scan_start_year",
+            *(f"{count}L AS {name}" for name, count in self.counts.items()),
+            f"sort_array(collect_list(struct(game_date, {GAME_ID}))).{GAME_ID} AS failed_game_ids",
+        )
+
 
 def raw_log(warehouse: Warehouse) -> Deliveries:
     """The box scores that nightly runs fetched, as JSON-lines files that the batch load can read."""
@@ -43,22 +61,27 @@ def raw_log(warehouse: Warehouse) -> Deliveries:
 
 
 def run_nightly(
-    feed: RawInput, warehouse: Warehouse, topic: Topic, scan: Scan, source_layout: str = STAR
+    feed: RawInput, warehouse: Warehouse, topic: Topic, scan: Scan, source_layout: str = STAR, run_id: str | None = None
 ) -> NightlyRun:
     """Load the games that are new to ``source_layout`` into all layouts. A game that the feed lacks fails alone.
 
-    The run id derives from what was fetched. A rerun after a stop therefore neither logs nor sends the same box scores
-    again, and its consumer takes up where the last one stopped.
+    A rerun after a stop doubles nothing, even if the feed has more games by then. It first loads whatever was sent, so
+    those games are no longer new, and it logs no payload twice. Event ids derive from the game and its payload, so what
+    a topic gets twice all the same is recognisable as a retry.
     """
-    spark, fetched_log = warehouse.spark, raw_log(warehouse)
+    spark, fetched_log, consumer = warehouse.spark, raw_log(warehouse), Consumer(topic, warehouse)
+    producer = Producer(topic, NIGHTLY_PRODUCER, run_id or f"nightly-{uuid4()}")
+    # Payloads are logged before they are sent, so without a log nothing can be waiting.
+    if fetched_log.folder.exists():
+        consumer.run()
     discovery = Discovery(feed.season_files, warehouse.view(source_layout).games, scan)
     with Staging(spark) as staging:
         wanted = staging.stage(discovery.new_games())
         offered = staging.stage(_offered_rows(feed.lines, wanted))
-        payloads = aggregate(offered, [GAME_ID], "max(line_id) AS line_id")
-        fetched = offered.join(payloads, [GAME_ID, "line_id"])
+        usable = box_scores.accepted(offered).where(f"{GAME_ID} = wanted_id")
+        payloads = staging.stage(aggregate(usable, [GAME_ID], "max(line_id) AS line_id"))
         # Events follow the fetch order and point to the log, where each game is one line.
-        log_path = literal(fetched_log.folder.path)
+        fetched, log_path = usable.join(payloads, [GAME_ID, "line_id"]), literal(fetched_log.folder.path)
         logged = derive(fetched, payload_line="line_id", line_id="fetch_order", source_file=log_path)
         events = staging.stage(records.complete(logged, listing_rows(feed.season_files)))
 
@@ -68,26 +91,38 @@ def run_nightly(
             downloaded_games="count(line_id)",
             failed_games="count(*) - count(line_id)",
             streamed_events="coalesce(sum(streamed_events), 0)",
-            digest=f"hex(bit_xor(xxhash64({GAME_ID}, line_id, streamed_events, loaded_points)))",
+            fetched_until="max(IF(line_id IS NULL, NULL, game_date))",
         )
-        producer = Producer(topic, NIGHTLY_PRODUCER, run_id=f"nightly-{counts.pop('digest')}")
+        steps = [partial(discovery.counts, counts.pop("fetched_until"))]
         if counts["downloaded_games"]:
-            lines = feed.lines.join(games, "line_id").selectExpr(r"translate(body, '\r\n', '  ') AS body")
-            send = partial(producer.send, records.numbered(events), source_line="number_in_line")
-            run_together(spark, [partial(fetched_log.append, lines, producer.run_id), send])
-    Consumer(topic, warehouse).run()
-    counts = {"discovered_games": discovery.candidates.count(), **counts}
+            rejects = box_scores.rejected(offered).join(payloads, "line_id", "left_semi").distinct()
+            steps.append(partial(warehouse.quarantine.upsert, box_scores.QUARANTINE, rejects))
+            steps.append(partial(_log_and_send, feed.lines.join(payloads, "line_id"), events, fetched_log, producer))
+        counts = {**run_together(spark, steps)[0], **counts}
+    consumer.run()
     log.info("nightly run: %s", counts)
-    return NightlyRun(games, counts)
+    if counts["stranded_games"]:
+        log.warning("the cap left %d games behind the watermark; run a catch-up", counts["stranded_games"])
+    return NightlyRun(producer.run_id, discovery, games, counts)
+
+
+def _log_and_send(payloads: DataFrame, events: DataFrame, fetched_log: Deliveries, producer: Producer) -> None:
+    label = f"{producer.run_id} {uuid4()}"
+    logged = fetched_log.read_index(LOGGED_GAMES)
+    new = payloads.selectExpr("*", _PAYLOAD_DIGEST).join(logged, list(LOGGED_GAMES.columns), "left_anti")
+    lines = new.selectExpr(r"translate(body, '\r\n', '  ') AS body")
+    fetched_log.append(lines, label, index=new.selectExpr(*LOGGED_GAMES.columns))
+    identity = f"concat_ws(':', {GAME_ID}, payload_digest, number_in_line)"
+    producer.topic.send(producer.messages(records.numbered(events), identity, source_line="number_in_line"), label)
 
 
 def _offered_rows(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The cleaned rows that any line has for a wanted game. Other lines are read no further than their game ids."""
+    """The checked rows of each line that mentions a wanted game. Other lines are read no further than their ids."""
     mentions = box_scores.parse_lines(lines).selectExpr(
         *lines.columns, "explode(array_distinct(map_values(game.gameId))) AS wanted_id"
     )
     relevant = mentions.join(wanted.selectExpr(f"{GAME_ID} AS wanted_id", "fetch_order"), "wanted_id")
-    return box_scores.clean(relevant).where(f"{GAME_ID} = wanted_id")
+    return box_scores.check_lines(relevant.selectExpr("*", _PAYLOAD_DIGEST))
 
 
 def _outcomes(wanted: DataFrame, events: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from hoopmart.streaming.jobs import Pace
 from hoopmart.streaming.producer import Producer, PublishReport
 from hoopmart.warehouse import Warehouse
 
+_POLL_SECONDS = 0.25
+
 
 def publish_files(
     raw: RawInput, producer: Producer, quarantine: TableStore, start_event: int = 0, limit: int | None = None
@@ -30,10 +32,17 @@ def stream_files(
     limit: int | None = None,
     batch_size: int | None = None,
 ) -> tuple[PublishReport, dict[str, Counters]]:
-    """Publish the files and consume the topic until every event is loaded.
+    """Publish the files while a consumer loads the topic, and stop once every event is loaded.
 
     To resume after a stop, run it again with the same run id: a finished delivery is not repeated.
     """
-    consumer = Consumer(producer.topic, warehouse, layout, Pace(batch_size))
-    report = publish_files(raw, producer, warehouse.quarantine, limit=limit)
-    return report, consumer.run().counters()
+    consumer = Consumer(producer.topic, warehouse, layout, Pace(batch_size, _POLL_SECONDS, drain=False))
+    query = consumer.start()
+    try:
+        report = publish_files(raw, producer, warehouse.quarantine, limit=limit)
+        # A poll that began before the last delivery may still report that nothing is left; the next one cannot.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return report, consumer.counters()

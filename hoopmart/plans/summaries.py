@@ -53,8 +53,7 @@ def refresh_incrementally(warehouse: Warehouse) -> DataFrame:
         player_seasons = change.before.read(PLAYER_SEASON_SUMMARY)
         changes = stage(player_season_changes(player_seasons, before, after))
         change.replace(PLAYER_SEASON_SUMMARY, apply_changes(player_seasons, changes))
-        other_games = change.before.read(TEAM_GAME_SUMMARY).join(games, GAME_ID, "left_anti")
-        change.replace(TEAM_GAME_SUMMARY, other_games.unionByName(summaries.team_game_totals(after)))
+        change.replace_games(TEAM_GAME_SUMMARY, games, summaries.team_game_totals(after))
         change.note(_BUILT_FROM, now.version.number)
     return changes
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.functions.league import SEASON_TYPES
 from hoopmart.operators.frames import run_together, union_all
 from hoopmart.plans import downloads
-from hoopmart.plans.discovery import BY_DATE, BY_ID, BY_KIND, Discovery, Scan, late_games
+from hoopmart.plans.discovery import BY_DATE, BY_ID, BY_KIND, CATCH_UP, Discovery, Scan, late_games
 from hoopmart.plans.listing_archive import FIRST_YEAR, LAST_YEAR, ListingArchive, season_slices
 from hoopmart.plans.nightly import run_nightly
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
@@ -19,6 +19,9 @@ from hoopmart.tables import DOCUMENTS
 
 log = logging.getLogger(__name__)
 
+# The first years of the seasons that these queries scan by date and by id.
+RECENT_YEARS = (2024, 2026)
+
 
 def write_season_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and games of the one listing written for each season and season type, empty ones included."""
@@ -53,17 +56,17 @@ def resume_download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_new_games_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed games that are dated after the newest stored game and not stored themselves."""
-    return _discovery(Dataset(spark, data_dir), BY_DATE).new_games()
+    return _discovery(Dataset(spark, data_dir), Scan(BY_DATE, *RECENT_YEARS)).new_games()
 
 
 def discover_new_games_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed games whose id sorts after the greatest stored id."""
-    return _discovery(Dataset(spark, data_dir), BY_ID).new_games()
+    return _discovery(Dataset(spark, data_dir), Scan(BY_ID, *RECENT_YEARS)).new_games()
 
 
 def discover_new_games_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed games whose id sorts after the greatest stored id of their own kind, such as regular season."""
-    return _discovery(Dataset(spark, data_dir), BY_KIND).new_games()
+    """The listed games of any season whose id sorts after the greatest stored id of their own kind."""
+    return _discovery(Dataset(spark, data_dir), Scan(BY_KIND)).new_games()
 
 
 def late_listed_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +84,29 @@ def nightly_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each new game when the nightly run fetched, published and loaded it."""
     data = Sandbox(spark, data_dir)
-    return run_nightly(data.raw(), data.warehouse(*STORED_STAR, DOCUMENTS), data.new_topic(), Scan()).games
+    warehouse = data.warehouse(*STORED_STAR, DOCUMENTS)
+    return run_nightly(data.raw(), warehouse, data.new_topic(), Scan(BY_DATE, *RECENT_YEARS)).games
+
+
+def nightly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of a run that loads every listed game that the warehouse lacks, and what the star then holds."""
+    data = Sandbox(spark, data_dir)
+    warehouse = data.warehouse(*STORED_STAR, DOCUMENTS)
+    report = run_nightly(data.raw(), warehouse, data.new_topic(), Scan(CATCH_UP)).report()
+    star = warehouse.view()
+    return report.select(
+        *("producer_run_id", "latest_game_id", "watermark_date", "scan_start_year"),
+        *("discovered_games", "already_loaded_candidates", "new_games", "late_games"),
+        *("downloaded_games", "failed_games", "failed_game_ids", "streamed_events"),
+        star.games.selectExpr("count(*)").scalar().alias("stored_games"),
+        star.facts.selectExpr("count(*)").scalar().alias("stored_facts"),
+        star.facts.selectExpr("coalesce(sum(points), 0)").scalar().alias("stored_points"),
+    )
 
 
-def _discovery(data: Dataset, mode: str) -> Discovery:
-    return Discovery(data.season_files(), data.star().games, Scan(mode))
+def _discovery(data: Dataset, scan: Scan) -> Discovery:
+    return Discovery(data.season_files(), data.star().games, scan)
 
 
 def _preview(data: Dataset, mode: str) -> DataFrame:
-    return _discovery(data, mode).preview()
+    return _discovery(data, Scan(mode, *RECENT_YEARS)).preview()

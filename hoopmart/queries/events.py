@@ -9,7 +9,7 @@ from hoopmart.functions.text import literal, lookup
 from hoopmart.layouts import documents, graph
 from hoopmart.operators.frames import aggregate
 from hoopmart.plans.stream_files import publish_files, stream_files
-from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, action_of
+from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, with_action
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
@@ -17,7 +17,7 @@ from hoopmart.streaming.consumer import Consumer
 from hoopmart.streaming.events import PAYLOAD, envelopes
 from hoopmart.streaming.producer import Producer
 from hoopmart.streaming.routing import Deduplicator, Flattener, Validator
-from hoopmart.tables import DOCUMENTS
+from hoopmart.tables import DOCUMENTS, FACTS
 from hoopmart.warehouse import DOCUMENT, GRAPH, STAR
 
 # A cautious roll-out: a trial run, a larger one, and then all the rest.
@@ -99,18 +99,17 @@ def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts, with their game and what happened to each, after the topic is consumed into the stored star schema."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(*STORED_STAR)
-    action = action_of(Consumer(data.events(), warehouse, STAR).run)
-    star = warehouse.view()
-    lines = star.facts.join(star.games, GAME_ID, "left")
-    return lines.selectExpr(*FACT_VALUES, "game_type", "season_label", "game_date", action)
+    Consumer(data.events(), warehouse, STAR).run()
+    lines = with_action(warehouse.store(STAR), FACTS).join(warehouse.view().games, GAME_ID, "left")
+    return lines.selectExpr(*FACT_VALUES, "game_type", "season_label", "game_date", "action")
 
 
 def consume_events_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, unnested, after the topic is consumed into the stored collection, and what happened to each."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(DOCUMENTS)
-    action = action_of(Consumer(data.events(), warehouse, DOCUMENT).run)
-    return documents.unnested(warehouse.store(DOCUMENT).read(DOCUMENTS)).selectExpr(*DOCUMENT_VALUES, action)
+    Consumer(data.events(), warehouse, DOCUMENT).run()
+    return documents.unnested(with_action(warehouse.store(DOCUMENT), DOCUMENTS)).selectExpr(*DOCUMENT_VALUES, "action")
 
 
 def consume_events_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +154,7 @@ def stream_files_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     held = aggregate(
         lines, side, "count(*) AS stat_lines", *totals(HEADLINE), f"{side_key(GAME_ID, TEAM_ID)} AS msg_key"
     )
-    consumed = aggregate(topic.read(), ["msg_key"], "count(*) AS events_consumed")
+    consumed = aggregate(Consumer(topic, warehouse).receipts(), ["msg_key"], "sum(messages) AS events_consumed")
     return held.join(consumed, "msg_key").selectExpr(
         *side, "events_consumed", "stat_lines", *(f"total_{stat}" for stat in HEADLINE)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.queries.sandbox import Sandbox
 from hoopmart.streaming import totals
 from hoopmart.streaming.corrections import CorrectedTotals, Scoreboard
-from hoopmart.streaming.dashboard import PLAYER_LEADERS, TEAM_BOARD, DashboardState, LiveBoard
+from hoopmart.streaming.dashboard import PLAYER_LEADERS, TEAM_BOARD, Dashboard, DashboardState, LiveBoard
 from hoopmart.streaming.totals import RunningTotals, Totals
 from hoopmart.tables import CHANGELOG
 
@@ -81,5 +81,11 @@ def dashboard_player_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return DashboardState(data.changelog(), data.output).run().board(PLAYER_LEADERS, data.conferences())
 
 
+def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole dashboard in one row: whether it is ready, its last update, the team board and three top-five lists."""
+    data = Sandbox(spark, data_dir)
+    return Dashboard(data.conferences(), data.changelog(), data.output).run().result()
+
+
 def _with_changelog(live_totals: Totals, data: Sandbox) -> DataFrame:
     return RunningTotals(live_totals, data.events(), data.output, changelog=data.new_topic(CHANGELOG)).run().result()

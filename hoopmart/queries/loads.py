@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.functions.text import first_label, literal
+from hoopmart.functions.text import literal
 from hoopmart.ingest import box_scores
 from hoopmart.layouts import documents, graph, star
 from hoopmart.operators.frames import union_all
-from hoopmart.operators.merge import LOAD_ORDER, SOURCE_ORDER, source_order
+from hoopmart.operators.merge import SOURCE_ORDER, source_order
 from hoopmart.plans import batch
 from hoopmart.plans.backfill import backfill_seasons
 from hoopmart.quality import keys
-from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, action_of
+from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, with_action
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.reports import teams
 from hoopmart.reports.summaries import PLAYER_SEASON_SUMMARY
 from hoopmart.sources.dataset import Dataset
 from hoopmart.storage.staging import Staging
-from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_TEAM, DOCUMENTS, LOAD_TIMES, Table
+from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_TEAM, DOCUMENTS, FACTS, LOAD_TIMES, Table
 from hoopmart.warehouse import ALL_LAYOUTS, DOCUMENT, GRAPH, STAR
 
 
@@ -31,16 +31,16 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after the raw files are merged into the stored star schema, each with what happened to it."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(*STORED_STAR)
-    action = action_of(lambda: batch.load(data.raw(), warehouse, STAR))
-    return warehouse.view().facts.selectExpr(*FACT_VALUES, action, *LOAD_TIMES)
+    batch.load(data.raw(), warehouse, STAR)
+    return with_action(warehouse.store(STAR), FACTS).selectExpr(*FACT_VALUES, "action", *LOAD_TIMES)
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, unnested, after the raw files are merged into the stored collection, and what happened to each."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(DOCUMENTS)
-    action = action_of(lambda: batch.load(data.raw(), warehouse, DOCUMENT))
-    return documents.unnested(warehouse.store(DOCUMENT).read(DOCUMENTS)).selectExpr(*DOCUMENT_VALUES, action)
+    batch.load(data.raw(), warehouse, DOCUMENT)
+    return documents.unnested(with_action(warehouse.store(DOCUMENT), DOCUMENTS)).selectExpr(*DOCUMENT_VALUES, "action")
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def load_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_seasons_across_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One team report read from each layout in turn, which must give the same rows three times."""
+    """One team report from each layout, which agree unless a game's sides are listed in different seasons."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse()
     batch.load(data.raw(), warehouse)
@@ -133,7 +133,4 @@ def _upsert_dimension(data: Sandbox, table: Table, rows: DataFrame) -> DataFrame
     store = data.warehouse(table).store(STAR)
     with Staging(data.spark) as staging, store.change() as change:
         change.upsert(table, staging.stage(rows.selectExpr(*table.columns, SOURCE_ORDER)))
-    stored = data.read(table).selectExpr(*table.key, "true AS was_stored")
-    action = first_label({"kept": f"{LOAD_ORDER} IS NULL", "updated": "was_stored"}, default="inserted")
-    merged = store.snapshot().read_with_order(table).join(stored, list(table.key), "left")
-    return merged.selectExpr(*table.columns, f"{action} AS action")
+    return with_action(store, table)

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import UTC, datetime
+from pyspark.sql import DataFrame
 
-from hoopmart.functions.text import first_label, literal
+from hoopmart.functions.text import first_label
+from hoopmart.operators.merge import CREATED_IN, UPDATED_IN
 from hoopmart.record import RECORD_FIELDS
-from hoopmart.tables import FACTS, LOAD_TIMES
+from hoopmart.storage.store import TableStore
+from hoopmart.tables import FACTS, LOAD_TIMES, Table
 
 FACT_VALUES = tuple(name for name in FACTS.columns if name not in LOAD_TIMES)
 DOCUMENT_VALUES = tuple(name for name in RECORD_FIELDS if name != "minutes_raw")
 
 
-def action_of(run_load: Callable[[], object]) -> str:
-    """Run a load; return the column that tells by a row's load times whether it was inserted, updated or kept."""
-    started = datetime.now(UTC)
-    run_load()
-    during = f"BETWEEN {literal(started)} AND {literal(datetime.now(UTC))}"
-    return f"{first_label({'inserted': f'created_at {during}', 'updated': f'updated_at {during}'}, 'kept')} AS action"
+def with_action(store: TableStore, table: Table) -> DataFrame:
+    """The table with an ``action``: whether a row was inserted, updated or kept since the store was started."""
+    action = first_label({"inserted": f"{CREATED_IN} IS NOT NULL", "updated": f"{UPDATED_IN} IS NOT NULL"}, "kept")
+    return store.snapshot().read_with_order(table).selectExpr(*table.columns, f"{action} AS action")

@@ -49,5 +49,5 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(FACTS, DIM_GAME)
     upkeep.refresh_summaries(warehouse)
-    batch.load(data.raw(), warehouse, STAR, defer=True)
+    batch.load(data.raw(), warehouse, STAR)
     return upkeep.refresh_incrementally(warehouse)

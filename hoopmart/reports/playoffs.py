@@ -68,7 +68,10 @@ def playoff_bracket(star: StarView, conferences: DataFrame) -> DataFrame:
 
 def playoff_games(star: StarView, scores: DataFrame | None = None) -> DataFrame:
     """The pairings of known teams in playoff games with a season, from ``scores`` if those are at hand."""
-    sides = in_season(team_scores(star) if scores is None else scores, PLAYOFFS)
+    if scores is None:
+        # Playoff games are few, so the other facts are dropped before anything is summed or shuffled.
+        scores = team_scores(star.of_games_where(f"game_type = '{PLAYOFFS}'"))
+    sides = in_season(scores, PLAYOFFS)
     return pairings(sides.join(star.teams.selectExpr(TEAM_ID), TEAM_ID), ["season_label", "game_date"])
 
 

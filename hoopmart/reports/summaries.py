@@ -27,7 +27,10 @@ _PLAYER_SEASON_TOTALS = {
 }
 
 TEAM_GAME_SUMMARY = Table(
-    "agg_team_game_totals", {**fields(*TEAM_GAME_KEY), "date_key": "int", **_TEAM_GAME_TOTALS}, key=TEAM_GAME_KEY
+    "agg_team_game_totals",
+    {**fields(*TEAM_GAME_KEY), "date_key": "int", **_TEAM_GAME_TOTALS},
+    key=TEAM_GAME_KEY,
+    by_game=True,
 )
 PLAYER_SEASON_SUMMARY = Table(
     "agg_player_season_totals",

@@ -78,7 +78,7 @@ def team_seasons(star: StarView) -> DataFrame:
 def team_season_rosters(star: StarView) -> DataFrame:
     """Each team's games, number of players and scoring, season by season."""
     seasons = aggregate(
-        star.facts.join(in_season(star.games), GAME_ID),
+        in_season(star.facts_with_season()),
         [TEAM_ID, "season_label"],
         f"count(DISTINCT {GAME_ID}) AS games",
         f"count(DISTINCT {PERSON_ID}) AS players",
@@ -153,7 +153,7 @@ def _regular_season_games(star: StarView) -> DataFrame:
 
 
 def _finals_scores(star: StarView) -> DataFrame:
-    return team_scores(star).where(f"game_type = '{PLAYOFFS}' AND {playoff_round(GAME_ID)} = {FINALS}")
+    return team_scores(star.of_games_where(f"game_type = '{PLAYOFFS}' AND {playoff_round(GAME_ID)} = {FINALS}"))
 
 
 def _leader(stat: str) -> str:

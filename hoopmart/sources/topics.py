@@ -9,12 +9,15 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.operators.frames import derive, is_narrow, spread
 from hoopmart.storage.deliveries import Deliveries
 from hoopmart.storage.paths import escape_glob
-from hoopmart.tables import EVENTS, Table
+from hoopmart.tables import EVENTS, KEPT, Table
+
+_TYPICAL_MESSAGE_BYTES = 1_600
 
 
 class Topic(Protocol):
@@ -27,13 +30,14 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The messages as a stream from the earliest on, in batches of about ``batch_size`` at most."""
+    def stream(self, batch_bytes: int) -> DataFrame:
+        """The messages as a stream from the earliest on, in batches of about this many stored bytes at most."""
 
-    def send(self, messages: DataFrame, label: str) -> None:
+    def send(self, messages: DataFrame, label: str, origin: str = "") -> int:
         """Append messages in the order of their ``msg_offset``, which must not be negative.
 
-        The label names this delivery, so that a topic which can recognise a repeated one may skip it.
+        The label names this delivery and the origin its input, so that a topic which can recognise a repeated delivery
+        may skip it. Returns the number of messages that the topic has got under this label.
         """
 
 
@@ -57,20 +61,18 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._deliveries.read()
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
+    def stream(self, batch_bytes: int) -> DataFrame:
         self._deliveries.folder.create()
-        backlog = self.read()
         reader = self.spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True)
-        if batch_size is not None:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch(backlog, batch_size))
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a folder or a glob. Written as a glob, the path may also be a single file.
         parent, slash, last = escape_glob(self.path.rstrip("/")).rpartition("/")
         messages = reader.parquet(f"{parent}{slash}{{{last}}}")
-        return spread(messages, "msg_offset") if batch_size is not None or is_narrow(backlog) else messages
+        return spread(messages, "msg_offset") if is_narrow(self.read()) else messages
 
-    def send(self, messages: DataFrame, label: str) -> None:
+    def send(self, messages: DataFrame, label: str, origin: str = "") -> int:
         placed = derive(messages, msg_offset=f"bigint(msg_offset) + {self._next_offset()}")
-        self._deliveries.append(placed, label, self.messages_per_file)
+        return self._deliveries.append(placed, label, origin, self.messages_per_file)
 
     def _next_offset(self) -> int:
         """The offset after the highest, which is in the last delivery unless that was empty."""
@@ -82,18 +84,33 @@ class FolderTopic:
                 return highest + 1
         return 0
 
-    def _files_per_batch(self, backlog: DataFrame, batch_size: int) -> int:
-        """A file is never split between batches, so the batch size becomes a number of average files."""
-        messages = backlog.count()
-        per_file = messages / len(backlog.inputFiles()) if messages else self.messages_per_file
-        return max(1, int(batch_size / per_file))
+
+class KeptTopic(FolderTopic):
+    """The topic that a ``Deduplicator`` writes, as its consumers read it: with the offsets of the original topic.
+
+    If the copy of an event with the lowest offset comes late, it is appended as a replacement, and the copy that was
+    written before it is hidden. Only a stream that was running in between has then seen both.
+    """
+
+    def read(self) -> DataFrame:
+        return self._without_replaced(super().read())
+
+    def stream(self, batch_bytes: int) -> DataFrame:
+        written = FolderTopic(self.spark, self.path, self.table).stream(batch_bytes)
+        return self._without_replaced(written).drop("event_id")
+
+    def _without_replaced(self, messages: DataFrame) -> DataFrame:
+        lower = super().read().where("is_replacement").selectExpr("event_id AS lower_id", "msg_offset AS lower_offset")
+        is_replaced = F.expr("event_id = lower_id AND msg_offset > lower_offset")
+        return messages.join(lower, is_replaced, "left_anti").drop("is_replacement")
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """One Kafka topic, or several changelog topics separated by commas. Needs Spark's Kafka connector.
 
-    Offsets order the messages of one partition, and so of one key. Delivery is at least once.
+    The latest name of a team or player is told by offset, and offsets order only one partition. So a topic with several
+    partitions is refused; Spark still reads one partition in many tasks. Delivery is at least once.
     """
 
     spark: SparkSession
@@ -108,29 +125,34 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self.from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        return self.from_kafka(self.spark.readStream.format("kafka").options(**self.read_options(batch_size)).load())
+    def stream(self, batch_bytes: int) -> DataFrame:
+        return self.from_kafka(self.spark.readStream.format("kafka").options(**self.read_options(batch_bytes)).load())
 
-    def send(self, messages: DataFrame, label: str) -> None:
+    def send(self, messages: DataFrame, label: str, origin: str = "") -> int:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all"}
         if "topic" not in self.table.columns:
             options["topic"] = self.topic
-        self.to_kafka(messages).write.format("kafka").options(**options).save()
+        sent = Observation()
+        rows = self.to_kafka(messages).observe(sent, F.count("*").alias("rows"))
+        rows.write.format("kafka").options(**options).save()
+        return sent.get["rows"]
 
-    def read_options(self, batch_size: int | None = None) -> dict[str, str]:
+    def read_options(self, batch_bytes: int | None = None) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        return options if batch_size is None else {**options, "maxOffsetsPerTrigger": str(batch_size)}
+        if batch_bytes is not None:
+            options["maxOffsetsPerTrigger"] = str(max(batch_bytes // _TYPICAL_MESSAGE_BYTES, 1))
+        return options
 
     def from_kafka(self, rows: DataFrame) -> DataFrame:
         """The connector's rows as messages."""
         messages = rows.selectExpr(
             "topic",
-            "offset AS msg_offset",
+            "IF(partition = 0, offset, raise_error(topic || ' must have a single partition')) AS msg_offset",
             "CAST(key AS string) AS msg_key",
             "CAST(value AS string) AS msg_value",
             "timestamp AS msg_time",
@@ -145,7 +167,9 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str, table: Table = EVENTS) -> Topic:
-    """The topic at ``kafka://host:port/name``, or in the folder at any other address."""
+    """The topic at ``kafka://host:port/name``, a de-duplicated one at ``kept:folder``, or that in any folder."""
+    if address.startswith("kept:"):
+        return KeptTopic(spark, address.removeprefix("kept:"), KEPT)
     if address.startswith("kafka://"):
         servers, _, topic = address.removeprefix("kafka://").partition("/")
         return KafkaTopic(spark, servers, topic, table)

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.storage.paths import Folder, escape_glob, write_new
 from hoopmart.tables import Table
 
+_NUMBER = "[0-9]" * 10
+# Spark's readers skip names that begin with an underscore.
+_SLIP, _INDEX = "_delivery.json", "_index"
+
 
 class Deliveries:
     """Each append appears at once as a numbered subfolder, and only once per label."""
@@ -25,18 +31,39 @@ class Deliveries:
         last = self._last()
         return self._read(self.folder / last if last else None)
 
-    def append(self, rows: DataFrame, label: str, rows_per_file: int = 0) -> None:
+    def read_index(self, table: Table) -> DataFrame:
+        """The rows that were given as the ``index`` of the deliveries."""
+        spark, pattern = self.folder.spark, f"{_NUMBER}-*/{_INDEX}"
+        if not self.folder.last_name(pattern):
+            return table.empty(spark)
+        return spark.read.load(f"{escape_glob(self.folder.path)}/{pattern}/part-*", "parquet", table.schema)
+
+    def append(
+        self, rows: DataFrame, label: str, origin: str = "", rows_per_file: int = 0, index: DataFrame | None = None
+    ) -> int:
+        """Deliver the rows unless the label has been used; return how many rows the delivery with this label holds.
+
+        ``origin`` says what the rows were made from. Using a label again for another origin is an error. An ``index``
+        appears together with the rows, but is hidden from their readers.
+        """
         suffix = hashlib.sha256(label.encode()).hexdigest()[:32]
-        if self._last(suffix):
-            return
-        draft = self.folder.draft_name()
-        rows = rows.selectExpr(*self.table.columns)
+        if earlier := self._last(suffix):
+            slip = json.loads(self.folder.read_text(f"{earlier}/{_SLIP}"))
+            if slip["origin"] != origin:
+                raise ValueError(f"{label!r} has already been delivered to {self.folder.path} from other input")
+            return slip["rows"]
+        draft, written = self.folder.draft_name(), Observation()
+        rows = rows.selectExpr(*self.table.columns).observe(written, F.count("*").alias("rows"))
         write_new(rows, self.folder / draft, self.table.format, maxRecordsPerFile=rows_per_file)
+        if index is not None:
+            write_new(index, self.folder / f"{draft}/{_INDEX}")
+        self.folder.write_text(f"{draft}/{_SLIP}", json.dumps({"label": label, "origin": origin, **written.get}))
         number = int((self._last() or "0").partition("-")[0]) + 1
         self.folder.publish(draft, f"{number:010d}-{suffix}")
+        return written.get["rows"]
 
     def _last(self, suffix: str = "*") -> str | None:
-        return self.folder.last_name(f"{'[0-9]' * 10}-{suffix}")
+        return self.folder.last_name(f"{_NUMBER}-{suffix}")
 
     def _read(self, path: str | None) -> DataFrame:
         spark, table = self.folder.spark, self.table

@@ -41,17 +41,13 @@ class Folder:
         """The path with its file system, which means the same from any working directory."""
         return self._files.makeQualified(self._entry("")).toString()
 
-    def create(self) -> None:
-        if not self.exists():
-            self._files.mkdirs(self._entry(""))
+    def create(self, name: str = "") -> None:
+        if not self.exists(name):
+            self._files.mkdirs(self._entry(name))
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._entry("")).getLength()
-
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted last components of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -68,6 +64,13 @@ class Folder:
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._entry(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def draft_name(self) -> str:
         """A fresh name that Spark's readers skip, for output that ``publish`` makes visible once it is complete."""
         return f"_drafts/{uuid4().hex}"
@@ -82,11 +85,7 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Write a new file that readers see whole or not at all."""
         draft = self.draft_name()
-        stream = self._files.create(self._entry(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_text(draft, text)
         self.publish(draft, name)
 
 

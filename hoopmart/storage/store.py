@@ -4,41 +4,53 @@ Spark replaces neither a table that it is reading nor several tables at once. So
 and a small JSON file, published last, says which folders make up each table::
 
     root/versions/0000000007.json    root/dim_team/0000000007-<id>/part-*.parquet
+                                     root/fact_player_game_stats/0000000007-<id>/games=00224/part-*.parquet
 
-A job that stops halfway has published nothing, and readers of an earlier version are not disturbed.
+A job that stops halfway has published nothing, and readers of an earlier version are not disturbed. Tables that are
+stored by game are plain Parquet partitions, and a change rewrites only those that its games lie in.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.functions.text import one_of
 from hoopmart.operators import merge
-from hoopmart.operators.frames import run_together
+from hoopmart.operators.frames import run_together, union_all
+from hoopmart.record import GAME_ID
 from hoopmart.storage.paths import Folder, write_new
-from hoopmart.tables import Table
+from hoopmart.tables import GAME_PARTITION, Table
 
-# Deferred upserts are folded together once a table has this many folders, and into an older folder once they have
-# grown to this share of its size. A row is thereby rewritten a logarithmic number of times.
-MAX_FOLDERS = 8
-FOLD_SHARE = 0.25
+_PARTITION = "games"
+
+# The names of some partitions of a table that is stored by game, or None for the whole table.
+Partitions = Collection[str] | None
+
+
+def partitions_of(games: DataFrame) -> list[str]:
+    """The partitions that the rows' games lie in."""
+    return sorted(row[0] for row in games.selectExpr(GAME_PARTITION).distinct().collect())
 
 
 @dataclass
 class Version:
-    """What one published version holds. ``epoch`` rises whenever rows come from another ``source`` than before."""
+    """What one published version holds. ``epoch`` rises whenever rows come from another ``source`` than before.
+
+    A table is its folder in ``wholes``, except for those of its ``partitions`` that have a folder of their own.
+    """
 
     number: int = 0
     source: str | None = None
     epoch: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    wholes: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, dict[str, str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -53,38 +65,39 @@ class Snapshot:
     def spark(self) -> SparkSession:
         return self.root.spark
 
-    def folders(self, table: Table) -> list[str]:
-        """The paths of the table's folders, oldest first. Only adopted data is recorded by URI, so a store can move."""
-        return [name if ":/" in name else self.root / name for name in self.version.folders.get(table.name, [])]
-
     def has(self, table: Table) -> bool:
-        return bool(self.folders(table))
+        return table.name in self.version.wholes or table.name in self.version.partitions
 
     def note(self, name: str, default: Any = None) -> Any:
         return self.version.notes.get(name, default)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it has never been written."""
-        if len(self.folders(table)) == 1:
-            return self.spark.read.load(self.folders(table), table.format, table.schema)
-        return self.read_with_order(table).drop(*merge.order_columns(table))
+    def read(self, table: Table, only: Partitions = None) -> DataFrame:
+        """The table's current rows, or ``only`` those in some partitions; none if it has never been written."""
+        return self._read(table, only)
 
-    def read_with_order(self, table: Table) -> DataFrame:
-        """The current rows with their ``load_order``, which tells which of two rows was loaded later."""
-        if not self.has(table):
-            return merge.with_order_columns(table).empty(self.spark)
-        return merge.merge(table, self.layers(table))
+    def read_with_order(self, table: Table, only: Partitions = None) -> DataFrame:
+        """Like ``read``, with the bookkeeping of merges, such as each row's ``load_order``."""
+        return self._read(merge.with_bookkeeping(table), only)
 
     def loaded_since(self, earlier: Snapshot, table: Table) -> DataFrame:
-        """Every row upserted after an earlier version and, if that came from a topic, the topic's rows before it."""
-        first_epoch = earlier.version.epoch + (earlier.version.source is None)
+        """Every row upserted after an earlier version."""
         rows = self.read_with_order(table)
-        return rows.where(f"{merge.LOAD_ORDER}.epoch >= {first_epoch}") if earlier.has(table) else rows
-
-    def layers(self, table: Table, start: int = 0) -> list[DataFrame]:
-        """The unmerged rows of each of the table's folders from ``start`` on."""
-        schema = merge.with_order_columns(table).schema
-        return [self.spark.read.load(path, table.format, schema) for path in self.folders(table)[start:]]
+        return rows.where(f"{merge.UPDATED_IN} > {earlier.version.number}") if earlier.has(table) else rows
+
+    def _read(self, table: Table, only: Partitions) -> DataFrame:
+        only = set(only) if table.by_game and only is not None else None
+        own, whole = self.version.partitions.get(table.name, {}), self.version.wholes.get(table.name)
+        paths = [self.root / f"{own[name]}/{_PARTITION}={name}" for name in own if only is None or name in only]
+        parts = [self.spark.read.load(paths, table.format, table.schema)] if paths else []
+        if whole and (only is None or only - own.keys()):
+            # Only adopted data is recorded by URI, so a store can move.
+            rest = self.spark.read.load(whole if ":/" in whole else self.root / whole, table.format, table.schema)
+            if only is not None:
+                rest = rest.where(one_of(GAME_PARTITION, sorted(only - own.keys())))
+            elif own:
+                rest = rest.where(f"NOT {one_of(GAME_PARTITION, own)}")
+            parts.append(rest)
+        return union_all(parts) if parts else table.empty(self.spark)
 
 
 class Change:
@@ -92,14 +105,15 @@ class Change:
 
     def __init__(self, before: Snapshot, source: str | None):
         self.before = before
-        self._writes: dict[Table, partial] = {}
+        self._writes: dict[Table, Callable[[], None]] = {}
         last = before.version
         epoch = last.epoch if source is not None and source == last.source else last.epoch + 1
-        self._next = Version(last.number + 1, source, epoch, dict(last.folders), dict(last.notes))
+        self._next = Version(last.number + 1, source, epoch, dict(last.wholes), dict(last.partitions), dict(last.notes))
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        self._next.folders[table.name] = [Folder(self.before.spark, path).uri]
+        self._next.wholes[table.name] = Folder(self.before.spark, path).uri
+        self._next.partitions.pop(table.name, None)
 
     def note(self, name: str, value: Any) -> None:
         """Keep a small JSON value, such as a job's progress, with the version."""
@@ -107,44 +121,63 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
-        path = self._add_folder(table, keep=0)
-        self._writes[table] = partial(write_new, rows.selectExpr(*table.columns), path, table.format)
+        self._add(table, lambda: self._write(table, rows.selectExpr(*table.columns), None))
+
+    def replace_games(self, table: Table, games: DataFrame, rows: DataFrame) -> None:
+        """In a table that is stored by game, make these rows all that the games have."""
 
-    def upsert(self, table: Table, rows: DataFrame, defer: bool = False) -> None:
+        def write() -> None:
+            touched = partitions_of(games)
+            others = self.before.read(table, touched).join(games, GAME_ID, "left_anti")
+            self._write(table, others.unionByName(rows.selectExpr(*table.columns)), touched)
+
+        self._add(table, write)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into the table by its key; rows with one key are ordered by their ``source_order``, if any.
 
-        The merged table is written as a whole. With ``defer`` only the new rows are written and readers merge them,
-        so that frequent small changes to a large table cost what they hold.
+        The rows are read more than once, so stage expensive ones.
         """
-        keep = _folders_to_keep(self.before, table) if defer else 0
-        self._writes[table] = partial(self._write_merged, table, rows, keep, self._add_folder(table, keep))
 
-    def _add_folder(self, table: Table, keep: int) -> str:
-        if table in self._writes:
-            raise ValueError(f"{table.name} is written twice in one change")
-        name = f"{table.name}/{self._next.number:010d}-{uuid4().hex[:12]}"
-        self._next.folders[table.name] = [*self.before.version.folders.get(table.name, [])[:keep], name]
-        return self.before.root / name
+        def write() -> None:
+            touched = partitions_of(rows) if table.by_game else None
+            stored = self.before.read_with_order(table, touched) if self.before.has(table) else None
+            load = merge.Load(self._next.number, self._next.epoch, self._next.source)
+            self._write(table, merge.merge(table, stored, rows, load), touched)
 
-    def _write_merged(self, table: Table, rows: DataFrame, keep: int, path: str) -> None:
-        incoming = merge.latest_rows(table, rows, self._next.epoch)
-        write_new(merge.merge(table, [*self.before.layers(table, keep), incoming]), path, table.format)
+        self._add(table, write)
 
     def publish(self) -> None:
         run_together(self.before.spark, self._writes.values())
-        self.before.root.publish_text(f"versions/{self._next.number:010d}.json", json.dumps(asdict(self._next)))
+        self.before.root.publish_text(_version_file(self._next.number), json.dumps(asdict(self._next)))
 
-
-def _folders_to_keep(snapshot: Snapshot, table: Table) -> int:
-    """How many of a table's oldest folders a deferred upsert leaves as they are."""
-    folders = snapshot.folders(table)
-    if len(folders) < MAX_FOLDERS:
-        return len(folders)
-    sizes = [Folder(snapshot.spark, path).size() for path in folders]
-    keep = len(sizes) - 1
-    while keep > 0 and sum(sizes[keep:]) >= FOLD_SHARE * sizes[keep - 1]:
-        keep -= 1
-    return keep
+    def _add(self, table: Table, write: Callable[[], None]) -> None:
+        if table in self._writes:
+            raise ValueError(f"{table.name} is written twice in one change")
+        self._writes[table] = write
+
+    def _write(self, table: Table, rows: DataFrame, replaced: Partitions) -> None:
+        """Write the new content of some partitions, or of the whole table."""
+        root, folder = self.before.root, f"{table.name}/{self._next.number:010d}-{uuid4().hex[:12]}"
+        if not table.by_game:
+            write_new(rows, root / folder, table.format)
+            self._next.wholes[table.name] = folder
+            return
+        # Rebalancing gives a partition few files, yet splits a large one between tasks.
+        dealt = rows.selectExpr("*", f"{GAME_PARTITION} AS {_PARTITION}").hint("rebalance", _PARTITION)
+        write_new(dealt.sortWithinPartitions(_PARTITION, GAME_ID), root / folder, partitionBy=_PARTITION)
+        kept = self._next.partitions.get(table.name, {})
+        if replaced is None:
+            self._next.wholes.pop(table.name, None)
+            kept, replaced = {}, [name.partition("=")[2] for name in root.names(f"{folder}/{_PARTITION}=*")]
+        for name in replaced:
+            # Spark writes no folder for a partition that has lost all its rows.
+            root.create(f"{folder}/{_PARTITION}={name}")
+        self._next.partitions[table.name] = {**kept, **dict.fromkeys(replaced, folder)}
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
 
 
 class TableStore:
@@ -156,12 +189,21 @@ class TableStore:
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The latest version, or an earlier one by its number. Version 0 is the empty store."""
-        name = self.root.last_name("versions/*.json" if number is None else f"versions/{number:010d}.json")
-        if number and not name:
+        if number is None:
+            number = self._latest_number()
+        elif number and not self.root.exists(_version_file(number)):
             raise FileNotFoundError(f"{self.root.path} has no version {number}")
-        version = Version(**json.loads(self.root.read_text(f"versions/{name}"))) if name else Version()
+        version = Version(**json.loads(self.root.read_text(_version_file(number)))) if number else Version()
         return Snapshot(self.root, version)
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last; a listing would grow with them."""
+        number, step = 0, 1
+        while step:
+            found = self.root.exists(_version_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        return number
+
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
@@ -169,8 +211,8 @@ class TableStore:
     def change(self, source: str | None = None) -> Iterator[Change]:
         """Collect writes, then run and publish them together; after an error nothing is published.
 
-        A change overrides all earlier ones, except that successive changes from one named ``source``, such as a
-        topic, are ordered by their rows' ``source_order`` alone. They may thus arrive in any order, or twice.
+        A change overrides all earlier ones, except that rows from one named ``source``, such as a topic, are ordered
+        among themselves by their ``source_order`` alone. They may thus arrive in any order, or twice.
         """
         change = Change(self.snapshot(), source)
         yield change

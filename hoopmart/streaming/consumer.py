@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hoopmart.operators.frames import run_together
+from hoopmart.operators.frames import aggregate, run_together
+from hoopmart.operators.ordered import number_rows
 from hoopmart.sources.topics import Topic
 from hoopmart.storage.deliveries import Deliveries
 from hoopmart.storage.staging import Staging
 from hoopmart.streaming import events
 from hoopmart.streaming.jobs import DRAIN, Pace, StreamJob, batch_label
+from hoopmart.tables import Table
 from hoopmart.warehouse import Warehouse, chosen_layouts, upsert_records
 
 log = logging.getLogger(__name__)
 
+RECEIPTS = Table("receipts", {"msg_key": "string", "messages": "bigint"})
+
+_COUNTS = {"consumed": "count(*)", "loaded": f"count_if({events.IS_VALID})"}
+
 
 @dataclass(frozen=True)
 class Counters:
@@ -43,8 +49,9 @@ class Counters:
 class Consumer(StreamJob):
     """Validates each batch once, sets invalid messages aside and upserts the records into one layout or all.
 
-    A layout publishes a batch's rows, label and counters as one change. When a batch is repeated because some layout
-    failed, the others recognise it and only that one catches up.
+    A batch is flushed in ranges of offsets, each of at most the pace's ``batch_size`` messages. A layout publishes a
+    flush's rows, its place in the batch and the counters as one change. When a batch is repeated after a stop, each
+    layout therefore goes on with the first flush that it lacks.
     """
 
     def __init__(self, topic: Topic, warehouse: Warehouse, layout: str = "all", pace: Pace = DRAIN):
@@ -53,44 +60,89 @@ class Consumer(StreamJob):
         self.warehouse = warehouse
         self._failed = dict.fromkeys(chosen_layouts(layout), 0)
         self._dead_letters = Deliveries(self.spark, self.store.root / "dead_letters", events.DEAD_LETTERS)
+        self._receipts = Deliveries(self.spark, self.store.root / RECEIPTS.name, RECEIPTS)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self._on_batch)
 
     def counters(self) -> dict[str, Counters]:
         """Each layout's counters over all runs of this consumer."""
-        return {layout: replace(self._progress(layout)[1], failed=failed) for layout, failed in self._failed.items()}
+        return {
+            layout: replace(Counters(**self._progress(layout).counters), failed=failed)
+            for layout, failed in self._failed.items()
+        }
 
     def dead_letters(self) -> DataFrame:
         return self._dead_letters.read()
 
-    def _progress(self, layout: str) -> tuple[str | None, Counters]:
-        note = self.warehouse.store(layout).snapshot().note(f"consumer {self.name}", {})
-        return note.get("batch"), Counters(**note.get("counters", {}))
+    def receipts(self) -> DataFrame:
+        """How many ``messages`` with each ``msg_key`` each batch took, to be held against what was sent."""
+        return self._receipts.read()
+
+    def _progress(self, layout: str) -> _Progress:
+        return _Progress(**self.warehouse.store(layout).snapshot().note(f"consumer {self.name}", {}))
 
     def _on_batch(self, messages: DataFrame, batch_id: int) -> None:
         label = batch_label(messages, batch_id)
         with Staging(self.spark) as staging:
-            checked, counts = staging.stage_measured(
-                events.check_messages(messages), consumed="count(*)", loaded=f"count_if({events.IS_VALID})"
-            )
-            records = events.valid_records(checked)
-            writes = [partial(self._flush, layout, records, label, **counts) for layout in self._failed]
-            if counts["loaded"] < counts["consumed"]:
+            checked, counts = staging.stage_measured(events.check_messages(messages), **_COUNTS)
+            progress = {layout: self._progress(layout) for layout in self._failed}
+            done = {layout: mark.messages if mark.batch == label else 0 for layout, mark in progress.items()}
+            batch = _Batch(label, checked, **counts)
+            size = self.pace.batch_size or max(batch.consumed, 1)
+            if size < batch.consumed or any(0 < held < batch.consumed for held in done.values()):
+                batch = batch.numbered(staging)
+            receipts = aggregate(checked, ["msg_key"], "count(*) AS messages")
+            writes = [partial(self._flush_all, layout, batch, done[layout], size) for layout in self._failed]
+            writes.append(partial(self._receipts.append, receipts, label))
+            if batch.loaded < batch.consumed:
                 writes.append(partial(self._dead_letters.append, events.dead_letters(checked), label))
             run_together(self.spark, writes)
 
-    def _flush(self, layout: str, records: DataFrame, label: str, consumed: int, loaded: int) -> None:
-        last_label, counters = self._progress(layout)
-        if last_label == label:
-            return
-        counters = counters.after_flush(consumed, loaded)
+    def _flush_all(self, layout: str, batch: _Batch, done: int, size: int) -> None:
+        for start in range(done, batch.consumed, size):
+            end = min(start + size, batch.consumed)
+            self._flush(layout, batch.part(start, end), end)
+
+    def _flush(self, layout: str, part: _Batch, end: int) -> None:
+        counters = Counters(**self._progress(layout).counters).after_flush(part.consumed, part.loaded)
         try:
-            with self.warehouse.store(layout).change(source=self.topic.name) as change:
-                upsert_records(change, layout, records, defer=True)
-                change.note(f"consumer {self.name}", {"batch": label, "counters": asdict(counters)})
+            with Staging(self.spark) as staging, self.warehouse.store(layout).change(self.topic.name) as change:
+                upsert_records(change, layout, events.valid_records(part.checked), staging)
+                change.note(f"consumer {self.name}", asdict(_Progress(part.label, end, asdict(counters))))
         except Exception:
-            self._failed[layout] += loaded
-            log.error("%s layout: a flush of %d records failed and will be repeated on restart", layout, loaded)
+            self._failed[layout] += part.loaded
+            log.error("%s layout: a flush of %d records failed and will be repeated on restart", layout, part.loaded)
             raise
         log.info("%s layout: %s", layout, counters)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """A layout holds the first so many ``messages`` of this ``batch``, and all earlier batches."""
+
+    batch: str | None = None
+    messages: int = 0
+    counters: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Checked messages, how many they are and how many of them are valid."""
+
+    label: str
+    checked: DataFrame
+    consumed: int
+    loaded: int
+
+    def numbered(self, staging: Staging) -> _Batch:
+        """Staged in the order of their offsets, so that reading a part skips the files of the others."""
+        rows = number_rows(self.checked, "place", ["msg_offset", "msg_key"], staging=staging)
+        return replace(self, checked=staging.stage(rows.repartitionByRange("place")))
+
+    def part(self, start: int, end: int) -> _Batch:
+        """The messages after the first ``start`` up to the ``end``-th. Only a numbered batch has smaller parts."""
+        if (start, end) == (0, self.consumed):
+            return self
+        checked = self.checked.where(f"place > {start} AND place <= {end}")
+        return _Batch(self.label, checked, *checked.selectExpr(*_COUNTS.values()).first())

@@ -1,7 +1,7 @@
 """Live results that follow corrections: of all valid messages about a stat line, only the latest counts.
 
-A streaming aggregate can only add. These jobs keep the current stat lines in a table, and each batch recomputes just
-the games that it mentions.
+A streaming aggregate can only add. These jobs keep the current stat lines in a table that is stored by game, and each
+batch reads just the partitions of the games that it mentions, and recomputes those games.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import first_label
 from hoopmart.operators.frames import aggregate, union_all
-from hoopmart.operators.merge import SOURCE_ORDER, source_order
+from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.operators.ranking import last_per_key
 from hoopmart.record import GAME_ID, LINE_KEY, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Change
+from hoopmart.storage.store import Change, partitions_of
 from hoopmart.streaming.events import check_messages, valid_records
 from hoopmart.streaming.jobs import TableJob
 from hoopmart.tables import Table
@@ -26,7 +26,7 @@ _LINE_VALUES = {"msg_offset": "bigint", **fields("home_away", "points", "assists
 _HELD = ("games", "stat_lines", *(f"total_{stat}" for stat in HEADLINE))
 _SUPERSEDED = ("superseded_events", "superseded_points")
 
-CURRENT_LINES = Table("current_lines", {**fields(*LINE_KEY), **_LINE_VALUES}, key=LINE_KEY)
+CURRENT_LINES = Table("current_lines", {**fields(*LINE_KEY), **_LINE_VALUES}, key=LINE_KEY, by_game=True)
 CORRECTED_TOTALS = Table("corrected_totals", dict.fromkeys((TEAM_ID, *_HELD, *_SUPERSEDED), "bigint"), key=(TEAM_ID,))
 SCOREBOARD = Table(
     "scoreboard",
@@ -37,6 +37,7 @@ SCOREBOARD = Table(
         "stat_lines": "bigint",
     },
     key=(GAME_ID,),
+    by_game=True,
 )
 
 
@@ -48,9 +49,10 @@ class _CurrentLinesJob(TableJob):
     def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
         records = valid_records(check_messages(messages))
         arrived = staging.stage(records.selectExpr(*CURRENT_LINES.columns, SOURCE_ORDER))
-        before = change.before.read(CURRENT_LINES).join(arrived.selectExpr(GAME_ID).distinct(), GAME_ID, "left_semi")
+        nearby = change.before.read(CURRENT_LINES, partitions_of(arrived))
+        before = staging.stage(nearby.join(arrived.selectExpr(GAME_ID).distinct(), GAME_ID, "left_semi"))
         after = last_per_key(union_all([before, arrived]), LINE_KEY, ["msg_offset"], list(_LINE_VALUES))
-        change.upsert(CURRENT_LINES, arrived, defer=True)
+        change.upsert(CURRENT_LINES, arrived)
         self.update(change, arrived, before, after)
 
 
@@ -104,9 +106,8 @@ class Scoreboard(_CurrentLinesJob):
             "sum(stat_lines) AS stat_lines",
         )
         leader = first_label({"home": "home_points > away_points", "away": "home_points < away_points"}, "level")
-        recomputed = source_order(str(change.before.version.number))
-        scores = games.selectExpr("*", f"IF(home_team_id <> away_team_id, {leader}, NULL) AS leader", recomputed)
-        change.upsert(SCOREBOARD, scores, defer=True)
+        scores = games.selectExpr("*", f"IF(home_team_id <> away_team_id, {leader}, NULL) AS leader")
+        change.upsert(SCOREBOARD, scores)
 
     def result(self) -> DataFrame:
         return self.store.read(SCOREBOARD)

@@ -8,20 +8,21 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.functions.json_text import integer_text, whole_json
 from hoopmart.functions.league import team_full_name
 from hoopmart.functions.numbers import integer, rounded_ratio
-from hoopmart.functions.text import lookup, trimmed
-from hoopmart.operators.frames import derive, evaluate_once
+from hoopmart.functions.text import literal, lookup, trimmed
+from hoopmart.operators.frames import derive, evaluate_once, union_all
 from hoopmart.operators.merge import source_order
 from hoopmart.operators.ordered import number_rows
 from hoopmart.operators.ranking import top_k
 from hoopmart.record import PERSON_ID, TEAM_ID, fields
-from hoopmart.reports.measures import by_category
+from hoopmart.reports.measures import by_category, ordered_list
 from hoopmart.sources.topics import Topic
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Change
+from hoopmart.storage.store import Change, Snapshot
 from hoopmart.streaming.jobs import DRAIN, Pace, TableJob
 from hoopmart.streaming.totals import PLAYER_TOTALS, TEAM_STATS, TEAM_TOTALS, RunningTotals, Totals
 from hoopmart.tables import Table, struct_type
@@ -107,6 +108,22 @@ PLAYER_LEADERS = Board(
     ),
 )
 
+_SHOWN_TEAM = {name: kind for name, kind in TEAM_BOARD.table.columns.items() if name != "board_rank"}
+_SHOWN_PLAYER = {
+    **fields(PERSON_ID, "display_name", "team_tricode"),
+    **dict.fromkeys(("total_points", "total_assists", "total_rebounds", "player_rows_seen"), "bigint"),
+}
+_TOP_LISTS = {"top_scorers": "points", "top_assists": "assists", "top_rebounds": "rebounds"}
+PAYLOAD = Table(
+    "dashboard_payload",
+    {
+        "ready": "boolean",
+        "last_update_ts": "timestamp",
+        "team_leaderboard": f"array<{struct_type(_SHOWN_TEAM)}>",
+        **dict.fromkeys(_TOP_LISTS, f"array<{struct_type(_SHOWN_PLAYER)}>"),
+    },
+)
+
 
 class LiveBoard(RunningTotals):
     """Keeps running totals and publishes their whole ranking after every batch, since a stream cannot be ranked."""
@@ -158,31 +175,64 @@ def entity_updates(changelog: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class DashboardStatus:
-    """Whether the state has been filled at all, and when it was last written."""
-
-    ready: bool
-    last_update: datetime | None
-
-
 class DashboardState(TableJob):
     """Keeps the latest update of each team and player. Unusable messages are skipped and delete nothing."""
 
     def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
-        change.upsert(ENTITY_STATE, entity_updates(messages), defer=True)
-        change.note("last_update", datetime.now(UTC).isoformat())
+        updates, found = staging.stage_measured(entity_updates(messages), updates="count(*)")
+        if found["updates"]:
+            change.upsert(ENTITY_STATE, updates)
+        if found["updates"] or not messages.where("msg_value IS NOT NULL").isEmpty():
+            change.note("last_update", datetime.now(UTC).isoformat())
 
     def result(self) -> DataFrame:
         return self.store.read(ENTITY_STATE)
 
     def board(self, board: Board, conferences: DataFrame) -> DataFrame:
         """A board as the current state gives it, for a dashboard that sees only the changelogs."""
-        (id_column,) = board.totals.table.key
-        state = self.result().where(f"entity = '{board.entity}'")
-        totals = state.selectExpr("*", f"entity_id AS {id_column}", "name AS team_name", "name AS display_name")
-        return board.rank(totals, conferences).selectExpr(*board.table.columns)
-
-    def status(self) -> DashboardStatus:
-        last_update = self.store.snapshot().note("last_update")
-        return DashboardStatus(last_update is not None, last_update and datetime.fromisoformat(last_update))
+        return _ranked(self.store.read(ENTITY_STATE), board, conferences).selectExpr(*board.table.columns)
+
+
+class Dashboard(DashboardState):
+    """Publishes after every batch the one row that a dashboard shows, all of it from one version of the state."""
+
+    def __init__(self, conferences: DataFrame, topic: Topic, root: str, pace: Pace = DRAIN):
+        super().__init__(topic, root, pace)
+        self.conferences = conferences
+
+    def start(self) -> StreamingQuery:
+        # Topics without messages give no batch, yet they have been read.
+        if not self.store.snapshot().has(PAYLOAD) and self.topic.read().isEmpty():
+            self._publish()
+        return super().start()
+
+    def on_batch(self, messages: DataFrame, batch_id: int) -> None:
+        super().on_batch(messages, batch_id)
+        self._publish()
+
+    def result(self) -> DataFrame:
+        """The latest payload. Before the topics have been read it is not ``ready`` and its lists are empty."""
+        stored = self.store.snapshot()
+        return stored.read(PAYLOAD) if stored.has(PAYLOAD) else self._payload(self.store.snapshot(0), ready=False)
+
+    def _publish(self) -> None:
+        with self.store.change(source=self.topic.name) as change:
+            change.replace(PAYLOAD, self._payload(change.before, ready=True))
+
+    def _payload(self, stored: Snapshot, ready: bool) -> DataFrame:
+        state, last_update = stored.read(ENTITY_STATE), stored.note("last_update")
+        ranked = union_all(_ranked(state, board, self.conferences) for board in (TEAM_BOARD, PLAYER_LEADERS))
+        lists = {"team_leaderboard": (_SHOWN_TEAM, "board_rank", "entity = 'team'")}
+        lists |= {name: (_SHOWN_PLAYER, "leader_rank", f"category = '{kind}'") for name, kind in _TOP_LISTS.items()}
+        return ranked.selectExpr(
+            f"{ready} AS ready",
+            f"timestamp({literal(last_update and datetime.fromisoformat(last_update))}) AS last_update_ts",
+            *(f"{ordered_list(list(shown), [rank], part)} AS {name}" for name, (shown, rank, part) in lists.items()),
+        )
+
+
+def _ranked(state: DataFrame, board: Board, conferences: DataFrame) -> DataFrame:
+    (id_column,) = board.totals.table.key
+    own = state.where(f"entity = '{board.entity}'")
+    totals = own.selectExpr("*", f"entity_id AS {id_column}", "name AS team_name", "name AS display_name")
+    return board.rank(totals, conferences)

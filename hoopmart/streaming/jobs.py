@@ -13,18 +13,29 @@ from hoopmart.sources.topics import Topic
 from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Change, TableStore
 
+BATCH_BYTES_PER_CORE = 64 << 20
+# Spark fixes this for each batch, also for a repeated one. In an aggregate it tells what the latest batch has added.
+BATCH_TIME = "current_timestamp() AS batch_time"
+
 
 @dataclass(frozen=True)
 class Pace:
-    """At most about ``batch_size`` messages per batch, until the topic is drained or else every ``flush_interval``."""
+    """How a job takes its messages: in batches until the topic is drained, or else one every ``flush_interval``.
+
+    A batch holds about ``batch_bytes`` of the topic at most, by default ``BATCH_BYTES_PER_CORE`` for each core, so a
+    backlog of any size is committed bit by bit. A consumer further cuts a batch into flushes of ``batch_size``
+    messages.
+    """
 
     batch_size: int | None = None
     flush_interval: float = 5.0
     drain: bool = True
+    batch_bytes: int | None = None
 
     def __post_init__(self) -> None:
-        if (self.batch_size is not None and self.batch_size < 1) or self.flush_interval < 0:
-            raise ValueError("the batch size must be positive and the flush interval must not be negative")
+        sizes = (self.batch_size, self.batch_bytes)
+        if any(size is not None and size < 1 for size in sizes) or self.flush_interval < 0:
+            raise ValueError("batch sizes must be positive and the flush interval must not be negative")
 
     def trigger(self) -> dict:
         if self.drain:
@@ -54,7 +65,8 @@ class StreamJob(ABC):
         """The job's transformation and sink."""
 
     def start(self) -> StreamingQuery:
-        writer = self.writer(self.topic.stream(self.pace.batch_size)).trigger(**self.pace.trigger())
+        batch_bytes = self.pace.batch_bytes or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        writer = self.writer(self.topic.stream(batch_bytes)).trigger(**self.pace.trigger())
         return writer.start(checkpointLocation=self.store.root / "checkpoint")
 
     def run(self) -> Self:
@@ -71,9 +83,9 @@ class TableJob(StreamJob):
         """Add one batch's writes to the change."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.foreachBatch(self._on_batch)
+        return messages.writeStream.foreachBatch(self.on_batch)
 
-    def _on_batch(self, messages: DataFrame, batch_id: int) -> None:
+    def on_batch(self, messages: DataFrame, batch_id: int) -> None:
         label = batch_label(messages, batch_id)
         if self.store.snapshot().note("batch") == label:
             return

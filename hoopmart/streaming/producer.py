@@ -21,6 +21,7 @@ from hoopmart.streaming.events import EVENT_TYPE, PAYLOAD, SCHEMA_VERSION
 log = logging.getLogger(__name__)
 
 DEFAULT_PRODUCER = "boxscore-producer"
+EVENTS_PER_CORE = 500_000
 
 
 @dataclass(frozen=True)
@@ -35,30 +36,47 @@ class PublishReport:
 
 @dataclass(frozen=True)
 class Producer:
-    """One run of a producer, which sends once.
+    """One run of a producer, which may be repeated after a stop or with a higher limit.
 
     Event ids derive from the run id and the record's number, so whatever a retried task or a repeated run sends again
-    is recognisable as a retry.
+    is recognisable as a retry. Events leave in deliveries of ``delivery_size``, by default ``EVENTS_PER_CORE`` for each
+    core, so that consumers can start on the first while the others are written.
     """
 
     topic: Topic
     name: str = DEFAULT_PRODUCER
     run_id: str = field(default_factory=lambda: str(uuid4()))
+    delivery_size: int | None = None
 
     def publish(self, parsed: ParsedInput, start_event: int = 0, limit: int | None = None) -> PublishReport:
-        """Skip ``start_event`` records and send at most ``limit``, each traced by its number in the whole input."""
-        records = numbered(parsed.records, start_event, limit)
-        self.send(records, source_line="record_number", skipped=start_event)
-        remaining = max(0, parsed.record_count - start_event)
-        sent = remaining if limit is None else min(remaining, limit)
-        report = PublishReport(self.run_id, start_event, sent, start_event + sent)
+        """Skip ``start_event`` records and send at most ``limit``, each traced by its number in the whole input.
+
+        The report counts what the topic has got from this run. A topic that knows a delivery already tells its size,
+        and the run goes on after it. It refuses the run id if that was used for other input.
+        """
+        if start_event < 0 or (limit is not None and limit < 0):
+            raise ValueError(f"start and limit must not be negative, but are {start_event} and {limit}")
+        end = parsed.record_count if limit is None else min(start_event + limit, parsed.record_count)
+        most = self.delivery_size or EVENTS_PER_CORE * self.topic.spark.sparkContext.defaultParallelism
+        reached, identity = start_event, f"concat({literal(self.run_id)}, ':', record_number)"
+        while reached < end:
+            size = min(most, end - reached)
+            records = numbered(parsed.records, reached, size if reached + size < parsed.record_count else None)
+            messages = self.messages(records, identity, source_line="record_number", skipped=reached)
+            delivered = self.topic.send(messages, f"{self.run_id} after {reached}", parsed.fingerprint)
+            if not delivered:
+                raise RuntimeError(f"records {reached + 1} to {end} could not be numbered; do their lines lack ids?")
+            reached += delivered
+        report = PublishReport(self.run_id, start_event, reached - start_event, reached)
         log.info("%s", report)
         return report
 
-    def send(self, records: DataFrame, source_line: str, skipped: int = 0) -> None:
-        """Send records in the order of their ``record_number``, with the column ``source_line`` in their trace."""
-        key = side_key(GAME_ID, TEAM_ID)
-        digest = f"md5(concat({literal(self.run_id)}, ':', record_number))"
+    def messages(self, records: DataFrame, identity: str, source_line: str, skipped: int = 0) -> DataFrame:
+        """Records as messages in the order of their ``record_number``.
+
+        The event id is a hash of the expression ``identity``, and the trace holds the column ``source_line``.
+        """
+        key, digest = side_key(GAME_ID, TEAM_ID), f"md5({identity})"
         sent_at = datetime.now(UTC)
         payload = (f"{utc_midnight_text(name)} AS {name}" if name == "game_date" else name for name in PAYLOAD)
         trace = f"{literal(self.name)} AS producer_name, {literal(self.run_id)} AS producer_run_id, source_file"
@@ -72,10 +90,9 @@ class Producer:
             "payload": f"struct({', '.join(payload)})",
         }
         members = ", ".join(f"{value} AS {name}" for name, value in event.items())
-        messages = records.selectExpr(
+        return records.selectExpr(
             f"record_number - {skipped + 1} AS msg_offset",
             f"{key} AS msg_key",
             f"{json_with_nulls(f'struct({members})')} AS msg_value",
             f"{literal(sent_at)} AS msg_time",
         )
-        self.topic.send(messages, label=f"{self.run_id} after {skipped}")

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hoopmart.operators.merge import source_order
-from hoopmart.operators.ranking import top_k
+from hoopmart.operators.frames import aggregate
 from hoopmart.record import RECORD_FIELDS
-from hoopmart.sources.topics import FolderTopic, Topic
+from hoopmart.sources.topics import KeptTopic, Topic
+from hoopmart.storage.deliveries import Deliveries
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Change
 from hoopmart.streaming import events
-from hoopmart.streaming.jobs import DRAIN, Pace, StreamJob, TableJob
-from hoopmart.tables import EVENTS, Table
+from hoopmart.streaming.jobs import BATCH_TIME, DRAIN, Pace, StreamJob, batch_label
+from hoopmart.tables import EVENTS, KEPT, Table
 
 ROUTED = Table("routed", {**events.DEAD_LETTERS.columns, **RECORD_FIELDS, "route": "string"})
 FLAT_EVENTS = Table(
@@ -24,11 +23,6 @@ FLAT_EVENTS = Table(
         **dict.fromkeys(("game_team_key", "team_key", "player_key"), "string"),
     },
 )
-FIRST_COPIES = Table(
-    "first_copies",
-    {"event_key": "string", "msg_offset": "bigint", "event_id": "string", "msg_key": "string", "msg_time": "timestamp"},
-    key=("event_key",),
-)
 
 
 class _FileSinkJob(StreamJob):
@@ -70,27 +64,36 @@ class Flattener(_FileSinkJob):
         return self._written(FLAT_EVENTS)
 
 
-class Deduplicator(TableJob):
-    """Sends each event id to the ``output`` topic once, however late its retries come; messages without one all pass.
+class Deduplicator(StreamJob):
+    """Writes of each event id the message with the lowest offset to ``output``; messages without an id all pass.
 
-    ``dropDuplicates`` would keep an arbitrary copy of those in one batch, so the first copies are kept in a table.
+    The lowest copy is kept in Spark's state store, however late its retries come, so a batch touches only the state of
+    its own events. ``dropDuplicates`` would keep an arbitrary copy instead.
     """
 
-    def __init__(self, topic: Topic, root: str, pace: Pace = DRAIN, output: Topic | None = None):
+    def __init__(self, topic: Topic, root: str, pace: Pace = DRAIN):
         super().__init__(topic, root, pace)
-        self.output = output or FolderTopic(self.spark, self.store.root / "deduplicated")
+        self.output = KeptTopic(self.spark, self.store.root / KEPT.name, KEPT)
 
-    def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         event_key = "coalesce(concat('id ', event_id), concat_ws(' ', 'message', msg_offset, msg_key)) AS event_key"
-        keyed = events.envelopes(messages).selectExpr(event_key, "event_id", *EVENTS.columns)
-        firsts, offsets = staging.stage_measured(
-            top_k(keyed, FIRST_COPIES.key, ["msg_offset"], 1, "copy"), lowest="coalesce(min(msg_offset), 0)"
+        copies = events.envelopes(messages).selectExpr(event_key, "event_id", *EVENTS.columns, BATCH_TIME)
+        lowest = aggregate(
+            copies,
+            ["event_key"],
+            "min(struct(msg_offset, batch_time, event_id, msg_key, msg_value, msg_time)) AS copy",
+            "min(batch_time) AS first_seen",
+            "max(batch_time) AS last_seen",
         )
-        unseen = firsts.join(change.before.read(FIRST_COPIES), "event_key", "left_anti")
-        place = f"msg_offset - {offsets['lowest']} AS msg_offset"
-        self.output.send(unseen.selectExpr(place, "msg_key", "msg_value", "msg_time"), label)
-        change.upsert(FIRST_COPIES, firsts.selectExpr("*", source_order("~msg_offset")), defer=True)
+        just_arrived = lowest.where("copy.batch_time = last_seen")
+        kept = just_arrived.selectExpr("copy.*", "first_seen < last_seen AS is_replacement")
+        return kept.writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def result(self) -> DataFrame:
-        """Of each event the message with the lowest offset."""
-        return self.store.read(FIRST_COPIES).drop("event_key")
+        """The kept messages without their values."""
+        return self.output.read().selectExpr("msg_offset", "event_id", "msg_key", "msg_time")
+
+    def _on_batch(self, kept: DataFrame, batch_id: int) -> None:
+        # Even a batch that was delivered before a stop has to be computed, or its state would not be saved.
+        with Staging(self.spark) as staging:
+            Deliveries(self.spark, self.output.path, KEPT).append(staging.stage(kept), batch_label(kept, batch_id))

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,29 +15,34 @@ from hoopmart.functions.dates import utc_hour, utc_time
 from hoopmart.functions.json_text import json_with_nulls
 from hoopmart.functions.numbers import distinct_sketch
 from hoopmart.functions.text import literal
-from hoopmart.operators.frames import aggregate, run_together, union_all
+from hoopmart.operators.frames import aggregate, derive
 from hoopmart.operators.ranking import last_known
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
 from hoopmart.sources.topics import Topic
 from hoopmart.storage.staging import Staging
 from hoopmart.streaming.events import envelopes, flat_events
-from hoopmart.streaming.jobs import DRAIN, Pace, StreamJob, batch_label
+from hoopmart.streaming.jobs import BATCH_TIME, DRAIN, Pace, StreamJob, batch_label
 from hoopmart.tables import Table
 
 TEAM_STATS = (*HEADLINE, "turnovers")
 
-_STRETCH = 100_000
 _TEAM_IDENTITY = ("team_tricode", "team_city", "team_name")
 _PLAYER_IDENTITY = ("display_name", "team_tricode")
 
 
 @dataclass(frozen=True)
 class Totals:
-    """A live table and the aggregate over messages that fills it."""
+    """A live table and the aggregate over messages that fills it.
+
+    ``distinct`` names the column for an exact distinct count (see ``_with_sightings``), and ``derived`` lists columns
+    that are computed from it.
+    """
 
     table: Table
     of_messages: Callable[[DataFrame], DataFrame]
+    distinct: str | None = None
+    derived: tuple[str, ...] = ()
 
     @property
     def changelog_topic(self) -> str:
@@ -62,9 +66,8 @@ def _player_totals(messages: DataFrame) -> DataFrame:
 
 
 def _team_totals(messages: DataFrame) -> DataFrame:
-    lines = _with_first_sightings(flat_events(messages).where(f"{TEAM_ID} IS NOT NULL"), [TEAM_ID], GAME_ID)
-    latest = last_known(_TEAM_IDENTITY, "msg_offset")
-    return aggregate(lines, [TEAM_ID], *latest, "count(first_sighting) AS games_seen", *totals(TEAM_STATS))
+    lines = flat_events(messages).where(f"{TEAM_ID} IS NOT NULL")
+    return _with_sightings(lines, [TEAM_ID], GAME_ID, *last_known(_TEAM_IDENTITY, "msg_offset"), *totals(TEAM_STATS))
 
 
 def _team_reach(messages: DataFrame) -> DataFrame:
@@ -88,30 +91,21 @@ def _ingest_windows(messages: DataFrame) -> DataFrame:
             f"{utc_hour('sent_at')} AS window_start",
             "coalesce(trace.producer_name, '') AS producer_name",
             "event_id",
-            "msg_offset",
             f"({delay} - pmod({delay}, 1000000)) div 1000000 AS delay_seconds",
         )
     )
-    return aggregate(
-        _with_first_sightings(sent, key, "event_id"),
-        key,
-        "count(delay_seconds) AS messages",
-        "count(first_sighting) AS distinct_events",
-        "count(delay_seconds) - count(first_sighting) AS retries",
-        "max(delay_seconds) AS max_delay_seconds",
-    )
+    return _with_sightings(sent, key, "event_id", "count(*) AS messages", "max(delay_seconds) AS max_delay_seconds")
 
 
-def _with_first_sightings(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The rows, plus an otherwise empty row marked ``first_sighting`` the first time that a key has a value.
+def _with_sightings(rows: DataFrame, key: Sequence[str], value: str, *measures: str) -> DataFrame:
+    """The measures of each key, and one more row for each of its values, which ``is_new`` in the batch that brings it.
 
-    Counting the marks is an exact distinct count, which streams lack. Its state is one row per key and value, spread
-    over all partitions, where ``collect_set`` would keep a busy key's values in one. On a stream ``dropDuplicates``
-    does not thin out rows before its shuffle, so repeats are first dropped within each stretch of offsets.
+    Adding up the new rows is an exact distinct count, which streams lack. All this is one aggregate over one reading of
+    the messages. Its state is a row per key and value, spread over all partitions, where ``collect_set`` would keep a
+    busy key's values in one; and its repeats are thinned out before the shuffle.
     """
-    seen = rows.where(f"{value} IS NOT NULL").selectExpr(*key, value, f"msg_offset div {_STRETCH} AS stretch")
-    sightings = seen.dropDuplicates().drop("stretch").dropDuplicates()
-    return union_all([rows, sightings.selectExpr(*key, "true AS first_sighting")])
+    doubled = rows.selectExpr("*", BATCH_TIME, f"explode(array_distinct(array(NULL, {value}))) AS sighted")
+    return aggregate(doubled, [*key, "sighted"], *measures, "min(batch_time) = max(batch_time) AS is_new")
 
 
 def _counters(*names: str) -> dict[str, str]:
@@ -127,6 +121,7 @@ TEAM_GAME_TOTALS = Totals(
             **_counters("player_rows_seen", *(f"team_{stat}" for stat in TEAM_STATS)),
         },
         key=("game_team_key",),
+        by_game=True,
     ),
     _team_game_totals,
 )
@@ -148,6 +143,7 @@ TEAM_TOTALS = Totals(
         key=(TEAM_ID,),
     ),
     _team_totals,
+    distinct="games_seen",
 )
 TEAM_REACH = Totals(
     Table("team_reach", _counters(TEAM_ID, "messages", "approx_games", "approx_players"), key=(TEAM_ID,)), _team_reach
@@ -163,13 +159,15 @@ INGEST_WINDOWS = Totals(
         key=("window_start", "producer_name"),
     ),
     _ingest_windows,
+    distinct="distinct_events",
+    derived=("messages - distinct_events AS retries",),
 )
 
 
 class RunningTotals(StreamJob):
     """Upserts the totals that each batch changed into their table, and sends them to a ``changelog`` if there is one.
 
-    The rows hold absolute values, so writing a batch again after a stop changes nothing.
+    A batch is published together with its label, so one that is repeated after a stop takes effect once.
     """
 
     def __init__(self, totals: Totals, topic: Topic, root: str, pace: Pace = DRAIN, changelog: Topic | None = None):
@@ -184,18 +182,31 @@ class RunningTotals(StreamJob):
         return self.store.read(self.totals.table)
 
     def on_batch(self, changed: DataFrame, batch_id: int) -> None:
-        if self.changelog is None:
-            self._upsert(changed)
-            return
         label = batch_label(changed, batch_id)
         with Staging(self.spark) as staging:
-            changed = staging.stage(changed)
-            send = partial(self.changelog.send, self._as_messages(changed), label)
-            run_together(self.spark, [partial(self._upsert, changed), send])
-
-    def _upsert(self, changed: DataFrame) -> None:
-        with self.store.change() as change:
-            change.upsert(self.totals.table, changed, defer=True)
+            # Even a batch that was published before a stop has to be computed, or its state would not be saved.
+            changed = staging.stage(self._rolled_up(changed) if self.totals.distinct else changed)
+            if self.store.snapshot().note("batch") == label:
+                return
+            if self.changelog is not None:
+                self.changelog.send(self._as_messages(changed), label)
+            with self.store.change() as change:
+                change.upsert(self.totals.table, changed)
+                change.note("batch", label)
+
+    def _rolled_up(self, changed: DataFrame) -> DataFrame:
+        """One row for each changed key, with its new values added to the stored distinct count."""
+        table, distinct = self.totals.table, self.totals.distinct
+        measures = [name for name in changed.columns if name in table.columns and name not in table.key]
+        keys = aggregate(
+            changed,
+            table.key,
+            *(f"max({name}) FILTER (WHERE sighted IS NULL) AS {name}" for name in measures),
+            "count(sighted) FILTER (WHERE is_new) AS new_values",
+        )
+        counted = keys.join(self.store.read(table).selectExpr(*table.key, distinct), list(table.key), "left")
+        counted = derive(counted, **{distinct: f"coalesce({distinct}, 0) + new_values"})
+        return counted.selectExpr("*", *self.totals.derived)
 
     def _as_messages(self, changed: DataFrame) -> DataFrame:
         """A batch changes each key once, so its messages can share one offset."""

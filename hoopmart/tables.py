@@ -20,6 +20,10 @@ from hoopmart.record import (
     fields,
 )
 
+# A game id without its last five digits: its kind and season, and in longer ids also the start of the serial. So a
+# partition holds at most 100,000 games however many there are, and no correction can move a row to another one.
+GAME_PARTITION = rf"coalesce(nullif(regexp_extract({GAME_ID}, r'\A(\d{{5,40}})\d{{5}}\z'), ''), 'other')"
+
 
 def struct_type(members: Mapping[str, str]) -> str:
     """The DDL of a struct with these member names and types."""
@@ -32,6 +36,8 @@ class Table:
 
     Of several rows with one ``key`` the latest wins, except that a null never erases a ``keep_known`` column and a
     ``keep_first`` column keeps the value it was first stored with. Key parts may be paths into structs.
+
+    A table that is stored ``by_game`` has the game id in its key, and is partitioned by ``GAME_PARTITION``.
     """
 
     name: str
@@ -40,6 +46,7 @@ class Table:
     keep_known: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
     format: str = "parquet"
+    by_game: bool = False
 
     @property
     def schema(self) -> str:
@@ -59,6 +66,7 @@ FAILED_GAME_LINES = Table("failed_game_lines", {"body": "string"})
 
 _MESSAGE = {"msg_offset": "bigint", "msg_key": "string", "msg_value": "string", "msg_time": "timestamp"}
 EVENTS = Table("player_game_events", _MESSAGE)
+KEPT = Table("deduplicated", {**_MESSAGE, "event_id": "string", "is_replacement": "boolean"})
 CHANGELOG = Table("totals_changelog", {"topic": "string", **_MESSAGE})
 
 CONFERENCES = Table("team_conferences", {"team_tricode": "string", "conference": "string"}, key=("team_tricode",))
@@ -102,6 +110,7 @@ FACTS = Table(
     },
     key=LINE_KEY,
     keep_first=("created_at",),
+    by_game=True,
 )
 
 DOCUMENT_SECTIONS = {
@@ -120,4 +129,5 @@ DOCUMENTS = Table(
     },
     key=(GAME_ID, f"team.{TEAM_ID}", f"player.{PERSON_ID}"),
     keep_first=("doc_id", "created_at"),
+    by_game=True,
 )

@@ -14,6 +14,7 @@ from hoopmart.operators.frames import union_all
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID
 from hoopmart.sources.dataset import Dataset
 from hoopmart.storage.paths import Folder
+from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Change, TableStore
 from hoopmart.tables import Table
 
@@ -30,10 +31,10 @@ def chosen_layouts(layout: str) -> tuple[str, ...]:
     return (layout,)
 
 
-def upsert_records(change: Change, layout: str, records: DataFrame, defer: bool = False) -> None:
-    """Add to a change of the layout's store what the records mean for each of its tables."""
-    for table, rows in LAYOUTS[layout].upserts(records, change.before, datetime.now(UTC)).items():
-        change.upsert(table, rows, defer)
+def upsert_records(change: Change, layout: str, records: DataFrame, staging: Staging) -> None:
+    """Add to a change of a layout what the records mean for its tables. Publish it within the staging."""
+    for table, rows in LAYOUTS[layout].upserts(records, change.before, datetime.now(UTC), staging).items():
+        change.upsert(table, rows)
 
 
 class Warehouse:

@@ -3,7 +3,9 @@ import json
 import pytest
 
 from hoopmart.cli import main
-from tests.builders import GAME, OTHER_GAME, entry, line, listed
+from hoopmart.cli.reading import REPORTS
+from hoopmart.tables import CONFERENCES
+from tests.builders import GAME, OTHER_GAME, entry, line, listed, star
 
 
 @pytest.fixture
@@ -65,7 +67,18 @@ def test_an_adopted_dataset_reports_as_its_query_does(run, data_root):
     _, reported = run("report seasons --warehouse @w")
     _, queried = run(f"query seasons_overview --dataset {data_root}/sf0.001")
     assert reported
-    assert sorted(reported, key=str) == sorted(queried, key=str)
+    assert reported == sorted(queried, key=lambda season: season["season_label"], reverse=True)
+
+
+def test_every_report_has_the_columns_that_it_is_sorted_by(spark):
+    for report in REPORTS.values():
+        rows = report.compute(star(spark), *[CONFERENCES.empty(spark)] * report.needs_conferences)
+        assert {key.split()[0] for key in report.order.split(", ")} <= set(rows.columns)
+
+
+def test_the_dashboard_is_not_ready_before_its_first_read(run):
+    _, (shown,) = run("dashboard-payload --topic @changes --output @board --conferences @conferences.csv --no-read")
+    assert (shown["ready"], shown["last_update_ts"], shown["top_scorers"]) == (False, None, [])
 
 
 @pytest.mark.parametrize(

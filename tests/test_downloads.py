@@ -3,9 +3,10 @@ from datetime import date
 
 import pytest
 
+from hoopmart.ingest.box_scores import QUARANTINE
 from hoopmart.ingest.listings import listing_rows
 from hoopmart.plans import downloads
-from hoopmart.plans.discovery import BY_ID, Discovery, Scan, Watermark, late_games
+from hoopmart.plans.discovery import BY_DATE, BY_ID, BY_KIND, CATCH_UP, Discovery, Scan, Watermark, late_games
 from hoopmart.plans.listing_archive import ListingArchive, season_slices
 from hoopmart.plans.nightly import NIGHTLY_PRODUCER, raw_log, run_nightly
 from hoopmart.sources.topics import FolderTopic
@@ -80,13 +81,15 @@ def test_the_archive_writes_empty_slices_and_skips_written_ones(spark, tmp_path)
 @pytest.mark.parametrize(
     ("scan", "watermark", "year"),
     [
-        (Scan(), Watermark(None, None), 2024),
-        (Scan(), Watermark(date(2025, 12, 1), None), 2025),
-        (Scan(), Watermark(date(2031, 1, 1), None), 2026),
+        (Scan(BY_DATE, 2024, 2026), Watermark(None, None), 2024),
+        (Scan(BY_DATE, 2024, 2026), Watermark(date(2025, 12, 1), None), 2025),
+        (Scan(BY_DATE, 2024, 2026), Watermark(date(2031, 1, 1), None), 2026),
+        (Scan(), Watermark(date(2031, 1, 1), None), 2031),
+        (Scan(), Watermark(None, None), None),
         (Scan(start_year=2000, lookback_years=3), Watermark(date(2025, 12, 1), None), 2023),
-        (Scan(BY_ID), Watermark(None, "0042500401"), 2025),
-        (Scan(BY_ID), Watermark(None, "0041000401"), 2024),
-        (Scan(BY_ID), Watermark(None, "004x"), 2024),
+        (Scan(BY_ID, 2024, 2026), Watermark(None, "0042500401"), 2025),
+        (Scan(BY_ID, 2024, 2026), Watermark(None, "0041000401"), 2024),
+        (Scan(BY_ID, 2024, 2026), Watermark(None, "004x"), 2024),
     ],
 )
 def test_where_a_scan_starts(scan, watermark, year):
@@ -111,44 +114,63 @@ def test_discovery(spark):
     assert rows(Discovery(files, games, Scan()).new_games(), *shown) == [(1, "0022400007"), (2, "0022400003")]
     assert rows(Discovery(files, games, Scan(BY_ID)).new_games(), *shown) == [(1, "0022400007"), (2, "0022400009")]
     assert rows(late_games(files, games), "source_game_id", "days_behind") == [("0022400009", 4)]
-    from_scratch = Discovery(files, DIM_GAME.empty(spark), Scan(max_new_games=2))
+    from_scratch = Discovery(files, DIM_GAME.empty(spark), Scan(start_year=2024, max_new_games=2))
     assert rows(from_scratch.preview()) == [("date", None, None, 2024, 4, 0, 2, ["0022400009", "0022400007"])]
 
 
-def test_a_nightly_run_survives_a_stop_and_loads_each_game_once(spark, tmp_path, monkeypatch):
-    def stop(consumer):
+def test_a_new_game_of_a_kind_last_played_long_ago_is_found(spark):
+    old = listing([listed("0032200001"), listed("0032100001")], "games_2022-23_All_Star.json")
+    files = season_files(spark, old, listing([listed("0022400001"), listed("0052400001")]))
+    games = frame(spark, DIM_GAME, map(game_row, ["0032100001", "0022400002", "0042400401"]))
+    found = Discovery(files, games, Scan(BY_KIND)).new_games()
+    assert rows(found, "fetch_order", "source_game_id") == [(1, "0032200001"), (2, "0052400001")]
+
+
+def test_nightly_runs_survive_stops_and_a_catch_up_loads_what_a_cap_stranded(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
         raise OSError("stopped")
 
-    latest = line(entry(game="a", points=2), entry(game="a", points=3), entry(2, game="a", points=4), entry(game="x"))
-    bodies = [line(entry(9, game="a")), latest, line(entry(game="a", points="n/a")), line(entry(game="b", points=1))]
-    feed = raw_input(
-        spark, *bodies, schedule=[listed("a"), listed("b", day="2025-01-04"), listed("c", day="2025-01-03")]
-    )
+    repeats = [entry(game="a", points=2), entry(game="a", points=3), entry(2, game="a", points=4)]
+    latest = line(*repeats, entry(game="x"), entry(3, game="a", points="?"))
+    others = [line(entry(game=game, points=1)) for game in "bde"]
+    bodies = [line(entry(9, game="a")), latest, line(entry(game="a", points="n/a")), *others]
+    days = {"a": "2025-01-05", "b": "2025-01-04", "c": "2025-01-05", "d": "2025-01-06", "e": "2025-01-06"}
+    schedule = [listed(game, day=day) for game, day in days.items()]
     warehouse, topic = Warehouse(spark, str(tmp_path / "warehouse")), FolderTopic(spark, str(tmp_path / "topic"))
-    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
-        broken.setattr(Consumer, "run", stop)
-        run_nightly(feed, warehouse, topic, Scan())
-
-    run = run_nightly(feed, warehouse, topic, Scan())
+    # The feed has only game b when the run stops after logging, and again after sending.
+    for step in ((FolderTopic, "send"), (Consumer, "_on_batch")):
+        with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
+            broken.setattr(*step, stop)
+            run_nightly(raw_input(spark, others[0], schedule=schedule), warehouse, topic, Scan())
+
+    feed = raw_input(spark, *bodies, schedule=schedule)
+    run = run_nightly(feed, warehouse, topic, Scan(lookback_years=2, max_new_games=3))
     assert rows(run.games.drop("game_date")) == [
         ("a", "streamed", 2, 3, 2, 7),
-        ("b", "streamed", 4, 1, 1, 1),
         ("c", "failed", None, 0, 0, 0),
+        ("d", "streamed", 5, 1, 1, 1),
     ]
-    assert run.counts == {
-        "discovered_games": 3,
-        "new_games": 3,
-        "downloaded_games": 2,
+    assert run.counts["stranded_games"] == 1
+    assert run_nightly(feed, warehouse, topic, Scan(CATCH_UP), run_id="late").report().first().asDict() == {
+        "producer_run_id": "late",
+        "latest_game_id": "d",
+        "watermark_date": date(2025, 1, 6),
+        "scan_start_year": 2024,
+        "discovered_games": 5,
+        "already_loaded_candidates": 3,
+        "late_games": 2,
+        "stranded_games": 0,
+        "new_games": 2,
+        "downloaded_games": 1,
         "failed_games": 1,
-        "streamed_events": 4,
+        "streamed_events": 1,
+        "failed_game_ids": ["c"],
     }
-    assert run_nightly(feed, warehouse, topic, Scan(lookback_years=2)).counts["streamed_events"] == 0
-
-    assert rows(raw_log(warehouse).read()) == sorted([latest, bodies[3]])
-    sent = rows(
-        check_messages(topic.read()), "msg_offset", "source_game_id", "trace.source_line", "trace.producer_name"
-    )
-    assert sent == [
-        (offset, *place, NIGHTLY_PRODUCER) for offset, place in enumerate([("b", 1), ("a", 1), ("a", 2), ("a", 3)])
-    ]
-    assert rows(warehouse.holdings(), "stat_lines", "total_points") == [(3, 8)] * 3
+    assert run_nightly(feed, warehouse, topic, Scan(CATCH_UP)).counts["streamed_events"] == 0
+
+    assert rows(raw_log(warehouse).read()) == sorted([latest, *others])
+    sent = check_messages(topic.read()).where(f"trace.producer_name = '{NIGHTLY_PRODUCER}'")
+    places = ["b1", "a1", "a2", "a3", "d1", "e1"]
+    assert rows(sent, "msg_offset", "source_game_id || trace.source_line") == list(enumerate(places))
+    assert rows(warehouse.quarantine.read(QUARANTINE), "line_id", "row_key", "reason") == [(2, 4, "bad_number")]
+    assert rows(warehouse.holdings(), "stat_lines", "total_points") == [(5, 10)] * 3

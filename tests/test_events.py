@@ -5,17 +5,32 @@ import pytest
 
 from hoopmart.ingest.records import RawInput
 from hoopmart.layouts import documents
+from hoopmart.layouts import star as star_layout
+from hoopmart.plans.backfill import backfill_seasons
 from hoopmart.quality.producers import audit_runs
 from hoopmart.record import GAME_FIELDS, RECORD_FIELDS
 from hoopmart.sources.dataset import Dataset
-from hoopmart.sources.topics import FolderTopic
+from hoopmart.sources.topics import FolderTopic, open_topic
 from hoopmart.streaming import events
 from hoopmart.streaming.consumer import Consumer, Counters
 from hoopmart.streaming.jobs import Pace
 from hoopmart.streaming.producer import Producer
 from hoopmart.streaming.routing import Deduplicator, Flattener, Validator
+from hoopmart.tables import DIM_GAME
 from hoopmart.warehouse import ALL_LAYOUTS, DOCUMENT, STAR, Warehouse
-from tests.builders import GAME, deliver, event, messages, payload, rows
+from tests.builders import (
+    GAME,
+    OTHER_GAME,
+    deliver,
+    entry,
+    event,
+    line,
+    messages,
+    payload,
+    raw_input,
+    rows,
+    season_files,
+)
 
 
 @pytest.fixture
@@ -35,7 +50,10 @@ def test_verdicts(spark):
             event(without(payload(), *GAME_FIELDS, "source_row_hash"), event_id=None, trace="none", extra=1),
             event(dict(reversed(payload(plus_minus_points=3, game_date="2025-01-05T23:59:59Z").items()))),
         ],
-        "bad_json": [None, "", "[]", "null", event()[:-1], event() + "}", f"[{event()}]"],
+        "bad_json": [
+            *(None, "", "[]", "null", event()[:-1], event() + "}", f"[{event()}]"),
+            event() + '],"closed":true} junk',
+        ],
         "bad_type": ["{}", event(event_type="PLAYER_GAME_RECORD", schema_version="2"), event(event_type=None)],
         "bad_version": [event(schema_version="1.0.0 ", payload=None)],
         "bad_payload": [
@@ -121,35 +139,77 @@ def test_validator_and_flattener_resume_without_repeats(topic, tmp_path):
     assert rows(flattener.result(), "msg_offset", "points") == [(1, 3), (3, 4)]
 
 
-def test_deduplicator_remembers_events_across_a_stop(topic, tmp_path):
-    first = {
-        11: event(event_id="a"),
-        10: event(event_id="a"),
-        12: event(event_id=None),
-        13: event(event_id="b"),
-        14: "{",
-    }
-    second = {20: event(event_id="a"), 21: event(event_id=None), 22: event(event_id="A"), 5: event(event_id="b")}
+def test_a_repeated_run_sends_the_rest_and_refuses_other_input(spark, topic):
+    producer = Producer(topic, run_id="r")
+    with raw_input(spark, line(*map(entry, range(5)))).parsed() as parsed:
+        for limit, sent in ((2, 2), (None, 5), (None, 5)):
+            assert producer.publish(parsed, limit=limit).sent == topic.read().count() == sent
+    assert rows(events.envelopes(topic.read()), "trace.source_line") == [1, 2, 3, 4, 5]
+    with raw_input(spark, line(entry(points=1))).parsed() as other, pytest.raises(ValueError, match="other input"):
+        producer.publish(other)
+
+
+def test_consumers_of_the_deduplicator_get_the_lowest_copies_at_their_own_offsets(spark, topic, tmp_path):
+    stale, correction = event(payload(points=1), event_id="old"), event(payload(points=2), event_id="new")
+    other, anonymous = event(payload(2), event_id="a"), event(payload(2), event_id=None)
+    first = {11: f"{other} ", 10: other, 12: anonymous, 14: "{", 20: correction, 25: f"{stale} "}
+    second = {21: anonymous, 22: event(payload(2), event_id="A"), 23: other, 7: stale}
     for values in (first, second):
         deliver(topic, values)
         job = Deduplicator(topic, str(tmp_path / "job")).run()
-    assert rows(job.result(), "msg_offset", "event_id") == [(5, "b"), (10, "a"), (12, None), (21, None), (22, "A")]
-    passed_on = rows(events.envelopes(job.output.read()), "msg_offset", "event_id")
-    assert [event_id for _, event_id in passed_on] == ["a", None, "b", None, "A"]
-
-
-def test_the_highest_offset_wins_whatever_the_order_of_batches(spark, topic, tmp_path):
-    deliver(
-        topic, {9: event(payload(points=9, season_label="")), 1: event(payload(2, game_date="2025-01-01T00:00:00Z"))}
-    )
-    deliver(
-        topic, {5: event(payload(points=5, season_label="2024-25", game_date="2025-01-05T00:00:00Z", home_away="home"))}
-    )
+    kept = [(7, "old"), (10, "a"), (12, None), (20, "new"), (21, None), (22, "A")]
+    assert rows(job.result(), "msg_offset", "event_id") == kept
+    assert rows(job.output.read(), "msg_offset", "msg_value") == [(at, (first | second)[at]) for at, _ in kept]
+
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    assert Consumer(topic, warehouse, STAR, Pace(batch_size=1)).run().counters() == {STAR: Counters(3, 3, 0, 0, 2)}
-    star = warehouse.view()
+    consumer = Consumer(open_topic(spark, f"kept:{job.output.path}"), warehouse, STAR).run()
+    assert (consumer.counters()[STAR].consumed, rows(warehouse.view().facts, "points")) == (6, [0, 2])
+
+
+def test_the_highest_offset_wins_whatever_happens_between_batches(spark, topic, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    first = [payload(points=9, season_label=""), payload(2, game_date="2025-01-01T00:00:00Z"), payload(game=OTHER_GAME)]
+    deliver(topic, dict(zip((9, 1, 2), map(event, first), strict=True)))
+    Consumer(topic, warehouse, STAR).run()
+    backfill_seasons(season_files(spark), warehouse)
+    before = warehouse.store(STAR).snapshot()
+    deliver(topic, {5: event(payload(points=5, game_date="2025-01-05T00:00:00Z", home_away="home"))})
+    assert Consumer(topic, warehouse, STAR).run().counters() == {STAR: Counters(4, 4, 0, 0, 2)}
+
+    star = warehouse.view().of_season("2024-25")
     assert rows(star.facts, "source_person_id", "points") == [(1, 9), (2, 0)]
-    assert rows(star.games, "season_label", "game_date", "home_team_id") == [("", date(2025, 1, 5), 10)]
+    assert rows(star.games, "game_date", "home_team_id") == [(date(2025, 1, 5), 10)]
+    assert rows(warehouse.store(STAR).snapshot().loaded_since(before, DIM_GAME), "source_game_id") == [GAME]
+
+
+def test_one_file_is_flushed_in_parts_and_a_stop_between_them_loses_nothing(spark, topic, tmp_path, monkeypatch):
+    upserts = star_layout.upserts
+
+    def fail_in_second_flush(records, stored, *others):
+        if stored.version.number:
+            raise OSError("stopped")
+        return upserts(records, stored, *others)
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    deliver(topic, {10 * number: event(payload(number % 4, points=number)) for number in range(8, 0, -1)} | {45: "{"})
+    stopped = Consumer(topic, warehouse, STAR, Pace(batch_size=2))
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
+        broken.setattr(star_layout, "upserts", fail_in_second_flush)
+        stopped.run()
+    assert stopped.counters() == {STAR: Counters(consumed=2, loaded=2, failed=2, flushes=1)}
+
+    resumed = Consumer(topic, warehouse, STAR, Pace(batch_size=4)).run()
+    assert resumed.counters() == {STAR: Counters(consumed=9, loaded=8, invalid=1, flushes=3)}
+    assert rows(warehouse.view().facts, "points") == [5, 6, 7, 8]
+    assert rows(resumed.receipts(), "messages") == [9]
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_bytes(topic, tmp_path):
+    for offset in range(3):
+        deliver(topic, {offset: event()})
+    query = Flattener(topic, str(tmp_path / "job"), Pace(batch_bytes=1)).start()
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
 
 
 def test_a_failed_layout_catches_up_without_doubling_the_others(spark, topic, tmp_path, monkeypatch):

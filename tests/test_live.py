@@ -9,10 +9,10 @@ from hoopmart.sources.dataset import Dataset
 from hoopmart.sources.topics import FolderTopic
 from hoopmart.streaming import totals
 from hoopmart.streaming.corrections import CorrectedTotals, Scoreboard
-from hoopmart.streaming.dashboard import PLAYER_LEADERS, TEAM_BOARD, DashboardState, LiveBoard
+from hoopmart.streaming.dashboard import PLAYER_LEADERS, TEAM_BOARD, Dashboard, DashboardState, LiveBoard
 from hoopmart.streaming.totals import RunningTotals
 from hoopmart.tables import CHANGELOG
-from tests.builders import GAME, OTHER_GAME, deliver, event, payload, rows
+from tests.builders import GAME, OTHER_GAME, deliver, event, payload, rows, tuples
 from tests.comparison import assert_matches_statement
 
 
@@ -79,7 +79,6 @@ def test_corrections_lower_totals_and_turn_the_lead(topic, tmp_path):
 def test_the_changelog_of_running_totals_feeds_the_dashboard(spark, topic, tmp_path):
     changelog = FolderTopic(spark, str(tmp_path / "changelog"), CHANGELOG)
     dashboard = DashboardState(changelog, str(tmp_path / "dashboard"))
-    assert not dashboard.status().ready
     first = {1: event(payload(points=3, team_name="Owls")), 2: event(payload(team=20, points=1))}
     for values in (first, {3: event(payload(points=3, team_name=None))}):
         deliver(topic, values)
@@ -90,8 +89,6 @@ def test_the_changelog_of_running_totals_feeds_the_dashboard(spark, topic, tmp_p
         (10, "Owls", 1, 6),
         (20, "", 1, 1),
     ]
-    assert dashboard.status().ready
-    assert dashboard.status().last_update is not None
 
 
 def test_the_dashboard_skips_unusable_updates(spark, tmp_path):
@@ -113,3 +110,78 @@ def test_the_dashboard_skips_unusable_updates(spark, tmp_path):
     deliver(changelog, {1: json.dumps({"SOURCE_TEAM_ID": 1})}, topic="OTHER")
     state = DashboardState(changelog, str(tmp_path / "dashboard")).run().result()
     assert rows(state) == [("player", 1, None, None, None, None, 2, 0, 0, 0, None)]
+
+
+def test_exact_distinct_counts_read_each_message_once_and_keep_one_row_per_value(topic, tmp_path):
+    lines = [payload(), payload(2), payload(game=OTHER_GAME), payload(game=None), payload(team=20)]
+    deliver(topic, dict(enumerate(map(event, lines))))
+    job = RunningTotals(totals.TEAM_TOTALS, topic, str(tmp_path / "job"))
+    query = job.start()
+    query.awaitTermination()
+    (progress,), teams, team_games = query.recentProgress, 2, 3
+    assert progress.numInputRows == len(lines)
+    assert [state.numRowsTotal for state in progress.stateOperators] == [teams + team_games]
+    assert rows(job.result(), "source_team_id", "games_seen") == [(10, 2), (20, 1)]
+
+
+def test_sketches_resume_after_a_stop(topic, tmp_path):
+    job = RunningTotals(totals.TEAM_REACH, topic, str(tmp_path / "job"))
+    deliver(topic, {1: event(), 2: event(payload(2))})
+    job.run()
+    lose_last_commit(tmp_path / "job")
+    deliver(topic, {3: event(payload(2, game=OTHER_GAME)), 4: event(payload(3, game=None))})
+    assert rows(job.run().result()) == [(10, 4, 2, 3)]
+
+
+def test_ingest_windows_begin_at_the_hour_and_round_delays_down(topic, tmp_path):
+    def sent(event_id, time, **envelope):
+        return event(event_id=event_id, ingested_at_utc=f"2025-01-05T{time}Z", **envelope)
+
+    named = {"trace": {"producer_name": "p"}}
+    values = [sent("a", "11:00:00"), sent("a", "11:59:59"), sent("a", "12:00:00"), sent("b", "12:00:02", **named)]
+    deliver(topic, dict(enumerate([*values, sent(None, "11:00:00"), sent("c", "25:00:00")])))
+    windows = RunningTotals(totals.INGEST_WINDOWS, topic, str(tmp_path / "job")).run().result()
+    assert rows(windows, "unix_seconds(window_start) DIV 3600 % 24", *windows.columns[1:]) == [
+        (11, "", 2, 1, 1, 3600),
+        (12, "", 1, 1, 0, 0),
+        (12, "p", 1, 1, 0, -2),
+    ]
+
+
+@pytest.fixture
+def conferences(spark):
+    return tuples(spark, [("AAA", "East"), ("BBB", "West")], team_tricode="string", conference="string")
+
+
+def test_live_leaders_count_replays_and_go_by_the_latest_team(topic, conferences, tmp_path):
+    lines = [(1, "AAA", 3), (1, "AAA", 3), (2, "AAA", 9), (2, "aaa", 0), (3, "XXX", 5), (3, " BBB", 1)]
+    values = (event(payload(person, team_tricode=code, points=points)) for person, code, points in lines)
+    deliver(topic, dict(enumerate(values)))
+    leaders = LiveBoard(PLAYER_LEADERS, conferences, topic, str(tmp_path / "job")).run().result()
+    assert rows(leaders.where("category = 'points'").drop("category")) == [(1, 1, "", "AAA", 6), (2, 3, "", " BBB", 6)]
+
+
+def test_the_payload_is_ready_once_the_topics_are_read_and_holds_all_boards(spark, conferences, tmp_path):
+    def updates(names, *states):
+        return {offset: json.dumps(dict(zip(names.split(), state, strict=True))) for offset, state in enumerate(states)}
+
+    changelog = FolderTopic(spark, str(tmp_path / "changelog"), CHANGELOG)
+    job = Dashboard(conferences, changelog, str(tmp_path / "job"))
+    assert rows(job.result()) == [(False, None, [], [], [], [])]
+    assert rows(job.run().result()) == [(True, None, [], [], [], [])]
+
+    teams = [(1, "AAA ", "Owls", 8, 1), (2, "BBB", "Owls", 0, 1), (3, "BBB", "Elks", 8, 1), (4, "bbb", "Guests", 1, 99)]
+    names = "SOURCE_TEAM_ID TEAM_TRICODE TEAM_NAME GAMES_SEEN TOTAL_POINTS"
+    deliver(changelog, updates(names, *teams), topic="TEAM_STREAM_TOTALS")
+    players = [(person, name, " AAA", 5, person) for person, name in enumerate(["b", "a", None, "a", "Z", "c"], 1)]
+    names = "SOURCE_PERSON_ID DISPLAY_NAME TEAM_TRICODE TOTAL_POINTS TOTAL_ASSISTS"
+    deliver(changelog, updates(names, *players, (7, "x", None, 99, 99)), topic="PLAYER_STREAM_TOTALS")
+    (shown,) = job.run().result().collect()
+    assert shown.ready and shown.last_update_ts
+    board = [(team.source_team_id, team.team_tricode, team.points_per_game) for team in shown.team_leaderboard]
+    assert board == [(3, "BBB", 0.13), (1, "AAA", 0.13), (2, "BBB", 0.0)]
+    assert [player.source_person_id for player in shown.top_scorers] == [3, 5, 2, 4, 1]
+    assert tuple(shown.top_assists[0]) == (6, "c", " AAA", 5, 6, 0, 0)
+    assert rows(job.board(TEAM_BOARD, conferences), "board_rank", "source_team_id") == [(1, 3), (2, 1), (3, 2)]
+    first = job.board(PLAYER_LEADERS, conferences).where("leader_rank = 1")
+    assert rows(first, "category", "source_person_id") == [("assists", 6), ("points", 3), ("rebounds", 3)]

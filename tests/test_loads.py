@@ -1,10 +1,14 @@
+import re
+import time
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from hoopmart.analytics import overviews
 from hoopmart.ingest.box_scores import QUARANTINE
 from hoopmart.layouts import graph
+from hoopmart.layouts.documents import view_of
 from hoopmart.plans import batch, summaries
 from hoopmart.plans.backfill import backfill_seasons
 from hoopmart.plans.stream_files import stream_files
@@ -30,6 +34,7 @@ from tests.builders import (
     season_files,
 )
 
+OLD_GAME = "0022300001"
 FIRST_LINE = line(
     entry(1, points=5, position="G", firstName="Ana", teamName="Owls"),
     entry(2, points=7, position="PG", plusMinusPoints=-2.5, fieldGoalsPercentage=0.12345, freeThrowsPercentage=45),
@@ -98,13 +103,51 @@ def test_verification_passes_a_loaded_warehouse_and_finds_damage(spark, loaded,
     ]
 
 
-@pytest.mark.parametrize("report", [teams.team_detail, seasons.season_standings, lambda star: star.games])
-def test_reports_agree_across_layouts(loaded, report):
-    star, *others = (rows(report(loaded.view(layout))) for layout in ALL_LAYOUTS)
+@pytest.fixture(scope="module")
+def corrected(spark, tmp_path_factory):
+    """A game that was loaded again with an earlier date and another stat line, beside one of the season before."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("corrected")))
+    batch.load(raw_input(spark, FIRST_LINE, line(entry(game=OLD_GAME, points=1))), warehouse)
+    schedule = [listed(day="2024-12-30"), listed(team=20, day="2024-12-30", matchup="BBB @ AAA")]
+    again = line(entry(7), entry(2, points=8, position="C"), entry(5))
+    batch.load(raw_input(spark, again, schedule=schedule), warehouse)
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    "report", [teams.team_detail, seasons.season_standings, overviews.calendar_position_rollup, lambda star: star.games]
+)
+def test_reports_agree_across_layouts_after_a_correction(corrected, report):
+    star, *others = (rows(report(corrected.view(layout))) for layout in ALL_LAYOUTS)
     assert star
     assert others == [star, star]
 
 
+@pytest.mark.parametrize(("layout", "table"), [(STAR, FACTS), (DOCUMENT, DOCUMENTS), (GRAPH, graph.PLAYED_IN)])
+def test_a_load_leaves_the_files_of_other_seasons_alone(corrected, layout, table):
+    files = corrected.store(layout).read(table).inputFiles()
+    assert {re.search(r"(\d)-\w+/games=(\d+)", file).groups() for file in files} == {("1", "00223"), ("2", "00224")}
+
+
+def test_a_season_report_reads_only_the_facts_of_that_season(corrected):
+    files = seasons.season_standings(corrected.view().of_season("2024-25")).inputFiles()
+    assert {file.split("/")[-2] for file in files if FACTS.name in file} == {"games=00224"}
+
+
+def test_documents_are_numbered_in_the_order_of_insertion(corrected):
+    numbered = rows(corrected.store(DOCUMENT).read(DOCUMENTS), "doc_id", "player.source_person_id")
+    assert numbered == list(enumerate([1, 2, 3, 1, 7, 5], 1))
+
+
+def test_a_document_counts_for_the_season_of_its_own_side(spark):
+    sides = (
+        {"doc_id": team, "source_game_id": GAME, "season_label": season, "team": {"source_team_id": team}}
+        for team, season in ((10, "2023-24"), (20, "2024-25"))
+    )
+    view = view_of(frame(spark, DOCUMENTS, ({**side, "player": {"source_person_id": 1}} for side in sides)))
+    assert rows(teams.team_season_rosters(view), "source_team_id", "season_label") == [(10, "2023-24"), (20, "2024-25")]
+
+
 def test_streaming_the_files_gives_what_loading_them_gives(spark, loaded, warehouse, tmp_path):
     producer = Producer(FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=2))
     for _ in range(2):
@@ -114,6 +157,23 @@ def test_streaming_the_files_gives_what_loading_them_gives(spark, loaded, wareho
     assert content(warehouse) == content(loaded)
 
 
+def test_events_are_loaded_while_later_ones_are_still_to_be_sent(spark, warehouse, tmp_path):
+    held_after_delivery = []
+
+    class WatchedTopic(FolderTopic):
+        def send(self, *arguments):
+            sent, deadline = super().send(*arguments), time.monotonic() + 120
+            while warehouse.store(STAR).snapshot().version.number <= len(held_after_delivery):
+                assert time.monotonic() < deadline
+                time.sleep(0.1)
+            held_after_delivery.append(warehouse.view().facts.count())
+            return sent
+
+    producer = Producer(WatchedTopic(spark, str(tmp_path / "topic")), delivery_size=2)
+    assert stream_files(raw_input(spark, FIRST_LINE), producer, warehouse, STAR)[0].sent == 3
+    assert held_after_delivery == [2, 3]
+
+
 def test_a_rerun_completes_a_failed_layout_and_changes_only_update_times(spark, loaded, warehouse, monkeypatch):
     def fail(*arguments):
         raise OSError("graph store is down")
@@ -153,7 +213,7 @@ def test_incremental_refresh_equals_a_rebuild(spark, warehouse):
     reload = raw_input(
         spark, FIRST_LINE, line(entry(1, game=OTHER_GAME, points=4)), schedule=[listed(), listed(OTHER_GAME)]
     )
-    batch.load(reload, warehouse, STAR, defer=True)
+    batch.load(reload, warehouse, STAR)
     changes = summaries.refresh_incrementally(warehouse)
     assert rows(changes, "season_label", "source_person_id", "change", "games_played", "avg_points") == [
         ("", 1, "deleted", None, None),

@@ -52,6 +52,12 @@ def test_filters_and_projections_reach_the_scans(data, capsys):
     assert "ReadSchema: struct<source_game_id:string,source_team_id:bigint,points:int>" in plan
 
 
+def test_playoff_reports_drop_other_facts_before_summing_them(data, final_plan):
+    plan = final_plan(reports.playoff_series(data.spark, data.folder))
+    fact_scan = re.search(r"FileScan parquet \[[^]]*\bpoints#", plan).start()
+    assert plan.index("partial_sum(points") < plan.index("LeftSemi") < fact_scan
+
+
 def test_leaders_are_narrowed_before_the_shuffle(data, final_plan):
     assert re.search("WindowGroupLimit.*Partial", final_plan(seasons.season_leaders(data.star())))
 

@@ -18,6 +18,7 @@ ITEMS = Table(
     keep_first=("first",),
 )
 TAGS = Table("tags", {"id": "int"}, key=("id",))
+SCORES = Table("scores", {"source_game_id": "string", "points": "int"}, key=("source_game_id",), by_game=True)
 
 
 @pytest.fixture
@@ -30,18 +31,16 @@ def items(spark, *values):
     return tuples(spark, values, place="bigint", **ITEMS.columns).selectExpr("*", source_order("place"))
 
 
-@pytest.mark.parametrize("defer", [False, True])
-def test_merge_rules(spark, store, defer):
+def test_merge_rules(spark, store):
     first = items(spark, (2, 1, "b", None, "x"), (1, 1, "a", "k", "x"), (3, 2, "c", "old", "x"), (4, 3, "d", "d", "x"))
     second = items(spark, (1, 1, None, None, "a"), (1, 2, "e", "", "a"), (1, 4, "f", None, "a"))
     for batch in (first, second, second):
         with store.change() as change:
-            change.upsert(ITEMS, batch, defer)
+            change.upsert(ITEMS, batch)
     assert rows(store.read(ITEMS)) == [(1, None, "k", "x"), (2, "e", "", "x"), (3, "d", "d", "x"), (4, "f", None, "a")]
 
 
-def test_batches_of_one_source_may_come_in_any_order_and_are_folded(spark, store, monkeypatch):
-    monkeypatch.setattr("hoopmart.storage.store.MAX_FOLDERS", 3)
+def test_batches_of_one_source_may_come_in_any_order(spark, store):
     chance = random.Random(5)
     updates = [
         (place, chance.randrange(6), f"v{place}", chance.choice([None, None, f"k{place}"]), "x") for place in range(42)
@@ -53,20 +52,39 @@ def test_batches_of_one_source_may_come_in_any_order_and_are_folded(spark, store
     chance.shuffle(updates)
     for start in range(0, len(updates), 7):
         with store.change(source="topic") as change:
-            change.upsert(ITEMS, items(spark, *updates[start : start + 7]), defer=True)
-        assert len(store.snapshot().folders(ITEMS)) <= 3
+            change.upsert(ITEMS, items(spark, *updates[start : start + 7]))
     assert rows(store.read(ITEMS)) == sorted(expected.values())
 
 
-def test_small_upserts_leave_a_large_table_unwritten(spark, store, monkeypatch):
-    monkeypatch.setattr("hoopmart.storage.store.MAX_FOLDERS", 3)
-    store.replace(TAGS, spark.range(100_000).selectExpr("int(id) AS id"))
-    (base,) = store.snapshot().folders(TAGS)
-    for new_id in (-1, -2, 5, -3):
-        with store.change() as change:
-            change.upsert(TAGS, tuples(spark, [(new_id,)], id="int"), defer=True)
-    assert store.snapshot().folders(TAGS)[0] == base
-    assert store.read(TAGS).count() == 100_003
+def test_places_in_one_source_still_count_after_other_changes(spark, store):
+    for source, updates in [
+        ("topic", [(9, 1, "nine", "nine", ""), (9, 2, "nine", "nine", "")]),
+        (None, [(0, 2, "load", None, "")]),
+        ("topic", [(5, 1, "five", "five", ""), (5, 2, "five", "five", "")]),
+    ]:
+        with store.change(source) as change:
+            change.upsert(ITEMS, items(spark, *updates))
+    assert rows(store.read(ITEMS), "latest", "known") == [("five", "nine"), ("nine", "nine")]
+
+
+def test_only_touched_partitions_are_written_and_they_hide_adopted_rows(spark, store, tmp_path):
+    def scores(points_by_game):
+        return tuples(spark, points_by_game.items(), **SCORES.columns)
+
+    expected = {"0022300001": 1, "0022400001": 2, "0022400002": 3, "002240000001": 4, "odd": 5, None: 6}
+    scores(expected).write.parquet(str(tmp_path / "adopted"))
+    with store.change() as change:
+        change.adopt(SCORES, str(tmp_path / "adopted"))
+    for update in ({"0022400001": 20, "0042400101": 7}, {}, {"0042400102": 8, "": 9}):
+        expected |= update
+        assert rows(store.upsert(SCORES, scores(update))) == rows(scores(expected))
+    written = sorted((path.parent.name[9], path.name) for path in tmp_path.glob("store/scores/*/games=*"))
+    assert written == [("2", "games=00224"), ("2", "games=00424"), ("4", "games=00424"), ("4", "games=other")]
+    assert rows(store.snapshot().read(SCORES, ["00223", "00424"]), "points") == [1, 7, 8]
+
+    with store.change() as change:
+        change.replace_games(SCORES, scores({"0022300001": 0, "odd": 0}), scores({"odd": 50}))
+    assert rows(store.read(SCORES), "points") == [3, 4, 6, 7, 8, 9, 20, 50]
 
 
 def test_a_failed_change_publishes_nothing(spark, store):
@@ -131,8 +149,11 @@ def test_a_folder_topic_continues_its_offsets_and_takes_a_delivery_once(spark, t
 def test_kafka_rows_and_messages_convert_both_ways(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/A,B", CHANGELOG)
     assert isinstance(topic, KafkaTopic)
-    assert topic.read_options(500).items() >= {"subscribe": "A,B", "maxOffsetsPerTrigger": "500"}.items()
+    assert topic.read_options(800_000).items() >= {"subscribe": "A,B", "maxOffsetsPerTrigger": "500"}.items()
     columns = {"topic": "string", "offset": "bigint", "key": "binary", "value": "binary", "timestamp": "timestamp"}
-    received = topic.from_kafka(tuples(spark, [("A", 8, b"k", b"new", NOON), ("A", 7, b"k", b"old", NOON)], **columns))
+    polled = tuples(spark, [("A", 8, b"k", b"new", NOON), ("A", 7, b"k", b"old", NOON)], **columns)
+    with pytest.raises(Exception, match="single partition"):
+        topic.from_kafka(polled.selectExpr("*", "1 AS partition")).collect()
+    received = topic.from_kafka(polled.selectExpr("*", "0 AS partition"))
     assert received.columns == list(CHANGELOG.columns)
     assert [tuple(row) for row in topic.to_kafka(received).collect()] == [("A", "k", "old"), ("A", "k", "new")]
