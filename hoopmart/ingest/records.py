@@ -72,7 +72,7 @@ class ParsedInput:
     @classmethod
     def of(cls, checked: DataFrame, staging: Staging | None = None) -> ParsedInput:
         staging = staging or Staging(checked.sparkSession)
-        digest = f"hex(coalesce(bit_xor(xxhash64({', '.join(ROW_ORDER)}, source_row_hash)), 0))"
+        digest = f"hex(coalesce(bit_xor(xxhash64({', '.join(ROW_ORDER + FINGERPRINT_FIELDS)})), 0))"
         staged, found = staging.stage_measured(checked, total="count(*)", rejected="count(reason)", digest=digest)
         return cls(staged, found["total"] - found["rejected"], found["rejected"], found["digest"])
 
