@@ -3,9 +3,9 @@
 Each document gets two small collections of half keys, and every pair of a left and a right half is the key of one hash
 table. 196 tables of four minhashes thus need 56 minhashes instead of 784. All links are confirmed on full shingle sets.
 
-No bucket's pairs are listed. Equal sets are collapsed first. Then each member of a bucket is compared with the bucket's
-most typical member only, which joins groups of near copies in linear time. What is left are pairs that share a bucket
-but not yet a component. These are looked up by their rarest shingles, where an exact bound on their overlap rules out
+No bucket's pairs are listed. Equal sets are collapsed first. Then each document is compared only with the most typical
+members of its buckets, which joins groups of near copies in linear time. What is left are pairs that share a bucket but
+not yet a component. These are looked up by their rarest shingles, where an exact bound on their overlap rules out
 nearly all of them, such as documents that merely share a passage, before the rest are compared.
 """
 
@@ -28,6 +28,8 @@ from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ranking import row_number, top_k
 
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Links that these first comparisons miss are found among the remaining pairs.
+_PIVOTS_PER_MEMBER = 2
 _SKETCHES = "doc_id bigint, fingerprint bigint, size bigint, halves array<bigint>"
 _SETS = f"{_SKETCHES}, shingles array<bigint>"
 
@@ -142,11 +144,11 @@ def _with_shared_halves(sketches: DataFrame, method: MinHash) -> DataFrame:
     A table key can only collide if both its halves do, so most documents never form one. ``typicality`` says how common
     a document's halves are; it is highest for the text that a group of near copies was made from.
     """
-    halves = sketches.selectExpr("doc_id", "fingerprint", "size", "posexplode(halves) AS (slot, half)")
+    halves = sketches.selectExpr("doc_id", "fingerprint", "size", "copies", "posexplode(halves) AS (slot, half)")
     shared = aggregate(halves, ["half"], "count(*) AS holders").where("holders > 1")
     return aggregate(
         join_per_key(halves, shared, "half"),
-        ["doc_id", "fingerprint", "size"],
+        ["doc_id", "fingerprint", "size", "copies"],
         "sum(holders) AS typicality",
         f"collect_list(half) FILTER (WHERE slot < {method.halves_per_side}) AS lefts",
         f"collect_list(half) FILTER (WHERE slot >= {method.halves_per_side}) AS rights",
@@ -160,16 +162,17 @@ def _in_buckets(members: DataFrame) -> DataFrame:
 
 
 def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:
-    """Each member with the pivot of each of its buckets: the most typical member, and among equals the shortest."""
+    """Each member with the best few pivots of its buckets. A pivot is a bucket's most typical member.
+
+    Among equals the most copied text goes first, and then the shortest.
+    """
     entries = _in_buckets(members)
-    pivots = aggregate(entries, ["bucket"], "min(struct(-typicality, size, doc_id)) AS pivot", "count(*) AS members")
-    return (
-        join_per_key(entries, pivots.where("members > 1"), "bucket")
-        .where("doc_id <> pivot.doc_id")
-        .where(f"100 * least(size, pivot.size) >= {method.percent} * greatest(size, pivot.size)")
-        .selectExpr("pivot.doc_id AS src", "doc_id AS dst")
-        .distinct()
-    )
+    best = "min(struct(-typicality, -copies, size, doc_id)) AS pivot"
+    pivots = aggregate(entries, ["bucket"], best, "count(*) AS members").where("members > 1")
+    sizes_fit = f"100 * least(size, pivot.size) >= {method.percent} * greatest(size, pivot.size)"
+    offered = join_per_key(entries, pivots, "bucket").where(f"doc_id <> pivot.doc_id AND {sizes_fit}")
+    chosen = aggregate(offered, ["doc_id", "fingerprint"], "sort_array(collect_set(pivot)).doc_id AS pivots")
+    return chosen.selectExpr(f"explode(slice(pivots, 1, {_PIVOTS_PER_MEMBER})) AS src", "doc_id AS dst")
 
 
 def _remaining_pairs(sets: DataFrame, components: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
