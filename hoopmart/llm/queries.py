@@ -19,7 +19,7 @@ from hoopmart.llm.secret_scan import redact_secrets, train_secret_forest
 from hoopmart.llm.token_counts import count_tokens, tokenizer_path
 from hoopmart.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
 from hoopmart.llm.toxicity_training import train_toxicity
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, is_narrow, spread
 
 # A fixed quarter of the documents, whose labels no model may learn from.
 IS_HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 4 = 2, false)"
@@ -38,7 +38,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(_for_all_cores(spark, data_dir))
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity by a model that never saw the held-out labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _for_all_cores(spark, data_dir)
     model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}"))
     return score_toxicity(documents, model).selectExpr(
         "doc_id", f"{IS_HELD_OUT} AS held_out", "score", f"int(score >= {DEFAULT_THRESHOLD}D) AS predicted"
@@ -81,13 +81,13 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context length."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    counts = count_tokens(_for_all_cores(spark, data_dir), tokenizer_path("piece_bpe_32k.model"))
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to passages of 200 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeats(_for_all_cores(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed",
@@ -123,3 +123,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "sha2(array_join(texts.loss_text, ''), 256) AS loss_sha256",
         "formatted_chars",
     )
+
+
+def _for_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out first if their files are too few to keep all cores busy."""
+    documents = read_table(spark, data_dir, "documents")
+    return spread(documents, "doc_id") if is_narrow(documents) else documents
