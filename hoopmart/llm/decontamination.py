@@ -151,7 +151,8 @@ def _passages(rows: DataFrame, id_column: str, seeds: SpacedSeeds, known: Broadc
             content = {"words": arrays.lists(context, high - low), "seeds": arrays.lists(found, sizes)}
             yield pa.record_batch({**keys, "n_words": counts[row], "start": low, **content})
 
-    texts = rows.selectExpr(f"CAST({id_column} AS bigint) AS id", *row_key(id_column), "text")
+    keys = [f"CAST({id_column} AS bigint) AS id", *row_key(id_column)]
+    texts = rows.selectExpr(*keys, "make_valid_utf8(text) AS text")
     return texts.mapInArrow(hash_seeds, _PASSAGE_SCHEMA).selectExpr("*", "monotonically_increasing_id() AS passage")
 
 

@@ -41,14 +41,15 @@ def count_tokens(
     read here and sent to the executors. The count equals the length of the library's encoding of the whole text,
     without added special tokens, truncation or padding.
 
-    A null text is empty. Ids play no part, so they may be null or repeated. Other columns are ignored, and no rows give
-    no rows.
+    A null text is empty, and broken UTF-8 counts as replacement characters. Ids play no part, so they may be null or
+    repeated. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < overlap_bytes <= chunk_bytes:
         raise ValueError("overlap_bytes must be positive and at most chunk_bytes")
     spark, path = documents.sparkSession, Path(tokenizer)
     vocabulary = spark.sparkContext.broadcast({"suffix": path.suffix, "content": path.read_bytes()})
-    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(coalesce(text, '') AS binary) AS bytes")
+    utf8 = "CAST(make_valid_utf8(coalesce(text, '')) AS binary) AS bytes"
+    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", utf8)
     is_huge = f"length(bytes) > {chunk_bytes + overlap_bytes}"
 
     with Workspace(spark) as work:
@@ -77,7 +78,7 @@ def _count_whole(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def count_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "bytes"):
             values = batch["bytes"].to_pylist()
-            counts = _encoder(vocabulary).counts([value.decode(errors="replace") for value in values])
+            counts = _encoder(vocabulary).counts([value.decode() for value in values])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": list(map(len, values)), "n_tokens": counts})
 
     counted = texts.mapInArrow(count_whole, "doc_id bigint, n_bytes bigint, n_tokens bigint")

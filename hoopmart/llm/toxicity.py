@@ -71,7 +71,7 @@ def evidence(spark: SparkSession, model: ToxicityModel) -> Column:
         parts = [_read(texts.slice(*bounds), scorer, model) for bounds in arrays.slice_bounds(texts)]
         return pa.concat_arrays(parts or [_read(texts, scorer, model)])
 
-    return F.arrow_udf(read_texts, _EVIDENCE)("text")
+    return F.arrow_udf(read_texts, _EVIDENCE)(F.make_valid_utf8("text"))
 
 
 def _shipped(terms: tuple[Term, ...]) -> dict:

@@ -35,6 +35,11 @@ def documents(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), text=pa.string(), source=pa.string())
 
 
+def with_broken_utf8(rows):
+    """Each text followed by a byte that is no character, as a corruption made up for the tests."""
+    return rows.selectExpr("doc_id", "text || ' ' || CAST(X'FF' AS string) AS text")
+
+
 def bag(rows, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (rows.selectExpr(*columns) if columns else rows).collect())
 

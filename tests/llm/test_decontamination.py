@@ -8,7 +8,7 @@ import pytest
 
 from hoopmart.llm import queries
 from hoopmart.llm.decontamination import SpacedSeeds, benchmark_overlaps, contamination_report, drop_contaminated
-from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
+from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_broken_utf8
 
 
 def benchmark(spark, rows):
@@ -65,9 +65,9 @@ def test_odd_rows_short_items_and_changed_layout(spark):
     assert (kept.columns, bag(kept, "doc_id", "text")) == (rows.columns, Counter(clean))
 
 
-def test_a_crowded_filter_changes_nothing(spark, monkeypatch):
+def test_a_crowded_filter_and_broken_utf8_change_nothing(spark, monkeypatch):
     monkeypatch.setattr("hoopmart.llm.decontamination._MAX_FILTER_CELLS", 1)
-    rows = documents(spark, [(doc, " ".join(prose(doc, 300))) for doc in range(4)])
+    rows = with_broken_utf8(documents(spark, [(doc, " ".join(prose(doc, 300))) for doc in range(4)]))
     items = benchmark(spark, [(1, " ".join(prose(0, 200)))])
     assert bag(drop_contaminated(rows, items), "doc_id").keys() == {(1,), (2,), (3,)}
 

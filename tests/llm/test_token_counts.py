@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from hoopmart.llm import queries
 from hoopmart.llm.token_counts import count_tokens, tokenizer_path
-from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
+from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_broken_utf8
 
 PIECES = "piece_bpe_32k.model"
 
@@ -44,6 +44,11 @@ def test_a_huge_text_is_spread_over_chunks_and_overlaps_widen_only_where_needed(
     assert bag(counts, "doc_id", "n_chunks").keys() == {(1, len(long.encode()) // 32_768 + 1), (2, 3), (3, 1)}
 
 
+def test_broken_utf8(spark):
+    counts = count_tokens(with_broken_utf8(documents(spark, [(1, "text")])), tokenizer_path(PIECES))
+    assert bag(counts.drop("n_chunks")) == whole_counts(PIECES, [(1, "text \ufffd")])
+
+
 def test_no_documents(spark):
     assert count_tokens(documents(spark, []), tokenizer_path(PIECES)).count() == 0
 

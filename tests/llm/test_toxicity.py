@@ -14,7 +14,7 @@ from hoopmart.llm.corpus import read_table
 from hoopmart.llm.lexicon import LexiconAutomaton, Term
 from hoopmart.llm.toxicity import DEFAULT_COEFFICIENTS, ToxicityModel, drop_toxic, score_toxicity
 from hoopmart.llm.toxicity_training import train_toxicity
-from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, table
+from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, table, with_broken_utf8
 
 MODEL = ToxicityModel((Term("nitwit"), Term("blockheaded"), Term("dolt", is_stem=True), Term("outwit", 0.0)))
 
@@ -69,6 +69,10 @@ def test_misspellings_count_and_quotations_do_not(spark):
     assert (kept.columns, kept.count()) == (rows.columns, len(clean + ODD_TEXTS))
 
 
+def test_broken_utf8_hides_no_insult(spark):
+    assert drop_toxic(with_broken_utf8(documents(spark, [(1, "nitwit"), (2, "fine")])), MODEL).count() == 1
+
+
 def test_training_finds_the_insults_despite_a_much_copied_text(spark):
     rng, vocabulary, insults = random.Random(1), [*prose(1, 300), "nitpit"], ["nitwit", "dunderhead", "lummox"]
 
