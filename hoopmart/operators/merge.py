@@ -65,7 +65,7 @@ def merge(table: Table, stored: DataFrame | None, rows: DataFrame, load: Load) -
     """
     incoming = _stamped(table, rows, load)
     if stored is None:
-        return _collapse(table, [incoming], load)
+        return _collapse(table, [incoming], load) if SOURCE_ORDER in rows.columns or _is_all_key(table) else incoming
     touched = incoming.selectExpr(*(f"{part} AS touched_{index}" for index, part in enumerate(table.key)))
     same_key = F.expr(" AND ".join(f"{part} = touched_{index}" for index, part in enumerate(table.key)))
     merged = _collapse(table, [stored.join(touched, same_key, "left_semi"), incoming], load)

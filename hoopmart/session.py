@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Library functions work in any session and never change its settings."""
+"""The Spark session that the command line uses. Library functions work in any session and leave it as it was."""
 
 from __future__ import annotations
 
