@@ -19,7 +19,7 @@ LEAKS = [
     ('then token = "{}" is set', HEX, 40),
     ("MAIL_API_KEY={}\n", ALPHANUMERIC, 28),
     ("curl -H 'Authorization: Bearer {}'", ALPHANUMERIC, 44),
-    ("mysql://root:{}@db.internal/shop", ALPHANUMERIC, 14),
+    ("mysql://root:{}@db.example/shop", ALPHANUMERIC, 14),
     ("-----BEGIN RSA PRIVATE KEY-----\n{}-----END RSA PRIVATE KEY-----", ALPHANUMERIC + "+/\n", 900),
 ]
 LOOK_ALIKES = [
