@@ -14,6 +14,7 @@ from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ordered import OrderedGroups
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID
 from hoopmart.storage.staging import stage
+from hoopmart.storage.staging import stage
 
 FORM_GAMES = 5
 
@@ -60,4 +61,4 @@ def team_stints(star: StarView) -> DataFrame:
 
 def _careers(facts: DataFrame, games: DataFrame) -> OrderedGroups:
     dated = facts.join(games.where("game_date IS NOT NULL"), GAME_ID).selectExpr(*LINE_KEY, "game_date", "points")
-    return OrderedGroups.of(dated, [PERSON_ID], ["game_date", GAME_ID, TEAM_ID])
+    return OrderedGroups.of(stage(dated), [PERSON_ID], ["game_date", GAME_ID, TEAM_ID])

@@ -36,7 +36,8 @@ def stream_files(
 
     To resume after a stop, run it again with the same run id: a finished delivery is not repeated.
     """
-    consumer = Consumer(producer.topic, warehouse, layout, Pace(batch_size, _POLL_SECONDS, drain=False))
+    pace = Pace(batch_size, _POLL_SECONDS, drain=False)
+    consumer = Consumer(producer.topic, warehouse, layout, pace, keep_receipts=True)
     query = consumer.start()
     try:
         report = publish_files(raw, producer, warehouse.quarantine, limit=limit)

@@ -54,10 +54,13 @@ class Consumer(StreamJob):
     layout therefore goes on with the first flush that it lacks.
     """
 
-    def __init__(self, topic: Topic, warehouse: Warehouse, layout: str = "all", pace: Pace = DRAIN):
+    def __init__(
+        self, topic: Topic, warehouse: Warehouse, layout: str = "all", pace: Pace = DRAIN, keep_receipts: bool = False
+    ):
         self.name = f"{layout}-{hashlib.sha256(topic.name.encode()).hexdigest()[:12]}"
         super().__init__(topic, warehouse.root / f"consumers/{self.name}", pace)
         self.warehouse = warehouse
+        self.keep_receipts = keep_receipts
         self._failed = dict.fromkeys(chosen_layouts(layout), 0)
         self._dead_letters = Deliveries(self.spark, self.store.root / "dead_letters", events.DEAD_LETTERS)
         self._receipts = Deliveries(self.spark, self.store.root / RECEIPTS.name, RECEIPTS)
@@ -76,7 +79,7 @@ class Consumer(StreamJob):
         return self._dead_letters.read()
 
     def receipts(self) -> DataFrame:
-        """How many ``messages`` with each ``msg_key`` each batch took, to be held against what was sent."""
+        """How many ``messages`` with each ``msg_key`` each batch took with ``keep_receipts``."""
         return self._receipts.read()
 
     def _progress(self, layout: str) -> _Progress:
@@ -92,9 +95,10 @@ class Consumer(StreamJob):
             size = self.pace.batch_size or max(batch.consumed, 1)
             if size < batch.consumed or any(0 < held < batch.consumed for held in done.values()):
                 batch = batch.numbered(staging)
-            receipts = aggregate(checked, ["msg_key"], "count(*) AS messages")
             writes = [partial(self._flush_all, layout, batch, done[layout], size) for layout in self._failed]
-            writes.append(partial(self._receipts.append, receipts, label))
+            if self.keep_receipts:
+                receipts = aggregate(checked, ["msg_key"], "count(*) AS messages")
+                writes.append(partial(self._receipts.append, receipts, label))
             if batch.loaded < batch.consumed:
                 writes.append(partial(self._dead_letters.append, events.dead_letters(checked), label))
             run_together(self.spark, writes)

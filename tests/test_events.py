@@ -192,13 +192,13 @@ def test_one_file_is_flushed_in_parts_and_a_stop_between_them_loses_nothing(spar
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     deliver(topic, {10 * number: event(payload(number % 4, points=number)) for number in range(8, 0, -1)} | {45: "{"})
-    stopped = Consumer(topic, warehouse, STAR, Pace(batch_size=2))
+    stopped = Consumer(topic, warehouse, STAR, Pace(batch_size=2), keep_receipts=True)
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
         broken.setattr(star_layout, "upserts", fail_in_second_flush)
         stopped.run()
     assert stopped.counters() == {STAR: Counters(consumed=2, loaded=2, failed=2, flushes=1)}
 
-    resumed = Consumer(topic, warehouse, STAR, Pace(batch_size=4)).run()
+    resumed = Consumer(topic, warehouse, STAR, Pace(batch_size=4), keep_receipts=True).run()
     assert resumed.counters() == {STAR: Counters(consumed=9, loaded=8, invalid=1, flushes=3)}
     assert rows(warehouse.view().facts, "points") == [5, 6, 7, 8]
     assert rows(resumed.receipts(), "messages") == [9]
