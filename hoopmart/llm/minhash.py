@@ -105,7 +105,8 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
 
         links = copy_links.unionByName(_confirmed(_pairs_with_pivots(members, method), sets, method))
         components = work.stage(smallest_reachable(links, work))
-        late_links = _confirmed(_remaining_pairs(sets, components, method, work), sets, method)
+        unsettled = work.stage(sets.join(_unsettled(members, components), ["doc_id", "fingerprint"]))
+        late_links = _confirmed(_remaining_pairs(unsettled, method, work), unsettled, method)
         components = _merged(components, late_links, work).withColumnRenamed("node", "doc_id")
 
         rows = sketches.join(components, "doc_id", "left")
@@ -175,9 +176,21 @@ def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:
     return chosen.selectExpr(f"explode(slice(pivots, 1, {_PIVOTS_PER_MEMBER})) AS src", "doc_id AS dst")
 
 
-def _remaining_pairs(sets: DataFrame, components: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
-    """All pairs of members that lie in different components and could reach the threshold."""
-    entries = work.stage(_rarest_shingles(sets, components, method))
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their ``component``, of which other components have both a left and a right half."""
+    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    halves = placed.selectExpr("*", "posexplode(concat(lefts, rights)) AS (slot, half)")
+    halves = halves.selectExpr("doc_id", "fingerprint", "component", "half", "slot < size(lefts) AS is_left")
+    mixed = aggregate(halves, ["half"], "min(component) < max(component) AS is_mixed").where("is_mixed")
+    in_mixed = join_per_key(halves, mixed, "half", "left_semi")
+    sides = aggregate(in_mixed, ["doc_id", "fingerprint", "component"], "min(is_left) < max(is_left) AS has_both")
+    return sides.where("has_both").drop("has_both")
+
+
+def _remaining_pairs(sets: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
+    """All pairs of sets that lie in different components and could reach the threshold."""
+    entries = work.stage(_rarest_shingles(sets, method))
     parts = aggregate(entries, ["shingle", "component"], "count(*) AS members", "min(size) AS smallest")
     holders = aggregate(
         parts,
@@ -195,16 +208,13 @@ def _remaining_pairs(sets: DataFrame, components: DataFrame, method: MinHash, wo
     return pairs.selectExpr(*ends).distinct()
 
 
-def _rarest_shingles(sets: DataFrame, components: DataFrame, method: MinHash) -> DataFrame:
+def _rarest_shingles(sets: DataFrame, method: MinHash) -> DataFrame:
     """The shingles that could be the rarest one that a document shares with a link in another component.
 
     Their overlap would then be at most that shingle and the commoner ones, which limits the size of the other set to
     ``reach``. Shingles that only one component has are shared with no such link.
     """
-    placed = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    shingles = placed.selectExpr(
-        "doc_id", "fingerprint", "size", "coalesce(component, doc_id) AS component", "explode(shingles) AS shingle"
-    )
+    shingles = sets.selectExpr("doc_id", "fingerprint", "size", "component", "explode(shingles) AS shingle")
     counts = aggregate(shingles, ["shingle"], "count(*) AS holders", "min(component) < max(component) AS is_shared")
     overlap = f"bigint({row_number(['doc_id', 'fingerprint'], ['holders DESC', 'shingle'])}) AS overlap"
     ranked = join_per_key(shingles, counts.where("is_shared"), "shingle").selectExpr("*", overlap)
