@@ -18,12 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import let
-from hoopmart.llm import arrays
+from hoopmart.llm import arrays, bloom
 from hoopmart.llm.corpus import ROW_KEY, Workspace, keep, row_key, without_rows
 from hoopmart.operators.frames import aggregate
 
-# The Bloom filter of benchmark seeds has at most this many 64-bit cells: 32 MB.
-_MAX_FILTER_CELLS = 1 << 22
 # Seeds travel in passages that span about this many words, however long the text is.
 _PASSAGE_WORDS = 128
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -71,10 +69,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     Null and empty texts overlap nothing. Repeated rows count once, while different texts under one id or a null id are
     judged apart. Other columns are ignored, and if either table is empty so is the result.
     """
-    spark = documents.sparkSession
-    with Workspace(spark) as work:
+    with Workspace(documents.sparkSession) as work:
         items, size = work.stage_measured(_passages(benchmark, "item_id", seeds), seeds="sum(size(seeds))")
-        known = spark.sparkContext.broadcast(_bloom_filter(items, size["seeds"] or 0))
+        known = bloom.broadcast_filter(items.selectExpr("explode(seeds.seed) AS hash"), size["seeds"] or 0)
         texts = work.stage(_passages(documents, "doc_id", seeds, known))
         hits = _listed_seeds(texts, "text").join(_listed_seeds(items, "item"), "seed")
         diagonals = hits.selectExpr("text_passage", "item_passage", "text_position - item_position AS shift").distinct()
@@ -163,7 +160,7 @@ def _seed_hashes(
     positions, hashes = [], []
     for number, offsets in enumerate(seeds.offsets):
         found = arrays.pattern_hashes(words, offsets, seed=number)
-        at = np.arange(len(found)) if cells is None else _probe(cells, found)
+        at = np.arange(len(found)) if cells is None else bloom.probe(cells, found)
         at = at[at + offsets[-1] < ends[np.searchsorted(ends, at, side="right")]]
         positions.append(at)
         hashes.append(found[at])
@@ -171,27 +168,6 @@ def _seed_hashes(
     return np.concatenate(positions)[order], np.concatenate(hashes)[order]
 
 
-def _bloom_filter(items: DataFrame, seed_count: int) -> np.ndarray:
-    """A filter that spares the join nearly all training seeds. When it is crowded it only lets more of them through.
-
-    A seed's low bits choose a cell, and three fields of its high bits each choose one bit in it.
-    """
-    cells = np.zeros(min(1 << (8 * seed_count).bit_length(), _MAX_FILTER_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in (46, 52, 58))
-    seeds = items.selectExpr("explode(seeds.seed) AS seed")
-    filled = aggregate(seeds, [f"seed & {len(cells) - 1} AS cell"], f"bit_or({bits}) AS bits").toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells.view(np.uint64)
-
-
-def _probe(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = cells.take(hashes.view(np.int64) & (len(cells) - 1))
-    at = np.flatnonzero((bits >> (hashes >> 58)) & 1)
-    for shift in (46, 52):
-        at = at[(bits[at] >> ((hashes[at] >> shift) & 63)) & 1 == 1]
-    return at
-
-
 def _listed_seeds(passages: DataFrame, side: str) -> DataFrame:
     return passages.selectExpr(f"passage AS {side}_passage", f"inline(seeds) AS (seed, {side}_position)")
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.llm import arrays
+from hoopmart.llm import arrays, bloom
 from hoopmart.llm.components import smallest_reachable
 from hoopmart.llm.corpus import Workspace, keep, unused_name
 from hoopmart.operators.frames import aggregate, join_per_key
@@ -99,8 +99,10 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
     with Workspace(documents.sparkSession) as work:
         sketches = work.stage(texts.mapInArrow(method.sketch, _SKETCHES))
         distinct, copy_links = _collapse_copies(sketches.where("doc_id IS NOT NULL AND size > 0"), work)
-        members = work.stage(_with_shared_halves(distinct, method))
-        wanted = texts.join(members, "doc_id", "left_semi").distinct()
+        members, found = work.stage_measured(_with_shared_halves(distinct, method), members="count(*)")
+        ids = bloom.broadcast_filter(members.selectExpr("xxhash64(doc_id) AS hash"), found["members"])
+        wanted = texts.where(bloom.may_contain(ids, F.xxhash64("doc_id")))
+        wanted = wanted.join(members, "doc_id", "left_semi").distinct()
         sets = work.stage(wanted.mapInArrow(partial(method.sketch, with_sets=True), _SETS))
 
         links = copy_links.unionByName(_confirmed(_pairs_with_pivots(members, method), sets, method))

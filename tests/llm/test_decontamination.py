@@ -66,7 +66,7 @@ def test_odd_rows_short_items_and_changed_layout(spark):
 
 
 def test_a_crowded_filter_and_broken_utf8_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr("hoopmart.llm.decontamination._MAX_FILTER_CELLS", 1)
+    monkeypatch.setattr("hoopmart.llm.bloom.MAX_CELLS", 1)
     rows = with_broken_utf8(documents(spark, [(doc, " ".join(prose(doc, 300))) for doc in range(4)]))
     items = benchmark(spark, [(1, " ".join(prose(0, 200)))])
     assert bag(drop_contaminated(rows, items), "doc_id").keys() == {(1,), (2,), (3,)}
