@@ -31,6 +31,8 @@ _WINDOWS_AT_ONCE = 1 << 16
 _PLACE = (*ROW_KEY, "start", "length")
 _PLACE_SCHEMA = "row_id bigint, row_variant int, start int, length int"
 _IDENTITY = ["anchor", "digest"]
+# All that matters is whether there is more than one.
+_COPIES = "sum(IF(extent > length, 2, 1)) AS copies"
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: int = 16_384) -> DataFrame:
@@ -54,16 +56,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: i
     with Workspace(documents.sparkSession) as work:
         with Workspace(documents.sparkSession) as first_pass:
             fragments = first_pass.stage(cutter.cut(long_texts.selectExpr("*", "0 AS start")))
-            shared = aggregate(fragments, ["anchor"], "count(*) AS holders").where("holders > 1")
+            shared = aggregate(fragments, ["anchor"], _COPIES).where("copies > 1")
             fragments = work.stage(join_per_key(fragments, shared, "anchor", "left_semi"))
         one_place = (f"first({column}) AS {column}" for column in _PLACE)
-        distinct = work.stage(aggregate(fragments, _IDENTITY, "count(*) AS copies", *one_place))
+        distinct = work.stage(aggregate(fragments, _IDENTITY, _COPIES, *one_place))
         contested, largest = work.stage_measured(_with_bytes(_contested(distinct), long_texts), rivals="max(rivals)")
 
         spans = [_copied(fragments, distinct), _indexed(contested.where(f"rivals <= {max_collection}"), cutter)]
         if (largest["rivals"] or 0) > max_collection:
             windows = work.stage(_Cutter(min_bytes, min_bytes).cut(contested.where(f"rivals > {max_collection}")))
-            spans.append(_copied(windows, work.stage(aggregate(windows, _IDENTITY, "count(*) AS copies"))))
+            spans.append(_copied(windows, work.stage(aggregate(windows, _IDENTITY, _COPIES))))
         runs = keep(_maximal_runs(union_all(spans)))
 
     rows = texts.join(runs, list(ROW_KEY), "left")
@@ -84,8 +86,11 @@ class _Cutter:
         return self.window_bytes - self.anchor_bytes + 1
 
     def cut(self, pieces: DataFrame) -> DataFrame:
-        """Place, ``anchor`` and ``digest`` of the fragments of ``bytes``, which begin at ``start`` in their text."""
-        schema = f"{_PLACE_SCHEMA}, anchor bigint, digest bigint"
+        """Place, ``anchor`` and ``digest`` of the fragments of ``bytes``, which begin at ``start`` in their text.
+
+        Periodic text gives the same fragment again and again. Such a run is one row, which covers ``extent`` bytes.
+        """
+        schema = f"{_PLACE_SCHEMA}, extent int, anchor bigint, digest bigint"
         return pieces.select(*ROW_KEY, "start", "bytes").mapInArrow(self.fragments, schema)
 
     def fragments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +100,13 @@ class _Cutter:
                 part = data[low : min(low + _WINDOWS_AT_ONCE + self.window_bytes, offsets[-1]) + 7]
                 row, starts, lengths, anchors = self._fragments_of(part, offsets - low)
                 digests = arrays.span_hashes(part, starts, lengths, seed=1)
+                heads = arrays.run_starts(row, anchors, digests)
+                ends = np.maximum.reduceat(starts + lengths, heads)
+                row, starts = row[heads], starts[heads]
                 in_text = starts + low - offsets[row] + batch["start"].to_numpy()[row]
-                yield pa.record_batch(
-                    [*_places(batch, row, in_text, lengths), anchors.view(np.int64), digests.view(np.int64)],
-                    [*_PLACE, *_IDENTITY],
-                )
+                hashes = (values[heads].view(np.int64) for values in (anchors, digests))
+                columns = [*_places(batch, row, in_text, lengths[heads]), (ends - starts).astype(np.int32), *hashes]
+                yield pa.record_batch(columns, [*_PLACE, "extent", *_IDENTITY])
 
     def _fragments_of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Row, start, length and anchor hash of the fragments in a buffer that ends in eight bytes of padding."""
@@ -127,7 +134,7 @@ class _Cutter:
 
 def _minimizers(data: np.ndarray, choices: int) -> np.ndarray:
     """For each position, the first among the next ``choices`` positions whose eight bytes have the lowest hash."""
-    ranks = arrays.scramble(arrays.eight_bytes(data))
+    ranks = (arrays.eight_bytes(data) * arrays.odd_constants(1, seed=2)) >> 32
     lowest, covered = (ranks << 32) | np.arange(len(ranks), dtype=np.uint64), 1
     while covered < choices:
         shift = min(covered, choices - covered)
@@ -140,7 +147,8 @@ def _places(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, lengths:
 
 
 def _copied(fragments: DataFrame, distinct: DataFrame) -> DataFrame:
-    return fragments.join(distinct.where("copies > 1"), _IDENTITY, "left_semi").select(*_PLACE)
+    copied = fragments.join(distinct.where("copies > 1"), _IDENTITY, "left_semi")
+    return copied.selectExpr(*ROW_KEY, "start", "extent AS length")
 
 
 def _contested(distinct: DataFrame) -> DataFrame:
