@@ -1,24 +1,48 @@
-"""Groups of linked ids. The links are contracted across the cluster until what is left of them fits a task."""
+"""Groups of linked ids, by union-find within bounded chunks of links and a shuffle between them (Thota et al., 2020).
+
+Tasks reduce each chunk of their links to trees. The roots of the trees that share a node are the next, smaller graph,
+until no node lies in two trees. A node leaves a chunk once however many links it has there, so a hub is no hot key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hoopmart.llm import arrays
 from hoopmart.llm.corpus import Workspace
 from hoopmart.operators.frames import aggregate, join_per_key
-from hoopmart.operators.graphs import connected_components
 
-# 16 MB of links. Contracting them further would take dozens of shuffles that each move next to nothing.
-MAX_FINAL_LINKS = 1_000_000
+# A task holds this many links at a time, which is 16 MB.
+CHUNK_LINKS = 1_000_000
 
 
 def component_labels(links: DataFrame, work: Workspace) -> DataFrame:
-    """For each ``node`` on a link (``src``, ``dst``), a ``label`` that exactly the nodes of its component share."""
-    return work.stage(connected_components(links, work, _finish))
+    """For each ``node`` on a link (``src``, ``dst``), a ``label`` that exactly the nodes of its component share.
+
+    Links of a node with itself or with null are ignored, and links may be repeated.
+    """
+    levels = []
+    for step in count():
+        trees = partial(_trees, chunk_links=CHUNK_LINKS, seed=step)
+        members = links.where("src <> dst").select("src", "dst").mapInArrow(trees, "node bigint, root bigint")
+        roots = aggregate(members, ["node"], "collect_set(root) AS roots", "min(root) AS label")
+        roots, found = work.stage_measured(roots, shared="count_if(size(roots) > 1)")
+        levels.append(roots.select("node", "label"))
+        if not found["shared"]:
+            break
+        links = roots.selectExpr("explode(roots) AS src", "label AS dst")
+
+    labels = levels.pop()
+    for level in reversed(levels):
+        later = labels.selectExpr("node AS label", "label AS later_label")
+        labels = level.join(later, "label", "left").selectExpr("node", "coalesce(later_label, label) AS label")
+    return work.stage(labels) if levels else labels
 
 
 def smallest_reachable(links: DataFrame, work: Workspace) -> DataFrame:
@@ -38,11 +62,25 @@ def united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _finish(links: DataFrame, count: int) -> DataFrame | None:
-    return links.coalesce(1).mapInArrow(_union_find, "node bigint, label bigint") if count <= MAX_FINAL_LINKS else None
+def _trees(batches: Iterable[pa.RecordBatch], chunk_links: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Each chunk's nodes with the root of their tree.
+
+    A root is the node with the lowest hash. By their ids, a path of rising ids would lose only one node in each step.
+    """
+    for links in _chunks(batches, chunk_links):
+        ends = np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()], dtype=np.int64)
+        hashes = arrays.scramble(ends.view(np.uint64) + arrays.odd_constants(1, seed))
+        _, first, ranks = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes = ends[first]
+        yield pa.record_batch({"node": nodes, "root": nodes[united(np.arange(len(nodes)), *ranks.reshape(2, -1))]})
 
 
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = pa.Table.from_batches(batches)
-    nodes, (one, other) = np.unique([links["src"].to_numpy(), links["dst"].to_numpy()], return_inverse=True)
-    yield pa.record_batch({"node": nodes, "label": nodes[united(np.arange(len(nodes)), one, other)]})
+def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    rest = []
+    for batch in batches:
+        table = pa.Table.from_batches([*rest, batch])
+        whole = len(table) - len(table) % rows
+        yield from (table.slice(start, rows) for start in range(0, whole, rows))
+        rest = table.slice(whole).to_batches()
+    if any(map(len, rest)):
+        yield pa.Table.from_batches(rest)

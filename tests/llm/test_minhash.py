@@ -29,7 +29,7 @@ def edited(words: list[str], edits: int, rng: random.Random) -> list[str]:
 
 
 def test_components_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr("hoopmart.llm.components.MAX_FINAL_LINKS", 50)
+    monkeypatch.setattr("hoopmart.llm.components.CHUNK_LINKS", 50)
     rng, base, chain, passage = random.Random(1), prose(1, 120), prose(2, 500), prose(3, 100)
     texts = [
         *(edited(base, rng.randint(0, 5), rng) for _ in range(120)),
