@@ -64,12 +64,18 @@ def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float, limi
 
     All rare words of a much copied toxic text would look toxic. So a term gets credit for no more toxic documents than
     there are different words before it. Coincidences grow more common with more examples, and so does the least count.
+    A stem must begin several words, since "pathetic" alone says nothing about "path".
     """
     in_clean = f"array_distinct(flatten(transform(array_distinct(words), word -> {_FORMS})))"
     clean = words.where("toxic = 0").selectExpr(f"explode({in_clean}) AS term").groupBy("term").count()
     uses = words.where("toxic = 1").selectExpr("doc_id", "words", "posexplode(words) AS (place, word)")
-    uses = uses.selectExpr("doc_id", "coalesce(get(words, place - 1), '') AS previous", f"explode({_FORMS}) AS term")
-    toxic = aggregate(uses, ["term"], "double(least(count(DISTINCT doc_id), count(DISTINCT previous))) AS toxic")
+    uses = uses.selectExpr("doc_id", "word", "coalesce(get(words, place - 1), '') AS previous")
+    toxic = aggregate(
+        uses.selectExpr("*", f"explode({_FORMS}) AS term"),
+        ["term"],
+        "double(least(count(DISTINCT doc_id), count(DISTINCT previous))) AS toxic",
+        "count(DISTINCT word) AS forms",
+    ).where("forms > 1 OR NOT endswith(term, '*')")
     toxic = toxic.where(f"toxic >= {max(3, toxic_examples.bit_length() - 6)} AND length(term) <= {_MAX_TERM_LETTERS}")
     counts = toxic.join(clean, "term", "left").selectExpr("term", "toxic", "toxic + coalesce(count, 0) AS total")
 

@@ -89,6 +89,15 @@ def test_training_finds_the_insults_despite_a_much_copied_text(spark):
     assert bag(scored, "doc_id", "score >= 0.3") == {(1, True): 2, (0, False): 3}
 
 
+def test_a_stem_is_learned_only_from_several_words(spark):
+    rng, vocabulary, insults = random.Random(2), prose(1, 300), ["pathetic", "nitwit", "nitwitted"]
+    words = [rng.choices(vocabulary, k=40) + rng.choices(insults, k=doc % 2) for doc in range(200)]
+    known = labels(spark, ((doc, doc % 2) for doc in range(200)))
+    model = train_toxicity(documents(spark, enumerate(map(" ".join, words))), known)
+    scored = score_toxicity(documents(spark, [(1, "pathetic"), (1, "nitwittery"), (0, "a path, a pathway")]), model)
+    assert bag(scored, "doc_id", "score >= 0.3") == {(1, True): 2, (0, False): 1}
+
+
 def test_empty_tables(spark):
     model = train_toxicity(documents(spark, ODD_TEXTS), labels(spark, []), given_terms=[Term("nitwit")])
     assert model == ToxicityModel((Term("nitwit"),), DEFAULT_COEFFICIENTS)
