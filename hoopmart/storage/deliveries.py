@@ -13,11 +13,19 @@ from hoopmart.tables import Table
 
 _NUMBER = "[0-9]" * 10
 # Spark's readers skip names that begin with an underscore.
-_SLIP, _INDEX = "_delivery.json", "_index"
+_SLIP, _INDEX, _CLAIMS = "_delivery.json", "_index", "_claims"
+
+
+def _delivery(number: int) -> str:
+    return f"{number:010d}"
 
 
 class Deliveries:
-    """Each append appears at once as a numbered subfolder, and only once per label."""
+    """Each append appears at once as a numbered subfolder, and only once per label.
+
+    A label claims its number just before the delivery appears, so no append has to list the earlier ones. A claim
+    counts only if the delivery under that number bears the label, which makes a stop between the two steps harmless.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table: Table):
         self.folder = Folder(spark, path)
@@ -28,12 +36,12 @@ class Deliveries:
 
     def read_last(self) -> DataFrame:
         """The rows of the latest delivery."""
-        last = self._last()
-        return self._read(self.folder / last if last else None)
+        last = self.folder.last_number(_delivery)
+        return self._read(self.folder / _delivery(last) if last else None)
 
     def read_index(self, table: Table) -> DataFrame:
         """The rows that were given as the ``index`` of the deliveries."""
-        spark, pattern = self.folder.spark, f"{_NUMBER}-*/{_INDEX}"
+        spark, pattern = self.folder.spark, f"{_NUMBER}/{_INDEX}"
         if not self.folder.last_name(pattern):
             return table.empty(spark)
         return spark.read.load(f"{escape_glob(self.folder.path)}/{pattern}/part-*", "parquet", table.schema)
@@ -46,9 +54,8 @@ class Deliveries:
         ``origin`` says what the rows were made from. Using a label again for another origin is an error. An ``index``
         appears together with the rows, but is hidden from their readers.
         """
-        suffix = hashlib.sha256(label.encode()).hexdigest()[:32]
-        if earlier := self._last(suffix):
-            slip = json.loads(self.folder.read_text(f"{earlier}/{_SLIP}"))
+        claims = f"{_CLAIMS}/{hashlib.sha256(label.encode()).hexdigest()[:32]}"
+        if slip := self._slip(claims, label):
             if slip["origin"] != origin:
                 raise ValueError(f"{label!r} has already been delivered to {self.folder.path} from other input")
             return slip["rows"]
@@ -58,12 +65,18 @@ class Deliveries:
         if index is not None:
             write_new(index, self.folder / f"{draft}/{_INDEX}")
         self.folder.write_text(f"{draft}/{_SLIP}", json.dumps({"label": label, "origin": origin, **written.get}))
-        number = int((self._last() or "0").partition("-")[0]) + 1
-        self.folder.publish(draft, f"{number:010d}-{suffix}")
+        name = _delivery(self.folder.last_number(_delivery) + 1)
+        self.folder.create(f"{claims}/{name}")
+        self.folder.publish(draft, name)
         return written.get["rows"]
 
-    def _last(self, suffix: str = "*") -> str | None:
-        return self.folder.last_name(f"{_NUMBER}-{suffix}")
+    def _slip(self, claims: str, label: str) -> dict | None:
+        """The slip of the delivery with this label. Only its last claim can have succeeded."""
+        name = self.folder.last_name(f"{claims}/{_NUMBER}")
+        if not name or not self.folder.exists(name):
+            return None
+        slip = json.loads(self.folder.read_text(f"{name}/{_SLIP}"))
+        return slip if slip["label"] == label else None
 
     def _read(self, path: str | None) -> DataFrame:
         spark, table = self.folder.spark, self.table

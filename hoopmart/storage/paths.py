@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,14 @@ class Folder:
         found = self._matches(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """The last of entries that are numbered from 1 without gaps, or 0. A few probes find it, however many exist."""
+        number, step = 0, 1
+        while step:
+            found = self.exists(name_of(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        return number
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

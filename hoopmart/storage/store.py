@@ -190,20 +190,12 @@ class TableStore:
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The latest version, or an earlier one by its number. Version 0 is the empty store."""
         if number is None:
-            number = self._latest_number()
+            number = self.root.last_number(_version_file)
         elif number and not self.root.exists(_version_file(number)):
             raise FileNotFoundError(f"{self.root.path} has no version {number}")
         version = Version(**json.loads(self.root.read_text(_version_file(number)))) if number else Version()
         return Snapshot(self.root, version)
 
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last; a listing would grow with them."""
-        number, step = 0, 1
-        while step:
-            found = self.root.exists(_version_file(number + step))
-            number, step = (number + step, 2 * step) if found else (number, step // 2)
-        return number
-
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 

@@ -5,6 +5,7 @@ import pytest
 
 from hoopmart.operators.merge import source_order
 from hoopmart.sources.topics import FolderTopic, KafkaTopic, open_topic
+from hoopmart.storage.paths import Folder
 from hoopmart.storage.staging import Staging, shared_folder, use_local_folder
 from hoopmart.storage.store import TableStore
 from hoopmart.tables import CHANGELOG, Table
@@ -146,6 +147,33 @@ def test_a_folder_topic_continues_its_offsets_and_takes_a_delivery_once(spark, t
     assert rows(topic.read(), "msg_offset", "msg_value") == [(0, "x"), (1, "y"), (2, "z")]
 
 
+def test_a_send_that_stopped_before_publishing_takes_effect_once_when_repeated(spark, tmp_path, monkeypatch):
+    def stop(*names):
+        raise InterruptedError
+
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "publish", stop)
+        for label in ("a", "b"):
+            with pytest.raises(InterruptedError):
+                topic.send(messages(spark, {0: label}), label)
+    for label in ("b", "a", "a", "b"):
+        assert topic.send(messages(spark, {0: label}), label) == 1
+    assert rows(topic.read(), "msg_offset", "msg_value") == [(0, "b"), (1, "a")]
+
+
+def test_the_last_of_many_numbered_entries_takes_few_probes(spark, tmp_path):
+    def name_of(number):
+        probed.append(number)
+        return str(number)
+
+    probed = []
+    for number in range(1, 5001):
+        (tmp_path / str(number)).touch()
+    assert Folder(spark, str(tmp_path)).last_number(name_of) == 5000
+    assert len(probed) < 50
+
+
 def test_kafka_rows_and_messages_convert_both_ways(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/A,B", CHANGELOG)
     assert isinstance(topic, KafkaTopic)
