@@ -6,7 +6,10 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.functions.text import literal
+from hoopmart.llm import quality
 from hoopmart.llm.chat import format_conversations, parse_conversations
+from hoopmart.llm.collocations import collocations, frequent_phrases
 from hoopmart.llm.corpus import read_table
 from hoopmart.llm.decontamination import contamination_report
 from hoopmart.llm.embeddings import embedding_duplicates
@@ -19,10 +22,12 @@ from hoopmart.llm.secret_scan import redact_secrets, train_secret_forest
 from hoopmart.llm.token_counts import count_tokens, tokenizer_path
 from hoopmart.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
 from hoopmart.llm.toxicity_training import train_toxicity
+from hoopmart.llm.vector_codes import compress_vectors
 from hoopmart.operators.frames import aggregate, is_narrow, spread
 
-# A fixed quarter of the documents, whose labels no model may learn from.
+# A fixed quarter of the documents, whose toxicity labels no model may learn from, and a fixed fifth for quality.
 IS_HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 4 = 2, false)"
+IS_HELD_OUT_FOR_QUALITY = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"
 CONTEXT_TOKENS = 4_096
 
 
@@ -96,6 +101,41 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as a code of four bytes, with its error, that of its label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = f"{literal(compressed.codebooks.sha256())} AS codebooks_sha256"
+    return compressed.with_label_errors().selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", digest
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases: their count, those of the two parts at the weakest cut, and all its words."""
+    return collocations(frequent_phrases(_for_all_cores(spark, data_dir))).selectExpr(
+        "lang",
+        "bigint(rank)",
+        "phrase",
+        "occurrences AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "lang_words AS n",
+        "score",
+    )
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a model of its lines that never saw the held-out labels."""
+    documents = _for_all_cores(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT_FOR_QUALITY}")
+    return quality.score_quality(documents, quality.train_quality(documents, labels)).selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT_FOR_QUALITY} AS held_out",
+        "score",
+        f"int(score >= {quality.DEFAULT_THRESHOLD}D) AS predicted",
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest the turns and the text under the loss mask as read back from the output.
 
