@@ -105,5 +105,5 @@ class ScratchFolder(Folder):
         self.name = f"{purpose}-{uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
-    def remove(self) -> None:
-        self._files.delete(self._entry(""), True)
+    def remove(self, name: str = "") -> None:
+        self._files.delete(self._entry(name), True)

@@ -48,8 +48,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
 class Staging:
     """The staged tables of one job. Used as a context manager, it removes them when the job ends."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, **parquet_options: str):
         self._folder = scratch_folder(spark, "staging")
+        self._options = parquet_options
+        self._names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -63,10 +65,16 @@ class Staging:
 
     def stage_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
         """Like ``stage``, and also return aggregates over all rows, taken in the same pass."""
-        spark, path, observation = self._folder.spark, self._folder / uuid4().hex, Observation()
+        table, observation = uuid4().hex, Observation()
         observed = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-        write_new(rows.observe(observation, *observed) if observed else rows, path)
-        return spark.read.schema(rows.schema).parquet(path), dict(observation.get) if observed else {}
+        write_new(rows.observe(observation, *observed) if observed else rows, self._folder / table, **self._options)
+        staged = self._folder.spark.read.schema(rows.schema).parquet(self._folder / table)
+        self._names[staged] = table
+        return staged, dict(observation.get) if observed else {}
+
+    def discard(self, staged: DataFrame) -> None:
+        """Remove one of this job's tables as soon as nothing will read it again."""
+        self._folder.remove(self._names.pop(staged))
 
 
 def stage(rows: DataFrame) -> DataFrame:
