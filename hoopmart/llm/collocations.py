@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.llm.corpus import Workspace, keep
 from hoopmart.llm.phrase_scan import COUNTERS, NEVER, Milestones, Stop, milestone_cells
-from hoopmart.operators.frames import aggregate, join_per_key, union_all
+from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -49,31 +49,32 @@ def frequent_phrases(
     if min(min_count, max_words, shards, max_sketch_bytes) < 1 or max_words > 127 or max_words * shards >= NEVER:
         raise ValueError(f"sizes must be positive, with at most 127 words and words times shards below {NEVER}")
     spark = documents.sparkSession
-    with Workspace(spark) as work:
+    is_frequent = f"occurrences >= {min_count}"
+    is_milestone = f"{is_frequent} AND before < {min_count} AND words BETWEEN 1 AND {max_words - 1}"
+    with Workspace(spark, compression="zstd") as work:
         corpus, words = _in_shards(documents, shards, work)
         milestones = Milestones.blank(min((words // min_count).bit_length(), max_sketch_bytes.bit_length() - 1))
-        running, finished, last_stop = [], [], shards - 1
+        counters, last_stop = None, shards - 1
         # Every frequent phrase of k words is known after k cycles; whatever runs longer opened by accident.
         for number in range(max_words * shards):
             if number > last_stop:
                 break
-            known = spark.sparkContext.broadcast(milestones.stops)
-            counted = union_all([_scan(corpus, Stop(number, shards, max_words), known), *running])
-            is_closed, is_frequent = f"opened + {shards - 1} <= {number}", f"occurrences >= {min_count}"
-            is_milestone = f"{is_frequent} AND before < {min_count} AND words < {max_words}"
+            earlier, known = counters, spark.sparkContext.broadcast(milestones.stops)
+            counted = _scan(corpus, Stop(number, shards, max_words), known)
+            if earlier is not None:
+                counted = counted.unionByName(earlier.selectExpr(*_KEY, "occurrences", "occurrences AS before"))
             counters = aggregate(counted, _KEY, "sum(occurrences) AS occurrences", "sum(before) AS before")
-            counters = counters.where(f"{is_frequent} OR NOT ({is_closed}) OR words = 1")
+            counters = counters.where(f"{is_frequent} OR opened + {shards - 1} > {number}")
             counters, found = work.stage_measured(counters, milestones=f"count_if({is_milestone})")
             known.unpersist()
+            if earlier is not None:
+                work.discard(earlier)
             if found["milestones"]:
                 milestones.mark(_cells(counters.where(is_milestone), milestones, max_words), number + 1)
                 last_stop = number + shards
-            running = [counters.where(f"NOT ({is_closed})").selectExpr(*_KEY, "occurrences", "occurrences AS before")]
-            finished.append(counters.where(is_closed))
 
-        counts = union_all(finished)
-        totals = work.stage(aggregate(counts.where("words = 1"), ["lang"], "sum(occurrences) AS lang_words"))
-        frequent = counts.where(f"occurrences >= {min_count}").join(totals, "lang")
+        totals = work.stage(counters.where("words = 0").selectExpr("lang", "occurrences AS lang_words"))
+        frequent = counters.where(f"{is_frequent} AND words > 0").join(totals, "lang")
         shown = ("string(lang)", "string(phrase)", "int(words)", "occurrences", "lang_words", "int(opened)")
         return keep(frequent.selectExpr(*shown).hint("rebalance"))
 

@@ -139,6 +139,13 @@ def _place_factors(max_words: int) -> np.ndarray:
 
 
 def _added_up(sightings: list[pa.Table]) -> list[pa.RecordBatch]:
+    """The counts of the phrases, and of the empty phrase, which occurs once for each word."""
     key = sightings[0].column_names
     counts = pa.concat_tables(sightings).group_by(key, use_threads=False).aggregate([([], "count_all")])
-    return counts.select([*key, "count_all"]).rename_columns([*key, "occurrences"]).to_batches(50_000)
+    counts = counts.select([*key, "count_all"]).rename_columns([*key, "occurrences"])
+    words = counts.filter(pc.equal(counts["words"], 1)).group_by("lang", use_threads=False)
+    totals = [
+        {"lang": row["lang"], "phrase": b"", "words": 0, "opened": 0, "occurrences": row["occurrences_sum"]}
+        for row in words.aggregate([("occurrences", "sum")]).to_pylist()
+    ]
+    return pa.concat_tables([counts, pa.Table.from_pylist(totals, counts.schema)]).to_batches(50_000)

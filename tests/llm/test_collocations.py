@@ -98,7 +98,7 @@ def test_neither_shards_nor_a_crowded_sketch_change_the_counts(spark, shards, sk
 
 def test_phrases_of_rare_words_get_no_counter_and_the_scan_ends_early(spark, monkeypatch):
     def recorded(*arguments):
-        counted.append(bag(scan(*arguments), "words"))
+        counted.append(bag(scan(*arguments).where("words > 0"), "words"))
         return scan(*arguments)
 
     scan, counted = mining._scan, []
