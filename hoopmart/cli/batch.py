@@ -8,9 +8,10 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from hoopmart.cli import options
-from hoopmart.cli.options import Command, show, show_report, switch
+from hoopmart.cli.options import Command, at_least, show, show_report, switch
 from hoopmart.ingest.export import export_lines
 from hoopmart.plans import backfill, batch, downloads, summaries
+from hoopmart.plans.bucketing import BucketedStar
 from hoopmart.plans.listing_archive import FIRST_YEAR, LAST_YEAR, ListingArchive, season_slices
 from hoopmart.sources.dataset import Dataset
 from hoopmart.storage.store import TableStore
@@ -55,6 +56,11 @@ def refresh_summaries(spark: SparkSession, args: Namespace) -> None:
         show(summaries.summary_counts(warehouse))
 
 
+def bucket(spark: SparkSession, args: Namespace) -> None:
+    """Create or update the copy of facts and games that reports and summaries join without a shuffle."""
+    show_report(BucketedStar(Warehouse(spark, args.warehouse)).refresh(args.buckets))
+
+
 def backfill_seasons(spark: SparkSession, args: Namespace) -> None:
     """Give a season to the stored games that lack one."""
     show(backfill.backfill_seasons(options.season_files(spark, args), Warehouse(spark, args.warehouse)), args.save)
@@ -133,6 +139,7 @@ COMMANDS = (
             "--validate": switch("print each summary's rows and points"),
         },
     ),
+    Command(bucket, {**options.WAREHOUSE, "--buckets": {"type": at_least(1), "help": "by default set by the size"}}),
     Command(backfill_seasons, {**options.WAREHOUSE, **options.LISTINGS, **options.RESULT}),
     Command(export, {**options.WAREHOUSE, **options.OUTPUT}),
     Command(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.analytics import careers, matchups, overviews
 from hoopmart.cli import options
 from hoopmart.cli.options import Command, show
+from hoopmart.plans.bucketing import BUCKETED, BucketedStar
 from hoopmart.plans.verify import verify_warehouse
 from hoopmart.quality import keys
 from hoopmart.queries import analytics, downloads, events, ingest, live, loads, quality, reports, summaries
@@ -71,7 +72,9 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report on one layout of a warehouse."""
     if args.team is not None and args.name != "team":
         raise options.UsageError("--team goes with the report 'team'")
-    star = Warehouse(spark, args.warehouse).view(args.layout).of_season(args.season)
+    warehouse = Warehouse(spark, args.warehouse)
+    star = BucketedStar(warehouse).view() if args.layout == BUCKETED else warehouse.view(args.layout)
+    star = star.of_season(args.season)
     chosen = REPORTS[args.name]
     if chosen.needs_conferences:
         rows = chosen.compute(star, options.conferences(spark, args))
@@ -98,7 +101,7 @@ COMMANDS = (
         {
             "name": {"choices": list(REPORTS)},
             **options.WAREHOUSE,
-            "--layout": {"choices": ALL_LAYOUTS, "default": STAR},
+            "--layout": {"choices": [*ALL_LAYOUTS, BUCKETED], "default": STAR},
             "--team": {"type": int, "help": "only the team with this id"},
             **options.SEASON,
             **options.CONFERENCES,

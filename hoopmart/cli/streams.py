@@ -65,7 +65,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
     )
     warehouse = Warehouse(spark, args.warehouse)
     if args.dry_run:
-        show(Discovery(options.season_files(spark, args), warehouse.view(args.source_layout).games, scan).preview())
+        show(Discovery(options.season_files(spark, args), warehouse.view(args.source_layout), scan).preview())
         return
     topic = open_topic(spark, args.topic or warehouse.root / "nightly_events")
     feed = RawInput(options.lines(spark, args), options.season_files(spark, args))

@@ -32,6 +32,7 @@ QUARANTINE = Table(
         "raw_content": "string",
     },
     key=("source_file", *ROW_ORDER),
+    by_key=True,
 )
 
 # How a cell becomes a value of each type of the record, and the function that tells a number that could not be read.

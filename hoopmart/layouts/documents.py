@@ -16,7 +16,7 @@ from hoopmart.operators.ordered import number_rows
 from hoopmart.operators.ranking import last_known, last_per_key
 from hoopmart.record import COUNTS, GAME_ID, LINE_KEY, TEAM_ID
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Snapshot, partitions_of
+from hoopmart.storage.store import Snapshot
 from hoopmart.tables import DIM_GAME, DOCUMENT_SECTIONS, DOCUMENTS, FACTS, LOAD_TIMES, Table
 
 TABLES = (DOCUMENTS,)
@@ -30,7 +30,7 @@ def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime, staging:
     last_id = given_ids.selectExpr("coalesce(max(doc_id), 0) AS doc_id")
     lines = aggregate(records, LINE_KEY, f"min({SOURCE_ORDER}) AS first_seen")
     if stored.has(DOCUMENTS):
-        lines = lines.join(unnested(stored.read(DOCUMENTS, partitions_of(records))), list(LINE_KEY), "left_anti")
+        lines = lines.join(unnested(stored.near(records).read(DOCUMENTS)), list(LINE_KEY), "left_anti")
     numbered = number_rows(staging.stage(lines), "number", ["first_seen", *LINE_KEY], staging=staging)
     new_ids = staging.stage(numbered.select(*LINE_KEY, (numbered["number"] + last_id.scalar()).alias("doc_id")))
     documents = records.join(new_ids, list(LINE_KEY), "left").selectExpr(
@@ -54,16 +54,11 @@ def keyed_lines(documents: DataFrame) -> DataFrame:
 
 def view(stored: Snapshot) -> StarView:
     """Facts and dimensions derived from the documents; each takes its values from the document loaded last."""
-    order = (LOAD_ORDER, "doc_id")
-
-    def facts_near(games: DataFrame) -> DataFrame:
-        return view_of(stored.read_with_order(DOCUMENTS, partitions_of(games)), order).facts
-
-    return view_of(stored.read_with_order(DOCUMENTS), order, facts_near)
+    return view_of(stored.read_with_order(DOCUMENTS), (LOAD_ORDER, "doc_id"), lambda games: view(stored.near(games)))
 
 
 def view_of(
-    documents: DataFrame, order: Sequence[str] = ("doc_id",), facts_near: Callable[[DataFrame], DataFrame] | None = None
+    documents: DataFrame, order: Sequence[str] = ("doc_id",), near: Callable[[DataFrame], StarView] | None = None
 ) -> StarView:
     """Like ``view`` for any collection. Documents without a full key are ignored; of repeated ones the last counts."""
     lines = keyed_lines(documents)
@@ -76,4 +71,4 @@ def view_of(
         rows = star.in_fact_types(lines.fillna(0, list(COUNTS))) if table is FACTS else star.player_rows(lines)
         return last_per_key(rows, table.key, order, values)
 
-    return StarView(read, facts_near, last_per_key(lines, [GAME_ID, TEAM_ID], order, ["season_label"]))
+    return StarView(read, near, last_per_key(lines, [GAME_ID, TEAM_ID], order, ["season_label"]))

@@ -24,16 +24,17 @@ from hoopmart.operators.merge import LOAD_ORDER
 from hoopmart.operators.ranking import last_known
 from hoopmart.record import GAME_ID, LINE_KEY, MEASURES, PERSON_ID, PLAYER_NAMES, TEAM_ID, fields
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Snapshot, partitions_of
+from hoopmart.storage.store import Snapshot
 from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_POSITION, DIM_TEAM, FACTS, Table
 
-PLAYER = Table("node_player", fields(PERSON_ID, *PLAYER_NAMES, "jersey_number"), key=(PERSON_ID,))
+PLAYER = Table("node_player", fields(PERSON_ID, *PLAYER_NAMES, "jersey_number"), key=(PERSON_ID,), by_key=True)
 TEAM = Table("node_team", DIM_TEAM.columns, key=DIM_TEAM.key)
 GAME = Table(
     "node_game",
     fields(GAME_ID, "game_type", "season_label", "matchup_label", "game_date"),
     key=(GAME_ID,),
     keep_known=("game_date",),
+    by_game=True,
 )
 DATE = Table("node_date", DIM_DATE.columns, key=DIM_DATE.key)
 POSITION = Table("node_position", DIM_POSITION.columns, key=DIM_POSITION.key)
@@ -44,9 +45,11 @@ PLAYED_IN = Table(
     key=LINE_KEY,
     by_game=True,
 )
-REPRESENTED_TEAM = Table("edge_represented_team", fields(PERSON_ID, TEAM_ID), key=(PERSON_ID, TEAM_ID))
-HAS_POSITION = Table("edge_has_position", fields(PERSON_ID, "position_code"), key=(PERSON_ID, "position_code"))
-ON_DATE = Table("edge_on_date", {GAME_ID: "string", "date_key": "int"}, key=(GAME_ID, "date_key"))
+REPRESENTED_TEAM = Table("edge_represented_team", fields(PERSON_ID, TEAM_ID), key=(PERSON_ID, TEAM_ID), by_key=True)
+HAS_POSITION = Table(
+    "edge_has_position", fields(PERSON_ID, "position_code"), key=(PERSON_ID, "position_code"), by_key=True
+)
+ON_DATE = Table("edge_on_date", {GAME_ID: "string", "date_key": "int"}, key=(GAME_ID, "date_key"), by_game=True)
 
 NODES = (PLAYER, TEAM, GAME, DATE, POSITION)
 EDGES = (PLAYED_IN, REPRESENTED_TEAM, HAS_POSITION, ON_DATE)
@@ -117,16 +120,13 @@ def view(stored: Snapshot) -> StarView:
     def shaped_as(table: Table, rows: DataFrame) -> DataFrame:
         return union_all([table.empty(stored.spark), rows])
 
-    def facts_near(games: DataFrame) -> DataFrame:
-        return shaped_as(FACTS, star.in_fact_types(stored.read(PLAYED_IN, partitions_of(games))))
-
     readers = {
         FACTS: lambda: star.in_fact_types(stored.read(PLAYED_IN)),
         DIM_GAME: lambda: _games(stored),
         DIM_TEAM: lambda: stored.read(TEAM),
         DIM_PLAYER: lambda: stored.read(PLAYER),
     }
-    return StarView(lambda table: shaped_as(table, readers[table]()), facts_near)
+    return StarView(lambda table: shaped_as(table, readers[table]()), lambda games: view(stored.near(games)))
 
 
 def _games(stored: Snapshot) -> DataFrame:

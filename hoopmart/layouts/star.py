@@ -17,7 +17,7 @@ from hoopmart.operators.frames import derive
 from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.record import PERCENTAGES, TEAM_ID
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Snapshot, partitions_of
+from hoopmart.storage.store import Snapshot
 from hoopmart.tables import DIM_DATE, DIM_GAME, DIM_PLAYER, DIM_POSITION, DIM_TEAM, FACTS, LOAD_TIMES, Table
 
 TABLES = (FACTS, DIM_TEAM, DIM_PLAYER, DIM_GAME, DIM_DATE, DIM_POSITION)
@@ -39,7 +39,7 @@ def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime, staging:
 
 
 def view(stored: Snapshot) -> StarView:
-    return StarView(stored.read, lambda games: stored.read(FACTS, partitions_of(games)))
+    return StarView(stored.read, lambda games: view(stored.near(games)))
 
 
 def fact_rows(records: DataFrame, loaded_at: datetime) -> DataFrame:

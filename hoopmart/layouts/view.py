@@ -16,17 +16,17 @@ class StarView:
     """Facts, one per game, team and person, and the game, team and player dimensions, each unique by its id.
 
     A fact's game, team or player may be missing from its dimension. A layout that is stored by game also gives
-    ``facts_near``, which reads just the partitions of some games.
+    ``near``, a view that reads just the partitions of some games.
     """
 
     def __init__(
         self,
         read: Callable[[Table], DataFrame],
-        facts_near: Callable[[DataFrame], DataFrame] | None = None,
+        near: Callable[[DataFrame], StarView] | None = None,
         side_seasons: DataFrame | None = None,
     ):
         self._read = read
-        self._facts_near = facts_near or (lambda games: self.facts)
+        self._near = near
         self._side_seasons = side_seasons
 
     @cached_property
@@ -51,6 +51,10 @@ class StarView:
             return self.facts.join(self.games.selectExpr(GAME_ID, "season_label"), GAME_ID)
         return self.facts.join(self._side_seasons, [GAME_ID, TEAM_ID])
 
+    def near(self, games: DataFrame) -> StarView:
+        """A view that has at least these games and their facts, and leaves out what it can without a shuffle."""
+        return self._near(games) if self._near else self
+
     def of_season(self, season_label: str | None) -> StarView:
         """The view with only this season's games and their facts, or unchanged without a season."""
         return self if season_label is None else self.of_games_where(f"season_label = {literal(season_label)}")
@@ -58,11 +62,12 @@ class StarView:
     def of_games_where(self, condition: str) -> StarView:
         """The view with only the games that meet a condition, and their facts."""
         games = self.games.where(condition)
-        return self._with({DIM_GAME: games, FACTS: self._facts_of(games)})
+        return self._with({DIM_GAME: games, FACTS: _of_games(self.near(games).facts, games)})
 
     def of_games(self, games: DataFrame) -> StarView:
         """The view with only these games and their facts."""
-        return self._with({DIM_GAME: self.games.join(games, GAME_ID, "left_semi"), FACTS: self._facts_of(games)})
+        near = self.near(games)
+        return self._with({DIM_GAME: _of_games(near.games, games), FACTS: _of_games(near.facts, games)})
 
     def of_team(self, team_id: int | None) -> StarView:
         """The view with only this team and its facts, or unchanged without a team."""
@@ -71,11 +76,12 @@ class StarView:
         is_own = f"{TEAM_ID} = {literal(team_id)}"
         return self._with({FACTS: self.facts.where(is_own), DIM_TEAM: self.teams.where(is_own)})
 
-    def _facts_of(self, games: DataFrame) -> DataFrame:
-        return self._facts_near(games).join(games.selectExpr(GAME_ID), GAME_ID, "left_semi")
-
     def _with(self, narrowed: dict[Table, DataFrame]) -> StarView:
         def read(table: Table) -> DataFrame:
             return narrowed[table] if table in narrowed else self._read(table)
 
         return StarView(read, side_seasons=self._side_seasons)
+
+
+def _of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
+    return rows.join(games.selectExpr(GAME_ID), GAME_ID, "left_semi")

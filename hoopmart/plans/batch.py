@@ -44,7 +44,7 @@ def load(raw: RawInput, warehouse: Warehouse, layout: str = "all", limit: int |
     """Parse the input once, quarantine its rejects and merge its records, or the first ``limit``, into the layouts.
 
     Each layout is published whole or not at all. Loading is idempotent, so a rerun completes whatever is missing.
-    Of the stat lines, only the partitions of the loaded games are read and written.
+    Only the partitions of the loaded games and players are read and written.
     """
     layouts = chosen_layouts(layout)
     with raw.parsed() as parsed:

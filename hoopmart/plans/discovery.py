@@ -13,11 +13,13 @@ from hoopmart.functions.dates import leading_date, season_first_year
 from hoopmart.functions.league import SEASON_TYPES
 from hoopmart.functions.text import literal, one_of
 from hoopmart.ingest.listings import LISTING_ORDER, SLICE, listing_rows
+from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ordered import number_rows
 from hoopmart.operators.ranking import last_per_key
+from hoopmart.operators.reduction import possible_matches
 from hoopmart.record import GAME_ID
-from hoopmart.storage.staging import stage
+from hoopmart.storage.staging import Staging, stage
 
 BY_DATE, BY_ID, BY_KIND, CATCH_UP = MODES = ("date", "id", "kind", "catch-up")
 PREVIEW_GAMES = 20
@@ -40,7 +42,7 @@ class Scan:
     """Where and how to look.
 
     By ``date``, a game is new if it is dated after the watermark and not stored. By ``id``, it is new if its id sorts
-    after the greatest stored one; that needs no join, but once a playoff id is stored no regular-season id passes.
+    after the greatest stored one, so that once a playoff id is stored no regular-season id passes.
     By ``kind``, an id is therefore compared only with the stored ids that start with the same three characters.
     A ``catch-up`` ignores all watermarks and takes every game that is not stored. The last two scan all seasons.
 
@@ -80,14 +82,23 @@ def dated_games(listings: DataFrame) -> DataFrame:
     return last_per_key(dated, [GAME_ID], LISTING_ORDER, ["game_date", *SLICE])
 
 
-def late_games(season_files: DataFrame, games: DataFrame) -> DataFrame:
+def with_stored(listed: DataFrame, stored: StarView, staging: Staging) -> DataFrame:
+    """The listed games with ``is_stored``, at a cost that follows their number and not the warehouse's size.
+
+    Only the partitions of the listed games are read, and only the stored games that pass a filter of them are joined.
+    """
+    listed, found = staging.stage_measured(listed, games="count(*)")
+    nearby = stored.near(listed).games.selectExpr(GAME_ID, "true AS is_stored")
+    known = possible_matches(nearby, listed, GAME_ID, found["games"])
+    return listed.join(known, GAME_ID, "left").fillna(False, ["is_stored"])
+
+
+def late_games(season_files: DataFrame, stored: StarView) -> DataFrame:
     """The games that a scan by date will never find: listed on or before the watermark, yet not stored."""
-    watermark = games.selectExpr("max(game_date)").scalar()
     return (
-        dated_games(listing_rows(season_files))
-        .join(games, GAME_ID, "left_anti")
-        .withColumn("watermark", watermark)
-        .where("game_date <= watermark")
+        with_stored(dated_games(listing_rows(season_files)), stored, Staging(season_files.sparkSession))
+        .withColumn("watermark", stored.games.selectExpr("max(game_date)").scalar())
+        .where("NOT is_stored AND game_date <= watermark")
         .selectExpr(GAME_ID, "game_date", *SLICE, "datediff(watermark, game_date) AS days_behind")
     )
 
@@ -95,12 +106,12 @@ def late_games(season_files: DataFrame, games: DataFrame) -> DataFrame:
 class Discovery:
     """One scan of the listings against the stored games. Files outside the scanned seasons are not parsed."""
 
-    def __init__(self, season_files: DataFrame, games: DataFrame, scan: Scan):
+    def __init__(self, season_files: DataFrame, stored: StarView, scan: Scan):
         self.scan = scan
-        self.watermark = Watermark.of(games)
+        self.watermark = Watermark.of(stored.games)
         self.first_year = scan.first_year(self.watermark)
         self._season_files = season_files
-        self._games = games
+        self._stored = stored
         self._order = ["game_date", GAME_ID] if scan.mode in (BY_DATE, CATCH_UP) else [GAME_ID]
 
     @cached_property
@@ -121,21 +132,25 @@ class Discovery:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """Every dated game of the scanned seasons, with ``is_loaded`` and ``is_new``."""
-        listed, is_loaded = dated_games(self.listings), "false"
-        if self.scan.mode in (BY_DATE, CATCH_UP):
-            listed = listed.join(self._games.selectExpr(GAME_ID, "true AS stored"), GAME_ID, "left")
-            is_loaded = "stored IS NOT NULL"
-            beyond = f"game_date > {literal(self.watermark.game_date)}" if self.scan.mode == BY_DATE else "true"
-        elif self.scan.mode == BY_KIND:
-            kind = f"left({GAME_ID}, 3) AS kind"
-            latest = aggregate(self._games, [kind], f"max({GAME_ID}) AS latest_id")
-            listed = join_per_key(listed.selectExpr("*", kind), latest, "kind", "left")
-            beyond = f"{GAME_ID} > latest_id"
-        else:
-            beyond = f"{GAME_ID} > {literal(self.watermark.game_id)}"
-        is_new = f"NOT ({is_loaded}) AND coalesce({beyond}, true)"
-        return stage(listed.selectExpr(GAME_ID, "game_date", f"{is_loaded} AS is_loaded", f"{is_new} AS is_new"))
+        """Every dated game of the scanned seasons, with ``is_stored`` and ``is_new``.
+
+        ``is_loaded`` marks those that this kind of scan turns down because they are stored.
+        """
+        with Staging(self._season_files.sparkSession) as staging:
+            listed = with_stored(dated_games(self.listings).selectExpr(GAME_ID, "game_date"), self._stored, staging)
+            if self.scan.mode == BY_KIND:
+                kind = f"left({GAME_ID}, 3) AS kind"
+                latest = aggregate(self._stored.games, [kind], f"max({GAME_ID}) AS latest_id")
+                listed = join_per_key(listed.selectExpr("*", kind), latest, "kind", "left")
+            beyond = {
+                BY_DATE: f"game_date > {literal(self.watermark.game_date)}",
+                BY_ID: f"{GAME_ID} > {literal(self.watermark.game_id)}",
+                BY_KIND: f"{GAME_ID} > latest_id",
+                CATCH_UP: "true",
+            }[self.scan.mode]
+            is_loaded = "is_stored" if self.scan.mode in (BY_DATE, CATCH_UP) else "false"
+            flags = ("is_stored", f"{is_loaded} AS is_loaded", f"NOT {is_loaded} AND coalesce({beyond}, true) AS is_new")
+            return stage(listed.selectExpr(GAME_ID, "game_date", *flags))
 
     def new_games(self) -> DataFrame:
         """The games to fetch, numbered in ``fetch_order``."""
@@ -148,11 +163,10 @@ class Discovery:
         ``late_games`` lay there before this run. ``stranded_games`` are new games that a cap left out although they
         are dated no later than ``fetched_until``, to which the watermark now moves. Only a catch-up finds either.
         """
-        stored = self._games.selectExpr(GAME_ID, "true AS stored")
-        counts = self.candidates.join(stored, GAME_ID, "left").selectExpr(
+        counts = self.candidates.selectExpr(
             "count(*) AS discovered_games",
             "count_if(is_loaded) AS already_loaded_candidates",
-            f"count_if(stored IS NULL AND game_date <= {literal(self.watermark.game_date)}) AS late_games",
+            f"count_if(NOT is_stored AND game_date <= {literal(self.watermark.game_date)}) AS late_games",
         )
         stranded = 0
         if self.scan.max_new_games is not None:

@@ -74,7 +74,7 @@ def run_nightly(
     # Payloads are logged before they are sent, so without a log nothing can be waiting.
     if fetched_log.folder.exists():
         consumer.run()
-    discovery = Discovery(feed.season_files, warehouse.view(source_layout).games, scan)
+    discovery = Discovery(feed.season_files, warehouse.view(source_layout), scan)
     with Staging(spark) as staging:
         wanted = staging.stage(discovery.new_games())
         offered = staging.stage(_offered_rows(feed.lines, wanted))

@@ -8,11 +8,12 @@ from hoopmart.functions.text import first_label
 from hoopmart.layouts import star
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.plans.bucketing import BucketedStar
 from hoopmart.record import GAME_ID
 from hoopmart.reports import summaries
 from hoopmart.reports.measures import averages
 from hoopmart.reports.summaries import PLAYER_SEASON_KEY, PLAYER_SEASON_SUMMARY, TEAM_GAME_SUMMARY
-from hoopmart.storage.staging import stage
+from hoopmart.storage.staging import Staging, stage
 from hoopmart.storage.store import TableStore
 from hoopmart.tables import DIM_GAME
 from hoopmart.warehouse import STAR, Warehouse
@@ -22,9 +23,15 @@ _SUMS = ("games_played", *(f"total_{stat}" for stat in summaries.PLAYER_SEASON_S
 
 
 def refresh_summaries(warehouse: Warehouse) -> None:
-    """Rebuild both summaries from one version of the star schema and replace the earlier pair in one step."""
-    source = warehouse.store(STAR).snapshot()
+    """Rebuild both summaries from one version of the star schema and replace the earlier pair in one step.
+
+    A warehouse with a bucketed copy brings that up to date first, and then joins facts and games without a shuffle.
+    """
+    source, bucketed = warehouse.store(STAR).snapshot(), BucketedStar(warehouse)
     view = star.view(source)
+    if bucketed.exists():
+        bucketed.refresh(source=source)
+        view = bucketed.view()
     with warehouse.summaries.change() as change:
         change.replace(TEAM_GAME_SUMMARY, summaries.team_game_totals(view))
         change.replace(PLAYER_SEASON_SUMMARY, summaries.player_season_totals(view))
@@ -45,31 +52,37 @@ def summary_counts(warehouse: Warehouse) -> DataFrame:
 def refresh_incrementally(warehouse: Warehouse) -> DataFrame:
     """Update both summaries from just the games loaded since they were built; return the player-season changes."""
     store = warehouse.store(STAR)
-    with warehouse.summaries.change() as change:
+    with Staging(warehouse.spark) as staging, warehouse.summaries.change() as change:
         then, now = store.snapshot(change.before.note(_BUILT_FROM, 0)), store.snapshot()
-        games = stage(now.loaded_since(then, DIM_GAME).selectExpr(GAME_ID))
+        games = staging.stage(now.loaded_since(then, DIM_GAME).selectExpr(GAME_ID))
         before, after = star.view(then).of_games(games), star.view(now).of_games(games)
 
-        player_seasons = change.before.read(PLAYER_SEASON_SUMMARY)
-        changes = stage(player_season_changes(player_seasons, before, after))
-        change.replace(PLAYER_SEASON_SUMMARY, apply_changes(player_seasons, changes))
-        change.replace_games(TEAM_GAME_SUMMARY, games, summaries.team_game_totals(after))
+        deltas = staging.stage(player_season_deltas(before, after))
+        touched = change.before.partitions_of(PLAYER_SEASON_SUMMARY, deltas)
+        changes = stage(player_season_changes(change.before.read(PLAYER_SEASON_SUMMARY, touched), deltas))
+        remaining = changes.where("change <> 'deleted'")
+        change.replace_matching(PLAYER_SEASON_SUMMARY, changes.select(*PLAYER_SEASON_KEY), remaining)
+        change.replace_matching(TEAM_GAME_SUMMARY, games, summaries.team_game_totals(after))
         change.note(_BUILT_FROM, now.version.number)
     return changes
 
 
-def player_season_changes(summary: DataFrame, before: StarView, after: StarView) -> DataFrame:
-    """The summary rows that are ``inserted``, ``updated`` or ``deleted`` when some games go from before to after.
+def player_season_deltas(before: StarView, after: StarView) -> DataFrame:
+    """By how much the player-season sums change, where they do, when some games go from before to after.
 
     Totals are sums, so taking out what those games gave before and adding what they give now leaves all others alone.
     """
     added, removed = (summaries.player_season_totals(view) for view in (after, before))
     signed = [added, removed.selectExpr(*PLAYER_SEASON_KEY, *(f"-{name} AS {name}" for name in _SUMS))]
     deltas = aggregate(union_all(signed), PLAYER_SEASON_KEY, *(f"sum({name}) AS {name}_delta" for name in _SUMS))
+    return deltas.where(" OR ".join(f"{name}_delta <> 0" for name in _SUMS))
+
+
+def player_season_changes(summary: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The summary rows that the deltas make ``inserted``, ``updated`` or ``deleted``, with their new values."""
     kinds = {"inserted": "games_played IS NULL", "deleted": "games_played + games_played_delta = 0"}
     changed = (
-        deltas.where(" OR ".join(f"{name}_delta <> 0" for name in _SUMS))
-        .join(summary, list(PLAYER_SEASON_KEY), "left")
+        deltas.join(summary, list(PLAYER_SEASON_KEY), "left")
         .selectExpr(
             *PLAYER_SEASON_KEY,
             f"{first_label(kinds, default='updated')} AS change",
@@ -83,12 +96,6 @@ def player_season_changes(summary: DataFrame, before: StarView, after: StarView)
     )
 
 
-def apply_changes(summary: DataFrame, changes: DataFrame) -> DataFrame:
-    """The summary after the changes. They hold absolute values, so applying them twice is harmless."""
-    untouched = summary.join(changes, list(PLAYER_SEASON_KEY), "left_anti")
-    return untouched.unionByName(changes.where("change <> 'deleted'").drop("change"))
-
-
 def merge_document_summaries(documents: DataFrame, store: TableStore) -> None:
     """Merge both document summaries into the store: matched rows are replaced, new ones added and stale ones kept."""
     with store.change() as change:

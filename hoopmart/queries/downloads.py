@@ -72,7 +72,7 @@ def discover_new_games_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_listed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed games that were never loaded and lie behind the date watermark, where no nightly run looks."""
     data = Dataset(spark, data_dir)
-    return late_games(data.season_files(), data.star().games)
+    return late_games(data.season_files(), data.star())
 
 
 def nightly_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def nightly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _discovery(data: Dataset, scan: Scan) -> Discovery:
-    return Discovery(data.season_files(), data.star().games, scan)
+    return Discovery(data.season_files(), data.star(), scan)
 
 
 def _preview(data: Dataset, mode: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.plans import batch
 from hoopmart.plans import summaries as upkeep
+from hoopmart.plans.bucketing import BucketedStar
 from hoopmart.queries.sandbox import Sandbox
 from hoopmart.reports import summaries
 from hoopmart.sources.dataset import Dataset
@@ -51,3 +52,20 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     upkeep.refresh_summaries(warehouse)
     batch.load(data.raw(), warehouse, STAR)
     return upkeep.refresh_incrementally(warehouse)
+
+
+def bucketed_team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team-game totals from the bucketed copy of facts and games, which needs no shuffle for them."""
+    bucketed = BucketedStar(Sandbox(spark, data_dir).warehouse(FACTS, DIM_GAME))
+    bucketed.refresh()
+    return summaries.team_game_totals(bucketed.view())
+
+
+def bucketed_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-season summary of a bucketed warehouse after a load, for which only the loaded seasons are recopied."""
+    data = Sandbox(spark, data_dir)
+    warehouse = data.warehouse(FACTS, DIM_GAME)
+    BucketedStar(warehouse).refresh()
+    batch.load(data.raw(), warehouse, STAR)
+    upkeep.refresh_summaries(warehouse)
+    return warehouse.summaries.read(summaries.PLAYER_SEASON_SUMMARY)

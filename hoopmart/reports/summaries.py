@@ -36,6 +36,7 @@ PLAYER_SEASON_SUMMARY = Table(
     "agg_player_season_totals",
     {**_PLAYER_SEASON_TOTALS, **{f"avg_{stat}": AVERAGE_TYPE for stat in HEADLINE}},
     key=PLAYER_SEASON_KEY,
+    by_key=True,
 )
 DOCUMENT_TEAM_GAME_SUMMARY = Table(
     "doc_team_game_totals", {**fields(*TEAM_GAME_KEY), **_TEAM_GAME_TOTALS}, key=TEAM_GAME_KEY

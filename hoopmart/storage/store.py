@@ -3,11 +3,12 @@
 Spark replaces neither a table that it is reading nor several tables at once. So a write always goes to a new folder,
 and a small JSON file, published last, says which folders make up each table::
 
-    root/versions/0000000007.json    root/dim_team/0000000007-<id>/part-*.parquet
-                                     root/fact_player_game_stats/0000000007-<id>/games=00224/part-*.parquet
+    root/versions/0000000007.json    root/dim_team/write=0000000007-<id>/part-*.parquet
+                                     root/dim_game/write=0000000007-<id>/games=00224/part-*.parquet
+                                     root/dim_player/write=0000000007-<id>/keys=41/part-*.parquet
 
-A job that stops halfway has published nothing, and readers of an earlier version are not disturbed. Tables that are
-stored by game are plain Parquet partitions, and a change rewrites only those that its games lie in.
+A job that stops halfway has published nothing, and readers of an earlier version are not disturbed. Tables that grow
+are plain Parquet partitions, and a change reads and rewrites only those that its keys lie in.
 """
 
 from __future__ import annotations
@@ -15,35 +16,35 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.functions.text import one_of
 from hoopmart.operators import merge
 from hoopmart.operators.frames import run_together, union_all
+from hoopmart.operators.reduction import in_partitions
 from hoopmart.record import GAME_ID
+from hoopmart.storage.partitioning import Partitioning, key_partition_count
 from hoopmart.storage.paths import Folder, write_new
-from hoopmart.tables import GAME_PARTITION, Table
+from hoopmart.storage.staging import Staging
+from hoopmart.tables import Table
 
-_PARTITION = "games"
-
-# The names of some partitions of a table that is stored by game, or None for the whole table.
+# The names of some partitions of a table, or None for all of it.
 Partitions = Collection[str] | None
 
 
-def partitions_of(games: DataFrame) -> list[str]:
-    """The partitions that the rows' games lie in."""
-    return sorted(row[0] for row in games.selectExpr(GAME_PARTITION).distinct().collect())
-
-
 @dataclass
 class Version:
     """What one published version holds. ``epoch`` rises whenever rows come from another ``source`` than before.
 
     A table is its folder in ``wholes``, except for those of its ``partitions`` that have a folder of their own.
+    ``key_partitions`` tells into how many a table that is stored by key is cut.
     """
 
     number: int = 0
@@ -51,8 +52,13 @@ class Version:
     epoch: int = 0
     wholes: dict[str, str] = field(default_factory=dict)
     partitions: dict[str, dict[str, str]] = field(default_factory=dict)
+    key_partitions: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def forget(self, table: Table) -> None:
+        for entries in (self.wholes, self.partitions, self.key_partitions):
+            entries.pop(table.name, None)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -60,6 +66,7 @@ class Snapshot:
 
     root: Folder
     version: Version
+    wanted_games: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -71,6 +78,10 @@ class Snapshot:
     def note(self, name: str, default: Any = None) -> Any:
         return self.version.notes.get(name, default)
 
+    def near(self, games: DataFrame) -> Snapshot:
+        """This version for a reader of some games. Scans skip the partitions without any, as they find when they run."""
+        return replace(self, wanted_games=games.select(GAME_ID))
+
     def read(self, table: Table, only: Partitions = None) -> DataFrame:
         """The table's current rows, or ``only`` those in some partitions; none if it has never been written."""
         return self._read(table, only)
@@ -81,21 +92,44 @@ class Snapshot:
 
     def loaded_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """Every row upserted after an earlier version."""
-        rows = self.read_with_order(table)
+        rows = self.read_with_order(table, self.changed_since(earlier, table))
         return rows.where(f"{merge.UPDATED_IN} > {earlier.version.number}") if earlier.has(table) else rows
 
+    def partitioning(self, table: Table) -> Partitioning | None:
+        if count := self.version.key_partitions.get(table.name):
+            return Partitioning.by_key(table, count)
+        return Partitioning.by_game(table) if table.by_game else None
+
+    def partitions_of(self, table: Table, keys: DataFrame) -> Partitions:
+        """Where the table keeps the rows with these keys."""
+        partitioning = self.partitioning(table)
+        return partitioning and partitioning.names(keys)
+
+    def changed_since(self, earlier: Snapshot, table: Table) -> Partitions:
+        """The partitions that were written after an earlier version."""
+        then, now = (snapshot.version.partitions.get(table.name, {}) for snapshot in (earlier, self))
+        same_base = earlier.version.wholes.get(table.name) == self.version.wholes.get(table.name)
+        if not same_base or earlier.partitioning(table) != self.partitioning(table):
+            return None
+        return sorted(name for name in {*then, *now} if then.get(name) != now.get(name))
+
     def _read(self, table: Table, only: Partitions) -> DataFrame:
-        only = set(only) if table.by_game and only is not None else None
         own, whole = self.version.partitions.get(table.name, {}), self.version.wholes.get(table.name)
-        paths = [self.root / f"{own[name]}/{_PARTITION}={name}" for name in own if only is None or name in only]
-        parts = [self.spark.read.load(paths, table.format, table.schema)] if paths else []
-        if whole and (only is None or only - own.keys()):
+        partitioning, parts = self.partitioning(table), []
+        if names := sorted(own if only is None else own.keys() & only):
+            paths = [self.root / f"{own[name]}/{partitioning.column}={name}" for name in names]
+            schema = f"{table.schema}, write string, {partitioning.column} string"
+            scan = self.spark.read.load(paths, table.format, schema, basePath=self.root / table.name)
+            if table.by_game and self.wanted_games is not None:
+                scan = in_partitions(scan, partitioning.column, partitioning.labelled(self.wanted_games), names)
+            parts.append(scan.selectExpr(*table.columns))
+        if whole and (only is None or set(only) - own.keys()):
             # Only adopted data is recorded by URI, so a store can move.
             rest = self.spark.read.load(whole if ":/" in whole else self.root / whole, table.format, table.schema)
             if only is not None:
-                rest = rest.where(one_of(GAME_PARTITION, sorted(only - own.keys())))
+                rest = rest.where(one_of(partitioning.value, sorted(set(only) - own.keys())))
             elif own:
-                rest = rest.where(f"NOT {one_of(GAME_PARTITION, own)}")
+                rest = rest.where(f"NOT {one_of(partitioning.value, own)}")
             parts.append(rest)
         return union_all(parts) if parts else table.empty(self.spark)
 
@@ -108,12 +142,13 @@ class Change:
         self._writes: dict[Table, Callable[[], None]] = {}
         last = before.version
         epoch = last.epoch if source is not None and source == last.source else last.epoch + 1
-        self._next = Version(last.number + 1, source, epoch, dict(last.wholes), dict(last.partitions), dict(last.notes))
+        self._next = replace(deepcopy(last), number=last.number + 1, source=source, epoch=epoch)
+        self._after = Snapshot(before.root, self._next)
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
+        self._next.forget(table)
         self._next.wholes[table.name] = Folder(self.before.spark, path).uri
-        self._next.partitions.pop(table.name, None)
 
     def note(self, name: str, value: Any) -> None:
         """Keep a small JSON value, such as a job's progress, with the version."""
@@ -121,17 +156,16 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
-        self._add(table, lambda: self._write(table, rows.selectExpr(*table.columns), None))
+        self._add(table, partial(self._write_whole, table, rows.selectExpr(*table.columns)))
 
-    def replace_games(self, table: Table, games: DataFrame, rows: DataFrame) -> None:
-        """In a table that is stored by game, make these rows all that the games have."""
+    def replace_matching(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Put these rows in place of all that have one of the ``keys``: whole keys, or games if stored by game."""
 
-        def write() -> None:
-            touched = partitions_of(games)
-            others = self.before.read(table, touched).join(games, GAME_ID, "left_anti")
-            self._write(table, others.unionByName(rows.selectExpr(*table.columns)), touched)
+        def content(touched: Partitions) -> DataFrame:
+            others = self._after.read(table, touched).join(keys, keys.columns, "left_anti")
+            return others.unionByName(rows.selectExpr(*table.columns))
 
-        self._add(table, write)
+        self._add(table, partial(self._write_touched, table, keys, content))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into the table by its key; rows with one key are ordered by their ``source_order``, if any.
@@ -139,13 +173,11 @@ class Change:
         The rows are read more than once, so stage expensive ones.
         """
 
-        def write() -> None:
-            touched = partitions_of(rows) if table.by_game else None
-            stored = self.before.read_with_order(table, touched) if self.before.has(table) else None
-            load = merge.Load(self._next.number, self._next.epoch, self._next.source)
-            self._write(table, merge.merge(table, stored, rows, load), touched)
+        def content(touched: Partitions) -> DataFrame:
+            stored = self._after.read_with_order(table, touched) if self.before.has(table) else None
+            return merge.merge(table, stored, rows, merge.Load(self._next.number, self._next.epoch, self._next.source))
 
-        self._add(table, write)
+        self._add(table, partial(self._write_touched, table, rows, content))
 
     def publish(self) -> None:
         run_together(self.before.spark, self._writes.values())
@@ -156,24 +188,55 @@ class Change:
             raise ValueError(f"{table.name} is written twice in one change")
         self._writes[table] = write
 
-    def _write(self, table: Table, rows: DataFrame, replaced: Partitions) -> None:
-        """Write the new content of some partitions, or of the whole table."""
-        root, folder = self.before.root, f"{table.name}/{self._next.number:010d}-{uuid4().hex[:12]}"
-        if not table.by_game:
-            write_new(rows, root / folder, table.format)
-            self._next.wholes[table.name] = folder
+    def _write_touched(self, table: Table, keys: DataFrame, content: Callable[[Partitions], DataFrame]) -> None:
+        if not self.before.has(table):
+            distinct = f"approx_count_distinct(xxhash64({', '.join(table.key)}))"
+            self._write_whole(table, content(None), keys.selectExpr(distinct).first()[0] if table.by_key else None)
             return
-        # Rebalancing gives a partition few files, yet splits a large one between tasks.
-        dealt = rows.selectExpr("*", f"{GAME_PARTITION} AS {_PARTITION}").hint("rebalance", _PARTITION)
-        write_new(dealt.sortWithinPartitions(_PARTITION, GAME_ID), root / folder, partitionBy=_PARTITION)
-        kept = self._next.partitions.get(table.name, {})
-        if replaced is None:
-            self._next.wholes.pop(table.name, None)
-            kept, replaced = {}, [name.partition("=")[2] for name in root.names(f"{folder}/{_PARTITION}=*")]
-        for name in replaced:
+        counts = self._next.key_partitions
+        if table.by_key and table.name not in counts:
+            counts[table.name] = key_partition_count(self.before.read(table).count())
+        touched = self._after.partitions_of(table, keys)
+        if touched is None:
+            self._write_whole(table, content(None))
+        elif touched:
+            per_partition = self._write_partitions(table, content(touched), touched) // len(touched)
+            # Like a hash table, one that has outgrown its partitions is dealt out anew, each time it has quadrupled.
+            if table.by_key and key_partition_count(per_partition * counts[table.name] // 4) > counts[table.name]:
+                self._write_whole(table, self._after.read_with_order(table), per_partition * counts[table.name])
+
+    def _write_whole(self, table: Table, rows: DataFrame, size: int | None = None) -> None:
+        if table.by_key and size is None:
+            with Staging(self.before.spark) as staging:
+                rows, found = staging.stage_measured(rows, size="count(*)")
+                self._write_whole(table, rows, found["size"])
+            return
+        self._next.forget(table)
+        if table.by_key:
+            self._next.key_partitions[table.name] = key_partition_count(size)
+        if self._after.partitioning(table):
+            self._write_partitions(table, rows, None)
+        else:
+            self._next.wholes[table.name] = folder = self._new_folder(table)
+            write_new(rows, self.before.root / folder, table.format)
+
+    def _write_partitions(self, table: Table, rows: DataFrame, names: Partitions) -> int:
+        """Write the new content of these partitions, or of whichever the rows lie in; return how many rows it has."""
+        root, folder, partitioning = self.before.root, self._new_folder(table), self._after.partitioning(table)
+        prefix, written = f"{folder}/{partitioning.column}=", Observation()
+        dealt = partitioning.dealt(rows, len(names) if names else self._next.key_partitions.get(table.name))
+        write_new(dealt.observe(written, F.count("*").alias("rows")), root / folder, partitionBy=partitioning.column)
+        filled = {name.partition("=")[2] for name in root.names(f"{prefix}*")}
+        emptied = set(names or ()) - filled
+        for name in emptied:
             # Spark writes no folder for a partition that has lost all its rows.
-            root.create(f"{folder}/{_PARTITION}={name}")
-        self._next.partitions[table.name] = {**kept, **dict.fromkeys(replaced, folder)}
+            root.create(prefix + name)
+        self._next.partitions.setdefault(table.name, {}).update(dict.fromkeys(sorted(filled | emptied), folder))
+        return written.get["rows"] if filled else 0
+
+    def _new_folder(self, table: Table) -> str:
+        """Named like a partition, so that Spark reads the folders of many writes as one partitioned table."""
+        return f"{table.name}/write={self._next.number:010d}-{uuid4().hex[:12]}"
 
 
 def _version_file(number: int) -> str:

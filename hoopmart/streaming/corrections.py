@@ -17,7 +17,7 @@ from hoopmart.operators.ranking import last_per_key
 from hoopmart.record import GAME_ID, LINE_KEY, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Change, partitions_of
+from hoopmart.storage.store import Change
 from hoopmart.streaming.events import check_messages, valid_records
 from hoopmart.streaming.jobs import TableJob
 from hoopmart.tables import Table
@@ -49,7 +49,7 @@ class _CurrentLinesJob(TableJob):
     def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
         records = valid_records(check_messages(messages))
         arrived = staging.stage(records.selectExpr(*CURRENT_LINES.columns, SOURCE_ORDER))
-        nearby = change.before.read(CURRENT_LINES, partitions_of(arrived))
+        nearby = change.before.near(arrived).read(CURRENT_LINES)
         before = staging.stage(nearby.join(arrived.selectExpr(GAME_ID).distinct(), GAME_ID, "left_semi"))
         after = last_per_key(union_all([before, arrived]), LINE_KEY, ["msg_offset"], list(_LINE_VALUES))
         change.upsert(CURRENT_LINES, arrived)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from hoopmart.operators.ranking import top_k
 from hoopmart.record import PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import by_category, ordered_list
 from hoopmart.sources.topics import Topic
+from hoopmart.storage.partitioning import KEYS
 from hoopmart.storage.staging import Staging
-from hoopmart.storage.store import Change, Snapshot
+from hoopmart.storage.store import Change
 from hoopmart.streaming.jobs import DRAIN, Pace, TableJob
+from hoopmart.streaming.shortlist import Shortlist
 from hoopmart.streaming.totals import PLAYER_TOTALS, TEAM_STATS, TEAM_TOTALS, RunningTotals, Totals
 from hoopmart.tables import Table, struct_type
 
@@ -39,6 +42,7 @@ ENTITY_STATE = Table(
         **dict.fromkeys(("games_seen", "player_rows_seen", *(f"total_{stat}" for stat in TEAM_STATS)), "bigint"),
     },
     key=("entity", "entity_id"),
+    by_key=True,
 )
 
 
@@ -54,11 +58,11 @@ def team_board(teams: DataFrame, conferences: DataFrame) -> DataFrame:
     return derive(number_rows(placed, "board_rank", ["place"]), board_rank="int(board_rank)")
 
 
-def player_leaders(players: DataFrame, conferences: DataFrame) -> DataFrame:
+def player_leaders(players: DataFrame, conferences: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The top five in points, assists and rebounds among the players last seen with a league team."""
     candidates = _in_league(players, conferences).selectExpr("*", by_category())
     order = ["total DESC", "coalesce(display_name, '')", PERSON_ID]
-    return top_k(candidates, ["category"], order, LEADERS, "leader_rank")
+    return top_k(candidates, ["category", *within], order, LEADERS, "leader_rank")
 
 
 def _in_league(rows: DataFrame, conferences: DataFrame) -> DataFrame:
@@ -66,6 +70,10 @@ def _in_league(rows: DataFrame, conferences: DataFrame) -> DataFrame:
     return rows.join(league, F.expr(f"{trimmed('team_tricode')} = league_tricode"), "left_semi")
 
 
+def _league_digest(conferences: DataFrame) -> str:
+    return conferences.selectExpr("sha2(to_json(sort_array(collect_set(team_tricode))), 256)").first()[0]
+
+
 @dataclass(frozen=True)
 class Board:
     """A ranking of running totals, and the table that shows it."""
@@ -126,7 +134,10 @@ PAYLOAD = Table(
 
 
 class LiveBoard(RunningTotals):
-    """Keeps running totals and publishes their whole ranking after every batch, since a stream cannot be ranked."""
+    """Keeps running totals and publishes their ranking after every batch, since a stream cannot be ranked.
+
+    Players are many, so they are ranked from a ``Shortlist``, and a batch reads only the partitions that it changed.
+    """
 
     def __init__(self, board: Board, conferences: DataFrame, topic: Topic, root: str, pace: Pace = DRAIN):
         super().__init__(board.totals, topic, root, pace)
@@ -135,11 +146,19 @@ class LiveBoard(RunningTotals):
 
     def on_batch(self, changed: DataFrame, batch_id: int) -> None:
         super().on_batch(changed, batch_id)
-        self.store.replace(self.board.table, self.board.rank(super().result(), self.conferences))
+        with Staging(self.spark) as staging, self.store.change() as change:
+            table = self.totals.table
+            rivals = self._shortlist.update(change, staging) if table.by_key else change.before.read(table)
+            change.replace(self.board.table, self.board.rank(rivals, self.conferences))
 
     def result(self) -> DataFrame:
         return self.store.read(self.board.table)
 
+    @cached_property
+    def _shortlist(self) -> Shortlist:
+        pick = partial(player_leaders, conferences=self.conferences, within=[KEYS])
+        return Shortlist(self.store, self.totals.table, pick, _league_digest(self.conferences))
+
 
 def entity_updates(changelog: DataFrame) -> DataFrame:
     """The usable changelog messages as rows of ``ENTITY_STATE``. An update may be wrapped in a ``ROW`` member."""
@@ -194,7 +213,10 @@ class DashboardState(TableJob):
 
 
 class Dashboard(DashboardState):
-    """Publishes after every batch the one row that a dashboard shows, all of it from one version of the state."""
+    """Publishes after every batch the one row that a dashboard shows, all of it from one version of the state.
+
+    The row is made from a ``Shortlist`` of that state, so a batch reads only the partitions that it changed.
+    """
 
     def __init__(self, conferences: DataFrame, topic: Topic, root: str, pace: Pace = DRAIN):
         super().__init__(topic, root, pace)
@@ -213,14 +235,22 @@ class Dashboard(DashboardState):
     def result(self) -> DataFrame:
         """The latest payload. Before the topics have been read it is not ``ready`` and its lists are empty."""
         stored = self.store.snapshot()
-        return stored.read(PAYLOAD) if stored.has(PAYLOAD) else self._payload(self.store.snapshot(0), ready=False)
+        return stored.read(PAYLOAD) if stored.has(PAYLOAD) else self._payload(ENTITY_STATE.empty(self.spark), False)
+
+    @cached_property
+    def _shortlist(self) -> Shortlist:
+        def pick(state: DataFrame) -> DataFrame:
+            teams, players = (_totals_of(state, board) for board in (TEAM_BOARD, PLAYER_LEADERS))
+            return union_all([_in_league(teams, self.conferences), player_leaders(players, self.conferences, [KEYS])])
+
+        return Shortlist(self.store, ENTITY_STATE, pick, _league_digest(self.conferences))
 
     def _publish(self) -> None:
-        with self.store.change(source=self.topic.name) as change:
-            change.replace(PAYLOAD, self._payload(change.before, ready=True))
+        with Staging(self.spark) as staging, self.store.change(source=self.topic.name) as change:
+            rivals = self._shortlist.update(change, staging)
+            change.replace(PAYLOAD, self._payload(rivals, True, change.before.note("last_update")))
 
-    def _payload(self, stored: Snapshot, ready: bool) -> DataFrame:
-        state, last_update = stored.read(ENTITY_STATE), stored.note("last_update")
+    def _payload(self, state: DataFrame, ready: bool, last_update: str | None = None) -> DataFrame:
         ranked = union_all(_ranked(state, board, self.conferences) for board in (TEAM_BOARD, PLAYER_LEADERS))
         lists = {"team_leaderboard": (_SHOWN_TEAM, "board_rank", "entity = 'team'")}
         lists |= {name: (_SHOWN_PLAYER, "leader_rank", f"category = '{kind}'") for name, kind in _TOP_LISTS.items()}
@@ -232,7 +262,11 @@ class Dashboard(DashboardState):
 
 
 def _ranked(state: DataFrame, board: Board, conferences: DataFrame) -> DataFrame:
+    return board.rank(_totals_of(state, board), conferences)
+
+
+def _totals_of(state: DataFrame, board: Board) -> DataFrame:
+    """The state of a board's entities, under the names that their running totals have."""
     (id_column,) = board.totals.table.key
     own = state.where(f"entity = '{board.entity}'")
-    totals = own.selectExpr("*", f"entity_id AS {id_column}", "name AS team_name", "name AS display_name")
-    return board.rank(totals, conferences)
+    return own.selectExpr("*", f"entity_id AS {id_column}", "name AS team_name", "name AS display_name")

@@ -133,6 +133,7 @@ PLAYER_TOTALS = Totals(
             **_counters("player_rows_seen", *(f"total_{stat}" for stat in HEADLINE)),
         },
         key=(PERSON_ID,),
+        by_key=True,
     ),
     _player_totals,
 )

@@ -20,10 +20,6 @@ from hoopmart.record import (
     fields,
 )
 
-# A game id without its last five digits: its kind and season, and in longer ids also the start of the serial. So a
-# partition holds at most 100,000 games however many there are, and no correction can move a row to another one.
-GAME_PARTITION = rf"coalesce(nullif(regexp_extract({GAME_ID}, r'\A(\d{{5,40}})\d{{5}}\z'), ''), 'other')"
-
 
 def struct_type(members: Mapping[str, str]) -> str:
     """The DDL of a struct with these member names and types."""
@@ -37,7 +33,8 @@ class Table:
     Of several rows with one ``key`` the latest wins, except that a null never erases a ``keep_known`` column and a
     ``keep_first`` column keeps the value it was first stored with. Key parts may be paths into structs.
 
-    A table that is stored ``by_game`` has the game id in its key, and is partitioned by ``GAME_PARTITION``.
+    A table that grows is partitioned, so that a change costs what it touches: ``by_game`` if the game id is in its key,
+    else ``by_key``, which is by a hash of it.
     """
 
     name: str
@@ -47,6 +44,7 @@ class Table:
     keep_first: tuple[str, ...] = ()
     format: str = "parquet"
     by_game: bool = False
+    by_key: bool = False
 
     @property
     def schema(self) -> str:
@@ -76,13 +74,16 @@ DIM_PLAYER = Table(
     "dim_player",
     {**fields(PERSON_ID, *PLAYER_NAMES), "primary_position": "string", "jersey_number": "string"},
     key=(PERSON_ID,),
+    by_key=True,
 )
 _GAME_ATTRIBUTES = {
     **fields("game_type", "game_date", "season_label", "matchup_label"),
     "home_team_id": "bigint",
     "away_team_id": "bigint",
 }
-DIM_GAME = Table("dim_game", {GAME_ID: "string", **_GAME_ATTRIBUTES}, key=(GAME_ID,), keep_known=(*_GAME_ATTRIBUTES,))
+DIM_GAME = Table(
+    "dim_game", {GAME_ID: "string", **_GAME_ATTRIBUTES}, key=(GAME_ID,), keep_known=(*_GAME_ATTRIBUTES,), by_game=True
+)
 DIM_DATE = Table(
     "dim_date",
     {

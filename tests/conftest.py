@@ -12,6 +12,7 @@ from hoopmart.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",

@@ -15,7 +15,7 @@ from hoopmart.streaming.consumer import Consumer
 from hoopmart.streaming.events import check_messages
 from hoopmart.tables import DIM_GAME
 from hoopmart.warehouse import Warehouse
-from tests.builders import entry, frame, game_row, line, lines, listed, listing, raw_input, rows, season_files, tuples
+from tests.builders import entry, frame, game_row, line, lines, listed, listing, raw_input, rows, season_files, star, tuples
 
 
 @pytest.fixture
@@ -109,19 +109,19 @@ def test_discovery(spark):
     files = season_files(
         spark, listing(schedule), listing([listed("9", day="2024-12-01")], "games_2023-24_PlayIn.json")
     )
-    games = frame(spark, DIM_GAME, [game_row("0022400005", day=date(2024, 11, 5))])
+    games = star(spark, games=[game_row("0022400005", day=date(2024, 11, 5))])
     shown = ("fetch_order", "source_game_id")
     assert rows(Discovery(files, games, Scan()).new_games(), *shown) == [(1, "0022400007"), (2, "0022400003")]
     assert rows(Discovery(files, games, Scan(BY_ID)).new_games(), *shown) == [(1, "0022400007"), (2, "0022400009")]
     assert rows(late_games(files, games), "source_game_id", "days_behind") == [("0022400009", 4)]
-    from_scratch = Discovery(files, DIM_GAME.empty(spark), Scan(start_year=2024, max_new_games=2))
+    from_scratch = Discovery(files, star(spark), Scan(start_year=2024, max_new_games=2))
     assert rows(from_scratch.preview()) == [("date", None, None, 2024, 4, 0, 2, ["0022400009", "0022400007"])]
 
 
 def test_a_new_game_of_a_kind_last_played_long_ago_is_found(spark):
     old = listing([listed("0032200001"), listed("0032100001")], "games_2022-23_All_Star.json")
     files = season_files(spark, old, listing([listed("0022400001"), listed("0052400001")]))
-    games = frame(spark, DIM_GAME, map(game_row, ["0032100001", "0022400002", "0042400401"]))
+    games = star(spark, games=map(game_row, ["0032100001", "0022400002", "0042400401"]))
     found = Discovery(files, games, Scan(BY_KIND)).new_games()
     assert rows(found, "fetch_order", "source_game_id") == [(1, "0032200001"), (2, "0052400001")]
 

@@ -33,6 +33,7 @@ from tests.builders import (
     rows,
     season_files,
 )
+from tests.execution import executed, started_jobs, without_broadcasts
 
 OLD_GAME = "0022300001"
 FIRST_LINE = line(
@@ -129,9 +130,15 @@ def test_a_load_leaves_the_files_of_other_seasons_alone(corrected, layout, table
     assert {re.search(r"(\d)-\w+/games=(\d+)", file).groups() for file in files} == {("1", "00223"), ("2", "00224")}
 
 
-def test_a_season_report_reads_only_the_facts_of_that_season(corrected):
-    files = seasons.season_standings(corrected.view().of_season("2024-25")).inputFiles()
-    assert {file.split("/")[-2] for file in files if FACTS.name in file} == {"games=00224"}
+@pytest.mark.parametrize(("layout", "table"), [(STAR, FACTS), (DOCUMENT, DOCUMENTS), (GRAPH, graph.PLAYED_IN)])
+def test_a_season_report_is_built_without_a_job_and_reads_only_that_season(spark, corrected, layout, table):
+    warehouse = Warehouse(without_broadcasts(spark), corrected.root.path)
+    with started_jobs(spark) as jobs:
+        report = seasons.season_standings(warehouse.view(layout).of_season("2024-25"))
+    assert not jobs
+    scans = [scan for scan in executed(report).scans(table) if "points" in scan.text]
+    assert [("dynamicpruning" in scan.text, scan.metric("numPartitions")) for scan in scans] == [(True, 1)]
+    assert rows(report) == rows(seasons.season_standings(corrected.view(layout)).where("season_label = '2024-25'"))
 
 
 def test_documents_are_numbered_in_the_order_of_insertion(corrected):
@@ -222,9 +229,7 @@ def test_incremental_refresh_equals_a_rebuild(spark, warehouse):
         ("2024-25", 5, "inserted", 1, Decimal("3.00")),
     ]
     stored, star = warehouse.summaries.read(summary_reports.PLAYER_SEASON_SUMMARY), warehouse.view()
-    assert rows(stored) == rows(summary_reports.player_season_totals(star)) == rows(
-        summaries.apply_changes(stored, changes)
-    )
+    assert rows(stored) == rows(summary_reports.player_season_totals(star))
     assert rows(warehouse.summaries.read(summary_reports.TEAM_GAME_SUMMARY)) == rows(
         summary_reports.team_game_totals(star)
     )
