@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ from hoopmart.plans import stream_files as route
 from hoopmart.plans.discovery import MODES, Discovery, Scan
 from hoopmart.plans.nightly import run_nightly
 from hoopmart.sources.topics import open_topic
-from hoopmart.streaming import corrections, dashboard, routing, totals
+from hoopmart.streaming import corrections, dashboard, routing, screening, totals
 from hoopmart.streaming.consumer import Consumer
 from hoopmart.streaming.jobs import Pace, StreamJob
 from hoopmart.streaming.producer import DEFAULT_PRODUCER, Producer
@@ -34,6 +35,7 @@ EVENT_JOBS = {
     "validate": routing.Validator,
     "flatten": routing.Flattener,
     "dedupe": routing.Deduplicator,
+    "sequence": routing.Sequencer,
 }
 
 
@@ -44,12 +46,19 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
-    """Load a topic's valid events into one layout or all."""
-    consumer = Consumer(open_topic(spark, args.topic), Warehouse(spark, args.warehouse), args.layout, _pace(args))
+    """Load a topic's valid events into one layout or all, and print what this run did."""
+    topic, warehouse = open_topic(spark, args.topic), Warehouse(spark, args.warehouse)
+    consumer = Consumer(topic, warehouse, args.layout, _pace(args), group=args.group, limit=args.limit)
     try:
         consumer.run()
     finally:
-        show_report(consumer.counters())
+        show_report(consumer.report())
+
+
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Drop a topic's retries with bounded state, set late messages aside, and print how many took each route."""
+    delay = timedelta(seconds=args.allowed_delay)
+    show_report(screening.Screener(open_topic(spark, args.topic), args.output, _pace(args), delay).run().report())
 
 
 def stream_files(spark: SparkSession, args: Namespace) -> None:
@@ -102,15 +111,17 @@ def _producer(spark: SparkSession, args: Namespace) -> Producer:
 
 
 def _pace(args: Namespace) -> Pace:
-    return Pace(args.batch_size, args.flush_interval, drain=not args.follow, batch_bytes=args.batch_bytes)
+    drain = not args.follow and args.idle_polls is None
+    return Pace(args.batch_size, args.flush_interval, drain, args.batch_bytes, args.idle_polls)
 
 
-_TOPIC = {"--topic": {"required": True, "help": "kafka://host:port/name, a folder, or kept:<folder> after dedupe"}}
+_TOPIC = {"--topic": {"required": True, "help": "kafka://host:port/name or [partitioned:|kept:|placed:]folder"}}
 _BATCH_SIZE = {"--batch-size": {"type": at_least(1), "help": "most messages that a consumer writes at once"}}
 _PACE = {
     **_BATCH_SIZE,
     "--batch-bytes": {"type": at_least(1), "help": "most bytes to read at once; by default 64 MB for each core"},
     "--follow": switch("keep running when the topic is drained"),
+    "--idle-polls": {"type": at_least(1), "help": "follow the topic until so many polls in a row find nothing"},
     "--flush-interval": {"type": at_least(0, float), "default": Pace.flush_interval, "help": "seconds between batches"},
 }
 _PRODUCING = {
@@ -124,7 +135,30 @@ _PRODUCING = {
 
 COMMANDS = (
     Command(publish, {**_PRODUCING, "--start-event": {"type": at_least(0), "default": 0, "help": "events to skip"}}),
-    Command(consume, {**_TOPIC, **options.WAREHOUSE, **options.LAYOUT, **_PACE}),
+    Command(
+        consume,
+        {
+            **_TOPIC,
+            **options.WAREHOUSE,
+            **options.LAYOUT,
+            **_PACE,
+            "--group": {"default": "", "help": "runs of one group resume where the last one ended"},
+            "--limit": {"type": at_least(0), "help": "stop after exactly this many messages"},
+        },
+    ),
+    Command(
+        screen,
+        {
+            **_TOPIC,
+            **options.OUTPUT,
+            **_PACE,
+            "--allowed-delay": {
+                "type": at_least(0),
+                "default": screening.ALLOWED_DELAY.seconds,
+                "help": "seconds from sending to arrival beyond which a message is late",
+            },
+        },
+    ),
     Command(stream_files, {**_PRODUCING, **options.LAYOUT, **_BATCH_SIZE}),
     Command(
         nightly,

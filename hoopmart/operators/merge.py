@@ -22,9 +22,9 @@ LOAD_ORDER = "load_order"
 # The versions of the store that first and last upserted a row. Both are null for rows that it was started with.
 CREATED_IN, UPDATED_IN = "created_in", "updated_in"
 
-_ORDER_TYPE = "struct<epoch: bigint, major: bigint, minor: int, source: string>"
+_ORDER_TYPE = "struct<epoch: bigint, major: bigint, minor: int, step: bigint, source: string>"
 # Rows that were stored without a load order count as older than all others.
-_OLDEST = f"CAST(struct(0, 0, 0, NULL) AS {_ORDER_TYPE})"
+_OLDEST = f"CAST(struct(0, 0, 0, 0, NULL) AS {_ORDER_TYPE})"
 
 
 @dataclass(frozen=True)
@@ -35,18 +35,19 @@ class Load:
     epoch: int
     source: str | None
 
-    def order(self, major: str | int, minor: str | int) -> str:
-        return f"CAST(struct({self.epoch}, {major}, {minor}, {literal(self.source)}) AS {_ORDER_TYPE})"
+    def order(self, place: str | None) -> str:
+        """The load order of a row with this place in its source. A row without one goes by the version."""
+        parts = f"{place}.major, {place}.minor, {place}.step" if place else f"{self.version}, 0, 0"
+        return f"CAST(struct({self.epoch}, {parts}, {literal(self.source)}) AS {_ORDER_TYPE})"
 
     def compared(self, order: str) -> str:
         """A stored order as this load sees it. Within one source only places count, whatever was loaded in between."""
-        lifted = self.order(f"{order}.major", f"{order}.minor")
-        return f"IF({order}.source = {literal(self.source)}, {lifted}, coalesce({order}, {_OLDEST}))"
+        return f"IF({order}.source = {literal(self.source)}, {self.order(order)}, coalesce({order}, {_OLDEST}))"
 
 
-def source_order(major: str, minor: str = "0") -> str:
-    """The column that orders the rows of one source, such as by line and row, or by message offset."""
-    return f"struct({major} AS major, {minor} AS minor) AS {SOURCE_ORDER}"
+def source_order(major: str, minor: str = "0", step: str = "0L") -> str:
+    """The column that orders the rows of one source, such as by line and row, or by time, partition and offset."""
+    return f"struct({major} AS major, {minor} AS minor, {step} AS step) AS {SOURCE_ORDER}"
 
 
 def with_bookkeeping(table: Table) -> Table:
@@ -87,8 +88,8 @@ def _order_columns(table: Table) -> list[str]:
 def _stamped(table: Table, rows: DataFrame, load: Load) -> DataFrame:
     if _is_all_key(table):
         return rows.selectExpr(*table.columns)
-    place = (f"{SOURCE_ORDER}.major", f"{SOURCE_ORDER}.minor") if SOURCE_ORDER in rows.columns else (load.version, 0)
-    orders = (f"{load.order(*place)} AS {name}" for name in _order_columns(table))
+    place = SOURCE_ORDER if SOURCE_ORDER in rows.columns else None
+    orders = (f"{load.order(place)} AS {name}" for name in _order_columns(table))
     versions = (f"{load.version}L AS {name}" for name in (CREATED_IN, UPDATED_IN))
     return rows.selectExpr(*table.columns, *orders, *versions)
 

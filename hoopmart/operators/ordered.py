@@ -53,14 +53,11 @@ class OrderedGroups:
 
     def running_totals(self, **values: str) -> OrderedGroups:
         """Add, under each name, the sum of a non-null value over the group's rows up to and including this one."""
-        so_far = self._within_block("ROWS UNBOUNDED PRECEDING")
-        blocks = derive(self.blocks, **{name: f"sum({value}) OVER {so_far}" for name, value in values.items()})
-        if self.is_split:
-            earlier = self._across_blocks("UNBOUNDED")
-            sums = aggregate(self.blocks, self._block_key, *(f"sum({sql}) AS {name}" for name, sql in values.items()))
-            inherited = {name: f"coalesce(sum({name}) OVER {earlier}, 0)" for name in values}
-            blocks = self._inherit(blocks, sums, inherited, "{own} + {inherited}")
-        return replace(self, blocks=blocks)
+        return self._running("sum", "{own} + coalesce({inherited}, 0)", values)
+
+    def running_maxima(self, **values: str) -> OrderedGroups:
+        """Add, under each name, the greatest of a value over the group's rows up to and including this one."""
+        return self._running("max", "greatest({own}, {inherited})", values)
 
     def preceding(self, name: str, value: str, count: int) -> OrderedGroups:
         """Add an array with a non-null value of each of the up to ``count`` rows before this one, nearest first."""
@@ -77,6 +74,15 @@ class OrderedGroups:
     def _block_key(self) -> list[str]:
         return [*self.group, _BLOCK]
 
+    def _running(self, function: str, combined: str, values: dict[str, str]) -> OrderedGroups:
+        so_far = self._within_block("ROWS UNBOUNDED PRECEDING")
+        blocks = derive(self.blocks, **{name: f"{function}({sql}) OVER {so_far}" for name, sql in values.items()})
+        if self.is_split:
+            per_block = (f"{function}({sql}) AS {name}" for name, sql in values.items())
+            inherited = {name: f"{function}({name}) OVER {self._across_blocks('UNBOUNDED')}" for name in values}
+            blocks = self._inherit(blocks, aggregate(self.blocks, self._block_key, *per_block), inherited, combined)
+        return replace(self, blocks=blocks)
+
     def _within_block(self, frame: str = "") -> str:
         return f"(PARTITION BY {', '.join(self._block_key)} ORDER BY {', '.join(self.order)} {frame})"
 

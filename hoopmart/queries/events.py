@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.functions.league import side_key
 from hoopmart.functions.text import literal, lookup
 from hoopmart.layouts import documents, graph
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.operators.merge import LOAD_ORDER
 from hoopmart.plans.stream_files import publish_files, stream_files
 from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, with_action
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.record import GAME_ID, LINE_KEY, PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
+from hoopmart.sources.replay import replay
+from hoopmart.sources.topics import StreamSource
 from hoopmart.streaming.consumer import Consumer
 from hoopmart.streaming.events import PAYLOAD, envelopes
+from hoopmart.streaming.order import PARTITION
 from hoopmart.streaming.producer import Producer
 from hoopmart.streaming.routing import Deduplicator, Flattener, Validator
+from hoopmart.streaming.screening import Screener
 from hoopmart.tables import DOCUMENTS, FACTS
-from hoopmart.warehouse import DOCUMENT, GRAPH, STAR
+from hoopmart.warehouse import DOCUMENT, GRAPH, STAR, Warehouse
 
 # A cautious roll-out: a trial run, a larger one, and then all the rest.
 ROLL_OUT_LIMITS = (100, 10_000, None)
@@ -80,19 +86,26 @@ def resume_event_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's verdict, after valid ones were stored as records and the others as dead letters."""
     data = Sandbox(spark, data_dir)
-    return Validator(data.events(), data.output).run().result()
+    return Validator(data.events(), data.output).run().result().drop(PARTITION)
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and grouping keys that the live totals take from each event."""
     data = Sandbox(spark, data_dir)
-    return Flattener(data.events(), data.output).run().result()
+    return Flattener(data.events(), data.output).run().result().drop(PARTITION)
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain when producer retries are removed."""
     data = Sandbox(spark, data_dir)
-    return Deduplicator(data.events(), data.output).run().result()
+    return Deduplicator(data.events(), data.output).run().result().drop(PARTITION)
+
+
+def route_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route of each message that stays when retries are dropped within an hour, and later ones are set aside."""
+    data = Sandbox(spark, data_dir)
+    as_they_arrived = replay(data.events().read(), "msg_time", data.new_topic())
+    return Screener(as_they_arrived, data.output).run().result().drop(PARTITION)
 
 
 def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +117,37 @@ def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(*FACT_VALUES, "game_type", "season_label", "game_date", "action")
 
 
+def resume_event_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of four consumer runs took and left in the star schema: those of a roll-out, and one with nothing to do."""
+    data = Sandbox(spark, data_dir)
+    warehouse, topic = data.warehouse(*STORED_STAR), replay(data.events().read(), "msg_offset", data.new_topic())
+    runs = []
+    for number, limit in enumerate((*ROLL_OUT_LIMITS, None), 1):
+        report = Consumer(topic, warehouse, STAR, group="roll-out", limit=limit).run().report()[STAR]
+        star = warehouse.view()
+        taken = ("consumed", "loaded", "invalid", "first_offset", "last_offset")
+        held = star.facts.selectExpr("count(*) AS stored_facts", "coalesce(sum(points), 0) AS stored_points")
+        run = held.select(
+            F.lit(number).alias("run_number"),
+            F.lit(report.stop_reason).alias("stop_reason"),
+            *(F.lit(getattr(report, name)).cast("bigint").alias(name) for name in taken),
+            star.games.selectExpr("count(*)").scalar().alias("stored_games"),
+            star.players.selectExpr("count(*)").scalar().alias("stored_players"),
+            "*",
+        )
+        runs.append(run)
+    return union_all(runs)
+
+
+def lines_from_stream(messages: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
+    """Load any stream that suits a ``StreamSource`` into the star schema, and trace each stat line to its last message."""
+    Consumer(StreamSource(messages, name), warehouse, STAR).run()
+    star, facts = warehouse.view(), warehouse.store(STAR).snapshot().read_with_order(FACTS)
+    lines = facts.join(star.players, PERSON_ID).join(star.teams, TEAM_ID)
+    origin = (f"{LOAD_ORDER}.minor AS {PARTITION}", f"{LOAD_ORDER}.step AS partition_offset")
+    return lines.selectExpr(*LINE_KEY, *origin, "points", "assists", "rebounds_total", "display_name", "team_tricode")
+
+
 def consume_events_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, unnested, after the topic is consumed into the stored collection, and what happened to each."""
     data = Sandbox(spark, data_dir)

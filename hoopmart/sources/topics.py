@@ -1,6 +1,7 @@
 """Message topics: a Kafka topic, or a folder of Parquet files where there is no broker.
 
-A message has ``msg_offset``, ``msg_key``, ``msg_value`` and ``msg_time``; changelog messages also name their ``topic``.
+A message has ``msg_offset``, ``msg_key``, ``msg_value`` and ``msg_time``; changelog messages also name their ``topic``,
+and those of a topic with several partitions their ``msg_partition``.
 """
 
 from __future__ import annotations
@@ -15,24 +16,28 @@ from pyspark.sql import functions as F
 from hoopmart.operators.frames import derive, is_narrow, spread
 from hoopmart.storage.deliveries import Deliveries
 from hoopmart.storage.paths import escape_glob
-from hoopmart.tables import EVENTS, KEPT, Table
+from hoopmart.tables import EVENTS, KEPT, PARTITIONED, PLACED, Table
 
 _TYPICAL_MESSAGE_BYTES = 1_600
 
 
-class Topic(Protocol):
+class Source(Protocol):
+    """All that a streaming job needs of a topic."""
+
     spark: SparkSession
 
     @property
     def name(self) -> str:
         """Identifies the topic; offsets are comparable only within one name."""
 
-    def read(self) -> DataFrame:
-        """All messages so far."""
-
     def stream(self, batch_bytes: int) -> DataFrame:
         """The messages as a stream from the earliest on, in batches of about this many stored bytes at most."""
 
+
+class Topic(Source, Protocol):
+    def read(self) -> DataFrame:
+        """All messages so far."""
+
     def send(self, messages: DataFrame, label: str, origin: str = "") -> int:
         """Append messages in the order of their ``msg_offset``, which must not be negative.
 
@@ -100,17 +105,35 @@ class KeptTopic(FolderTopic):
         return self._without_replaced(written).drop("event_id")
 
     def _without_replaced(self, messages: DataFrame) -> DataFrame:
-        lower = super().read().where("is_replacement").selectExpr("event_id AS lower_id", "msg_offset AS lower_offset")
-        is_replaced = F.expr("event_id = lower_id AND msg_offset > lower_offset")
+        lower = super().read().where("is_replacement").selectExpr("event_id AS lower_id", "source_order AS lower_place")
+        is_replaced = F.expr("event_id = lower_id AND source_order > lower_place")
         return messages.join(lower, is_replaced, "left_anti").drop("is_replacement")
 
 
+@dataclass(frozen=True)
+class StreamSource:
+    """Any streaming DataFrame of ``key``, ``value``, ``partition``, ``offset`` and ``timestamp``, under a lasting name.
+
+    Each partition must arrive in the order of its offsets. The stream's own options decide how large its batches are.
+    """
+
+    rows: DataFrame
+    name: str
+    table: Table = EVENTS
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
+    def stream(self, batch_bytes: int) -> DataFrame:
+        return _as_messages(self.rows, self.table)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """One Kafka topic, or several changelog topics separated by commas. Needs Spark's Kafka connector.
 
-    The latest name of a team or player is told by offset, and offsets order only one partition. So a topic with several
-    partitions is refused; Spark still reads one partition in many tasks. Delivery is at least once.
+    It may have any number of partitions, and Spark reads a busy one in many tasks. Delivery is at least once.
     """
 
     spark: SparkSession
@@ -150,14 +173,7 @@ class KafkaTopic:
 
     def from_kafka(self, rows: DataFrame) -> DataFrame:
         """The connector's rows as messages."""
-        messages = rows.selectExpr(
-            "topic",
-            "IF(partition = 0, offset, raise_error(topic || ' must have a single partition')) AS msg_offset",
-            "CAST(key AS string) AS msg_key",
-            "CAST(value AS string) AS msg_value",
-            "timestamp AS msg_time",
-        )
-        return messages.selectExpr(*self.table.columns)
+        return _as_messages(rows, self.table)
 
     def to_kafka(self, messages: DataFrame) -> DataFrame:
         """Messages as the connector's rows. A key's messages leave one task in order, so that corrections win."""
@@ -167,10 +183,29 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str, table: Table = EVENTS) -> Topic:
-    """The topic at ``kafka://host:port/name``, a de-duplicated one at ``kept:folder``, or that in any folder."""
-    if address.startswith("kept:"):
-        return KeptTopic(spark, address.removeprefix("kept:"), KEPT)
+    """The topic at ``kafka://host:port/name``, or that in a folder.
+
+    ``partitioned:folder`` has several partitions, ``kept:folder`` was written by a ``Deduplicator``, and
+    ``placed:folder`` by a ``Screener`` or ``Sequencer``.
+    """
+    form, _, folder = address.partition(":")
+    if form == "kept":
+        return KeptTopic(spark, folder, KEPT)
+    if form in ("partitioned", "placed"):
+        return FolderTopic(spark, folder, PLACED if form == "placed" else PARTITIONED)
     if address.startswith("kafka://"):
         servers, _, topic = address.removeprefix("kafka://").partition("/")
         return KafkaTopic(spark, servers, topic, table)
     return FolderTopic(spark, address, table)
+
+
+def _as_messages(rows: DataFrame, table: Table) -> DataFrame:
+    messages = derive(
+        rows,
+        msg_offset="bigint(offset)",
+        msg_key="string(key)",
+        msg_value="string(value)",
+        msg_time="timestamp",
+        msg_partition="int(partition)",
+    )
+    return messages.selectExpr(*table.columns, "msg_partition")

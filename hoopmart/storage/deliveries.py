@@ -20,6 +20,10 @@ def _delivery(number: int) -> str:
     return f"{number:010d}"
 
 
+def _claims(label: str) -> str:
+    return f"{_CLAIMS}/{hashlib.sha256(label.encode()).hexdigest()[:32]}"
+
+
 class Deliveries:
     """Each append appears at once as a numbered subfolder, and only once per label.
 
@@ -54,8 +58,7 @@ class Deliveries:
         ``origin`` says what the rows were made from. Using a label again for another origin is an error. An ``index``
         appears together with the rows, but is hidden from their readers.
         """
-        claims = f"{_CLAIMS}/{hashlib.sha256(label.encode()).hexdigest()[:32]}"
-        if slip := self._slip(claims, label):
+        if slip := self._slip(label):
             if slip["origin"] != origin:
                 raise ValueError(f"{label!r} has already been delivered to {self.folder.path} from other input")
             return slip["rows"]
@@ -66,13 +69,17 @@ class Deliveries:
             write_new(index, self.folder / f"{draft}/{_INDEX}")
         self.folder.write_text(f"{draft}/{_SLIP}", json.dumps({"label": label, "origin": origin, **written.get}))
         name = _delivery(self.folder.last_number(_delivery) + 1)
-        self.folder.create(f"{claims}/{name}")
+        self.folder.create(f"{_claims(label)}/{name}")
         self.folder.publish(draft, name)
         return written.get["rows"]
 
-    def _slip(self, claims: str, label: str) -> dict | None:
+    def origin_of(self, label: str) -> str | None:
+        """What the delivery with this label was made from, or None if there is no such delivery."""
+        return slip["origin"] if (slip := self._slip(label)) else None
+
+    def _slip(self, label: str) -> dict | None:
         """The slip of the delivery with this label. Only its last claim can have succeeded."""
-        name = self.folder.last_name(f"{claims}/{_NUMBER}")
+        name = self.folder.last_name(f"{_claims(label)}/{_NUMBER}")
         if not name or not self.folder.exists(name):
             return None
         slip = json.loads(self.folder.read_text(f"{name}/{_SLIP}"))

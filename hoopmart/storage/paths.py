@@ -80,6 +80,12 @@ class Folder:
         finally:
             stream.close()
 
+    def set_time(self, name: str, seconds: int) -> None:
+        """Change when a file was last modified, or fail where the file system cannot."""
+        self._files.setTimes(self._entry(name), 1000 * seconds, -1)
+        if self._files.getFileStatus(self._entry(name)).getModificationTime() != 1000 * seconds:
+            raise OSError(f"the file system of {self.path} does not let modification times be set")
+
     def draft_name(self) -> str:
         """A fresh name that Spark's readers skip, for output that ``publish`` makes visible once it is complete."""
         return f"_drafts/{uuid4().hex}"

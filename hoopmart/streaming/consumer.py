@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoopmart.operators.frames import aggregate, run_together
+from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.operators.ordered import number_rows
-from hoopmart.sources.topics import Topic
+from hoopmart.sources.topics import Source
 from hoopmart.storage.deliveries import Deliveries
 from hoopmart.storage.staging import Staging
-from hoopmart.streaming import events
-from hoopmart.streaming.jobs import DRAIN, Pace, StreamJob, batch_label
+from hoopmart.streaming import events, order
+from hoopmart.streaming.jobs import DRAIN, Pace, StreamJob, batch_label, query_id
+from hoopmart.streaming.stopping import stop_within_batch
 from hoopmart.tables import Table
 from hoopmart.warehouse import Warehouse, chosen_layouts, upsert_records
 
@@ -24,7 +27,12 @@ log = logging.getLogger(__name__)
 
 RECEIPTS = Table("receipts", {"msg_key": "string", "messages": "bigint"})
 
-_COUNTS = {"consumed": "count(*)", "loaded": f"count_if({events.IS_VALID})"}
+_MEASURES = {
+    "consumed": "count(*)",
+    "loaded": f"count_if({events.IS_VALID})",
+    "first_offset": "min(msg_offset)",
+    "last_offset": "max(msg_offset)",
+}
 
 
 @dataclass(frozen=True)
@@ -37,44 +45,89 @@ class Counters:
     failed: int = 0
     flushes: int = 0
 
-    def after_flush(self, consumed: int, loaded: int) -> Counters:
-        return Counters(
-            consumed=self.consumed + consumed,
-            loaded=self.loaded + loaded,
-            invalid=self.invalid + consumed - loaded,
+    def after_flush(self, part: _Batch) -> Counters:
+        return replace(
+            self,
+            consumed=self.consumed + part.consumed,
+            loaded=self.loaded + part.loaded,
+            invalid=self.invalid + part.consumed - part.loaded,
             flushes=self.flushes + 1,
         )
 
 
+@dataclass(frozen=True)
+class RunReport(Counters):
+    """One run's work on one layout, the least and greatest offset that it took, and why it ended.
+
+    ``stop_reason`` is ``limit`` if the run took as many messages as it might, ``error`` after a failed flush, and
+    ``idle`` if the topic had no more.
+    """
+
+    first_offset: int | None = None
+    last_offset: int | None = None
+    stop_reason: str = "idle"
+
+    def after_flush(self, part: _Batch) -> RunReport:
+        offsets = {self.first_offset, self.last_offset, part.first_offset, part.last_offset} - {None}
+        return replace(super().after_flush(part), first_offset=min(offsets), last_offset=max(offsets))
+
+
 class Consumer(StreamJob):
     """Validates each batch once, sets invalid messages aside and upserts the records into one layout or all.
 
-    A batch is flushed in ranges of offsets, each of at most the pace's ``batch_size`` messages. A layout publishes a
-    flush's rows, its place in the batch and the counters as one change. When a batch is repeated after a stop, each
-    layout therefore goes on with the first flush that it lacks.
+    A batch is flushed in the topic's order, in parts of at most the pace's ``batch_size`` messages. A layout publishes
+    a flush's rows, its place in the batch, the partitions' positions and the counters as one change. When a batch is
+    repeated after a stop, each layout therefore goes on with the first message that it lacks.
+
+    A run ends after exactly ``limit`` messages, valid or not, even within a batch. Consumers of one ``group`` and
+    choice of layouts resume where the last one ended, while another group reads the topic from its start.
     """
 
     def __init__(
-        self, topic: Topic, warehouse: Warehouse, layout: str = "all", pace: Pace = DRAIN, keep_receipts: bool = False
+        self,
+        topic: Source,
+        warehouse: Warehouse,
+        layout: str = "all",
+        pace: Pace = DRAIN,
+        keep_receipts: bool = False,
+        group: str = "",
+        limit: int | None = None,
     ):
-        self.name = f"{layout}-{hashlib.sha256(topic.name.encode()).hexdigest()[:12]}"
+        if limit is not None and limit < 0:
+            raise ValueError(f"the limit must not be negative, but is {limit}")
+        self.name = f"{layout}-{hashlib.sha256(f'{topic.name} {group}'.encode()).hexdigest()[:12]}"
         super().__init__(topic, warehouse.root / f"consumers/{self.name}", pace)
         self.warehouse = warehouse
+        self.layouts = chosen_layouts(layout)
         self.keep_receipts = keep_receipts
-        self._failed = dict.fromkeys(chosen_layouts(layout), 0)
+        self.limit = limit
+        self._run = dict.fromkeys(self.layouts, RunReport())
         self._dead_letters = Deliveries(self.spark, self.store.root / "dead_letters", events.DEAD_LETTERS)
         self._receipts = Deliveries(self.spark, self.store.root / RECEIPTS.name, RECEIPTS)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self._on_batch)
 
+    def start(self) -> StreamingQuery:
+        self._run = dict.fromkeys(self.layouts, RunReport())
+        return super().start()
+
     def counters(self) -> dict[str, Counters]:
         """Each layout's counters over all runs of this consumer."""
         return {
-            layout: replace(Counters(**self._progress(layout).counters), failed=failed)
-            for layout, failed in self._failed.items()
+            layout: replace(Counters(**self._progress(layout).counters), failed=run.failed)
+            for layout, run in self._run.items()
         }
 
+    def report(self) -> dict[str, RunReport]:
+        """What the latest run did for each layout."""
+        ending = {"stop_reason": "limit"} if self._remaining() == 0 else {}
+        return {layout: replace(run, **ending) for layout, run in self._run.items()}
+
+    def positions(self, layout: str) -> dict[str, int]:
+        """The last offset of each partition that a layout holds. A topic without partitions has none."""
+        return {partition: offset for partition, (offset, _) in self._progress(layout).positions.items()}
+
     def dead_letters(self) -> DataFrame:
         return self._dead_letters.read()
 
@@ -85,68 +138,120 @@ class Consumer(StreamJob):
     def _progress(self, layout: str) -> _Progress:
         return _Progress(**self.warehouse.store(layout).snapshot().note(f"consumer {self.name}", {}))
 
+    def _remaining(self) -> int | None:
+        return None if self.limit is None else self.limit - max(run.consumed for run in self._run.values())
+
     def _on_batch(self, messages: DataFrame, batch_id: int) -> None:
-        label = batch_label(messages, batch_id)
-        with Staging(self.spark) as staging:
-            checked, counts = staging.stage_measured(events.check_messages(messages), **_COUNTS)
-            progress = {layout: self._progress(layout) for layout in self._failed}
-            done = {layout: mark.messages if mark.batch == label else 0 for layout, mark in progress.items()}
-            batch = _Batch(label, checked, **counts)
-            size = self.pace.batch_size or max(batch.consumed, 1)
-            if size < batch.consumed or any(0 < held < batch.consumed for held in done.values()):
-                batch = batch.numbered(staging)
-            writes = [partial(self._flush_all, layout, batch, done[layout], size) for layout in self._failed]
-            if self.keep_receipts:
-                receipts = aggregate(checked, ["msg_key"], "count(*) AS messages")
-                writes.append(partial(self._receipts.append, receipts, label))
-            if batch.loaded < batch.consumed:
-                writes.append(partial(self._dead_letters.append, events.dead_letters(checked), label))
-            run_together(self.spark, writes)
-
-    def _flush_all(self, layout: str, batch: _Batch, done: int, size: int) -> None:
-        for start in range(done, batch.consumed, size):
-            end = min(start + size, batch.consumed)
+        if self._remaining() != 0:
+            with Staging(self.spark) as staging:
+                self._take(messages, batch_label(messages, batch_id), staging)
+        if self._remaining() == 0:
+            stop_within_batch(self.spark, query_id(messages))
+
+    def _take(self, messages: DataFrame, label: str, staging: Staging) -> None:
+        """Load as much of a batch as the limit allows."""
+        progress = {layout: self._progress(layout) for layout in self.layouts}
+        done = {layout: mark.messages if mark.batch == label else 0 for layout, mark in progress.items()}
+        checked, began_at = events.check_messages(messages), None
+        if order.needs_sequencing(messages):
+            began_at = _positions_before(label, list(progress.values()))
+            checked = order.sequenced(staging.stage(checked), began_at, staging)
+        checked, measures = staging.stage_measured(checked, **_MEASURES)
+        batch = _Batch(label, began_at, checked, **measures)
+
+        end = batch.consumed if self.limit is None else min(batch.consumed, min(done.values()) + self._remaining())
+        size = self.pace.batch_size or max(batch.consumed, 1)
+        if any(0 < cut < batch.consumed for cut in (size, end, *done.values())):
+            batch = batch.numbered(staging)
+        writes = [partial(self._flush_all, layout, batch, range(done[layout], end, size)) for layout in self.layouts]
+        if self.keep_receipts:
+            writes.append(partial(batch.append_to, self._receipts, _receipts, end))
+        if batch.loaded < batch.consumed:
+            writes.append(partial(batch.append_to, self._dead_letters, events.dead_letters, end))
+        run_together(self.spark, writes)
+
+    def _flush_all(self, layout: str, batch: _Batch, starts: range) -> None:
+        for start in starts:
+            end = min(start + starts.step, starts.stop)
             self._flush(layout, batch.part(start, end), end)
 
     def _flush(self, layout: str, part: _Batch, end: int) -> None:
-        counters = Counters(**self._progress(layout).counters).after_flush(part.consumed, part.loaded)
+        before, run = self._progress(layout), self._run[layout]
+        after = _Progress(part.label, end, asdict(Counters(**before.counters).after_flush(part)))
+        if part.began_at is not None:
+            positions = order.positions_after(part.checked, before.positions)
+            after = replace(after, began_at=part.began_at, positions=positions)
         try:
             with Staging(self.spark) as staging, self.warehouse.store(layout).change(self.topic.name) as change:
                 upsert_records(change, layout, events.valid_records(part.checked), staging)
-                change.note(f"consumer {self.name}", asdict(_Progress(part.label, end, asdict(counters))))
+                change.note(f"consumer {self.name}", asdict(after))
         except Exception:
-            self._failed[layout] += part.loaded
+            self._run[layout] = replace(run, failed=part.loaded, stop_reason="error")
             log.error("%s layout: a flush of %d records failed and will be repeated on restart", layout, part.loaded)
             raise
-        log.info("%s layout: %s", layout, counters)
+        self._run[layout] = run.after_flush(part)
+        log.info("%s layout: %s", layout, after.counters)
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """A layout holds the first so many ``messages`` of this ``batch``, and all earlier batches."""
+    """A layout holds the first so many ``messages`` of this ``batch``, and all earlier batches.
+
+    That has brought the partitions from where the batch ``began_at`` to these ``positions``.
+    """
 
     batch: str | None = None
     messages: int = 0
     counters: dict[str, int] = field(default_factory=dict)
+    began_at: order.Positions = field(default_factory=dict)
+    positions: order.Positions = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """Checked messages, how many they are and how many of them are valid."""
+    """Checked messages with their ``_MEASURES``, and where the topic's partitions stood before them if it has any."""
 
     label: str
+    began_at: order.Positions | None
     checked: DataFrame
     consumed: int
     loaded: int
+    first_offset: int | None
+    last_offset: int | None
 
     def numbered(self, staging: Staging) -> _Batch:
-        """Staged in the order of their offsets, so that reading a part skips the files of the others."""
-        rows = number_rows(self.checked, "place", ["msg_offset", "msg_key"], staging=staging)
+        """Staged in the topic's order, so that reading a part skips the files of the others."""
+        rows = number_rows(self.checked, "place", [SOURCE_ORDER, "msg_key"], staging=staging)
         return replace(self, checked=staging.stage(rows.repartitionByRange("place")))
 
     def part(self, start: int, end: int) -> _Batch:
         """The messages after the first ``start`` up to the ``end``-th. Only a numbered batch has smaller parts."""
-        if (start, end) == (0, self.consumed):
+        checked = self._between(start, end)
+        if checked is self.checked:
             return self
-        checked = self.checked.where(f"place > {start} AND place <= {end}")
-        return _Batch(self.label, checked, *checked.selectExpr(*_COUNTS.values()).first())
+        return _Batch(self.label, self.began_at, checked, *checked.selectExpr(*_MEASURES.values()).first())
+
+    def append_to(self, table: Deliveries, rows_of: Callable[[DataFrame], DataFrame], end: int) -> None:
+        """Append rows for those of the first ``end`` messages that no earlier run, with whatever limit, has covered."""
+        start = 0
+        while covered := table.origin_of(f"{self.label} after {start}"):
+            start = int(covered)
+        if start < end:
+            table.append(rows_of(self._between(start, end)), f"{self.label} after {start}", origin=str(end))
+
+    def _between(self, start: int, end: int) -> DataFrame:
+        is_whole = (start, end) == (0, self.consumed)
+        return self.checked if is_whole else self.checked.where(f"place > {start} AND place <= {end}")
+
+
+def _positions_before(label: str, progress: list[_Progress]) -> order.Positions:
+    """Where a batch begins: where it did before if it is repeated, else where the layout that has least stands."""
+    for mark in progress:
+        if mark.batch == label:
+            return mark.began_at
+    shared = set.intersection(*(set(mark.positions) for mark in progress))
+    return {partition: min(mark.positions[partition] for mark in progress) for partition in shared}
+
+
+def _receipts(checked: DataFrame) -> DataFrame:
+    return aggregate(checked, ["msg_key"], "count(*) AS messages")

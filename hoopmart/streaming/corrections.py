@@ -20,9 +20,9 @@ from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Change
 from hoopmart.streaming.events import check_messages, valid_records
 from hoopmart.streaming.jobs import TableJob
-from hoopmart.tables import Table
+from hoopmart.tables import PLACE_TYPE, Table
 
-_LINE_VALUES = {"msg_offset": "bigint", **fields("home_away", "points", "assists", "rebounds_total")}
+_LINE_VALUES = {"place": PLACE_TYPE, **fields("home_away", "points", "assists", "rebounds_total")}
 _HELD = ("games", "stat_lines", *(f"total_{stat}" for stat in HEADLINE))
 _SUPERSEDED = ("superseded_events", "superseded_points")
 
@@ -47,11 +47,11 @@ class _CurrentLinesJob(TableJob):
         """Update the result from a batch's lines and the current lines of its games before and after it."""
 
     def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
-        records = valid_records(check_messages(messages))
+        records = valid_records(check_messages(messages)).selectExpr("*", f"{SOURCE_ORDER} AS place")
         arrived = staging.stage(records.selectExpr(*CURRENT_LINES.columns, SOURCE_ORDER))
         nearby = change.before.near(arrived).read(CURRENT_LINES)
         before = staging.stage(nearby.join(arrived.selectExpr(GAME_ID).distinct(), GAME_ID, "left_semi"))
-        after = last_per_key(union_all([before, arrived]), LINE_KEY, ["msg_offset"], list(_LINE_VALUES))
+        after = last_per_key(union_all([before, arrived]), LINE_KEY, ["place"], list(_LINE_VALUES))
         change.upsert(CURRENT_LINES, arrived)
         self.update(change, arrived, before, after)
 
@@ -96,7 +96,7 @@ class Scoreboard(_CurrentLinesJob):
             [GAME_ID, TEAM_ID],
             "sum(points) AS points",
             "count(*) AS stat_lines",
-            *(f"max(IF(home_away = '{role}', msg_offset, NULL)) AS last_{role}" for role in roles),
+            *(f"max(IF(home_away = '{role}', place, NULL)) AS last_{role}" for role in roles),
         )
         games = aggregate(
             sides,

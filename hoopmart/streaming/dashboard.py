@@ -16,16 +16,17 @@ from hoopmart.functions.league import team_full_name
 from hoopmart.functions.numbers import integer, rounded_ratio
 from hoopmart.functions.text import literal, lookup, trimmed
 from hoopmart.operators.frames import derive, evaluate_once, union_all
-from hoopmart.operators.merge import source_order
+from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.operators.ordered import number_rows
 from hoopmart.operators.ranking import top_k
 from hoopmart.record import PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import by_category, ordered_list
-from hoopmart.sources.topics import Topic
+from hoopmart.sources.topics import Source, Topic
 from hoopmart.storage.partitioning import KEYS
 from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Change
 from hoopmart.streaming.jobs import DRAIN, Pace, TableJob
+from hoopmart.streaming.order import placed
 from hoopmart.streaming.shortlist import Shortlist
 from hoopmart.streaming.totals import PLAYER_TOTALS, TEAM_STATS, TEAM_TOTALS, RunningTotals, Totals
 from hoopmart.tables import Table, struct_type
@@ -139,7 +140,7 @@ class LiveBoard(RunningTotals):
     Players are many, so they are ranked from a ``Shortlist``, and a batch reads only the partitions that it changed.
     """
 
-    def __init__(self, board: Board, conferences: DataFrame, topic: Topic, root: str, pace: Pace = DRAIN):
+    def __init__(self, board: Board, conferences: DataFrame, topic: Source, root: str, pace: Pace = DRAIN):
         super().__init__(board.totals, topic, root, pace)
         self.board = board
         self.conferences = conferences
@@ -166,7 +167,7 @@ def entity_updates(changelog: DataFrame) -> DataFrame:
     members = {name.upper(): "variant" if name in (TEAM_ID, PERSON_ID) else "string" for name in {**team, **player}}
     entity = lookup("topic", {board.totals.changelog_topic: board.entity for board in (TEAM_BOARD, PLAYER_LEADERS)})
     messages = evaluate_once(
-        changelog.selectExpr("*", f"{entity} AS entity").where("entity IS NOT NULL"),
+        placed(changelog).selectExpr("*", f"{entity} AS entity").where("entity IS NOT NULL"),
         "value",
         whole_json("msg_value", struct_type({**members, "ROW": struct_type(members)})),
     )
@@ -188,7 +189,7 @@ def entity_updates(changelog: DataFrame) -> DataFrame:
             f"{integer(integer_text(either(f'state.{TEAM_ID}', f'state.{PERSON_ID}')))} AS entity_id",
             f"{either('state.team_name', 'state.display_name')} AS name",
             *(member(name) for name in ENTITY_STATE.columns if name in team or name in player),
-            source_order("msg_offset"),
+            SOURCE_ORDER,
         )
         .where("entity_id IS NOT NULL")
     )

@@ -15,7 +15,7 @@ from hoopmart.functions.json_text import string_value, whole_json
 from hoopmart.functions.league import side_key
 from hoopmart.functions.text import first_label, literal, one_of
 from hoopmart.operators.frames import evaluate_once
-from hoopmart.operators.merge import source_order
+from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.record import (
     BOX_SCORE_FIELDS,
     GAME_ID,
@@ -26,7 +26,8 @@ from hoopmart.record import (
     TEAM_ID,
     fields,
 )
-from hoopmart.tables import EVENTS, Table, struct_type
+from hoopmart.streaming.order import PARTITION, placed
+from hoopmart.tables import PARTITIONED, PLACED, Table, struct_type
 
 EVENT_TYPE = "player_game_record"
 SCHEMA_VERSION = "1.0.0"
@@ -57,12 +58,14 @@ FLAT_FIELDS = fields(
     "turnovers",
 )
 
-DEAD_LETTERS = Table("dead_letters", {**EVENTS.columns, "event_id": "string", "verdict": "string"})
+DEAD_LETTERS = Table("dead_letters", {**PARTITIONED.columns, "event_id": "string", "verdict": "string"})
+
+_PLACE = ("msg_offset", PARTITION, SOURCE_ORDER)
 
 
 def envelopes(messages: DataFrame, payload: Mapping[str, str] | None = None) -> DataFrame:
     """The messages that are a whole JSON object, with the envelope's members and the given payload members."""
-    return _parsed(messages, payload).where("event IS NOT NULL").selectExpr(*EVENTS.columns, "event.*")
+    return _parsed(messages, payload).where("event IS NOT NULL").selectExpr(*PLACED.columns, "event.*")
 
 
 def flat_events(messages: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def flat_events(messages: DataFrame) -> DataFrame:
         f"{string_value(f'payload.{name}') if kind == 'variant' else f'payload.{name}'} AS {name}"
         for name, kind in payload.items()
     )
-    flat = envelopes(messages, payload).where("payload IS NOT NULL").selectExpr("msg_offset", *members)
+    flat = envelopes(messages, payload).where("payload IS NOT NULL").selectExpr(*_PLACE, *members)
     return flat.selectExpr(
         "*",
         f"{side_key(GAME_ID, TEAM_ID)} AS game_team_key",
@@ -112,7 +115,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     record = {name: f"event.payload.{name}" for name in RECORD_FIELDS}
     record["game_date"] = f"IF({IS_VALID}, try_cast(left(event.payload.game_date, 10) AS date), NULL)"
     return evaluate_once(parsed, "verdict", first_label(problems, default="valid")).selectExpr(
-        "msg_offset",
+        *_PLACE,
         "msg_key",
         f"IF({IS_VALID}, NULL, msg_value) AS msg_value",
         "msg_time",
@@ -124,8 +127,8 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_records(checked: DataFrame) -> DataFrame:
-    """The records of the valid messages; of several with one key, the highest offset wins a merge."""
-    return checked.where(IS_VALID).selectExpr("*", source_order("msg_offset"))
+    """The records of the valid messages; of several with one key, the topic's last wins a merge."""
+    return checked.where(IS_VALID)
 
 
 def dead_letters(checked: DataFrame) -> DataFrame:
@@ -135,4 +138,4 @@ def dead_letters(checked: DataFrame) -> DataFrame:
 
 def _parsed(messages: DataFrame, payload: Mapping[str, str] | None) -> DataFrame:
     members = {**ENVELOPE, "payload": struct_type(payload)} if payload else ENVELOPE
-    return evaluate_once(messages, "event", whole_json("msg_value", struct_type(members)))
+    return evaluate_once(placed(messages), "event", whole_json("msg_value", struct_type(members)))

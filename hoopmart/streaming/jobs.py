@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hoopmart.sources.topics import Topic
+from hoopmart.sources.topics import Source
 from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Change, TableStore
+from hoopmart.streaming import order
+from hoopmart.streaming.stopping import IdleStop
 
 BATCH_BYTES_PER_CORE = 64 << 20
 # Spark fixes this for each batch, also for a repeated one. In an aggregate it tells what the latest batch has added.
@@ -24,18 +27,19 @@ class Pace:
 
     A batch holds about ``batch_bytes`` of the topic at most, by default ``BATCH_BYTES_PER_CORE`` for each core, so a
     backlog of any size is committed bit by bit. A consumer further cuts a batch into flushes of ``batch_size``
-    messages.
+    messages. A job that does not drain runs for good, or until ``idle_polls`` in a row have found nothing.
     """
 
     batch_size: int | None = None
     flush_interval: float = 5.0
     drain: bool = True
     batch_bytes: int | None = None
+    idle_polls: int | None = None
 
     def __post_init__(self) -> None:
-        sizes = (self.batch_size, self.batch_bytes)
+        sizes = (self.batch_size, self.batch_bytes, self.idle_polls)
         if any(size is not None and size < 1 for size in sizes) or self.flush_interval < 0:
-            raise ValueError("batch sizes must be positive and the flush interval must not be negative")
+            raise ValueError("batch sizes and idle polls must be positive, and the flush interval must not be negative")
 
     def trigger(self) -> dict:
         if self.drain:
@@ -46,15 +50,20 @@ class Pace:
 DRAIN = Pace()
 
 
+def query_id(batch: DataFrame) -> str:
+    """The id of the query that a micro-batch belongs to, which stays the same when it is resumed."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def batch_label(batch: DataFrame, batch_id: int) -> str:
     """Names a micro-batch. After a stop Spark repeats at most the last batch, with the same rows and the same name."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+    return f"{query_id(batch)}/{batch_id}"
 
 
 class StreamJob(ABC):
     """A streaming query over a topic. Started again with the same ``root``, it resumes where it stopped."""
 
-    def __init__(self, topic: Topic, root: str, pace: Pace = DRAIN):
+    def __init__(self, topic: Source, root: str, pace: Pace = DRAIN):
         self.spark = topic.spark
         self.topic = topic
         self.pace = pace
@@ -67,10 +76,13 @@ class StreamJob(ABC):
     def start(self) -> StreamingQuery:
         batch_bytes = self.pace.batch_bytes or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         writer = self.writer(self.topic.stream(batch_bytes)).trigger(**self.pace.trigger())
-        return writer.start(checkpointLocation=self.store.root / "checkpoint")
+        start = partial(writer.start, checkpointLocation=self.store.root / "checkpoint")
+        if self.pace.drain or self.pace.idle_polls is None:
+            return start()
+        return IdleStop(self.spark, self.pace.idle_polls).watch(start)
 
     def run(self) -> Self:
-        """Run until the topic is drained, or for good if the pace says so."""
+        """Run for as long as the pace says."""
         self.start().awaitTermination()
         return self
 
@@ -90,5 +102,9 @@ class TableJob(StreamJob):
         if self.store.snapshot().note("batch") == label:
             return
         with Staging(self.spark) as staging, self.store.change(source=self.topic.name) as change:
+            if order.needs_sequencing(messages):
+                positions = change.before.note("positions", {})
+                messages = staging.stage(order.sequenced(staging.stage(messages), positions, staging))
+                change.note("positions", order.positions_after(messages, positions))
             self.apply(messages, change, staging, label)
             change.note("batch", label)

@@ -16,6 +16,7 @@ from hoopmart.functions.text import literal
 from hoopmart.ingest.records import ParsedInput, numbered
 from hoopmart.record import GAME_ID, TEAM_ID
 from hoopmart.sources.topics import Topic
+from hoopmart.storage.staging import Staging
 from hoopmart.streaming.events import EVENT_TYPE, PAYLOAD, SCHEMA_VERSION
 
 log = logging.getLogger(__name__)
@@ -57,16 +58,7 @@ class Producer:
         if start_event < 0 or (limit is not None and limit < 0):
             raise ValueError(f"start and limit must not be negative, but are {start_event} and {limit}")
         end = parsed.record_count if limit is None else min(start_event + limit, parsed.record_count)
-        most = self.delivery_size or EVENTS_PER_CORE * self.topic.spark.sparkContext.defaultParallelism
-        reached, identity = start_event, f"concat({literal(self.run_id)}, ':', record_number)"
-        while reached < end:
-            size = min(most, end - reached)
-            records = numbered(parsed.records, reached, size if reached + size < parsed.record_count else None)
-            messages = self.messages(records, identity, source_line="record_number", skipped=reached)
-            delivered = self.topic.send(messages, f"{self.run_id} after {reached}", parsed.fingerprint)
-            if not delivered:
-                raise RuntimeError(f"records {reached + 1} to {end} could not be numbered; do their lines lack ids?")
-            reached += delivered
+        reached = self._send(parsed, start_event, end) if start_event < end else start_event
         report = PublishReport(self.run_id, start_event, reached - start_event, reached)
         log.info("%s", report)
         return report
@@ -96,3 +88,21 @@ class Producer:
             f"{json_with_nulls(f'struct({members})')} AS msg_value",
             f"{literal(sent_at)} AS msg_time",
         )
+
+    def _send(self, parsed: ParsedInput, reached: int, end: int) -> int:
+        """Send the records after the first ``reached`` up to the ``end``-th; return how far the topic then has them."""
+        most = self.delivery_size or EVENTS_PER_CORE * self.topic.spark.sparkContext.defaultParallelism
+        identity = f"concat({literal(self.run_id)}, ':', record_number)"
+        records = numbered(parsed.records, reached, end - reached if end < parsed.record_count else None)
+        with Staging(self.topic.spark) as staging:
+            if end - reached > most:
+                # The records are numbered once and staged in that order, so that a delivery reads only its own.
+                records = staging.stage(records.orderBy("record_number"))
+            while reached < end:
+                due = records.where(f"record_number > {reached} AND record_number <= {reached + most}")
+                messages = self.messages(due, identity, source_line="record_number", skipped=reached)
+                delivered = self.topic.send(messages, f"{self.run_id} after {reached}", parsed.fingerprint)
+                if not delivered:
+                    raise RuntimeError(f"records {reached + 1} to {end} have no number; do their lines lack ids?")
+                reached += delivered
+        return reached

@@ -1,18 +1,21 @@
-"""Jobs that pass messages on: validated, flattened or without retries."""
+"""Jobs that pass messages on: validated, flattened, in one order or without retries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.record import RECORD_FIELDS
-from hoopmart.sources.topics import KeptTopic, Topic
+from hoopmart.sources.topics import FolderTopic, KeptTopic, Source
 from hoopmart.storage.deliveries import Deliveries
 from hoopmart.storage.staging import Staging
+from hoopmart.storage.store import Change
 from hoopmart.streaming import events
-from hoopmart.streaming.jobs import BATCH_TIME, DRAIN, Pace, StreamJob, batch_label
-from hoopmart.tables import EVENTS, KEPT, Table
+from hoopmart.streaming.jobs import DRAIN, Pace, StreamJob, TableJob, batch_label
+from hoopmart.streaming.order import PARTITION, placed
+from hoopmart.tables import KEPT, PLACED, Table
 
 ROUTED = Table("routed", {**events.DEAD_LETTERS.columns, **RECORD_FIELDS, "route": "string"})
 FLAT_EVENTS = Table(
@@ -21,6 +24,7 @@ FLAT_EVENTS = Table(
         "msg_offset": "bigint",
         **events.FLAT_FIELDS,
         **dict.fromkeys(("game_team_key", "team_key", "player_key"), "string"),
+        PARTITION: "int",
     },
 )
 
@@ -44,14 +48,15 @@ class Validator(_FileSinkJob):
         return self._sink(events.check_messages(messages).selectExpr("*", route), ROUTED).partitionBy("route")
 
     def records(self) -> DataFrame:
-        return self._written(ROUTED).where("route = 'records'").selectExpr("msg_offset", "event_id", *RECORD_FIELDS)
+        valid = self._written(ROUTED).where("route = 'records'")
+        return valid.selectExpr("msg_offset", "event_id", *RECORD_FIELDS, PARTITION)
 
     def dead_letters(self) -> DataFrame:
         return events.dead_letters(self._written(ROUTED).where("route = 'dead_letters'"))
 
     def result(self) -> DataFrame:
         """Every message's verdict."""
-        return self._written(ROUTED).selectExpr("msg_offset", "event_id", "verdict")
+        return self._written(ROUTED).selectExpr("msg_offset", "event_id", "verdict", PARTITION)
 
 
 class Flattener(_FileSinkJob):
@@ -64,36 +69,60 @@ class Flattener(_FileSinkJob):
         return self._written(FLAT_EVENTS)
 
 
+class Sequencer(TableJob):
+    """Writes the messages of a topic with several partitions to ``output``, each with its exact place in their order.
+
+    Jobs that keep their state in tables find that place themselves. Those on Spark's state store see one message at a
+    time, and need this step before them only if times can fall within a partition.
+    """
+
+    def __init__(self, topic: Source, root: str, pace: Pace = DRAIN):
+        super().__init__(topic, root, pace)
+        self.output = FolderTopic(self.spark, self.store.root / PLACED.name, PLACED)
+
+    def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
+        Deliveries(self.spark, self.output.path, PLACED).append(placed(messages), label)
+
+    def result(self) -> DataFrame:
+        """The messages without their values."""
+        return self.output.read().drop("msg_value")
+
+
 class Deduplicator(StreamJob):
-    """Writes of each event id the message with the lowest offset to ``output``; messages without an id all pass.
+    """Writes of each event id the topic's first message to ``output``; messages without an id all pass.
 
-    The lowest copy is kept in Spark's state store, however late its retries come, so a batch touches only the state of
-    its own events. ``dropDuplicates`` would keep an arbitrary copy instead.
+    Spark's state store remembers each id, however late its retries come, but only with the place of its first copy and
+    a count; values go past it. ``dropDuplicates`` would keep an arbitrary copy instead. For state that does not grow
+    with the topic, use a ``Screener``.
     """
 
-    def __init__(self, topic: Topic, root: str, pace: Pace = DRAIN):
+    def __init__(self, topic: Source, root: str, pace: Pace = DRAIN):
         super().__init__(topic, root, pace)
         self.output = KeptTopic(self.spark, self.store.root / KEPT.name, KEPT)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        event_key = "coalesce(concat('id ', event_id), concat_ws(' ', 'message', msg_offset, msg_key)) AS event_key"
-        copies = events.envelopes(messages).selectExpr(event_key, "event_id", *EVENTS.columns, BATCH_TIME)
-        lowest = aggregate(
-            copies,
-            ["event_key"],
-            "min(struct(msg_offset, batch_time, event_id, msg_key, msg_value, msg_time)) AS copy",
-            "min(batch_time) AS first_seen",
-            "max(batch_time) AS last_seen",
-        )
-        just_arrived = lowest.where("copy.batch_time = last_seen")
-        kept = just_arrived.selectExpr("copy.*", "first_seen < last_seen AS is_replacement")
-        return kept.writeStream.outputMode("update").foreachBatch(self._on_batch)
+        arrived = events.envelopes(messages).selectExpr(*PLACED.columns, "event_id")
+        with_id = arrived.where("event_id IS NOT NULL")
+        seen = aggregate(with_id, ["event_id"], f"min({SOURCE_ORDER}) AS first_place", "count(*) AS copies")
+        return union_all([arrived, seen]).writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def result(self) -> DataFrame:
         """The kept messages without their values."""
-        return self.output.read().selectExpr("msg_offset", "event_id", "msg_key", "msg_time")
+        return self.output.read().selectExpr("msg_offset", "event_id", "msg_key", "msg_time", PARTITION)
 
-    def _on_batch(self, kept: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """The rows are the batch's messages, and for each of their ids what is known of its ``copies`` so far."""
+        label = batch_label(rows, batch_id)
         # Even a batch that was delivered before a stop has to be computed, or its state would not be saved.
         with Staging(self.spark) as staging:
-            Deliveries(self.spark, self.output.path, KEPT).append(staging.stage(kept), batch_label(kept, batch_id))
+            rows = staging.stage(rows)
+            repeated = aggregate(
+                rows.where("event_id IS NOT NULL"),
+                ["event_id"],
+                "max(first_place) AS first_place",
+                "max(copies) AS all_copies",
+                "max(copies) > count_if(copies IS NULL) AS is_replacement",
+            ).where("all_copies > 1")
+            arrived = rows.where("copies IS NULL").drop("first_place").join(staging.stage(repeated), "event_id", "left")
+            kept = arrived.where(f"first_place IS NULL OR first_place = {SOURCE_ORDER}")
+            Deliveries(self.spark, self.output.path, KEPT).append(kept.fillna(False, ["is_replacement"]), label)

@@ -16,10 +16,11 @@ from hoopmart.functions.json_text import json_with_nulls
 from hoopmart.functions.numbers import distinct_sketch
 from hoopmart.functions.text import literal
 from hoopmart.operators.frames import aggregate, derive
+from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.operators.ranking import last_known
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID, fields
 from hoopmart.reports.measures import HEADLINE, totals
-from hoopmart.sources.topics import Topic
+from hoopmart.sources.topics import Source, Topic
 from hoopmart.storage.staging import Staging
 from hoopmart.streaming.events import envelopes, flat_events
 from hoopmart.streaming.jobs import BATCH_TIME, DRAIN, Pace, StreamJob, batch_label
@@ -53,7 +54,7 @@ def _team_game_totals(messages: DataFrame) -> DataFrame:
     return aggregate(
         flat_events(messages).where("game_team_key IS NOT NULL"),
         ["game_team_key", GAME_ID, TEAM_ID],
-        *last_known(_TEAM_IDENTITY, "msg_offset"),
+        *last_known(_TEAM_IDENTITY, SOURCE_ORDER),
         "count(*) AS player_rows_seen",
         *totals(TEAM_STATS, prefix="team"),
     )
@@ -61,13 +62,13 @@ def _team_game_totals(messages: DataFrame) -> DataFrame:
 
 def _player_totals(messages: DataFrame) -> DataFrame:
     lines = flat_events(messages).where(f"{PERSON_ID} IS NOT NULL")
-    latest = last_known(_PLAYER_IDENTITY, "msg_offset")
+    latest = last_known(_PLAYER_IDENTITY, SOURCE_ORDER)
     return aggregate(lines, [PERSON_ID], *latest, "count(*) AS player_rows_seen", *totals(HEADLINE))
 
 
 def _team_totals(messages: DataFrame) -> DataFrame:
     lines = flat_events(messages).where(f"{TEAM_ID} IS NOT NULL")
-    return _with_sightings(lines, [TEAM_ID], GAME_ID, *last_known(_TEAM_IDENTITY, "msg_offset"), *totals(TEAM_STATS))
+    return _with_sightings(lines, [TEAM_ID], GAME_ID, *last_known(_TEAM_IDENTITY, SOURCE_ORDER), *totals(TEAM_STATS))
 
 
 def _team_reach(messages: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ class RunningTotals(StreamJob):
     A batch is published together with its label, so one that is repeated after a stop takes effect once.
     """
 
-    def __init__(self, totals: Totals, topic: Topic, root: str, pace: Pace = DRAIN, changelog: Topic | None = None):
+    def __init__(self, totals: Totals, topic: Source, root: str, pace: Pace = DRAIN, changelog: Topic | None = None):
         super().__init__(topic, root, pace)
         self.totals = totals
         self.changelog = changelog

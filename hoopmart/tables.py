@@ -64,7 +64,11 @@ FAILED_GAME_LINES = Table("failed_game_lines", {"body": "string"})
 
 _MESSAGE = {"msg_offset": "bigint", "msg_key": "string", "msg_value": "string", "msg_time": "timestamp"}
 EVENTS = Table("player_game_events", _MESSAGE)
-KEPT = Table("deduplicated", {**_MESSAGE, "event_id": "string", "is_replacement": "boolean"})
+PARTITIONED = Table("partitioned_events", {**_MESSAGE, "msg_partition": "int"})
+# Messages that know their place among those of all partitions.
+PLACE_TYPE = "struct<major: bigint, minor: int, step: bigint>"
+PLACED = Table("placed_events", {**PARTITIONED.columns, "source_order": PLACE_TYPE})
+KEPT = Table("deduplicated", {**PLACED.columns, "event_id": "string", "is_replacement": "boolean"})
 CHANGELOG = Table("totals_changelog", {"topic": "string", **_MESSAGE})
 
 CONFERENCES = Table("team_conferences", {"team_tricode": "string", "conference": "string"}, key=("team_tricode",))

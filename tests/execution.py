@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -70,3 +71,10 @@ def executed(result: DataFrame) -> Step:
     """Run a DataFrame and return the plan that adaptive execution ended with."""
     result.collect()
     return Step(result._jdf.queryExecution().executedPlan())
+
+
+def lose_last_commit(root: Path) -> None:
+    """Leave a job as if it had stopped after writing its last batch, but before Spark noted that."""
+    last = max((root / "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    for path in (last, last.with_name(f".{last.name}.crc")):
+        path.unlink(missing_ok=True)

@@ -41,6 +41,8 @@ def test_from_raw_files_to_reports(run):
     assert (team["games_count"], team["total_points"]) == (2, 6)
     _, (standing,) = run("report conference-standings --conferences @conferences.csv --warehouse @w")
     assert (standing["tricode"], standing["wins"]) == ("AAA", 1)
+    assert run("bucket --warehouse @w --buckets 2") == (0, [{"buckets": 2, "seasons": ["24"]}])
+    assert run("report seasons --layout bucketed --warehouse @w") == run("report seasons --warehouse @w")
     assert run("export --warehouse @w --output @exported") == (0, [])
     assert run("status --lines @exported --listings @listings")[0] == 0
 
@@ -49,7 +51,11 @@ def test_from_raw_files_through_a_topic(run):
     _, (sent,) = run("publish --lines @games.jsonl --listings @listings --warehouse @w --topic @topic --start-event 1")
     assert (sent["sent"], sent["last_event_number"]) == (1, 2)
     _, (counters,) = run("consume --topic @topic --warehouse @w --layout document --batch-size 10")
-    assert counters == {"document": {"consumed": 1, "loaded": 1, "invalid": 0, "failed": 0, "flushes": 1}}
+    ending = {"first_offset": 0, "last_offset": 0, "stop_reason": "idle"}
+    assert counters == {"document": {"consumed": 1, "loaded": 1, "invalid": 0, "failed": 0, "flushes": 1, **ending}}
+    assert run("screen --topic @topic --output @job --allowed-delay 60")[1][0]["on_time"] == 1
+    _, (limited,) = run("consume --topic placed:@job/screened --warehouse @w --layout star --group g --limit 1")
+    assert (limited["star"]["loaded"], limited["star"]["stop_reason"]) == (1, "limit")
     _, (side,) = run("live team-game-totals --topic @topic --output @totals")
     assert (side["game_team_key"], side["team_points"]) == (f"{GAME}:20", 3)
 
@@ -88,6 +94,7 @@ def test_the_dashboard_is_not_ready_before_its_first_read(run):
         "load --lines @games.jsonl",
         "publish --dataset @ --warehouse @w --topic @t --start-event -1",
         "consume --topic @t --warehouse @w --batch-size 0",
+        "consume --topic @t --warehouse @w --idle-polls 0",
         "status --dataset @ --season 2024-26",
         "report seasons --team 1 --warehouse @w",
     ],

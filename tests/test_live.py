@@ -14,6 +14,7 @@ from hoopmart.streaming.totals import RunningTotals
 from hoopmart.tables import CHANGELOG
 from tests.builders import GAME, OTHER_GAME, deliver, event, payload, rows, tuples
 from tests.comparison import assert_matches_statement
+from tests.execution import lose_last_commit
 
 
 @pytest.fixture
@@ -21,13 +22,6 @@ def topic(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "topic"))
 
 
-def lose_last_commit(root):
-    """Leave a job as if it had stopped after writing its last batch, but before Spark noted that."""
-    last = max((root / "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name))
-    for path in (last, last.with_name(f".{last.name}.crc")):
-        path.unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(
     "name",
     [

@@ -34,6 +34,7 @@ def test_whole_result(result_of, data_dir, name):
         ("load_dry_run", "load_dry_run_counts", ["generated_at"]),
         ("load_star_schema", "loaded_facts", ["created_at", "updated_at"]),
         ("publish_events", "published_events", ["event_id", "msg_value"]),
+        ("route_late_events", "stayed_messages", ["msg_offset"]),
         ("stream_fanout", "consumed_holdings", ["flushes"]),
     ],
 )

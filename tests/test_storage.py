@@ -180,8 +180,6 @@ def test_kafka_rows_and_messages_convert_both_ways(spark):
     assert topic.read_options(800_000).items() >= {"subscribe": "A,B", "maxOffsetsPerTrigger": "500"}.items()
     columns = {"topic": "string", "offset": "bigint", "key": "binary", "value": "binary", "timestamp": "timestamp"}
     polled = tuples(spark, [("A", 8, b"k", b"new", NOON), ("A", 7, b"k", b"old", NOON)], **columns)
-    with pytest.raises(Exception, match="single partition"):
-        topic.from_kafka(polled.selectExpr("*", "1 AS partition")).collect()
-    received = topic.from_kafka(polled.selectExpr("*", "0 AS partition"))
-    assert received.columns == list(CHANGELOG.columns)
+    received = topic.from_kafka(polled.selectExpr("*", "3 AS partition"))
+    assert (received.columns, rows(received, "msg_partition")) == ([*CHANGELOG.columns, "msg_partition"], [3, 3])
     assert [tuple(row) for row in topic.to_kafka(received).collect()] == [("A", "k", "old"), ("A", "k", "new")]
