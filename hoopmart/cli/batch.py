@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 from hoopmart.cli import options
 from hoopmart.cli.options import Command, at_least, show, show_report, switch
 from hoopmart.ingest.export import export_lines
+from hoopmart.ingest.records import RawInput
 from hoopmart.plans import backfill, batch, downloads, summaries
 from hoopmart.plans.bucketing import BucketedStar
+from hoopmart.plans.bulk_download import BoxScoreArchive
 from hoopmart.plans.listing_archive import FIRST_YEAR, LAST_YEAR, ListingArchive, season_slices
 from hoopmart.sources.dataset import Dataset
 from hoopmart.storage.store import TableStore
@@ -79,6 +81,13 @@ def write_listings(spark: SparkSession, args: Namespace) -> None:
     show(archive.counts(slices).orderBy("listing_name"))
 
 
+def download(spark: SparkSession, args: Namespace) -> None:
+    """Take every listed game from a feed of box scores into an archive, and keep its manifest and failed list."""
+    feed = RawInput(options.lines(spark, args), options.season_files(spark, args))
+    scope, archive = (args.start_year, args.end_year, args.season_types), BoxScoreArchive(spark, args.output)
+    show_report(archive.download(feed, options.failed_lines(spark, args), *scope, args.resume).report)
+
+
 def manifest(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the manifest of expected, completed and failed games; exit with 1 if no game is listed."""
     try:
@@ -108,6 +117,7 @@ def _download_inputs(spark: SparkSession, args: Namespace) -> tuple:
 
 
 _LOADING = {**options.RAW_INPUT, **options.LAYOUT}
+_YEARS = {"--start-year": {"type": int, "default": FIRST_YEAR}, "--end-year": {"type": int, "default": LAST_YEAR}}
 _DOWNLOADS = {**options.LINES, **options.LISTINGS, **options.FAILED, **options.OUTPUT}
 
 COMMANDS = (
@@ -142,17 +152,8 @@ COMMANDS = (
     Command(bucket, {**options.WAREHOUSE, "--buckets": {"type": at_least(1), "help": "by default set by the size"}}),
     Command(backfill_seasons, {**options.WAREHOUSE, **options.LISTINGS, **options.RESULT}),
     Command(export, {**options.WAREHOUSE, **options.OUTPUT}),
-    Command(
-        write_listings,
-        {
-            **options.LISTINGS,
-            **options.OUTPUT,
-            **options.SEASON,
-            **options.TYPES,
-            "--start-year": {"type": int, "default": FIRST_YEAR},
-            "--end-year": {"type": int, "default": LAST_YEAR},
-        },
-    ),
+    Command(write_listings, {**options.LISTINGS, **options.OUTPUT, **options.SEASON, **options.TYPES, **_YEARS}),
+    Command(download, {**_DOWNLOADS, **options.TYPES, **_YEARS, "--resume": switch("skip the archived games")}),
     Command(manifest, _DOWNLOADS),
     Command(status, {**options.LINES, **options.LISTINGS, **options.SEASON, **options.TYPES}),
     Command(download_plan, {**_DOWNLOADS, **options.RESULT}),

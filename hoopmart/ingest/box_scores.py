@@ -49,6 +49,7 @@ _FIELDS_BY_TYPE = {
     for kind in _CLEANING_RULES
 }
 _CELL_ORDER = [GAME_ID, *(name for names in _FIELDS_BY_TYPE.values() for name in names)]
+_KEYS = "array_distinct(map_keys(game.gameId))"
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = (GAME_ID,)) -> DataFrame:
@@ -60,6 +61,12 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = (GAME_ID,)) -> DataFra
     return evaluate_once(lines, "game", whole_json(numbers_as_written("body"), game_type))
 
 
+def keys_in_row_order() -> str:
+    """The keys of the rows of a parsed ``game``, as they are written, in the order of their numbers."""
+    numbered = f"transform({_KEYS}, key -> struct({_row_key()}, key AS key))"
+    return f"sort_array(filter({numbered}, entry -> entry.row_key IS NOT NULL)).key"
+
+
 def flatten(lines: DataFrame, fields: Sequence[str] = tuple(SOURCE_NAMES), strict: bool = False) -> DataFrame:
     """One row of untouched text per line and row key. Malformed lines are skipped, or fail the job if ``strict``."""
     cells = (f"get(cells, {index}) AS {name}" for index, name in enumerate(fields))
@@ -183,10 +190,13 @@ def _transposed(sources: list[str]) -> str:
         "WHEN map_keys(field) = line.keys THEN map_values(field) "
         "ELSE transform(line.keys, key -> field[key]) END)"
     )
-    keys = "array_distinct(map_keys(game.gameId))"
-    # Of keys that differ only in leading zeros, the shortest counts.
+    row = f"struct({_row_key()}, transform(columns, cells -> cells[index]) AS cells)"
+    rows = f"transform({_KEYS}, (key, index) -> {row})"
+    return let("columns", let("line", f"struct({_KEYS} AS keys, {plain} AS plain)", columns), rows)
+
+
+def _row_key() -> str:
+    """The number of a ``key``, or null if it is no row's. Of keys that differ in leading zeros, the shortest counts."""
     is_shorter = "length(other) < length(key) AND other <> '' AND lpad(other, length(key), '0') = key"
-    is_hidden = f"key LIKE '0_%' AND exists({keys}, other -> {is_shorter})"
-    row_key = f"IF({matches('key', '[0-9]+')} AND NOT ({is_hidden}), try_cast(key AS int), NULL) AS row_key"
-    rows = f"transform({keys}, (key, index) -> struct({row_key}, transform(columns, cells -> cells[index]) AS cells))"
-    return let("columns", let("line", f"struct({keys} AS keys, {plain} AS plain)", columns), rows)
+    is_hidden = f"key LIKE '0_%' AND exists({_KEYS}, other -> {is_shorter})"
+    return f"IF({matches('key', '[0-9]+')} AND NOT ({is_hidden}), try_cast(key AS int), NULL) AS row_key"

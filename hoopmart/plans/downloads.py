@@ -47,15 +47,10 @@ def failed_games(failed_lines: DataFrame) -> DataFrame:
     return failed_lines.selectExpr(f"{trimmed('body')} AS game_id", "true AS has_failed").distinct()
 
 
-def rebuild_manifest(
-    season_files: DataFrame, lines: DataFrame, failed_lines: DataFrame, store: TableStore
-) -> DataFrame:
-    """Replace the manifest of expected, completed and failed ids. Each row's lists come from a single listing file."""
-    games = left_join_all(
-        expected_games(season_files), ["game_id"], downloaded_games(lines), failed_games(failed_lines)
-    )
-    manifest = aggregate(
-        games,
+def manifest_rows(expected: DataFrame, downloaded: DataFrame, failed: DataFrame) -> DataFrame:
+    """The expected, completed and failed ids of each folder's slices. A row's lists come from a single listing file."""
+    return aggregate(
+        left_join_all(expected, ["game_id"], downloaded, failed),
         ["folder", *SLICE],
         "count(*) AS expected_game_count",
         "count(is_downloaded) AS completed_game_count",
@@ -63,6 +58,13 @@ def rebuild_manifest(
         "sort_array(collect_list(IF(is_downloaded, game_id, NULL))) AS completed_game_ids",
         "sort_array(collect_list(IF(has_failed, game_id, NULL))) AS failed_game_ids",
     )
+
+
+def rebuild_manifest(
+    season_files: DataFrame, lines: DataFrame, failed_lines: DataFrame, store: TableStore
+) -> DataFrame:
+    """Replace the manifest by what the listings, the downloaded lines and the failed list say."""
+    manifest = manifest_rows(expected_games(season_files), downloaded_games(lines), failed_games(failed_lines))
     with Staging(store.spark) as staging:
         manifest, counts = staging.stage_measured(manifest, slices="count(*)")
         if not counts["slices"]:
@@ -71,9 +73,10 @@ def rebuild_manifest(
 
 
 def download_status(
-    season_files: DataFrame, lines: DataFrame, season_label: str | None = None, season_types: Sequence[
-        str
-    ] = SEASON_TYPES
+    season_files: DataFrame,
+    lines: DataFrame,
+    season_label: str | None = None,
+    season_types: Sequence[str] = SEASON_TYPES,
 ) -> DataFrame:
     """Whether each slice is completely downloaded, with the same ``exit_code`` for all of them in every row."""
     expected = _expected_in_any_folder(season_files).where(one_of("season_type", season_types))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.functions.league import SEASON_TYPES
 from hoopmart.operators.frames import run_together, union_all
 from hoopmart.plans import downloads
+from hoopmart.plans.bulk_download import BoxScoreArchive
 from hoopmart.plans.discovery import BY_DATE, BY_ID, BY_KIND, CATCH_UP, Discovery, Scan, late_games
 from hoopmart.plans.listing_archive import FIRST_YEAR, LAST_YEAR, ListingArchive, season_slices
 from hoopmart.plans.nightly import run_nightly
@@ -54,6 +55,12 @@ def resume_download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.download_plan(data.season_files(), data.lines(), data.failed_lines(), data.store())
 
 
+def bulk_download_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each listed game could be taken into a new archive, and the uniform line that it has there."""
+    data = Sandbox(spark, data_dir)
+    return BoxScoreArchive(spark, data.output).download(data.raw(), data.failed_lines()).games
+
+
 def discover_new_games_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed games that are dated after the newest stored game and not stored themselves."""
     return _discovery(Dataset(spark, data_dir), Scan(BY_DATE, *RECENT_YEARS)).new_games()

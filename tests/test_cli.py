@@ -66,6 +66,7 @@ def test_download_bookkeeping(run):
     assert run(f"manifest {inputs} --output @books") == (0, [])
     _, (game,) = run(f"download-plan {inputs} --failed @failed.txt --output @books")
     assert (game["game_id"], game["failed_before"]) == (OTHER_GAME, True)
+    assert run(f"download {inputs} --output @archive") == (0, [{"written": 1, "skipped": 0, "failed": 1}])
 
 
 def test_an_adopted_dataset_reports_as_its_query_does(run, data_root):

@@ -29,6 +29,7 @@ def test_whole_result(result_of, data_dir, name):
 @pytest.mark.parametrize(
     ("name", "stated_as", "free_columns"),
     [
+        ("bulk_download_archive", "archived_games", ["body"]),
         ("dashboard_payload", "dashboard_lists", ["last_update_ts"]),
         ("nightly_catch_up", "catch_up_report", ["producer_run_id"]),
         ("load_dry_run", "load_dry_run_counts", ["generated_at"]),
