@@ -1,4 +1,4 @@
-"""Box scores as a service sends them, rewritten as lines of one form without cleaning any value. Nothing is shuffled."""
+"""Box scores as a service sends them, rewritten as lines of one form, without cleaning a value or a shuffle."""
 
 from __future__ import annotations
 

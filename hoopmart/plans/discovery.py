@@ -149,8 +149,8 @@ class Discovery:
                 CATCH_UP: "true",
             }[self.scan.mode]
             is_loaded = "is_stored" if self.scan.mode in (BY_DATE, CATCH_UP) else "false"
-            flags = ("is_stored", f"{is_loaded} AS is_loaded", f"NOT {is_loaded} AND coalesce({beyond}, true) AS is_new")
-            return stage(listed.selectExpr(GAME_ID, "game_date", *flags))
+            is_new = f"NOT {is_loaded} AND coalesce({beyond}, true) AS is_new"
+            return stage(listed.selectExpr(GAME_ID, "game_date", "is_stored", f"{is_loaded} AS is_loaded", is_new))
 
     def new_games(self) -> DataFrame:
         """The games to fetch, numbered in ``fetch_order``."""

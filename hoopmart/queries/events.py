@@ -118,7 +118,7 @@ def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_event_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of four consumer runs took and left in the star schema: those of a roll-out, and one with nothing to do."""
+    """What each of four consumer runs took and left in the star schema: those of a roll-out, and an idle one."""
     data = Sandbox(spark, data_dir)
     warehouse, topic = data.warehouse(*STORED_STAR), replay(data.events().read(), "msg_offset", data.new_topic())
     runs = []
@@ -140,7 +140,7 @@ def resume_event_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_from_stream(messages: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
-    """Load any stream that suits a ``StreamSource`` into the star schema, and trace each stat line to its last message."""
+    """Load any stream that suits a ``StreamSource`` into the star, and trace each stat line to its last message."""
     Consumer(StreamSource(messages, name), warehouse, STAR).run()
     star, facts = warehouse.view(), warehouse.store(STAR).snapshot().read_with_order(FACTS)
     lines = facts.join(star.players, PERSON_ID).join(star.teams, TEAM_ID)

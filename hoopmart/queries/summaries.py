@@ -62,7 +62,7 @@ def bucketed_team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player-season summary of a bucketed warehouse after a load, for which only the loaded seasons are recopied."""
+    """The player-season summary of a bucketed warehouse after a load, which recopies only the loaded seasons."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(FACTS, DIM_GAME)
     BucketedStar(warehouse).refresh()

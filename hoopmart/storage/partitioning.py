@@ -28,7 +28,7 @@ def key_partition_count(rows: int) -> int:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition ``column``, its ``value``, the ``order`` within a partition, and whether one may be far the largest."""
+    """A partition ``column``, its ``value``, the ``order`` within a partition, and whether sizes may be uneven."""
 
     column: str
     value: str

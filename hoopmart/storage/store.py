@@ -79,7 +79,7 @@ class Snapshot:
         return self.version.notes.get(name, default)
 
     def near(self, games: DataFrame) -> Snapshot:
-        """This version for a reader of some games. Scans skip the partitions without any, as they find when they run."""
+        """This version for a reader of some games. When scans run, they skip the partitions without any."""
         return replace(self, wanted_games=games.select(GAME_ID))
 
     def read(self, table: Table, only: Partitions = None) -> DataFrame:

@@ -73,8 +73,9 @@ def executed(result: DataFrame) -> Step:
     return Step(result._jdf.queryExecution().executedPlan())
 
 
-def lose_last_commit(root: Path) -> None:
-    """Leave a job as if it had stopped after writing its last batch, but before Spark noted that."""
-    last = max((root / "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name))
-    for path in (last, last.with_name(f".{last.name}.crc")):
-        path.unlink(missing_ok=True)
+def lose_last_commit(root: Path, empty_batches: int = 0) -> None:
+    """Leave a job as if it had stopped after writing a batch, but before Spark noted that or ran the empty ones."""
+    for log in [*["commits", "offsets"] * empty_batches, "commits"]:
+        last = max((root / "checkpoint" / log).glob("[0-9]*"), key=lambda path: int(path.name))
+        for path in (last, last.with_name(f".{last.name}.crc")):
+            path.unlink(missing_ok=True)

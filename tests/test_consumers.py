@@ -45,7 +45,8 @@ def random_partitions() -> list[list[dict]]:
 
     def message(partition: int, offset: int) -> dict:
         tag = f"{partition}/{offset}"
-        record = payload(chance.randrange(6), chance.choice([10, 20]), points=offset, display_name=tag, team_tricode=tag)
+        person, team = chance.randrange(6), chance.choice([10, 20])
+        record = payload(person, team, points=offset, display_name=tag, team_tricode=tag)
         is_valid = chance.random() < 0.8
         return {
             "msg_partition": partition,
@@ -114,7 +115,7 @@ def test_the_star_is_the_same_however_partitions_interleave(partitioned, warehou
     assert rows(consumer.dead_letters(), "msg_partition", "msg_offset") == invalid
 
 
-def test_a_limit_cuts_partitions_in_the_topic_order_and_positions_outlive_the_checkpoint(partitioned, warehouse, tmp_path):
+def test_a_limit_follows_the_topic_order_and_positions_outlive_the_checkpoint(partitioned, warehouse, tmp_path):
     send(partitioned, ALL, ALL, ALL)
     first = Consumer(partitioned, warehouse, DOCUMENT, limit=25).run()
     assert first.positions(DOCUMENT) == {str(own["msg_partition"]): own["msg_offset"] for own in in_topic_order()[:25]}
@@ -142,13 +143,12 @@ def test_the_live_jobs_take_partitions_too(partitioned, tmp_path):
 
 def test_events_dealt_by_their_key_give_the_facts_of_one_partition(spark, data_root, partitioned, tmp_path):
     single = Dataset(spark, str(data_root / "sf0.001")).events()
-    dealt = single.read().withColumnRenamed("msg_offset", "given").selectExpr("*", "pmod(hash(msg_key), 5) msg_partition")
+    dealt = single.read().selectExpr("*", "msg_offset AS given", "pmod(hash(msg_key), 5) AS msg_partition")
     replay(number_rows(dealt, "msg_offset", ["given"], ["msg_partition"]), "given", partitioned)
-    one, several = (
-        rows(Consumer(topic, Warehouse(spark, str(tmp_path / name)), STAR).run().warehouse.view().facts.drop(*LOAD_TIMES))
-        for name, topic in (("one", single), ("several", partitioned))
-    )
-    assert one == several != []
+    one, several = (Warehouse(spark, str(tmp_path / name)) for name in ("one", "several"))
+    Consumer(single, one, STAR).run()
+    Consumer(partitioned, several, STAR).run()
+    assert rows(one.view().facts.drop(*LOAD_TIMES)) == rows(several.view().facts.drop(*LOAD_TIMES)) != []
 
 
 def test_runs_stop_exactly_at_their_limit_and_resume_without_a_gap(topic, warehouse):

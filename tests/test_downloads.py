@@ -13,9 +13,8 @@ from hoopmart.sources.topics import FolderTopic
 from hoopmart.storage.store import TableStore
 from hoopmart.streaming.consumer import Consumer
 from hoopmart.streaming.events import check_messages
-from hoopmart.tables import DIM_GAME
 from hoopmart.warehouse import Warehouse
-from tests.builders import entry, frame, game_row, line, lines, listed, listing, raw_input, rows, season_files, star, tuples
+from tests.builders import entry, game_row, line, lines, listed, listing, raw_input, rows, season_files, star, tuples
 
 
 @pytest.fixture

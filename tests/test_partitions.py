@@ -191,7 +191,8 @@ def test_live_leaders_read_one_partition_and_replace_a_leader_who_falls(spark, c
 def test_the_dashboard_equals_a_full_ranking_as_totals_and_the_league_change(spark, conferences, files_read, tmp_path):
     def run(update, league=conferences):
         totals.update(update)
-        states = ({"SOURCE_PERSON_ID": key, "TEAM_TRICODE": own[1], "TOTAL_POINTS": own[0]} for key, own in update.items())
+        names = ("SOURCE_PERSON_ID", "TOTAL_POINTS", "TEAM_TRICODE")
+        states = (dict(zip(names, (key, *own), strict=True)) for key, own in update.items())
         deliver(changelog, {next(offsets): json.dumps(state) for state in states}, topic="PLAYER_STREAM_TOTALS")
         job = Dashboard(league, changelog, str(tmp_path / "job")).run()
         codes = rows(league, "team_tricode")

@@ -47,9 +47,7 @@ def test_routes_at_their_boundaries_and_across_a_repeated_batch(topic, job, tmp_
     deliver(topic, {12: sent("a"), 13: sent("a"), 14: sent("c")}, msg_time=at(10) + timedelta(microseconds=1))
     job.run()
     # The last batch only moved the watermark.
-    for _ in range(2):
-        lose_last_commit(tmp_path / "job")
-    max((tmp_path / "job/checkpoint/offsets").glob("[0-9]*")).unlink()
+    lose_last_commit(tmp_path / "job", empty_batches=1)
     job.run()
 
     assert rows(job.result(), "route", "msg_offset", "delay_seconds") == [
