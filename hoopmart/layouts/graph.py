@@ -118,7 +118,8 @@ def view(stored: Snapshot) -> StarView:
     """
 
     def shaped_as(table: Table, rows: DataFrame) -> DataFrame:
-        return union_all([table.empty(stored.spark), rows])
+        lacking = {name: f"CAST(NULL AS {kind})" for name, kind in table.columns.items() if name not in rows.columns}
+        return derive(rows, **lacking).selectExpr(*table.columns)
 
     readers = {
         FACTS: lambda: star.in_fact_types(stored.read(PLAYED_IN)),
