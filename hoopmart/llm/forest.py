@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import literal
@@ -33,7 +33,11 @@ class Forest:
         """
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
         learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
-        lines = iter(learner.fit(vectors).toDebugString.splitlines())
+        return cls.of(learner.fit(vectors))
+
+    @classmethod
+    def of(cls, model: RandomForestRegressionModel) -> Forest:
+        lines = iter(model.toDebugString.splitlines())
         return cls(tuple(_read_tree(lines) for line in lines if line.strip().startswith("Tree ")))
 
     def probability(self, features: str) -> str:

@@ -1,7 +1,7 @@
 """Labelled findings to train the secret scan with until a team has reviewed findings of its own.
 
-They are generated by rule from hashes of a counter, in the formats of common credentials and of what is mistaken for
-them. None of them is a real credential.
+Texts are generated by rule from hashes of a counter, with common kinds of credentials and of what is mistaken for them.
+The scan's own patterns then find the candidates, so the forest learns from what it will meet. No credential is real.
 """
 
 from __future__ import annotations
@@ -10,21 +10,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.functions.text import literal_array
-from hoopmart.llm.secret_scan import CONTEXT_CHARS
+from hoopmart.functions.text import let, literal_array
+from hoopmart.llm.secret_scan import candidates
+from hoopmart.operators.frames import evaluate_once
 
-_SECRET_LEADS = (
-    'token = "', 'TOKEN = "', "api_key = '", '"secret": "', "ACCESS_TOKEN=", "password: ", 'db_password = "',
-    "Authorization: Bearer ", "client_secret=", "x-api-key: ", "the password is ", 'authToken: "',
+_ASSIGNMENTS = (
+    "{name}={value}", '{name} = "{value}"', "{name} = '{value}'", '"{name}": "{value}",', "{name}: {value}",
+    "<{name}>{value}</{name}>", "--{name} {value}", "--{name}={value}",
 )
-_HARMLESS_LEADS = (
-    "commit ", "sha256: ", 'checksum = "', '"id": "', "request_id=", 'etag: "', "md5 ",
-    'revision = "', '"integrity": "',
+# A setting is the forms in which a value appears, and the last words of the names that it is given.
+_Setting = tuple[Sequence[str], Sequence[str]]
+_SECRET: _Setting = (
+    (*_ASSIGNMENTS, "Authorization: Bearer {value}", "the password is {value}"),
+    ("token", "secret", "password", "passwd", "api key", "access token", "secret key", "access key", "client secret"),
+)
+_HARMLESS: _Setting = (
+    (*_ASSIGNMENTS, *["{name} {value}"] * 3),
+    ("commit", "sha256", "checksum", "id", "request id", "etag", "md5", "revision", "integrity"),
+)
+_NEUTRAL: _Setting = (
+    (*_ASSIGNMENTS, *["{value}", "\n{value}", "see {value}", "({value})"] * 2),
+    ("value", "result", "colour", "item"),
+)
+_IN_URL: _Setting = (("postgres://{name}:{value}@db.example/main", "https://{name}:{value}@example.com"), ("app",))
+_IN_KEY_FILE: _Setting = (("-----BEGIN PRIVATE KEY-----\n{value}-----END PRIVATE KEY-----",), ("",))
+_OWNERS = (
+    "", "", "", "", "db ", "mail ", "cloud storage ", "payment service ", "production database ", "my app ",
+    "nightly backup job ", "k8s cluster operator ",
 )
-_NEUTRAL_LEADS = ("", "\n", "see ", "and ", "(", 'value = "', "result: ", 'colour = "', "item=")
 _SURROUNDINGS = (
     "", "\n", "then run the job ", "export ", "as shown here, ", "    ", "write to ann@example.com ", "der die und ",
-    "the token has expired for this ", "for example ",
+    "the token has expired for this ", "for example ", 'TOKEN = "<SECRET>"\n', "BUILD_ID=20240105_1730\n",
 )
 _PLACEHOLDERS = (
     "your_api_key_here", "YOUR-TOKEN-HERE", "<insert-token>", "${DB_PASSWORD}", "{{secrets.token}}", "changeme",
@@ -41,42 +57,50 @@ _SAMPLE_PATHS = ("docs/setup.md", "README.md", "tests/fixtures.py", "poetry.lock
 
 
 def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
-    """Findings of ``value``, ``before``, ``after``, ``path`` and ``is_secret``; the same ones every time."""
+    """Findings of ``value``, ``before``, ``after``, ``path`` and ``is_secret`` in ``count`` texts, always the same."""
     hex_digits = f"left(sha2(string(id), 512), {_pick('hex', (20, 24, 32, 40, 48, 64))})"
     hex_digits = f"IF({_pick('case', (0, 0, 0, 1))} = 1, upper({hex_digits}), {hex_digits})"
     uuid = "regexp_replace(md5(string(id)), '(.{8})(.{4})(.{4})(.{4})(.{12})', '$1-$2-$3-$4-$5')"
     random_key = _random(_pick("key", (20, 24, 32, 40, 64)))
     issued = f"concat({_pick('issuer', ('ghp_', 'glpat-', 'sk-', 'sk_live_', 'AIza', 'xoxb-', 'eyJ'))}, {random_key})"
+    access_id = f"concat('AKIA', upper({_random('16')}))"
+    with_signs = "left(base64(unhex(sha2(string(id), 256))), 40)"
+    short_key = _random(_pick("short key", (10, 12, 14, 16)))
     password = f"concat({_random(_pick('password', (6, 8, 10, 14)))}, {_pick('sign', '!#%_+x')}, id % 100)"
     name = f"concat({', '.join(_pick(f'name {number}', _NAME_PARTS) for number in range(4))})"
     number = "IF(id % 3 = 0, string(date_add(DATE '2001-01-01', int(id))), string(abs(xxhash64(id))))"
-    anywhere = (*_SECRET_LEADS, *_NEUTRAL_LEADS)
+    placeholder = _pick("placeholder", _PLACEHOLDERS)
     kinds = [
-        (True, hex_digits, _SECRET_LEADS),
-        (True, random_key, _SECRET_LEADS),
-        (True, uuid, _SECRET_LEADS),
-        (True, password, (*_SECRET_LEADS, "postgres://app:", "https://deploy:")),
-        (True, issued, anywhere),
-        (True, f"concat('AKIA', upper({_random('16')}))", anywhere),
-        (True, f"repeat({_random('64')} || '\\n', {_pick('lines', (3, 13, 25))})", ("-----BEGIN PRIVATE KEY-----\n",)),
-        (False, hex_digits, _HARMLESS_LEADS),
-        (False, hex_digits, _NEUTRAL_LEADS),
-        (False, random_key, (*_HARMLESS_LEADS, *_NEUTRAL_LEADS)),
-        (False, uuid, (*_HARMLESS_LEADS, *_NEUTRAL_LEADS)),
-        (False, _pick("placeholder", _PLACEHOLDERS), (*_SECRET_LEADS, "postgres://app:")),
-        (False, name, anywhere),
-        (False, number, (*_HARMLESS_LEADS, *_NEUTRAL_LEADS)),
+        *((True, value, _SECRET) for value in (hex_digits, random_key, with_signs, uuid, password, short_key)),
+        *((True, value, setting) for value in (issued, access_id) for setting in (_SECRET, _NEUTRAL)),
+        *((True, value, _IN_URL) for value in (password, short_key)),
+        (True, f"repeat({_random('64')} || '\\n', {_pick('lines', (3, 13, 25))})", _IN_KEY_FILE),
+        *((False, value, _HARMLESS) for value in (hex_digits, random_key, uuid, number)),
+        *((False, value, _NEUTRAL) for value in (hex_digits, random_key, uuid, number, name)),
+        *((False, value, _SECRET) for value in (placeholder, name)),
+        (False, placeholder, _IN_URL),
     ]
-    findings = ", ".join(_finding(*kind) for kind in kinds)
-    return spark.range(count).selectExpr(f"array({findings})[int(id % {len(kinds)})] AS finding").select("finding.*")
+    examples = f"array({', '.join(_example(*kind) for kind in kinds)})[int(id % {len(kinds)})]"
+    texts = evaluate_once(spark.range(count), "example", examples).selectExpr("example.*", f"{_text()} AS text")
+    found = texts.selectExpr("planted", "is_secret", f"inline(({candidates('path')}).found)")
+    is_planted = "is_secret AND (contains(planted, value) OR contains(value, planted)) AS is_secret"
+    return found.selectExpr("value", "before", "after", "path", is_planted)
 
 
-def _finding(is_secret: bool, value: str, leads: Sequence[str]) -> str:
-    before = f"right({_pick('before', _SURROUNDINGS)} || {_pick('lead', leads)}, {CONTEXT_CHARS})"
+def _example(is_secret: bool, value: str, setting: _Setting) -> str:
     likely, unlikely = (_SETTINGS_PATHS, _SAMPLE_PATHS) if is_secret else (_SAMPLE_PATHS, _SETTINGS_PATHS)
     path = _pick("path", (*_PATHS * 3, *likely * 2, *unlikely))
-    after = f"' ' || {_pick('after', _SURROUNDINGS)}"
-    return f"struct({value} AS value, {before} AS before, {after} AS after, {path} AS path, {is_secret} AS is_secret)"
+    form, noun = _pick("form", setting[0]), _pick("noun", setting[1])
+    return f"struct({value} AS planted, {form} AS form, {noun} AS noun, {path} AS path, {is_secret} AS is_secret)"
+
+
+def _text() -> str:
+    """An ``example`` written out, with its name in one of four common styles."""
+    camel_case = "left(words, 1) || substring(replace(initcap(words), ' '), 2)"
+    styles = f"array(replace(words, ' ', '_'), upper(replace(words, ' ', '_')), replace(words, ' ', '-'), {camel_case})"
+    name = let("words", f"{_pick('owner', _OWNERS)} || example.noun", f"{styles}[{_pick('style', range(4))}]")
+    filled = f"replace(replace(example.form, '{{name}}', {name}), '{{value}}', example.planted)"
+    return f"concat({_pick('before', _SURROUNDINGS)}, {filled}, ' ', {_pick('after', _SURROUNDINGS)})"
 
 
 def _pick(purpose: str, choices: Sequence) -> str:

@@ -11,22 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.text import let, literal
-from hoopmart.llm.corpus import Workspace, keep, unused_name, with_text
+from hoopmart.llm.corpus import Workspace, unused_name, with_text
 from hoopmart.llm.forest import Forest
 from hoopmart.operators.frames import evaluate_once
+from hoopmart.storage.staging import Staging
 
 REDACTED = "<SECRET>"
 CONTEXT_CHARS = 40
 
 _TOKEN = r"[A-Za-z0-9+/_-]"
+_FLAG = r"--[\w-]{2,40} "
+# Ahead lies more than a plain word: it has a digit, a sign, or a capital after its first letter.
+_NO_WORD = r"(?=[A-Z]?+[a-z]*+[A-Z0-9_+/@#%!-])"
+_SHORTEST_CANDIDATE = 6
 _CANDIDATE = "|".join(
     [
         # The body of a private key.
         r"(?<=PRIVATE KEY-----\s)[A-Za-z0-9+/=\s]{40,}+(?=-----END)",
-        # A quoted value after a name.
-        r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])""",
-        # An unquoted value that is not only letters, and the password in a URL.
-        r"""(?<==|[=:] )(?=[A-Za-z]*+[0-9_+/@#%!-])[!#-%(-+\--:<-~]{8,}+""",
+        # A quoted value after a name or a command-line flag.
+        rf"""(?<=["'])(?<=[=:] ?["']|{_FLAG}["'])[^\s"']{{8,}}+(?=["'])""",
+        # An unquoted one, unless it is an assignment itself.
+        rf"""(?<=[= ]){_NO_WORD}(?<==|[=:] |{_FLAG})(?![\w-]++=[^=\s])[!#-%(-+\--:<-~]{{8,}}+""",
+        # The content of a tag, and the password in a URL.
+        rf"(?<=>){_NO_WORD}[^\s<>]{{8,}}+(?=</)",
         r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s:/@]{6,}+(?=@)",
         # Any long run of key characters with a digit or a capital inside, which dots may join to further long runs.
         rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?=.[a-z+/_-]*+[A-Z0-9]){_TOKEN}++(?:\.{_TOKEN}{{16,}}+)*+={{0,2}}",
@@ -72,11 +79,12 @@ FEATURES = {
     "dictionary_coverage": _coverage(f"(?i){'|'.join(sorted(_DICTIONARY, key=len, reverse=True))}"),
     "has_issuer_prefix": _matches("c.value", f"^({_ISSUER_PREFIXES})"),
     "is_reference": _matches("c.value", r"^[$<{%]|\(.*\)$"),
+    "is_assigned_to": _matches("concat(right(c.value, 1), c.after)", r"""^(=[^\s=]|.["']? ?[=:>])"""),
     "path_is_sample": _matches("c.path", r"(?i)test|example|sample|fixture|docs?\b|readme|\.lock$"),
     "path_is_settings": _matches("c.path", r"(?i)\.env|config|settings|credential|deploy|\.(ya?ml|ini|pem)$"),
-    "secret_name_before": _matches("c.before", rf"(?i)({_SECRET_NAMES})\w*(\W+is)?\W*$"),
+    "secret_name_before": _matches("c.before", rf"(?i)({_SECRET_NAMES})[\w-]*(\W+is)?\W*$"),
     "secret_word_nearby": _matches("concat(c.after, ' ', c.before)", f"(?i){_SECRET_NAMES}"),
-    "harmless_name_before": _matches("c.before", rf"(?i)(?<![a-z])({_HARMLESS_NAMES})\W*$"),
+    "harmless_name_before": _matches("c.before", rf"((?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:{_HARMLESS_NAMES})\W*$"),
     "example_word_nearby": _matches("concat(c.before, ' ', c.after)", r"(?i)\b(e\.g\.|for example|placeholder|dummy)"),
 }
 
@@ -103,8 +111,9 @@ def redact_secrets(documents: DataFrame, forest: Forest, path: str = "source", t
     """The rows with every secret in their ``text`` replaced by ``REDACTED``, and ``n_candidates`` and ``n_secrets``.
 
     ``path`` is an expression for where the document comes from. ``n_chars``, if present, follows the text. A null text
-    stays null and has no candidates, and a null path is empty. Each row is treated by itself, so ids and repeated rows
-    do not matter. Columns with the two new names are replaced, and no rows give no rows.
+    stays null and has no candidates, a very long one is scanned whole by one task, and a null path is empty. Each row
+    is treated by itself, so ids and repeated rows do not matter. Columns with the two new names are replaced, and no
+    rows give no rows.
     """
     scan = unused_name(documents, "scan")
     counted = {"n_candidates": f"{scan}.found", "n_secrets": f"filter({scan}.found, {_is_secret(threshold)})"}
@@ -118,20 +127,38 @@ def without_secrets(documents: DataFrame, forest: Forest, path: str = "source",
     return _redacted(documents, forest, path, threshold, scan).drop(scan)
 
 
-def secret_findings(documents: DataFrame, forest: Forest, path: str = "source") -> DataFrame:
+def secret_findings(documents: DataFrame, forest: Forest, staging: Staging, path: str = "source") -> DataFrame:
     """One row for each candidate, to be reviewed and labelled for ``train_secret_forest``.
 
     Returns ``doc_id``, ``start`` (code points from 0), ``value``, ``before``, ``after``, ``path`` and ``probability``.
-    The values are live credentials, and they are staged in the shared folder on the way.
+    The values are live credentials, so they lie in the caller's ``staging`` and are gone when that ends.
     """
     scanned = evaluate_once(documents.selectExpr("doc_id", "text", f"{path} AS path"), "scan", _scan(forest, "path"))
     numbered = scanned.selectExpr("doc_id", "monotonically_increasing_id() AS text_id", "scan")
     found = numbered.selectExpr("*", "posexplode(scan.found) AS (number, c)")
-    found = keep(found.selectExpr("doc_id", "text_id", "number", "length(scan.gaps[number]) AS gap", "c.*"))
+    found = staging.stage(found.selectExpr("doc_id", "text_id", "number", "length(scan.gaps[number]) AS gap", "c.*"))
     start = "sum(gap + length(value)) OVER (PARTITION BY text_id ORDER BY number) - length(value)"
     return found.selectExpr("doc_id", f"{start} AS start", "value", "before", "after", "path", "probability")
 
 
+def candidates(path: str) -> str:
+    """A struct of the candidates ``found`` in ``text``, and the ``gaps`` around them.
+
+    ``before`` and ``after`` are the text's own characters. They run on through other candidates, since a long name is
+    one too and says what follows it.
+    """
+    reach = CONTEXT_CHARS // _SHORTEST_CANDIDATE + 1
+    tails = f"concat(right(gaps[k], {CONTEXT_CHARS}), IF(k < i, right(proposed[k], {CONTEXT_CHARS}), ''))"
+    heads = f"concat(IF(k > i, left(proposed[k], {CONTEXT_CHARS}), ''), left(gaps[k + 1], {CONTEXT_CHARS}))"
+    before = f"array_join(transform(sequence(greatest(i - {reach}, 0), i), k -> {tails}), '')"
+    after = f"array_join(transform(sequence(i, least(i + {reach}, size(proposed) - 1)), k -> {heads}), '')"
+    candidate = f"""struct(one AS value, right({before}, {CONTEXT_CHARS}) AS before,
+        left({after}, {CONTEXT_CHARS}) AS after, coalesce(string({path}), '') AS path)"""
+    gaps = f"IF(size(proposed) > 0, split(text, {_PATTERN}), array())"
+    with_gaps = let("gaps", gaps, f"struct(transform(proposed, (one, i) -> {candidate}) AS found, gaps AS gaps)")
+    return let("proposed", f"regexp_extract_all(coalesce(text, ''), {_PATTERN}, 0)", with_gaps)
+
+
 def _is_secret(threshold: float) -> str:
     return f"c -> c.probability >= {literal(float(threshold))}"
 
@@ -144,12 +171,7 @@ def _redacted(documents: DataFrame, forest: Forest, path: str, threshold: float,
 
 
 def _scan(forest: Forest, path: str) -> str:
-    """A struct of the candidates ``found`` in ``text``, each with its ``probability``, and the ``gaps`` around them."""
-    candidate = f"""struct(one AS value, right(gaps[i], {CONTEXT_CHARS}) AS before,
-        left(gaps[i + 1], {CONTEXT_CHARS}) AS after, coalesce(string({path}), '') AS path)"""
+    """The ``candidates``, each with its ``probability``."""
     probability = let("features", f"array({', '.join(FEATURES.values())})", forest.probability("features"))
-    scored = f"struct(c.value, c.before, c.after, c.path, {probability} AS probability)"
-    found = f"transform(transform(proposed, (one, i) -> {candidate}), c -> {scored})"
-    gaps = f"IF(size(proposed) > 0, split(text, {_PATTERN}), array())"
-    with_gaps = let("gaps", gaps, f"struct({found} AS found, gaps AS gaps)")
-    return let("proposed", f"regexp_extract_all(coalesce(text, ''), {_PATTERN}, 0)", with_gaps)
+    scored = f"transform(parts.found, c -> struct(c.value, c.before, c.after, c.path, {probability} AS probability))"
+    return let("parts", candidates(path), f"struct({scored} AS found, parts.gaps AS gaps)")

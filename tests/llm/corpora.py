@@ -14,7 +14,8 @@ from hoopmart.llm.queries import statement
 # Names that the operators use for columns of their own.
 CLASHING = (
     "size", "words", "score", "rank", "key", "cut", "scan", "bytes", "row_id", "kept", "weight", "start", "part",
-    "node", "c", "i", "gaps", "features", "toxic", "entry", "turns", "vector",
+    "node", "c", "i", "gaps", "features", "toxic", "entry", "turns", "vector", "epoch", "n_candidates", "n_secrets",
+    "n_hits", "point", "shard", "count",
 )
 ODD_TEXTS = [(9001, None), (9002, ""), (9003, " \t\n"), (None, "without an id"), (9004, "twice"), (9004, "twice")]
 

@@ -7,10 +7,14 @@ from collections import Counter
 from string import ascii_letters, digits
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 
 from hoopmart.llm import queries
+from hoopmart.llm.forest import Forest
 from hoopmart.llm.secret_examples import starter_findings
 from hoopmart.llm.secret_scan import redact_secrets, secret_findings, train_secret_forest, without_secrets
+from hoopmart.storage.staging import Staging
 from tests.llm.corpora import ODD_TEXTS, assert_runs_without_python, bag, documents, prose
 
 HEX, ALPHANUMERIC = "0123456789abcdef", ascii_letters + digits
@@ -49,6 +53,38 @@ def test_unseen_secrets_are_redacted_and_their_look_alikes_are_not(spark, forest
     assert wrong.total() <= 8, wrong
 
 
+def test_values_after_long_names_in_tags_and_after_flags_are_redacted(spark, forest):
+    forms = [
+        ("AWS_SECRET_ACCESS_KEY={}", ALPHANUMERIC + "+/", 40),
+        ('GITHUB_PERSONAL_ACCESS_TOKEN = "{}"', HEX, 40),
+        ("DATABASE_ADMIN_PASSWORD={}", ALPHANUMERIC, 14),
+        ('"stripeWebhookSigningSecret": "{}"', ALPHANUMERIC, 32),
+        ("<password>{}</password>", ALPHANUMERIC, 14),
+        ("mysql --password {}", ALPHANUMERIC, 14),
+        ('sync --registry-token "{}"', ALPHANUMERIC, 18),
+        ("env: SECRET_KEY={}", ALPHANUMERIC, 24),
+    ]
+    rng, rows, expected = random.Random(4), [], {}
+    for doc in range(60 * len(forms)):
+        form, alphabet, length = forms[doc % len(forms)]
+        sentence = f"{' '.join(prose(doc, 12))}\n{form}\n{' '.join(prose(-doc, 12))}"
+        rows.append((doc, sentence.format("".join(rng.choices(alphabet, k=length)))))
+        expected[doc] = sentence.format("<SECRET>")
+    redacted = redact_secrets(documents(spark, rows), forest).collect()
+    wrong = Counter(forms[row.doc_id % len(forms)][0] for row in redacted if row.text != expected[row.doc_id])
+    assert max(wrong.values(), default=0) <= 3, wrong
+
+
+def test_the_forest_as_an_expression_equals_the_fitted_model(spark):
+    rng = random.Random(5)
+    points = [[rng.uniform(-1e-5, 1e-5), rng.random(), float(rng.randrange(2))] for _ in range(300)]
+    rows = [(point, Vectors.dense(point), float(rng.random() < point[1] * (point[0] > 0))) for point in points]
+    examples = spark.createDataFrame(rows, ["point", "features", "label"])
+    model = RandomForestRegressor(numTrees=5, maxDepth=6, seed=1).fit(examples)
+    difference = f"max(abs(prediction - {Forest.of(model).probability('point')}))"
+    assert model.transform(examples).selectExpr(difference).first()[0] < 1e-12
+
+
 def test_odd_rows_and_places(spark, forest):
     key = "".join(random.Random(2).choices(HEX, k=40))
     long = "é😀 " * 200_000 + f'commit {key}, token = "{key}"\n' * 500
@@ -58,7 +94,9 @@ def test_odd_rows_and_places(spark, forest):
     assert kept.columns == rows.columns
     assert bag(kept.where("n_chars <=> length(text)"), "doc_id", "text") == Counter([*ODD_TEXTS, (1, redacted)])
     assert bag(redact_secrets(rows, forest), "n_candidates", "n_secrets") == {(0, 0): len(ODD_TEXTS), (1000, 500): 1}
-    findings = secret_findings(rows, forest).collect()
+    with Staging(spark) as staging:
+        findings = secret_findings(rows, forest, staging).collect()
+    assert all(row.before + row.value + row.after == long[row.start - 40 : row.start + 80] for row in findings)
     assert len({row.start for row in findings}) == 1000
     assert all(long[row.start :].startswith(row.value) and row.value == key for row in findings)
 
@@ -67,8 +105,10 @@ def test_reviewed_findings_teach_a_forest_what_the_path_means(spark, forest):
     rng = random.Random(3)
     paths = ["tests/data.py", ".env"]
     rows = [(doc, f'token = "{"".join(rng.choices(HEX, k=32))}"', paths[doc % 2]) for doc in range(200)]
-    reviewed = secret_findings(documents(spark, rows[:150]), forest).selectExpr("*", "path = '.env' AS is_secret")
-    redacted = redact_secrets(documents(spark, rows[150:]), train_secret_forest(reviewed))
+    with Staging(spark) as staging:
+        findings = secret_findings(documents(spark, rows[:150]), forest, staging)
+        taught = train_secret_forest(findings.selectExpr("*", "path = '.env' AS is_secret"))
+    redacted = redact_secrets(documents(spark, rows[150:]), taught)
     assert bag(redacted, "source", "n_secrets") == {("tests/data.py", 0): 25, (".env", 1): 25}
 
 
