@@ -5,15 +5,18 @@ table. 196 tables of four minhashes thus need 56 minhashes instead of 784. All l
 
 No bucket's pairs are listed. Equal sets are collapsed first. Then each document is compared only with the most typical
 members of its buckets, which joins groups of near copies in linear time. What is left are pairs that share a bucket but
-not yet a component. These are looked up by their rarest shingles, where an exact bound on their overlap rules out
-nearly all of them, such as documents that merely share a passage, before the rest are compared.
+not yet a component. While those are many, as among texts from one template, further rounds compare each document with
+a few likely members of its buckets and merge the components. The last ones are looked up by their rarest shingles,
+with an exact bound on their overlap. Only many texts that are all almost similar enough still cost all their pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,15 @@ from pyspark.sql import functions as F
 from hoopmart.llm import arrays, bloom
 from hoopmart.llm.components import smallest_reachable
 from hoopmart.llm.corpus import Workspace, keep, unused_name
-from hoopmart.operators.frames import aggregate, join_per_key
+from hoopmart.operators.frames import aggregate, join_per_key, union_all
 from hoopmart.operators.ranking import row_number, top_k
 
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Links that these first comparisons miss are found among the remaining pairs.
 _PIVOTS_PER_MEMBER = 2
-_SKETCHES = "doc_id bigint, fingerprint bigint, size bigint, halves array<bigint>"
+# Another round of so many comparisons a member is worth it while the remaining pairs exceed so many a shingle.
+_PARTNERS_PER_ROUND, _PAIRS_PER_ENTRY = 6, 16
+_SKETCHES = "node bigint, fingerprint bigint, size bigint, halves array<bigint>"
 _SETS = f"{_SKETCHES}, shingles array<bigint>"
 
 
@@ -65,7 +70,7 @@ class MinHash:
         return shingles[distinct], np.bincount(text[distinct], minlength=len(counts))
 
     def sketch(self, batches: Iterable[pa.RecordBatch], with_sets: bool = False) -> Iterator[pa.RecordBatch]:
-        """Each row's set size, a fingerprint of the set, its left and right half keys, and if wanted the set."""
+        """Each row with its set's size, fingerprint and half keys, and if wanted the set, in place of its text."""
         halves = 2 * self.halves_per_side
         permutations = arrays.odd_constants(halves * self.hashes_per_half, seed=1).reshape(halves, -1)
         for batch in arrays.small_batches(batches):
@@ -82,7 +87,7 @@ class MinHash:
             columns = {"fingerprint": _fingerprints(shingles, sizes), "size": sizes, "halves": key_lists}
             if with_sets:
                 columns["shingles"] = arrays.lists(shingles.view(np.int64), sizes)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+            yield pa.record_batch({name: batch[name] for name in batch.column_names if name != "text"} | columns)
 
 
 def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -91,40 +96,74 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
     Words are split at ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one shingle.
     ``component_id`` is the smallest id that can be reached over links, and that document is the one ``kept``.
 
-    A null text or one without words has an empty set and no links. Rows that share an id count as one document, which
-    any of its texts can link. A row without an id has no links and a null component, and is kept. Other columns are
-    ignored, and no rows give no rows.
+    A null text or one without words has an empty set and no links, and a very long one is compared by its whole set.
+    Repeated rows get the same result, while different texts under one id are judged apart. A row without an id has no
+    links and a null component, and is kept. Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     with Workspace(documents.sparkSession) as work:
-        sketches = work.stage(texts.mapInArrow(method.sketch, _SKETCHES))
-        distinct, copy_links = _collapse_copies(sketches.where("doc_id IS NOT NULL AND size > 0"), work)
-        members, found = work.stage_measured(_with_shared_halves(distinct, method), members="count(*)")
-        ids = bloom.broadcast_filter(members.selectExpr("xxhash64(doc_id) AS hash"), found["members"])
-        wanted = texts.where(bloom.may_contain(ids, F.xxhash64("doc_id")))
-        wanted = wanted.join(members, "doc_id", "left_semi").distinct()
-        sets = work.stage(wanted.mapInArrow(partial(method.sketch, with_sets=True), _SETS))
-
-        links = copy_links.unionByName(_confirmed(_pairs_with_pivots(members, method), sets, method))
-        components = work.stage(smallest_reachable(links, work))
-        unsettled = work.stage(sets.join(_unsettled(members, components), ["doc_id", "fingerprint"]))
-        late_links = _confirmed(_remaining_pairs(unsettled, method, work), unsettled, method)
-        components = _merged(components, late_links, work).withColumnRenamed("node", "doc_id")
-
-        rows = sketches.join(components, "doc_id", "left")
-        rows = rows.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id")
+        nodes = union_all(_as_nodes(documents.select("doc_id", "text"), work.stage(_repeated_ids(documents)), "node"))
+        rows = _grouped(nodes, method, work).selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
         return keep(rows.selectExpr("*", "doc_id <=> component_id AS kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns.
+    """Exactly one row of each group of ``near_duplicates``, with its smallest id, and all rows without an id."""
+    node = unused_name(documents, "node")
+    own_id, shared_id = _as_nodes(documents, keep(_repeated_ids(documents)), node)
+    with Workspace(documents.sparkSession) as work:
+        nodes = union_all([own_id, shared_id]).selectExpr("doc_id", "text", f"{node} AS node")
+        dropped = keep(_grouped(nodes, method, work).where("node <> first.node").selectExpr(f"node AS {node}"))
+    rows = union_all([own_id, shared_id.dropDuplicates([node])])
+    return rows.join(dropped, node, "left_anti").select(*(f"`{name}`" for name in documents.columns))
+
+
+def _repeated_ids(documents: DataFrame) -> DataFrame:
+    return documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+
+
+def _as_nodes(documents: DataFrame, repeated: DataFrame, node: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is their ``node``, and those with a repeated id, whose node also tells their text."""
+    return (
+        documents.join(repeated, "doc_id", "left_anti").selectExpr("*", f"bigint(doc_id) AS {node}"),
+        documents.join(repeated, "doc_id", "left_semi").selectExpr("*", f"xxhash64(doc_id, text) AS {node}"),
+    )
 
-    Of rows that share an id, the one with the greatest text stays. All rows without an id stay.
-    """
-    dropped = keep(near_duplicates(documents, method).where("NOT kept").select("doc_id"))
-    rank = unused_name(documents, "rank")
-    one_per_id = top_k(documents.where("doc_id IS NOT NULL"), ["doc_id"], ["text DESC"], 1, rank).drop(rank)
-    return documents.where("doc_id IS NULL").unionByName(one_per_id.join(dropped, "doc_id", "left_anti"))
+
+def _grouped(nodes: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
+    """Each row's ``doc_id``, ``node`` and ``n_shingles``, and the id and node of the ``first`` in its component."""
+    texts = nodes.selectExpr("bigint(doc_id)", "node", "text")
+    sketches = work.stage(texts.mapInArrow(method.sketch, f"doc_id bigint, {_SKETCHES}"))
+    distinct, copy_links = _collapse_copies(sketches.where("node IS NOT NULL AND size > 0"), work)
+    members, found = work.stage_measured(_with_shared_halves(distinct, method), members="count(*)")
+    ids = bloom.broadcast_filter(members.selectExpr("xxhash64(node) AS hash"), found["members"])
+    wanted = texts.select("node", "text").where(bloom.may_contain(ids, F.xxhash64("node")))
+    wanted = wanted.join(members, "node", "left_semi").distinct()
+    sets = work.stage(wanted.mapInArrow(partial(method.sketch, with_sets=True), _SETS))
+
+    links = copy_links.unionByName(_confirmed(_pairs_with_pivots(members, method), sets, method))
+    components = _settled(work.stage(smallest_reachable(links, work)), members, sets, method, work)
+    firsts = aggregate(sketches.join(components, "node"), ["component"], "min(struct(doc_id, node)) AS first")
+    rows = sketches.join(join_per_key(components, firsts, "component"), "node", "left")
+    return rows.selectExpr("doc_id", "node", "size AS n_shingles", "coalesce(first, struct(doc_id, node)) AS first")
+
+
+def _settled(components: DataFrame, members: DataFrame, sets: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
+    """The components once no link is left between any two. The rounds only save work; the last search is complete."""
+    pairs_before = math.inf
+    for number in count():
+        placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        unsettled = work.stage(sets.join(_unsettled(placed), "node"))
+        entries, left = work.stage_measured(
+            _hopeful_entries(unsettled, method, work),
+            entries="count(*)",
+            pairs="coalesce(sum(IF(component = largest_part, 0D, holders)), 0)",
+        )
+        is_last = not _PAIRS_PER_ENTRY * left["entries"] < left["pairs"] < 0.9 * pairs_before
+        pairs = _remaining_pairs(entries) if is_last else _likely_pairs(placed, unsettled, seed=number)
+        components = work.stage(_merged(components, _confirmed(pairs, unsettled, method), work))
+        if is_last:
+            return components
+        pairs_before = left["pairs"]
 
 
 def _fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -136,9 +175,9 @@ def _fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _collapse_copies(sketches: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """One sketch for each distinct set, and links to it from the other documents with that set."""
     same_set = ["fingerprint", "size", "halves"]
-    distinct = work.stage(aggregate(sketches, same_set, "min(doc_id) AS doc_id", "count(*) AS copies"))
-    firsts = distinct.where("copies > 1").selectExpr(*same_set, "doc_id AS dst")
-    return distinct, sketches.join(firsts, same_set).selectExpr("doc_id AS src", "dst")
+    distinct = work.stage(aggregate(sketches, same_set, "min(node) AS node", "count(*) AS copies"))
+    firsts = distinct.where("copies > 1").selectExpr(*same_set, "node AS dst")
+    return distinct, sketches.join(firsts, same_set).selectExpr("node AS src", "dst")
 
 
 def _with_shared_halves(sketches: DataFrame, method: MinHash) -> DataFrame:
@@ -147,11 +186,11 @@ def _with_shared_halves(sketches: DataFrame, method: MinHash) -> DataFrame:
     A table key can only collide if both its halves do, so most documents never form one. ``typicality`` says how common
     a document's halves are; it is highest for the text that a group of near copies was made from.
     """
-    halves = sketches.selectExpr("doc_id", "fingerprint", "size", "copies", "posexplode(halves) AS (slot, half)")
+    halves = sketches.selectExpr("node", "size", "copies", "posexplode(halves) AS (slot, half)")
     shared = aggregate(halves, ["half"], "count(*) AS holders").where("holders > 1")
     return aggregate(
         join_per_key(halves, shared, "half"),
-        ["doc_id", "fingerprint", "size", "copies"],
+        ["node", "size", "copies"],
         "sum(holders) AS typicality",
         f"collect_list(half) FILTER (WHERE slot < {method.halves_per_side}) AS lefts",
         f"collect_list(half) FILTER (WHERE slot >= {method.halves_per_side}) AS rights",
@@ -170,43 +209,59 @@ def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:
     Among equals the most copied text goes first, and then the shortest.
     """
     entries = _in_buckets(members)
-    best = "min(struct(-typicality, -copies, size, doc_id)) AS pivot"
+    best = "min(struct(-typicality, -copies, size, node)) AS pivot"
     pivots = aggregate(entries, ["bucket"], best, "count(*) AS members").where("members > 1")
     sizes_fit = f"100 * least(size, pivot.size) >= {method.percent} * greatest(size, pivot.size)"
-    offered = join_per_key(entries, pivots, "bucket").where(f"doc_id <> pivot.doc_id AND {sizes_fit}")
-    chosen = aggregate(offered, ["doc_id", "fingerprint"], "sort_array(collect_set(pivot)).doc_id AS pivots")
-    return chosen.selectExpr(f"explode(slice(pivots, 1, {_PIVOTS_PER_MEMBER})) AS src", "doc_id AS dst")
+    offered = join_per_key(entries, pivots, "bucket").where(f"node <> pivot.node AND {sizes_fit}")
+    chosen = aggregate(offered, ["node"], "sort_array(collect_set(pivot)).node AS pivots")
+    return chosen.selectExpr(f"explode(slice(pivots, 1, {_PIVOTS_PER_MEMBER})) AS src", "node AS dst")
+
 
+def _likely_pairs(placed: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
+    """Each bucket draws a member. Of those drawn in its buckets, a document takes the few with most of its halves."""
+    entries = _in_buckets(placed.join(sets, "node", "left_semi"))
+    drawn = aggregate(entries, ["bucket"], f"min_by(node, xxhash64(node, bucket, {seed})) AS src")
+    pairs = join_per_key(entries, drawn, "bucket").selectExpr("src", "node AS dst").distinct()
+    for end in ("src", "dst"):
+        ends = sets.selectExpr(f"node AS {end}", f"component AS {end}_component", f"halves AS {end}_halves")
+        pairs = pairs.join(ends, end)
+    agreement = "size(array_intersect(src_halves, dst_halves)) AS agreement"
+    pairs = pairs.where("src_component <> dst_component").selectExpr("*", agreement).drop("src_halves", "dst_halves")
+    return top_k(pairs, ["dst"], ["agreement DESC", "src"], _PARTNERS_PER_ROUND, "rank")
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+
+def _unsettled(placed: DataFrame) -> DataFrame:
     """The members, with their ``component``, of which other components have both a left and a right half."""
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     halves = placed.selectExpr("*", "posexplode(concat(lefts, rights)) AS (slot, half)")
-    halves = halves.selectExpr("doc_id", "fingerprint", "component", "half", "slot < size(lefts) AS is_left")
+    halves = halves.selectExpr("node", "component", "half", "slot < size(lefts) AS is_left")
     mixed = aggregate(halves, ["half"], "min(component) < max(component) AS is_mixed").where("is_mixed")
     in_mixed = join_per_key(halves, mixed, "half", "left_semi")
-    sides = aggregate(in_mixed, ["doc_id", "fingerprint", "component"], "min(is_left) < max(is_left) AS has_both")
+    sides = aggregate(in_mixed, ["node", "component"], "min(is_left) < max(is_left) AS has_both")
     return sides.where("has_both").drop("has_both")
 
 
-def _remaining_pairs(sets: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
-    """All pairs of sets that lie in different components and could reach the threshold."""
+def _hopeful_entries(sets: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
+    """The rare shingles through which a set could still find a link, each with its ``holders``."""
     entries = work.stage(_rarest_shingles(sets, method))
     parts = aggregate(entries, ["shingle", "component"], "count(*) AS members", "min(size) AS smallest")
     holders = aggregate(
         parts,
         ["shingle"],
         "count(*) AS parts",
+        "sum(members) AS holders",
         "min(smallest) AS smallest",
         "max(struct(members, component)).component AS largest_part",
     )
-    hopeful = work.stage(join_per_key(entries, holders.where("parts > 1"), "shingle").where("reach >= smallest"))
+    return join_per_key(entries, holders.where("parts > 1"), "shingle").where("reach >= smallest")
+
+
+def _remaining_pairs(hopeful: DataFrame) -> DataFrame:
+    """All pairs of sets that lie in different components and could reach the threshold."""
     # The largest component stays on one side of the join, so its members never meet each other.
     may_link = """a.shingle = b.shingle AND (b.component = b.largest_part OR a.component < b.component)
         AND a.size <= b.reach AND b.size <= a.reach"""
     pairs = hopeful.where("component <> largest_part").alias("a").join(hopeful.alias("b"), F.expr(may_link))
-    ends = ["a.doc_id AS src", "b.doc_id AS dst", "a.component AS src_component", "b.component AS dst_component"]
+    ends = ["a.node AS src", "b.node AS dst", "a.component AS src_component", "b.component AS dst_component"]
     return pairs.selectExpr(*ends).distinct()
 
 
@@ -216,20 +271,20 @@ def _rarest_shingles(sets: DataFrame, method: MinHash) -> DataFrame:
     Their overlap would then be at most that shingle and the commoner ones, which limits the size of the other set to
     ``reach``. Shingles that only one component has are shared with no such link.
     """
-    shingles = sets.selectExpr("doc_id", "fingerprint", "size", "component", "explode(shingles) AS shingle")
+    shingles = sets.selectExpr("node", "size", "component", "explode(shingles) AS shingle")
     counts = aggregate(shingles, ["shingle"], "count(*) AS holders", "min(component) < max(component) AS is_shared")
-    overlap = f"bigint({row_number(['doc_id', 'fingerprint'], ['holders DESC', 'shingle'])}) AS overlap"
+    overlap = f"bigint({row_number(['node'], ['holders DESC', 'shingle'])}) AS overlap"
     ranked = join_per_key(shingles, counts.where("is_shared"), "shingle").selectExpr("*", overlap)
     reach = f"{100 + method.percent} * overlap DIV {method.percent} - size AS reach"
     enough = ranked.where(f"100 * overlap >= {method.percent} * size")
-    return enough.selectExpr("doc_id", "component", "size", "shingle", reach)
+    return enough.selectExpr("node", "component", "size", "shingle", reach)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     """The pairs (``src``, ``dst``) that share a table and whose full sets reach the threshold."""
     both = pairs
     for end, name in (("src", "one"), ("dst", "other")):
-        both = both.join(sets.selectExpr(f"doc_id AS {end}", f"struct(size, halves, shingles) AS {name}"), end)
+        both = both.join(sets.selectExpr(f"node AS {end}", f"struct(size, halves, shingles) AS {name}"), end)
     for first in (1, 1 + method.halves_per_side):
         both = both.where(f"arrays_overlap(slice(one.halves, {first}, {method.halves_per_side}), other.halves)")
     common = "bigint(size(array_intersect(one.shingles, other.shingles)))"

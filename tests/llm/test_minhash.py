@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from hoopmart.llm import queries
+from hoopmart.llm import minhash, queries
 from hoopmart.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, bag, documents, prose, smallest_reachable
 
@@ -46,7 +46,7 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch):
 
 def test_links_between_members_are_found_when_no_pivot_has_them(spark, monkeypatch):
     def no_pairs(members, method):
-        return members.selectExpr("doc_id AS src", "doc_id AS dst").where("false")
+        return members.selectExpr("node AS src", "node AS dst").where("false")
 
     monkeypatch.setattr("hoopmart.llm.minhash._pairs_with_pivots", no_pairs)
     rng = random.Random(2)
@@ -66,7 +66,23 @@ def test_odd_rows(spark):
     }
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert bag(kept, "doc_id") == {(None,): 2, **{(doc,): 1 for doc in (1, 9001, 9002, 9003, 9004)}}
+    assert bag(kept, "doc_id") == {(None,): 2, (9004,): 2, **{(doc,): 1 for doc in (1, 9001, 9002, 9003)}}
+    assert bag(kept.where("doc_id = 9004"), "text").keys() == {("twice",), ("other",)}
+
+
+def test_texts_from_one_template_cost_comparisons_in_proportion_to_their_number(spark, monkeypatch):
+    def counted(pairs, *rest):
+        compared[-1] += pairs.count()
+        return confirmed(pairs, *rest)
+
+    rng, form, confirmed, compared = random.Random(3), prose(7, 200), minhash._confirmed, []
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    for size in (500, 1_000):
+        filled = ([word + rng.choice("01") * (at % 10 == 5) for at, word in enumerate(form)] for _ in range(size))
+        texts = list(map(" ".join, filled))
+        compared.append(0)
+        assert bag(near_duplicates(documents(spark, enumerate(texts)))) == brute_force(texts)
+    assert compared[1] < min(2.5 * compared[0], 40 * 1_000), compared
 
 
 def test_no_documents(spark):
