@@ -3,12 +3,18 @@
 A mask hashes some words of a stretch and ignores the others, so its hash survives a substitution in an ignored place.
 Both sides are hashed under all masks and joined on the hashes, and the words around each hit are then compared. The
 masks are lossless: every overlap within the tolerance contains a hit.
+
+A seed that many items have, such as one from "which of the following is true", would pair each of them with every
+document that has it. It is replaced by seeds for all windows around it, under every mask that ignores just as many
+words as may differ. Those hit only where there is an overlap.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -16,17 +22,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hoopmart.functions.text import let
-from hoopmart.llm import arrays, bloom
+from hoopmart.functions.text import first_label, let
+from hoopmart.llm import arrays
+from hoopmart.llm.bloom import broadcast_filter, probe
 from hoopmart.llm.corpus import ROW_KEY, Workspace, keep, row_key, without_rows
 from hoopmart.operators.frames import aggregate
 
+log = logging.getLogger(__name__)
+
+# A seed is common if the benchmark has it more often than this.
+_RARE_SEED_USES = 16
+# The windows around so many common seeds are hashed at a time.
+_COMMON_SEEDS_AT_ONCE = 1_024
 # Seeds travel in passages that span about this many words, however long the text is.
 _PASSAGE_WORDS = 128
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PASSAGE_SCHEMA = """id bigint, row_id bigint, row_variant int, n_words bigint, start bigint, words array<bigint>,
-    seeds array<struct<seed: bigint, position: bigint>>"""
+    seeds array<struct<seed: bigint, position: bigint, context: bigint>>"""
 
 
 @dataclass(frozen=True)
@@ -34,7 +48,7 @@ class SpacedSeeds:
     """An overlap is a stretch of at least ``window`` words in which at most ``substitutions`` words differ.
 
     An item of ``min_item_words`` up to less than ``window`` words must occur whole and unchanged. Shorter ones prove
-    nothing and never match. In a mask, 1 marks a hashed word and 0 an ignored one.
+    nothing and never match; ``item_checks`` lists them. In a mask, 1 marks a hashed word and 0 an ignored one.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
@@ -58,6 +72,14 @@ class SpacedSeeds:
     def offsets(self) -> list[list[int]]:
         return [[offset for offset, flag in enumerate(mask) if flag == "1"] for mask in self.masks]
 
+    @cached_property
+    def exact_masks(self) -> tuple[np.ndarray, np.ndarray]:
+        """A mask for every way in which a window may differ, and for each length of a short item; and their spans."""
+        places, short = range(self.window), range(self.min_item_words, self.window)
+        whole = [[place not in changed for place in places] for changed in combinations(places, self.substitutions)]
+        masks = [*whole, *([place < length for place in places] for length in short)]
+        return np.array(masks, np.uint64), np.array([*[self.window] * len(whole), *short])
+
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row for each document (``doc_id``, ``text``) and benchmark item (``item_id``, ``text``) that overlap.
@@ -66,15 +88,15 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     ``item_words``, and how many of those are ``covered_words``; then the document's ``ROW_KEY``. Words are runs of
     letters and digits; case, punctuation and line breaks do not matter.
 
-    Null and empty texts overlap nothing. Repeated rows count once, while different texts under one id or a null id are
-    judged apart. Other columns are ignored, and if either table is empty so is the result.
+    Null and empty texts overlap nothing, and a very long one is searched whole. Items too short to be checked are
+    counted in a warning. Repeated rows count once, while different texts under one id or a null id are judged apart.
+    Other columns are ignored, and if either table is empty so is the result.
     """
+    if unchecked := item_checks(benchmark, seeds).where("check = 'none'").count():
+        log.warning("%d benchmark items have fewer than %d words and are not checked", unchecked, seeds.min_item_words)
     with Workspace(documents.sparkSession) as work:
-        items, size = work.stage_measured(_passages(benchmark, "item_id", seeds), seeds="sum(size(seeds))")
-        known = bloom.broadcast_filter(items.selectExpr("explode(seeds.seed) AS hash"), size["seeds"] or 0)
-        texts = work.stage(_passages(documents, "doc_id", seeds, known))
-        hits = _listed_seeds(texts, "text").join(_listed_seeds(items, "item"), "seed")
-        diagonals = hits.selectExpr("text_passage", "item_passage", "text_position - item_position AS shift").distinct()
+        texts, items = _seeded(documents, benchmark, seeds, work)
+        diagonals = _diagonals(texts, items)
         aligned = diagonals.join(_packed(items, "item"), "item_passage").join(_packed(texts, "text"), "text_passage")
         stretches = aligned.selectExpr(
             *(f"text.{name}" for name in ROW_KEY),
@@ -96,6 +118,17 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
         return keep(overlaps.select("doc_id", "item_id", *extent, *ROW_KEY))
 
 
+def item_checks(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """For each item its ``item_id``, ``item_words`` and ``check``: ``tolerant``, ``verbatim``, or ``none`` at all."""
+
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(_words(texts)[1])
+
+    words = F.arrow_udf(count_words, "bigint")(F.make_valid_utf8("text")).alias("item_words")
+    checks = {"tolerant": f"item_words >= {seeds.window}", "verbatim": f"item_words >= {seeds.min_item_words}"}
+    return benchmark.select("item_id", words).selectExpr("*", f"{first_label(checks, default='none')} AS check")
+
+
 def contamination_report(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, the sorted ``item_ids``, and the greatest ``coverage`` of an item."""
     found = aggregate(
@@ -127,14 +160,45 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.word_hashes(data, offsets, in_word)
 
 
-def _passages(rows: DataFrame, id_column: str, seeds: SpacedSeeds, known: Broadcast | None = None) -> DataFrame:
-    """The seeds of all texts that pass the ``known`` filter, in passages with the words that a window can reach."""
+def _seeded(
+    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The passages of the documents that may have a seed of the benchmark, and all passages of the benchmark."""
+    plain = _passages(benchmark, "item_id", seeds).selectExpr("explode(seeds.seed) AS hash")
+    is_common = f"uses > {_RARE_SEED_USES}"
+    plain, found = work.stage_measured(
+        aggregate(plain, ["hash"], "count(*) AS uses"), seeds="count(*)", common=f"count_if({is_common})"
+    )
+    common = broadcast_filter(plain.where(is_common), found["common"])
+    items = _passages(benchmark, "item_id", seeds, common)
+    items, more = work.stage_measured(items, seeds="coalesce(sum(size(seeds)), 0)")
+    hashes = plain.select("hash").union(items.selectExpr("explode(seeds.seed)"))
+    known = broadcast_filter(hashes, max(found["seeds"], more["seeds"]))
+    return work.stage(_passages(documents, "doc_id", seeds, common, known)), items
+
+
+def _diagonals(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The alignments of passages that share a seed. A text meets each context once, however many seeds it shares."""
+    in_items = _listed_seeds(items, "item")
+    hits = _listed_seeds(texts, "text").join(in_items.select("seed", "item_context").distinct(), "seed")
+    hits = hits.select("text_passage", "text_position", "item_context").distinct()
+    pairs = hits.join(in_items.drop("seed").distinct(), "item_context")
+    return pairs.selectExpr("text_passage", "item_passage", "text_position - item_position AS shift").distinct()
+
+
+def _passages(
+    rows: DataFrame, id_column: str, seeds: SpacedSeeds, common: Broadcast | None = None, known: Broadcast | None = None
+) -> DataFrame:
+    """The texts' seeds, in passages with the words that a window can reach. Documents keep only the ``known`` ones."""
 
     def hash_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             words, counts = _words(batch["text"])
             ends = np.cumsum(counts)
-            at, hashes = _seed_hashes(words, ends, seeds, None if known is None else known.value)
+            parts = _seed_hashes(words, ends, seeds, common and common.value, known and known.value)
+            at, hashes, contexts = map(np.concatenate, zip(*parts))
+            order = np.argsort(at, kind="stable")
+            at, hashes, contexts = at[order], hashes[order].view(np.int64), contexts[order].view(np.int64)
             row = np.searchsorted(ends, at, side="right")
             positions = at - (ends - counts)[row]
             heads = arrays.run_starts(row, positions // _PASSAGE_WORDS)
@@ -142,10 +206,10 @@ def _passages(rows: DataFrame, id_column: str, seeds: SpacedSeeds, known: Broadc
             low = np.maximum(positions[heads] - seeds.window, 0)
             high = np.minimum(positions[heads + sizes - 1] + 2 * seeds.window, counts[row])
             passage, place = arrays.expand(high - low)
-            context = words[((ends - counts)[row] + low)[passage] + place].view(np.int64)
-            found = pa.StructArray.from_arrays([hashes.view(np.int64), positions], ["seed", "position"])
+            nearby = words[((ends - counts)[row] + low)[passage] + place].view(np.int64)
+            found = pa.StructArray.from_arrays([hashes, positions, contexts], ["seed", "position", "context"])
             keys = {name: batch[name].take(row) for name in ("id", *ROW_KEY)}
-            content = {"words": arrays.lists(context, high - low), "seeds": arrays.lists(found, sizes)}
+            content = {"words": arrays.lists(nearby, high - low), "seeds": arrays.lists(found, sizes)}
             yield pa.record_batch({**keys, "n_words": counts[row], "start": low, **content})
 
     keys = [f"CAST({id_column} AS bigint) AS id", *row_key(id_column)]
@@ -154,22 +218,43 @@ def _passages(rows: DataFrame, id_column: str, seeds: SpacedSeeds, known: Broadc
 
 
 def _seed_hashes(
-    words: np.ndarray, ends: np.ndarray, seeds: SpacedSeeds, cells: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Position and hash of the seeds that lie within one text and may be in the Bloom filter, by position."""
-    positions, hashes = [], []
+    words: np.ndarray, ends: np.ndarray, seeds: SpacedSeeds, common: np.ndarray | None, known: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Position, hash and context of the seeds that lie within one text. A plain seed is its own context."""
     for number, offsets in enumerate(seeds.offsets):
         found = arrays.pattern_hashes(words, offsets, seed=number)
-        at = np.arange(len(found)) if cells is None else bloom.probe(cells, found)
+        at = np.arange(len(found)) if known is None else probe(known, found)
         at = at[at + offsets[-1] < ends[np.searchsorted(ends, at, side="right")]]
-        positions.append(at)
-        hashes.append(found[at])
-    order = np.argsort(np.concatenate(positions), kind="stable")
-    return np.concatenate(positions)[order], np.concatenate(hashes)[order]
+        crowded = [] if common is None else probe(common, found[at])
+        rare = np.delete(at, crowded)
+        yield rare, found[rare], found[rare]
+        for first in range(0, len(crowded), _COMMON_SEEDS_AT_ONCE):
+            around = at[crowded[first : first + _COMMON_SEEDS_AT_ONCE], None] - np.arange(seeds.window - offsets[-1])
+            yield _window_hashes(words, ends, np.unique(around[around >= 0]), seeds, known)
+
+
+def _window_hashes(
+    words: np.ndarray, ends: np.ndarray, starts: np.ndarray, seeds: SpacedSeeds, known: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of the windows at these starts under the exact masks. Their context is the whole window."""
+    masks, spans = seeds.exact_masks
+    row = np.searchsorted(ends, starts, side="right")
+    terms = words.take(starts[:, None] + np.arange(seeds.window), mode="clip")
+    terms = terms * arrays.odd_constants(seeds.window, seed=len(seeds.masks))
+    fits = spans <= (ends[row] - starts)[:, None]
+    if known is None:
+        # Less than a window counts only where it is a whole item.
+        fits &= (spans == seeds.window) | (spans == np.diff(ends, prepend=0)[row, None])
+    window, mask = np.nonzero(fits)
+    hashes = arrays.scramble((terms @ masks.T)[fits])
+    contexts = np.where(spans[mask] == seeds.window, arrays.scramble(terms.sum(axis=1))[window], hashes)
+    kept = slice(None) if known is None else probe(known, hashes)
+    return starts[window[kept]], hashes[kept], contexts[kept]
 
 
 def _listed_seeds(passages: DataFrame, side: str) -> DataFrame:
-    return passages.selectExpr(f"passage AS {side}_passage", f"inline(seeds) AS (seed, {side}_position)")
+    listed = f"inline(seeds) AS (seed, {side}_position, {side}_context)"
+    return passages.selectExpr(f"passage AS {side}_passage", listed)
 
 
 def _packed(passages: DataFrame, side: str) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from hoopmart.llm import queries
+from hoopmart.llm import decontamination, queries
 from hoopmart.llm.decontamination import SpacedSeeds, benchmark_overlaps, contamination_report, drop_contaminated
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_broken_utf8
 
@@ -32,7 +32,9 @@ def brute_force(texts: list[list[str]], items: list[list[str]]) -> Counter:
     return overlaps
 
 
-def test_overlaps_equal_comparing_all_windows(spark):
+@pytest.mark.parametrize("rare_seed_uses", [16, 0])
+def test_overlaps_equal_comparing_all_windows(spark, monkeypatch, rare_seed_uses):
+    monkeypatch.setattr(decontamination, "_RARE_SEED_USES", rare_seed_uses)
     # The benchmark items and their corrupted copies are made up for the test.
     rng, items = random.Random(1), [prose(1, 13), prose(2, 40), prose(3, 400)]
     changes = [*combinations(range(13), 2), *rng.sample(list(combinations(range(13), 3)), 20)]
@@ -61,10 +63,31 @@ def test_odd_rows_short_items_and_changed_layout(spark):
     report = contamination_report(rows, items)
     assert bag(report.where("contaminated"), "doc_id", "coverage") == Counter((doc, 1.0) for doc, _ in dirty)
     assert report.count() == len(dirty + clean)
+    checks = {(1, "tolerant"): 2, (None, "verbatim"): 1, **{(item_id, "none"): 1 for item_id in (3, 4, 5)}}
+    assert bag(decontamination.item_checks(items), "item_id", "check") == checks
     kept = drop_contaminated(rows, items)
     assert (kept.columns, bag(kept, "doc_id", "text")) == (rows.columns, Counter(clean))
 
 
+def test_a_shared_stem_does_not_align_all_documents_with_all_items(spark, monkeypatch):
+    def counted(*passages):
+        alignments.append(diagonals(*passages).count())
+        return diagonals(*passages)
+
+    diagonals, alignments = decontamination._diagonals, []
+    monkeypatch.setattr(decontamination, "_diagonals", counted)
+    # The benchmark items are made up for the test.
+    stem = "which of the following statements is true about"
+    items = [*(f"{stem} {' '.join(prose(number, 9))}" for number in range(1_000)), f"{stem} owls"]
+    texts = [f"{' '.join(prose(5_000 + doc, 9))} {stem} {' '.join(prose(9_000 + doc, 9))}" for doc in range(2_000)]
+    # Only the stem of the first copy has seven words in a row unchanged.
+    texts += [" ".join([stem, "x", "y", *prose(7, 9)[2:5]]), f"so {stem} owls then"]
+    found = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert bag(found, "doc_id", "item_id").keys() == {(2_000, 7), (2_001, 1_000)}
+    # Of two million pairs, about ninety also share the word after the stem by chance.
+    assert alignments[0] < 100
+
+
 def test_a_crowded_filter_and_broken_utf8_change_nothing(spark, monkeypatch):
     monkeypatch.setattr("hoopmart.llm.bloom.MAX_CELLS", 1)
     rows = with_broken_utf8(documents(spark, [(doc, " ".join(prose(doc, 300))) for doc in range(4)]))
