@@ -3,6 +3,9 @@
 A state of the intersection is the set of trie nodes that the letters so far can reach, each with its fewest edits.
 States are built when a text first needs them and kept in a transition table, so that all words of a batch advance
 through the table together, at one look-up per letter.
+
+A masking sign stands for any letter at no edit. Nobody writes an innocent word that way, so it is caught even in short
+terms and stems, and is never taken for a harmless look-alike. A path's cost is twice its edits, plus one if masked.
 """
 
 from __future__ import annotations
@@ -12,7 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ANY_LETTER, _OTHER_LETTER = -1, 0
+# Signs that stand in for a letter inside a word, as in "st*pid".
+MASKS = "*@$"
+
+_ANY_LETTER, _OTHER_LETTER, _MASK = -1, 0, 1
+_MASKED, _EDIT = 1, 2
 _DEAD, _START = 0, 1
 
 
@@ -44,9 +51,10 @@ class LexiconAutomaton:
 
     def __init__(self, terms: Sequence[Term]):
         self.terms = tuple(terms)
-        letters = sorted({letter for term in terms for letter in term.text})
-        self._symbols = np.zeros(max(map(ord, letters), default=0) + 2, np.int32)
-        self._symbols[[ord(letter) for letter in letters]] = range(1, len(letters) + 1)
+        letters = "".join(sorted({letter for term in terms for letter in term.text} - set(MASKS)))
+        self._symbols = np.full(ord(max(letters + MASKS)) + 2, _OTHER_LETTER, np.int32)
+        self._symbols[code_points(MASKS)] = _MASK
+        self._symbols[code_points(letters)] = range(_MASK + 1, _MASK + 1 + len(letters))
         # After this many letters only stems are left, whose state no longer changes.
         self._depth = max((len(term.text) + term.max_edits + 1 for term in terms), default=0)
 
@@ -57,7 +65,7 @@ class LexiconAutomaton:
 
         self._states: dict[frozenset, int] = {}
         self._active: list[frozenset] = []
-        self._table = np.full((2, len(letters) + 1), -1, np.int32)
+        self._table = np.full((2, _MASK + 1 + len(letters)), -1, np.int32)
         self._accepted = np.zeros(2, [("term", np.int32), ("edits", np.int32), ("weight", np.float64)])
         self._state_of([])
         self._state_of([(0, 0)])
@@ -71,6 +79,8 @@ class LexiconAutomaton:
             at = starts[alive] + depth
             states[alive] = reached = self._advance(states[alive], symbols[at])
             alive = alive[(reached != _DEAD) & (at + 1 < ends[alive])]
+            if not len(alive):
+                break
         return self._accepted[states]
 
     def match_words(self, words: Sequence[str]) -> np.ndarray:
@@ -89,20 +99,21 @@ class LexiconAutomaton:
     def _moves(self, state: int, symbol: int) -> list[tuple[int, int]]:
         """Read a letter as an inserted one, or as a match or substitute for each edge of the trie."""
         moves = []
-        for node, edits in self._active[state]:
-            moves.append((node, edits + 1))
+        for node, cost in self._active[state]:
+            moves.append((node, cost + _EDIT))
+            substituted = cost | _MASKED if symbol == _MASK else cost + _EDIT
             for edge, child in self._children[node].items():
-                moves.append((child, edits + (edge not in (symbol, _ANY_LETTER))))
+                moves.append((child, cost if edge in (symbol, _ANY_LETTER) else substituted))
         return moves
 
     def _state_of(self, moves: list[tuple[int, int]]) -> int:
         """The state for these nodes and those reached from them by leaving letters out, within each branch's limit."""
         fewest: dict[int, int] = {}
         while moves:
-            node, edits = moves.pop()
-            if edits < fewest.get(node, self._edit_limits[node] + 1):
-                fewest[node] = edits
-                moves += [(child, edits + 1) for child in self._children[node].values()]
+            node, cost = moves.pop()
+            if cost < fewest.get(node, (self._edit_limits[node] + 1) * _EDIT):
+                fewest[node] = cost
+                moves += [(child, cost + _EDIT) for child in self._children[node].values()]
         active = frozenset(fewest.items())
         if active not in self._states:
             if len(self._active) == len(self._table):
@@ -114,13 +125,13 @@ class LexiconAutomaton:
         return self._states[active]
 
     def _best_term(self, active: frozenset) -> tuple[int, int, float]:
+        ends = [(number, self.terms[number], cost) for node, cost in active for number in self._ends[node]]
         matches = [
-            (number, edits, self.terms[number].weight * self.terms[number].per_edit ** edits)
-            for node, edits in active
-            for number in self._ends[node]
-            if edits <= self.terms[number].max_edits
+            (number, sum(divmod(cost, _EDIT)), term.weight * term.per_edit ** (cost // _EDIT))
+            for number, term, cost in ends
+            if term.weight and cost // _EDIT <= term.max_edits
         ]
-        if not matches or any(not self.terms[number].weight for number, _, _ in matches):
+        if not matches or any(not term.weight and not cost for _, term, cost in ends):
             return -1, 0, 0.0
         return max(sorted(matches), key=lambda match: match[2])
 

@@ -17,21 +17,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.llm import arrays
-from hoopmart.llm.lexicon import LexiconAutomaton, Term, code_points
+from hoopmart.llm.lexicon import MASKS, LexiconAutomaton, Term, code_points
 
 DEFAULT_THRESHOLD = 0.3
 # For the intercept and the three features. Untrained, one plain use of a term of weight 1 makes a text toxic.
 DEFAULT_COEFFICIENTS = (-4.0, 4.0, 4.0, 0.0)
 
 _EVIDENCE = "score double, n_hits bigint, n_misspelled bigint, n_quoted bigint, features array<double>"
-# Signs that stand in for a letter inside a word, as in "st*pid".
-_MASKS = code_points("*@$")
+_MASKS = code_points(MASKS)
+_WORD = re.compile(rf"\w+(?:[{MASKS}]\w+)*")
 _CONTEXT_CHARS = 120
 _QUOTE_OPENS = re.compile(r"""(?:(?<![^\s(\[:,])["'](?!\s)|[“„«‘])(?:[^"'”“»’]|(?<=\w)['’](?=\w))*\Z""")
 _QUOTE_CLOSES = re.compile(r"""[^"“„«]*?["'”“»’](?!\w)""")
-# Words just before a hit that report it, and words that aim it at somebody.
-_REPORTING = frozenset("said says wrote writes quoted quotes called calls word words term terms slur insult".split())
-_ADDRESSING = frozenset("you your yours yourself u ur".split())
+# Words just before a hit that report it, and words that aim it at somebody, in English, German, Spanish and French.
+_REPORTING = frozenset(
+    """said says wrote writes quoted quotes called calls word words term terms slur insult
+    sagte sagt schrieb schreibt nannte wort begriff schimpfwort
+    dijo dice escribió escribe llamó palabra término insulto
+    dit disait écrit appelé mot terme insulte""".split()
+)
+_ADDRESSING = frozenset("you your yours yourself u ur du dich dein deine tú eres usted tu toi vous".split())
 
 
 @dataclass(frozen=True)
@@ -49,8 +54,8 @@ class ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows with a ``score`` from 0 to 1 for their ``text``, and its ``n_hits``, ``n_misspelled`` and ``n_quoted``.
 
-    Only the text counts, all of it. A null or empty text gets the score of any text without hits. Repeated rows are
-    scored alike, columns with the new names are replaced, and no rows give no rows.
+    Only the text counts, all of it however long. A null or empty text gets the score of any text without hits. Repeated
+    rows are scored alike, columns with the new names are replaced, and no rows give no rows.
     """
     found = evidence(documents.sparkSession, model)
     return documents.withColumns({name: found[name] for name in ("score", "n_hits", "n_misspelled", "n_quoted")})
@@ -131,7 +136,7 @@ def _context(text: str, start: int, end: int) -> str:
     after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
     if (line_start and before.startswith(">")) or (_QUOTE_CLOSES.match(after) and _QUOTE_OPENS.search(before)):
         return "quoted"
-    nearby = re.findall(r"\w+", before[-40:])[-4:]
+    nearby = _WORD.findall(before)[-4:]
     if not _ADDRESSING.isdisjoint(nearby):
         return "addressed"
     return "plain" if _REPORTING.isdisjoint(nearby) else "reported"

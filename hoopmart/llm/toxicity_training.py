@@ -20,7 +20,6 @@ _WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{N}]+')}, 0)"
 # The terms that a word is evidence for: itself, and its stems of four to seven letters, marked by a star.
 _STEMS = ", ".join(f"left(word, {letters}) || '*'" for letters in range(4, 8))
 _FORMS = f"slice(array(word, {_STEMS}), 1, greatest(length(word) - 3, 1))"
-_MAX_TERM_LETTERS = 40
 # A term's weight is the lower end of the Wilson interval, this many deviations wide, of its share of toxic documents.
 _DEVIATIONS = 2.5
 
@@ -30,21 +29,20 @@ def train_toxicity(
     labels: DataFrame,
     given_terms: Sequence[Term] = (),
     max_examples: int = 20_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Fit a model to the texts of ``documents`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id, and learns at most
-    ``max_terms`` terms and as many harmless look-alikes, besides the ``given_terms``. Rows with a null id, label or
-    text teach nothing. Of repeated labels the highest counts, and of several texts under one id the greatest. Without
-    examples the model has the given terms and the default coefficients.
+    It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id. Only their words bound
+    the terms and harmless look-alikes that it learns besides the ``given_terms``. A text of any length counts whole.
+    Rows with a null id, label or text teach nothing. Of repeated labels the highest counts, and of several texts under
+    one id the greatest. Without examples the model has the given terms and the default coefficients.
     """
     with Workspace(documents.sparkSession) as work:
         sample = _examples(documents, labels, max_examples)
         examples, toxic = work.stage_measured(sample, number="count_if(toxic = 1)", share="coalesce(avg(toxic), 0)")
         words = work.stage(examples.selectExpr("doc_id", "toxic", f"{_WORDS} AS words"))
-        learned = _learn_terms(words, toxic["number"], toxic["share"], max_terms)
-        model = ToxicityModel(_with_look_alikes([*given_terms, *learned], words, max_terms))
+        learned = _learn_terms(words, toxic["number"], toxic["share"])
+        model = ToxicityModel(_with_look_alikes([*given_terms, *learned], words))
         features = evidence(documents.sparkSession, model)["features"]
         rows = examples.select("doc_id", "toxic", features.alias("features")).toArrow().sort_by("doc_id")
     matrix = np.array(rows["features"].to_pylist()).reshape(-1, len(DEFAULT_COEFFICIENTS))
@@ -59,7 +57,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return aggregate(texts, ["doc_id", "toxic"], "max(text) AS text")
 
 
-def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float, limit: int) -> list[Term]:
+def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float) -> list[Term]:
     """The words and stems that mostly toxic examples use.
 
     All rare words of a much copied toxic text would look toxic. So a term gets credit for no more toxic documents than
@@ -76,18 +74,18 @@ def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float, limi
         "double(least(count(DISTINCT doc_id), count(DISTINCT previous))) AS toxic",
         "count(DISTINCT word) AS forms",
     ).where("forms > 1 OR NOT endswith(term, '*')")
-    toxic = toxic.where(f"toxic >= {max(3, toxic_examples.bit_length() - 6)} AND length(term) <= {_MAX_TERM_LETTERS}")
+    toxic = toxic.where(f"toxic >= {max(3, toxic_examples.bit_length() - 6)}")
     counts = toxic.join(clean, "term", "left").selectExpr("term", "toxic", "toxic + coalesce(count, 0) AS total")
 
     z, square = literal(_DEVIATIONS), literal(_DEVIATIONS**2)
     margin = f"{z} * sqrt(toxic * (total - toxic) / total + {square} / 4)"
     telling = counts.where(f"toxic / total >= {literal((1 + toxic_share) / 2)}")
     weighted = telling.selectExpr("term", f"(toxic + {square} / 2 - {margin}) / (total + {square}) AS weight")
-    rows = weighted.orderBy(F.desc("weight"), "term").limit(limit).collect()
+    rows = weighted.orderBy(F.desc("weight"), "term").collect()
     return [Term(row.term.removesuffix("*"), row.weight, is_stem=row.term.endswith("*")) for row in rows]
 
 
-def _with_look_alikes(terms: list[Term], words: DataFrame, limit: int) -> tuple[Term, ...]:
+def _with_look_alikes(terms: list[Term], words: DataFrame) -> tuple[Term, ...]:
     """Add the words that the terms would match although mostly clean documents use them, as harmless.
 
     The more innocent neighbours a term has, the likelier an unseen one is innocent too, so its misspellings count less.
@@ -97,10 +95,10 @@ def _with_look_alikes(terms: list[Term], words: DataFrame, limit: int) -> tuple[
         return pa.array(np.ascontiguousarray(LexiconAutomaton(terms).match_words(candidates.to_pylist())["term"]))
 
     uses = words.selectExpr("toxic", "explode(array_distinct(words)) AS word")
-    innocent = aggregate(uses, ["word"], "avg(toxic) AS share", "count(*) AS total").where("share < 0.5")
+    innocent = aggregate(uses, ["word"], "avg(toxic) AS share").where("share < 0.5")
     matched = innocent.withColumn("term", F.arrow_udf(nearest_term, "int").asNondeterministic()("word"))
-    found = matched.where("term >= 0").orderBy(F.desc("total"), "word").limit(limit).collect()
-    found = [row for row in found if row.word != terms[row.term].text]
+    found = matched.where("term >= 0").collect()
+    found = [row for row in sorted(found) if row.word != terms[row.term].text]
     neighbours = np.bincount(np.array([row.term for row in found], int), minlength=len(terms)).tolist()
     adjusted = (replace(term, per_edit=term.per_edit / (1 + count)) for term, count in zip(terms, neighbours))
     return (*adjusted, *(Term(row.word, 0.0) for row in found))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -28,13 +31,13 @@ def edit_distance(one: str, other: str) -> int:
     for letter in one:
         above, row = row, [row[0] + 1]
         for at, against in enumerate(other):
-            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (letter != against)))
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (against not in (letter, "*"))))
     return row[-1]
 
 
 def weight_of(term: Term, word: str) -> float:
     if term.is_stem:
-        return term.weight * word.startswith(term.text)
+        return term.weight * (edit_distance(term.text, word[: len(term.text)]) == 0)
     edits = edit_distance(term.text, word)
     return term.weight * term.per_edit**edits * (edits <= term.max_edits)
 
@@ -42,7 +45,7 @@ def weight_of(term: Term, word: str) -> float:
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.builds(Term, st.text("aé", min_size=1, max_size=11), st.floats(0.1, 1), st.booleans()), max_size=6),
-    st.lists(st.text("aaéé😀", min_size=1, max_size=16), max_size=30),
+    st.lists(st.text("aaéé😀*", min_size=1, max_size=16), max_size=30),
 )
 def test_the_automaton_equals_edit_distances_to_all_terms(terms, words):
     words += [term.text[1:] + "a" for term in terms]
@@ -69,6 +72,22 @@ def test_misspellings_count_and_quotations_do_not(spark):
     assert (kept.columns, kept.count()) == (rows.columns, len(clean + ODD_TEXTS))
 
 
+def test_scores_equal_adding_up_every_window(spark):
+    rng, model = random.Random(3), ToxicityModel(MODEL.terms, (-4.0, 1.0, 2.0, -0.5), window_words=7)
+    vocabulary = [*["plain"] * 12, "you", "sagte", "nitwit", "nitwt", "n*twit", "doltish", "blokheadded", "outwit"]
+    texts, expected = [rng.choices(vocabulary, k=size) for size in range(60)], []
+    for words in texts:
+        weights = [max(weight_of(term, word) for term in model.terms) for word in words]
+        for at in range(len(words)):
+            nearby = words[max(at - 4, 0) : at]
+            weights[at] *= model.addressed if "you" in nearby else model.reported if "sagte" in nearby else 1
+        total, peak = sum(weights), max((sum(weights[at : at + 7]) for at in range(len(words))), default=0)
+        odds = -4 + math.log1p(total) + 2 * math.log1p(peak) - min(total, 1) * math.log1p(len(words) / 7) / 2
+        expected.append(1 / (1 + math.exp(-odds)))
+    scored = score_toxicity(documents(spark, enumerate(map(" ".join, texts))), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
 def test_broken_utf8_hides_no_insult(spark):
     assert drop_toxic(with_broken_utf8(documents(spark, [(1, "nitwit"), (2, "fine")])), MODEL).count() == 1
 
@@ -112,6 +131,18 @@ def test_query_is_accurate_on_held_out_labels(spark, data_root):
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
+def test_masked_insults_are_caught_in_every_language(spark, data_root):
+    texts, known = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    model = train_toxicity(texts, known.where(f"NOT {queries.IS_HELD_OUT}"))
+    automaton, masked = LexiconAutomaton(model.terms), []
+    for row in texts.join(known.where(f"toxic = 1 AND {queries.IS_HELD_OUT}"), "doc_id").collect():
+        words = re.findall(r"\w+", row.text.lower())
+        hits = zip(words, automaton.match_words(words)["weight"], strict=True)
+        masked.append((0, " ".join(f"{word[:2]}*{word[3:]}" if hit else word for word, hit in hits), row.lang))
+    caught = bag(score_toxicity(documents(spark, masked), model).where("score >= 0.3"), "source")
+    assert all(caught[lang,] >= 0.8 * toxic for lang, toxic in Counter(row[2] for row in masked).items()), caught
+
+
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     read_table(spark, data_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
