@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.text import let, literal, one_of
 from hoopmart.llm.corpus import Workspace
-from hoopmart.operators.frames import aggregate, evaluate_once
+from hoopmart.operators.frames import aggregate, evaluate_once, union_all
 from hoopmart.operators.ordered import number_rows
 
 
@@ -59,22 +59,32 @@ def format_conversations(
 
     ``loss_spans`` has the ``start`` (from 0) and ``length`` in code points of each text of a trained role, and covers
     no marker. A conversation of more than ``max_turns`` is written as consecutive parts from 0, so that no task has to
-    hold all of it; any other is the single part 0.
+    hold all of it; any other is the single part 0. Put end to end, the parts are exactly the unsplit text. A part that
+    begins within a block has that block's role as ``open_role``.
 
-    Turns are ordered by ``turn`` with nulls last, and ties by role and text. A null role or text is empty. Repeated
-    rows are separate turns, and rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no
-    rows give no rows.
+    Turns are ordered by ``turn`` with nulls last, and ties by role and text. A null role or text is empty, and a very
+    long text stays whole. Repeated rows are separate turns, and rows with a null ``conv_id`` form one conversation.
+    Other columns are ignored, and no rows give no rows.
     """
     entry = "struct(turn IS NULL AS is_last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS entry"
     parts = _in_parts(turns.selectExpr("conv_id", entry), max_turns)
     escaped = f"struct(t.role, {template.escape('t.role')} AS header, {template.escape('t.text')} AS text)"
-    rows = aggregate(parts, ["conv_id", "part"], "sort_array(collect_list(entry)) AS entries")
+    rows = aggregate(
+        parts,
+        ["conv_id", "part"],
+        "sort_array(collect_list(entry)) AS entries",
+        "max(role_before) AS role_before",
+        "max(role_after) AS role_after",
+    ).where("size(entries) > 0")
+    rows = rows.selectExpr("*", "IF(role_before = entries[0].role, role_before, NULL) AS open_role")
     rows = evaluate_once(rows, "turns", f"transform(entries, t -> {escaped})")
     rows = evaluate_once(rows, "blocks", _merged_by_role())
     start, body, between, end = map(literal, template.controls[:4])
-    block = f"concat({start}, b.header, {body}, array_join(b.texts, {between}), {end})"
-    formatted = f"array_join(transform(blocks, b -> {block}), '')"
-    return rows.selectExpr("conv_id", "part", f"{formatted} AS formatted", f"{_loss_spans(template)} AS loss_spans")
+    opening = f"IF(n = 0 AND open_role IS NOT NULL, {between}, concat({start}, b.header, {body}))"
+    closing = f"IF(n = size(blocks) - 1 AND role_after <=> b.role, '', {end})"
+    block = f"concat({opening}, array_join(b.texts, {between}), {closing})"
+    formatted = f"array_join(transform(blocks, (b, n) -> {block}), '') AS formatted"
+    return rows.selectExpr("conv_id", "part", formatted, f"{_loss_spans(template)} AS loss_spans", "open_role")
 
 
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -83,7 +93,9 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     ``turns`` has the ``role`` and ``text`` of each original turn, and ``loss_text`` all text under the mask, unescaped.
     """
     start, body, between, end = (literal(re.escape(marker)) for marker in template.controls[:4])
-    blocks = f"filter(split(formatted, concat({start}, '|', {end})), block -> block <> '')"
+    header = f"concat({template.escape('open_role')}, {literal(template.body)})"
+    whole = f"IF(open_role IS NULL, formatted, concat({header}, substring(formatted, {len(template.between) + 1})))"
+    blocks = f"filter(split({whole}, concat({start}, '|', {end})), block -> block <> '')"
     turn = f"struct({template.unescape('halves[0]')} AS role, {template.unescape('piece')} AS text)"
     block_turns = let("halves", f"split(block, {body})", f"transform(split(halves[1], {between}), piece -> {turn})")
     masked = template.unescape("substring(formatted, span.start + 1, span.length)")
@@ -96,15 +108,27 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
 
 def _in_parts(entries: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations have to be numbered for that."""
+    """Add each turn's ``part``, and rows without an entry that tell a part the ``role_before`` or ``role_after`` it.
+
+    Only the turns of long conversations have to be numbered for that.
+    """
+    unsplit = ("*", "0L AS part", "string(NULL) AS role_before", "string(NULL) AS role_after")
     sizes = aggregate(entries, ["conv_id AS long_id"], "count(*) AS size").where(f"size > {max_turns}")
     long_ones, found = Workspace(entries.sparkSession).stage_measured(sizes, conversations="count(*)")
     if not found["conversations"]:
-        return entries.selectExpr("*", "0L AS part")
+        return entries.selectExpr(*unsplit)
     same = F.expr("conv_id <=> long_id")
     numbered = number_rows(entries.join(long_ones, same, "left_semi"), "number", ["entry"], ["conv_id"])
-    short = entries.join(long_ones, same, "left_anti").selectExpr("*", "0L AS part")
-    return short.unionByName(numbered.selectExpr("conv_id", "entry", f"(number - 1) DIV {max_turns} AS part"))
+    part, place = f"(number - 1) DIV {max_turns}", f"(number - 1) % {max_turns}"
+    firsts, lasts = numbered.where(f"{place} = 0"), numbered.where(f"{place} = {max_turns - 1}")
+    return union_all(
+        [
+            entries.join(long_ones, same, "left_anti").selectExpr(*unsplit),
+            numbered.selectExpr("conv_id", "entry", f"{part} AS part"),
+            firsts.selectExpr("conv_id", f"{part} - 1 AS part", "entry.role AS role_after"),
+            lasts.selectExpr("conv_id", f"{part} + 1 AS part", "entry.role AS role_before"),
+        ]
+    )
 
 
 def _merged_by_role() -> str:
@@ -118,9 +142,10 @@ def _merged_by_role() -> str:
 def _loss_spans(template: ChatTemplate) -> str:
     """Fold the lengths of all texts and of the markers before them into offsets."""
     opening = f"{len(template.end + template.start + template.body)} + length(b.header)"
+    opening = f"IF(n = 0 AND open_role IS NOT NULL, {len(template.end + template.between)}, {opening})"
     gap, is_trained = f"IF(i = 0, {opening}, {len(template.between)})", one_of("b.role", template.trained_roles)
     step = f"struct({gap} AS gap, length(text) AS length, {is_trained} AS is_trained)"
-    steps = f"flatten(transform(blocks, b -> transform(b.texts, (text, i) -> {step})))"
+    steps = f"flatten(transform(blocks, (b, n) -> transform(b.texts, (text, i) -> {step})))"
     begin = f"struct({-len(template.end)} AS at, CAST(array() AS array<struct<start: int, length: int>>) AS spans)"
     span = "struct(done.at + s.gap AS start, s.length AS length)"
     spans = f"IF(s.is_trained, array_append(done.spans, {span}), done.spans)"

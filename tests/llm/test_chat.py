@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -49,6 +50,20 @@ def test_any_turns_come_back_exactly(spark, small_windows, max_turns):
         assert "".join(part.loss_text for part in read) == "".join(entry[3] for entry in own if entry[2] == "assistant")
 
 
+def test_the_parts_of_long_conversations_add_up_to_what_a_plain_formatter_writes(spark):
+    rng, roles = random.Random(2), ["user", *["assistant"] * 3]
+    rows = [(size, turn, rng.choice(roles), f"é{turn}") for size in (999, 1_000, 1_001, 5_000) for turn in range(size)]
+    parts = format_conversations(conversations(spark, rows)).orderBy("part").collect()
+    assert {part.open_role for part in parts if part.part} >= {None, "assistant"}
+    for conversation, own in groupby(rows, key=lambda row: row[0]):
+        own, written = list(own), [part for part in parts if part.conv_id == conversation]
+        blocks = ((role, "<|im_next|>".join(row[3] for row in run)) for role, run in groupby(own, lambda row: row[2]))
+        expected = "".join(f"<|im_start|>{role}<|im_sep|>{texts}<|im_end|>" for role, texts in blocks)
+        assert "".join(part.formatted for part in written) == expected
+        masked = [part.formatted[start : start + length] for part in written for start, length in part.loss_spans]
+        assert masked == [text for _, _, role, text in own if role == "assistant"]
+
+
 def test_no_turns(spark):
     assert chat_digests(conversations(spark, [])).count() == 0
 
