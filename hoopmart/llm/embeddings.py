@@ -5,7 +5,8 @@ summed slab by slab. What the remaining coordinates can add is at most the produ
 out as soon as they cannot reach the threshold with any other in the tile, and most tiles stop after the first slab.
 
 Each label's vectors are sorted along the first axis and cut into blocks, and a task compares two blocks, unless they
-lie too far apart on that axis. It reports link counts and a spanning forest, never the pairs.
+lie too far apart on that axis. It fits the other axes to those very blocks, so vectors of any length are treated alike
+and no model passes through the driver. It reports link counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from hoopmart.llm.corpus import Workspace, keep
 from hoopmart.operators.frames import aggregate, join_per_key
 from hoopmart.operators.ordered import number_rows
 
-# Axes are fitted up to this many dimensions, which bounds the matrix that is collected and broadcast by 32 MB.
-_MAX_FITTED_DIMENSIONS = 2_048
 _MAX_BLOCK_VALUES = 1 << 22
 _TILE_ROWS = 256
-_SLABS = 4
+# So many slabs of at most so many axes lead; what a vector has beyond them is one last slab.
+_LEADING_SLABS, _SLAB_AXES = 3, 128
 # More than rounding can change a cosine. Bounds keep this distance, and closer calls are made on the original vectors.
 _SLACK = 1e-9
 _GROUP = ["label", "dimensions"]
@@ -80,8 +80,11 @@ class Rotated:
     suffix_norms: np.ndarray
 
     @classmethod
-    def of(cls, vectors: np.ndarray, axes: np.ndarray) -> Rotated:
-        slabs = np.array_split(_along(axes, vectors), min(_SLABS, vectors.shape[1]), axis=1)
+    def of(cls, vectors: np.ndarray) -> Rotated:
+        units, per_slab = _units(vectors), math.ceil(vectors.shape[1] / (_LEADING_SLABS + 1))
+        axes = _principal_axes(units, min(_LEADING_SLABS * min(per_slab, _SLAB_AXES), *units.shape))
+        leading = units @ axes
+        slabs = [*np.array_split(leading, min(_LEADING_SLABS, axes.shape[1]), axis=1), units - leading @ axes.T]
         squares = np.array([*((slab**2).sum(axis=1) for slab in slabs[1:]), np.zeros(len(vectors))])
         return cls(vectors, list(map(np.ascontiguousarray, slabs)), np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1]))
 
@@ -109,50 +112,60 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _along(axes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The unit vectors, rotated if the axes fit their length. Any rotation leaves their cosines as they are."""
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return units @ axes if len(axes) == units.shape[1] else units
+def _units(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def _principal_axes(nodes: DataFrame) -> np.ndarray:
-    """The eigenvectors of the second moments of all unit vectors with the commonest length, strongest first."""
-    dimensions = nodes.selectExpr("mode(dimensions, true)").first()[0] or 0
-    if not 0 < dimensions <= _MAX_FITTED_DIMENSIONS:
-        return np.empty((0, 0))
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the rows that have it and their unit vectors."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _units(_matrix(vectors.take(rows)))
 
-    def second_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((dimensions, dimensions))
-        for batch in filter(len, batches):
-            units = _along(np.empty((0, 0)), _matrix(batch["vector"]))
-            total += units.T @ units
-        cells = np.flatnonzero(np.tril(total))
-        yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
 
-    vectors = nodes.where(f"dimensions = {dimensions}").select("vector")
-    per_task = vectors.mapInArrow(second_moments, "cell bigint, moment double")
-    cells = aggregate(per_task, ["cell"], "sum(moment) AS moment").toArrow()
-    moments = np.zeros((dimensions, dimensions))
-    moments.flat[cells["cell"].to_numpy()] = cells["moment"].to_numpy()
-    return np.linalg.eigh(moments).eigenvectors[:, ::-1].copy()
+def _principal_axes(points: np.ndarray, count: int) -> np.ndarray:
+    """Orthonormal axes that carry most of the points' length, strongest first, by subspace iteration."""
+    axes = np.random.default_rng(0).normal(size=(points.shape[1], count))
+    for _ in range(3):
+        axes = np.linalg.qr(points.T @ (points @ axes)).Q
+    along = points @ axes
+    return axes @ np.linalg.eigh(along.T @ along).eigenvectors[:, ::-1]
+
+
+def _first_axes(nodes: DataFrame) -> DataFrame:
+    """For each length, the ``axis`` along which its vectors spread most: the weighted sum of those of all batches."""
+
+    def batch_axes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, units in _by_length(batch["vector"]):
+                (axis,) = _principal_axes(units - units.mean(axis=0), 1).T
+                weighted = axis * np.sign(axis[np.abs(axis).argmax()]) * len(units)
+                yield pa.record_batch({"axis": [weighted]})
+
+    axes = nodes.select("vector").mapInArrow(batch_axes, "axis array<double>")
+    cells = axes.selectExpr("size(axis) AS dimensions", "posexplode(axis) AS (position, value)")
+    sums = aggregate(cells, ["dimensions", "position"], "sum(value) AS value")
+    return aggregate(sums, ["dimensions"], "sort_array(collect_list(struct(position, value))).value AS axis")
 
 
 def _compare(nodes: DataFrame, threshold: float, block_rows: int | None, work: Workspace) -> DataFrame:
     """For each pair of blocks, the ``links`` of each linked ``node`` in it and the ``root`` of its tree there."""
-    axes = nodes.sparkSession.sparkContext.broadcast(_principal_axes(nodes))
 
-    def first_coordinates(vectors: pa.Array) -> pa.Array:
-        lengths, leads = vectors.value_lengths().to_numpy(), np.empty(len(vectors))
-        for length in np.unique(lengths):
-            leads[lengths == length] = _along(axes.value[:, :1], _matrix(vectors.filter(lengths == length)))[:, 0]
+    def first_coordinates(vectors: pa.Array, axes: pa.Array) -> pa.Array:
+        leads = np.empty(len(vectors))
+        for rows, units in _by_length(vectors):
+            leads[rows] = units @ _units(_matrix(axes.take(rows[:1])))[0]
         return pa.array(leads)
 
     def compare_blocks(table: pa.Table) -> pa.Table:
-        return _compare_blocks(table.sort_by([("block", "ascending"), ("lead", "ascending")]), axes.value, threshold)
+        return _compare_blocks(table.sort_by([("block", "ascending"), ("lead", "ascending")]), threshold)
 
     default_rows = f"greatest(least(bigint(32 * sqrt(count(*))), {_MAX_BLOCK_VALUES} DIV dimensions), 1)"
     sizes = work.stage(aggregate(nodes, _GROUP, f"{block_rows or default_rows} AS block_rows"))
-    leads = work.stage(nodes.select(*_GROUP, "node", F.arrow_udf(first_coordinates, "double")("vector").alias("lead")))
+    lead = F.arrow_udf(first_coordinates, "double")("vector", "axis").alias("lead")
+    leads = work.stage(nodes.join(work.stage(_first_axes(nodes)), "dimensions").select(*_GROUP, "node", lead))
     ranked = number_rows(leads, "rank", ["lead", "node"], _GROUP).join(sizes, _GROUP)
     members = work.stage(ranked.selectExpr(*_GROUP, "node", "lead", "(rank - 1) DIV block_rows AS block"))
 
@@ -167,9 +180,9 @@ def _compare(nodes: DataFrame, threshold: float, block_rows: int | None, work: W
     return dealt.groupBy(*_GROUP, "lower", "upper").applyInArrow(compare_blocks, schema)
 
 
-def _compare_blocks(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+def _compare_blocks(table: pa.Table, threshold: float) -> pa.Table:
     """Compare one block with itself or two with each other, tile by tile. The rows are sorted by block."""
-    rotated = Rotated.of(_matrix(table["vector"]), axes)
+    rotated = Rotated.of(_matrix(table["vector"]))
     nodes, copies, blocks = (table[name].to_numpy() for name in ("node", "copies", "block"))
     lower, upper = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks == blocks[-1])
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hoopmart.llm import queries
-from hoopmart.llm.embeddings import embedding_duplicates
+from hoopmart.llm.embeddings import Rotated, embedding_duplicates
 from tests.llm.corpora import assert_matches_sql, bag, smallest_reachable, table
 
 
@@ -32,6 +33,20 @@ def test_links_equal_those_of_all_pairs(spark, block_rows):
     )
 
 
+@pytest.mark.parametrize("dimensions", [64, 4_096])
+def test_a_tile_stops_after_its_first_slab_unless_it_holds_a_link(dimensions):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(512, dimensions)) / dimensions
+    # Nearly all of the length lies in the last coordinates, so that only rotated vectors can stop early.
+    vectors[:, -16:] += rng.normal(size=(512, 16))
+    vectors[511] = 2 * vectors[3]
+    rotated, rows = Rotated.of(vectors), np.arange(256)
+    for columns, links, skipped in ((np.arange(256, 511), [], 3), (np.arange(256, 512), [[3, 511]], 0)):
+        slabs = iter(rotated.slabs)
+        assert np.column_stack(replace(rotated, slabs=slabs).links(rows, columns, 0.98)).tolist() == links
+        assert len(list(slabs)) == skipped
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [
