@@ -4,6 +4,9 @@ Texts are cut into overlapping blocks of words, and a block matches a template i
 template's distinct words. With all words ordered from rare to common in the corpus, such a block must contain one of
 the template's first few words: its prefix. Only these rare words are joined, and filters on length and position rule
 out most candidates before their overlap is counted. None of the filters loses a match.
+
+A short template's words can meet in a block by chance. So a match gives its label only if some stretch of the block
+also reads like the template, word for word, to the same share.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.functions.text import literal, literal_array, one_of
+from hoopmart.functions.text import let, literal, literal_array, one_of
 from hoopmart.llm.corpus import keep
 from hoopmart.llm.license_templates import DEFAULT_TEMPLATES, Template
 from hoopmart.operators.frames import aggregate, evaluate_once
@@ -35,22 +38,22 @@ def scan_licenses(
 
     Returns ``doc_id`` and ``n_words``; of the phrases, the number of places ``n_base``, the ``first_word`` and
     ``last_word`` at which one starts (from 0, else null) and their ``base_labels``; of all matches the ``labels`` (both
-    sorted and joined by commas) and the best containment as ``score``, which is 0 without a match.
+    sorted and joined by commas) and the best ``similarity`` as ``score``, which is 0 without a match.
 
     Blocks are twice as long as the longest template and overlap by half, so a notice lies whole in one of them wherever
-    its lines break. A null text is empty. Ids play no part, so they may be null or repeated. Other columns are ignored,
-    and no rows give no rows.
+    its lines break. A null text is empty, and a very long one is scanned whole. Ids play no part, so they may be null
+    or repeated. Other columns are ignored, and no rows give no rows.
     """
     texts, matches = _join(documents, templates, percent)
     found = aggregate(
-        matches,
+        matches.where(f"100 * (size(wording) - edits) >= {percent} * size(wording)"),
         ["row_number"],
         "sum(size(places)) AS n_base",
         "min(array_min(places)) AS first_word",
         "max(array_max(places)) AS last_word",
         "array_join(sort_array(collect_set(label) FILTER (WHERE is_phrase)), ',') AS base_labels",
         "array_join(sort_array(collect_set(label)), ',') AS labels",
-        "max(containment) AS score",
+        "max(similarity) AS score",
     )
     rows = texts.select("row_number", "doc_id", "n_words").join(found, "row_number", "left").drop("row_number")
     return rows.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
@@ -59,10 +62,14 @@ def scan_licenses(
 def matching_blocks(
     documents: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES, percent: int = 90
 ) -> DataFrame:
-    """The evidence behind ``scan_licenses``: ``doc_id``, the block's ``start`` word and its ``words``, the ``template``
-    by number, its ``label``, the ``containment``, and for a phrase the ``places`` in the block's first half."""
+    """Every block that contains enough of a template: the evidence behind ``scan_licenses``.
+
+    Returns ``doc_id``, the block's ``start`` word and its ``words``, the ``template`` by number, its ``label``, the
+    ``containment``, and for a phrase the ``places`` in the block's first half. ``similarity`` is one less the share of
+    the template's words that must be changed, added or left out to give a stretch of the block.
+    """
     matches = _join(documents, templates, percent)[1]
-    return matches.select("doc_id", "start", "words", "template", "label", "containment", "places")
+    return matches.select("doc_id", "start", "words", "template", "label", "containment", "similarity", "places")
 
 
 def template_words(template: Template) -> list[str]:
@@ -109,7 +116,21 @@ def _join(documents: DataFrame, templates: Sequence[Template], percent: int) ->
     matches = candidates.where(f"{overlap} >= needed").selectExpr(
         "*", f"{overlap} / size(template_set) AS containment", f"transform({in_first_half}, at -> start + at) AS places"
     )
-    return texts, matches.where("NOT is_phrase OR size(places) > 0")
+    matches = matches.where("NOT is_phrase OR size(places) > 0")
+    matches = evaluate_once(matches, "edits", f"IF(is_phrase, 0, {_edits()})")
+    return texts, matches.selectExpr("*", "(size(wording) - edits) / size(wording) AS similarity")
+
+
+def _edits() -> str:
+    """The fewest word edits between ``wording`` and any stretch of ``words`` (Sellers, 1980).
+
+    ``costs`` has, for each beginning of the wording, the fewest edits to a stretch that ends at the current word.
+    """
+    cost = "least(done.costs[j] + int(wording[j] <> token), done.costs[j + 1] + 1, so_far[j] + 1)"
+    costs = f"aggregate(sequence(0, size(wording) - 1), array(0), (so_far, j) -> array_append(so_far, {cost}))"
+    step = let("costs", costs, "struct(costs AS costs, least(done.fewest, element_at(costs, -1)) AS fewest)")
+    begin = "struct(sequence(0, size(wording)) AS costs, size(wording) AS fewest)"
+    return f"aggregate(words, {begin}, (done, token) -> {step}).fewest"
 
 
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:

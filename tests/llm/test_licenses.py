@@ -9,6 +9,15 @@ from hoopmart.llm.licenses import matching_blocks, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, assert_runs_without_python, bag, documents, prose
 
 
+def fewest_edits(wording: list[str], block: list[str]) -> int:
+    row = [0] * (len(block) + 1)
+    for word in wording:
+        above, row = row, [row[0] + 1]
+        for at, against in enumerate(block):
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (word != against)))
+    return min(row)
+
+
 def test_the_join_equals_comparing_every_block_with_every_template(spark):
     rng, vocabulary = random.Random(1), [f"w{number}" for number in range(30)]
     wordings = [rng.sample(vocabulary, size) for size in (1, 3, 5, 5, 8, 10, 10)]
@@ -23,6 +32,9 @@ def test_the_join_equals_comparing_every_block_with_every_template(spark):
     templates = [Template("any", " ".join(wording)) for wording in wordings]
     found = matching_blocks(documents(spark, enumerate(map(" ".join, texts))), templates, percent=60)
     assert bag(found, "doc_id", "start", "template", "containment") == expected
+    for row in found.collect():
+        wording = wordings[row.template]
+        assert row.similarity == (len(wording) - fewest_edits(wording, row.words)) / len(wording)
 
 
 def test_phrases_notices_and_odd_rows(spark):
@@ -35,6 +47,8 @@ def test_phrases_notices_and_odd_rows(spark):
         (4, "Licensed under CC BY-NC 4.0."),
         (5, "word " * 300_000 + "General Public License"),
         (6, "cc by " * 100),
+        (7, "Text mit Bild. Licensed under the Apache License."),
+        (8, "Licensed under CC BY 4.0 by Acme SA"),
     ]
     found = scan_licenses(documents(spark, rows))
     assert_runs_without_python(found)
@@ -43,10 +57,12 @@ def test_phrases_notices_and_odd_rows(spark):
         **{(doc, words, *nothing): 1 for doc, words in ((9001, 0), (9002, 0), (9003, 0), (None, 3), (2, 7))},
         (9004, 1, *nothing): 2,
         (1, 7, 3, 0, 4, "cc-by,reserved", "cc-by,reserved", 1.0): 1,
-        (3, 53, 0, None, None, "", "mit", 18 / 19): 1,
+        (3, 53, 0, None, None, "", "mit", 19 / 20): 1,
         (4, 7, 1, 2, 2, "cc-by", "cc-by,cc-by-nc", 1.0): 1,
         (5, 300_003, 1, 300_000, 300_000, "gpl", "gpl", 1.0): 1,
         (6, 200, 100, 0, 198, "cc-by", "cc-by", 1.0): 1,
+        (7, 8, 0, None, None, "", "apache", 1.0): 1,
+        (8, 9, 1, 2, 2, "cc-by", "cc-by", 1.0): 1,
     }
 
 
