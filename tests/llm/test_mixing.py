@@ -33,6 +33,16 @@ def assert_follows_cyclic_weights(plan: list) -> None:
     assert all(0 <= row.taken <= 3 * row.size for row in plan)
 
 
+def taken_one_by_one(in_order: list) -> dict:
+    """Go through the documents in their order, epoch after epoch, until each source's budget is spent."""
+    budgets, taken = {row.source: int(row.target + 0.5) for row in in_order}, Counter()
+    for row in in_order * 3:
+        words = min(row.size, budgets[row.source])
+        budgets[row.source] -= words
+        taken[row.doc_id] += words
+    return dict(taken)
+
+
 def test_every_source_gives_exactly_its_target(spark):
     rng = random.Random(1)
     counts = {"web": 300, "Books": 40, "code": 3, "é": 12, None: 25, "tiny": 1, "": 60}
@@ -43,9 +53,11 @@ def test_every_source_gives_exactly_its_target(spark):
     plan = plan_mix(corpus, weights).collect()
     assert [row.size for row in sorted(plan)] == [len((text or "").encode().split()) for _, text in rows]
     assert_follows_cyclic_weights(plan)
+    keys = dict(bag(corpus, "doc_id", Mix().key).keys())
+    assert {row.doc_id: row.taken for row in plan} == taken_one_by_one(sorted(plan, key=lambda row: keys[row.doc_id]))
 
     mixed, taken = mix_sources(corpus.repartition(5).selectExpr("*", "length(text) AS n_chars"), weights), Counter()
-    assert mixed.columns == [*corpus.columns, "n_chars", "epoch"]
+    assert mixed.columns == [*corpus.columns, "n_chars"]
     assert_runs_without_python(mixed)
     for row in mixed.collect():
         assert rows[row.doc_id][1].startswith(row.text) and row.n_chars == len(row.text)
