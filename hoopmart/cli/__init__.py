@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from hoopmart.cli import batch, reading, streams
 from hoopmart.cli.options import UsageError
 from hoopmart.session import build_session
-from hoopmart.storage.staging import use_local_folder
+from hoopmart.storage.staging import released_afterwards, use_local_folder
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -34,6 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("hoopmart").setLevel(logging.INFO)
     use_local_folder(tempfile.gettempdir())
     try:
-        return args.run(spark or build_session(), args) or 0
+        with released_afterwards():
+            return args.run(spark or build_session(), args) or 0
     except UsageError as error:
         parser.error(str(error))

@@ -7,6 +7,9 @@ from which Spark decides whether it may be broadcast.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -18,6 +21,7 @@ from hoopmart.storage.paths import ScratchFolder, write_new
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _local_folder: str | None = None
+_to_release: ContextVar[ExitStack | None] = ContextVar("to_release", default=None)
 
 
 def use_local_folder(path: str) -> None:
@@ -52,6 +56,8 @@ class Staging:
         self._folder = scratch_folder(spark, "staging")
         self._options = parquet_options
         self._names: dict[DataFrame, str] = {}
+        if block := _to_release.get():
+            block.push(self)
 
     def __enter__(self) -> Self:
         return self
@@ -80,3 +86,11 @@ class Staging:
 def stage(rows: DataFrame) -> DataFrame:
     """Stage rows that a returned DataFrame goes on reading; like a checkpoint, the table outlives the call."""
     return Staging(rows.sparkSession).stage(rows)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove all tables that were staged within the block when it ends. Use or save its DataFrames before that."""
+    with ExitStack() as block:
+        block.callback(_to_release.reset, _to_release.set(block))
+        yield

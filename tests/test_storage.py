@@ -3,10 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from hoopmart.operators.frames import run_together
 from hoopmart.operators.merge import source_order
 from hoopmart.sources.topics import FolderTopic, KafkaTopic, open_topic
 from hoopmart.storage.paths import Folder
-from hoopmart.storage.staging import Staging, shared_folder, use_local_folder
+from hoopmart.storage.staging import Staging, released_afterwards, shared_folder, stage, use_local_folder
 from hoopmart.storage.store import TableStore
 from hoopmart.tables import CHANGELOG, Table
 from tests.builders import NOON, messages, rows, tuples
@@ -117,6 +118,19 @@ def test_staging_lives_in_the_shared_folder_until_the_job_ends(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
 
 
+def test_staged_tables_can_be_released_one_by_one_or_after_a_block(spark):
+    def exists(staged):
+        return Folder(spark, staged.inputFiles()[0]).exists()
+
+    outside = stage(spark.range(1))
+    with released_afterwards():
+        staging = Staging(spark)
+        early, *others = staging.stage(spark.range(1)), *run_together(spark, [lambda: stage(spark.range(1))] * 2)
+        staging.discard(early)
+        assert [*map(exists, (early, *others))] == [False, True, True]
+    assert [*map(exists, (outside, *others))] == [True, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
