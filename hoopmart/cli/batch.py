@@ -22,10 +22,10 @@ from hoopmart.warehouse import DOCUMENT, LAYOUTS, Warehouse
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse from the stored tables of a dataset, without copying them."""
+    """Start a warehouse from the stored tables of a dataset, by default without copying them."""
     dataset = Dataset(spark, args.dataset)
     present = [table for layout in LAYOUTS.values() for table in layout.TABLES if dataset.has(table)]
-    Warehouse(spark, args.warehouse).adopt(dataset, present)
+    Warehouse(spark, args.warehouse).adopt(dataset, present, args.copy)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +121,14 @@ _YEARS = {"--start-year": {"type": int, "default": FIRST_YEAR}, "--end-year": {"
 _DOWNLOADS = {**options.LINES, **options.LISTINGS, **options.FAILED, **options.OUTPUT}
 
 COMMANDS = (
-    Command(adopt, {**options.WAREHOUSE, "--dataset": {"required": True, "help": "folder of Parquet tables"}}),
+    Command(
+        adopt,
+        {
+            **options.WAREHOUSE,
+            "--dataset": {"required": True, "help": "folder of Parquet tables"},
+            "--copy": switch("write them as partitions, so that later jobs read only what they need"),
+        },
+    ),
     Command(
         load,
         {

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.analytics import careers, matchups, overviews
 from hoopmart.cli import options
-from hoopmart.cli.options import Command, show
+from hoopmart.cli.options import Command, at_least, show, switch
 from hoopmart.plans.bucketing import BUCKETED, BucketedStar
+from hoopmart.plans.changes import changes_between
 from hoopmart.plans.verify import verify_warehouse
 from hoopmart.quality import keys
 from hoopmart.queries import analytics, downloads, events, ingest, live, loads, quality, reports, summaries
 from hoopmart.reports import alumni, playoffs, seasons, teams
-from hoopmart.warehouse import ALL_LAYOUTS, STAR, Warehouse
+from hoopmart.warehouse import ALL_LAYOUTS, LAYOUTS, STAR, Warehouse
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class Report:
 
 
 _LATEST_FIRST = "season_label DESC"
+_STORED = {table.name: (name, table) for name, layout in LAYOUTS.items() for table in layout.TABLES}
 
 REPORTS = {
     "teams": Report(teams.teams_overview, "name, source_team_id"),
@@ -74,7 +76,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
         raise options.UsageError("--team goes with the report 'team'")
     warehouse = Warehouse(spark, args.warehouse)
     star = BucketedStar(warehouse).view() if args.layout == BUCKETED else warehouse.view(args.layout)
-    star = star.of_season(args.season)
+    star = star.of_latest_season() if args.latest_season else star.of_season(args.season)
     chosen = REPORTS[args.name]
     if chosen.needs_conferences:
         rows = chosen.compute(star, options.conferences(spark, args))
@@ -83,6 +85,15 @@ def report(spark: SparkSession, args: Namespace) -> None:
     show(rows if args.save else spark.sql(f"SELECT * FROM {{rows}} ORDER BY {chosen.order}", rows=rows), args.save)
 
 
+def changes(spark: SparkSession, args: Namespace) -> None:
+    """List the rows of a table that have changed since a version of its layout, each with the present version."""
+    layout, table = _STORED[args.table]
+    store = Warehouse(spark, args.warehouse).store(layout)
+    now = store.snapshot()
+    changed = changes_between(store.snapshot(args.since), now, table)
+    show(changed.selectExpr("*", f"{now.version.number} AS version"), args.save)
+
+
 def verify(spark: SparkSession, args: Namespace) -> int:
     """Check a warehouse's keys, foreign keys, edges and seeds; exit with 1 if any check fails."""
     faults = verify_warehouse(Warehouse(spark, args.warehouse))
@@ -104,10 +115,20 @@ COMMANDS = (
             "--layout": {"choices": [*ALL_LAYOUTS, BUCKETED], "default": STAR},
             "--team": {"type": int, "help": "only the team with this id"},
             **options.SEASON,
+            "--latest-season": switch("only the latest season that is stored"),
             **options.CONFERENCES,
             **options.RESULT,
         },
     ),
+    Command(
+        changes,
+        {
+            "table": {"choices": list(_STORED)},
+            **options.WAREHOUSE,
+            "--since": {"type": at_least(0), "default": 0, "help": "the version that was last taken"},
+            **options.RESULT,
+        },
+    ),
     Command(verify, options.WAREHOUSE),
     Command(
         query,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hoopmart.functions.text import literal
+from hoopmart.functions.text import is_filled, literal
 from hoopmart.record import GAME_ID, TEAM_ID
 from hoopmart.tables import DIM_GAME, DIM_PLAYER, DIM_TEAM, FACTS, Table
 
@@ -59,7 +60,12 @@ class StarView:
         """The view with only this season's games and their facts, or unchanged without a season."""
         return self if season_label is None else self.of_games_where(f"season_label = {literal(season_label)}")
 
-    def of_games_where(self, condition: str) -> StarView:
+    def of_latest_season(self) -> StarView:
+        """The view with only the latest season, whichever that is when the report runs."""
+        latest = self.games.where(is_filled("season_label")).selectExpr("max(season_label)")
+        return self.of_games_where(F.col("season_label") == latest.scalar())
+
+    def of_games_where(self, condition: str | Column) -> StarView:
         """The view with only the games that meet a condition, and their facts."""
         games = self.games.where(condition)
         return self._with({DIM_GAME: games, FACTS: _of_games(self.near(games).facts, games)})

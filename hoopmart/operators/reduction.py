@@ -24,13 +24,13 @@ def in_partitions(scan: DataFrame, column: str, wanted: DataFrame, existing: Col
     return scan.join(F.broadcast(names), column, "left_semi")
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame, column: str, key_count: int) -> DataFrame:
-    """All rows whose ``column`` is among about ``key_count`` keys, and a few others; an exact join must follow.
+def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All rows that share the expression ``key`` with one of the others, and a few more; an exact join must follow.
 
-    The keys are broadcast as a Bloom filter, which has at most ``MAX_CELLS`` rows however many they are.
+    The others' keys are broadcast as a Bloom filter, which has at most ``MAX_CELLS`` rows however many they are.
     """
-    digest = f"xxhash64({column})"
-    cell = f"({digest} & {min(1 << key_count.bit_length(), MAX_CELLS) - 1})"
+    digest = f"xxhash64({key})"
+    cell = f"({digest} & {MAX_CELLS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {shift}) & 63))" for shift in (40, 46, 52, 58))
-    cells = aggregate(keys, [f"{cell} AS filter_cell"], f"bit_or({bits}) AS filter_bits")
+    cells = aggregate(others, [f"{cell} AS filter_cell"], f"bit_or({bits}) AS filter_bits")
     return rows.join(F.broadcast(cells), F.expr(f"{cell} = filter_cell AND (~filter_bits & ({bits})) = 0"), "left_semi")

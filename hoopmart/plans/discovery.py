@@ -87,10 +87,9 @@ def with_stored(listed: DataFrame, stored: StarView, staging: Staging) -> DataFr
 
     Only the partitions of the listed games are read, and only the stored games that pass a filter of them are joined.
     """
-    listed, found = staging.stage_measured(listed, games="count(*)")
+    listed = staging.stage(listed)
     nearby = stored.near(listed).games.selectExpr(GAME_ID, "true AS is_stored")
-    known = possible_matches(nearby, listed, GAME_ID, found["games"])
-    return listed.join(known, GAME_ID, "left").fillna(False, ["is_stored"])
+    return listed.join(possible_matches(nearby, listed, GAME_ID), GAME_ID, "left").fillna(False, ["is_stored"])
 
 
 def late_games(season_files: DataFrame, stored: StarView) -> DataFrame:

@@ -104,7 +104,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route of each message that stays when retries are dropped within an hour, and later ones are set aside."""
     data = Sandbox(spark, data_dir)
-    as_they_arrived = replay(data.events().read(), "msg_time", data.new_topic())
+    as_they_arrived = replay(data.events().read(), ["msg_time", "msg_offset"], data.new_topic())
     return Screener(as_they_arrived, data.output).run().result().drop(PARTITION)
 
 
@@ -120,7 +120,7 @@ def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_event_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of four consumer runs took and left in the star schema: those of a roll-out, and an idle one."""
     data = Sandbox(spark, data_dir)
-    warehouse, topic = data.warehouse(*STORED_STAR), replay(data.events().read(), "msg_offset", data.new_topic())
+    warehouse, topic = data.warehouse(*STORED_STAR), replay(data.events().read(), ["msg_offset"], data.new_topic())
     runs = []
     for number, limit in enumerate((*ROLL_OUT_LIMITS, None), 1):
         report = Consumer(topic, warehouse, STAR, group="roll-out", limit=limit).run().report()[STAR]

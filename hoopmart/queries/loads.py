@@ -11,6 +11,7 @@ from hoopmart.operators.frames import union_all
 from hoopmart.operators.merge import SOURCE_ORDER, source_order
 from hoopmart.plans import batch
 from hoopmart.plans.backfill import backfill_seasons
+from hoopmart.plans.changes import changes_between
 from hoopmart.quality import keys
 from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, with_action
 from hoopmart.queries.sandbox import STORED_STAR, Sandbox
@@ -107,6 +108,21 @@ def upsert_game_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert_dimension(data, DIM_GAME, star.game_rows(data.raw().records()))
 
 
+def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games, players and teams that loading the raw files really changes, and in which columns."""
+    data = Sandbox(spark, data_dir)
+    dimensions = (DIM_GAME, DIM_PLAYER, DIM_TEAM)
+    warehouse = data.warehouse(*dimensions)
+    before = warehouse.store(STAR).snapshot()
+    batch.load(data.raw(), warehouse, STAR)
+    return union_all(
+        changes_between(before, warehouse.store(STAR).snapshot(), table).selectExpr(
+            f"'{table.name}' AS table_name", f"string({table.key[0]}) AS row_id", "change", "changed_columns"
+        )
+        for table in dimensions
+    )
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar attributes of every day on which a stored game was played."""
     data = Sandbox(spark, data_dir)

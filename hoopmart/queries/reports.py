@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.layouts import documents
+from hoopmart.queries.sandbox import STORED_STAR, Sandbox
 from hoopmart.reports import alumni, playoffs, seasons, teams
 from hoopmart.sources.dataset import Dataset
 
@@ -81,6 +82,11 @@ def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_leaders(Dataset(spark, data_dir).star())
 
 
+def latest_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaders of the latest season, from a partitioned warehouse in which only that season's facts are read."""
+    return seasons.season_leaders(Sandbox(spark, data_dir).warehouse(*STORED_STAR, copy=True).view().of_latest_season())
+
+
 def missing_season_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regular-season games that were loaded without a season."""
     return seasons.missing_season_games(Dataset(spark, data_dir).star())

@@ -26,10 +26,10 @@ class Sandbox(Dataset):
     def store(self) -> TableStore:
         return TableStore(self.spark, self.output)
 
-    def warehouse(self, *stored: Table) -> Warehouse:
+    def warehouse(self, *stored: Table, copy: bool = False) -> Warehouse:
         """A warehouse that starts with these tables of the dataset, and is otherwise empty."""
         warehouse = Warehouse(self.spark, f"{self.output}/warehouse")
-        warehouse.adopt(self, stored)
+        warehouse.adopt(self, stored, copy)
         return warehouse
 
     def new_topic(self, table: Table = EVENTS) -> FolderTopic:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,15 +12,15 @@ from hoopmart.sources.topics import FolderTopic
 from hoopmart.storage.paths import Folder, write_new
 
 
-def replay(messages: DataFrame, order: str, topic: FolderTopic) -> FolderTopic:
-    """Fill a new topic with the messages, unchanged, so that batches of any size bring them in the order of a column.
+def replay(messages: DataFrame, order: Sequence[str], topic: FolderTopic) -> FolderTopic:
+    """Fill a new topic with the messages, unchanged, so that batches of any size bring them in this order.
 
     The messages are written in parallel as consecutive ranges. A file stream takes files by their modification time, so
     those are then set to follow the ranges.
     """
     folder = Folder(topic.spark, topic.path)
     draft = folder.draft_name()
-    in_order = messages.orderBy(order).select(*topic.table.columns)
+    in_order = messages.orderBy(*order).select(*topic.table.columns)
     write_new(in_order, folder / draft, maxRecordsPerFile=topic.messages_per_file)
     files = sorted(folder.names(f"{draft}/part-*"), key=_task_and_file)
     for second, name in enumerate(files, int(time.time()) - len(files)):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.text import one_of
 from hoopmart.operators import merge
 from hoopmart.operators.frames import run_together, union_all
-from hoopmart.operators.reduction import in_partitions
+from hoopmart.operators.reduction import in_partitions, possible_matches
 from hoopmart.record import GAME_ID
 from hoopmart.storage.partitioning import Partitioning, key_partition_count
 from hoopmart.storage.paths import Folder, write_new
@@ -115,13 +115,13 @@ class Snapshot:
 
     def _read(self, table: Table, only: Partitions) -> DataFrame:
         own, whole = self.version.partitions.get(table.name, {}), self.version.wholes.get(table.name)
-        partitioning, parts = self.partitioning(table), []
+        partitioning, games, parts = self.partitioning(table), self.wanted_games if table.by_game else None, []
         if names := sorted(own if only is None else own.keys() & only):
             paths = [self.root / f"{own[name]}/{partitioning.column}={name}" for name in names]
             schema = f"{table.schema}, write string, {partitioning.column} string"
             scan = self.spark.read.load(paths, table.format, schema, basePath=self.root / table.name)
-            if table.by_game and self.wanted_games is not None:
-                scan = in_partitions(scan, partitioning.column, partitioning.labelled(self.wanted_games), names)
+            if games is not None:
+                scan = in_partitions(scan, partitioning.column, partitioning.labelled(games), names)
             parts.append(scan.selectExpr(*table.columns))
         if whole and (only is None or set(only) - own.keys()):
             # Only adopted data is recorded by URI, so a store can move.
@@ -130,7 +130,7 @@ class Snapshot:
                 rest = rest.where(one_of(partitioning.value, sorted(set(only) - own.keys())))
             elif own:
                 rest = rest.where(f"NOT {one_of(partitioning.value, own)}")
-            parts.append(rest)
+            parts.append(rest if games is None else possible_matches(rest, games, partitioning.value))
         return union_all(parts) if parts else table.empty(self.spark)
 
 
@@ -149,6 +149,8 @@ class Change:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         self._next.forget(table)
         self._next.wholes[table.name] = Folder(self.before.spark, path).uri
+        if table.by_key:
+            self._next.key_partitions[table.name] = key_partition_count(self._after.read(table).count())
 
     def note(self, name: str, value: Any) -> None:
         """Keep a small JSON value, such as a job's progress, with the version."""
@@ -162,7 +164,7 @@ class Change:
         """Put these rows in place of all that have one of the ``keys``: whole keys, or games if stored by game."""
 
         def content(touched: Partitions) -> DataFrame:
-            others = self._after.read(table, touched).join(keys, keys.columns, "left_anti")
+            others = self.before.read(table, touched).join(keys, keys.columns, "left_anti")
             return others.unionByName(rows.selectExpr(*table.columns))
 
         self._add(table, partial(self._write_touched, table, keys, content))
@@ -174,7 +176,7 @@ class Change:
         """
 
         def content(touched: Partitions) -> DataFrame:
-            stored = self._after.read_with_order(table, touched) if self.before.has(table) else None
+            stored = self.before.read_with_order(table, touched) if self.before.has(table) else None
             return merge.merge(table, stored, rows, merge.Load(self._next.number, self._next.epoch, self._next.source))
 
         self._add(table, partial(self._write_touched, table, rows, content))
@@ -193,17 +195,15 @@ class Change:
             distinct = f"approx_count_distinct(xxhash64({', '.join(table.key)}))"
             self._write_whole(table, content(None), keys.selectExpr(distinct).first()[0] if table.by_key else None)
             return
-        counts = self._next.key_partitions
-        if table.by_key and table.name not in counts:
-            counts[table.name] = key_partition_count(self.before.read(table).count())
-        touched = self._after.partitions_of(table, keys)
+        touched = self.before.partitions_of(table, keys)
         if touched is None:
             self._write_whole(table, content(None))
         elif touched:
             per_partition = self._write_partitions(table, content(touched), touched) // len(touched)
-            # Like a hash table, one that has outgrown its partitions is dealt out anew, each time it has quadrupled.
-            if table.by_key and key_partition_count(per_partition * counts[table.name] // 4) > counts[table.name]:
-                self._write_whole(table, self._after.read_with_order(table), per_partition * counts[table.name])
+            count = self._next.key_partitions.get(table.name)
+            # Like a hash table, one that has outgrown its partitions is dealt out anew, once it has quadrupled.
+            if count and key_partition_count(per_partition * count // 4) > count:
+                self._write_whole(table, self._after.read_with_order(table), per_partition * count)
 
     def _write_whole(self, table: Table, rows: DataFrame, size: int | None = None) -> None:
         if table.by_key and size is None:

@@ -122,7 +122,7 @@ class Consumer(StreamJob):
     def report(self) -> dict[str, RunReport]:
         """What the latest run did for each layout."""
         ending = {"stop_reason": "limit"} if self._remaining() == 0 else {}
-        return {layout: replace(run, **ending) for layout, run in self._run.items()}
+        return {layout: run if run.failed else replace(run, **ending) for layout, run in self._run.items()}
 
     def positions(self, layout: str) -> dict[str, int]:
         """The last offset of each partition that a layout holds. A topic without partitions has none."""

@@ -56,14 +56,21 @@ class Warehouse:
     def quarantine(self) -> TableStore:
         return self.store("quarantine")
 
-    def adopt(self, dataset: Dataset, tables: Sequence[Table]) -> None:
-        """Start layouts that were never written from a dataset's tables, which are read in place and never changed."""
+    def adopt(self, dataset: Dataset, tables: Sequence[Table], copy: bool = False) -> None:
+        """Start layouts that were never written from a dataset's tables, which are never changed.
+
+        They are read in place, so a load or a season's report has to scan them for what it needs. A ``copy`` writes
+        them once as partitions instead, after which those read only their own.
+        """
         for name, layout in LAYOUTS.items():
             own = [table for table in tables if table in layout.TABLES]
             if own and not self.store(name).snapshot().version.number:
                 with self.store(name).change() as change:
                     for table in own:
-                        change.adopt(table, dataset.path(table))
+                        if copy:
+                            change.replace(table, dataset.read(table))
+                        else:
+                            change.adopt(table, dataset.path(table))
 
     def view(self, layout: str = STAR) -> StarView:
         """One layout's current content as the input of a report."""

@@ -41,6 +41,8 @@ def test_from_raw_files_to_reports(run):
     assert (team["games_count"], team["total_points"]) == (2, 6)
     _, (standing,) = run("report conference-standings --conferences @conferences.csv --warehouse @w")
     assert (standing["tricode"], standing["wins"]) == ("AAA", 1)
+    _, (added,) = run("changes dim_game --warehouse @w --since 1")
+    assert (added["source_game_id"], added["change"], added["version"]) == (OTHER_GAME, "inserted", 2)
     assert run("bucket --warehouse @w --buckets 2") == (0, [{"buckets": 2, "seasons": ["24"]}])
     assert run("report seasons --layout bucketed --warehouse @w") == run("report seasons --warehouse @w")
     assert run("export --warehouse @w --output @exported") == (0, [])

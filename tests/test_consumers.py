@@ -144,7 +144,7 @@ def test_the_live_jobs_take_partitions_too(partitioned, tmp_path):
 def test_events_dealt_by_their_key_give_the_facts_of_one_partition(spark, data_root, partitioned, tmp_path):
     single = Dataset(spark, str(data_root / "sf0.001")).events()
     dealt = single.read().selectExpr("*", "msg_offset AS given", "pmod(hash(msg_key), 5) AS msg_partition")
-    replay(number_rows(dealt, "msg_offset", ["given"], ["msg_partition"]), "given", partitioned)
+    replay(number_rows(dealt, "msg_offset", ["given"], ["msg_partition"]), ["given"], partitioned)
     one, several = (Warehouse(spark, str(tmp_path / name)) for name in ("one", "several"))
     Consumer(single, one, STAR).run()
     Consumer(partitioned, several, STAR).run()

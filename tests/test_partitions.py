@@ -5,10 +5,12 @@ import random
 
 import pytest
 
+from hoopmart.ingest.records import RawInput
 from hoopmart.layouts import graph
 from hoopmart.operators.reduction import possible_matches
 from hoopmart.plans import batch, summaries
 from hoopmart.plans.bucketing import BucketedStar, Refresh
+from hoopmart.plans.changes import changes_between
 from hoopmart.plans.discovery import with_stored
 from hoopmart.reports import seasons
 from hoopmart.reports.summaries import PLAYER_SEASON_SUMMARY, TEAM_GAME_SUMMARY, player_season_totals, team_game_totals
@@ -20,8 +22,22 @@ from hoopmart.streaming.dashboard import ENTITY_STATE, PLAYER_LEADERS, Dashboard
 from hoopmart.streaming.totals import PLAYER_TOTALS
 from hoopmart.tables import CHANGELOG, DIM_GAME, DIM_PLAYER, DOCUMENTS, FACTS, Table
 from hoopmart.warehouse import DOCUMENT, GRAPH, STAR, Warehouse
-from tests.builders import GAME, deliver, entry, event, line, listed, payload, raw_input, rows, tuples
-from tests.execution import executed, without_broadcasts
+from tests.builders import (
+    GAME,
+    deliver,
+    entry,
+    event,
+    line,
+    lines,
+    listed,
+    listing,
+    payload,
+    raw_input,
+    rows,
+    season_files,
+    tuples,
+)
+from tests.execution import executed, started_jobs, without_broadcasts
 
 POINTS = Table("points", {"id": "bigint", "points": "int"}, key=("id",), by_key=True)
 GROWING = {
@@ -43,7 +59,9 @@ def warehouse(spark, tmp_path_factory):
     players = range(5)
     games = (line(*(entry(5 * at + own, 10 + own % 2, game) for own in players)) for at, game in enumerate(GAMES))
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-    batch.recurring_batch(raw_input(spark, *games, schedule=list(map(listed, GAMES))), warehouse)
+    schedules = {year: [listed(game) for game in GAMES if int(game[3:5]) == year] for year in (22, 23, 24)}
+    listings = (listing(own, f"games_20{year}-{year + 1}_Regular_Season.json") for year, own in schedules.items())
+    batch.recurring_batch(RawInput(lines(spark, *games), season_files(spark, *listings)), warehouse)
     return warehouse
 
 
@@ -55,6 +73,10 @@ def files(store, table):
     return set(store.read(table).inputFiles())
 
 
+def partitions(paths):
+    return {path.split("/")[-2] for path in paths}
+
+
 def assert_one_file_replaced(before, after):
     assert len(before) > 2
     assert len(after - before) == 1 and len(before - after) <= 1
@@ -90,6 +112,24 @@ def test_changes_hide_adopted_rows_without_copying_the_others(spark, store, tmp_
     assert len(list(tmp_path.glob("store/points/*/keys=*/*.parquet"))) <= 3
 
 
+def test_the_changes_between_versions_come_from_the_written_partitions_alone(spark, store):
+    store.replace(POINTS, points(spark, dict.fromkeys(range(2_000), 0)))
+    store.upsert(POINTS, points(spark, {1: 0, 2: None, -3: 3}))
+    with store.change() as change:
+        change.replace_matching(POINTS, points(spark, {4: 0}).select("id"), POINTS.empty(spark))
+    changes = changes_between(store.snapshot(1), store.snapshot(), POINTS)
+    assert rows(changes) == [(-3, 3, "inserted", []), (2, None, "updated", ["points"]), (4, 0, "deleted", [])]
+    assert len(partitions(changes.inputFiles())) <= 4 < len(files(store, POINTS))
+
+
+def test_the_latest_season_is_found_and_pruned_to_within_the_plan(spark, warehouse):
+    with started_jobs(spark) as jobs:
+        facts = Warehouse(without_broadcasts(spark), warehouse.root.path).view().of_latest_season().facts
+    assert not jobs
+    assert [scan.metric("numPartitions") for scan in executed(facts).scans(FACTS)] == [1]
+    assert set(rows(facts, "source_game_id")) == set(GAMES[-20:])
+
+
 def test_a_load_of_one_game_leaves_all_other_files_alone(spark, warehouse):
     tables = [(warehouse.store(layout), table) for layout, own in GROWING.items() for table in own]
     tables += [(warehouse.summaries, TEAM_GAME_SUMMARY), (warehouse.summaries, PLAYER_SEASON_SUMMARY)]
@@ -127,7 +167,7 @@ def test_stored_games_are_pruned_and_filtered_before_any_shuffle(spark, warehous
 @pytest.mark.parametrize(("cells", "most"), [(1 << 20, 510), (4, 20_000)])
 def test_a_filter_of_keys_loses_no_match_however_crowded(spark, monkeypatch, cells, most):
     monkeypatch.setattr("hoopmart.operators.reduction.MAX_CELLS", cells)
-    passed = rows(possible_matches(spark.range(20_000), spark.range(0, 20_000, 40), "id", 500))
+    passed = rows(possible_matches(spark.range(20_000), spark.range(0, 20_000, 40), "id"))
     assert set(range(0, 20_000, 40)) <= set(passed) and len(passed) <= most
 
 
@@ -170,10 +210,6 @@ def files_read(monkeypatch):
     return opened
 
 
-def partitions(paths):
-    return {path.split("/")[-2] for path in paths}
-
-
 def test_live_leaders_read_one_partition_and_replace_a_leader_who_falls(spark, conferences, files_read, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     job = LiveBoard(PLAYER_LEADERS, conferences, topic, str(tmp_path / "job"))

@@ -74,7 +74,7 @@ def test_state_shrinks_and_a_message_behind_the_watermark_is_not_lost(topic, job
 def test_small_batches_of_a_replay_leave_the_same_messages(spark, data_dir, tmp_path):
     archive = Dataset(spark, data_dir).events().read()
     small_files = FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=archive.count() // 3)
-    job = Screener(replay(archive, "msg_time", small_files), str(tmp_path / "job"), Pace(batch_bytes=1))
+    job = Screener(replay(archive, ["msg_time"], small_files), str(tmp_path / "job"), Pace(batch_bytes=1))
     sizes = state_sizes(job)
     assert len(sizes) > 3 and sizes[-1] < job.report().on_time / 4
     assert job.report().retries > 0 == job.report().out_of_order
