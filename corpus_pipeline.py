@@ -1,9 +1,9 @@
 """From raw documents to a training mix: drop toxic texts, near copies and benchmark leaks, redact secrets, and mix.
 
-Each stage takes the documents that the one before it kept, and reads its labels or benchmark from the dataset folder.
-A null text counts as empty, which no stage objects to, and every stage reads a very long text whole. Repeated rows are
-treated alike, except that ``near_dedup`` keeps one of them. Extra columns pass through, but the mix replaces one that is
-named ``epoch``. No documents give no documents.
+Each stage takes the documents that the one before it kept, and reads its labels or benchmark from the dataset folder. A
+null text counts as empty, which no stage objects to, and every stage reads a very long text whole. Repeated rows are
+treated alike, except that ``near_dedup`` keeps one of them. Extra columns pass through, but the mix replaces one that
+is named ``epoch``. No documents give no documents.
 
     spark-submit corpus_pipeline.py DATASET OUTPUT
 """
