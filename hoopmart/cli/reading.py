@@ -75,6 +75,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
     if args.team is not None and args.name != "team":
         raise options.UsageError("--team goes with the report 'team'")
     warehouse = Warehouse(spark, args.warehouse)
+    if args.layout == BUCKETED and not BucketedStar(warehouse).exists():
+        raise options.UsageError("this warehouse has no bucketed copy; run 'bucket' first")
     star = BucketedStar(warehouse).view() if args.layout == BUCKETED else warehouse.view(args.layout)
     star = star.of_latest_season() if args.latest_season else star.of_season(args.season)
     chosen = REPORTS[args.name]

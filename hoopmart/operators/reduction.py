@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.text import one_of
 from hoopmart.operators.frames import aggregate
 
-# The most 64-bit cells of a filter: 16 MB as rows, and sparse for up to some ten million keys.
+# The most 64-bit cells of a filter: 16 MB with their numbers, and sparse for up to some ten million keys.
 MAX_CELLS = 1 << 20
 
 

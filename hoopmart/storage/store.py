@@ -119,7 +119,9 @@ class Snapshot:
         if names := sorted(own if only is None else own.keys() & only):
             paths = [self.root / f"{own[name]}/{partitioning.column}={name}" for name in names]
             schema = f"{table.schema}, write string, {partitioning.column} string"
-            scan = self.spark.read.load(paths, table.format, schema, basePath=self.root / table.name)
+            # In older stores the folders of writes are not named like partitions.
+            reader = self.spark.read.options(basePath=self.root / table.name, ignoreInvalidPartitionPaths=True)
+            scan = reader.load(paths, table.format, schema)
             if games is not None:
                 scan = in_partitions(scan, partitioning.column, partitioning.labelled(games), names)
             parts.append(scan.selectExpr(*table.columns))
@@ -192,7 +194,7 @@ class Change:
 
     def _write_touched(self, table: Table, keys: DataFrame, content: Callable[[Partitions], DataFrame]) -> None:
         if not self.before.has(table):
-            distinct = f"approx_count_distinct(xxhash64({', '.join(table.key)}))"
+            distinct = f"approx_count_distinct(xxhash64({', '.join(table.key)}), 0.1)"
             self._write_whole(table, content(None), keys.selectExpr(distinct).first()[0] if table.by_key else None)
             return
         touched = self.before.partitions_of(table, keys)

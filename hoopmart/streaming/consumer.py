@@ -95,7 +95,8 @@ class Consumer(StreamJob):
     ):
         if limit is not None and limit < 0:
             raise ValueError(f"the limit must not be negative, but is {limit}")
-        self.name = f"{layout}-{hashlib.sha256(f'{topic.name} {group}'.encode()).hexdigest()[:12]}"
+        reading = f"{topic.name} by {group}" if group else topic.name
+        self.name = f"{layout}-{hashlib.sha256(reading.encode()).hexdigest()[:12]}"
         super().__init__(topic, warehouse.root / f"consumers/{self.name}", pace)
         self.warehouse = warehouse
         self.layouts = chosen_layouts(layout)

@@ -40,7 +40,7 @@ def placed(messages: DataFrame) -> DataFrame:
         return messages
     if PARTITION in messages.columns:
         return messages.selectExpr("*", source_order(_TIME, PARTITION, "msg_offset"))
-    return messages.selectExpr("*", f"0 AS {PARTITION}", source_order("0L", "0", "msg_offset"))
+    return messages.selectExpr("*", f"0 AS {PARTITION}", source_order("msg_offset", "0", "msg_offset"))
 
 
 def sequenced(messages: DataFrame, positions: Positions, staging: Staging) -> DataFrame:

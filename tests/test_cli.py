@@ -99,6 +99,7 @@ def test_the_dashboard_is_not_ready_before_its_first_read(run):
         "consume --topic @t --warehouse @w --batch-size 0",
         "consume --topic @t --warehouse @w --idle-polls 0",
         "status --dataset @ --season 2024-26",
+        "report seasons --layout bucketed --warehouse @w",
         "report seasons --team 1 --warehouse @w",
     ],
 )
