@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,12 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "2m",
+        # Hadoop starts a process for many operations on local files. These make them fewer and cheaper.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.log.level": "OFF",
         # No result may depend on the time zone, so the tests run in one that is not even a whole hour from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
