@@ -3,9 +3,9 @@
 Spark replaces neither a table that it is reading nor several tables at once. So a write always goes to a new folder,
 and a small JSON file, published last, says which folders make up each table::
 
-    root/versions/0000000007.json    root/dim_team/write=0000000007-<id>/part-*.parquet
-                                     root/dim_game/write=0000000007-<id>/games=00224/part-*.parquet
-                                     root/dim_player/write=0000000007-<id>/keys=41/part-*.parquet
+    root/versions/0000000007.json    root/dim_team/0000000007-<id>/part-*.parquet
+                                     root/dim_game/0000000007-<id>/games=00224/part-*.parquet
+                                     root/dim_player/0000000007-<id>/keys=41/part-*.parquet
 
 A job that stops halfway has published nothing, and readers of an earlier version are not disturbed. Tables that grow
 are plain Parquet partitions, and a change reads and rewrites only those that its keys lie in.
@@ -118,8 +118,8 @@ class Snapshot:
         partitioning, games, parts = self.partitioning(table), self.wanted_games if table.by_game else None, []
         if names := sorted(own if only is None else own.keys() & only):
             paths = [self.root / f"{own[name]}/{partitioning.column}={name}" for name in names]
-            schema = f"{table.schema}, write string, {partitioning.column} string"
-            # In older stores the folders of writes are not named like partitions.
+            schema = f"{table.schema}, {partitioning.column} string"
+            # These options let Spark read partitions from the folders of many writes as one partitioned table.
             reader = self.spark.read.options(basePath=self.root / table.name, ignoreInvalidPartitionPaths=True)
             scan = reader.load(paths, table.format, schema)
             if games is not None:
@@ -237,8 +237,7 @@ class Change:
         return written.get["rows"] if filled else 0
 
     def _new_folder(self, table: Table) -> str:
-        """Named like a partition, so that Spark reads the folders of many writes as one partitioned table."""
-        return f"{table.name}/write={self._next.number:010d}-{uuid4().hex[:12]}"
+        return f"{table.name}/{self._next.number:010d}-{uuid4().hex[:12]}"
 
 
 def _version_file(number: int) -> str:

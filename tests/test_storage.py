@@ -80,7 +80,7 @@ def test_only_touched_partitions_are_written_and_they_hide_adopted_rows(spark, s
     for update in ({"0022400001": 20, "0042400101": 7}, {}, {"0042400102": 8, "": 9}):
         expected |= update
         assert rows(store.upsert(SCORES, scores(update))) == rows(scores(expected))
-    written = sorted((path.parent.name[15], path.name[:11]) for path in tmp_path.glob("store/scores/*/games=*"))
+    written = sorted((path.parent.name[9], path.name[:11]) for path in tmp_path.glob("store/scores/*/games=*"))
     assert written == [("2", "games=00224"), ("2", "games=00424"), ("4", "games=00424"), ("4", "games=other")]
     assert rows(store.snapshot().read(SCORES, ["00223", "00424"]), "points") == [1, 7, 8]
 
