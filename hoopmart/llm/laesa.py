@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# So many points are searched together, each trying so many entries at a time.
-_BLOCK_POINTS = 512
-_STEP_ENTRIES = 8
-# Pivot distances have single precision. Bounds are lowered by this share of them, which is more than rounding can add.
-_ROUNDING = np.float32(2**-20)
+# So many points are searched together. Each tries a few entries first, and ever more at a time while its search lasts.
+_BLOCK_POINTS = 256
+_FIRST_STEP, _LONGEST_STEP = 8, 64
+# Pivot distances are compared on a grid of 16-bit numbers. Bounds are lowered by more units than rounding can add.
+_GRID_UNITS, _ROUNDING_UNITS = np.iinfo(np.int16).max, 2
 
 
 def choose_pivots(points: np.ndarray, count: int) -> np.ndarray:
@@ -41,41 +41,66 @@ class Nearest:
 
 
 class PivotIndex:
-    """Entries with their distances to the pivots."""
+    """Up to 65,536 entries with their distances to the pivots."""
 
     def __init__(self, entries: np.ndarray, pivots: np.ndarray):
         self.entries = entries
-        self._distances = np.ascontiguousarray(pivot_distances(entries, pivots).T)
+        self._lengths = _squared_lengths(entries)
+        distances = pivot_distances(entries, pivots)
+        self._unit = (2 * float(distances.max()) + 1) / _GRID_UNITS
+        self._distances = np.ascontiguousarray(self._on_grid(distances).T)
 
     def nearest(self, points: np.ndarray, to_pivots: np.ndarray) -> Nearest:
         """Search for points whose ``pivot_distances`` are known. Of equally near entries the first wins."""
+        entries = self.entries.astype(_exact_type(max(self._lengths.max(), _squared_lengths(points).max())))
         blocks = (slice(start, start + _BLOCK_POINTS) for start in range(0, len(points), _BLOCK_POINTS))
-        return Nearest(*np.concatenate([self._search(points[block], to_pivots[block]) for block in blocks], axis=1))
-
-    def _lower_bounds(self, to_pivots: np.ndarray) -> np.ndarray:
-        bounds = np.zeros((len(to_pivots), len(self.entries)), np.float32)
-        for of_points, of_entries in zip(to_pivots.T, self._distances):
-            np.maximum(bounds, np.abs(of_points[:, None] - of_entries), out=bounds)
-        return bounds - _ROUNDING * (to_pivots.max(axis=1, keepdims=True) + self._distances.max())
-
-    def _search(self, points: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
-        bounds, unknown = self._lower_bounds(to_pivots), len(self.entries)
-        order = np.argsort(bounds, axis=1)
+        return Nearest(*np.hstack([self._search(points[block], to_pivots[block], entries) for block in blocks]))
+
+    def _on_grid(self, distances: np.ndarray) -> np.ndarray:
+        """A distance beyond the grid is put at its end, and so nearer to every entry's, which only lowers bounds."""
+        return np.minimum(distances / self._unit, _GRID_UNITS).astype(np.int16)
+
+    def _by_bound(self, to_pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each point all entries, and their lower bounds in units of the grid, in ascending order of these."""
+        bounds = np.zeros((len(to_pivots), len(self.entries)), np.int16)
+        gaps = np.empty_like(bounds)
+        for of_points, of_entries in zip(self._on_grid(to_pivots).T, self._distances):
+            np.subtract(of_points[:, None], of_entries, out=gaps)
+            np.maximum(bounds, np.abs(gaps, out=gaps), out=bounds)
+        # Sorting a bound and its entry as one number is several times faster than ``argsort``.
+        keys = np.sort(bounds.astype(np.int32) << 16 | np.arange(len(self.entries), dtype=np.int32), axis=1)
+        return keys & 0xFFFF, (keys >> 16) - _ROUNDING_UNITS
+
+    def _search(self, points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        (order, bounds), unknown = self._by_bound(to_pivots), len(entries)
+        lengths, rows = _squared_lengths(points), points.astype(entries.dtype)[:, None]
         best, index = np.full(len(points), np.iinfo(np.int64).max), np.full(len(points), unknown)
-        evaluations, searching = np.zeros(len(points), np.int64), np.arange(len(points))
-        for start in range(0, len(self.entries), _STEP_ENTRIES):
+        evaluations, searching, start = np.zeros(len(points), np.int64), np.arange(len(points)), 0
+        while start < len(entries):
             # An entry whose bound equals the best distance may still win the tie.
-            searching = searching[bounds[searching, order[searching, start]] <= np.sqrt(best[searching])]
+            searching = searching[bounds[searching, start] * self._unit <= np.sqrt(best[searching])]
             if not len(searching):
                 break
-            tried = order[searching, start : start + _STEP_ENTRIES]
-            exact = _squared_lengths(self.entries.take(tried, axis=0) - points[searching, None])
-            distances, rivals = np.column_stack([best[searching], exact]), np.column_stack([index[searching], tried])
-            best[searching] = distances.min(axis=1)
-            index[searching] = np.where(distances == best[searching, None], rivals, unknown).min(axis=1)
-            evaluations[searching] += tried.shape[1]
+            end = min(start + np.clip(start, _FIRST_STEP, _LONGEST_STEP), len(entries))
+            tried = np.sort(order[searching, start:end], axis=1).astype(np.intp)
+            products = (rows[searching] @ entries.take(tried, axis=0).mT)[:, 0].astype(np.int64)
+            beyond_own_length = self._lengths.take(tried) - 2 * products
+            nearest = np.arange(len(searching)), beyond_own_length.argmin(axis=1)
+            distance, rival = lengths[searching] + beyond_own_length[nearest], tried[nearest]
+            wins = (distance < best[searching]) | ((distance == best[searching]) & (rival < index[searching]))
+            best[searching[wins]], index[searching[wins]] = distance[wins], rival[wins]
+            evaluations[searching] = start = end
         return np.stack([index, best, evaluations])
 
 
+def _exact_type(squared_length: int) -> type:
+    """The fastest type in which dot products of integer vectors up to this squared length involve no rounding.
+
+    By the Cauchy-Schwarz inequality no partial sum exceeds the squared length, in whatever order it is added up.
+    """
+    exact = (kind for kind in (np.float32, np.float64) if squared_length <= 2 << np.finfo(kind).nmant)
+    return next(exact, np.int64)
+
+
 def _squared_lengths(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", differences, differences)

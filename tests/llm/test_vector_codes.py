@@ -65,6 +65,24 @@ def test_rounding_far_from_the_pivots_prunes_no_winner():
     assert found.index.tolist() == all_distances(points, entries).argmin(axis=1).tolist()
 
 
+@pytest.mark.parametrize("centre", [2_044, 2_047, 2_049, 4_100, 47_453_120, 47_453_140, 95_000_000])
+def test_distances_stay_exact_around_the_limits_of_single_and_double_precision(centre):
+    chance = np.random.default_rng(centre)
+    points, entries = (centre + chance.integers(-3, 4, (count, 4)) for count in (600, 256))
+    pivots = choose_pivots(entries, 3)
+    found = PivotIndex(entries, pivots).nearest(points, pivot_distances(points, pivots))
+    assert found.index.tolist() == all_distances(points, entries).argmin(axis=1).tolist()
+    assert found.squared_distance.tolist() == all_distances(points, entries).min(axis=1).tolist()
+
+
+def test_points_far_beyond_all_entries_find_their_nearest():
+    chance = np.random.default_rng(4)
+    points, entries = chance.integers(-(10**6), 10**6, (300, 3)), chance.integers(-9, 10, (100, 3))
+    pivots = choose_pivots(entries, 4)
+    found = PivotIndex(entries, pivots).nearest(points, pivot_distances(points, pivots))
+    assert found.index.tolist() == all_distances(points, entries).argmin(axis=1).tolist()
+
+
 def test_pivots_spare_clustered_vectors_most_exact_distances(spark):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(40, 64))[chance.integers(0, 40, 900)] + chance.normal(size=(900, 64)) / 30
