@@ -32,14 +32,31 @@ class CollectionIndex:
     def build(cls, strings: Sequence[bytes]) -> CollectionIndex:
         """Index at least one string. The cost is the total length times half the average length, so keep them short."""
         lengths = np.array([len(string) for string in strings])
-        width = int(lengths.max())
+        return cls._of_symbols(_padded(strings, lengths.max()), lengths)
+
+    @classmethod
+    def build_wide(cls, strings: Sequence[bytes]) -> CollectionIndex:
+        """Like ``build`` with eight bytes for a symbol: far cheaper, but only matches at multiples of eight show.
+
+        A string's last symbol is closed by a one and filled up with zeros, so that different strings stay different.
+        """
+        lengths = np.array([len(string) // 8 + 1 for string in strings])
+        words = _padded([string + b"\1" for string in strings], 8 * lengths.max()).view(np.uint64)
+        alphabet, symbols = np.unique(words, return_inverse=True)
+        symbols = symbols.reshape(words.shape).astype(np.min_scalar_type(2 * len(alphabet)))
+        # Last symbols are an alphabet of their own, or a string could pass for the beginning of a longer one.
+        symbols[np.arange(len(strings)), lengths - 1] += len(alphabet)
+        return cls._of_symbols(symbols, lengths)
+
+    @classmethod
+    def _of_symbols(cls, symbols: np.ndarray, lengths: np.ndarray) -> CollectionIndex:
+        width = symbols.shape[1]
         longest_first = np.argsort(-lengths, kind="stable")
         # Column c holds the symbol before position c. A string joins at its own end, so all finish in the last step.
-        padded = b"".join(b"\0" + strings[number].ljust(width) for number in longest_first)
-        columns = np.frombuffer(padded, np.uint8).reshape(len(strings), width + 1).T.copy()
+        columns = np.pad(symbols[longest_first], ((0, 0), (1, 0))).T.copy()
         joined_by = np.searchsorted(-lengths[longest_first], -np.arange(width + 1), side="right")
 
-        bwt, lcp = np.empty(0, np.uint8), np.zeros(1, np.min_scalar_type(width + 1))
+        bwt, lcp = np.empty(0, symbols.dtype), np.zeros(1, np.min_scalar_type(width + 1))
         rows = owners = np.empty(0, np.intp)
         for column in range(width, -1, -1):
             markers = np.arange(len(rows), joined_by[column])
@@ -51,7 +68,7 @@ class CollectionIndex:
             lcp[extended + 1] = below
             lcp[extended] = above
 
-        bwt = bwt.astype(np.int16)
+        bwt = bwt.astype(np.promote_types(bwt.dtype, np.int8))
         bwt[rows] = END_MARKER
         whole_rows = np.empty_like(rows)
         whole_rows[longest_first[owners]] = rows
@@ -68,6 +85,15 @@ class CollectionIndex:
             rows = next_row[rows]
         return np.nonzero(found)
 
+    def repeated_wholes(self) -> np.ndarray:
+        """For each string, whether all of it also starts elsewhere in the collection."""
+        return np.maximum(self.lcp[self.whole_rows], self.lcp[self.whole_rows + 1]) >= self.lengths
+
+
+def _padded(strings: Sequence[bytes], width: int) -> np.ndarray:
+    joined = b"".join(string.ljust(width, b"\0") for string in strings)
+    return np.frombuffer(joined, np.uint8).reshape(len(strings), width)
+
 
 def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     """Prepend its symbol to the suffix in each of the ascending rows.

@@ -5,13 +5,15 @@ fragments rather than documents. Each window of ``min_bytes`` picks an *anchor*,
 alone, and consecutive windows with the same anchor form a fragment. Equal windows therefore lie in fragments with equal
 anchors, and Spark's shuffle can deal the fragments out to many small, independent collections without losing a match.
 
-Only hashes travel at first. A fragment alone under its anchor has no repeat. Equal fragments are repeats as a whole and
-enter their collection once, so a passage may have any number of copies.
+Only hashes travel at first, and they only choose what is indexed: nothing is removed unless an index has found a long
+enough common prefix. A fragment alone under its anchor has no repeat. Of fragments with equal hashes, two occurrences
+are indexed and their verdict holds for all, so a passage may have any number of copies. Fragments that differ under one
+anchor are indexed together, which tells to the byte where their repeats begin and end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +35,7 @@ _PLACE_SCHEMA = "row_id bigint, row_variant int, start int, length int"
 _IDENTITY = ["anchor", "digest"]
 # All that matters is whether there is more than one.
 _COPIES = "sum(IF(extent > length, 2, 1)) AS copies"
+_IS_TWIN = "rivals IS NULL"
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: int = 16_384) -> DataFrame:
@@ -42,11 +45,11 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: i
     ``end``, in UTF-8 bytes) and ``kept_bytes``, which is binary since a cut may fall inside a character. All
     occurrences go, also overlapping ones in the same text. Matches never cross documents.
 
-    A null text is empty. Ids play no part, so they may be null or repeated, and repeated rows are copies of each other.
-    Other columns are ignored, and no rows give no rows.
+    A null text is empty, and a very long one is searched whole. Ids play no part, so they may be null or repeated, and
+    repeated rows are copies of each other. Other columns are ignored, and no rows give no rows.
 
     An anchor with more than ``max_collection`` different fragments, as at the edge of a very common passage, is not
-    given to one task. Its fragments are cut into single windows, whose equal ones collapse; the result is the same.
+    given to one task. Its fragments are cut into single windows, which are indexed in pairs; the result is the same.
     """
     if min_bytes < 20:
         raise ValueError("min_bytes must be at least 20")
@@ -58,14 +61,18 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_collection: i
             fragments = first_pass.stage(cutter.cut(long_texts.selectExpr("*", "0 AS start")))
             shared = aggregate(fragments, ["anchor"], _COPIES).where("copies > 1")
             fragments = work.stage(join_per_key(fragments, shared, "anchor", "left_semi"))
-        one_place = (f"first({column}) AS {column}" for column in _PLACE)
-        distinct = work.stage(aggregate(fragments, _IDENTITY, _COPIES, *one_place))
-        contested, largest = work.stage_measured(_with_bytes(_contested(distinct), long_texts), rivals="max(rivals)")
-
-        spans = [_copied(fragments, distinct), _indexed(contested.where(f"rivals <= {max_collection}"), cutter)]
+        distinct = work.stage(_distinct(fragments))
+        wanted = union_all([_contested(distinct), _twins(distinct)])
+        pieces, largest = work.stage_measured(_with_bytes(wanted, long_texts), rivals="max(rivals)")
+
+        spans = [
+            _copies_of(work.stage(_whole_repeats(pieces.where(_IS_TWIN))), fragments),
+            _partial_repeats(pieces.where(f"rivals <= {max_collection}"), cutter),
+        ]
         if (largest["rivals"] or 0) > max_collection:
-            windows = work.stage(_Cutter(min_bytes, min_bytes).cut(contested.where(f"rivals > {max_collection}")))
-            spans.append(_copied(windows, work.stage(aggregate(windows, _IDENTITY, _COPIES))))
+            windows = work.stage(_Cutter(min_bytes, min_bytes).cut(pieces.where(f"rivals > {max_collection}")))
+            twins = _with_bytes(_twins(work.stage(_distinct(windows))), long_texts)
+            spans.append(_copies_of(work.stage(_whole_repeats(twins)), windows))
         runs = keep(_maximal_runs(union_all(spans)))
 
     rows = texts.join(runs, list(ROW_KEY), "left")
@@ -146,48 +153,77 @@ def _places(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, lengths:
     return [*(batch[name].take(row) for name in ROW_KEY), starts.astype(np.int32), lengths.astype(np.int32)]
 
 
-def _copied(fragments: DataFrame, distinct: DataFrame) -> DataFrame:
-    copied = fragments.join(distinct.where("copies > 1"), _IDENTITY, "left_semi")
-    return copied.selectExpr(*ROW_KEY, "start", "extent AS length")
+def _distinct(fragments: DataFrame) -> DataFrame:
+    """One row for the fragments with equal hashes, with the place of one and, if there are ``copies``, of another."""
+    one = (f"first({column}) AS {column}" for column in _PLACE)
+    another = (f"last({column}) AS other_{column}" for column in ROW_KEY)
+    return aggregate(fragments, _IDENTITY, _COPIES, *one, *another, "last(start + extent - length) AS other_start")
+
+
+def _twins(distinct: DataFrame) -> DataFrame:
+    """Two occurrences of each fragment that seems to have copies."""
+    places = (", ".join(f"{which}{name} AS {name}" for name in (*ROW_KEY, "start")) for which in ("", "other_"))
+    both = f"inline(array({', '.join(f'struct({place})' for place in places)}))"
+    return distinct.where("copies > 1").selectExpr(*_IDENTITY, "bigint(NULL) AS rivals", "length", both)
+
+
+def _copies_of(repeated: DataFrame, fragments: DataFrame) -> DataFrame:
+    return fragments.join(repeated, _IDENTITY, "left_semi").selectExpr(*ROW_KEY, "start", "extent AS length")
 
 
 def _contested(distinct: DataFrame) -> DataFrame:
-    """The distinct fragments of those anchors that have several, unless all of them are known to be repeats."""
+    """The distinct fragments of those anchors that have several, unless all of them have copies."""
     anchors = aggregate(distinct, ["anchor"], "count(*) AS rivals", "min(copies) AS fewest")
     return join_per_key(distinct, anchors.where("rivals > 1 AND fewest = 1"), "anchor")
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = aggregate(fragments, ROW_KEY, "collect_list(struct(anchor, rivals, start, length)) AS wanted")
-    piece = "struct(f.anchor, f.rivals, f.start, substring(whole, f.start + 1, f.length) AS bytes)"
+    wanted = aggregate(fragments, ROW_KEY, "collect_list(struct(anchor, digest, rivals, start, length)) AS wanted")
+    piece = "struct(f.anchor, f.digest, f.rivals, f.start, substring(whole, f.start + 1, f.length) AS bytes)"
     pieces = let("whole", "bytes", f"transform(wanted, f -> {piece})")
     # A repeated row would otherwise give its fragments once for each time that it is there.
     once = texts.select(*ROW_KEY, "bytes").dropDuplicates(list(ROW_KEY))
     return once.join(wanted, list(ROW_KEY)).selectExpr(*ROW_KEY, f"inline({pieces})")
 
 
-def _indexed(fragments: DataFrame, cutter: _Cutter) -> DataFrame:
+def _whole_repeats(twins: DataFrame) -> DataFrame:
+    """The hashes of the fragments whose common prefix with another is all of them. Wide symbols suffice for that."""
+
+    def repeated(collection: pa.RecordBatch) -> pa.RecordBatch:
+        index = CollectionIndex.build_wide(collection["bytes"].to_pylist())
+        found = collection.select(_IDENTITY).filter(index.repeated_wholes())
+        return found.take(arrays.run_starts(*(found[name].to_numpy() for name in _IDENTITY)))
+
+    return _per_collection(twins.select(*_IDENTITY, "bytes"), "digest", repeated, "anchor bigint, digest bigint")
+
+
+def _partial_repeats(fragments: DataFrame, cutter: _Cutter) -> DataFrame:
     """The places that the index of each collection finds repeated."""
 
-    def repeated_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for collection in _collections(batches):
-            strings, window = cutter.shortened(collection)
-            row, offset = CollectionIndex.build(strings).repeated_starts(window)
-            heads = arrays.run_starts(row, offset - np.arange(len(offset)))
-            starts = collection["start"].to_numpy()[row[heads]] + offset[heads]
-            lengths = np.diff(heads, append=len(row)) + cutter.window_bytes - 1
-            yield pa.record_batch(_places(collection, row[heads], starts, lengths), list(_PLACE))
+    def repeated(collection: pa.RecordBatch) -> pa.RecordBatch:
+        strings, window = cutter.shortened(collection)
+        row, offset = CollectionIndex.build(strings).repeated_starts(window)
+        heads = arrays.run_starts(row, offset - np.arange(len(offset)))
+        starts = collection["start"].to_numpy()[row[heads]] + offset[heads]
+        lengths = np.diff(heads, append=len(row)) + cutter.window_bytes - 1
+        return pa.record_batch(_places(collection, row[heads], starts, lengths), list(_PLACE))
+
+    return _per_collection(fragments.select("anchor", *ROW_KEY, "start", "bytes"), "anchor", repeated, _PLACE_SCHEMA)
+
 
-    by_anchor = fragments.select("anchor", *ROW_KEY, "start", "bytes").repartition("anchor")
-    return by_anchor.sortWithinPartitions("anchor").mapInArrow(repeated_places, _PLACE_SCHEMA)
+def _per_collection(
+    fragments: DataFrame, key: str, search: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    by_key = fragments.repartition(key).sortWithinPartitions(key)
+    return by_key.mapInArrow(lambda batches: map(search, _collections(batches, key)), schema)
 
 
-def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup fragments that are sorted by anchor into small batches that each hold whole anchors."""
+def _collections(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup fragments that are sorted by a key into small batches that each hold all fragments of their keys."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])
-        heads = arrays.run_starts(batch["anchor"].to_numpy())
+        heads = arrays.run_starts(batch[key].to_numpy())
         cuts = heads[arrays.run_starts(heads // _COLLECTION_FRAGMENTS)].tolist() or [0]
         yield from (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]))
         rest = batch.slice(cuts[-1])

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from hoopmart.llm import queries
+from hoopmart.llm import queries, repeats
 from hoopmart.llm.bwt import END_MARKER, CollectionIndex
 from hoopmart.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
@@ -50,6 +51,24 @@ def test_the_index_equals_sorting_all_suffixes(strings):
     assert [suffixes[row][0] for row in index.whole_rows] == strings
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([b"\0", b"\1", bytes(7)]), max_size=5).map(b"".join), min_size=1, max_size=9))
+def test_wide_symbols_find_the_strings_that_are_also_the_last_symbols_of_another(strings):
+    suffixes = Counter(string[at:] for string in strings for at in range(0, len(string) + 1, 8))
+    repeated = CollectionIndex.build_wide(strings).repeated_wholes()
+    assert repeated.tolist() == [suffixes[string] > 1 for string in strings]
+
+
+def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
+    def colliding(cutter, pieces):
+        return cut(cutter, pieces).withColumns(dict.fromkeys(("anchor", "digest"), F.expr("row_id DIV 2")))
+
+    cut = repeats._Cutter.cut
+    monkeypatch.setattr(repeats._Cutter, "cut", colliding)
+    rows = list(enumerate(["a" * 200, "b" * 200, "c" * 200, "c" * 200]))
+    assert bag(remove_repeats(documents(spark, rows)).where("size(removed) > 0"), "doc_id").keys() == {(2,), (3,)}
+
+
 @pytest.mark.parametrize(("length", "max_collection"), [(200, 16_384), (200, 3), (20, 16_384)])
 def test_removal_equals_counting_all_windows(spark, length, max_collection):
     rng, passage = random.Random(1), " ".join(prose(1, 150))
