@@ -29,16 +29,22 @@ class Term:
 
     Each edit multiplies the weight by ``per_edit``. A stem matches every word that begins with it, without edits.
     A weight of 0 marks a harmless word, which then never counts as a misspelling or as the continuation of a stem.
+    ``edits`` allows another number of edits than usual, also in a stem. ``garbled`` is the factor for one edit in a
+    word that is spelled like no ordinary one (see ``spelling``).
     """
 
     text: str
     weight: float = 1.0
     is_stem: bool = False
     per_edit: float = 0.8
+    edits: int | None = None
+    garbled: float = 0.8
 
     @property
     def max_edits(self) -> int:
         """One edit from five letters on, and two from nine: shorter words are too close to innocent ones."""
+        if self.weight and self.edits is not None:
+            return self.edits
         return 0 if self.is_stem or not self.weight else min((len(self.text) - 1) // 4, 2)
 
 
@@ -46,6 +52,12 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def word_spans(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of all words, and where each starts and ends."""
+    ends = np.cumsum([len(word) for word in words], dtype=np.int64)
+    return code_points("".join(words)), np.concatenate([[0], ends])[:-1], ends
+
+
 class LexiconAutomaton:
     """Finds for each word the term that gives it the most weight."""
 
@@ -84,8 +96,7 @@ class LexiconAutomaton:
         return self._accepted[states]
 
     def match_words(self, words: Sequence[str]) -> np.ndarray:
-        ends = np.cumsum([len(word) for word in words], dtype=np.int64)
-        return self.match(code_points("".join(words)), np.concatenate([[0], ends])[:-1], ends)
+        return self.match(*word_spans(words))
 
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         reached = self._table[states, symbols]

@@ -8,7 +8,7 @@ weight of the worst window of words and the text's length into a score. ``toxici
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.llm import arrays
-from hoopmart.llm.lexicon import MASKS, LexiconAutomaton, Term, code_points
+from hoopmart.llm.lexicon import MASKS, Term, code_points
+from hoopmart.llm.spelling import Matcher
 
 DEFAULT_THRESHOLD = 0.3
 # For the intercept and the three features. Untrained, one plain use of a term of weight 1 makes a text toxic.
@@ -41,7 +42,7 @@ _ADDRESSING = frozenset("you your yours yourself u ur du dich dein deine tú ere
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the factors by which context scales a hit, and the coefficients of the logistic model."""
+    """A lexicon, the logistic model, the factors by which context scales a hit, and the trigrams of clean words."""
 
     terms: tuple[Term, ...]
     coefficients: tuple[float, ...] = DEFAULT_COEFFICIENTS
@@ -49,6 +50,7 @@ class ToxicityModel:
     quoted: float = 0.1
     reported: float = 0.4
     addressed: float = 1.5
+    trigrams: frozenset[str] = frozenset()
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -69,7 +71,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = DE
 def evidence(spark: SparkSession, model: ToxicityModel) -> Column:
     """A struct with the score of the column ``text``, the counts of its hits, and the ``features`` behind the score."""
     # A Python worker keeps a broadcast value between tasks, and with it the automaton states built so far.
-    automaton = spark.sparkContext.broadcast(_shipped(model.terms))
+    automaton = spark.sparkContext.broadcast(_shipped(model))
 
     def read_texts(texts: pa.Array) -> pa.Array:
         scorer = _unpacked(automaton.value)
@@ -79,17 +81,17 @@ def evidence(spark: SparkSession, model: ToxicityModel) -> Column:
     return F.arrow_udf(read_texts, _EVIDENCE)(F.make_valid_utf8("text"))
 
 
-def _shipped(terms: tuple[Term, ...]) -> dict:
-    return {"terms": [(term.text, term.weight, term.is_stem, term.per_edit) for term in terms]}
+def _shipped(model: ToxicityModel) -> dict:
+    return {"terms": [astuple(term) for term in model.terms], "trigrams": model.trigrams}
 
 
-def _unpacked(shipped: dict) -> LexiconAutomaton:
+def _unpacked(shipped: dict) -> Matcher:
     if "automaton" not in shipped:
-        shipped["automaton"] = LexiconAutomaton([Term(*fields) for fields in shipped["terms"]])
+        shipped["automaton"] = Matcher([Term(*fields) for fields in shipped["terms"]], shipped["trigrams"])
     return shipped["automaton"]
 
 
-def _read(texts: pa.Array, automaton: LexiconAutomaton, model: ToxicityModel) -> pa.StructArray:
+def _read(texts: pa.Array, automaton: Matcher, model: ToxicityModel) -> pa.StructArray:
     lowered = pc.utf8_lower(texts).fill_null("").to_pylist()
     joined = "\n".join(["", *lowered, ""])
     letters = code_points(joined)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from hoopmart.functions.text import literal
 from hoopmart.llm.corpus import Workspace
 from hoopmart.llm.lexicon import LexiconAutomaton, Term
+from hoopmart.llm.spelling import Matcher
 from hoopmart.llm.toxicity import DEFAULT_COEFFICIENTS, ToxicityModel, evidence
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, with_overall
 
 _WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{N}]+')}, 0)"
 # The terms that a word is evidence for: itself, and its stems of four to seven letters, marked by a star.
@@ -22,6 +23,10 @@ _STEMS = ", ".join(f"left(word, {letters}) || '*'" for letters in range(4, 8))
 _FORMS = f"slice(array(word, {_STEMS}), 1, greatest(length(word) - 3, 1))"
 # A term's weight is the lower end of the Wilson interval, this many deviations wide, of its share of toxic documents.
 _DEVIATIONS = 2.5
+# A trigram is familiar if it makes up this share of those in clean words, so there are at most 100,000 of them.
+_FAMILIAR_SHARE = 1e-5
+# Insults are misspelled on purpose, and are taken to be so this many times as often as other words.
+_EVASION = 20
 
 
 def train_toxicity(
@@ -42,7 +47,10 @@ def train_toxicity(
         examples, toxic = work.stage_measured(sample, number="count_if(toxic = 1)", share="coalesce(avg(toxic), 0)")
         words = work.stage(examples.selectExpr("doc_id", "toxic", f"{_WORDS} AS words"))
         learned = _learn_terms(words, toxic["number"], toxic["share"])
-        model = ToxicityModel(_with_look_alikes([*given_terms, *learned], words))
+        uses = words.selectExpr("toxic", "explode(array_distinct(words)) AS word")
+        vocabulary = work.stage(aggregate(uses, ["word"], "count(*) AS uses", "avg(toxic) < 0.5 AS is_innocent"))
+        terms, trigrams = _with_look_alikes([*given_terms, *learned], vocabulary), _familiar_trigrams(vocabulary)
+        model = ToxicityModel(_with_garbled_factors(terms, trigrams, vocabulary), trigrams=trigrams)
         features = evidence(documents.sparkSession, model)["features"]
         rows = examples.select("doc_id", "toxic", features.alias("features")).toArrow().sort_by("doc_id")
     matrix = np.array(rows["features"].to_pylist()).reshape(-1, len(DEFAULT_COEFFICIENTS))
@@ -85,7 +93,7 @@ def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float) -> l
     return [Term(row.term.removesuffix("*"), row.weight, is_stem=row.term.endswith("*")) for row in rows]
 
 
-def _with_look_alikes(terms: list[Term], words: DataFrame) -> tuple[Term, ...]:
+def _with_look_alikes(terms: list[Term], vocabulary: DataFrame) -> tuple[Term, ...]:
     """Add the words that the terms would match although mostly clean documents use them, as harmless.
 
     The more innocent neighbours a term has, the likelier an unseen one is innocent too, so its misspellings count less.
@@ -94,8 +102,7 @@ def _with_look_alikes(terms: list[Term], words: DataFrame) -> tuple[Term, ...]:
     def nearest_term(candidates: pa.Array) -> pa.Array:
         return pa.array(np.ascontiguousarray(LexiconAutomaton(terms).match_words(candidates.to_pylist())["term"]))
 
-    uses = words.selectExpr("toxic", "explode(array_distinct(words)) AS word")
-    innocent = aggregate(uses, ["word"], "avg(toxic) AS share").where("share < 0.5")
+    innocent = vocabulary.where("is_innocent").select("word")
     matched = innocent.withColumn("term", F.arrow_udf(nearest_term, "int").asNondeterministic()("word"))
     found = matched.where("term >= 0").collect()
     found = [row for row in sorted(found) if row.word != terms[row.term].text]
@@ -104,6 +111,32 @@ def _with_look_alikes(terms: list[Term], words: DataFrame) -> tuple[Term, ...]:
     return (*adjusted, *(Term(row.word, 0.0) for row in found))
 
 
+def _familiar_trigrams(vocabulary: DataFrame) -> frozenset[str]:
+    listed = "explode(transform(sequence(1, length(word) - 2), at -> substring(word, at, 3))) AS trigram"
+    # Words that only one text has are often junk, and so are very long ones.
+    words = vocabulary.where("is_innocent AND uses > 1 AND length(word) BETWEEN 3 AND 100")
+    counts = aggregate(words.selectExpr("uses", listed), ["trigram"], "sum(uses) AS uses")
+    familiar = with_overall(counts, "total", "sum(uses)").where(f"uses >= total * {literal(_FAMILIAR_SHARE)}")
+    return frozenset(row.trigram for row in familiar.collect())
+
+
+def _with_garbled_factors(terms: Sequence[Term], trigrams: frozenset[str], vocabulary: DataFrame) -> tuple[Term, ...]:
+    """Misspell each word of the examples once. A term's factor is the share of insults among its hits on them."""
+
+    def hit_terms(words: pa.Array, misspelled: pa.Array) -> pa.Array:
+        matcher = Matcher(terms, trigrams)
+        hits = [np.ascontiguousarray(matcher.match_words(own.to_pylist())["term"]) for own in (words, misspelled)]
+        return pa.StructArray.from_arrays(hits, ["before", "term"])
+
+    wrong_letter, place = "char(97 + pmod(hash(word, 1), 26))", "1 + pmod(hash(word), length(word))"
+    find = F.arrow_udf(hit_terms, "before int, term int").asNondeterministic()
+    hits = vocabulary.select("uses", find("word", F.expr(f"overlay(word, {wrong_letter}, {place})")).alias("hit"))
+    insults, others = (f"sum(IF(hit.before {side} 0, uses, 0))" for side in (">=", "<"))
+    share = f"{_EVASION} * ({insults} + 1) / ({_EVASION} * ({insults} + 1) + {others} + 1) AS factor"
+    factors = dict(aggregate(hits.where("hit.term >= 0"), ["hit.term"], share).collect())
+    return tuple(replace(term, garbled=factors.get(number, term.garbled)) for number, term in enumerate(terms))
+
+
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, pull: float = 1.0) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, pulled towards the defaults so that few examples suffice."""
     prior = np.array(DEFAULT_COEFFICIENTS)

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from hoopmart.llm import queries
 from hoopmart.llm.corpus import read_table
 from hoopmart.llm.lexicon import LexiconAutomaton, Term
+from hoopmart.llm.spelling import Matcher
 from hoopmart.llm.toxicity import DEFAULT_COEFFICIENTS, ToxicityModel, drop_toxic, score_toxicity
 from hoopmart.llm.toxicity_training import train_toxicity
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, table, with_broken_utf8
@@ -36,9 +37,8 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def weight_of(term: Term, word: str) -> float:
-    if term.is_stem:
-        return term.weight * (edit_distance(term.text, word[: len(term.text)]) == 0)
-    edits = edit_distance(term.text, word)
+    parts = [word[:end] for end in range(len(word) + 1)] if term.is_stem else [word]
+    edits = min(edit_distance(term.text, part) for part in parts)
     return term.weight * term.per_edit**edits * (edits <= term.max_edits)
 
 
@@ -53,6 +53,22 @@ def test_the_automaton_equals_edit_distances_to_all_terms(terms, words):
     assert LexiconAutomaton(terms).match_words(words)["weight"].tolist() == pytest.approx(expected)
 
 
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.builds(Term, st.text("aé", min_size=1, max_size=9), st.floats(0.1, 1), st.booleans(), st.just(0.1))),
+    st.lists(st.text("aaééb*", min_size=1, max_size=12), max_size=30),
+    st.sets(st.text("aéb", min_size=3, max_size=3)),
+)
+def test_only_garbled_words_get_an_edit_in_stems_and_short_terms(terms, words, trigrams):
+    def weight(word: str) -> float:
+        is_garbled = trigrams and any(word[at : at + 3] not in trigrams for at in range(len(word) - 2))
+        return max((weight_of(term, word) for term in (terms + tolerant if is_garbled else terms)), default=0)
+
+    tolerant = [Term(term.text, term.weight, term.is_stem, term.garbled, int(len(term.text) > 3)) for term in terms]
+    words += [f"{term.text[:2]}b{term.text[3:]}" for term in terms]
+    assert Matcher(terms, trigrams).match_words(words)["weight"].tolist() == pytest.approx([*map(weight, words)])
+
+
 def test_misspellings_count_and_quotations_do_not(spark):
     toxic = ["What a NITWIT!", "you n1twit", "such a n*twit", "blokheadded plan", "doltish", 'a "b" nitwit "c" d']
     clean = [
@@ -131,16 +147,25 @@ def test_query_is_accurate_on_held_out_labels(spark, data_root):
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
-def test_masked_insults_are_caught_in_every_language(spark, data_root):
+@pytest.fixture(scope="module")
+def trained(spark, data_root):
+    """A model, and the toxic documents that it has not seen."""
     texts, known = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     model = train_toxicity(texts, known.where(f"NOT {queries.IS_HELD_OUT}"))
-    automaton, masked = LexiconAutomaton(model.terms), []
-    for row in texts.join(known.where(f"toxic = 1 AND {queries.IS_HELD_OUT}"), "doc_id").collect():
+    return model, texts.join(known.where(f"toxic = 1 AND {queries.IS_HELD_OUT}"), "doc_id").collect()
+
+
+@pytest.mark.parametrize("third_letter", ["*", "x", "x{}", ""], ids=["masked", "replaced", "inserted", "left out"])
+def test_misspelled_insults_are_caught_in_every_language(spark, trained, third_letter):
+    model, held_out = trained
+    automaton, changed = LexiconAutomaton(model.terms), []
+    for row in held_out:
         words = re.findall(r"\w+", row.text.lower())
         hits = zip(words, automaton.match_words(words)["weight"], strict=True)
-        masked.append((0, " ".join(f"{word[:2]}*{word[3:]}" if hit else word for word, hit in hits), row.lang))
-    caught = bag(score_toxicity(documents(spark, masked), model).where("score >= 0.3"), "source")
-    assert all(caught[lang,] >= 0.8 * toxic for lang, toxic in Counter(row[2] for row in masked).items()), caught
+        text = " ".join(word[:2] + third_letter.format(word[2:3]) + word[3:] if hit else word for word, hit in hits)
+        changed.append((0, text, row.lang))
+    caught = bag(score_toxicity(documents(spark, changed), model).where("score >= 0.3"), "source")
+    assert all(caught[lang,] >= 0.8 * toxic for lang, toxic in Counter(row[2] for row in changed).items()), caught
 
 
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
