@@ -12,11 +12,6 @@ from hoopmart.tables import Table
 
 GAMES, KEYS = "games", "keys"
 
-# A game id without its last five digits: its kind and season, and in longer ids also the start of the serial. So a
-# partition holds at most 100,000 games however many there are. Ids of any other form are dealt out by their hash.
-_GAME_PARTITION = rf"""coalesce(nullif(regexp_extract({GAME_ID}, r'\A(\d{{5,40}})\d{{5}}\z'), ''),
-    'other' || pmod(xxhash64({GAME_ID}), 256))"""
-
 
 def key_partition_count(rows: int) -> int:
     """A power of two near half the root of the rows: 64 for 10,000, and 16,384 for a billion.
@@ -36,9 +31,15 @@ class Partitioning:
     may_be_skewed: bool = False
 
     @classmethod
-    def by_game(cls, table: Table) -> Partitioning:
+    def by_game(cls, table: Table, digits: int) -> Partitioning:
+        """By the game id without so many last digits, which leaves its kind, its season and the start of its serial.
+
+        That bounds a partition's games however many there are. Ids of any other form are dealt out by their hash.
+        """
+        start = rf"regexp_extract({GAME_ID}, r'\A(?=\d{{10,45}}\z)(\d+)\d{{{digits}}}\z')"
+        value = f"coalesce(nullif({start}, ''), 'other' || pmod(xxhash64({GAME_ID}), 256))"
         # Only stat lines can be many for one game.
-        return cls(GAMES, _GAME_PARTITION, (GAME_ID,), may_be_skewed=len(table.key) == len(LINE_KEY))
+        return cls(GAMES, value, (GAME_ID,), may_be_skewed=len(table.key) == len(LINE_KEY))
 
     @classmethod
     def by_key(cls, table: Table, count: int) -> Partitioning:

@@ -33,7 +33,7 @@ from hoopmart.record import GAME_ID
 from hoopmart.storage.partitioning import Partitioning, key_partition_count
 from hoopmart.storage.paths import Folder, write_new
 from hoopmart.storage.staging import Staging
-from hoopmart.tables import Table
+from hoopmart.tables import GAME_DIGITS, Table
 
 # The names of some partitions of a table, or None for all of it.
 Partitions = Collection[str] | None
@@ -44,7 +44,7 @@ class Version:
     """What one published version holds. ``epoch`` rises whenever rows come from another ``source`` than before.
 
     A table is its folder in ``wholes``, except for those of its ``partitions`` that have a folder of their own.
-    ``key_partitions`` tells into how many a table that is stored by key is cut.
+    ``key_partitions`` tells into how many a table that is stored by key is cut, and ``game_digits`` how one by game is.
     """
 
     number: int = 0
@@ -53,10 +53,11 @@ class Version:
     wholes: dict[str, str] = field(default_factory=dict)
     partitions: dict[str, dict[str, str]] = field(default_factory=dict)
     key_partitions: dict[str, int] = field(default_factory=dict)
+    game_digits: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def forget(self, table: Table) -> None:
-        for entries in (self.wholes, self.partitions, self.key_partitions):
+        for entries in (self.wholes, self.partitions, self.key_partitions, self.game_digits):
             entries.pop(table.name, None)
 
 
@@ -98,7 +99,8 @@ class Snapshot:
     def partitioning(self, table: Table) -> Partitioning | None:
         if count := self.version.key_partitions.get(table.name):
             return Partitioning.by_key(table, count)
-        return Partitioning.by_game(table) if table.by_game else None
+        digits = self.version.game_digits.get(table.name, GAME_DIGITS)
+        return Partitioning.by_game(table, digits) if table.by_game else None
 
     def partitions_of(self, table: Table, keys: DataFrame) -> Partitions:
         """Where the table keeps the rows with these keys."""
@@ -216,6 +218,8 @@ class Change:
         self._next.forget(table)
         if table.by_key:
             self._next.key_partitions[table.name] = key_partition_count(size)
+        if table.by_game:
+            self._next.game_digits[table.name] = table.game_digits
         if self._after.partitioning(table):
             self._write_partitions(table, rows, None)
         else:

@@ -1,7 +1,7 @@
 """Live results that follow corrections: of all valid messages about a stat line, only the latest counts.
 
 A streaming aggregate can only add. These jobs keep the current stat lines in a table that is stored by game, and each
-batch reads just the partitions of the games that it mentions, and recomputes those games.
+batch opens just the partitions of the games that it mentions, and recomputes those games.
 """
 
 from __future__ import annotations
@@ -20,13 +20,15 @@ from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Change
 from hoopmart.streaming.events import check_messages, valid_records
 from hoopmart.streaming.jobs import TableJob
-from hoopmart.tables import PLACE_TYPE, Table
+from hoopmart.tables import LIVE_GAME_DIGITS, PLACE_TYPE, Table
 
 _LINE_VALUES = {"place": PLACE_TYPE, **fields("home_away", "points", "assists", "rebounds_total")}
 _HELD = ("games", "stat_lines", *(f"total_{stat}" for stat in HEADLINE))
 _SUPERSEDED = ("superseded_events", "superseded_points")
 
-CURRENT_LINES = Table("current_lines", {**fields(*LINE_KEY), **_LINE_VALUES}, key=LINE_KEY, by_game=True)
+CURRENT_LINES = Table(
+    "current_lines", {**fields(*LINE_KEY), **_LINE_VALUES}, key=LINE_KEY, by_game=True, game_digits=LIVE_GAME_DIGITS
+)
 CORRECTED_TOTALS = Table("corrected_totals", dict.fromkeys((TEAM_ID, *_HELD, *_SUPERSEDED), "bigint"), key=(TEAM_ID,))
 SCOREBOARD = Table(
     "scoreboard",
@@ -38,6 +40,7 @@ SCOREBOARD = Table(
     },
     key=(GAME_ID,),
     by_game=True,
+    game_digits=LIVE_GAME_DIGITS,
 )
 
 
@@ -49,7 +52,7 @@ class _CurrentLinesJob(TableJob):
     def apply(self, messages: DataFrame, change: Change, staging: Staging, label: str) -> None:
         records = valid_records(check_messages(messages)).selectExpr("*", f"{SOURCE_ORDER} AS place")
         arrived = staging.stage(records.selectExpr(*CURRENT_LINES.columns, SOURCE_ORDER))
-        nearby = change.before.near(arrived).read(CURRENT_LINES)
+        nearby = change.before.read(CURRENT_LINES, change.before.partitions_of(CURRENT_LINES, arrived))
         before = staging.stage(nearby.join(arrived.selectExpr(GAME_ID).distinct(), GAME_ID, "left_semi"))
         after = last_per_key(union_all([before, arrived]), LINE_KEY, ["place"], list(_LINE_VALUES))
         change.upsert(CURRENT_LINES, arrived)

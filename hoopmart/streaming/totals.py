@@ -24,7 +24,7 @@ from hoopmart.sources.topics import Source, Topic
 from hoopmart.storage.staging import Staging
 from hoopmart.streaming.events import envelopes, flat_events
 from hoopmart.streaming.jobs import BATCH_TIME, DRAIN, Pace, StreamJob, batch_label
-from hoopmart.tables import Table
+from hoopmart.tables import LIVE_GAME_DIGITS, Table
 
 TEAM_STATS = (*HEADLINE, "turnovers")
 
@@ -123,6 +123,7 @@ TEAM_GAME_TOTALS = Totals(
         },
         key=("game_team_key",),
         by_game=True,
+        game_digits=LIVE_GAME_DIGITS,
     ),
     _team_game_totals,
 )

@@ -20,6 +20,10 @@ from hoopmart.record import (
     fields,
 )
 
+# Games share a partition if their ids differ only in so many last digits. Live tables change every few seconds, so
+# theirs hold at most 1,000 games rather than 100,000.
+GAME_DIGITS, LIVE_GAME_DIGITS = 5, 3
+
 
 def struct_type(members: Mapping[str, str]) -> str:
     """The DDL of a struct with these member names and types."""
@@ -34,7 +38,7 @@ class Table:
     ``keep_first`` column keeps the value it was first stored with. Key parts may be paths into structs.
 
     A table that grows is partitioned, so that a change costs what it touches: ``by_game`` if the game id is in its key,
-    else ``by_key``, which is by a hash of it.
+    else ``by_key``, which is by a hash of it. Fewer ``game_digits`` make a change cheaper and the files more.
     """
 
     name: str
@@ -45,6 +49,7 @@ class Table:
     format: str = "parquet"
     by_game: bool = False
     by_key: bool = False
+    game_digits: int = GAME_DIGITS
 
     @property
     def schema(self) -> str:

@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -18,8 +19,9 @@ from hoopmart.sources.topics import FolderTopic
 from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Snapshot, TableStore
 from hoopmart.streaming.consumer import Consumer
+from hoopmart.streaming.corrections import CURRENT_LINES, SCOREBOARD, Scoreboard
 from hoopmart.streaming.dashboard import ENTITY_STATE, PLAYER_LEADERS, Dashboard, LiveBoard
-from hoopmart.streaming.totals import PLAYER_TOTALS
+from hoopmart.streaming.totals import PLAYER_TOTALS, TEAM_GAME_TOTALS, RunningTotals
 from hoopmart.tables import CHANGELOG, DIM_GAME, DIM_PLAYER, DOCUMENTS, FACTS, Table
 from hoopmart.warehouse import DOCUMENT, GRAPH, STAR, Warehouse
 from tests.builders import (
@@ -99,6 +101,21 @@ def test_a_table_by_key_equals_a_dictionary_while_it_grows(spark, store):
     assert (rows(changed, "id"), len(changed.inputFiles())) == ([first], 1)
 
 
+def test_a_stored_table_keeps_its_cut_until_it_is_replaced(spark, store):
+    def scores(by_game):
+        return tuples(spark, by_game.items(), **coarse.columns)
+
+    coarse = Table("scores", {"source_game_id": "string", "points": "int"}, key=("source_game_id",), by_game=True)
+    fine = replace(coarse, game_digits=3)
+    store.upsert(coarse, scores({"0022400001": 1, "0022401001": 2}))
+    assert rows(store.upsert(fine, scores({"0022401001": 3})), "points") == [1, 3]
+    assert partitions(files(store, fine)) == {"games=00224"}
+
+    store.replace(fine, store.read(fine))
+    assert rows(store.upsert(coarse, scores({"0022400001": 4})), "points") == [3, 4]
+    assert partitions(files(store, fine)) == {"games=0022400", "games=0022401"}
+
+
 def test_changes_hide_adopted_rows_without_copying_the_others(spark, store, tmp_path):
     expected = dict.fromkeys(range(1_000), 0)
     points(spark, expected).write.parquet(str(tmp_path / "adopted"))
@@ -210,6 +227,30 @@ def files_read(monkeypatch):
     return opened
 
 
+def test_a_correction_opens_and_rewrites_only_its_own_thousand_games(spark, files_read, tmp_path):
+    def run(first_offset, points_by_game):
+        records = (payload(game=game, home_away="home", points=own) for game, own in points_by_game.items())
+        deliver(topic, dict(enumerate(map(event, records), first_offset)))
+        board.run()
+        totals.run()
+
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    board = Scoreboard(topic, str(tmp_path / "board"))
+    totals = RunningTotals(TEAM_GAME_TOTALS, topic, str(tmp_path / "totals"))
+    tables = [(board.store, CURRENT_LINES), (board.store, SCOREBOARD), (totals.store, TEAM_GAME_TOTALS.table)]
+    games = [f"00224{serial:05d}" for serial in (999, 1_000, 1_999, 2_000, 99_999)]
+    run(0, dict.fromkeys(games, 2))
+    before = [files(*table) for table in tables]
+
+    files_read.clear()
+    run(10, {games[1]: 7})
+    assert [partitions(files_read[table.name]) for _, table in tables] == [{"games=0022401"}] * 3
+    for table, earlier in zip(tables, before, strict=True):
+        assert_one_file_replaced(earlier, files(*table))
+    assert dict(rows(board.result(), "source_game_id", "home_points")) == dict.fromkeys(games, 2) | {games[1]: 7}
+    assert dict(rows(totals.result(), "source_game_id", "team_points")) == dict.fromkeys(games, 2) | {games[1]: 9}
+
+
 def test_live_leaders_read_one_partition_and_replace_a_leader_who_falls(spark, conferences, files_read, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     job = LiveBoard(PLAYER_LEADERS, conferences, topic, str(tmp_path / "job"))
