@@ -34,11 +34,16 @@ def train_toxicity(
     labels: DataFrame,
     given_terms: Sequence[Term] = (),
     max_examples: int = 20_000,
+    min_uses: int | None = None,
 ) -> ToxicityModel:
     """Fit a model to the texts of ``documents`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id. Only their words bound
     the terms and harmless look-alikes that it learns besides the ``given_terms``. A text of any length counts whole.
+
+    A term needs ``min_uses`` toxic examples. Coincidences grow more common with the sample, so by default that is
+    three, and one more for each doubling of the toxic examples beyond 256.
+
     Rows with a null id, label or text teach nothing. Of repeated labels the highest counts, and of several texts under
     one id the greatest. Without examples the model has the given terms and the default coefficients.
     """
@@ -46,7 +51,7 @@ def train_toxicity(
         sample = _examples(documents, labels, max_examples)
         examples, toxic = work.stage_measured(sample, number="count_if(toxic = 1)", share="coalesce(avg(toxic), 0)")
         words = work.stage(examples.selectExpr("doc_id", "toxic", f"{_WORDS} AS words"))
-        learned = _learn_terms(words, toxic["number"], toxic["share"])
+        learned = _learn_terms(words, min_uses or max(3, toxic["number"].bit_length() - 6), toxic["share"])
         uses = words.selectExpr("toxic", "explode(array_distinct(words)) AS word")
         vocabulary = work.stage(aggregate(uses, ["word"], "count(*) AS uses", "avg(toxic) < 0.5 AS is_innocent"))
         terms, trigrams = _with_look_alikes([*given_terms, *learned], vocabulary), _familiar_trigrams(vocabulary)
@@ -65,11 +70,11 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return aggregate(texts, ["doc_id", "toxic"], "max(text) AS text")
 
 
-def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float) -> list[Term]:
+def _learn_terms(words: DataFrame, min_uses: int, toxic_share: float) -> list[Term]:
     """The words and stems that mostly toxic examples use.
 
     All rare words of a much copied toxic text would look toxic. So a term gets credit for no more toxic documents than
-    there are different words before it. Coincidences grow more common with more examples, and so does the least count.
+    there are different words before it. Few uses may be a coincidence, and so give little weight.
     A stem must begin several words, since "pathetic" alone says nothing about "path".
     """
     in_clean = f"array_distinct(flatten(transform(array_distinct(words), word -> {_FORMS})))"
@@ -82,7 +87,7 @@ def _learn_terms(words: DataFrame, toxic_examples: int, toxic_share: float) -> l
         "double(least(count(DISTINCT doc_id), count(DISTINCT previous))) AS toxic",
         "count(DISTINCT word) AS forms",
     ).where("forms > 1 OR NOT endswith(term, '*')")
-    toxic = toxic.where(f"toxic >= {max(3, toxic_examples.bit_length() - 6)}")
+    toxic = toxic.where(f"toxic >= {min_uses}")
     counts = toxic.join(clean, "term", "left").selectExpr("term", "toxic", "toxic + coalesce(count, 0) AS total")
 
     z, square = literal(_DEVIATIONS), literal(_DEVIATIONS**2)

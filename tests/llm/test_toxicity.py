@@ -174,3 +174,12 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     flipped = f"IF({queries.IS_HELD_OUT}, 1 - toxic, toxic) AS toxic"
     read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     assert bag(queries.toxicity(spark, str(tmp_path))) == bag(queries.toxicity(spark, data_dir))
+
+
+def test_a_caller_can_fix_the_uses_that_a_term_needs(spark):
+    # The insults are made up for the test.
+    texts = [f"w{doc} {'nitwit' if doc < 4 else 'dolt' if doc < 6 else 'fine'}" for doc in range(30)]
+    rows = documents(spark, enumerate(texts))
+    labels = spark.range(30).selectExpr("id AS doc_id", "int(id < 6) AS toxic")
+    models = (train_toxicity(rows, labels, min_uses=least) for least in (None, 2))
+    assert [{term.text for term in model.terms} for model in models] == [{"nitwit"}, {"nitwit", "dolt"}]
