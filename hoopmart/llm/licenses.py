@@ -7,6 +7,8 @@ out most candidates before their overlap is counted. None of the filters loses a
 
 A short template's words can meet in a block by chance. So a match gives its label only if some stretch of the block
 also reads like the template, word for word, to the same share.
+
+The corpus is read and split into words once. Counting and joining use a staged copy with the templates' words alone.
 """
 
 from __future__ import annotations
@@ -66,7 +68,8 @@ def matching_blocks(
 
     Returns ``doc_id``, the block's ``start`` word and its ``words``, the ``template`` by number, its ``label``, the
     ``containment``, and for a phrase the ``places`` in the block's first half. ``similarity`` is one less the share of
-    the template's words that must be changed, added or left out to give a stretch of the block.
+    the template's words that must be changed, added or left out to give a stretch of the block. Words that no template
+    has are given as empty strings.
     """
     matches = _join(documents, templates, percent)[1]
     return matches.select("doc_id", "start", "words", "template", "label", "containment", "similarity", "places")
@@ -82,25 +85,18 @@ def _join(documents: DataFrame, templates: Sequence[Template], percent: int) ->
     if not 0 < percent <= 100 or not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"give a percent from 1 to 100 and templates with words, at most {MAX_TEMPLATE_WORDS} in all")
     stride = max(map(len, wordings))
-    words = evaluate_once(documents.select("doc_id", "text"), "words", _WORDS)
-    order = _rarest_first(words, {word for wording in wordings for word in wording})
+    vocabulary = sorted({word for wording in wordings for word in wording})
+    texts = keep(_reduced_to(documents, vocabulary))
+    order = _rarest_first(texts, vocabulary)
     prefixes, prefix_words = _prefix_index(documents.sparkSession, templates, order, percent)
 
     in_prefix = f"word -> {one_of('word', prefix_words)}"
     block = f"struct(bigint(at) AS start, slice(words, at + 1, {2 * stride}) AS words)"
     blocks = f"transform(sequence(0, size(words) - 1, {stride}), at -> {block})"
     blocks = f"filter({blocks}, block -> exists(block.words, {in_prefix}))"
-    texts = keep(
-        words.selectExpr(
-            "monotonically_increasing_id() AS row_number",
-            "doc_id",
-            "bigint(size(words)) AS n_words",
-            f"IF(exists(words, {in_prefix}), {blocks}, NULL) AS blocks",
-        )
-    )
 
     # An intersection keeps the order of its first array, so ``ordered`` is the block's set from rare to common.
-    sets = texts.selectExpr("row_number", "doc_id", "inline(blocks)")
+    sets = texts.where(f"exists(words, {in_prefix})").selectExpr("row_number", "doc_id", f"inline({blocks})")
     sets = evaluate_once(sets, "ordered", f"array_intersect({literal_array(order)}, words)")
     candidates = (
         sets.selectExpr("*", "posexplode(ordered) AS (position, word)")
@@ -133,9 +129,19 @@ def _edits() -> str:
     return f"aggregate(words, {begin}, (done, token) -> {step}).fewest"
 
 
-def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words by their frequency in the whole corpus. No other word can add to an overlap."""
-    uses = texts.selectExpr("explode(words) AS word").where(one_of("word", sorted(vocabulary)))
+def _reduced_to(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The numbered texts as ``words``. One outside the vocabulary adds to no overlap, so a blank holds its place."""
+    return evaluate_once(documents.select("doc_id", "text"), "words", _WORDS).selectExpr(
+        "monotonically_increasing_id() AS row_number",
+        "doc_id",
+        "bigint(size(words)) AS n_words",
+        f"transform(words, word -> IF({one_of('word', vocabulary)}, word, '')) AS words",
+    )
+
+
+def _rarest_first(texts: DataFrame, vocabulary: list[str]) -> list[str]:
+    """The templates' words by their frequency in the whole corpus."""
+    uses = texts.selectExpr("explode(words) AS word").where("word <> ''")
     frequencies = dict(uses.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (frequencies.get(word, 0), word))
 

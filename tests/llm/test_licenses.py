@@ -6,7 +6,15 @@ from collections import Counter
 from hoopmart.llm import queries
 from hoopmart.llm.license_templates import Template
 from hoopmart.llm.licenses import matching_blocks, scan_licenses
-from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, assert_runs_without_python, bag, documents, prose
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    assert_runs_without_python,
+    bag,
+    documents,
+    prose,
+    with_broken_utf8,
+)
 
 
 def fewest_edits(wording: list[str], block: list[str]) -> int:
@@ -66,6 +74,24 @@ def test_phrases_notices_and_odd_rows(spark):
     }
 
 
+def test_each_text_is_read_once(spark):
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    reads = spark.sparkContext.accumulator(0)
+    rows = documents(spark, [(1, "All rights reserved"), (2, "nothing of the kind")])
+    found = scan_licenses(rows.mapInArrow(counted, rows.schema))
+    assert bag(found, "doc_id", "labels").keys() == {(1, "reserved"), (2, "")}
+    assert reads.value == 2
+
+
+def test_broken_utf8(spark):
+    found = scan_licenses(with_broken_utf8(documents(spark, [(1, "All rights reserved")])))
+    assert bag(found, "n_words", "labels") == {(4, "reserved"): 1}
+
+
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
