@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.text import literal
 from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.operators.reduction import certain_misses, possible_matches
 from hoopmart.tables import Table
 
 SOURCE_ORDER = "source_order"
@@ -73,6 +74,28 @@ def merge(table: Table, stored: DataFrame | None, rows: DataFrame, load: Load) -
     return stored.join(touched, same_key, "left_anti").unionByName(merged)
 
 
+def contested_groups(table: Table, stored: DataFrame | None, rows: DataFrame, group: str) -> DataFrame:
+    """The values of the key part ``group`` under which new rows may meet stored ones, or each other."""
+    contested = aggregate(rows, table.key, "count(*) AS copies").where("copies > 1").select(group)
+    if stored is not None:
+        contested = contested.union(stored.select(group).distinct().intersect(rows.select(group).distinct()))
+    return contested.distinct()
+
+
+def merge_contested(
+    table: Table, stored: DataFrame | None, rows: DataFrame, load: Load, contested: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ``merge`` in two parts, of which the second holds stored rows that the load leaves alone.
+
+    Only the ``contested_groups`` are joined and grouped. All other rows pass without a shuffle, however many they are.
+    """
+    (group,) = contested.columns
+    near = None if stored is None else possible_matches(stored, contested, group)
+    merged = merge(table, near, possible_matches(rows, contested, group), load)
+    added = _stamped(table, certain_misses(rows, contested, group), load)
+    return merged.unionByName(added), None if stored is None else certain_misses(stored, contested, group)
+
+
 def _is_all_key(table: Table) -> bool:
     return set(table.columns) == set(table.key)
 

@@ -29,8 +29,17 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
     The others' keys are broadcast as a Bloom filter, which has at most ``MAX_CELLS`` rows however many they are.
     """
+    return _filtered(rows, others, key, "left_semi")
+
+
+def certain_misses(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``possible_matches`` leaves out."""
+    return _filtered(rows, others, key, "left_anti")
+
+
+def _filtered(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     digest = f"xxhash64({key})"
     cell = f"({digest} & {MAX_CELLS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {shift}) & 63))" for shift in (40, 46, 52, 58))
     cells = aggregate(others, [f"{cell} AS filter_cell"], f"bit_or({bits}) AS filter_bits")
-    return rows.join(F.broadcast(cells), F.expr(f"{cell} = filter_cell AND (~filter_bits & ({bits})) = 0"), "left_semi")
+    return rows.join(F.broadcast(cells), F.expr(f"{cell} = filter_cell AND (~filter_bits & ({bits})) = 0"), how)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hoopmart.sources.topics import FolderTopic
-from hoopmart.storage.paths import Folder, write_new
+from hoopmart.storage.paths import PARQUET_CODEC, Folder, write_new
 
 
 def replay(messages: DataFrame, order: Sequence[str], topic: FolderTopic) -> FolderTopic:
@@ -21,7 +21,7 @@ def replay(messages: DataFrame, order: Sequence[str], topic: FolderTopic) -> Fol
     folder = Folder(topic.spark, topic.path)
     draft = folder.draft_name()
     in_order = messages.orderBy(*order).select(*topic.table.columns)
-    write_new(in_order, folder / draft, maxRecordsPerFile=topic.messages_per_file)
+    write_new(in_order, folder / draft, maxRecordsPerFile=topic.messages_per_file, compression=PARQUET_CODEC)
     files = sorted(folder.names(f"{draft}/part-*"), key=_task_and_file)
     for second, name in enumerate(files, int(time.time()) - len(files)):
         folder.set_time(f"{draft}/{name}", second)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hoopmart.operators.frames import aggregate
 from hoopmart.record import GAME_ID, LINE_KEY
 from hoopmart.tables import Table
 
@@ -53,6 +54,16 @@ class Partitioning:
         """The partitions that the rows lie in."""
         return sorted(row[0] for row in rows.selectExpr(self.value).distinct().collect())
 
+    def sizes(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows lie in each partition."""
+        return dict(aggregate(rows, [self.value], "count(*)").collect())
+
+    def pieces(self, scan: DataFrame) -> tuple[int, int]:
+        """How many files a scan would be written as without a shuffle, and how many rows it has."""
+        read = scan.selectExpr(f"{self.value} AS {self.column}", "spark_partition_id() AS task")
+        pieces = aggregate(read, read.columns, "count(*) AS size")
+        return tuple(pieces.selectExpr("count(*)", "coalesce(sum(size), 0)").first())
+
     def dealt(self, rows: DataFrame, partitions: int | None) -> DataFrame:
         """The rows of about so many partitions, arranged so that each is written as one file, or a large one as few."""
         rows, cores = self.labelled(rows), rows.sparkSession.sparkContext.defaultParallelism

@@ -8,6 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Hashes and JSON text hardly shrink under Spark's default codec.
+PARQUET_CODEC = "zstd"
+# Each open Parquet file takes a few MB of its task's memory.
+MAX_OPEN_FILES = 64
+
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches just this path."""
@@ -19,6 +24,29 @@ def write_new(rows: DataFrame, path: str, file_format: str = "parquet", **option
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(path, file_format, **options)
 
 
+def codec_of(file_format: str) -> str:
+    """How tables and topics are compressed. Formats that people read are left as they are."""
+    return PARQUET_CODEC if file_format == "parquet" else "none"
+
+
+def with_open_files(rows: DataFrame) -> DataFrame:
+    """The rows, set up so that a partitioned write keeps several files open and sorts only once they run out.
+
+    That is a setting of the session, so the rows move to a new one and the caller's stays as it is.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    writing = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if writing.conf.isModifiable(name) or not name.startswith("spark."):
+            writing.conf.set(name, value)
+    writing.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+    rows.createGlobalTempView(view)
+    try:
+        return writing.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 class Folder:
     """A folder on a shared file system. Names are relative to it and may contain slashes."""
 

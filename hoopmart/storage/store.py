@@ -31,13 +31,18 @@ from hoopmart.operators.frames import run_together, union_all
 from hoopmart.operators.reduction import in_partitions, possible_matches
 from hoopmart.record import GAME_ID
 from hoopmart.storage.partitioning import Partitioning, key_partition_count
-from hoopmart.storage.paths import Folder, write_new
+from hoopmart.storage.paths import PARQUET_CODEC, Folder, codec_of, with_open_files, write_new
 from hoopmart.storage.staging import Staging
 from hoopmart.tables import GAME_DIGITS, Table
 
 # The names of some partitions of a table, or None for all of it.
 Partitions = Collection[str] | None
 
+# Up to so many stat lines, shuffling them all costs less than finding those that need it.
+SMALL_MERGE_ROWS = 100_000
+# Stored rows that would make smaller files than this on average are shuffled, which compacts them.
+MIN_ROWS_PER_FILE = 5_000
+
 
 @dataclass
 class Version:
@@ -178,10 +183,15 @@ class Change:
 
         The rows are read more than once, so stage expensive ones.
         """
+        load = merge.Load(self._next.number, self._next.epoch, self._next.source)
+        partitioning = self.before.partitioning(table)
+        if partitioning and partitioning.may_be_skewed:
+            self._add(table, partial(self._merge_lines, table, rows, load))
+            return
 
         def content(touched: Partitions) -> DataFrame:
             stored = self.before.read_with_order(table, touched) if self.before.has(table) else None
-            return merge.merge(table, stored, rows, merge.Load(self._next.number, self._next.epoch, self._next.source))
+            return merge.merge(table, stored, rows, load)
 
         self._add(table, partial(self._write_touched, table, rows, content))
 
@@ -194,6 +204,29 @@ class Change:
             raise ValueError(f"{table.name} is written twice in one change")
         self._writes[table] = write
 
+    def _merge_lines(self, table: Table, rows: DataFrame, load: merge.Load) -> None:
+        """Upsert stat lines. In a large merge, those of games that it leaves alone go straight from file to file."""
+        stored, touched, pieces, held = None, None, 0, 0
+        if self.before.has(table):
+            partitioning = self.before.partitioning(table)
+            if not (sizes := partitioning.sizes(rows)):
+                return
+            touched, arrived = sorted(sizes), sum(sizes.values())
+            stored = self.before.read_with_order(table, touched)
+            pieces, held = partitioning.pieces(stored)
+        else:
+            arrived = rows.count()
+            self._next.game_digits[table.name] = table.game_digits
+        if arrived + held <= SMALL_MERGE_ROWS:
+            self._write_partitions(table, merge.merge(table, stored, rows, load), touched)
+            return
+        with Staging(self.before.spark) as staging:
+            contested = staging.stage(merge.contested_groups(table, stored, rows, GAME_ID))
+            loaded, kept = merge.merge_contested(table, stored, rows, load, contested)
+            if held < pieces * MIN_ROWS_PER_FILE:
+                loaded, kept = loaded.unionByName(kept), None
+            self._write_partitions(table, loaded, touched, kept)
+
     def _write_touched(self, table: Table, keys: DataFrame, content: Callable[[Partitions], DataFrame]) -> None:
         if not self.before.has(table):
             distinct = f"approx_count_distinct(xxhash64({', '.join(table.key)}), 0.1)"
@@ -224,14 +257,20 @@ class Change:
             self._write_partitions(table, rows, None)
         else:
             self._next.wholes[table.name] = folder = self._new_folder(table)
-            write_new(rows, self.before.root / folder, table.format)
+            write_new(rows, self.before.root / folder, table.format, compression=codec_of(table.format))
 
-    def _write_partitions(self, table: Table, rows: DataFrame, names: Partitions) -> int:
-        """Write the new content of these partitions, or of whichever the rows lie in; return how many rows it has."""
+    def _write_partitions(self, table: Table, rows: DataFrame, names: Partitions, kept: DataFrame | None = None) -> int:
+        """Write the new content of these partitions, or of whichever the rows lie in; return how many rows it has.
+
+        Further ``kept`` rows are written by the tasks that read them.
+        """
         root, folder, partitioning = self.before.root, self._new_folder(table), self._after.partitioning(table)
         prefix, written = f"{folder}/{partitioning.column}=", Observation()
         dealt = partitioning.dealt(rows, len(names) if names else self._next.key_partitions.get(table.name))
-        write_new(dealt.observe(written, F.count("*").alias("rows")), root / folder, partitionBy=partitioning.column)
+        if kept is not None:
+            dealt = with_open_files(partitioning.labelled(kept).unionByName(dealt))
+        counted = dealt.observe(written, F.count("*").alias("rows"))
+        write_new(counted, root / folder, partitionBy=partitioning.column, compression=PARQUET_CODEC)
         filled = {name.partition("=")[2] for name in root.names(f"{prefix}*")}
         emptied = set(names or ()) - filled
         for name in emptied:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hoopmart.functions.text import literal
 from hoopmart.operators.frames import aggregate, run_together
 from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.operators.ordered import number_rows
@@ -33,6 +34,9 @@ _MEASURES = {
     "first_offset": "min(msg_offset)",
     "last_offset": "max(msg_offset)",
 }
+# What orders the messages of a batch. The ``serial`` tells apart those that are equal in all else.
+_RANK = (f"{SOURCE_ORDER}.major", f"{SOURCE_ORDER}.minor", f"{SOURCE_ORDER}.step", "msg_key", "serial")
+_RANK_TYPE = "struct<major: bigint, minor: int, step: bigint, msg_key: string, serial: bigint>"
 
 
 @dataclass(frozen=True)
@@ -157,13 +161,17 @@ class Consumer(StreamJob):
         if order.needs_sequencing(messages):
             began_at = _positions_before(label, list(progress.values()))
             checked = order.sequenced(staging.stage(checked), began_at, staging)
+        checked = checked.selectExpr("*", "monotonically_increasing_id() AS serial")
         checked, measures = staging.stage_measured(checked, **_MEASURES)
         batch = _Batch(label, began_at, checked, **measures)
 
         end = batch.consumed if self.limit is None else min(batch.consumed, min(done.values()) + self._remaining())
         size = self.pace.batch_size or max(batch.consumed, 1)
-        if any(0 < cut < batch.consumed for cut in (size, end, *done.values())):
+        if size < batch.consumed:
             batch = batch.numbered(staging)
+        else:
+            covered = (batch.covered_by(table) for table in (self._receipts, self._dead_letters))
+            batch = batch.cut_after({end, *done.values(), *covered}, staging)
         writes = [partial(self._flush_all, layout, batch, range(done[layout], end, size)) for layout in self.layouts]
         if self.keep_receipts:
             writes.append(partial(batch.append_to, self._receipts, _receipts, end))
@@ -219,6 +227,16 @@ class _Batch:
     loaded: int
     first_offset: int | None
     last_offset: int | None
+    cuts: dict[int, str] = field(default_factory=dict)
+
+    def cut_after(self, places: Collection[int], staging: Staging) -> _Batch:
+        """Ready to be cut at a few places, by the ranks of the messages there. The messages themselves do not move."""
+        if not (inner := [place for place in places if 0 < place < self.consumed]):
+            return self
+        ranks = self.checked.selectExpr(*_RANK)
+        numbered = number_rows(ranks, "place", ranks.columns, staging=staging)
+        found = numbered.where(numbered["place"].isin(inner)).select("place", *ranks.columns).collect()
+        return replace(self, cuts={place: _rank(*map(literal, rank)) for place, *rank in found})
 
     def numbered(self, staging: Staging) -> _Batch:
         """Staged in the topic's order, so that reading a part skips the files of the others."""
@@ -226,23 +244,37 @@ class _Batch:
         return replace(self, checked=staging.stage(rows.repartitionByRange("place")))
 
     def part(self, start: int, end: int) -> _Batch:
-        """The messages after the first ``start`` up to the ``end``-th. Only a numbered batch has smaller parts."""
+        """The messages after the first ``start`` up to the ``end``-th. Number or cut the batch for smaller parts."""
         checked = self._between(start, end)
         if checked is self.checked:
             return self
         return _Batch(self.label, self.began_at, checked, *checked.selectExpr(*_MEASURES.values()).first())
 
-    def append_to(self, table: Deliveries, rows_of: Callable[[DataFrame], DataFrame], end: int) -> None:
-        """Append rows for those of the first ``end`` messages that no earlier run, with whatever limit, has covered."""
+    def covered_by(self, table: Deliveries) -> int:
+        """For how many of the first messages earlier runs have appended their rows."""
         start = 0
         while covered := table.origin_of(f"{self.label} after {start}"):
             start = int(covered)
+        return start
+
+    def append_to(self, table: Deliveries, rows_of: Callable[[DataFrame], DataFrame], end: int) -> None:
+        """Append rows for those of the first ``end`` messages that no earlier run, with whatever limit, has covered."""
+        start = self.covered_by(table)
         if start < end:
             table.append(rows_of(self._between(start, end)), f"{self.label} after {start}", origin=str(end))
 
     def _between(self, start: int, end: int) -> DataFrame:
-        is_whole = (start, end) == (0, self.consumed)
-        return self.checked if is_whole else self.checked.where(f"place > {start} AND place <= {end}")
+        if (start, end) == (0, self.consumed):
+            return self.checked
+        if not self.cuts:
+            return self.checked.where(f"place > {start} AND place <= {end}")
+        after = f"{_rank(*_RANK)} > {self.cuts[start]}" if start else "true"
+        until = f"{_rank(*_RANK)} <= {self.cuts[end]}" if end < self.consumed else "true"
+        return self.checked.where(f"{after} AND {until}")
+
+
+def _rank(*parts: str) -> str:
+    return f"CAST(struct({', '.join(parts)}) AS {_RANK_TYPE})"
 
 
 def _positions_before(label: str, progress: list[_Progress]) -> order.Positions:
