@@ -4,15 +4,17 @@ from collections import Counter
 
 import pytest
 
+from hoopmart.layouts.graph import PLAYED_IN
 from hoopmart.operators.merge import source_order
+from hoopmart.plans import batch
 from hoopmart.sources.dataset import Dataset
 from hoopmart.sources.topics import FolderTopic
 from hoopmart.storage.paths import write_new
 from hoopmart.storage.store import TableStore
 from hoopmart.streaming.consumer import Consumer
-from hoopmart.tables import FACTS
+from hoopmart.tables import DOCUMENTS, FACTS
 from hoopmart.warehouse import STAR, Warehouse
-from tests.builders import GAME, deliver, event, fact, frame, payload, rows
+from tests.builders import GAME, deliver, entry, event, fact, frame, line, payload, raw_input, rows
 from tests.execution import executed
 
 STORED = [fact(f"00224{game:05d}", person=person, points=1) for game in range(1, 201) for person in range(5)]
@@ -80,3 +82,14 @@ def test_a_limit_cuts_between_equal_offsets_without_copying_the_batch(spark, war
         assert warehouse.view().facts.count() == len(STORED) + new_lines
         assert rows(consumer.dead_letters(), "msg_offset") == dead
     assert sum(staged) == 2
+
+
+def test_the_scheduled_run_shuffles_no_other_games_in_any_layout(spark, shuffled, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    games = (line(*(entry(person, game=f"00224{game:05d}", points=1) for person in range(5))) for game in range(100))
+    batch.load(raw_input(spark, *games), warehouse)
+    shuffled.clear()
+    batch.recurring_batch(raw_input(spark, line(entry(1, points=5), entry(1, points=3), entry(9, points=7))), warehouse)
+    assert all(0 < shuffled[table.name] < 50 for table in (FACTS, DOCUMENTS, PLAYED_IN))
+    assert rows(warehouse.holdings(), "stat_lines", "total_points") == [(501, 509)] * 3
+    assert rows(warehouse.store("document").read(DOCUMENTS), "doc_id") == list(range(1, 502))
