@@ -1,6 +1,6 @@
 """PageRank and neighbour counts in a graph that is given as cliques: two nodes are linked once per shared clique.
 
-The links are never listed. Every staged table has at most two rows per membership, however large a clique is.
+The links are never stored. Every staged table has at most two rows per membership, however large a clique is.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from hoopmart.operators.graphs import iterate
 from hoopmart.operators.ordered import number_rows
 from hoopmart.storage.staging import Staging
 
+# The largest clique that is packed into a block, and about how many memberships a block holds at most.
+MAX_PACKED_SIZE = 64
+MEMBERS_PER_BLOCK = 2_000
+
 
 def distinct_cliques(memberships: DataFrame, staging: Staging) -> DataFrame:
     """Distinct rows of ``clique`` and ``node``, staged, with each set of two or more members just once.
@@ -27,47 +31,60 @@ def distinct_cliques(memberships: DataFrame, staging: Staging) -> DataFrame:
 
 
 class CliqueGraph:
-    """Built from distinct rows of ``clique`` and ``node``. Results cover the nodes that have a neighbour."""
+    """Built from distinct rows of ``clique`` and ``node``. Results cover the nodes that have a neighbour.
+
+    Small cliques with the same best-linked member tend to overlap, so they are packed into *blocks* of one row each. A
+    node then exchanges one value with each of its blocks, rather than with each of its cliques. The members of a large
+    clique stay rows of their own, which any number of tasks can share.
+    """
 
     def __init__(self, memberships: DataFrame, staging: Staging):
         self._staging = staging
-        self._members = distinct_cliques(memberships, staging)
-        self._nodes, linked = staging.stage_measured(
-            aggregate(
-                self._members,
-                ["node"],
-                "sum(weight * (size - 1)) AS strength",
-                "sum(weight) AS memberships",
-                "max(struct(size, clique)) AS home",
-            ),
+        members = distinct_cliques(memberships, staging)
+        nodes, found = staging.stage_measured(
+            aggregate(members, ["node"], "sum(weight * (size - 1)) AS strength", "max(struct(size, clique)) AS home"),
             nodes="count(*)",
+            largest="coalesce(max(home.size), 0)",
         )
-        self._linked_nodes = linked["nodes"]
+        self._linked_nodes = found["nodes"]
+        self._nodes = staging.stage(number_rows(nodes, "number", ["home.clique", "node"], staging=staging))
+        members = members.join(self._nodes.selectExpr("node", "number", "strength", "home.clique AS home"), "node")
+        is_large = f"size > {MAX_PACKED_SIZE}"
+        self._blocks = staging.stage(_blocks(members.where(f"NOT {is_large}"), staging))
+        self._large = staging.stage(members.where(is_large)) if found["largest"] > MAX_PACKED_SIZE else None
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``node`` with its number of distinct ``neighbours``.
 
-        A node's largest clique, its home, counts by its size alone, so one huge clique costs no more than its members.
-        Its other cliques are united as bitmaps of 64 nodes a word, which are dense since nodes are numbered by home.
+        A node's cliques are united as bitmaps of 64 nodes a word, which are dense since nodes are numbered by home,
+        their largest clique. A large home counts by its size alone, so one huge clique costs no more than its members.
         """
-        nodes = self._nodes.selectExpr("node", "home.clique AS home", "home.size - 1 AS neighbours")
-        numbered = number_rows(nodes.drop("neighbours"), "number", ["home", "node"], staging=self._staging)
-        members = self._staging.stage(self._members.join(numbered, "node").selectExpr("clique", *numbered.columns))
-        bits = "bit_or(shiftleft(1L, int(number % 64))) AS bits"
-        bitmaps = self._staging.stage(aggregate(members, ["clique", "number DIV 64 AS word"], bits))
-        away = members.where("clique <> home").join(bitmaps, "clique")
-        met = aggregate(away, ["node", "home", "word"], "bit_or(bits) AS bits")
-        at_home = bitmaps.selectExpr("clique AS home", "word", "bits AS home_bits")
-        strangers = met.join(at_home, ["home", "word"], "left").selectExpr(
-            "node", "bit_count(bits & ~coalesce(home_bits, 0)) AS neighbours"
+        bit = "shiftleft(1L, int({0} % 64))".format
+        packed = (
+            self._blocks.selectExpr("explode(transform(cliques, one -> transform(one.seats, i -> numbers[i]))) AS own")
+            .selectExpr("own", "explode_outer(own) AS number")
+            .selectExpr("number", "explode_outer(own) AS other")
+            .selectExpr("number", "other DIV 64 AS word", f"{bit('other')} AS bits")
         )
-        return aggregate(union_all([nodes, strangers]), ["node"], "sum(neighbours) AS neighbours")
+        has_large_home = f"home.size > {MAX_PACKED_SIZE}"
+        counts = [self._nodes.selectExpr("number", f"IF({has_large_home}, home.size, 0) - 1 AS neighbours")]
+        if self._large is None:
+            met = aggregate(packed, ["number", "word"], "bit_or(bits) AS bits")
+        else:
+            bitmaps = aggregate(self._large, ["clique", "number DIV 64 AS word"], f"bit_or({bit('number')}) AS bits")
+            bitmaps = self._staging.stage(bitmaps)
+            away = self._large.where("clique <> home").join(bitmaps, "clique").select(*packed.columns)
+            met = aggregate(packed.union(away), ["number", "word"], "bit_or(bits) AS bits")
+            homes = self._nodes.where(has_large_home).selectExpr("number", "home.clique AS clique")
+            at_home = met.join(homes, "number").join(bitmaps.withColumnRenamed("bits", "home_bits"), ["clique", "word"])
+            counts.append(at_home.selectExpr("number", "-bit_count(bits & home_bits) AS neighbours"))
+        counts.append(met.selectExpr("number", "bit_count(bits) AS neighbours"))
+        return self._by_node(aggregate(union_all(counts), ["number"], "sum(neighbours) AS neighbours"))
 
     def page_rank(self, nodes: int, damping: float, iterations: int) -> tuple[DataFrame, float]:
         """The weighted PageRank ``score`` of each linked ``node``, and the score of all others among the ``nodes``.
 
-        Every member pays one share into its clique's pool and receives the whole pool. A private pool with a negative
-        weight takes its own shares out again, so that a step reads the scores only once.
+        Every member pays one share into its clique's pool and receives the pool without that share.
 
         Unlinked nodes all have one score and pass it on evenly, so it follows from the counts alone. It is also what
         every linked node gets besides its neighbours' shares.
@@ -75,16 +92,53 @@ class CliqueGraph:
         floors = [1 / nodes]
         for _ in range(iterations):
             floors.append((1 - damping + damping * (nodes - self._linked_nodes) * floors[-1]) / nodes)
-        shared = self._members.join(self._nodes, "node").selectExpr(
-            "node", "concat('clique ', clique) AS pool", "weight", "strength"
-        )
-        private = self._nodes.selectExpr("node", "concat('node ', node) AS pool", "-memberships AS weight", "strength")
-        stakes = self._staging.stage(shared.unionByName(private))
+        seats = self._blocks.selectExpr("block", "explode(numbers) AS number")
+        routes = self._staging.stage(seats.join(self._nodes.select("number", "strength"), "number"))
 
         def step(scores: DataFrame, iteration: int) -> DataFrame:
-            pools = aggregate(join_per_key(stakes, scores, "node"), ["pool"], "sum(score / strength) AS paid")
-            score = f"{literal(floors[iteration + 1])} + {literal(damping)} * sum(weight * paid) AS score"
-            return aggregate(join_per_key(stakes, pools, "pool"), ["node"], score)
+            received = self._passed_in_blocks(routes.join(scores, "number"))
+            if self._large is not None:
+                received = received.union(self._passed_in_large_cliques(scores))
+            score = f"{literal(floors[iteration + 1])} + {literal(damping)} * sum(received) AS score"
+            return aggregate(received, ["number"], score)
+
+        start = self._nodes.selectExpr("number", f"{literal(floors[0])} AS score")
+        scores = iterate(start, step, iterations, stage_every=4 if self._large is None else 1, staging=self._staging)
+        return self._by_node(scores), floors[-1]
+
+    def _passed_in_blocks(self, routed: DataFrame) -> DataFrame:
+        # Lists do not shrink by being collected before the shuffle; they only take more room in it.
+        sent = routed.selectExpr("block", "number", "score / strength AS share").repartition("block")
+        shares = aggregate(sent, ["block"], "sort_array(collect_list(struct(number, share))).share AS shares")
+        pools = "transform(cliques, one -> aggregate(one.seats, 0D, (paid, seat) -> paid + shares[seat])) AS pools"
+        return (
+            self._blocks.join(shares, "block")
+            .selectExpr("*", pools)
+            .selectExpr("*", "posexplode_outer(cliques) AS (index, clique)")
+            .selectExpr("*", "explode_outer(clique.seats) AS seat")
+            .selectExpr("numbers[seat] AS number", "clique.weight * (pools[index] - shares[seat]) AS received")
+        )
 
-        start = self._nodes.selectExpr("node", f"{literal(floors[0])} AS score")
-        return iterate(start, step, iterations, stage_every=4, staging=self._staging), floors[-1]
+    def _passed_in_large_cliques(self, scores: DataFrame) -> DataFrame:
+        paying = join_per_key(self._large, scores, "number").selectExpr("*", "score / strength AS share")
+        pools = aggregate(paying, ["clique"], "sum(share) AS pool")
+        return join_per_key(paying, pools, "clique").selectExpr("number", "weight * (pool - share) AS received")
+
+    def _by_node(self, by_number: DataFrame) -> DataFrame:
+        return self._nodes.select("node", "number").join(by_number, "number").drop("number")
+
+
+def _blocks(members: DataFrame, staging: Staging) -> DataFrame:
+    """Per ``block`` the sorted ``numbers`` of its nodes, and its ``cliques``, whose ``seats`` are indexes into them."""
+    packed = ("max_by(number, struct(strength, number)) AS anchor", "sort_array(collect_list(number)) AS members")
+    cliques = staging.stage(aggregate(members.repartition("clique"), ["clique", "weight"], *packed))
+    parts = aggregate(cliques, ["anchor"], f"ceil(sum(size(members)) / {MEMBERS_PER_BLOCK}) AS parts")
+    # Should two hashes collide, their cliques merely share a block.
+    block = "hash(anchor, pmod(xxhash64(clique), parts)) AS block"
+    placed = join_per_key(cliques, parts, "anchor").selectExpr(block, "struct(weight, members) AS clique")
+    seats = "transform(one.members, number -> int(array_position(numbers, number)) - 1) AS seats"
+    return (
+        aggregate(placed, ["block"], "collect_list(clique) AS cliques")
+        .selectExpr("*", "sort_array(array_distinct(flatten(cliques.members))) AS numbers")
+        .selectExpr("block", "numbers", f"transform(cliques, one -> struct(one.weight AS weight, {seats})) AS cliques")
+    )

@@ -15,6 +15,7 @@ from hoopmart.sources.dataset import Dataset
 from hoopmart.storage.staging import Staging
 from tests.builders import fact, rows, star, tuples
 from tests.comparison import assert_matches_statement
+from tests.execution import executed, without_broadcasts
 
 
 @pytest.mark.parametrize("group", [["name"], []])
@@ -126,6 +127,23 @@ def test_page_rank(spark, network):
     assert rows(teammates.page_rank(star(spark, network).facts)) == expected
 
 
+def test_page_rank_with_large_cliques_beside_split_blocks(spark, network, monkeypatch):
+    monkeypatch.setattr("hoopmart.analytics.teammates.PAGE_RANK_ITERATIONS", 3)
+    facts = star(spark, network).facts
+    expected = [(*counted, pytest.approx(score, rel=1e-10)) for *counted, score in rows(teammates.page_rank(facts))]
+    monkeypatch.setattr("hoopmart.operators.cliques.MAX_PACKED_SIZE", 3)
+    monkeypatch.setattr("hoopmart.operators.cliques.MEMBERS_PER_BLOCK", 3)
+    assert rows(teammates.page_rank(facts)) == expected
+
+
+def test_overlapping_lineups_exchange_values_per_player_and_not_per_appearance(spark):
+    chance, session = random.Random(3), without_broadcasts(spark)
+    members = [(clique, node) for clique in range(200) for node in chance.sample(range(15), 10)]
+    graph = CliqueGraph(tuples(session, members, clique="int", node="bigint"), Staging(session))
+    exchanges = executed(graph.page_rank(15, 0.85, 1)[0]).find("ShuffleExchange")
+    assert sum(step.metric("shuffleRecordsWritten") for step in exchanges) < len(members) / 4
+
+
 def test_percentiles_are_within_their_rank_error(spark, data_dir):
     stored = Dataset(spark, data_dir).star()
     played = stored.facts.where("minutes_played_seconds > 0").join(in_season(stored.games), "source_game_id")
