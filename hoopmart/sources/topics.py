@@ -48,12 +48,17 @@ class Topic(Source, Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet, for one sender at a time. A delivery appears whole, and only once per label."""
+    """A topic kept as Parquet, for one sender at a time. A delivery appears whole, and only once per label.
+
+    If it has too few files for the cores when a stream starts, all batches are dealt out to them, unless the reader
+    takes them ``as_stored``.
+    """
 
     spark: SparkSession
     path: str
     table: Table = EVENTS
     messages_per_file: int = 500_000
+    as_stored: bool = False
 
     @property
     def name(self) -> str:
@@ -73,7 +78,7 @@ class FolderTopic:
         # A file stream takes a folder or a glob. Written as a glob, the path may also be a single file.
         parent, slash, last = escape_glob(self.path.rstrip("/")).rpartition("/")
         messages = reader.parquet(f"{parent}{slash}{{{last}}}")
-        return spread(messages, "msg_offset") if is_narrow(self.read()) else messages
+        return spread(messages, "msg_offset") if not self.as_stored and is_narrow(self.read()) else messages
 
     def send(self, messages: DataFrame, label: str, origin: str = "") -> int:
         placed = derive(messages, msg_offset=f"bigint(msg_offset) + {self._next_offset()}")
@@ -101,7 +106,7 @@ class KeptTopic(FolderTopic):
         return self._without_replaced(super().read())
 
     def stream(self, batch_bytes: int) -> DataFrame:
-        written = FolderTopic(self.spark, self.path, self.table).stream(batch_bytes)
+        written = FolderTopic(self.spark, self.path, self.table, as_stored=self.as_stored).stream(batch_bytes)
         return self._without_replaced(written).drop("event_id")
 
     def _without_replaced(self, messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.storage.paths import Folder, escape_glob, write_new
+from hoopmart.storage.paths import Folder, codec_of, escape_glob, write_new
 from hoopmart.tables import Table
 
 _NUMBER = "[0-9]" * 10
@@ -64,7 +64,8 @@ class Deliveries:
             return slip["rows"]
         draft, written = self.folder.draft_name(), Observation()
         rows = rows.selectExpr(*self.table.columns).observe(written, F.count("*").alias("rows"))
-        write_new(rows, self.folder / draft, self.table.format, maxRecordsPerFile=rows_per_file)
+        codec = codec_of(self.table.format)
+        write_new(rows, self.folder / draft, self.table.format, maxRecordsPerFile=rows_per_file, compression=codec)
         if index is not None:
             write_new(index, self.folder / f"{draft}/{_INDEX}")
         self.folder.write_text(f"{draft}/{_SLIP}", json.dumps({"label": label, "origin": origin, **written.get}))

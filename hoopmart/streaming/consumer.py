@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoopmart.functions.text import literal
-from hoopmart.operators.frames import aggregate, run_together
+from hoopmart.operators.frames import aggregate, run_together, spread
 from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.operators.ordered import number_rows
-from hoopmart.sources.topics import Source
+from hoopmart.sources.topics import FolderTopic, Source
 from hoopmart.storage.deliveries import Deliveries
 from hoopmart.storage.staging import Staging
 from hoopmart.streaming import events, order
@@ -101,6 +101,8 @@ class Consumer(StreamJob):
             raise ValueError(f"the limit must not be negative, but is {limit}")
         reading = f"{topic.name} by {group}" if group else topic.name
         self.name = f"{layout}-{hashlib.sha256(reading.encode()).hexdigest()[:12]}"
+        if isinstance(topic, FolderTopic):
+            topic = replace(topic, as_stored=True)
         super().__init__(topic, warehouse.root / f"consumers/{self.name}", pace)
         self.warehouse = warehouse
         self.layouts = chosen_layouts(layout)
@@ -157,6 +159,9 @@ class Consumer(StreamJob):
         """Load as much of a batch as the limit allows."""
         progress = {layout: self._progress(layout) for layout in self.layouts}
         done = {layout: mark.messages if mark.batch == label else 0 for layout, mark in progress.items()}
+        # Shuffling the texts pays only for a batch that would leave half of the cores idle.
+        if 2 * messages.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism:
+            messages = spread(messages, "msg_offset")
         checked, began_at = events.check_messages(messages), None
         if order.needs_sequencing(messages):
             began_at = _positions_before(label, list(progress.values()))

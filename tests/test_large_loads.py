@@ -12,6 +12,7 @@ from hoopmart.sources.topics import FolderTopic
 from hoopmart.storage.paths import write_new
 from hoopmart.storage.store import TableStore
 from hoopmart.streaming.consumer import Consumer
+from hoopmart.streaming.jobs import BATCH_BYTES_PER_CORE
 from hoopmart.tables import DOCUMENTS, FACTS
 from hoopmart.warehouse import STAR, Warehouse
 from tests.builders import GAME, deliver, entry, event, fact, frame, line, payload, raw_input, rows
@@ -93,3 +94,11 @@ def test_the_scheduled_run_shuffles_no_other_games_in_any_layout(spark, shuffled
     assert all(0 < shuffled[table.name] < 50 for table in (FACTS, DOCUMENTS, PLAYED_IN))
     assert rows(warehouse.holdings(), "stat_lines", "total_points") == [(501, 509)] * 3
     assert rows(warehouse.store("document").read(DOCUMENTS), "doc_id") == list(range(1, 502))
+
+
+def test_a_consumer_that_starts_on_an_empty_topic_does_not_shuffle_every_batch(spark, warehouse, tmp_path, capsys):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    Consumer(topic, warehouse).topic.stream(BATCH_BYTES_PER_CORE).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    deliver(topic, {0: event()})
+    assert [path.split(".")[-2] for path in topic.read().inputFiles()] == ["zstd"]
