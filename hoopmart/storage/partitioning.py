@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hoopmart.operators.frames import aggregate
 from hoopmart.record import GAME_ID, LINE_KEY
-from hoopmart.tables import Table
+from hoopmart.tables import GAME_DIGITS, Table
 
 GAMES, KEYS = "games", "keys"
+# Every partition is a folder to create, commit and list. Beyond this many, that outweighs their rows unless each has
+# about ROWS_PER_PARTITION.
+FEW_PARTITIONS = 64
+ROWS_PER_PARTITION = 10_000
 
 
 def key_partition_count(rows: int) -> int:
@@ -22,6 +27,14 @@ def key_partition_count(rows: int) -> int:
     return 1 << (math.isqrt(rows) // 2).bit_length()
 
 
+def game_digits_for(sizes: Mapping[str, int], digits: int) -> int:
+    """The finest cut that is worth its folders, for rows of these ``sizes`` in partitions by so many ``digits``."""
+    names, most = set(sizes), max(FEW_PARTITIONS, sum(sizes.values()) // ROWS_PER_PARTITION)
+    while digits < GAME_DIGITS and len(names) > most:
+        names, digits = {name[:-1] if name.isdigit() else name for name in names}, digits + 1
+    return digits
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition ``column``, its ``value``, the ``order`` within a partition, and whether sizes may be uneven."""

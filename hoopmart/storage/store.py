@@ -30,7 +30,7 @@ from hoopmart.operators import merge
 from hoopmart.operators.frames import run_together, union_all
 from hoopmart.operators.reduction import in_partitions, possible_matches
 from hoopmart.record import GAME_ID
-from hoopmart.storage.partitioning import Partitioning, key_partition_count
+from hoopmart.storage.partitioning import Partitioning, game_digits_for, key_partition_count
 from hoopmart.storage.paths import PARQUET_CODEC, Folder, codec_of, with_open_files, write_new
 from hoopmart.storage.staging import Staging
 from hoopmart.tables import GAME_DIGITS, Table
@@ -216,7 +216,7 @@ class Change:
             pieces, held = partitioning.pieces(stored)
         else:
             arrived = rows.count()
-            self._next.game_digits[table.name] = table.game_digits
+            self._cut_by_game(table, rows)
         if arrived + held <= SMALL_MERGE_ROWS:
             self._write_partitions(table, merge.merge(table, stored, rows, load), touched)
             return
@@ -228,6 +228,10 @@ class Change:
             self._write_partitions(table, loaded, touched, kept)
 
     def _write_touched(self, table: Table, keys: DataFrame, content: Callable[[Partitions], DataFrame]) -> None:
+        if table.by_game and not self.before.has(table):
+            self._cut_by_game(table, keys)
+            self._write_partitions(table, content(None), None)
+            return
         if not self.before.has(table):
             distinct = f"approx_count_distinct(xxhash64({', '.join(table.key)}), 0.1)"
             self._write_whole(table, content(None), keys.selectExpr(distinct).first()[0] if table.by_key else None)
@@ -242,6 +246,13 @@ class Change:
             if count and key_partition_count(per_partition * count // 4) > count:
                 self._write_whole(table, self._after.read_with_order(table), per_partition * count)
 
+    def _cut_by_game(self, table: Table, keys: DataFrame) -> None:
+        """Choose a new table's cut: the one it asks for, or a coarser one if its first rows are spread too thinly."""
+        digits = table.game_digits
+        if digits < GAME_DIGITS:
+            digits = game_digits_for(Partitioning.by_game(table, digits).sizes(keys), digits)
+        self._next.game_digits[table.name] = digits
+
     def _write_whole(self, table: Table, rows: DataFrame, size: int | None = None) -> None:
         if table.by_key and size is None:
             with Staging(self.before.spark) as staging:

@@ -21,7 +21,8 @@ from hoopmart.record import (
 )
 
 # Games share a partition if their ids differ only in so many last digits. Live tables change every few seconds, so
-# theirs hold at most 1,000 games rather than 100,000.
+# theirs hold at most 1,000 games rather than 100,000, unless they start from a backlog that would leave most of those
+# nearly empty.
 GAME_DIGITS, LIVE_GAME_DIGITS = 5, 3
 
 

@@ -251,6 +251,20 @@ def test_a_correction_opens_and_rewrites_only_its_own_thousand_games(spark, file
     assert dict(rows(totals.result(), "source_game_id", "team_points")) == dict.fromkeys(games, 2) | {games[1]: 9}
 
 
+def test_a_thinly_spread_backlog_is_cut_coarser_and_still_follows_corrections(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    board, games = Scoreboard(topic, str(tmp_path / "board")), [f"00224{1_000 * at:05d}" for at in range(100)]
+    deliver(topic, {at: event(payload(game=game, home_away="home", points=2)) for at, game in enumerate(games)})
+    board.run()
+    before = {table: files(board.store, table) for table in (CURRENT_LINES, SCOREBOARD)}
+    assert [len(partitions(own)) for own in before.values()] == [10, 10]
+
+    deliver(topic, {100: event(payload(game=games[42], home_away="home", points=7))})
+    assert dict(rows(board.run().result(), "source_game_id", "home_points")) == dict.fromkeys(games, 2) | {games[42]: 7}
+    for table, earlier in before.items():
+        assert_one_file_replaced(earlier, files(board.store, table))
+
+
 def test_live_leaders_read_one_partition_and_replace_a_leader_who_falls(spark, conferences, files_read, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     job = LiveBoard(PLAYER_LEADERS, conferences, topic, str(tmp_path / "job"))
