@@ -17,14 +17,17 @@ GAMES, KEYS = "games", "keys"
 # about ROWS_PER_PARTITION.
 FEW_PARTITIONS = 64
 ROWS_PER_PARTITION = 10_000
+KEYS_PER_PARTITION = 1 << 16
 
 
 def key_partition_count(rows: int) -> int:
-    """A power of two near half the root of the rows: 64 for 10,000, and 16,384 for a billion.
+    """A power of two up to about half the root of the rows: 64 from 10,000 to four million, and 16,384 for a billion.
 
-    The cost of changing one key and the number of files then both grow only with the root of the table's size.
+    The number of files then grows only with the root of the table's size. Any sizeable load rewrites all of them, so
+    there are more than ``FEW_PARTITIONS`` only where one would otherwise hold over ``KEYS_PER_PARTITION``.
     """
-    return 1 << (math.isqrt(rows) // 2).bit_length()
+    needed = max(FEW_PARTITIONS, 1 << (rows // KEYS_PER_PARTITION).bit_length())
+    return min(1 << (math.isqrt(rows) // 2).bit_length(), needed)
 
 
 def game_digits_for(sizes: Mapping[str, int], digits: int) -> int:

@@ -16,6 +16,7 @@ from hoopmart.plans.discovery import with_stored
 from hoopmart.reports import seasons
 from hoopmart.reports.summaries import PLAYER_SEASON_SUMMARY, TEAM_GAME_SUMMARY, player_season_totals, team_game_totals
 from hoopmart.sources.topics import FolderTopic
+from hoopmart.storage.partitioning import key_partition_count
 from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Snapshot, TableStore
 from hoopmart.streaming.consumer import Consumer
@@ -101,6 +102,11 @@ def test_a_table_by_key_equals_a_dictionary_while_it_grows(spark, store):
     assert (rows(changed, "id"), len(changed.inputFiles())) == ([first], 1)
 
 
+def test_a_table_by_key_gets_many_partitions_only_once_they_are_well_filled():
+    sizes = (10_000, 750_000, 4_000_000, 20_000_000, 1_000_000_000)
+    assert [key_partition_count(size) for size in sizes] == [64, 64, 64, 512, 16_384]
+
+
 def test_a_stored_table_keeps_its_cut_until_it_is_replaced(spark, store):
     def scores(by_game):
         return tuples(spark, by_game.items(), **coarse.columns)
