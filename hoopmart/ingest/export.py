@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.json_text import json_string
 from hoopmart.layouts.view import StarView
-from hoopmart.operators.frames import aggregate
+from hoopmart.operators.frames import aggregate, derive, evaluate_once
 from hoopmart.operators.ordered import number_rows
+from hoopmart.operators.ranking import row_number
 from hoopmart.record import BOX_SCORE_FIELDS, GAME_ID, PERSON_ID, SOURCE_NAMES, TEAM_ID
-from hoopmart.storage.staging import stage
+from hoopmart.storage.paths import escape_glob
+from hoopmart.tables import struct_type
 
 ROWS_PER_PIECE = 10_000
+# A row takes several times the room in memory that it does in a shuffle, so tasks are sized by rows.
+ROWS_PER_TASK = 50_000
 
 _CLOCK = (
     "IF(minutes_played_seconds > 0, "
@@ -24,33 +29,56 @@ _LISTS = {"person_ids": PERSON_ID, "family_names": "family_name", "minutes": "mi
 
 
 def box_score_lines(star: StarView) -> DataFrame:
-    """One row per game with its line as ``body``. Rows are keyed by team, then person; nulls become "" or 0.
+    """One row per game with its line as ``body``. Rows are keyed by team, then person; nulls become "" or 0."""
+    return _described(_bodies(star))
 
-    Rows are numbered, formatted and joined in pieces of bounded size. All that is left for the one task that must
-    produce a game's line is to put its pieces end to end.
+
+def export_lines(star: StarView, path: str, compression: str = "gzip") -> DataFrame:
+    """Write the games as JSON-lines files to a new folder, and return their ``box_score_lines`` as read from there.
+
+    The batch load reads the compressed files as they are. The ``compression`` ``none`` gives plain ones.
     """
-    lines = star.facts.join(star.teams, TEAM_ID, "left").join(star.players, PERSON_ID, "left")
-    values = lines.selectExpr(*(f"{_value(name)} AS {name}" for name in SOURCE_NAMES))
-    rows = number_rows(values, "number", [TEAM_ID, PERSON_ID], [GAME_ID]).selectExpr(
-        GAME_ID,
-        "number",
-        f"number div {ROWS_PER_PIECE} AS piece",
-        *(f"array({name}) AS {listed}" for listed, name in _LISTS.items()),
-        f"{_cells()} AS cells",
-    )
-    games = _joined(_joined(rows, [GAME_ID, "piece"], order="number"), [GAME_ID], order="piece")
+    bodies = _bodies(star)
+    bodies.write.text(path, compression)
+    return _described(bodies.sparkSession.read.text(escape_glob(path)))
+
+
+def _bodies(star: StarView) -> DataFrame:
+    """Each game's line. The rows of a large game are numbered, formatted and joined in pieces of bounded size.
+
+    All that is then left for the one task that must produce its line is to put the pieces end to end.
+    """
+    sizes = aggregate(star.facts, [GAME_ID], "count(*) AS size")
+    largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
+    tasks = max(math.ceil(total / ROWS_PER_TASK), sizes.sparkSession.sparkContext.defaultParallelism)
+    lines = derive(star.facts, **{GAME_ID: _value(GAME_ID)}).join(star.players, PERSON_ID, "left")
+
+    def values(rows: DataFrame) -> DataFrame:
+        filled = (f"{_value(name)} AS {name}" for name in SOURCE_NAMES if name != GAME_ID)
+        return rows.join(star.teams, TEAM_ID, "left").selectExpr(GAME_ID, *filled)
+
+    if largest <= ROWS_PER_PIECE:
+        number = f"{row_number([GAME_ID], [TEAM_ID, PERSON_ID])} AS number"
+        games = _formatted(values(lines.repartition(tasks, GAME_ID)).selectExpr("*", number), [GAME_ID])
+    else:
+        rows = number_rows(values(lines), "number", [TEAM_ID, PERSON_ID], [GAME_ID])
+        rows = rows.selectExpr("*", f"number div {ROWS_PER_PIECE} AS piece").repartition(tasks, GAME_ID, "piece")
+        games = _joined(_formatted(rows, [GAME_ID, "piece"]))
     members = ", ".join(
         f"""concat('"{source}":{{', cells[{index}], '}}')""" for index, source in enumerate(SOURCE_NAMES.values())
     )
-    body = f"concat('{{', concat_ws(',', {members}), '}}') AS body"
-    return games.selectExpr(GAME_ID, "bigint(size(person_ids)) AS player_rows", *_LISTS, body)
+    return games.selectExpr(f"concat('{{', concat_ws(',', {members}), '}}') AS body")
 
 
-def export_lines(star: StarView, path: str) -> DataFrame:
-    """Write the games as JSON-lines files to a new folder, and return them."""
-    lines = stage(box_score_lines(star))
-    lines.selectExpr("body").write.text(path)
-    return lines
+def _described(bodies: DataFrame) -> DataFrame:
+    """The lines with their game, their number of rows and their lists."""
+    read = {SOURCE_NAMES[name]: f"map<string, {BOX_SCORE_FIELDS[name]}>" for name in (GAME_ID, *_LISTS.values())}
+    return evaluate_once(bodies.toDF("body"), "game", f"from_json(body, '{struct_type(read)}')").selectExpr(
+        f"game.gameId['0'] AS {GAME_ID}",
+        "bigint(size(game.gameId)) AS player_rows",
+        *(f"map_values(game.{SOURCE_NAMES[name]}) AS {listed}" for listed, name in _LISTS.items()),
+        "body",
+    )
 
 
 def _value(name: str) -> str:
@@ -59,18 +87,20 @@ def _value(name: str) -> str:
     return f"coalesce({name}, '')" if BOX_SCORE_FIELDS[name] == "string" else f"coalesce({name}, 0)"
 
 
-def _cells() -> str:
-    """A row's ``"key":value`` text for each source field."""
-    texts = (json_string(name) if BOX_SCORE_FIELDS[name] == "string" else f"string({name})" for name in SOURCE_NAMES)
-    return f"""transform(array({', '.join(texts)}), text -> concat('"', number - 1, '":', text))"""
+def _formatted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's numbered rows as one, with the ``"key":value`` texts of each source field as ``cells``."""
+
+    def cells(name: str) -> str:
+        text = json_string(f"line.{name}") if BOX_SCORE_FIELDS[name] == "string" else f"string(line.{name})"
+        return f"array_join(transform(lines, line -> concat(line.label, {text})), ',')"
 
+    line = f"""struct(number, concat('"', number - 1, '":') AS label, {', '.join(SOURCE_NAMES)})"""
+    collected = aggregate(rows, key, f"sort_array(collect_list({line})) AS lines")
+    return evaluate_once(collected, "cells", f"array({', '.join(map(cells, SOURCE_NAMES))})").drop("lines")
 
-def _joined(parts: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Each key's parts as one: their lists, and the cells of each field, one after the other."""
-    part = f"struct({order}, {', '.join(_LISTS)}, cells)"
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Each game's pieces as one: the cells of each field, one after the other."""
     field = "array_join(transform(parts, part -> part.cells[index]), ',')"
-    return aggregate(parts, key, f"sort_array(collect_list({part})) AS parts").selectExpr(
-        *key,
-        *(f"flatten(parts.{listed}) AS {listed}" for listed in _LISTS),
-        f"transform(parts[0].cells, (first, index) -> {field}) AS cells",
-    )
+    games = aggregate(pieces, [GAME_ID], "sort_array(collect_list(struct(piece, cells))) AS parts")
+    return evaluate_once(games, "cells", f"transform(parts[0].cells, (first, index) -> {field})")

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import json
 from datetime import date
@@ -193,6 +194,14 @@ def test_exported_lines_flatten_back_to_the_facts(spark, data_root, tmp_path, re
         assert order == sorted(order)
 
 
+def test_an_export_is_compressed_and_is_the_only_copy_of_its_lines(spark, data_root, tmp_path):
+    exported = export_lines(Dataset(spark, str(data_root / "sf0.001")).star(), str(tmp_path / "lines"))
+    written = list(tmp_path.glob("lines/part-*"))
+    bodies = [body.decode() for path in written for body in gzip.decompress(path.read_bytes()).splitlines()]
+    assert sorted(bodies) == rows(exported, "body") != []
+    assert {path.rpartition("/")[2] for path in exported.inputFiles()} == {path.name for path in written}
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     written = [f"line {number:03d}" for number in range(1, 201)]
     (tmp_path / "a.jsonl").write_text("\n".join(written[:50]))
