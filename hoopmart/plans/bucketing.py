@@ -18,18 +18,22 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmart.functions.text import literal, one_of
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import run_together
 from hoopmart.operators.reduction import in_partitions
 from hoopmart.record import GAME_ID
+from hoopmart.storage.paths import PARQUET_CODEC
 from hoopmart.storage.store import Partitions, Snapshot
 from hoopmart.tables import DIM_GAME, FACTS, Table
 from hoopmart.warehouse import STAR, Warehouse
 
 BUCKETED = "bucketed"
 FACTS_PER_BUCKET = 10_000_000
+# About so many rows are sorted by one task of a write, which it can do in memory.
+ROWS_PER_TASK = 250_000
 # Spark's default limit on the buckets of a table.
 MAX_BUCKETS = 100_000
 
@@ -124,9 +128,9 @@ class BucketedStar:
         if seasons is not None:
             rows = rows.where(one_of(_SEASON, sorted(seasons)))
         draft, root = f"{table.name}_{uuid4().hex}", self._store.root
-        writer = rows.repartition(buckets, GAME_ID).write.bucketBy(buckets, GAME_ID).sortBy(GAME_ID)
+        writer = _by_file(rows, buckets).write.bucketBy(buckets, GAME_ID).sortBy(GAME_ID)
         # Spark writes buckets only for a named table. This one is external, so dropping it leaves the files.
-        writer.saveAsTable(draft, "parquet", partitionBy=_SEASON, path=f"{root.uri}/{draft}")
+        writer.saveAsTable(draft, "parquet", partitionBy=_SEASON, path=f"{root.uri}/{draft}", compression=PARQUET_CODEC)
         self.spark.sql(f"DROP TABLE {draft}")
         return {name.partition("=")[2]: f"{draft}/{name}" for name in root.names(f"{draft}/{_SEASON}=*")}
 
@@ -144,6 +148,12 @@ class BucketedStar:
         return name
 
 
+def _by_file(rows: DataFrame, buckets: int) -> DataFrame:
+    """The rows dealt out by season and bucket, so that no task has to sort a bucket's rows of all seasons."""
+    tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), buckets)
+    return rows.repartition(tasks, _SEASON, F.pmod(F.hash(GAME_ID), F.lit(buckets)))
+
+
 def _partitions_in(source: Snapshot, table: Table, seasons: set[str]) -> Partitions:
     """The partitions of these seasons. Adopted data has none that could be named, so all of it is scanned."""
     if table.name in source.version.wholes:

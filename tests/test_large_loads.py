@@ -7,6 +7,7 @@ import pytest
 from hoopmart.layouts.graph import PLAYED_IN
 from hoopmart.operators.merge import source_order
 from hoopmart.plans import batch
+from hoopmart.plans.bucketing import BucketedStar
 from hoopmart.sources.dataset import Dataset
 from hoopmart.sources.topics import FolderTopic
 from hoopmart.storage.paths import write_new
@@ -102,3 +103,14 @@ def test_a_consumer_that_starts_on_an_empty_topic_does_not_shuffle_every_batch(s
     assert "Exchange" not in capsys.readouterr().out
     deliver(topic, {0: event()})
     assert [path.split(".")[-2] for path in topic.read().inputFiles()] == ["zstd"]
+
+
+def test_the_seasons_of_one_bucket_are_written_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("hoopmart.plans.bucketing.ROWS_PER_TASK", 10)
+    warehouse = Warehouse(spark, str(tmp_path))
+    facts = [fact(f"002{year}{game:05d}") for year in range(20, 25) for game in range(20)]
+    stored, bucketed = warehouse.store(STAR).replace(FACTS, frame(spark, FACTS, facts)), BucketedStar(warehouse)
+    bucketed.refresh(2)
+    tasks = [path.rpartition("/")[2].split("-")[1] for path in bucketed.view().facts.inputFiles()]
+    assert len(tasks) == 10 and len(set(tasks)) > 2
+    assert rows(bucketed.view().facts) == rows(stored)
