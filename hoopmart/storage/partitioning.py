@@ -53,8 +53,9 @@ class Partitioning:
 
         That bounds a partition's games however many there are. Ids of any other form are dealt out by their hash.
         """
-        start = rf"regexp_extract({GAME_ID}, r'\A(?=\d{{10,45}}\z)(\d+)\d{{{digits}}}\z')"
-        value = f"coalesce(nullif({start}, ''), 'other' || pmod(xxhash64({GAME_ID}), 256))"
+        # A merge works this out several times for each stored row, so the pattern only checks and never backtracks.
+        start = f"left({GAME_ID}, octet_length({GAME_ID}) - {digits})"
+        value = rf"IF({GAME_ID} RLIKE r'\A\d{{10,45}}+\z', {start}, 'other' || pmod(xxhash64({GAME_ID}), 256))"
         # Only stat lines can be many for one game.
         return cls(GAMES, value, (GAME_ID,), may_be_skewed=len(table.key) == len(LINE_KEY))
 

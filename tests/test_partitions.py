@@ -16,7 +16,7 @@ from hoopmart.plans.discovery import with_stored
 from hoopmart.reports import seasons
 from hoopmart.reports.summaries import PLAYER_SEASON_SUMMARY, TEAM_GAME_SUMMARY, player_season_totals, team_game_totals
 from hoopmart.sources.topics import FolderTopic
-from hoopmart.storage.partitioning import key_partition_count
+from hoopmart.storage.partitioning import Partitioning, key_partition_count
 from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import Snapshot, TableStore
 from hoopmart.streaming.consumer import Consumer
@@ -107,6 +107,16 @@ def test_a_table_by_key_gets_many_partitions_only_once_they_are_well_filled():
     assert [key_partition_count(size) for size in sizes] == [64, 64, 64, 512, 16_384]
 
 
+def test_a_game_finds_its_partition_without_a_backtracking_pattern(spark):
+    partitioning = Partitioning.by_game(FACTS, 5)
+    regular = {GAME: "00224", "00224000001": "002240", "1" * 45: "1" * 40}
+    odd = [None, "", "002240001", "1" * 46, f"{GAME}\n", f" {GAME}", "002240000\u0663"]
+    games = tuples(spark, [(game,) for game in (*regular, *odd)], source_game_id="string")
+    hashed = dict(rows(games, "source_game_id", "'other' || pmod(xxhash64(source_game_id), 256)"))
+    assert dict(rows(partitioning.labelled(games))) == hashed | regular
+    assert "regexp_extract" not in partitioning.value
+
+
 def test_a_stored_table_keeps_its_cut_until_it_is_replaced(spark, store):
     def scores(by_game):
         return tuples(spark, by_game.items(), **coarse.columns)
