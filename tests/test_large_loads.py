@@ -114,3 +114,11 @@ def test_the_seasons_of_one_bucket_are_written_by_several_tasks(spark, monkeypat
     tasks = [path.rpartition("/")[2].split("-")[1] for path in bucketed.view().facts.inputFiles()]
     assert len(tasks) == 10 and len(set(tasks)) > 2
     assert rows(bucketed.view().facts) == rows(stored)
+
+
+def test_a_consumer_shuffles_no_stored_facts_of_other_games(spark, warehouse, shuffled, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    deliver(topic, {0: event(payload(1, points=9)), 1: event(payload(1, points=4)), 2: event(payload(8, points=2))})
+    Consumer(topic, warehouse, STAR).run()
+    assert 0 < shuffled[FACTS.name] < 50
+    assert rows(warehouse.view().facts, "count(*)", "sum(points)") == [(1_001, 1_005)]
