@@ -122,3 +122,13 @@ def test_a_consumer_shuffles_no_stored_facts_of_other_games(spark, warehouse, sh
     Consumer(topic, warehouse, STAR).run()
     assert 0 < shuffled[FACTS.name] < 50
     assert rows(warehouse.view().facts, "count(*)", "sum(points)") == [(1_001, 1_005)]
+
+
+def test_a_repeated_load_shuffles_no_adopted_or_written_facts_of_other_games(spark, warehouse, shuffled):
+    raw = raw_input(spark, line(entry(1, points=4)), line(entry(1, game="0022400900", points=2)))
+    loaded = []
+    for _ in range(2):
+        batch.load(raw, warehouse, STAR)
+        loaded.append(rows(warehouse.view().facts.drop("updated_at")))
+    assert 0 < shuffled[FACTS.name] < 100 and loaded[0] == loaded[1]
+    assert rows(warehouse.view().facts, "count(*)", "sum(points)") == [(1_001, 1_005)]
