@@ -12,7 +12,7 @@ from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate, derive, join_per_key
 from hoopmart.operators.ranking import top_k
 from hoopmart.record import GAME_ID, PERSON_ID, TEAM_ID
-from hoopmart.reports.measures import BOX, HEADLINE, averages, summed_totals, totals
+from hoopmart.reports.measures import BOX, HEADLINE, averages, count_of, summed_totals, totals
 
 TOP_SCORERS = 10
 
@@ -21,10 +21,18 @@ _PLAYER = f"(PARTITION BY {PERSON_ID})"
 
 
 def team_game_totals(star: StarView) -> DataFrame:
-    """Per game and team, the totals of all its past, present and future players, whichever side they were on."""
+    """Per game and team, the totals of all its past, present and future players, whichever side they were on.
+
+    Stat lines return to their games before they fan out to their players' teams. A task then sums whole games, instead
+    of holding a partial sum for nearly every line and team. A very large game is still split.
+    """
     edge = (PERSON_ID, TEAM_ID)
     represented = _named(_played_in(star).selectExpr(*edge).distinct(), star).selectExpr(*edge)
-    credited = join_per_key(_played_in(star).drop(TEAM_ID), represented, PERSON_ID)
+    careers = aggregate(represented, [PERSON_ID], f"collect_list({TEAM_ID}) AS teams")
+    lines = join_per_key(_played_in(star), careers, PERSON_ID).select(GAME_ID, "teams", *map(count_of, BOX))
+    # Behind a generator the aggregate does not rely on this shuffle, which leaves adaptive execution free to split it.
+    by_game = lines.hint("rebalance", GAME_ID).selectExpr("inline_outer(array(struct(*)))")
+    credited = by_game.selectExpr("*", f"explode(teams) AS {TEAM_ID}")
     games = aggregate(credited, [GAME_ID, TEAM_ID], *totals(BOX)).join(star.teams, TEAM_ID)
     return games.selectExpr(GAME_ID, TEAM_ID, "team_name", *(f"total_{stat}" for stat in BOX))
 

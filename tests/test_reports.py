@@ -5,6 +5,7 @@ import pytest
 from hoopmart.reports import alumni, playoffs, seasons, teams
 from hoopmart.sources.dataset import Dataset
 from tests.builders import fact, game_row, player_row, rows, scored, star, team_row, tuples
+from tests.execution import executed, without_broadcasts
 
 
 def league(spark, scores, game_type="regular_season", team_ids=range(1, 10)):
@@ -104,3 +105,13 @@ def test_one_team_or_season_is_a_row_of_the_whole_report(spark, data_root):
     season = seasons.season_detail(data.star(), data.conferences()).first()
     assert seasons.season_detail(data.star(), data.conferences(), season.season_label).collect() == [season]
     assert seasons.season_detail(data.star(), data.conferences(), "no ' such").collect() == []
+
+
+def test_alumni_totals_keep_one_partial_sum_per_game_and_team(spark):
+    session, games = without_broadcasts(spark), [f"g{game}" for game in range(40)]
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = [fact(game, (at + person) % 4, person, points=1) for at, game in enumerate(games) for person in range(16)]
+    stored = star(session, facts, map(game_row, games), map(team_row, range(4)), map(player_row, range(16)))
+    credited = alumni.team_game_totals(stored)
+    assert [step.metric("numOutputRows") for step in executed(credited).find("HashAggregate")[:2]] == [160, 160]
+    assert rows(credited, "total_points") == [16] * 160
