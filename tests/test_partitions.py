@@ -117,6 +117,12 @@ def test_a_game_finds_its_partition_without_a_backtracking_pattern(spark):
     assert "regexp_extract" not in partitioning.value
 
 
+def test_a_load_of_many_players_writes_few_files(spark, store):
+    edges = spark.range(70_000).selectExpr("id AS source_person_id", "id % 30 AS source_team_id")
+    assert store.upsert(graph.REPRESENTED_TEAM, edges).count() == 70_000
+    assert len(files(store, graph.REPRESENTED_TEAM)) == 64
+
+
 def test_a_stored_table_keeps_its_cut_until_it_is_replaced(spark, store):
     def scores(by_game):
         return tuples(spark, by_game.items(), **coarse.columns)
