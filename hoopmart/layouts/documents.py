@@ -11,7 +11,7 @@ from hoopmart.functions.text import literal
 from hoopmart.layouts import star
 from hoopmart.layouts.view import StarView
 from hoopmart.operators.frames import aggregate, union_all
-from hoopmart.operators.merge import LOAD_ORDER, SOURCE_ORDER
+from hoopmart.operators.merge import LOAD_ORDER, SOURCE_ORDER, Arrivals
 from hoopmart.operators.ordered import number_rows
 from hoopmart.operators.ranking import last_known, last_per_key
 from hoopmart.record import COUNTS, GAME_ID, LINE_KEY, TEAM_ID
@@ -24,7 +24,9 @@ TABLES = (DOCUMENTS,)
 LAST_ID = Table("last_doc_id", {"sequence": "string", "doc_id": "bigint"}, key=("sequence",))
 
 
-def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime, staging: Staging) -> dict[Table, DataFrame]:
+def upserts(
+    records: DataFrame, stored: Snapshot, loaded_at: datetime, staging: Staging
+) -> dict[Table, DataFrame | Arrivals]:
     """The records as documents. New ones are numbered on from the greatest id, in the order of their first records."""
     given_ids = stored.read(LAST_ID if stored.has(LAST_ID) else DOCUMENTS)
     last_id = given_ids.selectExpr("coalesce(max(doc_id), 0) AS doc_id")
@@ -33,13 +35,13 @@ def upserts(records: DataFrame, stored: Snapshot, loaded_at: datetime, staging:
         lines = lines.join(unnested(stored.near(records).read(DOCUMENTS)), list(LINE_KEY), "left_anti")
     numbered = number_rows(staging.stage(lines), "number", ["first_seen", *LINE_KEY], staging=staging)
     new_ids = staging.stage(numbered.select(*LINE_KEY, (numbered["number"] + last_id.scalar()).alias("doc_id")))
-    documents = records.join(new_ids, list(LINE_KEY), "left").selectExpr(
+    documents = records.selectExpr(
         "*",
         *(f"struct({', '.join(members)}) AS {section}" for section, members in DOCUMENT_SECTIONS.items()),
         *(f"{literal(loaded_at)} AS {name}" for name in LOAD_TIMES),
     )
     greatest = union_all([last_id, new_ids]).selectExpr("'documents' AS sequence", "max(doc_id) AS doc_id")
-    return {DOCUMENTS: documents, LAST_ID: greatest}
+    return {DOCUMENTS: Arrivals(documents, new_ids), LAST_ID: greatest}
 
 
 def unnested(documents: DataFrame) -> DataFrame:

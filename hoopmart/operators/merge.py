@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.text import literal
-from hoopmart.operators.frames import aggregate, union_all
-from hoopmart.operators.reduction import certain_misses, possible_matches
+from hoopmart.operators.frames import aggregate, derive, union_all
 from hoopmart.tables import Table
 
 SOURCE_ORDER = "source_order"
@@ -26,6 +25,30 @@ CREATED_IN, UPDATED_IN = "created_in", "updated_in"
 _ORDER_TYPE = "struct<epoch: bigint, major: bigint, minor: int, step: bigint, source: string>"
 # Rows that were stored without a load order count as older than all others.
 _OLDEST = f"CAST(struct(0, 0, 0, 0, NULL) AS {_ORDER_TYPE})"
+_STORED, _ARRIVED = 0, 1
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """Rows to merge. Some ``keep_first`` columns may come apart from them, which spares wide rows a join.
+
+    Such ``first_values`` have one row per new key, whose parts are plain columns there.
+    """
+
+    rows: DataFrame
+    first_values: DataFrame | None = None
+
+    def given(self, table: Table) -> list[str]:
+        """The columns that the first values supply."""
+        return [name for name in table.keep_first if name in self.first_values.columns]
+
+    def joined(self, table: Table) -> DataFrame:
+        """The rows with their first values."""
+        if self.first_values is None:
+            return self.rows
+        same_key = " AND ".join(f"{part} = given_{index}" for index, part in enumerate(table.key))
+        key = (f"{_last_name(part)} AS given_{index}" for index, part in enumerate(table.key))
+        return self.rows.join(self.first_values.selectExpr(*key, *self.given(table)), F.expr(same_key), "left")
 
 
 @dataclass(frozen=True)
@@ -51,9 +74,13 @@ def source_order(major: str, minor: str = "0", step: str = "0L") -> str:
     return f"struct({major} AS major, {minor} AS minor, {step} AS step) AS {SOURCE_ORDER}"
 
 
+def is_all_key(table: Table) -> bool:
+    return set(table.columns) == set(table.key)
+
+
 def with_bookkeeping(table: Table) -> Table:
     """The table with the columns that merges store beside its own. A table that is all key needs none."""
-    if _is_all_key(table):
+    if is_all_key(table):
         return table
     versions = dict.fromkeys((CREATED_IN, UPDATED_IN), "bigint")
     return replace(table, columns={**table.columns, **dict.fromkeys(_order_columns(table), _ORDER_TYPE), **versions})
@@ -67,37 +94,74 @@ def merge(table: Table, stored: DataFrame | None, rows: DataFrame, load: Load) -
     """
     incoming = _stamped(table, rows, load)
     if stored is None:
-        return _collapse(table, [incoming], load) if SOURCE_ORDER in rows.columns or _is_all_key(table) else incoming
+        return _collapse(table, [incoming], load) if SOURCE_ORDER in rows.columns or is_all_key(table) else incoming
     touched = incoming.selectExpr(*(f"{part} AS touched_{index}" for index, part in enumerate(table.key)))
     same_key = F.expr(" AND ".join(f"{part} = touched_{index}" for index, part in enumerate(table.key)))
     merged = _collapse(table, [stored.join(touched, same_key, "left_semi"), incoming], load)
     return stored.join(touched, same_key, "left_anti").unionByName(merged)
 
 
-def contested_groups(table: Table, stored: DataFrame | None, rows: DataFrame, group: str) -> DataFrame:
-    """The values of the key part ``group`` under which new rows may meet stored ones, or each other."""
-    contested = aggregate(rows, table.key, "count(*) AS copies").where("copies > 1").select(group)
-    if stored is not None:
-        contested = contested.union(stored.select(group).distinct().intersect(rows.select(group).distinct()))
-    return contested.distinct()
+def side_by_side(table: Table, stored: DataFrame | None, arrivals: Arrivals, load: Load) -> DataFrame:
+    """All that a merge draws on as one frame, so that a single shuffle can bring it to ``merge_in_place``.
+
+    Stored and new rows have a ``layer``. First values have none, and come as the struct ``given``.
+    """
+    rows, layers = arrivals.rows, [] if stored is None else [stored.selectExpr("*", f"{_STORED} AS layer")]
+    if arrivals.first_values is not None:
+        rows = derive(rows, **{name: f"CAST(NULL AS {table.columns[name]})" for name in arrivals.given(table)})
+        layers.append(arrivals.first_values.selectExpr(*_plain_key_parts(table), "struct(*) AS given"))
+    return union_all([_stamped(table, rows, load).selectExpr("*", f"{_ARRIVED} AS layer"), *layers])
 
 
-def merge_contested(
-    table: Table, stored: DataFrame | None, rows: DataFrame, load: Load, contested: DataFrame
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ``merge`` in two parts, of which the second holds stored rows that the load leaves alone.
+def merge_in_place(table: Table, rows: DataFrame, load: Load, within: Sequence[str]) -> DataFrame:
+    """The rows of ``merge`` from those of ``side_by_side``, once they are partitioned by columns ``within``.
 
-    Only the ``contested_groups`` are joined and grouped. All other rows pass without a shuffle, however many they are.
+    Those must follow from the key, and are kept. Nothing is shuffled again, so one task holds all rows of a key.
     """
-    (group,) = contested.columns
-    near = None if stored is None else possible_matches(stored, contested, group)
-    merged = merge(table, near, possible_matches(rows, contested, group), load)
-    added = _stamped(table, certain_misses(rows, contested, group), load)
-    return merged.unionByName(added), None if stored is None else certain_misses(stored, contested, group)
+    given = rows.select("given.*").columns if "given" in rows.columns else []
+    key = [f"coalesce({part}, given.{_last_name(part)})" if given and "." in part else part for part in table.key]
+    # As in a join, a stored row with a null in its key meets no new one.
+    is_apart = f"layer <=> {_STORED} AND ({' OR '.join(f'{part} IS NULL' for part in table.key)})"
+    group = ", ".join(dict.fromkeys([*within, *key, is_apart]))
+    latest_first = f"PARTITION BY {group} ORDER BY {load.compared(LOAD_ORDER)} DESC, layer DESC"
+    of_key = f"OVER ({latest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
+    first = [*table.keep_first, CREATED_IN]
+    measures = {
+        "recency": f"row_number() OVER ({latest_first})",
+        "last_layer": f"max(layer) {of_key}",
+        "last_update": f"max({UPDATED_IN}) {of_key}",
+        "earliest": f"min(IF(layer IS NULL, NULL, struct(layer, {', '.join(first)}))) {of_key}",
+    }
+    merged = {LOAD_ORDER: load.compared(LOAD_ORDER), UPDATED_IN: "last_update"}
+    for column in first:
+        merged[column] = f"earliest.{column}"
+        if column in given:
+            measures[f"given_{column}"] = f"max(given.{column}) {of_key}"
+            merged[column] = f"IF(earliest.layer = {_STORED}, earliest.{column}, given_{column})"
+    for column in table.keep_known:
+        known_order = f"IF({column} IS NULL, NULL, {load.compared(_order_of(column))})"
+        measures[f"known_{column}"] = f"max_by({column}, {known_order}) {of_key}"
+        measures[f"known_{_order_of(column)}"] = f"max({known_order}) {of_key}"
+        merged |= {name: f"known_{name}" for name in (column, _order_of(column))}
+
+    columns = (
+        f"IF(last_layer = {_STORED}, {column}, {merged[column]}) AS {column}" if column in merged else column
+        for column in dict.fromkeys([*with_bookkeeping(table).columns, *within])
+    )
+    return (
+        rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in measures.items()))
+        .where(f"layer IS NOT NULL AND (last_layer = {_STORED} OR recency = 1)")
+        .selectExpr(*columns)
+    )
 
 
-def _is_all_key(table: Table) -> bool:
-    return set(table.columns) == set(table.key)
+def _last_name(key_part: str) -> str:
+    return key_part.rpartition(".")[2]
+
+
+def _plain_key_parts(table: Table) -> list[str]:
+    return [part for part in table.key if part in table.columns]
 
 
 def _order_of(column: str) -> str:
@@ -109,7 +173,7 @@ def _order_columns(table: Table) -> list[str]:
 
 
 def _stamped(table: Table, rows: DataFrame, load: Load) -> DataFrame:
-    if _is_all_key(table):
+    if is_all_key(table):
         return rows.selectExpr(*table.columns)
     place = SOURCE_ORDER if SOURCE_ORDER in rows.columns else None
     orders = (f"{load.order(place)} AS {name}" for name in _order_columns(table))
@@ -119,7 +183,7 @@ def _stamped(table: Table, rows: DataFrame, load: Load) -> DataFrame:
 
 def _collapse(table: Table, layers: Sequence[DataFrame], load: Load) -> DataFrame:
     """One row per key. As an aggregate, it thins out a key with very many rows before the shuffle."""
-    if _is_all_key(table):
+    if is_all_key(table):
         return union_all(layers).distinct()
     orders = [f"{load.compared(name)} AS {name}" for name in _order_columns(table)]
     rows = union_all(

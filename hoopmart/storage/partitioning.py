@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hoopmart.functions.text import literal
 from hoopmart.operators.frames import aggregate
 from hoopmart.record import GAME_ID, LINE_KEY
 from hoopmart.tables import GAME_DIGITS, Table
 
 GAMES, KEYS = "games", "keys"
+TASK = "merge_task"
 # Every partition is a folder to create, commit and list. Beyond this many, that outweighs their rows unless each has
 # about ROWS_PER_PARTITION.
 FEW_PARTITIONS = 64
@@ -75,6 +79,12 @@ class Partitioning:
         """How many of the rows lie in each partition."""
         return dict(aggregate(rows, [self.value], "count(*)").collect())
 
+    def sizes_and_largest_game(self, rows: DataFrame) -> tuple[dict[str, int], int]:
+        """The ``sizes`` of rows that are stored by game, and the most that any one game has."""
+        games = aggregate(rows, [GAME_ID], "count(*) AS size")
+        found = aggregate(games, [self.value], "sum(size)", "max(size)").collect()
+        return {name: size for name, size, _ in found}, max((largest for *_, largest in found), default=0)
+
     def pieces(self, scan: DataFrame) -> tuple[int, int]:
         """How many files a scan would be written as without a shuffle, and how many rows it has."""
         read = scan.selectExpr(f"{self.value} AS {self.column}", "spark_partition_id() AS task")
@@ -89,3 +99,17 @@ class Partitioning:
         else:
             rows = rows.repartition(min(partitions or cores, cores), self.column)
         return rows.sortWithinPartitions(self.column, *self.order)
+
+    def in_even_tasks(self, rows: DataFrame, sizes: Mapping[str, int], rows_per_task: int) -> DataFrame:
+        """The labelled rows of partitions of these ``sizes``, shuffled by their ``TASK``. Games stay whole.
+
+        The partitions are laid end to end and cut into tasks of equal size, so each cut costs only one more file.
+        """
+        spark, total = rows.sparkSession, sum(sizes.values())
+        tasks = max(math.ceil(total / rows_per_task), min(len(sizes), spark.sparkContext.defaultParallelism))
+        starts = accumulate(sizes.values(), initial=0)
+        values = ", ".join(f"({literal(name)}, {next(starts)}L, {size}L)" for name, size in sizes.items())
+        spans = spark.sql(f"VALUES {values} AS spans({self.column}, span_start, span_size)")
+        task = f"int((span_start + pmod(xxhash64({GAME_ID}), span_size)) div {math.ceil(total / tasks)}) AS {TASK}"
+        placed = self.labelled(rows).join(F.broadcast(spans), self.column, "left")
+        return placed.selectExpr(*rows.columns, self.column, task).repartitionById(tasks, TASK)

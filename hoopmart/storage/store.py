@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from hoopmart.functions.text import one_of
 from hoopmart.operators import merge
 from hoopmart.operators.frames import run_together, union_all
-from hoopmart.operators.reduction import in_partitions, possible_matches
+from hoopmart.operators.reduction import certain_misses, in_partitions, possible_matches
 from hoopmart.record import GAME_ID
-from hoopmart.storage.partitioning import Partitioning, game_digits_for, key_partition_count
+from hoopmart.storage.partitioning import TASK, Partitioning, game_digits_for, key_partition_count
 from hoopmart.storage.paths import PARQUET_CODEC, Folder, codec_of, with_open_files, write_new
 from hoopmart.storage.staging import Staging
 from hoopmart.tables import GAME_DIGITS, Table
@@ -42,6 +42,8 @@ Partitions = Collection[str] | None
 SMALL_MERGE_ROWS = 100_000
 # Stored rows that would make smaller files than this on average are shuffled, which compacts them.
 MIN_ROWS_PER_FILE = 5_000
+# A task of a large merge sorts about so many stat lines, which as documents take some 100 MB of memory.
+MERGE_ROWS_PER_TASK = 100_000
 
 
 @dataclass
@@ -178,22 +180,23 @@ class Change:
 
         self._add(table, partial(self._write_touched, table, keys, content))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame | merge.Arrivals) -> None:
         """Merge rows into the table by its key; rows with one key are ordered by their ``source_order``, if any.
 
         The rows are read more than once, so stage expensive ones.
         """
         load = merge.Load(self._next.number, self._next.epoch, self._next.source)
+        arrivals = rows if isinstance(rows, merge.Arrivals) else merge.Arrivals(rows)
         partitioning = self.before.partitioning(table)
         if partitioning and partitioning.may_be_skewed:
-            self._add(table, partial(self._merge_lines, table, rows, load))
+            self._add(table, partial(self._merge_lines, table, arrivals, load))
             return
 
         def content(touched: Partitions) -> DataFrame:
             stored = self.before.read_with_order(table, touched) if self.before.has(table) else None
-            return merge.merge(table, stored, rows, load)
+            return merge.merge(table, stored, arrivals.joined(table), load)
 
-        self._add(table, partial(self._write_touched, table, rows, content))
+        self._add(table, partial(self._write_touched, table, arrivals.rows, content))
 
     def publish(self) -> None:
         run_together(self.before.spark, self._writes.values())
@@ -204,9 +207,9 @@ class Change:
             raise ValueError(f"{table.name} is written twice in one change")
         self._writes[table] = write
 
-    def _merge_lines(self, table: Table, rows: DataFrame, load: merge.Load) -> None:
+    def _merge_lines(self, table: Table, arrivals: merge.Arrivals, load: merge.Load) -> None:
         """Upsert stat lines. In a large merge, those of games that it leaves alone go straight from file to file."""
-        stored, touched, pieces, held = None, None, 0, 0
+        rows, stored, kept, touched, pieces, held = arrivals.rows, None, None, None, 0, 0
         if self.before.has(table):
             partitioning = self.before.partitioning(table)
             if not (sizes := partitioning.sizes(rows)):
@@ -217,15 +220,21 @@ class Change:
         else:
             arrived = rows.count()
             self._cut_by_game(table, rows)
-        if arrived + held <= SMALL_MERGE_ROWS:
-            self._write_partitions(table, merge.merge(table, stored, rows, load), touched)
-            return
-        with Staging(self.before.spark) as staging:
-            contested = staging.stage(merge.contested_groups(table, stored, rows, GAME_ID))
-            loaded, kept = merge.merge_contested(table, stored, rows, load, contested)
-            if held < pieces * MIN_ROWS_PER_FILE:
-                loaded, kept = loaded.unionByName(kept), None
-            self._write_partitions(table, loaded, touched, kept)
+        is_large = arrived + held > SMALL_MERGE_ROWS
+        if is_large and stored is not None and held >= pieces * MIN_ROWS_PER_FILE:
+            stored, kept = possible_matches(stored, rows, GAME_ID), certain_misses(stored, rows, GAME_ID)
+        if is_large and not merge.is_all_key(table):
+            partitioning = self._after.partitioning(table)
+            games = union_all(lines.select(GAME_ID) for lines in (rows, stored) if lines is not None)
+            sizes, largest_game = partitioning.sizes_and_largest_game(games)
+            # A game that outgrows a task needs the merge by joins, which spreads its keys and thins out their copies.
+            if largest_game <= MERGE_ROWS_PER_TASK:
+                lines = merge.side_by_side(table, stored, arrivals, load)
+                lines = partitioning.in_even_tasks(lines, sizes, MERGE_ROWS_PER_TASK)
+                merged = merge.merge_in_place(table, lines, load, (partitioning.column, GAME_ID, TASK)).drop(TASK)
+                self._write_dealt(table, merged.sortWithinPartitions(partitioning.column, GAME_ID), touched, kept)
+                return
+        self._write_partitions(table, merge.merge(table, stored, arrivals.joined(table), load), touched, kept)
 
     def _write_touched(self, table: Table, keys: DataFrame, content: Callable[[Partitions], DataFrame]) -> None:
         if table.by_game and not self.before.has(table):
@@ -275,9 +284,13 @@ class Change:
 
         Further ``kept`` rows are written by the tasks that read them.
         """
+        count = len(names) if names else self._next.key_partitions.get(table.name)
+        return self._write_dealt(table, self._after.partitioning(table).dealt(rows, count), names, kept)
+
+    def _write_dealt(self, table: Table, dealt: DataFrame, names: Partitions, kept: DataFrame | None) -> int:
+        """Like ``_write_partitions``, for labelled rows that are already in the tasks that will write them."""
         root, folder, partitioning = self.before.root, self._new_folder(table), self._after.partitioning(table)
         prefix, written = f"{folder}/{partitioning.column}=", Observation()
-        dealt = partitioning.dealt(rows, len(names) if names else self._next.key_partitions.get(table.name))
         if kept is not None:
             dealt = with_open_files(partitioning.labelled(kept).unionByName(dealt))
         counted = dealt.observe(written, F.count("*").alias("rows"))

@@ -1,6 +1,7 @@
 """What large loads shuffle and write, shown on small tables with the thresholds lowered to match."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -17,7 +18,7 @@ from hoopmart.streaming.jobs import BATCH_BYTES_PER_CORE
 from hoopmart.tables import DOCUMENTS, FACTS
 from hoopmart.warehouse import STAR, Warehouse
 from tests.builders import GAME, deliver, entry, event, fact, frame, line, payload, raw_input, rows
-from tests.execution import executed
+from tests.execution import executed, without_broadcasts
 
 STORED = [fact(f"00224{game:05d}", person=person, points=1) for game in range(1, 201) for person in range(5)]
 
@@ -132,3 +133,42 @@ def test_a_repeated_load_shuffles_no_adopted_or_written_facts_of_other_games(spa
         loaded.append(rows(warehouse.view().facts.drop("updated_at")))
     assert 0 < shuffled[FACTS.name] < 100 and loaded[0] == loaded[1]
     assert rows(warehouse.view().facts, "count(*)", "sum(points)") == [(1_001, 1_005)]
+
+
+def test_a_large_load_shuffles_each_stat_line_once_per_layout(spark, shuffled, tmp_path):
+    def games(numbers, points):
+        entries = ([entry(person, game=f"00224{game:05d}", points=points) for person in range(20)] for game in numbers)
+        return raw_input(session, *(line(*lines) for lines in entries))
+
+    session = without_broadcasts(spark)
+    warehouse = Warehouse(session, str(tmp_path))
+    batch.load(games(range(10), 1), warehouse)
+    shuffled.clear()
+    batch.load(games(range(5, 15), 2), warehouse)
+    # 200 lines arrive and meet 100 stored ones. The documents' 100 new ids and the filter of the games come on top.
+    assert shuffled[FACTS.name] < 350 and shuffled[PLAYED_IN.name] < 350 and shuffled[DOCUMENTS.name] < 450
+    assert rows(warehouse.holdings(), "stat_lines", "total_points") == [(300, 500)] * 3
+    place = "20 * int(right(source_game_id, 5)) + player.source_person_id + 1"
+    documents = warehouse.store("document").snapshot().read_with_order(DOCUMENTS)
+    assert rows(documents, f"doc_id = {place}") == [True] * 300
+    history = Counter(rows(documents, "created_in", "updated_in", "created_at = updated_at"))
+    assert history == {(1, 1, True): 100, (1, 2, False): 100, (2, 2, True): 100}
+
+
+@pytest.mark.parametrize("copies", [1, 400])
+def test_merges_agree_however_their_rows_are_dealt_to_tasks(spark, monkeypatch, tmp_path, copies):
+    def merged(name):
+        store = TableStore(spark, str(tmp_path / name))
+        store.replace(table, frame(spark, table, [*STORED, *STORED[:3], fact(team=None)]))
+        for arriving in (later, earlier):
+            with store.change("topic") as change:
+                change.upsert(table, frame(spark, table, arriving).selectExpr("*", source_order("points")))
+        return rows(store.snapshot().read_with_order(table))
+
+    table = replace(FACTS, keep_known=("player_status_comment",))
+    later = [fact(person=1, points=points) for points in range(9, 9 + copies)]
+    earlier = [fact(person=1, points=3, player_status_comment="rest"), fact(team=None, points=4), fact(person=7)]
+    small = merged("small")
+    monkeypatch.setattr("hoopmart.storage.store.SMALL_MERGE_ROWS", 0)
+    monkeypatch.setattr("hoopmart.storage.store.MERGE_ROWS_PER_TASK", 300)
+    assert merged("large") == small
