@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# So many wide rows can be sorted, and so many narrow ones hashed, in some 100 MB of a task's memory.
+SORTED_ROWS_PER_TASK = 250_000
+HASHED_ROWS_PER_TASK = 1_000_000
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """``groupBy(keys).agg(measures)``."""
@@ -58,6 +62,17 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inne
     return rows.join(per_key.selectExpr("inline_outer(array(struct(*)))"), key, how)
 
 
+def with_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left-join stored rows to a stored dimension. Both are counted now.
+
+    Where a task would have to sort the rows on disk, it hashes its share of the dimension instead, if that fits.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows.count() > tasks * SORTED_ROWS_PER_TASK and dimension.count() <= tasks * HASHED_ROWS_PER_TASK:
+        dimension = dimension.hint("shuffle_hash")
+    return rows.join(dimension, key, "left")
+
+
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan has fewer partitions than the cluster has cores."""
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

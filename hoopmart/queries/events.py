@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.league import side_key
 from hoopmart.functions.text import literal, lookup
 from hoopmart.layouts import documents, graph
-from hoopmart.operators.frames import aggregate, union_all
+from hoopmart.operators.frames import aggregate, union_all, with_dimension
 from hoopmart.operators.merge import LOAD_ORDER
 from hoopmart.plans.stream_files import publish_files, stream_files
 from hoopmart.queries.outcomes import DOCUMENT_VALUES, FACT_VALUES, with_action
@@ -113,7 +113,7 @@ def consume_events_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(*STORED_STAR)
     Consumer(data.events(), warehouse, STAR).run()
-    lines = with_action(warehouse.store(STAR), FACTS).join(warehouse.view().games, GAME_ID, "left")
+    lines = with_dimension(with_action(warehouse.store(STAR), FACTS), warehouse.view().games, GAME_ID)
     return lines.selectExpr(*FACT_VALUES, "game_type", "season_label", "game_date", "action")
 
 

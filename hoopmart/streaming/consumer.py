@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoopmart.functions.text import literal
-from hoopmart.operators.frames import aggregate, run_together, spread
+from hoopmart.operators.frames import aggregate, derive, run_together, spread
 from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.operators.ordered import number_rows
 from hoopmart.sources.topics import FolderTopic, Source
 from hoopmart.storage.deliveries import Deliveries
+from hoopmart.storage.paths import PARQUET_CODEC
 from hoopmart.storage.staging import Staging
 from hoopmart.streaming import events, order
 from hoopmart.streaming.jobs import DRAIN, Pace, StreamJob, batch_label, query_id
@@ -150,7 +151,7 @@ class Consumer(StreamJob):
 
     def _on_batch(self, messages: DataFrame, batch_id: int) -> None:
         if self._remaining() != 0:
-            with Staging(self.spark) as staging:
+            with Staging(self.spark, compression=PARQUET_CODEC) as staging:
                 self._take(messages, batch_label(messages, batch_id), staging)
         if self._remaining() == 0:
             stop_within_batch(self.spark, query_id(messages))
@@ -162,7 +163,9 @@ class Consumer(StreamJob):
         # Shuffling the texts pays only for a batch that would leave half of the cores idle.
         if 2 * messages.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism:
             messages = spread(messages, "msg_offset")
-        checked, began_at = events.check_messages(messages), None
+        # Only dead letters keep their event id, and random ids hardly compress.
+        checked = derive(events.check_messages(messages), event_id=f"IF({events.IS_VALID}, NULL, event_id)")
+        checked, began_at = checked.drop("trace"), None
         if order.needs_sequencing(messages):
             began_at = _positions_before(label, list(progress.values()))
             checked = order.sequenced(staging.stage(checked), began_at, staging)
