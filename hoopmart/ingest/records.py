@@ -21,6 +21,7 @@ from hoopmart.operators.merge import source_order
 from hoopmart.operators.ordered import OrderedGroups
 from hoopmart.operators.ranking import last_per_key, row_number
 from hoopmart.record import GAME_ID, LINE_KEY, TEAM_ID
+from hoopmart.storage.paths import PARQUET_CODEC
 from hoopmart.storage.staging import Staging
 from hoopmart.storage.store import TableStore
 
@@ -56,7 +57,7 @@ class RawInput:
     @contextmanager
     def parsed(self) -> Iterator[ParsedInput]:
         """Parse the input once, for a job that reads its records many times."""
-        with Staging(self.lines.sparkSession) as staging:
+        with Staging(self.lines.sparkSession, compression=PARQUET_CODEC) as staging:
             yield ParsedInput.of(self.checked(), staging)
 
 
@@ -71,7 +72,7 @@ class ParsedInput:
 
     @classmethod
     def of(cls, checked: DataFrame, staging: Staging | None = None) -> ParsedInput:
-        staging = staging or Staging(checked.sparkSession)
+        staging = staging or Staging(checked.sparkSession, compression=PARQUET_CODEC)
         digest = f"hex(coalesce(bit_xor(xxhash64({', '.join(ROW_ORDER + FINGERPRINT_FIELDS)})), 0))"
         staged, found = staging.stage_measured(checked, total="count(*)", rejected="count(reason)", digest=digest)
         return cls(staged, found["total"] - found["rejected"], found["rejected"], found["digest"])
@@ -103,8 +104,10 @@ def with_game_fields(rows: DataFrame, listings: DataFrame) -> DataFrame:
     sides = aggregate(listings, [f"game_id AS {GAME_ID}", "team_id"], f"min({listed}) AS side")
     games = aggregate(sides, [GAME_ID], "sort_array(collect_list(side)) AS sides")
     own_side = f"get(filter(sides, side -> side.team_id = {TEAM_ID}), 0)"
+    # Spark takes parsed listings for far smaller than their files, and would broadcast every game ever listed. Hashing
+    # them task by task also spares the wide rows a sort.
     return (
-        join_per_key(rows, games, GAME_ID, "left")
+        join_per_key(rows, games.hint("shuffle_hash"), GAME_ID, "left")
         .selectExpr("*", f"coalesce({own_side}, get(sides, 0)) AS listed")
         .selectExpr(
             "*",
