@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from hoopmart.functions.text import let, literal
@@ -19,6 +20,26 @@ _FRAGILE_NUMBER = r"[.eE-](?:(?<=\d\.)(?:\d{4}|\d\d?0(?!\d)|(?<=\d{8}\.))|(?<=\d
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)'
 
+# JSON values that are certain to be read as each type.
+_PLAIN_VALUES = {
+    "string": r'"[^"\\]*+(?:\\.[^"\\]*+)*+"',
+    "int": r"-?\d{1,9}+",
+    "bigint": r"-?\d{1,18}+",
+    "double": r"-?\d{1,18}+(?:\.\d{1,18}+)?+",
+}
+
+
+def plain_object_pattern(members: Mapping[str, str | Mapping]) -> str:
+    """A pattern for JSON objects with just these members, in this order, each null or plainly of its type.
+
+    It never backtracks, and is much quicker than parsing. Whether the text is well-formed remains for a parser to say.
+    """
+    values = (
+        f"(?>{_PLAIN_VALUES[kind]}|null)" if isinstance(kind, str) else plain_object_pattern(kind)
+        for kind in members.values()
+    )
+    return r"\{" + ", ?+".join(f'"{name}": ?+{value}' for name, value in zip(members, values, strict=True)) + r"\}"
+
 
 def whole_json(text: str, value_type: str) -> str:
     """The text parsed as ``value_type``; null unless it is exactly one well-formed JSON value of that shape.

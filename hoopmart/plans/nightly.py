@@ -14,6 +14,7 @@ from hoopmart.ingest import box_scores, records
 from hoopmart.ingest.listings import listing_rows
 from hoopmart.ingest.records import RawInput
 from hoopmart.operators.frames import aggregate, derive, run_together
+from hoopmart.operators.reduction import possible_matches
 from hoopmart.plans.discovery import Discovery, Scan
 from hoopmart.record import GAME_ID, LINE_KEY
 from hoopmart.sources.topics import Topic
@@ -83,7 +84,9 @@ def run_nightly(
         # Events follow the fetch order and point to the log, where each game is one line.
         fetched, log_path = usable.join(payloads, [GAME_ID, "line_id"]), literal(fetched_log.folder.path)
         logged = derive(fetched, payload_line="line_id", line_id="fetch_order", source_file=log_path)
-        events = staging.stage(records.complete(logged, listing_rows(feed.season_files)))
+        fetched_ids = payloads.selectExpr(f"{GAME_ID} AS game_id")
+        listings = possible_matches(listing_rows(feed.season_files), fetched_ids, "game_id")
+        events = staging.stage(records.complete(logged, listings))
 
         games, counts = Staging(spark).stage_measured(
             _outcomes(wanted, events),

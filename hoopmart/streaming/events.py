@@ -11,9 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.dates import utc_time
-from hoopmart.functions.json_text import string_value, whole_json
+from hoopmart.functions.json_text import plain_object_pattern, string_value, whole_json
 from hoopmart.functions.league import side_key
-from hoopmart.functions.text import first_label, literal, one_of
+from hoopmart.functions.text import first_label, let, literal, matches, one_of
 from hoopmart.operators.frames import evaluate_once
 from hoopmart.operators.merge import SOURCE_ORDER
 from hoopmart.record import (
@@ -61,6 +61,8 @@ FLAT_FIELDS = fields(
 DEAD_LETTERS = Table("dead_letters", {**PARTITIONED.columns, "event_id": "string", "verdict": "string"})
 
 _PLACE = ("msg_offset", PARTITION, SOURCE_ORDER)
+# A message in the form that a producer writes has no member faults, so it is parsed only once.
+_AS_PRODUCED = plain_object_pattern({**ENVELOPE, "trace": TRACE, "payload": PAYLOAD})
 
 
 def envelopes(messages: DataFrame, payload: Mapping[str, str] | None = None) -> DataFrame:
@@ -90,27 +92,16 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
     Only invalid messages keep their ``msg_value``.
     """
-    # The typed payload cannot tell absent, null and mistyped members apart, so they are also read untyped.
-    parsed = evaluate_once(
-        _parsed(messages, PAYLOAD), "members", "from_json(msg_value, 'payload map<string, variant>').payload"
-    )
-    names = "map_keys(members)"
-    texts = [name for name, kind in PAYLOAD.items() if kind == "string"]
-    mistyped = [
-        *(f"event.payload.{name} IS NULL" for name in REQUIRED_FIELDS),
-        *(f"(event.payload.{name} IS NULL AND NOT is_variant_null(members['{name}']))" for name in PERCENTAGES),
-        f"exists(map_entries(members), member -> {one_of('member.key', texts)} "
-        "AND schema_of_variant(member.value) NOT IN ('STRING', 'VOID'))",
-    ]
+    faults = f"IF({matches('msg_value', _AS_PRODUCED)}, NULL, {_member_faults()})"
+    parsed = evaluate_once(_parsed(messages, PAYLOAD), "faults", faults)
     problems = {
         "bad_json": "event IS NULL",
         "bad_type": f"event.event_type IS DISTINCT FROM {literal(EVENT_TYPE)}",
         "bad_version": f"event.schema_version IS DISTINCT FROM {literal(SCHEMA_VERSION)}",
         "bad_payload": "event.payload IS NULL",
         "bad_date": f"event.payload.game_date IS NOT NULL AND {utc_time('event.payload.game_date')} IS NULL",
-        "bad_fields": f"exists({names}, name -> NOT {one_of('name', PAYLOAD)}) "
-        f"OR size(filter({names}, name -> {one_of('name', BOX_SCORE_FIELDS)})) < {len(BOX_SCORE_FIELDS)}",
-        "bad_value": " OR ".join(mistyped),
+        "bad_fields": "faults.of_names",
+        "bad_value": " OR ".join([*(f"event.payload.{name} IS NULL" for name in REQUIRED_FIELDS), "faults.of_types"]),
     }
     record = {name: f"event.payload.{name}" for name in RECORD_FIELDS}
     record["game_date"] = f"IF({IS_VALID}, try_cast(left(event.payload.game_date, 10) AS date), NULL)"
@@ -136,6 +127,26 @@ def dead_letters(checked: DataFrame) -> DataFrame:
     return checked.where(f"NOT {IS_VALID}").selectExpr(*DEAD_LETTERS.columns)
 
 
+def _member_faults() -> str:
+    """Whether the payload has faults ``of_names``, by absent or unknown members, and ``of_types``.
+
+    The typed payload cannot tell absent, null and mistyped members apart, so they are also read untyped.
+    """
+    names = "map_keys(members)"
+    texts = [name for name, kind in PAYLOAD.items() if kind == "string"]
+    misnamed = [
+        f"exists({names}, name -> NOT {one_of('name', PAYLOAD)})",
+        f"size(filter({names}, name -> {one_of('name', BOX_SCORE_FIELDS)})) < {len(BOX_SCORE_FIELDS)}",
+    ]
+    mistyped = [
+        *(f"(event.payload.{name} IS NULL AND NOT is_variant_null(members['{name}']))" for name in PERCENTAGES),
+        f"exists(map_entries(members), member -> {one_of('member.key', texts)} "
+        "AND schema_of_variant(member.value) NOT IN ('STRING', 'VOID'))",
+    ]
+    faults = f"struct({' OR '.join(misnamed)} AS of_names, {' OR '.join(mistyped)} AS of_types)"
+    return let("members", "from_json(msg_value, 'payload map<string, variant>').payload", faults)
+
+
 def _parsed(messages: DataFrame, payload: Mapping[str, str] | None) -> DataFrame:
     members = {**ENVELOPE, "payload": struct_type(payload)} if payload else ENVELOPE
     return evaluate_once(placed(messages), "event", whole_json("msg_value", struct_type(members)))
